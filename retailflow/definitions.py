@@ -22,6 +22,11 @@ def _texts() -> dict[str, str]:
     }
 
 
+def defined_names() -> set[str]:
+    """The names of all statements: those of jobs, and those of the parts that they share."""
+    return set(_texts())
+
+
 def sql_definition(name: str) -> str:
     """The statement of that name, with every `${other}` replaced by the statement `other`."""
     template = Template(_texts()[name])

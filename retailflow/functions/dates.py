@@ -18,11 +18,6 @@ def month_label(day: Column | str) -> Column:
     return F.date_format(day, "yyyy-MM")
 
 
-def week_start(day: Column | str) -> Column:
-    """The Monday of the week."""
-    return F.trunc(day, "week")
-
-
 def utc_day(instant: Column | str) -> Column:
     """The day on which an instant falls in UTC."""
     return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / _SECONDS_PER_DAY).cast("int"))

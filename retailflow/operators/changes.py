@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from retailflow.functions.money import or_zero
+from retailflow.functions.money import or_zero, subtotal
 from retailflow.operators.joins import last_per_key
 from retailflow.operators.running import with_new_ids
 from retailflow.schema import PURCHASE, SIDES, STOCK_IN, STOCK_OUT, Side
@@ -40,6 +40,13 @@ def quantity_difference() -> Column:
     return new.cast("bigint") - old
 
 
+def value_change() -> Column:
+    """By how much the line's subtotal grew."""
+    new = F.when(F.col("op") != DELETE, subtotal("new_quantity", "new_unit_price"))
+    old = F.when(F.col("op") != INSERT, subtotal("old_quantity", "old_unit_price"))
+    return or_zero(new) - or_zero(old)
+
+
 def stock_change() -> Column:
     """By how many units the stock grew: purchases bring books in and sales take them out."""
     return quantity_difference() * F.when(F.col("side") == PURCHASE.name, 1).otherwise(-1)

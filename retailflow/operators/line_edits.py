@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from retailflow.functions.money import money, or_zero, subtotal
-from retailflow.operators.changes import DELETE, INSERT, UPDATE
+from retailflow.functions.money import money
+from retailflow.operators.changes import DELETE, INSERT, UPDATE, value_change
 from retailflow.operators.joins import lookup, stack
 from retailflow.operators.requests import DELETE_LAST_LINE, DELETE_LINE, UPDATE_LINE, of_kind
 from retailflow.operators.running import (
@@ -54,8 +54,7 @@ def line_history(lines: DataFrame, edits: DataFrame, added: DataFrame | None = N
 
 def with_total_after(history: DataFrame) -> DataFrame:
     """Add to a line history the sum of the order's lines just after each event."""
-    new, old = (or_zero(subtotal(f"{at}_quantity", f"{at}_unit_price")) for at in ("new", "old"))
-    summed = with_running(history, ["order_id"], _EVENT_ORDER, {"sum": running_sum(new - old)})
+    summed = with_running(history, ["order_id"], _EVENT_ORDER, {"sum": running_sum(value_change())})
     return summed.withColumn("total_after", money(F.col("sum"))).drop("sum")
 
 

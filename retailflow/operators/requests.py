@@ -31,6 +31,7 @@ REKEY_BOOK = "rekey_book"
 ACCEPTED = "accepted"
 MISSING_VALUE = "missing_value"
 UNKNOWN_ORDER = "unknown_order"
+DELETED, BLOCKED, UNKNOWN = "deleted", "blocked", "unknown"
 
 _ORDER = "coalesce(order_id, order_seq)"
 _PERSON = ("person.first_name", "person.last_name", "person.email")
@@ -152,5 +153,11 @@ def with_remainder(judged: DataFrame) -> DataFrame:
     """
     settles = is_accepted() & of_kind(PAY_REMAINDER)
     remainder = (F.col("total") - F.col("amount")).try_cast(MONEY)
-    outcome = F.when(settles & remainder.isNull(), "out_of_range").otherwise(F.col("outcome"))
-    return judged.withColumns({"remainder": F.when(settles, remainder), "outcome": outcome})
+    too_large = settles & remainder.isNull()
+    return judged.withColumns(
+        {
+            "remainder": F.when(settles, remainder),
+            "outcome": F.when(too_large, "out_of_range").otherwise(F.col("outcome")),
+            "target_id": F.when(~too_large, F.col("target_id")),
+        }
+    )

@@ -15,7 +15,7 @@ from retailflow.operators.totals import line_sums, spend_per_customer, with_deri
 from retailflow.plans.catalog import register_tables
 from retailflow.plans.reports import book_stock_published
 from retailflow.schema import SHOP_TABLES
-from retailflow.sources.tables import read_table, read_tables, table_names
+from retailflow.sources.tables import read_shop_tables, read_table, read_tables
 
 _MUST_HAVE_ROWS = ("books", "customers", "sales_orders", "order_lines")
 
@@ -56,7 +56,7 @@ def books_with_publisher(spark: SparkSession, folder: str) -> DataFrame:
 
 def table_row_counts(spark: SparkSession, folder: str) -> DataFrame:
     """The number of rows in each shop table of the folder, to verify a load at a glance."""
-    tables = _shop_tables(spark, folder)
+    tables = read_shop_tables(spark, folder)
     figures = [row_figures(rows, name) for name, rows in tables.items()]
     return tally("table_name", list(tables), figures).select("table_name", "row_count")
 
@@ -77,7 +77,7 @@ def orphan_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def check_foreign_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Every reference that names a missing row, among all the shop tables that the folder holds."""
-    tables = _shop_tables(spark, folder)
+    tables = read_shop_tables(spark, folder)
     return broken_references(tables, tables)
 
 
@@ -88,7 +88,7 @@ def check_stored_rules(spark: SparkSession, folder: str) -> DataFrame:
     """
     rules = ("required", "enum", "type", "key", "unique")
     counts = [f"int(rule = '{rule}') AS {rule}_faults" for rule in rules]
-    tables = _shop_tables(spark, folder)
+    tables = read_shop_tables(spark, folder)
     figures = [row_figures(rows, name).drop("control_sum") for name, rows in tables.items()]
     figures += [
         violations(rows, SHOP_TABLES[name]).selectExpr("table_name", *counts)
@@ -166,10 +166,3 @@ def reconcile_payments(spark: SparkSession, folder: str) -> DataFrame:
     balance = F.col("balance")
     state = F.when(balance > 0, "open").when(balance < 0, "overpaid").otherwise("settled")
     return accounts.withColumn("verdict", state)
-
-
-def _shop_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
-    names = [name for name in table_names(spark, folder) if name in SHOP_TABLES]
-    if not names:
-        raise FileNotFoundError(f"{folder} holds no shop tables")
-    return dict(zip(names, read_tables(spark, folder, *names)))

@@ -17,6 +17,17 @@ from retailflow.sources.store import Append, Merge, Store, Write
 from retailflow.sources.tables import read_table
 
 
+class RefusedBatchError(ValueError):
+    """A strict job met a request or row that it has to refuse, and has published nothing."""
+
+
+def refuse_batch_if_any(refused: DataFrame) -> None:
+    """Raise if there are rows, naming the `seq` and `reason` of the earliest."""
+    count, seq, reason = refused.selectExpr("count(*)", "min(seq)", "min_by(reason, seq)").first()
+    if count:
+        raise RefusedBatchError(f"{count} refused, the first at seq {seq}: {reason}")
+
+
 def journal_since(store: Store, journal: str, feed: DataFrame) -> DataFrame:
     """The journal from the feed's lowest `seq` on: all that can repeat or outrank a row of it.
 
@@ -34,11 +45,13 @@ def unhandled(feed: DataFrame, journal: DataFrame) -> DataFrame:
 
 
 def open_requests(
-    spark: SparkSession, folder: str, store_folder: str | None, kinds: Sequence[str]
+    spark: SparkSession, folder: str, store_folder: str | None, kinds: Sequence[str] = ()
 ) -> tuple[Store, DataFrame]:
-    """The store to work on, and the folder's requests of some kinds that it has not handled."""
+    """The store to work on, and the folder's unhandled requests, of all kinds or only of some."""
     store = Store.open(spark, store_folder, seed=folder)
-    feed = read_table(spark, folder, "shop_requests").where(of_kind(*kinds))
+    feed = read_table(spark, folder, "shop_requests")
+    if kinds:
+        feed = feed.where(of_kind(*kinds))
     return store, unhandled(feed, journal_since(store, "handled_requests", feed))
 
 

@@ -74,6 +74,13 @@ def register_reports(spark: SparkSession, folder: str) -> None:
         report(spark, folder).createOrReplaceTempView(name)
 
 
+def run_sql(spark: SparkSession, folder: str, query: str) -> DataFrame:
+    """Run a Spark SQL query over the tables, report views and lookups of a folder."""
+    register_tables(spark, folder)
+    register_reports(spark, folder)
+    return spark.sql(query)
+
+
 def publish_report_views(spark: SparkSession, folder: str) -> DataFrame:
     """Register the report views, and read a row count and a control sum back through each name."""
     register_reports(spark, folder)

@@ -16,12 +16,15 @@ from retailflow.functions.money import money_or_zero, or_zero
 from retailflow.operators.joins import flag_known, lookup, stack
 from retailflow.operators.requests import (
     ACCEPTED,
+    BLOCKED,
     DELETE_BOOK,
     DELETE_CUSTOMER,
     DELETE_ORDER,
     DELETE_PUBLISHER,
+    DELETED,
     MISSING_VALUE,
     REKEY_BOOK,
+    UNKNOWN,
     is_accepted,
     lacks_argument,
     of_kind,
@@ -33,8 +36,6 @@ from retailflow.session import side_by_side
 from retailflow.sources.scratch import materialize
 from retailflow.sources.store import Merge, Store, Write
 
-DELETED, BLOCKED, UNKNOWN = "deleted", "blocked", "unknown"
-
 
 def delete_restrict(spark: SparkSession, folder: str, store_folder: str | None = None) -> DataFrame:
     """Delete the requested customers and books that no other row refers to.

@@ -13,9 +13,19 @@ from pyspark.sql import functions as F
 
 from retailflow.defaults import CLOSING_DAY
 from retailflow.functions.money import money, money_or_zero, or_zero
+from retailflow.functions.text import is_unlisted
 from retailflow.operators.joins import lookup, stack
-from retailflow.operators.requests import ADD_LINE, CREATE_ORDER, of_kind, requests_of_kind
+from retailflow.operators.requests import (
+    ADD_LINE,
+    CREATE_ORDER,
+    PAY_REMAINDER,
+    REGISTER_PAYMENT,
+    SET_STATUS,
+    of_kind,
+    requests_of_kind,
+)
 from retailflow.operators.totals import paid_per_order, spend_per_customer
+from retailflow.schema import ORDER_STATUSES, PAYMENT_METHODS
 from retailflow.sources.tables import read_table, read_tables
 
 
@@ -89,6 +99,33 @@ def order_lines_for_books(
     return lookup(lines, wanted.distinct(), pair, "left_semi").select("line_id", *pair)
 
 
+def unlisted_request_values(spark: SparkSession, folder: str) -> DataFrame:
+    """The payment methods and order statuses that requests use although the shop does not list them.
+
+    Each spelling is counted by itself, which points at the client that sends it.
+    """
+    feed = read_table(spark, folder, "shop_requests")
+    lists = [
+        (of_kind(REGISTER_PAYMENT, PAY_REMAINDER), "method", PAYMENT_METHODS),
+        (of_kind(SET_STATUS), "status", ORDER_STATUSES),
+    ]
+    unlisted = F.coalesce(
+        *(
+            F.when(
+                uses & is_unlisted(F.col(name), listed),
+                F.struct(F.lit(name).alias("column_name"), F.col(name).alias("given_value")),
+            )
+            for uses, name, listed in lists
+        )
+    )
+    return (
+        feed.select("seq", unlisted.alias("unlisted"))
+        .dropna()
+        .groupBy("unlisted.column_name", "unlisted.given_value")
+        .agg(F.count_distinct("seq").alias("request_count"))
+    )
+
+
 def first_book_in_stock(spark: SparkSession, folder: str, min_stock: int = 5) -> DataFrame:
     """One row with the first book that has enough stock and the first customer, for a trial order.
 

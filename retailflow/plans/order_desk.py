@@ -30,21 +30,29 @@ from retailflow.operators.requests import (
 )
 from retailflow.operators.running import running_sum, with_new_ids, with_running
 from retailflow.operators.totals import line_sums, paid_per_order
-from retailflow.plans.bookkeeping import journal_writes, open_requests, stock_writes
+from retailflow.plans.bookkeeping import (
+    journal_writes,
+    open_requests,
+    refuse_batch_if_any,
+    stock_writes,
+)
 from retailflow.schema import NEW_ORDER_STATUS, ORDER_STATUSES, PAYMENT_METHODS, SALE
 from retailflow.sources.scratch import materialize
 from retailflow.sources.store import Append, Merge, Store, Write
 
 
 def process_order_requests(
-    spark: SparkSession, folder: str, store_folder: str | None = None
+    spark: SparkSession, folder: str, store_folder: str | None = None, strict: bool = False
 ) -> DataFrame:
     """Run the whole desk: create orders, add lines, take payments and change statuses.
 
-    Returns every order that had a request accepted, as it now stands, with its balance.
+    Refused requests go to `rejected_requests`, or with `strict` fail the whole batch. Returns every
+    order that had a request accepted, as it now stands, with its balance.
     """
     store, requests = open_requests(spark, folder, store_folder, ORDER_KINDS)
     booked = hand_out_ids(store, judge(store, requests))
+    if strict:
+        refuse_batch_if_any(booked.where(~is_accepted()).selectExpr("seq", "outcome AS reason"))
     after = store.publish([*desk_writes(store, booked), *journal_writes(booked)])
     return order_accounts(after, _targets(booked)).select(
         "order_id",

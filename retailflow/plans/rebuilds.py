@@ -13,15 +13,17 @@ from pyspark.sql import functions as F
 
 from retailflow.defaults import LOAD_TIME
 from retailflow.functions.money import money_sum
+from retailflow.functions.text import verdict
 from retailflow.operators.changes import as_inserts, movements, with_moved_stock
 from retailflow.operators.figures import row_figures, tally
 from retailflow.operators.joins import stack
 from retailflow.operators.references import broken_references
 from retailflow.operators.totals import with_derived_totals
 from retailflow.schema import SIDES, STOCK_IN, TABLES, TRADE_TABLES
-from retailflow.sources.scratch import materialize
+from retailflow.session import side_by_side
+from retailflow.sources.scratch import materialize, scratch_path
 from retailflow.sources.store import Replace, Store
-from retailflow.sources.tables import read_table, read_tables
+from retailflow.sources.tables import read_shop_tables, read_table, read_tables
 
 # Rejection passes down to children, so tables are checked after the ones they refer to.
 _CHECK_ORDER = (("books", "sales_orders"), ("order_lines", "payments", "purchase_lines"))
@@ -111,6 +113,35 @@ def purchase_totals(spark: SparkSession, folder: str, out_folder: str | None = N
     return derived.select("purchase_id", "supplier_id", "purchase_date", "line_count", "total")
 
 
+def export_tables(spark: SparkSession, folder: str, export_folder: str | None = None) -> DataFrame:
+    """Copy the shop tables to a new plain folder that any Parquet reader can use, and verify it.
+
+    Returns the rows of each table before and after. `verdict` also compares a checksum of all values.
+    """
+    export_folder = export_folder or scratch_path(spark, "export")
+    tables = read_shop_tables(spark, folder)
+
+    def in_plain_types(name: str) -> DataFrame:
+        return tables[name].select([F.col(f.name).cast(f.type) for f in TABLES[name].fields])
+
+    def figures(rows: DataFrame, name: str, count: str, sign: int) -> DataFrame:
+        checksum = F.xxhash64(*rows.columns).cast("decimal(20,0)") * sign
+        return rows.select(
+            F.lit(name).alias("table_name"), F.lit(1).alias(count), checksum.alias("difference")
+        )
+
+    def write(name: str) -> None:
+        in_plain_types(name).write.parquet(f"{export_folder}/{name}.parquet")
+
+    side_by_side(spark, write, tables)
+    copies = read_shop_tables(spark, export_folder)
+    contributions = [figures(in_plain_types(name), name, "source_rows", 1) for name in tables]
+    contributions += [figures(copies[name], name, "written_rows", -1) for name in tables]
+    same = F.expr("source_rows = written_rows AND difference = 0")
+    compared = tally("table_name", list(tables), contributions)
+    return compared.withColumn("verdict", verdict(same)).drop("difference")
+
+
 def write_dated_layout(
     spark: SparkSession, folder: str, out_folder: str | None = None
 ) -> DataFrame:

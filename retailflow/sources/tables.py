@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from retailflow.schema import TABLES
+from retailflow.schema import SHOP_TABLES, TABLES
 from retailflow.sources import files
 from retailflow.sources.store import Store
 
@@ -25,6 +25,14 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return read_tables(spark, folder, name)[0]
 
 
+def read_shop_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    """All the shop tables that a store or a plain folder holds, by name."""
+    names = [name for name in table_names(spark, folder) if name in SHOP_TABLES]
+    if not names:
+        raise FileNotFoundError(f"{folder} holds no shop tables")
+    return dict(zip(names, read_tables(spark, folder, *names)))
+
+
 def table_names(spark: SparkSession, folder: str) -> list[str]:
     """The declared tables that a store or a plain folder holds."""
     store = Store(spark, folder)
