@@ -15,6 +15,7 @@ from retailflow.plans.catalog import run_sql
 from retailflow.plans.inserts import insert_parquet
 from retailflow.session import build_session
 from retailflow.sources.store import Store
+from retailflow.streaming.feeds import give_up_waiting
 
 
 def compact(spark: SparkSession, folder: str) -> None:
@@ -27,6 +28,7 @@ COMMANDS: dict[str, Callable[..., DataFrame | None]] = {
     "sql": run_sql,
     "insert": insert_parquet,
     "compact": compact,
+    "give_up_waiting": give_up_waiting,
 }
 
 
@@ -57,14 +59,15 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _add_parameter(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
-    """Required parameters become arguments, and the others options of their default's type."""
+    """Required parameters become arguments and the others options, typed by their annotation."""
     flag, default = "--" + parameter.name.replace("_", "-"), parameter.default
+    parsers = {"int": int, "date": date.fromisoformat, "datetime": _instant}
+    parse = parsers.get(parameter.annotation, str)
     if default is parameter.empty:
-        command.add_argument(parameter.name)
-    elif isinstance(default, bool):
+        command.add_argument(parameter.name, type=parse)
+    elif parameter.annotation == "bool":
         command.add_argument(flag, action=argparse.BooleanOptionalAction, default=default)
     else:
-        parse = {int: int, date: date.fromisoformat, datetime: _instant}.get(type(default), str)
         command.add_argument(flag, type=parse, default=default, help="default: %(default)s")
 
 

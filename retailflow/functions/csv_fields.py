@@ -27,9 +27,19 @@ _WHOLE_NUMBER = r"\A-?[0-9]+\z"
 _AMOUNT = r"\A-?[0-9]+(\.[0-9]+)?\z"
 _DAY = r"\A[1-9][0-9]{3}-[0-9]{2}-[0-9]{2}\z"
 
+# Per type, texts that surely fit and need no respelling. Others may still fit.
+_PLAIN = {
+    "bigint": "[1-9][0-9]{0,17}+",
+    "int": "0|-?[1-9][0-9]{0,8}+",
+    MONEY: r"-?[0-9]{1,8}+(?:\.[0-9]{1,2})?",
+    YEAR: "19[1-9][0-9]|20[0-9]{2}",
+    "date": "[1-9][0-9]{3}-(?:(?:0[1-9]|1[0-2])-(?:0[1-9]|1[0-9]|2[0-8])|(?:0[13-9]|1[0-2])-(?:29|30))",
+    DISCARDED: '[^",]*+',
+}
+
 _RULE = (
     "struct<name:string, type:string, optional:boolean, max_length:int, listed:array<string>,"
-    " default:string, unique:boolean, secret:boolean>"
+    " default:string, secret:boolean>"
 )
 
 
@@ -53,10 +63,11 @@ def split_fields(record: Column) -> Column:
 
 
 def check_fields(rules: Column, texts: Column) -> Column:
-    """Per rule, a struct of the field's `name`, `text`, `value` and `fault`.
+    """Per field, a struct of its `value`, `column_name`, `rule` and `field_value`.
 
-    `text` is as delivered, or the default where the field is omitted. `value` is the same in a
-    form that casts to the field's type. `fault` is "required", "enum", "type" or null.
+    `value` is a text that casts to the field's type; an omitted field takes its default. `rule` is
+    the one that the field breaks, if any: "required", "enum" or "type". `field_value` is the text
+    as delivered, unless that is secret.
     """
 
     def read(rule: Column, given: Column) -> Column:
@@ -67,20 +78,33 @@ def check_fields(rules: Column, texts: Column) -> Column:
         return F.struct(text.alias("text"), _value(rule, text).alias("value"))
 
     def judge(rule: Column, field: Column) -> Column:
-        fault = F.when(field["text"].isNull(), F.when(~rule["optional"], "required")).when(
+        broken = F.when(field["text"].isNull(), F.when(~rule["optional"], "required")).when(
             field["value"].isNull(), F.when(F.size(rule["listed"]) > 0, "enum").otherwise("type")
         )
-        shown = F.when(~rule["secret"], field["text"])
         return F.struct(
-            rule["name"].alias("name"),
-            shown.alias("text"),
             field["value"].alias("value"),
-            fault.alias("fault"),
+            rule["name"].alias("column_name"),
+            broken.alias("rule"),
+            F.when(~rule["secret"], field["text"]).alias("field_value"),
         )
 
     return F.zip_with(rules, F.zip_with(rules, F.zip_with(rules, texts, read), convert), judge)
 
 
+def plain_record_pattern(fields: Sequence[Field]) -> str:
+    """A pattern for the records whose fields are all there, unquoted, and their own `value`.
+
+    Most records are such, and one match spares them the much slower `check_fields`.
+    """
+
+    def plain(field: Field) -> str:
+        if field.listed:
+            return "|".join(field.listed)
+        return rf'[^",\\]{{0,{field.max_length}}}+' if field.max_length else _PLAIN[field.type]
+
+    return r"\A" + ",".join(f"(?:{plain(field)})" for field in fields) + r"\z"
+
+
 def is_year(number: Column) -> Column:
     """Whether a number is a publication year that the shop accepts. 0 stands for "unknown"."""
     return number.between(FIRST_YEAR, LAST_YEAR) | (number == 0)
@@ -93,7 +117,7 @@ def _value(rule: Column, text: Column) -> Column:
         return F.when(text.rlike(pattern), text.try_cast(data_type))
 
     kind, listed, year = rule["type"], rule["listed"], parsed(_WHOLE_NUMBER, YEAR)
-    same_text = F.get(F.filter(listed, lambda value: text_key(value) == text_key(text)), 0)
+    same_text = F.get(listed, F.array_position(listed, text_key(text)).cast("int") - 1)
     return (
         F.when(kind == "bigint", parsed(_WHOLE_NUMBER, "bigint").cast("string"))
         .when(kind == "int", parsed(_WHOLE_NUMBER, "int").cast("string"))

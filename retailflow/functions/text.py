@@ -2,28 +2,44 @@
 
 from __future__ import annotations
 
+import re
+import unicodedata
 from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Ignores case, accents (composed or not) and trailing spaces. Leading spaces count.
-SHOP_COLLATION = "UNICODE_CI_AI_RTRIM"
+# The combining accents, and the code points among which all letters composed with them lie.
+_ACCENTS = r"[\u0300-\u036f]"
+_ALPHABETS = range(0xC0, 0x2000)
+
+
+@cache
+def _bare_letters() -> dict[str, str]:
+    """Each accented small letter with the letter that it decomposes to."""
+    small = (letter for letter in map(chr, _ALPHABETS) if letter.islower())
+    bare = {letter: re.sub(_ACCENTS, "", unicodedata.normalize("NFD", letter)) for letter in small}
+    return {letter: base for letter, base in bare.items() if base not in (letter, "")} | {"ς": "σ"}
 
 
 def text_key(text: Column | str) -> Column:
-    """The text as a key for comparing, grouping and joining under the shop's equality."""
-    return F.collate(text, SHOP_COLLATION)
+    """A key that is equal for texts that differ only in case, accents or trailing spaces.
+
+    Accents may be composed or not, and leading spaces count. A plain string is used rather than a
+    collation because Spark can hash it; collated keys must be sorted, which is several times slower.
+    """
+    letters, lower = _bare_letters(), F.lower(F.rtrim(text))
+    stripped = F.regexp_replace(lower, _ACCENTS, "")
+    bare = F.translate(stripped, "".join(letters), "".join(letters.values()))
+    return F.when(F.octet_length(text) == F.char_length(text), lower).otherwise(bare)
 
 
 def listed_spelling(text: Column, listed: Sequence[str]) -> Column:
-    """The listed value that is the same text as `text`, or null if there is none."""
-    # Most values are spelled right already and never reach the slower collated comparisons.
-    spelling = F.when(text.isin(*listed), text)
-    key = text_key(text)
-    for value in listed:
-        spelling = spelling.when(key == value, value)
-    return spelling
+    """The listed value that is the same text as `text`, or null. Listed values are their own key."""
+    values = F.lit(list(listed))
+    respelled = F.get(values, F.array_position(values, text_key(text)).cast("int") - 1)
+    return F.when(text.isin(*listed), text).otherwise(respelled)
 
 
 def is_unlisted(text: Column, listed: Sequence[str]) -> Column:

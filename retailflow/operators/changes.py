@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from retailflow.functions.money import or_zero, subtotal
-from retailflow.operators.joins import last_per_key
+from retailflow.operators.joins import last_per_key, without_copies
 from retailflow.operators.running import with_new_ids
 from retailflow.schema import PURCHASE, SIDES, STOCK_IN, STOCK_OUT, Side
 
@@ -29,8 +29,9 @@ def is_sound() -> Column:
 
 
 def sound_changes(feed: DataFrame) -> DataFrame:
-    """The sound changes of a batch or streaming feed, without their copies."""
-    return feed.where(is_sound()).dropDuplicates(["seq"])
+    """The sound changes of a feed without their copies, in the columns that concern the stock."""
+    needed = ["seq", "side", "op", "book_id", "old_quantity", "new_quantity", "changed_at"]
+    return without_copies(feed.where(is_sound()).select(needed))
 
 
 def quantity_difference() -> Column:

@@ -37,16 +37,17 @@ def fitted(field: Field) -> Column:
     return F.when(is_year(value), value) if field.type == YEAR else value
 
 
-def column_faults(fields: Sequence[Field]) -> Column:
-    """An array of the `rule` ("required", "enum" or "type") and `column_name` of a row's faults."""
+def column_faults(fields: Sequence[Field]) -> list[Column]:
+    """Per field, null or the `rule` it breaks ("required", "enum", "type") and its `column_name`."""
 
     def fault(field: Field) -> Column:
-        missing = None if field.optional else "required"
-        rule = F.when(F.col(field.name).isNull(), missing)
-        rule = rule.when(fitted(field).isNull(), "enum" if field.listed else "type")
-        return F.struct(rule.alias("rule"), F.lit(field.name).alias("column_name"))
+        def named(rule: str) -> Column:
+            return F.expr(f"named_struct('rule', '{rule}', 'column_name', '{field.name}')")
 
-    return F.filter(F.array(*map(fault, fields)), lambda found: found["rule"].isNotNull())
+        missing = F.when(F.isnull(field.name), None if field.optional else named("required"))
+        return missing.when(F.isnull(fitted(field)), named("enum" if field.listed else "type"))
+
+    return [fault(field) for field in fields]
 
 
 def repeats(rows: DataFrame, identity: Sequence[str], order: str) -> DataFrame:
@@ -69,8 +70,10 @@ def violations(rows: DataFrame, table: Table) -> DataFrame:
     """
     row_key = F.concat_ws(",", *table.key).alias("row_key")
     repeated_keys = rows.dropna(subset=table.key).groupBy(table.key).count().where("count > 1")
+    faults = column_faults(table.fields)
+    faulty = rows.where(F.coalesce(*faults).isNotNull())
     found = [
-        rows.select(row_key, F.inline(column_faults(table.fields))),
+        faulty.select(row_key, F.inline(F.array(faults))).where("rule IS NOT NULL"),
         repeated_keys.select(row_key, F.lit("key").alias("rule")),
     ]
     if field := table.unique_field:

@@ -10,6 +10,7 @@ from retailflow.operators.joins import lookup, stack
 from retailflow.operators.requests import (
     ACCEPTED,
     ADD_CUSTOMER,
+    FORM_KINDS,
     MISSING_VALUE,
     is_accepted,
     lacks_argument,
@@ -32,11 +33,13 @@ def judge_forms(
     refused. `deleted` gives the `deleted_at` seq of customers who leave while the forms come in.
     """
     checked = forms.withColumn("fault", _form_fault())
-    valid = checked.where("fault IS NULL").selectExpr("seq", "person.email")
+    valid = checked.where("fault IS NULL").select("seq", text_key("person.email").alias("email"))
+    holders = customers.select("customer_id", text_key("email").alias("email"))
+    holders = lookup(holders, valid.select("email").distinct(), "email", "left_semi")
     if deleted is None:
-        matched = _match(valid, customers)
+        matched = _match(valid, holders)
     else:
-        matched = _match_over_time(valid, customers.join(deleted, "customer_id", "left"))
+        matched = _match_over_time(valid, holders.join(deleted, "customer_id", "left"))
     matched = materialize(checked.join(matched, "seq", "left"))
     inserts = F.expr("stored_id IS NULL AND seq <=> inserting_seq")
     new_ids = with_new_ids(
@@ -100,39 +103,30 @@ def _form_fault() -> Column:
         for field in SHOP_TABLES["customers"].fields
         if field.max_length
     )
-    return F.when(lacks_argument(), MISSING_VALUE).when(F.expr(too_long), "too_long")
+    return F.when(lacks_argument(*FORM_KINDS), MISSING_VALUE).when(F.expr(too_long), "too_long")
 
 
-def _by_email(forms: DataFrame, customers: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Forms and customers under one `email` key, and a summary of each email that has a form."""
-    both = stack([forms, customers]).withColumn("email", text_key("email"))
-    emails = both.groupBy("email").agg(
-        F.min("customer_id").alias("stored_id"), F.min("seq").alias("first_seq")
-    )
-    return both, emails.where("first_seq IS NOT NULL")
-
-
-def _match(forms: DataFrame, customers: DataFrame) -> DataFrame:
+def _match(forms: DataFrame, holders: DataFrame) -> DataFrame:
     """Per form, its customer `stored_id`, or else the `inserting_seq` of the form that makes it."""
-    both, emails = _by_email(forms, customers.select("customer_id", "email"))
-    matched = lookup(both.where("seq IS NOT NULL"), emails, "email", "inner")
-    return matched.selectExpr("seq", "stored_id", "first_seq AS inserting_seq")
+    emails = (
+        stack([forms, holders])
+        .groupBy("email")
+        .agg(F.min("customer_id").alias("stored_id"), F.min("seq").alias("inserting_seq"))
+    )
+    return lookup(forms, emails, "email", "inner").drop("email")
 
 
-def _match_over_time(forms: DataFrame, customers: DataFrame) -> DataFrame:
+def _match_over_time(forms: DataFrame, holders: DataFrame) -> DataFrame:
     """As `_match`, where a customer holds its email only until `deleted_at`."""
-    both, emails = _by_email(forms, customers.select("customer_id", "email", "deleted_at"))
     # Going back in time, a customer appears at its delete, or at once (null) if it stays. The
     # lowest id seen so far is then the lowest customer who is there when the form comes in.
-    timeline = lookup(both, emails, "email", "inner").selectExpr(
-        "first_seq", "seq", "customer_id", "-coalesce(seq, deleted_at) AS backwards"
-    )
-    holders = with_running(
+    timeline = stack([forms, holders]).withColumn("backwards", -F.coalesce("seq", "deleted_at"))
+    matched = with_running(
         materialize(timeline),
-        ["first_seq"],
+        ["email"],
         ["backwards", "customer_id"],
         {"stored_id": running_min(F.col("customer_id"))},
     ).where("seq IS NOT NULL")
-    unmatched = holders.where("stored_id IS NULL")
-    inserting = unmatched.groupBy("first_seq").agg(F.min("seq").alias("inserting_seq"))
-    return lookup(holders, inserting, "first_seq").select("seq", "stored_id", "inserting_seq")
+    unmatched = matched.where("stored_id IS NULL")
+    inserting = unmatched.groupBy("email").agg(F.min("seq").alias("inserting_seq"))
+    return lookup(matched, inserting, "email").select("seq", "stored_id", "inserting_seq")

@@ -14,7 +14,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from retailflow.operators.changes import movements
@@ -22,7 +22,6 @@ from retailflow.operators.joins import flag_known, lookup, stack
 from retailflow.operators.line_edits import line_history
 from retailflow.operators.requests import (
     ACCEPTED,
-    ADD_LINE,
     BLOCKED,
     CREATE_ORDER,
     DELETE_BOOK,
@@ -31,201 +30,244 @@ from retailflow.operators.requests import (
     DELETE_PUBLISHER,
     EDIT_KINDS,
     MISSING_VALUE,
+    ORDER_COLUMNS,
     ORDER_KINDS,
     PAY_REMAINDER,
     REKEY_BOOK,
+    SELLING_KINDS,
     UNKNOWN,
+    UNKNOWN_BOOK,
     flag_named_rows,
+    follow_creations,
     is_accepted,
-    judge_order_requests,
     lacks_argument,
     of_kind,
+    screen_order_requests,
 )
 from retailflow.operators.running import previous, with_running
-from retailflow.sources.scratch import materialize
+from retailflow.sources.scratch import materialize, materialize_all
 
 _NEVER = 2**63 - 1
 _EVENT = ["seq", "kind", "book_id", "new_book_id", "stored_book_id"]
 
+Tables = Mapping[str, DataFrame]
+
 
 @dataclass(frozen=True)
 class Verdicts:
-    """Requests by what they concern. `stored_book_id` is the named book's id before any rekey."""
+    """The judged requests by what they concern. `stored_book_id` is a book's id before any rekey.
 
-    orders: DataFrame
-    """Order, line, payment and status requests, as `judge_order_requests` returns them."""
-    catalogue: DataFrame
-    """delete_book and rekey_book requests with their `outcome`."""
-    deletes: DataFrame
-    """delete_order, delete_customer and delete_publisher requests with their `outcome`."""
-    edits: DataFrame
-    """The complete line edits that come before any delete of their order."""
+    `trade` is as `screen_order_requests` returns it. `edits` are the complete line edits that
+    come before any delete of their order. All others have their final `outcome`.
+    """
 
+    trade: DataFrame
+    edits: DataFrame
+    catalogue: DataFrame
+    order_deletes: DataFrame
+    customer_deletes: DataFrame
+    publisher_deletes: DataFrame
+
+
+def judge_interleaved(requests: DataFrame, tables: Tables) -> Verdicts:
+    """The serial verdicts on distinct, materialized requests against the stored shop `tables`."""
+    order_deletes = materialize(_judge_order_deletes(requests, tables))
+    order_ends = order_deletes.where(is_accepted()).selectExpr("order_id", "seq AS order_end")
+    screened, edits, leaving, catalogue_requests, holds = materialize_all(
+        _screen_trade(requests, order_ends, tables),
+        _timely_edits(requests, order_ends),
+        _customer_deletes(requests, order_ends, tables),
+        _catalogue_requests(requests, tables),
+        _book_holds(requests, order_ends, tables),
+    )
+    blocking_edits = _edits_that_can_block(edits, holds, tables["order_lines"])
 
-def judge_interleaved(requests: DataFrame, tables: Mapping[str, DataFrame]) -> Verdicts:
-    """The serial verdicts on distinct requests against the stored shop `tables`."""
-    requests, order_ends = _with_stored_facts(materialize(requests), tables)
-    holds = materialize(_book_holds(requests, order_ends, tables))
-    mentioned = holds.selectExpr("stored_book_id AS new_book_id")
-    requests = materialize(flag_known(requests, mentioned, "new_book_id", "new_id_used"))
-    edits = requests.where(of_kind(*EDIT_KINDS) & ~lacks_argument() & ~F.col("order_gone"))
-    deciding_edits = _edits_that_can_block(edits, order_ends, holds, tables["order_lines"])
-
-    guess = requests.withColumn("stored_book_id", F.col("book_id")).select(_EVENT).limit(0)
+    guess = catalogue_requests.withColumn("stored_book_id", F.col("book_id")).select(_EVENT).limit(0)
     while True:
-        current = materialize(_with_customers_present(_with_books_present(requests, guess)))
-        orders = judge_order_requests(current.where(of_kind(*ORDER_KINDS, PAY_REMAINDER)))
-        moved = _first_movements(orders, deciding_edits, tables["order_lines"])
-        catalogue = materialize(_judge_catalogue(current, holds, moved))
+        holders = materialize(_holders(screened, catalogue_requests, guess))
+        trade, customer_deletes = _settle_trade(_with_holders(screened, holders), leaving)
+        moved = _first_movements(trade, blocking_edits, tables["order_lines"])
+        catalogue = _judge_catalogue(_with_holders(catalogue_requests, holders), holds, moved)
+        catalogue = materialize(catalogue)
         accepted = catalogue.where(is_accepted()).select(_EVENT)
-        if stack([guess, accepted]).groupBy(_EVENT).count().where("count = 1").isEmpty():
-            return Verdicts(orders, catalogue, _judge_other_deletes(current), edits)
+        if guess.union(accepted).groupBy(_EVENT).count().where("count = 1").isEmpty():
+            publishers = _judge_publisher_deletes(requests, tables)
+            return Verdicts(trade, edits, catalogue, order_deletes, customer_deletes, publishers)
         guess = accepted
 
 
-def _first(condition: Column) -> Column:
-    return F.min(F.when(condition, F.col("seq")))
+def _deletes(requests: DataFrame, kind: str, table: DataFrame, key: str) -> DataFrame:
+    return flag_known(requests.where(of_kind(kind)).select("seq", key), table, key, "known")
+
+
+def _judge_deletes(deletes: DataFrame, key: str, is_free: str) -> DataFrame:
+    """Accept the first delete that finds its row stored and free; later ones find no row."""
+    ends = deletes.where(f"known AND {is_free}").groupBy(key).agg(F.min("seq").alias("end"))
+    outcome = (
+        F.when(F.col(key).isNull(), MISSING_VALUE)
+        .when(F.col("seq") == F.col("end"), ACCEPTED)
+        .when(~F.col("known") | (F.col("seq") > F.col("end")), UNKNOWN)
+        .otherwise(BLOCKED)
+    )
+    return lookup(deletes, ends, key).select("seq", key, outcome.alias("outcome"))
+
+
+def _judge_publisher_deletes(requests: DataFrame, tables: Tables) -> DataFrame:
+    deletes = _deletes(requests, DELETE_PUBLISHER, tables["publishers"], "publisher_id")
+    return _judge_deletes(deletes, "publisher_id", "true")
 
 
-def _with_stored_facts(
-    requests: DataFrame, tables: Mapping[str, DataFrame]
-) -> tuple[DataFrame, DataFrame]:
-    """The requests with all that no guess changes, and the seq at which each order is deleted."""
-    flagged = flag_named_rows(requests, tables["customers"], tables["books"], tables["sales_orders"])
-    flagged = flag_known(flagged, tables["publishers"], "publisher_id", "publisher_known")
+def _judge_order_deletes(requests: DataFrame, tables: Tables) -> DataFrame:
+    deletes = _deletes(requests, DELETE_ORDER, tables["sales_orders"], "order_id")
     shipped = tables["shipments"].select("order_id").distinct()
-    flagged = materialize(flag_known(flagged, shipped, "order_id", "shipped"))
+    deletes = flag_known(deletes, shipped, "order_id", "shipped")
+    return _judge_deletes(deletes, "order_id", "NOT shipped")
 
-    def ends(kind: str, key: str, possible: str, name: str) -> DataFrame:
-        return flagged.where(of_kind(kind)).where(possible).groupBy(key).agg(F.min("seq").alias(name))
 
-    order_ends = ends(DELETE_ORDER, "order_id", "order_known AND NOT shipped", "order_end")
-    publisher_ends = ends(DELETE_PUBLISHER, "publisher_id", "publisher_known", "publisher_end")
-    leaving = flagged.where(of_kind(DELETE_CUSTOMER)).select("customer_id").distinct()
-    customer_holds = (
-        lookup(tables["sales_orders"], leaving, "customer_id", "left_semi")
+def _customer_deletes(requests: DataFrame, order_ends: DataFrame, tables: Tables) -> DataFrame:
+    """The customer deletes, with the seq until which a stored order holds the customer."""
+    deletes = _deletes(requests, DELETE_CUSTOMER, tables["customers"], "customer_id")
+    named = deletes.select("customer_id").distinct()
+    holds = (
+        lookup(tables["sales_orders"], named, "customer_id", "left_semi")
         .join(order_ends, "order_id", "left")
         .groupBy("customer_id")
-        .agg(F.max(F.coalesce("order_end", F.lit(_NEVER))).alias("customer_held_until"))
+        .agg(F.max(F.coalesce("order_end", F.lit(_NEVER))).alias("held_until"))
     )
-    facts = lookup(flagged, order_ends, "order_id")
-    facts = lookup(lookup(facts, publisher_ends, "publisher_id"), customer_holds, "customer_id")
-    gone = F.expr("coalesce(seq > order_end, false)")
-    return facts.withColumns({"order_gone": gone, "order_known": F.col("order_known") & ~gone}), order_ends
+    return lookup(deletes, holds, "customer_id")
+
+
+def _screen_trade(requests: DataFrame, order_ends: DataFrame, tables: Tables) -> DataFrame:
+    """Screen the order requests as if every book were there and no customer ever left."""
+    trade = requests.where(of_kind(*ORDER_KINDS, PAY_REMAINDER)).select("seq", "kind", *ORDER_COLUMNS)
+    flagged = flag_named_rows(trade, tables["customers"], tables["books"], tables["sales_orders"])
+    assumed = {
+        "order_known": F.expr("order_known AND (seq > order_end) IS NOT TRUE"),
+        "book_stored": F.col("book_known"),
+        "book_known": F.lit(True),
+    }
+    timely = lookup(flagged, order_ends, "order_id").withColumns(assumed).drop("order_end")
+    return screen_order_requests(timely)
+
+
+def _timely_edits(requests: DataFrame, order_ends: DataFrame) -> DataFrame:
+    edits = requests.where(of_kind(*EDIT_KINDS) & ~lacks_argument(*EDIT_KINDS))
+    return lookup(edits, order_ends, "order_id").where("(seq > order_end) IS NOT TRUE")
 
 
-def _book_holds(
-    requests: DataFrame, order_ends: DataFrame, tables: Mapping[str, DataFrame]
-) -> DataFrame:
+def _catalogue_requests(requests: DataFrame, tables: Tables) -> DataFrame:
+    catalogue = requests.where(of_kind(DELETE_BOOK, REKEY_BOOK))
+    catalogue = catalogue.select("seq", "kind", "book_id", "new_book_id")
+    return flag_known(catalogue, tables["books"], "book_id", "book_stored")
+
+
+def _book_holds(requests: DataFrame, order_ends: DataFrame, tables: Tables) -> DataFrame:
     """The ids in catalogue requests that stored rows mention, and until which seq those block."""
     named = requests.where(of_kind(DELETE_BOOK, REKEY_BOOK))
     named = named.selectExpr("explode(array(book_id, new_book_id)) AS book_id").distinct()
-    sold = lookup(lookup(tables["order_lines"], named, "book_id", "left_semi"), order_ends, "order_id")
-    lasting = stack(tables[name].select("book_id") for name in ("purchase_lines", "stock_movements"))
-    harmless = [tables[name].select("book_id") for name in ("books", "book_authors")]
-    others = stack([lasting.withColumn("until", F.lit(_NEVER)), *harmless])
     mentions = [
-        sold.select("book_id", F.coalesce("order_end", F.lit(_NEVER)).alias("until")),
-        lookup(others, named, "book_id", "left_semi"),
+        tables["order_lines"].selectExpr("book_id", "order_id", "true AS blocks"),
+        tables["purchase_lines"].selectExpr("book_id", "true AS blocks"),
+        tables["stock_movements"].selectExpr("book_id", "true AS blocks"),
+        tables["books"].select("book_id"),
+        tables["book_authors"].select("book_id"),
     ]
-    by_book = stack(mentions).groupBy(F.col("book_id").alias("stored_book_id"))
-    return by_book.agg(F.max("until").alias("held_until"))
+    until = F.when(F.col("blocks"), F.coalesce("order_end", F.lit(_NEVER)))
+    return (
+        lookup(lookup(stack(mentions), named, "book_id", "left_semi"), order_ends, "order_id")
+        .groupBy(F.col("book_id").alias("stored_book_id"))
+        .agg(F.max(until).alias("held_until"))
+    )
 
 
-def _edits_that_can_block(
-    edits: DataFrame, order_ends: DataFrame, holds: DataFrame, lines: DataFrame
-) -> DataFrame | None:
+def _edits_that_can_block(edits: DataFrame, holds: DataFrame, lines: DataFrame) -> DataFrame | None:
     """The edits, if any, whose ledger row could keep a book that order deletes would set free."""
     freed = holds.where(F.col("held_until") < _NEVER).selectExpr("stored_book_id AS book_id")
-    doomed = lookup(lookup(lines, freed, "book_id", "left_semi"), order_ends, "order_id", "left_semi")
-    found = materialize(lookup(edits, doomed.select("order_id").distinct(), "order_id", "left_semi"))
+    doomed = lookup(lines, freed, "book_id", "left_semi").select("order_id").distinct()
+    found = materialize(lookup(edits, doomed, "order_id", "left_semi"))
     return None if found.isEmpty() else found
 
 
-def _with_books_present(requests: DataFrame, events: DataFrame) -> DataFrame:
-    """Settle `stored_book_id`, `book_known` and `new_id_used` as of each request, given `events`."""
-    naming = requests.where(of_kind(CREATE_ORDER, ADD_LINE, DELETE_BOOK, REKEY_BOOK))
-    rekeys, rekeyed = naming.where(of_kind(REKEY_BOOK)), events.where(of_kind(REKEY_BOOK))
+def _holders(trade: DataFrame, catalogue: DataFrame, events: DataFrame) -> DataFrame:
+    """For the requests whose ids earlier `events` have changed hands: who holds them by then.
+
+    `holder` is a one-element array of the book under `book_id`, and `taken` tells whether there is
+    one under `new_book_id`. Either is null where the stored books still have the answer.
+    """
+    rekeys, rekeyed = catalogue.where(of_kind(REKEY_BOOK)), events.where(of_kind(REKEY_BOOK))
     # At one seq a request first looks up its two ids, and only then vacates one and fills the other.
-    timeline = stack(
-        [
-            naming.selectExpr("book_id AS id", "seq", "0 AS step"),
-            rekeys.selectExpr("new_book_id AS id", "seq", "1 AS step"),
-            events.selectExpr("book_id AS id", "seq", "2 AS step", "array(bigint(NULL)) AS book"),
-            rekeyed.selectExpr("new_book_id AS id", "seq", "3 AS step", "array(stored_book_id) AS book"),
-        ]
-    )
-    found = (
-        with_running(timeline, ["id"], ["seq", "step"], {"holder": previous(F.col("book"))})
-        .where("step < 2 AND holder IS NOT NULL")
+    timeline = [
+        trade.where(of_kind(*SELLING_KINDS)).selectExpr("book_id AS id", "seq", "0 AS step"),
+        catalogue.selectExpr("book_id AS id", "seq", "0 AS step"),
+        rekeys.selectExpr("new_book_id AS id", "seq", "1 AS step"),
+        events.selectExpr("book_id AS id", "seq", "2 AS step", "array(bigint(NULL)) AS book"),
+        rekeyed.selectExpr("new_book_id AS id", "seq", "3 AS step", "array(stored_book_id) AS book"),
+    ]
+    return (
+        with_running(stack(timeline), ["id"], ["seq", "step"], {"found": previous(F.col("book"))})
+        .where("step < 2 AND found IS NOT NULL")
         .groupBy("seq")
         .agg(
-            F.expr("bool_or(step = 0)").alias("changed"),
-            F.expr("max(IF(step = 0, holder[0], NULL))").alias("holder"),
-            F.expr("max(IF(step = 1, holder[0] IS NOT NULL, NULL))").alias("taken"),
+            F.expr("max(IF(step = 0, found, NULL)) AS holder"),
+            F.expr("max(IF(step = 1, found[0] IS NOT NULL, NULL)) AS taken"),
         )
     )
-    stored_id = F.expr("CASE WHEN changed THEN holder WHEN book_known THEN book_id END")
-    return requests.join(found, "seq", "left").withColumns(
-        {
-            "stored_book_id": stored_id,
-            "book_known": stored_id.isNotNull(),
-            "new_id_used": F.coalesce("taken", "new_id_used"),
-        }
-    )
 
 
-def _with_customers_present(requests: DataFrame) -> DataFrame:
-    """Settle `customer_known`: a customer leaves at the first delete that finds no order."""
-    is_free = F.expr("customer_known AND coalesce(seq > customer_held_until, true)")
-    orders = of_kind(CREATE_ORDER) & F.col("book_known") & ~lacks_argument()
-    ends = (
-        requests.where(of_kind(DELETE_CUSTOMER, CREATE_ORDER))
-        .groupBy("customer_id")
-        .agg(_first(of_kind(DELETE_CUSTOMER) & is_free).alias("customer_end"), _first(orders).alias("ordered"))
-        .where("coalesce(customer_end < ordered, customer_end IS NOT NULL)")
-        .drop("ordered")
+def _with_holders(requests: DataFrame, holders: DataFrame) -> DataFrame:
+    stored_id = F.expr("CASE WHEN holder IS NOT NULL THEN holder[0] WHEN book_stored THEN book_id END")
+    joined = requests.join(holders, "seq", "left")
+    return joined.withColumn("stored_book_id", stored_id).drop("holder", "book_stored")
+
+
+def _settle_trade(trade: DataFrame, leaving: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Judge the customer deletes, and refuse the sales whose customer or book is gone by then."""
+    creates, has_book = of_kind(CREATE_ORDER), F.col("stored_book_id").isNotNull()
+    ordering = trade.where(is_accepted() & creates & has_book).groupBy("customer_id")
+    deletes = _judge_deletes(
+        lookup(leaving, ordering.agg(F.min("seq").alias("ordered")), "customer_id"),
+        "customer_id",
+        "(seq < held_until OR seq > ordered) IS NOT TRUE",
+    )
+    ends = deletes.where(is_accepted()).selectExpr("customer_id", "seq AS customer_end")
+    outcome = (
+        F.when(~is_accepted(), F.col("outcome"))
+        .when(creates & F.expr("seq > customer_end"), "unknown_customer")
+        .when(of_kind(*SELLING_KINDS) & ~has_book, UNKNOWN_BOOK)
+        .otherwise(ACCEPTED)
     )
-    present = F.expr("customer_known AND coalesce(seq <= customer_end, true)")
-    return lookup(requests, ends, "customer_id").withColumn("customer_known", present)
+    settled = lookup(trade, ends, "customer_id").withColumn("outcome", outcome)
+    return settled.drop("customer_end", "taken"), deletes
 
 
-def _first_movements(orders: DataFrame, edits: DataFrame | None, lines: DataFrame) -> DataFrame:
+def _first_movements(trade: DataFrame, edits: DataFrame | None, lines: DataFrame) -> DataFrame:
     """Per book, the seq from which a new ledger row refers to it."""
-    added = orders.where(is_accepted() & of_kind(CREATE_ORDER, ADD_LINE)).withColumns(
-        {
-            "book_id": F.col("stored_book_id"),
-            "order_id": F.col("target_id"),
-            "line_id": F.lit(None).cast("bigint"),
-        }
+    no_id = F.lit(None).cast("bigint")
+    creations = trade.where(of_kind(CREATE_ORDER)).withColumn("order_id", no_id)
+    added = (
+        follow_creations(trade.where(of_kind(*SELLING_KINDS)), creations)
+        .where(is_accepted())
+        .withColumns(
+            {"book_id": F.col("stored_book_id"), "order_id": F.col("target_id"), "line_id": no_id}
+        )
     )
     moved = added.select("book_id", "seq")
     if edits is not None:
-        edited = movements(line_history(lines, edits, added).where("requested"))
+        edited = movements(line_history(lines, edits, added))
         moved = moved.union(edited.select("book_id", "seq"))
     return moved.groupBy(F.col("book_id").alias("stored_book_id")).agg(F.min("seq").alias("moved"))
 
 
 def _judge_catalogue(requests: DataFrame, holds: DataFrame, moved: DataFrame) -> DataFrame:
-    requests = requests.where(of_kind(DELETE_BOOK, REKEY_BOOK))
-    deletes, known = of_kind(DELETE_BOOK), F.col("book_known")
+    mentioned = holds.selectExpr("stored_book_id AS new_book_id")
+    requests = flag_known(requests, mentioned, "new_book_id", "mentioned")
+    deletes = of_kind(DELETE_BOOK)
     outcome = (
-        F.when(lacks_argument(), MISSING_VALUE)
-        .when(~known, F.when(deletes, UNKNOWN).otherwise("unknown_book"))
+        F.when(lacks_argument(DELETE_BOOK, REKEY_BOOK), MISSING_VALUE)
+        .when(F.col("stored_book_id").isNull(), F.when(deletes, UNKNOWN).otherwise(UNKNOWN_BOOK))
         .when(deletes & F.expr("seq < held_until OR seq > moved"), BLOCKED)
-        .when(~deletes & F.col("new_id_used"), "id_in_use")
+        .when(~deletes & F.coalesce("taken", "mentioned"), "id_in_use")
         .otherwise(ACCEPTED)
     )
-    held = lookup(lookup(requests, holds, "stored_book_id"), moved, "stored_book_id")
+    held = lookup(requests, holds.join(moved, "stored_book_id", "left"), "stored_book_id")
     return held.select(*_EVENT, outcome.alias("outcome"))
-
-
-def _judge_other_deletes(requests: DataFrame) -> DataFrame:
-    outcome = F.when(lacks_argument(), MISSING_VALUE)
-    subjects = {DELETE_ORDER: "order", DELETE_CUSTOMER: "customer", DELETE_PUBLISHER: "publisher"}
-    for kind, subject in subjects.items():
-        seq, end = F.col("seq"), F.col(f"{subject}_end")
-        absent = ~F.col(f"{subject}_known") | (seq > end)
-        verdict = F.when(seq == end, ACCEPTED).when(absent, UNKNOWN).otherwise(BLOCKED)
-        outcome = outcome.when(of_kind(kind), verdict)
-    return requests.where(of_kind(*subjects)).withColumn("outcome", outcome)

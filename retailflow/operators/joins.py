@@ -54,6 +54,15 @@ def _pick_per_key(rows: DataFrame, key: Sequence[str], order: str, pick) -> Data
     return rows.groupBy(*key).agg(pick(others, order).alias("picked")).select(*key, "picked.*")
 
 
+def without_copies(feed: DataFrame) -> DataFrame:
+    """Each `seq` of a feed once. Select the needed columns first, as all of them are compared.
+
+    Copies are equal in everything but their arrival. Comparing whole rows lets Spark hash them,
+    where picking one row per `seq` would make it sort.
+    """
+    return feed.drop("received_at").distinct()
+
+
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """The rows of all frames, matched by column name. A column that a frame lacks is null."""
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)

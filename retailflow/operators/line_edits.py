@@ -22,53 +22,51 @@ from retailflow.operators.running import (
     running_sum,
     with_running,
 )
+from retailflow.operators.totals import line_sums
 from retailflow.schema import SALE
 from retailflow.sources.scratch import materialize
 
-# Stored lines come first, by line id, and then the requests by seq.
-_EVENT_ORDER = ["requested", "position"]
 _REQUEST_COLUMNS = ["seq", "kind", "requested_at", "order_id", "quantity", "unit_price"]
+_SLOT = ["order_id", "slot"]
 
 
 def line_history(lines: DataFrame, edits: DataFrame, added: DataFrame | None = None) -> DataFrame:
-    """The life of the edited orders as line changes, each with `kind` and `lines_left`.
+    """The line changes that edits make to the stored `lines`. An edit that finds no line makes none.
 
-    Stored `lines` appear as inserts without a `seq`, and the `added` lines as inserts at the `seq`
-    of their request. An edit that finds no line is left out.
+    `added` are lines that other requests insert meanwhile; those of edited orders appear too. Each
+    change has its request's `kind`, the `lines_left` after it, and the order's `stored_sum`.
     """
     edited = edits.select("order_id").distinct()
-    events = [lookup(lines, edited, "order_id", "left_semi"), edits.select(_REQUEST_COLUMNS)]
+    events = edits.selectExpr(*_REQUEST_COLUMNS, "bigint(NULL) AS line_id", "bigint(NULL) AS book_id")
     if added is not None:
-        added = added.select(*_REQUEST_COLUMNS, "line_id", "book_id")
-        events.append(lookup(added, edited, "order_id", "left_semi"))
+        events = stack([events, lookup(added.select(events.columns), edited, "order_id", "left_semi")])
+    stored = materialize(lookup(lines, edited, "order_id", "left_semi"))
     op = (
         F.when(of_kind(UPDATE_LINE), UPDATE)
         .when(of_kind(DELETE_LINE, DELETE_LAST_LINE), DELETE)
         .otherwise(INSERT)
     )
-    ordered = stack(events).withColumns(
-        {"op": op, "requested": F.col("seq").isNotNull(), "position": F.coalesce("seq", "line_id")}
-    )
-    return _with_slot_contents(materialize(_with_slots(materialize(ordered))))
+    events = lookup(events.withColumn("op", op), line_sums(stored, "order_id"), "order_id")
+    return _with_slot_contents(materialize(_with_slots(events)), stored)
 
 
 def with_total_after(history: DataFrame) -> DataFrame:
-    """Add to a line history the sum of the order's lines just after each event."""
-    summed = with_running(history, ["order_id"], _EVENT_ORDER, {"sum": running_sum(value_change())})
-    return summed.withColumn("total_after", money(F.col("sum"))).drop("sum")
+    """Add to a line history the sum of the order's lines just after each change."""
+    summed = with_running(history, ["order_id"], ["seq"], {"grown": running_sum(value_change())})
+    return summed.withColumn("total_after", money(F.expr("stored_sum + grown"))).drop("grown")
 
 
 def _with_slots(events: DataFrame) -> DataFrame:
     """The events that reach a line, each with its `slot` and the `lines_left` after it."""
     op, net = F.col("op"), F.col("net")
     step = F.when(op == INSERT, 1).when(op == DELETE, -1).otherwise(0)
-    # A delete on an empty order takes the plain count to a new low. Measuring the count from its
-    # lowest point so far therefore leaves out exactly the deletes that found nothing.
-    lines_before = net - step - F.col("lowest")
+    # Deletes that find the order empty push the net count further below minus the stored lines.
+    # Counting from its lowest point so far therefore leaves out exactly those.
+    lines_before = net - step + F.greatest("line_count", -F.col("lowest"))
     counted = with_running(
         events,
         ["order_id"],
-        _EVENT_ORDER,
+        ["seq"],
         {"net": running_sum(step)},
         {"lowest": running_min(net - step)},
         {"front": running_count(of_kind(DELETE_LINE) & (lines_before > 0))},
@@ -82,34 +80,38 @@ def _with_slots(events: DataFrame) -> DataFrame:
     return (
         counted.where((op == INSERT) | (lines_before > 0))
         .withColumns({"slot": slot, "lines_left": lines_before + step})
-        .drop("net", "lowest", "front")
+        .drop("net", "lowest", "front", "line_count", "units")
     )
 
 
-def _with_slot_contents(events: DataFrame) -> DataFrame:
+def _with_slot_contents(events: DataFrame, stored: DataFrame) -> DataFrame:
+    """Find each event's line and old values: as the last event left them, or else as stored."""
     op = F.col("op")
-    found = with_running(
-        events,
-        ["order_id", "slot"],
-        _EVENT_ORDER,
-        {
-            "line": previous(F.when(op == INSERT, F.struct("line_id", "book_id"))),
-            "old": previous(F.when(op != DELETE, F.struct("quantity", "unit_price"))),
-        },
-    )
-    return found.select(
-        *_EVENT_ORDER,
-        "seq",
-        "kind",
-        F.lit(SALE.name).alias("side"),
-        "op",
-        "order_id",
-        F.coalesce("line_id", "line.line_id").alias("line_id"),
-        F.coalesce("book_id", "line.book_id").alias("book_id"),
-        F.when(op != INSERT, F.col("old.quantity")).alias("old_quantity"),
-        F.when(op != INSERT, F.col("old.unit_price")).alias("old_unit_price"),
-        F.when(op != DELETE, F.col("quantity")).alias("new_quantity"),
-        F.when(op != DELETE, F.col("unit_price")).alias("new_unit_price"),
-        F.col("requested_at").alias("changed_at"),
-        "lines_left",
+    line, values = F.struct("line_id", "book_id"), F.struct("quantity", "unit_price")
+    left = {"line": previous(F.when(op == INSERT, line)), "old": previous(F.when(op != DELETE, values))}
+    numbered = with_running(stored, ["order_id"], ["line_id"], {"slot": running_sum(F.lit(1))})
+    initial = numbered.select(*_SLOT, line.alias("stored_line"), values.alias("stored_values"))
+    found = {
+        "line": F.when(op == INSERT, line).otherwise(F.coalesce("line", "stored_line")),
+        "old": F.when(op != INSERT, F.coalesce("old", "stored_values")),
+        "new": F.when(op != DELETE, values),
+    }
+    return (
+        lookup(with_running(events, _SLOT, ["seq"], left), initial, _SLOT)
+        .withColumns(found)
+        .selectExpr(
+            "seq",
+            "kind",
+            f"'{SALE.name}' AS side",
+            "op",
+            "order_id",
+            "line.*",
+            "old.quantity AS old_quantity",
+            "old.unit_price AS old_unit_price",
+            "new.quantity AS new_quantity",
+            "new.unit_price AS new_unit_price",
+            "requested_at AS changed_at",
+            "lines_left",
+            "coalesce(line_sum, 0) AS stored_sum",
+        )
     )

@@ -7,13 +7,19 @@ References are not checked here: a bulk load keeps its orphans and reports them
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Mapping, Sequence
 from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from retailflow.functions.csv_fields import DISCARDED, check_fields, field_rules, split_fields
+from retailflow.functions.csv_fields import (
+    DISCARDED,
+    check_fields,
+    field_rules,
+    plain_record_pattern,
+    split_fields,
+)
 from retailflow.functions.text import text_key
 from retailflow.operators.constraints import repeats
 from retailflow.operators.joins import stack
@@ -44,66 +50,80 @@ CSV_FIELDS: dict[str, list[Field]] = {
     ]
     for target in TARGETS
 }
+UNIQUE_COLUMNS = {
+    target: field.name for target, fields in CSV_FIELDS.items() for field in fields if field.unique
+}
 
 _PLACE = ["line_seq", "table_name", "file_name", "line_no"]
 
 
-def parse_records(lines: DataFrame, targets: Iterable[str] = TARGETS) -> DataFrame:
-    """The records among the lines, with their checked `fields`, which are null if malformed.
+def parse_records(lines: DataFrame, targets: Sequence[str] = TARGETS) -> DataFrame:
+    """The records among the lines, with their field `values` and `faults`; both null if malformed.
 
-    `row_key` is the record's key in plain digits, null if that is faulty, and `unique_field` is the
-    field whose text must be unique, if the target has one. Headers and empty lines are left out.
+    A faulty field has a null value. `row_key` is the record's key in plain digits, null if faulty,
+    and `unique_value` the text that must be unique. Headers and empty lines are left out.
     """
-    record = F.expr(r"IF(endswith(content, '\r'), left(content, length(content) - 1), content)")
-    records = lines.where(
-        F.col("table_name").isin(*targets) & F.expr(r"line_no <> 1 AND content NOT IN ('', '\r')")
+    is_record = F.expr(r"line_no <> 1 AND content NOT IN ('', '\r')")
+    records = lines.where(F.col("table_name").isin(*targets) & is_record).withColumn(
+        "record", F.expr(r"IF(endswith(content, '\r'), left(content, length(content) - 1), content)")
+    )
+    is_plain = _by_target(
+        {target: f"record RLIKE r'{plain_record_pattern(CSV_FIELDS[target])}'" for target in targets}
     )
+    split = records.withColumns({"plain": is_plain, "texts": split_fields(F.col("record"))})
+
     rules, texts = field_rules(CSV_FIELDS, F.col("table_name")), F.col("texts")
-    fields = F.when(F.array_size(texts) <= F.size(rules), check_fields(rules, texts))
-    key = F.slice("fields.value", 1, _by_target({t: SHOP_TABLES[t].key_size for t in TARGETS}))
-    unique_at = {t: at for t in TARGETS for at, field in enumerate(CSV_FIELDS[t]) if field.unique}
+    doubtful = ~F.col("plain") & (F.array_size(texts) <= F.size(rules))
+    # From a generator, so that no later filter can inline these checks and run them again.
+    fields = F.explode_outer(F.array(F.when(doubtful, check_fields(rules, texts))))
+    keys = {
+        target: " || ',' || ".join(f"values[{at}]" for at in range(SHOP_TABLES[target].key_size))
+        for target in targets
+    }
+    unique_values = {
+        target: f"values[{SHOP_TABLES[target].columns.index(column)}]"
+        for target, column in UNIQUE_COLUMNS.items()
+    }
     return (
-        records.withColumn("texts", _computed_once(split_fields(record)))
-        .select(*_PLACE, "content", _computed_once(fields).alias("fields"))
-        .withColumns(
-            {
-                "row_key": F.when(F.forall(key, F.isnotnull), F.array_join(key, ",")),
-                "unique_field": F.get("fields", _by_target(unique_at)),
-            }
+        split.withColumn("fields", fields)
+        .selectExpr(
+            *_PLACE,
+            "content",
+            "IF(plain, texts, fields.value) AS values",
+            "IF(plain, array(), filter(fields, field -> field.rule IS NOT NULL)) AS faults",
         )
+        .withColumns({"row_key": _by_target(keys), "unique_value": _by_target(unique_values)})
     )
 
 
-def check_records(lines: DataFrame, targets: Iterable[str] = TARGETS) -> DataFrame:
-    """The records with their `values`, or with the `rule` and `column_name` of their first fault."""
-    faulty = F.get(F.filter("fields", lambda field: field["fault"].isNotNull()), 0)
-    return parse_records(lines, targets).select(
-        *_PLACE,
-        "content",
-        "row_key",
-        F.col("unique_field.value").alias("unique_value"),
-        F.col("fields.value").alias("values"),
-        F.when(F.col("fields").isNull(), "shape").otherwise(faulty["fault"]).alias("rule"),
-        faulty["name"].alias("column_name"),
+def check_records(lines: DataFrame, targets: Sequence[str] = TARGETS) -> DataFrame:
+    """As `parse_records`, with only the `rule` and `column_name` of each record's first fault."""
+    return parse_records(lines, targets).selectExpr(
+        "* EXCEPT (faults)",
+        "IF(faults IS NULL, 'shape', get(faults, 0).rule) AS rule",
+        "get(faults, 0).column_name AS column_name",
     )
 
 
-def judge_records(lines: DataFrame, targets: Iterable[str] = TARGETS) -> DataFrame:
+def unique_column() -> Column:
+    """The name of the field that must be unique in a record's target."""
+    return _by_target({target: f"'{column}'" for target, column in UNIQUE_COLUMNS.items()})
+
+
+def judge_records(lines: DataFrame, targets: Sequence[str] = TARGETS) -> DataFrame:
     """As `check_records`, with the rules "key" and "unique" too. No `rule` means loaded.
 
     The lines are parsed once. Only keys are shuffled to find the repeats, which are then few.
     """
-    targets = list(targets)
     checked = materialize(check_records(lines, targets))
     sound = checked.where("rule IS NULL")
     by_key = repeats(sound, ["table_name", "row_key"], "line_seq")
     losers = [by_key.selectExpr("line_seq", "'key' AS lost_by", "string(NULL) AS lost_in")]
-    unique_columns = {t: field.name for t in targets if (field := SHOP_TABLES[t].unique_field)}
-    if unique_columns:
+    if UNIQUE_COLUMNS.keys() & set(targets):
         kept = sound.where("unique_value IS NOT NULL").join(by_key, "line_seq", "left_anti")
         kept = kept.withColumn("unique_value", text_key("unique_value"))
         by_text = repeats(kept, ["table_name", "unique_value"], "line_seq")
-        lost_in = _by_target(unique_columns).alias("lost_in")
+        lost_in = unique_column().alias("lost_in")
         losers.append(by_text.select("line_seq", F.lit("unique").alias("lost_by"), lost_in))
     return (
         checked.join(materialize(stack(losers)), "line_seq", "left")
@@ -116,15 +136,13 @@ def judge_records(lines: DataFrame, targets: Iterable[str] = TARGETS) -> DataFra
 
 def loaded_rows(records: DataFrame, target: str, *keep: str) -> DataFrame:
     """The records of a target that broke no rule as typed rows, with the columns in `keep`."""
-    types = {field.name: field.store_type for field in SHOP_TABLES[target].fields}
+    # Lenient forms, because Spark may try a later filter on a record before it checks the target.
     typed = [
-        f"CAST(values[{position}] AS {types[field.name]}) AS {field.name}"
+        f"try_cast(get(values, {position}) AS {field.type}) AS {field.name}"
         for position, field in enumerate(CSV_FIELDS[target])
+        if field.type != DISCARDED
     ]
-    # Guarded, so that a filter on a typed column never casts the text of another record.
-    own = f"table_name = '{target}' AND rule IS NULL"
-    guarded = records.where(own).withColumn("values", F.expr(f"IF({own}, values, NULL)"))
-    return guarded.selectExpr(*typed, *keep)
+    return records.where(f"table_name = '{target}' AND rule IS NULL").selectExpr(*typed, *keep)
 
 
 def rejected_records(records: DataFrame) -> DataFrame:
@@ -135,11 +153,6 @@ def rejected_records(records: DataFrame) -> DataFrame:
     return rejected.select(*_PLACE, "rule", "column_name", content.alias("content"))
 
 
-def _by_target(values: dict[str, int | str]) -> Column:
-    cases = " ".join(f"WHEN '{target}' THEN {value!r}" for target, value in values.items())
+def _by_target(expressions: Mapping[str, str]) -> Column:
+    cases = " ".join(f"WHEN '{target}' THEN {sql}" for target, sql in expressions.items())
     return F.expr(f"CASE table_name {cases} END")
-
-
-def _computed_once(costly: Column) -> Column:
-    """The same value from a generator, which later filters cannot inline and evaluate again."""
-    return F.explode_outer(F.array(costly))

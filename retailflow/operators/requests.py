@@ -2,13 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from retailflow.functions.text import is_unlisted
-from retailflow.operators.joins import flag_known, lookup, stack
+from retailflow.functions.text import listed_spelling
+from retailflow.operators.joins import flag_known, lookup
 from retailflow.schema import MONEY, ORDER_STATUSES, PAYMENT_METHODS
 
 CREATE_ORDER, ADD_LINE, REGISTER_PAYMENT, SET_STATUS = ORDER_KINDS = (
@@ -18,6 +16,8 @@ CREATE_ORDER, ADD_LINE, REGISTER_PAYMENT, SET_STATUS = ORDER_KINDS = (
     "set_status",
 )
 PAY_REMAINDER = "pay_remainder"
+SELLING_KINDS = (CREATE_ORDER, ADD_LINE)
+PAYING_KINDS = (REGISTER_PAYMENT, PAY_REMAINDER)
 UPDATE_LINE, DELETE_LINE, DELETE_LAST_LINE = EDIT_KINDS = (
     "update_line",
     "delete_line",
@@ -30,7 +30,7 @@ REKEY_BOOK = "rekey_book"
 
 ACCEPTED = "accepted"
 MISSING_VALUE = "missing_value"
-UNKNOWN_ORDER = "unknown_order"
+UNKNOWN_ORDER, UNKNOWN_BOOK = "unknown_order", "unknown_book"
 DELETED, BLOCKED, UNKNOWN = "deleted", "blocked", "unknown"
 
 _ORDER = "coalesce(order_id, order_seq)"
@@ -55,6 +55,21 @@ NEEDED_ARGUMENTS = {
     REKEY_BOOK: ("book_id", "new_book_id"),
 }
 
+# All the columns that order, line, payment and status requests use.
+ORDER_COLUMNS = (
+    "requested_at",
+    "order_id",
+    "order_seq",
+    "customer_id",
+    "order_date",
+    "book_id",
+    "quantity",
+    "unit_price",
+    "amount",
+    "method",
+    "status",
+)
+
 
 def of_kind(*kinds: str) -> Column:
     """Whether a request is of one of the kinds."""
@@ -66,38 +81,15 @@ def is_accepted() -> Column:
     return F.col("outcome") == ACCEPTED
 
 
-def requests_of_kind(feed: DataFrame, kinds: Sequence[str]) -> DataFrame:
-    """The requests of the given kinds, without their copies."""
-    return feed.where(of_kind(*kinds)).dropDuplicates(["seq"])
-
-
-def lacks_argument() -> Column:
-    """Whether an argument that the request's kind needs is null."""
+def lacks_argument(*kinds: str) -> Column:
+    """Whether a request of one of the kinds has a null among the arguments that it needs."""
     cases = " ".join(
-        f"WHEN '{kind}' THEN " + " OR ".join(f"{argument} IS NULL" for argument in arguments)
-        for kind, arguments in NEEDED_ARGUMENTS.items()
+        f"WHEN '{kind}' THEN " + " OR ".join(f"{name} IS NULL" for name in NEEDED_ARGUMENTS[kind])
+        for kind in kinds
     )
     return F.expr(f"CASE kind {cases} ELSE false END")
 
 
-def order_outcome() -> Column:
-    """The first check that an order request fails, else "accepted".
-
-    It reads the flags `customer_known`, `order_known` and `book_known`, each only for the kinds
-    it concerns. Signs, lack of stock and overpayment fail nothing.
-    """
-    pays = of_kind(REGISTER_PAYMENT, PAY_REMAINDER)
-    return (
-        F.when(pays & is_unlisted(F.col("method"), PAYMENT_METHODS), "invalid_method")
-        .when(of_kind(SET_STATUS) & is_unlisted(F.col("status"), ORDER_STATUSES), "invalid_status")
-        .when(lacks_argument(), MISSING_VALUE)
-        .when(of_kind(CREATE_ORDER) & ~F.col("customer_known"), "unknown_customer")
-        .when(~of_kind(CREATE_ORDER) & ~F.col("order_known"), UNKNOWN_ORDER)
-        .when(of_kind(CREATE_ORDER, ADD_LINE) & ~F.col("book_known"), "unknown_book")
-        .otherwise(ACCEPTED)
-    )
-
-
 def flag_named_rows(
     requests: DataFrame, customers: DataFrame, books: DataFrame, orders: DataFrame
 ) -> DataFrame:
@@ -107,43 +99,58 @@ def flag_named_rows(
     return flag_known(requests, orders, "order_id", "order_known")
 
 
-def judge_order_requests(flagged: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
-    """Add `outcome` to flagged order requests, following `order_seq` to the order's creation.
-
-    A request without `order_id` belongs to the order made by the accepted create_order whose seq
-    is `order_seq` and lower than its own, so a failed creation fails all that depend on it. That
-    creation is among `flagged` or among `earlier`, the journal of the requests handled before.
+def screen_order_requests(flagged: DataFrame) -> DataFrame:
+    """Give flagged order requests their `outcome`: the first check they fail, else "accepted".
 
-    `target_id` is the order's id where it has one already. `creation_unseen` marks the requests
-    that were refused only for now, because their creation may still arrive.
+    Signs, lack of stock and overpayment fail nothing. Method and status take their listed
+    spelling. A request for a new order gets the `creating_seq` of the request that should make it,
+    and passes for now; `follow_creations` has the last word on those.
     """
-    outcome = order_outcome()
-    creations = flagged.select("seq", "kind", outcome.alias("outcome"))
-    creations = creations.withColumn("order_id", F.lit(None).cast("bigint"))
-    if earlier is not None:
-        creations = stack([creations, earlier])
-    creations = creations.where(of_kind(CREATE_ORDER)).select(
-        F.col("seq").alias("order_seq"),
-        is_accepted().alias("created"),
-        F.col("order_id").alias("created_id"),
+    creates = of_kind(CREATE_ORDER)
+    follows = F.expr("order_id IS NULL AND order_seq < seq")
+    prepared = flagged.withColumns(
+        {
+            "listed_method": listed_spelling(F.col("method"), PAYMENT_METHODS),
+            "listed_status": listed_spelling(F.col("status"), ORDER_STATUSES),
+            "creating_seq": F.when(creates, F.col("seq")).when(follows, F.col("order_seq")),
+        }
+    )
+    bad_method = F.expr("method IS NOT NULL AND listed_method IS NULL")
+    bad_status = F.expr("status IS NOT NULL AND listed_status IS NULL")
+    outcome = (
+        F.when(of_kind(*PAYING_KINDS) & bad_method, "invalid_method")
+        .when(of_kind(SET_STATUS) & bad_status, "invalid_status")
+        .when(lacks_argument(*ORDER_KINDS, PAY_REMAINDER), MISSING_VALUE)
+        .when(creates & ~F.col("customer_known"), "unknown_customer")
+        .when(F.expr("creating_seq IS NULL AND NOT order_known"), UNKNOWN_ORDER)
+        .when(of_kind(*SELLING_KINDS) & ~F.col("book_known"), UNKNOWN_BOOK)
+        .otherwise(ACCEPTED)
     )
-    follows = F.expr("coalesce(order_id IS NULL AND order_seq < seq, false)")
     return (
-        lookup(flagged, creations, "order_seq")
-        .withColumn("order_known", F.col("order_known") | (follows & F.expr("created <=> true")))
-        .withColumn("outcome", outcome)
-        .withColumns(
-            {
-                "target_id": F.when(
-                    is_accepted() & ~of_kind(CREATE_ORDER), F.coalesce("order_id", "created_id")
-                ),
-                "creation_unseen": (F.col("outcome") == UNKNOWN_ORDER)
-                & follows
-                & F.col("created").isNull(),
-            }
-        )
-        .drop("created", "created_id", "customer_known", "book_known", "order_known")
+        prepared.withColumn("outcome", outcome)
+        .drop("method", "status", "order_seq", "customer_known", "order_known", "book_known")
+        .withColumnsRenamed({"listed_method": "method", "listed_status": "status"})
+    )
+
+
+def follow_creations(screened: DataFrame, creations: DataFrame) -> DataFrame:
+    """Refuse the screened requests whose order was not created, and add the order's `target_id`.
+
+    `creations` has the `seq`, `outcome` and new `order_id` of every create_order request so far.
+    `creation_unseen` marks the requests that are refused only because theirs has not arrived.
+    """
+    creations = creations.selectExpr(
+        "seq AS creating_seq", f"outcome = '{ACCEPTED}' AS created", "order_id AS created_id"
     )
+    passed_order_check = F.col("outcome").isin(ACCEPTED, UNKNOWN_BOOK)
+    stranded = passed_order_check & F.expr("(creating_seq < seq) IS TRUE AND created IS NOT TRUE")
+    settled = {
+        "outcome": F.when(stranded, UNKNOWN_ORDER).otherwise(F.col("outcome")),
+        "target_id": F.when(is_accepted(), F.expr("IF(creating_seq IS NULL, order_id, created_id)")),
+        "creation_unseen": stranded & F.col("created").isNull(),
+    }
+    joined = lookup(screened, creations, "creating_seq")
+    return joined.withColumns(settled).drop("creating_seq", "created", "created_id")
 
 
 def with_remainder(judged: DataFrame) -> DataFrame:

@@ -1,12 +1,12 @@
 """Running figures over ordered groups of any size.
 
 A window puts a whole group into one task, which fails when one customer or book holds a third of
-the rows, or when the group is the whole table, as it is for handing out ids. Here the rows are cut
-into slices at sampled positions of their (group, order) sequence. The window runs inside a group's
-slice, and a group that continues across a cut carries a one-row summary into the next slice.
+the rows, or when the group is the whole table, as it is for handing out ids. Here a sample finds
+the large groups and cuts them into slices along their order. The window runs inside each slice,
+and every slice then resumes from one-row summaries of the slices before it.
 
-The sample decides only where the cuts fall, never a result. There is at most one summary per cut,
-so the summaries are broadcast and the rows themselves are shuffled once, as by a plain window.
+The sample decides only where the cuts fall, never a result. There are at most two summaries per
+cut, so they are broadcast, and the rows themselves are shuffled once, as by a plain window.
 """
 
 from __future__ import annotations
@@ -14,20 +14,20 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from retailflow.sources.scratch import materialize
 
-# Session setting for the size below which slices are not cut any further.
-ROWS_PER_SLICE_SETTING = "spark.retailflow.rowsPerSlice"
-_ROWS_PER_SLICE = 50_000
-_SLICES_PER_PARTITION = 8
-_MAX_CUTS = 16_383
+# Session setting for the number of rows up to which one task may be given them all.
+UNSLICED_ROWS_SETTING = "spark.retailflow.maxUnslicedRows"
+_UNSLICED_ROWS = 100_000
+_SLICES_PER_PARTITION = 16
+_MAX_CUTS = 16_000
 _SAMPLES_PER_CUT = 16
 
-_GROUP, _SLICE = "_group", "_slice"
+_GROUP, _PLACE, _SLICE = "_group", "_place", "_slice"
 
 
 @dataclass(frozen=True)
@@ -79,17 +79,14 @@ def with_running(
     """Add running figures per group `by`, in the ascending `order`.
 
     Each pass maps new column names to figures, and may use the columns of the passes before it.
-    `by` and `order` name columns of whole numbers, dates, booleans or plain text, and `order` is
-    unique within a group. `rows` is read more than once, so materialize it if it is costly.
+    `order` must be unique within a group. `rows` is read more than once, so materialize it first
+    if it is costly.
     """
-    group = F.struct(*by) if by else F.lit(0)
-    place = F.struct(group.alias("group"), F.struct(*order).alias("order"))
-    wanted = _cuts_wanted(rows)
-    cuts = _sample_cuts(rows.select(place.alias("place")), *wanted)
-    rows = rows.withColumns({_GROUP: group, _SLICE: _cuts_up_to(cuts, place)})
+    group = _group(by)
+    rows, cuts = _sliced(rows, by, order)
     in_slice = Window.partitionBy(*by, _SLICE).orderBy(*order)
     for number, figures in enumerate(passes):
-        if number and cuts.count:
+        if number and cuts:
             rows = materialize(rows)
         folded = {
             name: figure.fold(figure.value).over(
@@ -98,10 +95,11 @@ def with_running(
             for name, figure in figures.items()
         }
         within_slices = rows.withColumns(folded)
-        if cuts.count:
-            within_slices = _resume(within_slices, _carried(rows, order, cuts, figures), figures)
+        if cuts:
+            carried = _carried(rows.withColumn(_GROUP, group), order, cuts, figures)
+            within_slices = _resume(within_slices.withColumn(_GROUP, group), carried, figures)
         rows = within_slices
-    return rows.drop(_GROUP, _SLICE)
+    return rows.drop(_SLICE)
 
 
 def with_new_ids(
@@ -117,62 +115,75 @@ def with_new_ids(
     )
 
 
-@dataclass(frozen=True)
-class _Cuts:
-    """The places of the rows that start a slice, as a sorted array constant.
-
-    Being a constant, it puts a row into the same slice however often a task is retried.
-    """
-
-    places: Column
-    count: int
-
-
-def _cuts_wanted(rows: DataFrame) -> tuple[int, int]:
-    conf = rows.sparkSession.conf
-    row_count = rows.count()
-    by_size = row_count // int(conf.get(ROWS_PER_SLICE_SETTING, str(_ROWS_PER_SLICE)))
-    by_tasks = _SLICES_PER_PARTITION * int(conf.get("spark.sql.shuffle.partitions"))
-    return min(by_size, by_tasks, _MAX_CUTS), row_count
-
-
-def _sample_cuts(places: DataFrame, wanted: int, row_count: int) -> _Cuts:
-    text, count = "[]", 0
-    if wanted:
-        stride = min(_SAMPLES_PER_CUT, row_count // wanted)
-        sample = places.sample(fraction=wanted * stride / row_count, seed=0)
-        ordered = F.sort_array(F.collect_set("place"))
-        picked = F.slice(F.filter(ordered, lambda _, at: at % stride == stride // 2), 1, _MAX_CUTS)
-        text, count = sample.agg(F.to_json(picked), F.size(picked)).first()
-    return _Cuts(F.from_json(F.lit(text), ArrayType(places.schema["place"].dataType)), count)
-
+def with_slice(rows: DataFrame, by: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
+    """Add a number that rises along each group's order, and cuts it into pieces that fit a task."""
+    return _sliced(rows, by, order)[0].withColumnRenamed(_SLICE, name)
+
+
+def _group(by: Sequence[str]) -> Column:
+    return F.struct(*by) if by else F.lit(0)
+
+
+def _sliced(
+    rows: DataFrame, by: Sequence[str], order: Sequence[str]
+) -> tuple[DataFrame, list[Row]]:
+    place = F.struct(F.xxhash64(_group(by)).alias("hash"), F.struct(*order).alias("order"))
+    placed = rows.withColumn(_PLACE, place)
+    cuts = _sample_cuts(placed)
+    return _search_slice(placed, cuts).drop(_PLACE), cuts
+
+
+def _sample_cuts(rows: DataFrame) -> list[Row]:
+    """Up to `_MAX_CUTS` ascending places, as group `hash` and `json`, that cut the large groups."""
+    conf, row_count = rows.sparkSession.conf, rows.count()
+    if row_count <= int(conf.get(UNSLICED_ROWS_SETTING, str(_UNSLICED_ROWS))):
+        return []
+    partitions = int(conf.get("spark.sql.shuffle.partitions"))
+    slices = min(_SLICES_PER_PARTITION * partitions, _MAX_CUTS // 2)
+    stride = max(min(_SAMPLES_PER_CUT, row_count // slices), 2)
+    sampled = F.sort_array(F.collect_set(_PLACE))
+    every_nth = F.filter(sampled, lambda _, position: position % stride == stride - 1)
+    return (
+        rows.select(_PLACE)
+        .sample(fraction=min(slices * stride / row_count, 1.0), seed=0)
+        .groupBy(F.col(_PLACE)["hash"].alias("hash"))
+        .agg(F.explode(every_nth).alias("cut"))
+        .orderBy("cut")
+        .limit(_MAX_CUTS)
+        .select("hash", F.to_json("cut").alias("json"))
+        .collect()
+    )
 
-def _cuts_up_to(cuts: _Cuts, place: Column) -> Column:
-    """The slice of a row: the number of cuts at or before its place, by binary search."""
 
-    def advance(passed: Column, step: Column) -> Column:
-        reached = F.try_element_at(cuts.places, passed + step) <= place
-        return F.when(reached, passed + step).otherwise(passed)
+def _search_slice(rows: DataFrame, cuts: Sequence[Row]) -> DataFrame:
+    """Add the number of slices that start at or before a row's place, by binary search.
 
-    steps = [1 << bit for bit in reversed(range(cuts.count.bit_length()))]
-    return F.aggregate(F.lit(steps).cast("array<int>"), F.lit(0), advance)
+    The starts are constants, so a retried task puts a row into the same slice. Each step of the
+    search is a plain projection that yields one more bit, which keeps it inside generated code.
+    """
+    lowest_place = "{}"
+    starts = [lowest_place, *(cut.json for cut in cuts)]
+    places = ArrayType(rows.schema[_PLACE].dataType)
+    rows = rows.withColumn(_SLICE, F.lit(0))
+    for bit in reversed(range(len(starts).bit_length())):
+        pivots = F.from_json(F.lit(f"[{','.join(starts[2**bit - 1 :: 2 * 2**bit])}]"), places)
+        reached = F.when(F.get(pivots, F.col(_SLICE)) <= F.col(_PLACE), 1).otherwise(0)
+        rows = rows.withColumn(_SLICE, F.col(_SLICE) * 2 + reached)
+    return rows
 
 
 def _carried(
-    rows: DataFrame, order: Sequence[str], cuts: _Cuts, figures: Mapping[str, Running]
+    rows: DataFrame, order: Sequence[str], cuts: Sequence[Row], figures: Mapping[str, Running]
 ) -> DataFrame:
-    """Per cut, the figures with which the group that crosses it enters the next slice."""
-    crossing = F.get(cuts.places, F.col(_SLICE))["group"]
-    summaries = (
-        rows.where(F.col(_GROUP) == crossing)
-        .groupBy(_SLICE)
+    """Per slice of a group that was cut, the figures over all the group's earlier slices."""
+    hashes = ", ".join(map(str, {cut.hash for cut in cuts}))
+    earlier = Window.partitionBy(_GROUP).orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
+    folded = [figure.fold(F.col(name)).over(earlier).alias(name) for name, figure in figures.items()]
+    return (
+        rows.where(f"xxhash64({_GROUP}) IN ({hashes})")
+        .groupBy(_GROUP, _SLICE)
         .agg(*(figure.summarize(F.struct(*order)).alias(name) for name, figure in figures.items()))
-        .withColumn(_GROUP, crossing)
-    )
-    so_far = Window.partitionBy(_GROUP).orderBy(_SLICE)
-    totals = [figure.fold(F.col(name)).over(so_far).alias(name) for name, figure in figures.items()]
-    return summaries.select(_GROUP, _SLICE, *totals).select(
-        _GROUP, (F.col(_SLICE) + 1).alias(_SLICE), F.struct(*figures).alias("_carried")
+        .select(_GROUP, _SLICE, F.struct(folded).alias("_carried"))
     )
 
 
@@ -181,6 +192,6 @@ def _resume(rows: DataFrame, carried: DataFrame, figures: Mapping[str, Running])
         name: figure.resume(F.col(name), F.col("_carried")[name])
         for name, figure in figures.items()
     }
-    # `carried` has at most _MAX_CUTS rows, whatever the size of the data.
+    # `carried` has at most twice _MAX_CUTS rows, whatever the size of the data.
     joined = rows.join(F.broadcast(carried), [_SLICE, _GROUP], "left")
-    return joined.withColumns(resumed).drop("_carried")
+    return joined.withColumns(resumed).drop(_GROUP, "_carried")

@@ -6,12 +6,13 @@ effects. That is what makes a rerun, a replayed stream batch or a late copy chan
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retailflow.operators.changes import ledger_rows, movements, with_moved_stock
+from retailflow.operators.joins import lookup, without_copies
 from retailflow.operators.requests import is_accepted, of_kind
 from retailflow.sources.store import Append, Merge, Store, Write
 from retailflow.sources.tables import read_table
@@ -41,28 +42,47 @@ def journal_since(store: Store, journal: str, feed: DataFrame) -> DataFrame:
 
 def unhandled(feed: DataFrame, journal: DataFrame) -> DataFrame:
     """The rows of the feed that the journal does not list, each `seq` once."""
-    return feed.dropDuplicates(["seq"]).join(journal, "seq", "left_anti")
+    return without_copies(feed).join(journal, "seq", "left_anti")
 
 
-def open_requests(
-    spark: SparkSession, folder: str, store_folder: str | None, kinds: Sequence[str] = ()
-) -> tuple[Store, DataFrame]:
-    """The store to work on, and the folder's unhandled requests, of all kinds or only of some."""
-    store = Store.open(spark, store_folder, seed=folder)
-    feed = read_table(spark, folder, "shop_requests")
-    if kinds:
-        feed = feed.where(of_kind(*kinds))
-    return store, unhandled(feed, journal_since(store, "handled_requests", feed))
+def as_received(feed: DataFrame, picked: DataFrame) -> DataFrame:
+    """The whole feed row, once, for each `seq` in `picked`, beside the other columns of that."""
+    return lookup(feed, picked, "seq", "inner").dropDuplicates(["seq"])
 
 
-def journal_writes(judged: DataFrame) -> list[Write]:
-    """List judged requests as handled, and quarantine the refused ones with their reason."""
-    booked = F.col("target_id") if "target_id" in judged.columns else F.lit(None)
-    refused = judged.where(~is_accepted()).withColumn("reason", F.col("outcome"))
-    return [
-        Append("handled_requests", judged.withColumn("order_id", booked)),
-        Append("rejected_requests", refused),
-    ]
+@dataclass(frozen=True)
+class RequestBatch:
+    """Requests as they were received, and the store that is to handle them."""
+
+    store: Store
+    feed: DataFrame
+
+    @classmethod
+    def open(
+        cls, spark: SparkSession, folder: str, store_folder: str | None, *kinds: str
+    ) -> RequestBatch:
+        """The `shop_requests` of a folder, of all kinds or only of the given ones."""
+        feed = read_table(spark, folder, "shop_requests")
+        store = Store.open(spark, store_folder, seed=folder)
+        return cls(store, feed.where(of_kind(*kinds)) if kinds else feed)
+
+    def unhandled(self, *columns: str) -> DataFrame:
+        """`seq`, `kind` and the given columns of the requests that the store has yet to handle."""
+        journal = journal_since(self.store, "handled_requests", self.feed)
+        return unhandled(self.feed.select("seq", "kind", *columns), journal)
+
+    def journal_writes(self, judged: DataFrame) -> list[Write]:
+        """List requests as handled with their `outcome`, and quarantine the refused ones."""
+        booked = F.col("target_id") if "target_id" in judged.columns else F.lit(None)
+        return [
+            Append("handled_requests", judged.withColumn("order_id", booked)),
+            Append("rejected_requests", as_received(self.feed, refusals(judged))),
+        ]
+
+
+def refusals(judged: DataFrame) -> DataFrame:
+    """The `seq` and `reason` of the judged requests that were not accepted."""
+    return judged.where(~is_accepted()).selectExpr("seq", "outcome AS reason")
 
 
 def stock_writes(store: Store, changes: DataFrame, source: str) -> list[Write]:

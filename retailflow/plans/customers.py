@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 
 from retailflow.operators.customers import judge_forms, saved_customers
 from retailflow.operators.requests import ADD_CUSTOMER, SAVE_CUSTOMER, is_accepted
-from retailflow.plans.bookkeeping import journal_writes, open_requests
+from retailflow.plans.bookkeeping import RequestBatch
 from retailflow.sources.scratch import materialize
-from retailflow.sources.store import Append, Merge, Store
+from retailflow.sources.store import Append, Merge
 
 
 def append_customers(
@@ -23,11 +23,11 @@ def append_customers(
 
     A form is refused if it lacks a required value, has an over-long text or an email in use.
     """
-    store, judged = _judge(spark, folder, store_folder, ADD_CUSTOMER)
+    batch, judged = _judge(spark, folder, store_folder, ADD_CUSTOMER)
     added = judged.where(is_accepted()).selectExpr(
         "saved_id AS customer_id", "person.*", "requested_at AS created_at", "NULL AS updated_at"
     )
-    store.publish([Append("customers", added), *journal_writes(judged)])
+    batch.store.publish([Append("customers", added), *batch.journal_writes(judged)])
     return judged.select(
         "seq",
         "outcome",
@@ -44,14 +44,15 @@ def upsert_customers(
 
     An insert stamps `created_at`. An update stamps `updated_at`, but only if a value changes.
     """
-    store, judged = _judge(spark, folder, store_folder, SAVE_CUSTOMER)
-    saved = Merge("customers", saved_customers(judged, store.read("customers")))
-    return store.publish([saved, *journal_writes(judged)]).read("customers")
+    batch, judged = _judge(spark, folder, store_folder, SAVE_CUSTOMER)
+    saved = Merge("customers", saved_customers(judged, batch.store.read("customers")))
+    return batch.store.publish([saved, *batch.journal_writes(judged)]).read("customers")
 
 
 def _judge(
     spark: SparkSession, folder: str, store_folder: str | None, kind: str
-) -> tuple[Store, DataFrame]:
-    store, forms = open_requests(spark, folder, store_folder, [kind])
-    last_id = store.last_ids("customers")["customers"]
-    return store, materialize(judge_forms(forms, store.read("customers"), last_id))
+) -> tuple[RequestBatch, DataFrame]:
+    batch = RequestBatch.open(spark, folder, store_folder, kind)
+    forms = batch.unhandled("requested_at", "person")
+    last_id = batch.store.last_ids("customers")["customers"]
+    return batch, materialize(judge_forms(forms, batch.store.read("customers"), last_id))

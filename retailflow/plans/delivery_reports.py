@@ -11,27 +11,21 @@ from retailflow.operators.figures import tally
 from retailflow.operators.joins import lookup
 from retailflow.operators.records import (
     CSV_FIELDS,
-    TARGETS,
+    UNIQUE_COLUMNS,
     judge_records,
     loaded_rows,
     parse_records,
+    unique_column,
 )
 from retailflow.operators.totals import line_sums
-from retailflow.schema import SHOP_TABLES
 from retailflow.sources.delivery import read_delivery
 from retailflow.sources.scratch import materialize
 
 
 def check_column_rules(spark: SparkSession, folder: str) -> DataFrame:
     """Every faulty field of the well-formed records, with its rule and text. No password is shown."""
-    faulty = F.filter("fields", lambda field: field["fault"].isNotNull())
-    return (
-        parse_records(read_delivery(spark, folder))
-        .select("line_seq", "table_name", F.inline(faulty))
-        .selectExpr(
-            "line_seq", "table_name", "name AS column_name", "fault AS rule", "text AS field_value"
-        )
-    )
+    records = parse_records(read_delivery(spark, folder))
+    return records.select("line_seq", "table_name", F.inline("faults")).drop("value")
 
 
 def check_primary_keys(spark: SparkSession, folder: str) -> DataFrame:
@@ -41,7 +35,7 @@ def check_primary_keys(spark: SparkSession, folder: str) -> DataFrame:
     """
     return (
         parse_records(read_delivery(spark, folder))
-        .where("fields IS NOT NULL")
+        .where("values IS NOT NULL")
         .groupBy("table_name", "row_key")
         .agg(
             F.count("*").alias("record_count"),
@@ -55,17 +49,16 @@ def check_primary_keys(spark: SparkSession, folder: str) -> DataFrame:
 
 def check_unique_values(spark: SparkSession, folder: str) -> DataFrame:
     """The records whose email, publisher name or username is the same text as another key's."""
-    targets = [target for target in TARGETS if SHOP_TABLES[target].unique_field]
     values = (
-        parse_records(read_delivery(spark, folder), targets)
-        .where("row_key IS NOT NULL AND unique_field.value IS NOT NULL")
-        .selectExpr(
+        parse_records(read_delivery(spark, folder), list(UNIQUE_COLUMNS))
+        .select(
             "line_seq",
             "table_name",
-            "unique_field.name AS column_name",
-            "bigint(row_key) AS row_id",
-            "unique_field.value AS field_value",
+            unique_column().alias("column_name"),
+            F.col("row_key").cast("bigint").alias("row_id"),
+            F.col("unique_value").alias("field_value"),
         )
+        .dropna()
     )
     keyed = materialize(values).withColumn("text", text_key("field_value"))
     group = ["table_name", "text"]

@@ -33,6 +33,8 @@ def approx_best_sellers(spark: SparkSession, folder: str) -> DataFrame:
             F.expr(f"approx_top_k_accumulate(book_id, {_TRACKED_BOOKS})").alias("sketch"),
             F.count("*").alias("lines"),
         )
+        # One group rather than none, because Spark fails to merge the sketches of an empty task.
+        .groupBy(F.expr(f"merger div {_SKETCH_MERGERS}"))
         .agg(
             F.expr(f"approx_top_k_combine(sketch, {_TRACKED_BOOKS})").alias("sketch"),
             F.sum("lines").alias("all_lines"),

@@ -1,13 +1,13 @@
 """Loading a CSV delivery into typed tables.
 
-Each job reads the delivery in `folder` and replaces its tables, together with the quarantine
+Each job reads the delivery in `folder` and replaces its tables, and their share of the quarantine
 `rejected_records`, in the store `out_folder`; a second run therefore changes nothing. Without
 `out_folder` the job is a trial run on a throwaway store.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +21,7 @@ from retailflow.operators.joins import stack
 from retailflow.operators.records import (
     BACK_OFFICE_TARGETS,
     CORE_TARGETS,
+    TARGETS,
     judge_records,
     loaded_rows,
     rejected_records,
@@ -62,7 +63,7 @@ def reload_core_tables(store: Store, lines: DataFrame, loaded_at: datetime = LOA
     records = judge_records(lines, CORE_TARGETS)
     tables = {target: loaded_rows(records, target) for target in CORE_TARGETS}
     orders = with_derived_totals(tables["sales_orders"], tables["order_lines"], "order_id")
-    store = _publish(store, {**tables, "sales_orders": orders}, records, loaded_at)
+    store = _publish(store, {**tables, "sales_orders": orders}, records, CORE_TARGETS, loaded_at)
 
     written = {target: store.read(target) for target in CORE_TARGETS}
     figures = [_record_figures(records)]
@@ -84,11 +85,12 @@ def csv_reload_order_totals(
     They go to `imported_orders` and `imported_order_lines`, beside the shop's own. An order
     without lines has the total 0.00 and a null `line_sum`.
     """
-    records = judge_records(read_delivery(spark, folder), ["sales_orders", "order_lines"])
+    targets = ["sales_orders", "order_lines"]
+    records = judge_records(read_delivery(spark, folder), targets)
     lines = loaded_rows(records, "order_lines").withColumn("subtotal", subtotal())
     orders = with_derived_totals(loaded_rows(records, "sales_orders"), lines, "order_id")
     tables = {"imported_orders": orders, "imported_order_lines": lines}
-    store = _publish(Store.open(spark, out_folder), tables, records)
+    store = _publish(Store.open(spark, out_folder), tables, records, targets)
 
     line_sum = money(F.sum("subtotal")).alias("line_sum")
     sums = store.read("imported_order_lines").groupBy("order_id").agg(line_sum)
@@ -132,7 +134,7 @@ def csv_load_back_office(
         .withColumn("column_name", F.coalesce("column_name", "broken_reference"))
     )
     tables = {target: loaded_rows(records, target) for target in BACK_OFFICE_TARGETS}
-    store = _publish(Store.open(spark, out_folder), tables, records)
+    store = _publish(Store.open(spark, out_folder), tables, records, BACK_OFFICE_TARGETS)
 
     figures = [_record_figures(records), *(row_figures(store.read(t), t) for t in tables)]
     return tally("table_name", BACK_OFFICE_TARGETS, figures).drop("control_sum")
@@ -145,7 +147,7 @@ def csv_quarantine(spark: SparkSession, folder: str, out_folder: str | None = No
     a folder per target and the text of each record, except where that may hold a password.
     """
     records = judge_records(read_delivery(spark, folder))
-    store = _publish(Store.open(spark, out_folder), {}, records)
+    store = _publish(Store.open(spark, out_folder), {}, records, TARGETS)
     return store.read("rejected_records").drop("content")
 
 
@@ -154,19 +156,24 @@ def _load_one(
 ) -> DataFrame:
     records = judge_records(read_delivery(spark, folder), [target])
     tables = {target: loaded_rows(records, target)}
-    return _publish(Store.open(spark, out_folder), tables, records, loaded_at).read(target)
+    store = _publish(Store.open(spark, out_folder), tables, records, [target], loaded_at)
+    return store.read(target)
 
 
 def _publish(
     store: Store,
     tables: Mapping[str, DataFrame],
     records: DataFrame,
+    targets: Sequence[str],
     loaded_at: datetime = LOAD_TIME,
 ) -> Store:
+    """Replace the tables, and in the quarantine the records of the targets that were read."""
     writes = [
         Replace(name, with_defaults(rows, TABLES[name], loaded_at)) for name, rows in tables.items()
     ]
-    return store.publish([*writes, Replace("rejected_records", rejected_records(records))])
+    others = store.read("rejected_records").where(~F.col("table_name").isin(*targets))
+    quarantine = Replace("rejected_records", rejected_records(records).unionByName(others))
+    return store.publish([*writes, quarantine])
 
 
 def _record_figures(records: DataFrame) -> DataFrame:

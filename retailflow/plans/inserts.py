@@ -82,7 +82,7 @@ def insert_rows(
 
 
 def _judge(store: Store, table: Table, rows: DataFrame, hands_out_ids: bool) -> DataFrame:
-    fault = F.get(column_faults(table.fields[1:] if hands_out_ids else table.fields), 0)
+    fault = F.coalesce(*column_faults(table.fields[1:] if hands_out_ids else table.fields))
     shown = [field.name for field in table.fields if not field.secret]
     checked = rows.select(
         "seq",

@@ -25,15 +25,15 @@ from retailflow.operators.requests import (
     MISSING_VALUE,
     REKEY_BOOK,
     UNKNOWN,
+    UNKNOWN_BOOK,
     is_accepted,
     lacks_argument,
     of_kind,
 )
 from retailflow.operators.totals import line_sums, paid_per_order
-from retailflow.plans.bookkeeping import journal_writes, open_requests
+from retailflow.plans.bookkeeping import RequestBatch
 from retailflow.schema import CASCADE, RESTRICT, SET_NULL, SHOP_TABLES, Table, children_of
-from retailflow.session import side_by_side
-from retailflow.sources.scratch import materialize
+from retailflow.sources.scratch import materialize, materialize_all
 from retailflow.sources.store import Merge, Store, Write
 
 
@@ -104,10 +104,11 @@ def rekey_books_cascade(
     All requests are judged against the stored books and applied at once, so an id that one of
     them frees is still in use for the others. Of rival requests only the earliest can win.
     """
-    store, requests = open_requests(spark, folder, store_folder, [REKEY_BOOK])
+    batch = RequestBatch.open(spark, folder, store_folder, REKEY_BOOK)
+    store, requests = batch.store, batch.unhandled("book_id", "new_book_id")
     judged = materialize(_judge_rekeys(requests, store.read("books")))
     new_ids = judged.where(is_accepted()).selectExpr("book_id", "new_book_id AS new_id")
-    store.publish([*rekey_writes(store, "books", new_ids), *journal_writes(judged)])
+    store.publish(rekey_writes(store, "books", new_ids) + batch.journal_writes(judged))
 
     result = judged.select("seq", "book_id", "new_book_id", "outcome")
     accepted = result.where(is_accepted())
@@ -183,16 +184,19 @@ def _delete_on_request(
     spark: SparkSession, folder: str, store_folder: str | None, targets: Mapping[str, str]
 ) -> tuple[Store, dict[str, DataFrame]]:
     """Apply deletes, given by kind and table; return the store before them and their verdicts."""
-    store, requests = open_requests(spark, folder, store_folder, list(targets))
+    batch = RequestBatch.open(spark, folder, store_folder, *targets)
+    store = batch.store
+    requests = batch.unhandled(*(SHOP_TABLES[name].id_column for name in targets.values()))
     asked = {name: requests.where(of_kind(kind)) for kind, name in targets.items()}
     judged = [judge_deletes(store, name, ids) for name, ids in asked.items()]
-    verdicts = dict(zip(asked, side_by_side(spark, materialize, judged)))
+    verdicts = dict(zip(asked, materialize_all(*judged)))
 
-    outcome = F.when(lacks_argument(), MISSING_VALUE).when(F.col("outcome") == DELETED, ACCEPTED)
+    outcome = F.when(lacks_argument(*targets), MISSING_VALUE)
+    outcome = outcome.when(F.col("outcome") == DELETED, ACCEPTED).otherwise(F.col("outcome"))
     answered = stack(
         lookup(asked[name], verdicts[name], SHOP_TABLES[name].id_column) for name in asked
-    ).withColumn("outcome", outcome.otherwise(F.col("outcome")))
-    writes = journal_writes(answered)
+    ).withColumn("outcome", outcome)
+    writes = batch.journal_writes(answered)
     for name, verdict in verdicts.items():
         writes += delete_writes(store, name, _deleted(verdict))
     store.publish(writes)
@@ -203,8 +207,8 @@ def _judge_rekeys(requests: DataFrame, books: DataFrame) -> DataFrame:
     flagged = flag_known(requests, books, "book_id", "book_known")
     flagged = flag_known(flagged, books.selectExpr("book_id AS new_book_id"), "new_book_id", "used")
     fault = (
-        F.when(lacks_argument(), MISSING_VALUE)
-        .when(~F.col("book_known"), "unknown_book")
+        F.when(lacks_argument(REKEY_BOOK), MISSING_VALUE)
+        .when(~F.col("book_known"), UNKNOWN_BOOK)
         .when(F.col("used"), "id_in_use")
     )
     checked = materialize(flagged.withColumn("fault", fault))

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retailflow.functions.money import money, or_zero, subtotal
@@ -26,10 +26,10 @@ from retailflow.operators.changes import (
     sound_changes,
     with_moved_stock,
 )
-from retailflow.operators.joins import lookup, stack
+from retailflow.operators.joins import lookup, stack, without_copies
 from retailflow.operators.running import previous, with_running
 from retailflow.operators.totals import refreshed_totals
-from retailflow.plans.bookkeeping import journal_since, stock_writes, unhandled
+from retailflow.plans.bookkeeping import as_received, journal_since, stock_writes, unhandled
 from retailflow.schema import PURCHASE, SALE, SIDES, Side
 from retailflow.sources.scratch import materialize
 from retailflow.sources.store import Append, Merge, Replace, Store, Write
@@ -39,49 +39,50 @@ FEED = "line_changes"
 
 
 def apply_order_line_changes(
-    spark: SparkSession, folder: str, store_folder: str | None = None
+    spark: SparkSession, folder: str, store_folder: str | None = None, track_stock: bool = True
 ) -> DataFrame:
     """Apply changed order lines, keeping order totals, stock and the ledger in step.
 
     Returns the orders and books concerned, with their total or stock before and after, and their
     number of lines or new ledger rows.
     """
-    return _apply_side(spark, folder, store_folder, SALE)
+    return _apply_side(spark, folder, store_folder, SALE, track_stock)
 
 
 def apply_purchase_line_changes(
-    spark: SparkSession, folder: str, store_folder: str | None = None
+    spark: SparkSession, folder: str, store_folder: str | None = None, track_stock: bool = True
 ) -> DataFrame:
     """Apply changed purchase lines, keeping purchase totals, stock and the ledger in step.
 
     Returns the purchases and books concerned, with their total or stock before and after, and
     their number of lines or new ledger rows.
     """
-    return _apply_side(spark, folder, store_folder, PURCHASE)
+    return _apply_side(spark, folder, store_folder, PURCHASE, track_stock)
 
 
 def _apply_side(
-    spark: SparkSession, folder: str, store_folder: str | None, side: Side
+    spark: SparkSession, folder: str, store_folder: str | None, side: Side, track_stock: bool
 ) -> DataFrame:
     before = Store.open(spark, store_folder, seed=folder)
     # A change of no known side is taken too, so that it reaches the quarantine.
     others = [other.name for other in SIDES if other != side]
     feed = read_table(spark, folder, FEED).where(~F.col("side").isin(others))
-    after, handled = apply_changes(before, feed, [side])
+    after, applied = apply_changes(before, feed, [side], track_stock)
     last_movement = before.last_ids("stock_movements")["stock_movements"]
-    old = touched_rows(before, handled, [side]).select(
+    old = touched_rows(before, applied, [side]).select(
         "table_name", "row_id", F.col("new_value").alias("old_value")
     )
-    return old.join(touched_rows(after, handled, [side], last_movement), ["table_name", "row_id"])
+    return old.join(touched_rows(after, applied, [side], last_movement), ["table_name", "row_id"])
 
 
 def apply_changes(
-    store: Store, feed: DataFrame, sides: Sequence[Side] = SIDES
+    store: Store, feed: DataFrame, sides: Sequence[Side] = SIDES, track_stock: bool = True
 ) -> tuple[Store, DataFrame]:
-    """Publish the effects of the changes not handled yet; return the store and their journal rows.
+    """Publish the effects of the changes not handled yet; return the store and the sound ones.
 
     Every sound change moves stock, however late it is. A line, though, follows only its change
     with the highest `seq`, so a late change neither overwrites a newer one nor revives the line.
+    Without `track_stock` only lines and totals are kept, for a shop that counts its stock elsewhere.
     """
     journal = journal_since(store, "handled_changes", feed)
     fresh = materialize(unhandled(feed, journal).withColumn("sound", is_sound()))
@@ -96,12 +97,13 @@ def apply_changes(
     )
     handled = fresh.join(deciding.select("seq", "former_header_id"), "seq", "left")
     writes = [write for side in sides for write in _side_writes(store, side, changes, deciding)]
+    if track_stock:
+        writes += stock_writes(store, changes, FEED)
     writes += [
-        *stock_writes(store, changes, FEED),
         Append("handled_changes", handled),
-        Append("rejected_changes", fresh.where("NOT sound")),
+        Append("rejected_changes", as_received(feed, fresh.where("NOT sound").select("seq"))),
     ]
-    return store.publish(writes), handled
+    return store.publish(writes), stack([changes, deciding])
 
 
 def _side_writes(store: Store, side: Side, changes: DataFrame, deciding: DataFrame) -> list[Write]:
@@ -128,9 +130,9 @@ def _stored_lines(
 
 
 def touched_rows(
-    store: Store, handled: DataFrame, sides: Sequence[Side] = SIDES, after_movement: int = 0
+    store: Store, applied: DataFrame, sides: Sequence[Side] = SIDES, after_movement: int = 0
 ) -> DataFrame:
-    """The stored figures of the headers and books that the journal rows `handled` concern.
+    """The stored figures of the headers and books that the `applied` changes concern.
 
     `entry_count` is a header's number of lines, or a book's number of ledger rows from the change
     feed with an id above `after_movement`.
@@ -147,13 +149,12 @@ def touched_rows(
             or_zero("count").alias("entry_count"),
         )
 
-    sound = handled.where("sound")
     logged = store.read("stock_movements").where(
         (F.col("source") == FEED) & (F.col("movement_id") > after_movement)
     )
-    results = [figures("books", "book_id", "stock", sound.select("book_id"), logged)]
+    results = [figures("books", "book_id", "stock", applied.select("book_id"), logged)]
     for side in sides:
-        ids = sound.where(F.col("side") == side.name).select(
+        ids = applied.where(F.col("side") == side.name).select(
             F.explode(F.array("header_id", "former_header_id"))
         )
         results.append(figures(side.headers, side.header_key, "total", ids, store.read(side.lines)))
@@ -212,11 +213,11 @@ def check_change_feed(
     Each change is compared with what the sound change before it left, or else with the stored
     line. `problem` is "unsound", "already_exists", "missing_line" or "stale_values".
     """
-    feed = read_table(spark, folder, FEED).dropDuplicates(["seq"])
-    changes = materialize(feed.drop("changed_at", "received_at").withColumn("sound", is_sound()))
+    feed = without_copies(read_table(spark, folder, FEED).drop("changed_at"))
+    changes = materialize(feed.withColumn("sound", is_sound()))
     line_tables = read_tables(spark, store_folder or folder, *(side.lines for side in SIDES))
 
-    def image(prefix: str):
+    def image(prefix: str) -> Column:
         values = [F.col(prefix + name).alias(name) for name in ("quantity", "unit_price")]
         return F.struct("header_id", "book_id", *values)
 

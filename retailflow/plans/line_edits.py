@@ -10,19 +10,19 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retailflow.operators.changes import as_lines, deciding_changes, merged_lines, stock_change
+from retailflow.operators.changes import as_lines, deciding_changes, stock_change, value_change
 from retailflow.operators.joins import flag_known
 from retailflow.operators.line_edits import line_history, with_total_after
 from retailflow.operators.requests import (
     ACCEPTED,
     DELETE_LAST_LINE,
     DELETE_LINE,
+    EDIT_KINDS,
     MISSING_VALUE,
     UPDATE_LINE,
     lacks_argument,
 )
-from retailflow.operators.totals import refreshed_totals
-from retailflow.plans.bookkeeping import journal_writes, open_requests, stock_writes
+from retailflow.plans.bookkeeping import RequestBatch, stock_writes
 from retailflow.schema import SALE
 from retailflow.sources.scratch import materialize
 from retailflow.sources.store import Merge, Store, Write
@@ -69,34 +69,30 @@ def delete_order_lines(
 def _edit_lines(
     spark: SparkSession, folder: str, store_folder: str | None, kinds: Sequence[str]
 ) -> DataFrame:
-    store, requests = open_requests(spark, folder, store_folder, kinds)
-    edits = requests.where(~lacks_argument())
+    batch = RequestBatch.open(spark, folder, store_folder, *kinds)
+    store = batch.store
+    requests = batch.unhandled("requested_at", "order_id", "quantity", "unit_price")
+    edits = requests.where(~lacks_argument(*kinds))
     history = materialize(line_history(store.read("order_lines"), edits))
-    changes = history.where("requested")
     store.publish(
-        [
-            *edit_writes(store, history),
-            *stock_writes(store, changes, "shop_requests"),
-            *journal_writes(judge_edits(requests, changes)),
-        ]
+        edit_writes(store, history)
+        + stock_writes(store, history, "shop_requests")
+        + batch.journal_writes(judge_edits(requests, history))
     )
-    return with_total_after(history).where("requested")
+    return with_total_after(history)
 
 
 def judge_edits(edits: DataFrame, changes: DataFrame) -> DataFrame:
     """The edit requests with their `outcome`: accepted if they made one of the changes."""
-    outcome = F.when(lacks_argument(), MISSING_VALUE).when(F.col("reached"), ACCEPTED)
+    outcome = F.when(lacks_argument(*EDIT_KINDS), MISSING_VALUE).when(F.col("reached"), ACCEPTED)
     flagged = flag_known(edits, changes, "seq", "reached")
     return flagged.withColumn("outcome", outcome.otherwise("no_line")).drop("reached")
 
 
 def edit_writes(store: Store, history: DataFrame) -> list[Write]:
     """The edited lines and the totals of their orders, both taken from the line history."""
-    changes = history.where("requested").withColumnRenamed("order_id", "header_id")
-    changed = as_lines(deciding_changes(changes), SALE)
-    stored = history.where("NOT requested").selectExpr(
-        "line_id", "order_id", "new_quantity AS quantity", "new_unit_price AS unit_price"
-    )
-    lines = merged_lines(stored, changed)
-    orders = refreshed_totals(store.read("sales_orders"), lines, history, "order_id")
+    changed = as_lines(deciding_changes(history.withColumnRenamed("order_id", "header_id")), SALE)
+    total = F.max("stored_sum") + F.sum(value_change())
+    totals = history.groupBy("order_id").agg(total.alias("total"))
+    orders = store.read("sales_orders").drop("total").join(totals, "order_id")
     return [Merge("order_lines", changed, F.col("removed")), Merge("sales_orders", orders)]

@@ -14,15 +14,14 @@ from pyspark.sql import functions as F
 from retailflow.defaults import CLOSING_DAY
 from retailflow.functions.money import money, money_or_zero, or_zero
 from retailflow.functions.text import is_unlisted
-from retailflow.operators.joins import lookup, stack
+from retailflow.operators.joins import lookup, stack, without_copies
 from retailflow.operators.requests import (
     ADD_LINE,
     CREATE_ORDER,
-    PAY_REMAINDER,
-    REGISTER_PAYMENT,
+    PAYING_KINDS,
+    SELLING_KINDS,
     SET_STATUS,
     of_kind,
-    requests_of_kind,
 )
 from retailflow.operators.totals import paid_per_order, spend_per_customer
 from retailflow.schema import ORDER_STATUSES, PAYMENT_METHODS
@@ -33,7 +32,8 @@ def customer_total_lookup(
     spark: SparkSession, folder: str, store_folder: str | None = None
 ) -> DataFrame:
     """For each incoming order, what its customer has spent so far: 0.00 if nothing or unknown."""
-    asked = requests_of_kind(read_table(spark, folder, "shop_requests"), [CREATE_ORDER])
+    feed = read_table(spark, folder, "shop_requests").where(of_kind(CREATE_ORDER))
+    asked = without_copies(feed.select("seq", "customer_id"))
     spent = spend_per_customer(read_table(spark, store_folder or folder, "sales_orders"))
     return lookup(asked, spent, "customer_id").select(
         "seq", "customer_id", money_or_zero("total_spent").alias("total_spent")
@@ -44,7 +44,8 @@ def book_stock_lookup(
     spark: SparkSession, folder: str, store_folder: str | None = None
 ) -> DataFrame:
     """For each incoming order or line, the stock of the book it asks for: 0 if that is unknown."""
-    asked = requests_of_kind(read_table(spark, folder, "shop_requests"), [CREATE_ORDER, ADD_LINE])
+    feed = read_table(spark, folder, "shop_requests").where(of_kind(*SELLING_KINDS))
+    asked = without_copies(feed.select("seq", "book_id"))
     books = read_table(spark, store_folder or folder, "books")
     return lookup(asked, books, "book_id").select("seq", "book_id", or_zero("stock").alias("stock"))
 
@@ -106,7 +107,7 @@ def unlisted_request_values(spark: SparkSession, folder: str) -> DataFrame:
     """
     feed = read_table(spark, folder, "shop_requests")
     lists = [
-        (of_kind(REGISTER_PAYMENT, PAY_REMAINDER), "method", PAYMENT_METHODS),
+        (of_kind(*PAYING_KINDS), "method", PAYMENT_METHODS),
         (of_kind(SET_STATUS), "status", ORDER_STATUSES),
     ]
     unlisted = F.coalesce(

@@ -12,31 +12,29 @@ from pyspark.sql import functions as F
 
 from retailflow.functions.dates import utc_day
 from retailflow.functions.money import money, money_or_zero, or_zero, subtotal
-from retailflow.functions.text import listed_spelling
 from retailflow.operators.changes import as_inserts
 from retailflow.operators.joins import lookup, stack
 from retailflow.operators.requests import (
     ADD_LINE,
     CREATE_ORDER,
+    ORDER_COLUMNS,
     ORDER_KINDS,
     PAY_REMAINDER,
+    PAYING_KINDS,
     REGISTER_PAYMENT,
+    SELLING_KINDS,
     SET_STATUS,
     flag_named_rows,
+    follow_creations,
     is_accepted,
-    judge_order_requests,
     of_kind,
+    screen_order_requests,
     with_remainder,
 )
 from retailflow.operators.running import running_sum, with_new_ids, with_running
 from retailflow.operators.totals import line_sums, paid_per_order
-from retailflow.plans.bookkeeping import (
-    journal_writes,
-    open_requests,
-    refuse_batch_if_any,
-    stock_writes,
-)
-from retailflow.schema import NEW_ORDER_STATUS, ORDER_STATUSES, PAYMENT_METHODS, SALE
+from retailflow.plans.bookkeeping import RequestBatch, refusals, refuse_batch_if_any, stock_writes
+from retailflow.schema import NEW_ORDER_STATUS, SALE
 from retailflow.sources.scratch import materialize
 from retailflow.sources.store import Append, Merge, Store, Write
 
@@ -49,11 +47,11 @@ def process_order_requests(
     Refused requests go to `rejected_requests`, or with `strict` fail the whole batch. Returns every
     order that had a request accepted, as it now stands, with its balance.
     """
-    store, requests = open_requests(spark, folder, store_folder, ORDER_KINDS)
-    booked = hand_out_ids(store, judge(store, requests))
+    batch = RequestBatch.open(spark, folder, store_folder, *ORDER_KINDS)
+    store, booked = batch.store, _book(batch)
     if strict:
-        refuse_batch_if_any(booked.where(~is_accepted()).selectExpr("seq", "outcome AS reason"))
-    after = store.publish([*desk_writes(store, booked), *journal_writes(booked)])
+        refuse_batch_if_any(refusals(booked))
+    after = store.publish(desk_writes(store, booked) + batch.journal_writes(booked))
     return order_accounts(after, _targets(booked)).select(
         "order_id",
         "customer_id",
@@ -68,18 +66,18 @@ def rejected_order_requests(
     spark: SparkSession, folder: str, store_folder: str | None = None
 ) -> DataFrame:
     """The order requests that the desk would refuse, each with its reason. Nothing is applied."""
-    store, requests = open_requests(spark, folder, store_folder, ORDER_KINDS)
-    refused = judge(store, requests).where(~is_accepted())
+    batch = RequestBatch.open(spark, folder, store_folder, *ORDER_KINDS)
+    screened = materialize(screen(batch).select("seq", "kind", "outcome", "order_id", "creating_seq"))
+    creations = stack([screened.where(of_kind(CREATE_ORDER)), _earlier_creations(batch.store)])
+    refused = follow_creations(screened, creations).where(~is_accepted())
     return refused.select("seq", "kind", F.col("outcome").alias("reason"))
 
 
 def create_orders(spark: SparkSession, folder: str, store_folder: str | None = None) -> DataFrame:
     """Create a pending order with its first line per request, and return the ids handed out."""
-    store, requests = open_requests(spark, folder, store_folder, [CREATE_ORDER])
-    booked = hand_out_ids(store, judge(store, requests))
-    store.publish(
-        [order_write(store, booked), *_line_writes(store, booked), *journal_writes(booked)]
-    )
+    batch = RequestBatch.open(spark, folder, store_folder, CREATE_ORDER)
+    booked = _book(batch)
+    batch.store.publish(_sale_writes(batch.store, booked) + batch.journal_writes(booked))
     return booked.select(
         "seq",
         "outcome",
@@ -97,11 +95,9 @@ def add_order_lines(spark: SparkSession, folder: str, store_folder: str | None =
 
     Requests that name their order by `order_seq` are left to `process_order_requests`.
     """
-    store, requests = open_requests(spark, folder, store_folder, [ADD_LINE])
-    booked = hand_out_ids(store, judge(store, requests.where("order_seq IS NULL")))
-    store.publish(
-        [order_write(store, booked), *_line_writes(store, booked), *journal_writes(booked)]
-    )
+    batch = _for_stored_orders(RequestBatch.open(spark, folder, store_folder, ADD_LINE))
+    store, booked = batch.store, _book(batch)
+    store.publish(_sale_writes(store, booked) + batch.journal_writes(booked))
 
     shown = ["seq", "outcome", "order_id", "book_id", "line_id"]
     added = booked.where(is_accepted()).select(*shown, "quantity", "unit_price")
@@ -123,10 +119,10 @@ def register_payments(
 
     Requests that name their order by `order_seq` are left to `process_order_requests`.
     """
-    store, requests = open_requests(spark, folder, store_folder, [REGISTER_PAYMENT])
-    booked = hand_out_ids(store, judge(store, requests.where("order_seq IS NULL")))
+    batch = _for_stored_orders(RequestBatch.open(spark, folder, store_folder, REGISTER_PAYMENT))
+    store, booked = batch.store, _book(batch)
     payments = new_payments(booked)
-    store.publish([Append("payments", payments), *journal_writes(booked)])
+    store.publish([Append("payments", payments), *batch.journal_writes(booked)])
 
     shown = ["seq", "outcome", "order_id", "amount", "payment_id"]
     recorded = [*shown, "payment_date", "method"]
@@ -146,13 +142,14 @@ def set_order_status(
 
     Returns every order with its status before and after, and its number of valid requests.
     """
-    store, requests = open_requests(spark, folder, store_folder, [SET_STATUS])
-    judged = materialize(judge(store, requests))
+    batch = RequestBatch.open(spark, folder, store_folder, SET_STATUS)
+    store = batch.store
+    judged = materialize(follow_creations(screen(batch), _earlier_creations(store)))
     orders = store.read("sales_orders").withColumnRenamed("status", "old_status")
     statuses = _new_statuses(store, judged)
     status = F.coalesce("new_status", "old_status").alias("status")
     changed = orders.join(statuses, "order_id").withColumn("status", status)
-    store.publish([Merge("sales_orders", changed), *journal_writes(judged)])
+    store.publish([Merge("sales_orders", changed), *batch.journal_writes(judged)])
     return orders.join(statuses, "order_id", "left").select(
         "order_id", "old_status", status, or_zero("request_count").alias("request_count")
     )
@@ -163,54 +160,53 @@ def pay_remainder(spark: SparkSession, folder: str, store_folder: str | None = N
 
     The first instalment itself is not recorded here. Returns the new payments.
     """
-    store, requests = open_requests(spark, folder, store_folder, [PAY_REMAINDER])
+    batch = RequestBatch.open(spark, folder, store_folder, PAY_REMAINDER)
+    store = batch.store
+    judged = follow_creations(screen(batch), _earlier_creations(store))
     totals = store.read("sales_orders").select("order_id", "total")
-    booked = hand_out_ids(store, with_remainder(judge(store, lookup(requests, totals, "order_id"))))
+    booked = hand_out_ids(store, materialize(with_remainder(lookup(judged, totals, "order_id"))))
     payments = new_payments(booked)
-    store.publish([Append("payments", payments), *journal_writes(booked)])
+    store.publish([Append("payments", payments), *batch.journal_writes(booked)])
     return payments.select("seq", "payment_id", "order_id", "payment_date", "amount", "method")
 
 
-def judge(store: Store, requests: DataFrame, orders: DataFrame | None = None) -> DataFrame:
-    """The requests with their `outcome`. `orders` narrows the orders that `order_id` may name."""
+def screen(batch: RequestBatch, orders: DataFrame | None = None) -> DataFrame:
+    """The unhandled requests, screened. `orders` narrows the orders that `order_id` may name."""
+    store = batch.store
     orders = store.read("sales_orders") if orders is None else orders
-    flagged = flag_named_rows(requests, store.read("customers"), store.read("books"), orders)
-    return judge_order_requests(materialize(flagged), store.read("handled_requests"))
+    requests = batch.unhandled(*ORDER_COLUMNS)
+    return screen_order_requests(
+        flag_named_rows(requests, store.read("customers"), store.read("books"), orders)
+    )
 
 
-def hand_out_ids(store: Store, judged: DataFrame, orders_after: int | None = None) -> DataFrame:
-    """Give accepted requests their `line_id`, `payment_id` and, in `target_id`, their order.
+def judge(store: Store, screened: DataFrame, orders_after: int | None = None) -> DataFrame:
+    """The requests with their final `outcome` and, if accepted, their order's `target_id`.
 
-    Ids follow the highest that each table has held, and `orders_after`, without gaps by `seq`.
+    New orders follow the highest id that the table has held, and `orders_after`, without gaps.
     """
-    last = store.last_ids("sales_orders", "order_lines", "payments")
+    screened = materialize(screened)
+    last_id = store.last_ids("sales_orders")["sales_orders"]
     if orders_after is not None:
-        last["sales_orders"] = max(last["sales_orders"], orders_after)
-    accepted = is_accepted()
-    numbered = with_new_ids(
-        judged,
-        ["seq"],
-        {
-            "new_order_id": (last["sales_orders"], accepted & of_kind(CREATE_ORDER)),
-            "line_id": (last["order_lines"], accepted & of_kind(CREATE_ORDER, ADD_LINE)),
-            "payment_id": (last["payments"], accepted & of_kind(REGISTER_PAYMENT, PAY_REMAINDER)),
-        },
-    )
-    numbered = materialize(numbered)
-    created = numbered.where("new_order_id IS NOT NULL").selectExpr(
-        "seq AS order_seq", "new_order_id AS created_id"
-    )
-    target = F.when(accepted, F.coalesce("new_order_id", "target_id", "created_id"))
-    return materialize(lookup(numbered, created, "order_seq").withColumn("target_id", target))
+        last_id = max(last_id, orders_after)
+    creating = screened.where(of_kind(CREATE_ORDER)).select("seq", "outcome")
+    creations = with_new_ids(creating, ["seq"], {"order_id": (last_id, is_accepted())})
+    return follow_creations(screened, stack([creations, _earlier_creations(store)]))
+
+
+def hand_out_ids(store: Store, judged: DataFrame) -> DataFrame:
+    """Give the accepted requests their `line_id` or `payment_id`, without gaps by `seq`."""
+    last = store.last_ids("order_lines", "payments")
+    ids = {
+        "line_id": (last["order_lines"], is_accepted() & of_kind(*SELLING_KINDS)),
+        "payment_id": (last["payments"], is_accepted() & of_kind(*PAYING_KINDS)),
+    }
+    return materialize(with_new_ids(judged, ["seq"], ids))
 
 
 def desk_writes(store: Store, booked: DataFrame) -> list[Write]:
     """What booked requests do to orders, lines, payments, stock and ledger."""
-    return [
-        order_write(store, booked),
-        *_line_writes(store, booked),
-        Append("payments", new_payments(booked)),
-    ]
+    return [*_sale_writes(store, booked), Append("payments", new_payments(booked))]
 
 
 def new_lines(booked: DataFrame) -> DataFrame:
@@ -226,7 +222,6 @@ def new_payments(booked: DataFrame) -> DataFrame:
             "order_id": F.col("target_id"),
             "payment_date": utc_day("requested_at"),
             "amount": F.coalesce(*amounts),
-            "method": listed_spelling(F.col("method"), PAYMENT_METHODS),
         }
     )
 
@@ -268,6 +263,18 @@ def order_accounts(store: Store, order_ids: DataFrame) -> DataFrame:
     )
 
 
+def _book(batch: RequestBatch) -> DataFrame:
+    return hand_out_ids(batch.store, judge(batch.store, screen(batch)))
+
+
+def _for_stored_orders(batch: RequestBatch) -> RequestBatch:
+    return RequestBatch(batch.store, batch.feed.where("order_seq IS NULL"))
+
+
+def _earlier_creations(store: Store) -> DataFrame:
+    return store.read("handled_requests").where(of_kind(CREATE_ORDER))
+
+
 def _targets(booked: DataFrame) -> DataFrame:
     return booked.where(is_accepted()).selectExpr("target_id AS order_id").distinct()
 
@@ -277,10 +284,11 @@ def _stored_line_sums(store: Store, order_ids: DataFrame) -> DataFrame:
     return line_sums(lines, "order_id")
 
 
-def _line_writes(store: Store, booked: DataFrame) -> list[Write]:
+def _sale_writes(store: Store, booked: DataFrame) -> list[Write]:
     lines = new_lines(booked)
     inserts = as_inserts(lines, SALE, F.col("seq"), F.col("requested_at"))
-    return [Append("order_lines", lines), *stock_writes(store, inserts, "shop_requests")]
+    moves = stock_writes(store, inserts, "shop_requests")
+    return [order_write(store, booked), Append("order_lines", lines), *moves]
 
 
 def _new_statuses(store: Store, judged: DataFrame) -> DataFrame:
@@ -300,6 +308,6 @@ def _new_statuses(store: Store, judged: DataFrame) -> DataFrame:
     is_newest = F.expr("handled_seq IS NULL OR handled_seq < seq")
     return requested.join(newest, "order_id", "left").select(
         "order_id",
-        F.when(is_newest, listed_spelling(F.col("status"), ORDER_STATUSES)).alias("new_status"),
+        F.when(is_newest, F.col("status")).alias("new_status"),
         "request_count",
     )

@@ -21,24 +21,22 @@ from retailflow.operators.joins import last_per_key, lookup, stack
 from retailflow.operators.line_edits import line_history
 from retailflow.operators.requests import (
     DELETE_BOOK,
-    DELETE_CUSTOMER,
-    DELETE_ORDER,
-    DELETE_PUBLISHER,
     EDIT_KINDS,
     FORM_KINDS,
+    ORDER_COLUMNS,
     PAY_REMAINDER,
-    REGISTER_PAYMENT,
+    PAYING_KINDS,
     REKEY_BOOK,
     is_accepted,
     of_kind,
     with_remainder,
 )
-from retailflow.operators.running import running_count, running_sum, with_new_ids, with_running
+from retailflow.operators.running import running_count, running_sum, with_running
 from retailflow.operators.totals import refreshed_totals
-from retailflow.plans.bookkeeping import journal_writes, open_requests, stock_writes
+from retailflow.plans import order_desk
+from retailflow.plans.bookkeeping import RequestBatch, stock_writes
 from retailflow.plans.key_changes import delete_writes, rekey_writes
 from retailflow.plans.line_edits import edit_writes, judge_edits
-from retailflow.plans.order_desk import hand_out_ids, new_lines, new_payments, order_write
 from retailflow.schema import SALE, SHOP_TABLES
 from retailflow.sources.scratch import materialize
 from retailflow.sources.store import Append, Merge, Store
@@ -52,33 +50,32 @@ def replay_all_requests(
     Returns each request's `outcome`, and the ids of the order, line, payment or customer that it
     made or worked on, where it has one.
     """
-    store, requests = open_requests(spark, folder, store_folder)
+    batch = RequestBatch.open(spark, folder, store_folder)
+    store = batch.store
+    requests = materialize(batch.unhandled(*ORDER_COLUMNS, "new_book_id", "publisher_id", "person"))
     verdicts = judge_interleaved(requests, {name: store.read(name) for name in SHOP_TABLES})
     forms = _judge_forms(store, requests, verdicts)
 
     # Until the last step, books go by the ids under which they are stored.
-    booked = hand_out_ids(store, verdicts.orders.withColumn("book_id", F.col("stored_book_id")))
-    added = new_lines(booked)
+    trade = verdicts.trade.drop("book_id").withColumnRenamed("stored_book_id", "book_id")
+    booked = order_desk.hand_out_ids(store, order_desk.judge(store, trade))
+    added = order_desk.new_lines(booked)
     history = materialize(line_history(store.read("order_lines"), verdicts.edits, added))
     edited = history.where(F.col("op") != INSERT)
-    changes = stack(
-        [
-            as_inserts(added, SALE, F.col("seq"), F.col("requested_at")),
-            edited.withColumnRenamed("order_id", "header_id"),
-        ]
-    )
-    booked = _settle_remainders(store, booked, changes)
+    inserted = as_inserts(added, SALE, F.col("seq"), F.col("requested_at"))
+    changes = stack([inserted, edited.withColumnRenamed("order_id", "header_id")])
+    paying = _settle_payments(store, booked.where(of_kind(*PAYING_KINDS)), changes)
+    booked = stack([booked.where(~of_kind(*PAYING_KINDS)), paying])
     results = materialize(_results(requests, verdicts, booked, edited, forms))
 
-    answers = results.selectExpr("seq", "outcome", "order_id AS target_id")
     staged = store.stage(
         [
-            order_write(store, booked),
+            order_desk.order_write(store, booked),
             Append("order_lines", added),
-            Append("payments", new_payments(booked)),
+            Append("payments", order_desk.new_payments(paying)),
             Merge("customers", saved_customers(forms, store.read("customers"))),
             *stock_writes(store, changes, "shop_requests"),
-            *journal_writes(requests.join(answers, "seq")),
+            *batch.journal_writes(results.withColumnRenamed("order_id", "target_id")),
         ]
     )
     _stage_deletes_and_rekeys(staged, history, verdicts).publish()
@@ -86,39 +83,41 @@ def replay_all_requests(
 
 
 def _judge_forms(store: Store, requests: DataFrame, verdicts: Verdicts) -> DataFrame:
-    left = _accepted(verdicts.deletes, DELETE_CUSTOMER).selectExpr("customer_id", "seq AS deleted_at")
-    forms, last_id = requests.where(of_kind(*FORM_KINDS)), store.last_ids("customers")["customers"]
-    return materialize(judge_forms(forms, store.read("customers"), last_id, left))
-
-
-def _settle_remainders(store: Store, booked: DataFrame, changes: DataFrame) -> DataFrame:
-    """Work out each remainder from the total that its order has at the time, and number payments."""
-    asking = _accepted(booked, PAY_REMAINDER).select("seq", "order_id")
-    timeline = stack([asking, changes.select("seq", F.col("header_id").alias("order_id"), value_change().alias("change"))])
-    change = F.col("change")
-    so_far = {"changes": running_count(change.isNotNull()), "changed_by": running_sum(change)}
-    stored = refreshed_totals(store.read("sales_orders"), store.read("order_lines"), asking, "order_id")
-    asked = with_running(timeline, ["order_id"], ["seq"], so_far).where(change.isNull())
-    totals = lookup(asked, stored, "order_id", "inner").selectExpr(
-        "seq", "IF(changes > 0, total + changed_by, stored_total) AS total"
-    )
-    settled = materialize(with_remainder(booked.join(totals, "seq", "left")))
-    pays = is_accepted() & of_kind(REGISTER_PAYMENT, PAY_REMAINDER)
-    last_id = store.last_ids("payments")["payments"]
-    return materialize(with_new_ids(settled, ["seq"], {"payment_id": (last_id, pays)}))
+    forms = requests.where(of_kind(*FORM_KINDS)).select("seq", "kind", "requested_at", "person")
+    deleted = verdicts.customer_deletes.where(is_accepted())
+    deleted = deleted.selectExpr("customer_id", "seq AS deleted_at")
+    last_id = store.last_ids("customers")["customers"]
+    return materialize(judge_forms(forms, store.read("customers"), last_id, deleted))
+
+
+def _settle_payments(store: Store, paying: DataFrame, changes: DataFrame) -> DataFrame:
+    """Work out each remainder from the total that its order has at the time.
+
+    That can refuse a request, so the payments are numbered anew.
+    """
+    asking = paying.where(is_accepted() & of_kind(PAY_REMAINDER)).select("seq", "order_id")
+    moves = changes.select("seq", F.col("header_id").alias("order_id"), value_change().alias("by"))
+    so_far = {"changes": running_count(F.col("by").isNotNull()), "changed": running_sum(F.col("by"))}
+    asked = with_running(stack([asking, moves]), ["order_id"], ["seq"], so_far).where("by IS NULL")
+    orders, lines = store.read("sales_orders"), store.read("order_lines")
+    totals = lookup(asked, refreshed_totals(orders, lines, asking, "order_id"), "order_id", "inner")
+    totals = totals.selectExpr("seq", "IF(changes > 0, total + changed, stored_total) AS total")
+    settled = with_remainder(paying.join(totals, "seq", "left"))
+    return order_desk.hand_out_ids(store, materialize(settled))
 
 
 def _stage_deletes_and_rekeys(store: Store, history: DataFrame, verdicts: Verdicts) -> Store:
     """Apply what takes rows away or renames them, in steps that each write a table at most once."""
-    fates = last_per_key(verdicts.catalogue.where(is_accepted()), ["stored_book_id"], "seq")
+    accepted = is_accepted()
+    fates = last_per_key(verdicts.catalogue.where(accepted), ["stored_book_id"], "seq")
     fates = fates.selectExpr("kind", "stored_book_id AS book_id", "new_book_id AS new_id")
     store = store.stage(
         edit_writes(store, history)
-        + delete_writes(store, "publishers", _accepted(verdicts.deletes, DELETE_PUBLISHER))
-        + delete_writes(store, "customers", _accepted(verdicts.deletes, DELETE_CUSTOMER))
+        + delete_writes(store, "publishers", verdicts.publisher_deletes.where(accepted))
+        + delete_writes(store, "customers", verdicts.customer_deletes.where(accepted))
     )
     store = store.stage(
-        delete_writes(store, "sales_orders", _accepted(verdicts.deletes, DELETE_ORDER))
+        delete_writes(store, "sales_orders", verdicts.order_deletes.where(accepted))
         + delete_writes(store, "books", fates.where(of_kind(DELETE_BOOK)))
     )
     return store.stage(rekey_writes(store, "books", fates.where(of_kind(REKEY_BOOK)).drop("kind")))
@@ -128,18 +127,17 @@ def _results(
     requests: DataFrame, verdicts: Verdicts, booked: DataFrame, edited: DataFrame, forms: DataFrame
 ) -> DataFrame:
     edits = judge_edits(requests.where(of_kind(*EDIT_KINDS)), edited).select("seq", "outcome")
-    answers = stack(
-        [
-            booked.selectExpr("seq", "outcome", "target_id AS order_id", "line_id", "payment_id"),
-            edits.join(edited.select("seq", "order_id", "line_id"), "seq", "left"),
-            forms.selectExpr("seq", "outcome", "saved_id AS customer_id"),
-            verdicts.catalogue.select("seq", "outcome"),
-            verdicts.deletes.select("seq", "outcome"),
-        ]
-    )
-    answered = requests.select("seq", "kind").join(answers, "seq", "left")
+    without_ids = [
+        verdicts.catalogue,
+        verdicts.order_deletes,
+        verdicts.customer_deletes,
+        verdicts.publisher_deletes,
+    ]
+    answers = [
+        booked.selectExpr("seq", "outcome", "target_id AS order_id", "line_id", "payment_id"),
+        edits.join(edited.select("seq", "order_id", "line_id"), "seq", "left"),
+        forms.selectExpr("seq", "outcome", "saved_id AS customer_id"),
+        *(judged.select("seq", "outcome") for judged in without_ids),
+    ]
+    answered = requests.select("seq", "kind").join(stack(answers), "seq", "left")
     return answered.fillna("unknown_kind", "outcome")
-
-
-def _accepted(judged: DataFrame, kind: str) -> DataFrame:
-    return judged.where(is_accepted() & of_kind(kind))

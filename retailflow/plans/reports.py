@@ -83,11 +83,11 @@ def order_details(spark: SparkSession, folder: str) -> DataFrame:
 def order_line_listing(spark: SparkSession, folder: str) -> DataFrame:
     """All lines of existing books with title and subtotal, sorted by order."""
     lines, books = read_tables(spark, folder, "order_lines", "books")
+    # Sorting by line too lets a very large order span several partitions.
     return (
         lines.join(books, "book_id")
-        .select("order_id", "title", "quantity", "unit_price")
-        .orderBy("order_id")
-        .withColumn("subtotal", subtotal())
+        .orderBy("order_id", "line_id")
+        .select("order_id", "title", "quantity", "unit_price", subtotal().alias("subtotal"))
     )
 
 

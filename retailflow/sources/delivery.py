@@ -6,14 +6,15 @@ A file belongs to the target that it or a folder above it is named after: `books
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+import json
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from retailflow.operators.joins import lookup
 from retailflow.operators.records import CSV_FIELDS, TARGETS
-from retailflow.operators.running import running_sum, with_running
+from retailflow.operators.running import running_sum, with_running, with_slice
 from retailflow.sources import files
 from retailflow.sources.scratch import materialize
 from retailflow.sources.tables import read_table
@@ -70,38 +71,31 @@ def read_csv_folder(
     )
 
 
-def write_csv_folder(
-    lines: DataFrame, folder: str, targets: Iterable[str] = TARGETS, file_lines: int = 1_000_000
-) -> None:
+def write_csv_folder(lines: DataFrame, folder: str, targets: Sequence[str] = TARGETS) -> None:
     """Lay delivery lines out in a new folder as CSV files that load in the same order.
 
-    Each target is cut into files of `file_lines` lines under a header of their own, so no task
-    has to write an oversized file of the delivery whole.
+    Each target is cut into files of even size under a header of their own, so that no task has to
+    write an oversized file of the delivery whole.
     """
-    headers = F.create_map(
-        *(
-            F.lit(text)
-            for target, fields in CSV_FIELDS.items()
-            for text in (target, ",".join(field.name for field in fields) + "\n")
-        )
-    )
     records = lines.where(F.col("table_name").isin(*targets) & (F.col("line_no") != 1))
-    numbered = with_running(records, ["table_name"], ["line_seq"], {"nth": running_sum(F.lit(1))})
-    header = F.when((F.col("nth") - 1) % file_lines == 0, headers[F.col("table_name")])
-    (
-        numbered.withColumn("file", F.expr(f"printf('%010d.csv', (nth - 1) div {file_lines})"))
-        .repartition("table_name", "file")
-        .sortWithinPartitions("table_name", "file", "nth")
-        .select("table_name", "file", F.concat(header.otherwise(""), "content"))
-        .write.partitionBy("table_name", "file")
-        .text(str(folder))
-    )
+    pieces = with_slice(records, ["table_name"], ["line_seq"], "piece")
+    pieces = pieces.withColumn("file", F.expr("lpad(string(piece), 5, '0') || '.csv'"))
+    layout = ["table_name", "file"]
+    is_first = F.row_number().over(Window.partitionBy(*layout).orderBy("line_seq")) == 1
+    headers = {t: ",".join(field.name for field in CSV_FIELDS[t]) + "\n" for t in targets}
+    header = F.when(is_first, _as_map(headers)[F.col("table_name")]).otherwise("")
+    text = pieces.withColumn("text", F.concat(header, "content"))
+    ordered = text.sortWithinPartitions(*layout, "line_seq").select(*layout, "text")
+    ordered.write.partitionBy(layout).text(str(folder))
+
+
+def _as_map(texts: Mapping[str, str]) -> Column:
+    return F.from_json(F.lit(json.dumps(texts)), "map<string, string>")
 
 
 def _target_of(file_name: Column, aliases: Mapping[str, str]) -> Column:
     """The target named by the last step of a path that names one."""
-    names = {**{target: target for target in TARGETS}, **aliases}
-    targets = F.create_map(*(F.lit(text) for pair in names.items() for text in pair))
+    targets = _as_map({**{target: target for target in TARGETS}, **aliases})
     decoration = r"(?i)^table_name=|([_-][0-9]+)?\.csv$"
     named = F.transform(
         F.split(file_name, "/"), lambda step: targets[F.regexp_replace(step, decoration, "")]

@@ -10,6 +10,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from retailflow.session import side_by_side
 from retailflow.sources.files import OwnFolder
 
 _application_folders: dict[str, OwnFolder] = {}
@@ -64,3 +65,8 @@ def materialize(rows: DataFrame) -> DataFrame:
     path = scratch_path(spark, "step")
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def materialize_all(*frames: DataFrame) -> list[DataFrame]:
+    """Materialize frames that do not depend on one another, side by side."""
+    return side_by_side(frames[0].sparkSession, materialize, frames)

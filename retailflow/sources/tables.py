@@ -11,7 +11,7 @@ from retailflow.sources.store import Store
 
 def read_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:
     """The named tables: one version of a store, or the `<name>.parquet` of a plain folder."""
-    store = Store(spark, folder)
+    store = Store.open(spark, folder)
     if store.version:
         return [store.read(name) for name in names]
     return [
@@ -35,7 +35,7 @@ def read_shop_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
 
 def table_names(spark: SparkSession, folder: str) -> list[str]:
     """The declared tables that a store or a plain folder holds."""
-    store = Store(spark, folder)
+    store = Store.open(spark, folder)
     if store.version:
         return store.tables
     return [name for name in TABLES if files.exists(spark, f"{folder}/{name}.parquet")]

@@ -6,15 +6,23 @@ streams therefore keep no Spark state, need no watermark, and ignore a repeated
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retailflow.operators.changes import is_sound, ledger_rows, movements
 from retailflow.operators.joins import first_per_key, stack
 from retailflow.operators.records import check_records, loaded_rows, rejected_records
-from retailflow.operators.requests import CREATE_ORDER, ORDER_KINDS, is_accepted, of_kind
+from retailflow.operators.requests import (
+    CREATE_ORDER,
+    ORDER_KINDS,
+    UNKNOWN_ORDER,
+    is_accepted,
+    of_kind,
+)
 from retailflow.plans import order_desk
-from retailflow.plans.bookkeeping import journal_since, journal_writes, unhandled
+from retailflow.plans.bookkeeping import RequestBatch, as_received, journal_since, unhandled
 from retailflow.plans.line_changes import FEED, apply_changes, touched_rows
 from retailflow.sources.scratch import materialize
 from retailflow.sources.store import Append, Merge, Replace, Store
@@ -36,7 +44,7 @@ def stream_apply_changes(
     store = run.catch_up(
         run.read(FEED, "received_at"), lambda store, batch: apply_changes(store, batch)[0]
     )
-    return touched_rows(store, store.read("handled_changes"))
+    return touched_rows(store, store.read("handled_changes").where("sound"))
 
 
 def stream_stock_ledger(
@@ -78,15 +86,16 @@ def stream_order_requests(
     if boundary is None:
         boundary = _highest_order_id_in_use(run.store)
 
-    def take(store: Store, batch: DataFrame) -> Store:
-        requests = store.read("waiting_requests").unionByName(batch)
-        fresh = unhandled(requests, journal_since(store, "handled_requests", requests))
+    def take(store: Store, arrived: DataFrame) -> Store:
+        batch = RequestBatch(store, store.read("waiting_requests").unionByName(arrived))
         nameable = store.read("sales_orders").where(F.col("order_id") <= boundary)
-        booked = order_desk.hand_out_ids(store, order_desk.judge(store, fresh, nameable), boundary)
+        judged = order_desk.judge(store, order_desk.screen(batch, nameable), boundary)
+        booked = order_desk.hand_out_ids(store, judged)
+        waiting = as_received(batch.feed, booked.where("creation_unseen").select("seq"))
         writes = [
             *order_desk.desk_writes(store, booked),
-            *journal_writes(booked.where("NOT creation_unseen")),
-            Replace("waiting_requests", booked.where("creation_unseen")),
+            *batch.journal_writes(booked.where("NOT creation_unseen")),
+            Replace("waiting_requests", waiting),
         ]
         return store.publish(writes, order_id_boundary=boundary)
 
@@ -106,6 +115,15 @@ def stream_order_requests(
     )
 
 
+def give_up_waiting(spark: SparkSession, store_folder: str, received_until: datetime) -> None:
+    """Quarantine the waiting requests received up to a time: their order will never be created."""
+    store = Store.open(spark, store_folder)
+    waiting, is_overdue = store.read("waiting_requests"), F.col("received_at") <= received_until
+    refused = waiting.where(is_overdue).withColumn("outcome", F.lit(UNKNOWN_ORDER))
+    still_waiting = Replace("waiting_requests", waiting.where(~is_overdue))
+    store.publish([still_waiting, *RequestBatch(store, waiting).journal_writes(refused)])
+
+
 def _highest_order_id_in_use(store: Store) -> int:
     """Orphan lines and payments count too, so that no new order takes them over."""
     ids = stack(

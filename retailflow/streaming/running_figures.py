@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retailflow.functions.money import money_sum
-from retailflow.operators.changes import sound_changes, stock_change
+from retailflow.operators.changes import is_sound, stock_change
 from retailflow.plans.reports import sales_per_month
 from retailflow.sources.scratch import materialize
 from retailflow.sources.store import Merge, Replace, Store
@@ -74,10 +74,13 @@ def stream_stock_levels(
     """Keep each book's net stock change current as line changes arrive, counting no copy."""
     run = FeedRun(spark, "stock_levels", folder, store_folder, progress_folder)
     levels = (
-        sound_changes(run.read("line_changes", "received_at"))
+        run.read("line_changes", "received_at")
+        .where(is_sound())
+        .select("seq", "book_id", "changed_at", stock_change().alias("stock_change"))
+        .dropDuplicates(["seq"])
         .groupBy("book_id")
         .agg(
-            F.sum(stock_change()).alias("net_change"),
+            F.sum("stock_change").alias("net_change"),
             F.count("*").alias("change_count"),
             F.max("changed_at").alias("last_changed_at"),
         )

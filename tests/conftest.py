@@ -7,7 +7,7 @@ from pathlib import Path
 
 import pytest
 
-from retailflow.operators.running import ROWS_PER_SLICE_SETTING
+from retailflow.operators.running import UNSLICED_ROWS_SETTING
 from retailflow.session import build_session
 from tests.awkward import awkward_tables
 from tests.shops import write_shop
@@ -38,7 +38,7 @@ def settings(spark):
     """Change session settings for the length of one test."""
     before = {}
 
-    def change(values: dict[str, str]) -> None:
+    def change(values: dict[str, str | int]) -> None:
         for name, value in values.items():
             before.setdefault(name, spark.conf.get(name, None))
             spark.conf.set(name, value)
@@ -54,7 +54,7 @@ def settings(spark):
 @pytest.fixture
 def small_slices(settings):
     """Make even a handful of rows cross slice boundaries, as large tables do."""
-    settings({ROWS_PER_SLICE_SETTING: "5"})
+    settings({UNSLICED_ROWS_SETTING: "5"})
 
 
 @pytest.fixture(scope="session")

@@ -11,10 +11,12 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from retailflow.definitions import sql_definition
 from retailflow.schema import FEED_TABLES, TABLES, TRADE_TABLES
+from retailflow.session import side_by_side
+from retailflow.sources.tables import read_tables
 
 INPUT_TABLES = (*TRADE_TABLES, *FEED_TABLES)
 DAY = date(2025, 9, 18)
@@ -57,6 +59,11 @@ def rows_of(frame: DataFrame) -> list[dict]:
     return frame.toArrow().to_pylist()
 
 
+def stored_rows(spark: SparkSession, folder: str, *names: str) -> dict[str, list[dict]]:
+    """The rows of some tables in the latest version of a store."""
+    return dict(zip(names, side_by_side(spark, rows_of, read_tables(spark, folder, *names))))
+
+
 def column_by(frame: DataFrame, key: str, value: str) -> dict:
     return {row[key]: row[value] for row in rows_of(frame)}
 
@@ -78,6 +85,8 @@ def assert_same_rows(actual: Iterable[dict], expected: Iterable[dict]) -> None:
     """Compare rows in any order, counting repeats."""
 
     def plain(value):
+        if isinstance(value, dict):
+            return tuple(value.items())
         if isinstance(value, list):
             return tuple(value)
         return round(value, 9) if isinstance(value, float) else value
@@ -123,12 +132,6 @@ def request(seq: int, kind: str, **arguments) -> dict:
     return blank | row("shop_requests", seq, kind, moment, moment) | arguments
 
 
-def change(seq: int, op: str, line_id: int, old=None, new=None, **values) -> dict:
-    """A sale change on order 1 and book 1. `old` and `new` are (quantity, price)."""
-    images = [*(old or (None, None)), *(new or (None, None))]
-    return row("line_changes", seq, "sale", op, line_id, 1, 1, *images, NOW, NOW) | values
-
-
 def delivery(**records: Iterable[str]) -> list[dict]:
     """`import_lines` for one file per target, each under a header."""
     lines = [

@@ -9,14 +9,14 @@ import pytest
 
 from retailflow.definitions import defined_names, sql_definition
 from retailflow.jobs import JOBS
-from retailflow.operators.running import ROWS_PER_SLICE_SETTING
+from retailflow.operators.running import UNSLICED_ROWS_SETTING
 from tests.shops import assert_same_rows, run_duckdb
 
 DEFINED_JOBS = [name for name in JOBS if name in defined_names()]
 
 # The awkward shop is run as a large one would be, sliced and without broadcasts, and far from UTC.
 AWKWARD_SETTINGS = {
-    ROWS_PER_SLICE_SETTING: "5",
+    UNSLICED_ROWS_SETTING: "5",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.session.timeZone": "Pacific/Auckland",
 }
