@@ -33,7 +33,7 @@ _PLAIN = {
     "int": "0|-?[1-9][0-9]{0,8}+",
     MONEY: r"-?[0-9]{1,8}+(?:\.[0-9]{1,2})?",
     YEAR: "19[1-9][0-9]|20[0-9]{2}",
-    "date": "[1-9][0-9]{3}-(?:(?:0[1-9]|1[0-2])-(?:0[1-9]|1[0-9]|2[0-8])|(?:0[13-9]|1[0-2])-(?:29|30))",
+    "date": "[1-9][0-9]{3}-(?!02-29|02-30)(?:0[1-9]|1[0-2])-(?:0[1-9]|[12][0-9]|30)",
     DISCARDED: '[^",]*+',
 }
 

@@ -27,7 +27,7 @@ def text_key(text: Column | str) -> Column:
     """A key that is equal for texts that differ only in case, accents or trailing spaces.
 
     Accents may be composed or not, and leading spaces count. A plain string is used rather than a
-    collation because Spark can hash it; collated keys must be sorted, which is several times slower.
+    collation because Spark can hash it; collated keys must be sorted, which is far slower.
     """
     letters, lower = _bare_letters(), F.lower(F.rtrim(text))
     stripped = F.regexp_replace(lower, _ACCENTS, "")
@@ -36,7 +36,7 @@ def text_key(text: Column | str) -> Column:
 
 
 def listed_spelling(text: Column, listed: Sequence[str]) -> Column:
-    """The listed value that is the same text as `text`, or null. Listed values are their own key."""
+    """The listed value that is the same text as `text`, or null. Each is its own key."""
     values = F.lit(list(listed))
     respelled = F.get(values, F.array_position(values, text_key(text)).cast("int") - 1)
     return F.when(text.isin(*listed), text).otherwise(respelled)

@@ -56,15 +56,16 @@ _MODULES = (
     late_payments,
     segments,
 )
+_NONE = inspect.Parameter.empty
 
 
 def _is_job(function: Callable) -> bool:
-    """A job is a public function from a session and a folder to a DataFrame."""
+    """A job is a public function from a session and a folder or source to a DataFrame."""
     signature = inspect.signature(function)
-    required = [name for name, given in signature.parameters.items() if given.default is given.empty]
+    required = [given.name for given in signature.parameters.values() if given.default is _NONE]
     return (
         not function.__name__.startswith("_")
-        and required == ["spark", "folder"]
+        and required in (["spark", "folder"], ["spark", "source"])
         and signature.return_annotation == "DataFrame"
     )
 

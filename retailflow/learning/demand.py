@@ -10,13 +10,13 @@ from pyspark.sql import functions as F
 
 from retailflow.functions.money import or_zero
 from retailflow.sources.scratch import materialize
-from retailflow.sources.tables import read_tables
+from retailflow.sources.tables import Source, read_tables
 
 logger = logging.getLogger(__name__)
 
 
 def forecast_category_demand(
-    spark: SparkSession, folder: str, cutoff: date = date(2025, 6, 30), weeks: int = 13
+    spark: SparkSession, source: Source, cutoff: date = date(2025, 6, 30), weeks: int = 13
 ) -> DataFrame:
     """Forecast and actual units per category for the `weeks` weeks that start on `cutoff`.
 
@@ -24,14 +24,15 @@ def forecast_category_demand(
     of the year, both learned from earlier orders only. Its error is logged beside that of the plain
     forecast, the category's mean week.
     """
-    orders, lines, books = read_tables(spark, folder, "sales_orders", "order_lines", "books")
-    forecast = materialize(forecast_weeks(weekly_units(orders, lines, books, cutoff), cutoff, weeks))
+    orders, lines, books = read_tables(spark, source, "sales_orders", "order_lines", "books")
+    weekly = materialize(weekly_units(orders, lines, books, cutoff))
+    forecast = materialize(forecast_weeks(weekly, cutoff, weeks))
     logger.info("absolute error %s, plain forecast %s", *forecast_errors(forecast).first())
     return forecast.drop("plain_units")
 
 
 def weekly_units(orders: DataFrame, lines: DataFrame, books: DataFrame, cutoff: date) -> DataFrame:
-    """The `units` sold per category and `week`, counted from 0 for the week that starts on `cutoff`."""
+    """The `units` sold per category and `week`. Week 0 is the one that starts on `cutoff`."""
     week = F.floor(F.datediff("order_date", F.lit(cutoff)) / 7).cast("int")
     return (
         lines.join(books.where("category_id IS NOT NULL"), "book_id")
@@ -43,7 +44,6 @@ def weekly_units(orders: DataFrame, lines: DataFrame, books: DataFrame, cutoff:
 
 def forecast_weeks(weekly: DataFrame, cutoff: date, weeks: int) -> DataFrame:
     """Per category with a history and per coming week, the forecast, actual and plain units."""
-    weekly = materialize(weekly)
     history = weekly.where("week < 0")
     span = -(history.agg(F.min("week")).first()[0] or -1)
     start = F.date_add(F.lit(cutoff), F.col("week").cast("int") * 7)
@@ -92,7 +92,7 @@ def _from_middle(span: int) -> Column:
 
 
 def _fit(units: Column, span: int) -> list[Column]:
-    """Aggregates for the least-squares line over `span` weeks, in which absent weeks sold nothing."""
+    """Aggregates for the least-squares line over `span` weeks. Absent weeks sold nothing."""
     spread = span * (span**2 - 1) / 12
     slope = or_zero(F.try_divide(F.sum(units * _from_middle(span)), F.lit(spread)))
     return [(or_zero(F.sum(units)) / span).alias("level"), slope.alias("slope")]

@@ -17,7 +17,7 @@ from retailflow.functions.money import or_zero
 from retailflow.operators.joins import lookup
 from retailflow.operators.running import running_sum, with_running
 from retailflow.sources.scratch import materialize
-from retailflow.sources.tables import read_tables
+from retailflow.sources.tables import Source, read_tables
 
 logger = logging.getLogger(__name__)
 
@@ -27,7 +27,7 @@ _MIN_CORRELATION, _MAX_CORRELATION = 0.001, 0.9
 
 def predict_late_payment(
     spark: SparkSession,
-    folder: str,
+    source: Source,
     first_day: date = date(2025, 6, 1),
     last_day: date = date(2025, 8, 31),
     days: int = 30,
@@ -37,7 +37,7 @@ def predict_late_payment(
     Only orders with a positive total count. The risk is learned from the orders whose outcome was
     settled before `first_day`. `is_late` is the true outcome, against which the ranking is logged.
     """
-    orders, payments = read_tables(spark, folder, "sales_orders", "payments")
+    orders, payments = read_tables(spark, source, "sales_orders", "payments")
     outcomes = with_lateness(orders.where("total > 0"), payments, days)
     history = materialize(
         outcomes.where(F.col("order_date") < first_day - timedelta(days))

@@ -12,7 +12,7 @@ from retailflow.functions.money import or_zero
 from retailflow.operators.joins import lookup, stack
 from retailflow.operators.running import running_sum, with_running
 from retailflow.sources.scratch import materialize
-from retailflow.sources.tables import read_tables
+from retailflow.sources.tables import Source, read_tables
 
 logger = logging.getLogger(__name__)
 
@@ -30,7 +30,7 @@ _OWNER = ["customer_id", "book_id"]
 
 
 def recommend_books(
-    spark: SparkSession, folder: str, cutoff: date = date(2025, 7, 1), count: int = 10
+    spark: SparkSession, source: Source, cutoff: date = date(2025, 7, 1), count: int = 10
 ) -> DataFrame:
     """For every customer who bought before `cutoff`, the `count` best books that they lack.
 
@@ -38,7 +38,7 @@ def recommend_books(
     from `cutoff` on serve only to log the hit rate beside that of the best-seller list.
     """
     bought = materialize(
-        first_purchases(*read_tables(spark, folder, "sales_orders", "order_lines", "books"))
+        first_purchases(*read_tables(spark, source, "sales_orders", "order_lines", "books"))
     )
     earlier = bought.where(F.col("first_date") < cutoff)
     ranking = materialize(best_sellers(earlier))
@@ -104,19 +104,19 @@ def best_unowned(
         purchases,
     ]
     # Summed as decimals, so that scores and ties do not depend on the order of the rows.
+    led = F.sum(F.col("strength").cast("decimal(8,7)"))
     unowned = (
         stack(candidates)
         .groupBy(_OWNER)
-        .agg(F.expr("sum(CAST(strength AS decimal(8,7))) AS led"), F.count("first_date").alias("owned"))
+        .agg(led.alias("led"), F.count("first_date").alias("owned"))
         .where("owned = 0")
     )
     score = or_zero("led") + POPULARITY_WEIGHT * F.col("share")
     scored = unowned.join(ranking, "book_id").select(*_OWNER, score.alias("score"))
     # Spark applies a limit on a row number before the shuffle, so no customer is gathered whole.
-    place = F.row_number().over(Window.partitionBy("customer_id").orderBy(F.desc("score"), "book_id"))
-    return scored.select("customer_id", place.alias("place"), "book_id", "score").where(
-        F.col("place") <= count
-    )
+    best_first = Window.partitionBy("customer_id").orderBy(F.desc("score"), "book_id")
+    place = F.row_number().over(best_first).alias("place")
+    return scored.select("customer_id", place, "book_id", "score").where(F.col("place") <= count)
 
 
 def hit_rates(

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from retailflow.defaults import CLOSING_DAY
 from retailflow.operators.totals import spend_per_customer
 from retailflow.sources.scratch import materialize
-from retailflow.sources.tables import read_tables
+from retailflow.sources.tables import Source, read_tables
 
 logger = logging.getLogger(__name__)
 
@@ -25,14 +25,14 @@ _MAX_ITERATIONS = 100
 
 
 def segment_customers(
-    spark: SparkSession, folder: str, as_of: date = CLOSING_DAY, count: int = 5, seed: int = 1
+    spark: SparkSession, source: Source, as_of: date = CLOSING_DAY, count: int = 5, seed: int = 1
 ) -> DataFrame:
     """Every customer who had ordered by `as_of`, with their three figures and their `segment`.
 
     Segments are k-means clusters of the figures' logarithms, scaled to equal variance. They are
     numbered from 1 for the one that spends most.
     """
-    customers, orders = read_tables(spark, folder, "customers", "sales_orders")
+    customers, orders = read_tables(spark, source, "customers", "sales_orders")
     figures = materialize(
         spend_per_customer(orders.where(F.col("order_date") <= as_of))
         .join(customers, "customer_id", "left_semi")

@@ -33,11 +33,13 @@ def shared_orders(items: DataFrame, books: DataFrame) -> DataFrame:
     """
     entries = lookup(items, books.where("order_count >= needed"), "book_id", "inner")
     sizes = entries.groupBy("order_id").count().where(F.col("count") > SMALL_BASKET)
-    entries = materialize(lookup(entries, sizes.selectExpr("order_id", "-count AS rank"), "order_id"))
-    in_small, in_large = entries.where("rank IS NULL"), entries.where("rank IS NOT NULL")
+    large = sizes.selectExpr("order_id", "-count AS minus_size")
+    entries = materialize(lookup(entries, large, "order_id"))
+    in_small = entries.where("minus_size IS NULL")
+    in_large = entries.where("minus_size IS NOT NULL")
 
     nth_largest = {"nth": running_sum(F.lit(1))}
-    ranked = with_running(in_large, ["book_id"], ["rank", "order_id"], nth_largest)
+    ranked = with_running(in_large, ["book_id"], ["minus_size", "order_id"], nth_largest)
     direct = _pairs(in_small)
     proposed = _pairs(ranked.where("nth >= needed")).drop("order_id")
     candidates = stack([direct, proposed]).groupBy(*PAIR, "needed")

@@ -14,7 +14,7 @@ from retailflow.operators.joins import last_per_key, without_copies
 from retailflow.operators.running import with_new_ids
 from retailflow.schema import PURCHASE, SIDES, STOCK_IN, STOCK_OUT, Side
 
-INSERT, UPDATE, DELETE = OPERATIONS = ("insert", "update", "delete")
+INSERT, UPDATE, DELETE = "insert", "update", "delete"
 LINE_KEY = ["side", "line_id"]
 
 

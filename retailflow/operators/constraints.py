@@ -38,7 +38,7 @@ def fitted(field: Field) -> Column:
 
 
 def column_faults(fields: Sequence[Field]) -> list[Column]:
-    """Per field, null or the `rule` it breaks ("required", "enum", "type") and its `column_name`."""
+    """Per field, null or its `column_name` and broken `rule`: "required", "enum" or "type"."""
 
     def fault(field: Field) -> Column:
         def named(rule: str) -> Column:

@@ -48,9 +48,10 @@ def judge_forms(
         {"new_id": (last_id, F.lit(True))},
     )
     duplicate = F.when(of_kind(ADD_CUSTOMER) & ~inserts, "duplicate_email")
+    outcome = F.coalesce("fault", duplicate, F.lit(ACCEPTED))
     return (
         lookup(matched, new_ids, "inserting_seq")
-        .withColumns({"outcome": F.coalesce("fault", duplicate, F.lit(ACCEPTED)), "inserts": inserts})
+        .withColumns({"outcome": outcome, "inserts": inserts})
         .withColumn("saved_id", F.when(is_accepted(), F.coalesce("stored_id", "new_id")))
         .drop("fault", "stored_id", "inserting_seq", "new_id")
     )
@@ -75,7 +76,7 @@ def saved_customers(judged: DataFrame, customers: DataFrame) -> DataFrame:
         .agg(
             F.min_by(F.struct("details", "email", "requested_at"), "seq").alias("first"),
             F.max_by("details", "seq").alias("final"),
-            F.max_by("requested_at", F.expr("IF(details <> before, seq, NULL)")).alias("changed_at"),
+            F.expr("max_by(requested_at, seq) FILTER (WHERE details <> before) AS changed_at"),
             F.bool_or("inserts").alias("inserted"),
         )
     )

@@ -32,6 +32,5 @@ def tally(by: str, labels: Sequence[str], contributions: Iterable[DataFrame]) ->
 
 def row_figures(rows: DataFrame, name: str, control: str = "0") -> DataFrame:
     """A table's contribution to `row_count` and, by the expression `control`, to `control_sum`."""
-    return rows.selectExpr(
-        f"'{name}' AS table_name", "1 AS row_count", f"CAST({control} AS {MONEY_SUM}) AS control_sum"
-    )
+    control_sum = f"CAST({control} AS {MONEY_SUM}) AS control_sum"
+    return rows.selectExpr(f"'{name}' AS table_name", "1 AS row_count", control_sum)

@@ -40,6 +40,7 @@ from retailflow.operators.requests import (
     flag_named_rows,
     follow_creations,
     is_accepted,
+    judge_deletes_in_order,
     lacks_argument,
     of_kind,
     screen_order_requests,
@@ -82,7 +83,7 @@ def judge_interleaved(requests: DataFrame, tables: Tables) -> Verdicts:
     )
     blocking_edits = _edits_that_can_block(edits, holds, tables["order_lines"])
 
-    guess = catalogue_requests.withColumn("stored_book_id", F.col("book_id")).select(_EVENT).limit(0)
+    guess = catalogue_requests.selectExpr("*", "book_id AS stored_book_id").select(_EVENT).limit(0)
     while True:
         holders = materialize(_holders(screened, catalogue_requests, guess))
         trade, customer_deletes = _settle_trade(_with_holders(screened, holders), leaving)
@@ -100,28 +101,16 @@ def _deletes(requests: DataFrame, kind: str, table: DataFrame, key: str) -> Data
     return flag_known(requests.where(of_kind(kind)).select("seq", key), table, key, "known")
 
 
-def _judge_deletes(deletes: DataFrame, key: str, is_free: str) -> DataFrame:
-    """Accept the first delete that finds its row stored and free; later ones find no row."""
-    ends = deletes.where(f"known AND {is_free}").groupBy(key).agg(F.min("seq").alias("end"))
-    outcome = (
-        F.when(F.col(key).isNull(), MISSING_VALUE)
-        .when(F.col("seq") == F.col("end"), ACCEPTED)
-        .when(~F.col("known") | (F.col("seq") > F.col("end")), UNKNOWN)
-        .otherwise(BLOCKED)
-    )
-    return lookup(deletes, ends, key).select("seq", key, outcome.alias("outcome"))
-
-
 def _judge_publisher_deletes(requests: DataFrame, tables: Tables) -> DataFrame:
     deletes = _deletes(requests, DELETE_PUBLISHER, tables["publishers"], "publisher_id")
-    return _judge_deletes(deletes, "publisher_id", "true")
+    return judge_deletes_in_order(deletes, "publisher_id", "true")
 
 
 def _judge_order_deletes(requests: DataFrame, tables: Tables) -> DataFrame:
     deletes = _deletes(requests, DELETE_ORDER, tables["sales_orders"], "order_id")
     shipped = tables["shipments"].select("order_id").distinct()
     deletes = flag_known(deletes, shipped, "order_id", "shipped")
-    return _judge_deletes(deletes, "order_id", "NOT shipped")
+    return judge_deletes_in_order(deletes, "order_id", "NOT shipped")
 
 
 def _customer_deletes(requests: DataFrame, order_ends: DataFrame, tables: Tables) -> DataFrame:
@@ -139,7 +128,8 @@ def _customer_deletes(requests: DataFrame, order_ends: DataFrame, tables: Tables
 
 def _screen_trade(requests: DataFrame, order_ends: DataFrame, tables: Tables) -> DataFrame:
     """Screen the order requests as if every book were there and no customer ever left."""
-    trade = requests.where(of_kind(*ORDER_KINDS, PAY_REMAINDER)).select("seq", "kind", *ORDER_COLUMNS)
+    trade = requests.where(of_kind(*ORDER_KINDS, PAY_REMAINDER))
+    trade = trade.select("seq", "kind", *ORDER_COLUMNS)
     flagged = flag_named_rows(trade, tables["customers"], tables["books"], tables["sales_orders"])
     assumed = {
         "order_known": F.expr("order_known AND (seq > order_end) IS NOT TRUE"),
@@ -195,13 +185,15 @@ def _holders(trade: DataFrame, catalogue: DataFrame, events: DataFrame) -> DataF
     one under `new_book_id`. Either is null where the stored books still have the answer.
     """
     rekeys, rekeyed = catalogue.where(of_kind(REKEY_BOOK)), events.where(of_kind(REKEY_BOOK))
-    # At one seq a request first looks up its two ids, and only then vacates one and fills the other.
+    # At one seq a request looks up its two ids before it vacates one and fills the other.
     timeline = [
         trade.where(of_kind(*SELLING_KINDS)).selectExpr("book_id AS id", "seq", "0 AS step"),
         catalogue.selectExpr("book_id AS id", "seq", "0 AS step"),
         rekeys.selectExpr("new_book_id AS id", "seq", "1 AS step"),
         events.selectExpr("book_id AS id", "seq", "2 AS step", "array(bigint(NULL)) AS book"),
-        rekeyed.selectExpr("new_book_id AS id", "seq", "3 AS step", "array(stored_book_id) AS book"),
+        rekeyed.selectExpr(
+            "new_book_id AS id", "seq", "3 AS step", "array(stored_book_id) AS book"
+        ),
     ]
     return (
         with_running(stack(timeline), ["id"], ["seq", "step"], {"found": previous(F.col("book"))})
@@ -215,7 +207,7 @@ def _holders(trade: DataFrame, catalogue: DataFrame, events: DataFrame) -> DataF
 
 
 def _with_holders(requests: DataFrame, holders: DataFrame) -> DataFrame:
-    stored_id = F.expr("CASE WHEN holder IS NOT NULL THEN holder[0] WHEN book_stored THEN book_id END")
+    stored_id = F.expr("IF(holder IS NULL, IF(book_stored, book_id, NULL), holder[0])")
     joined = requests.join(holders, "seq", "left")
     return joined.withColumn("stored_book_id", stored_id).drop("holder", "book_stored")
 
@@ -224,7 +216,7 @@ def _settle_trade(trade: DataFrame, leaving: DataFrame) -> tuple[DataFrame, Data
     """Judge the customer deletes, and refuse the sales whose customer or book is gone by then."""
     creates, has_book = of_kind(CREATE_ORDER), F.col("stored_book_id").isNotNull()
     ordering = trade.where(is_accepted() & creates & has_book).groupBy("customer_id")
-    deletes = _judge_deletes(
+    deletes = judge_deletes_in_order(
         lookup(leaving, ordering.agg(F.min("seq").alias("ordered")), "customer_id"),
         "customer_id",
         "(seq < held_until OR seq > ordered) IS NOT TRUE",

@@ -31,15 +31,18 @@ _SLOT = ["order_id", "slot"]
 
 
 def line_history(lines: DataFrame, edits: DataFrame, added: DataFrame | None = None) -> DataFrame:
-    """The line changes that edits make to the stored `lines`. An edit that finds no line makes none.
+    """The line changes that edits make to the stored `lines`. One that finds no line makes none.
 
     `added` are lines that other requests insert meanwhile; those of edited orders appear too. Each
     change has its request's `kind`, the `lines_left` after it, and the order's `stored_sum`.
     """
     edited = edits.select("order_id").distinct()
-    events = edits.selectExpr(*_REQUEST_COLUMNS, "bigint(NULL) AS line_id", "bigint(NULL) AS book_id")
+    events = edits.selectExpr(
+        *_REQUEST_COLUMNS, "bigint(NULL) AS line_id", "bigint(NULL) AS book_id"
+    )
     if added is not None:
-        events = stack([events, lookup(added.select(events.columns), edited, "order_id", "left_semi")])
+        added = lookup(added, edited, "order_id", "left_semi")
+        events = stack([events, added.select(events.columns)])
     stored = materialize(lookup(lines, edited, "order_id", "left_semi"))
     op = (
         F.when(of_kind(UPDATE_LINE), UPDATE)
@@ -88,7 +91,10 @@ def _with_slot_contents(events: DataFrame, stored: DataFrame) -> DataFrame:
     """Find each event's line and old values: as the last event left them, or else as stored."""
     op = F.col("op")
     line, values = F.struct("line_id", "book_id"), F.struct("quantity", "unit_price")
-    left = {"line": previous(F.when(op == INSERT, line)), "old": previous(F.when(op != DELETE, values))}
+    left = {
+        "line": previous(F.when(op == INSERT, line)),
+        "old": previous(F.when(op != DELETE, values)),
+    }
     numbered = with_running(stored, ["order_id"], ["line_id"], {"slot": running_sum(F.lit(1))})
     initial = numbered.select(*_SLOT, line.alias("stored_line"), values.alias("stored_values"))
     found = {

@@ -64,12 +64,11 @@ def parse_records(lines: DataFrame, targets: Sequence[str] = TARGETS) -> DataFra
     and `unique_value` the text that must be unique. Headers and empty lines are left out.
     """
     is_record = F.expr(r"line_no <> 1 AND content NOT IN ('', '\r')")
-    records = lines.where(F.col("table_name").isin(*targets) & is_record).withColumn(
-        "record", F.expr(r"IF(endswith(content, '\r'), left(content, length(content) - 1), content)")
-    )
-    is_plain = _by_target(
-        {target: f"record RLIKE r'{plain_record_pattern(CSV_FIELDS[target])}'" for target in targets}
-    )
+    record = F.expr(r"IF(endswith(content, '\r'), left(content, length(content) - 1), content)")
+    records = lines.where(F.col("table_name").isin(*targets) & is_record)
+    records = records.withColumn("record", record)
+    patterns = {target: plain_record_pattern(CSV_FIELDS[target]) for target in targets}
+    is_plain = _by_target({target: f"record RLIKE r'{patterns[target]}'" for target in targets})
     split = records.withColumns({"plain": is_plain, "texts": split_fields(F.col("record"))})
 
     rules, texts = field_rules(CSV_FIELDS, F.col("table_name")), F.col("texts")
@@ -146,7 +145,7 @@ def loaded_rows(records: DataFrame, target: str, *keep: str) -> DataFrame:
 
 
 def rejected_records(records: DataFrame) -> DataFrame:
-    """The records that broke a rule, for the quarantine. Text that may hold a secret is left out."""
+    """The records that broke a rule, for the quarantine, without text that may hold a secret."""
     with_secrets = [t for t in TARGETS if any(field.secret for field in CSV_FIELDS[t])]
     content = F.when(~F.col("table_name").isin(with_secrets), F.col("content"))
     rejected = records.where("rule IS NOT NULL")

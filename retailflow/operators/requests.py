@@ -144,9 +144,10 @@ def follow_creations(screened: DataFrame, creations: DataFrame) -> DataFrame:
     )
     passed_order_check = F.col("outcome").isin(ACCEPTED, UNKNOWN_BOOK)
     stranded = passed_order_check & F.expr("(creating_seq < seq) IS TRUE AND created IS NOT TRUE")
+    target_id = F.expr("IF(creating_seq IS NULL, order_id, created_id)")
     settled = {
         "outcome": F.when(stranded, UNKNOWN_ORDER).otherwise(F.col("outcome")),
-        "target_id": F.when(is_accepted(), F.expr("IF(creating_seq IS NULL, order_id, created_id)")),
+        "target_id": F.when(is_accepted(), target_id),
         "creation_unseen": stranded & F.col("created").isNull(),
     }
     joined = lookup(screened, creations, "creating_seq")
@@ -168,3 +169,19 @@ def with_remainder(judged: DataFrame) -> DataFrame:
             "target_id": F.when(~too_large, F.col("target_id")),
         }
     )
+
+
+def judge_deletes_in_order(deletes: DataFrame, key: str, is_free: str) -> DataFrame:
+    """`seq`, `key` and `outcome` of delete requests that carry the flag `known`.
+
+    The first that finds its row stored and the condition `is_free` true is accepted. Earlier ones
+    are blocked, and later ones find no row.
+    """
+    ends = deletes.where(f"known AND {is_free}").groupBy(key).agg(F.min("seq").alias("end"))
+    outcome = (
+        F.when(F.col(key).isNull(), MISSING_VALUE)
+        .when(F.col("seq") == F.col("end"), ACCEPTED)
+        .when(~F.col("known") | (F.col("seq") > F.col("end")), UNKNOWN)
+        .otherwise(BLOCKED)
+    )
+    return lookup(deletes, ends, key).select("seq", key, outcome.alias("outcome"))

@@ -178,7 +178,9 @@ def _carried(
     """Per slice of a group that was cut, the figures over all the group's earlier slices."""
     hashes = ", ".join(map(str, {cut.hash for cut in cuts}))
     earlier = Window.partitionBy(_GROUP).orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
-    folded = [figure.fold(F.col(name)).over(earlier).alias(name) for name, figure in figures.items()]
+    folded = [
+        figure.fold(F.col(name)).over(earlier).alias(name) for name, figure in figures.items()
+    ]
     return (
         rows.where(f"xxhash64({_GROUP}) IN ({hashes})")
         .groupBy(_GROUP, _SLICE)

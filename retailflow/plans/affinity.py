@@ -12,17 +12,17 @@ from retailflow.operators.components import with_group_id
 from retailflow.operators.joins import lookup
 from retailflow.operators.totals import spend_per_customer
 from retailflow.sources.scratch import materialize
-from retailflow.sources.tables import read_table, read_tables
+from retailflow.sources.tables import Source, read_table, read_tables
 
 
 def frequent_book_sets(
-    spark: SparkSession, folder: str, one_in: int = 100_000, min_orders: int = 5
+    spark: SparkSession, source: Source, one_in: int = 100_000, min_orders: int = 5
 ) -> DataFrame:
     """The sets of two or more books, of any size, that are often ordered together.
 
     A set must be in at least one of `one_in` orders, and in at least `min_orders`.
     """
-    items = materialize(basket_items(read_table(spark, folder, "order_lines")))
+    items = materialize(basket_items(read_table(spark, source, "order_lines")))
     baskets = items.select("order_id").distinct().count()
     threshold = max(-(-baskets // one_in), min_orders)
     return frequent_sets(items, threshold).select(
@@ -31,14 +31,14 @@ def frequent_book_sets(
 
 
 def book_affinity_groups(
-    spark: SparkSession, folder: str, one_in: int = 10, min_orders: int = 3
+    spark: SparkSession, source: Source, one_in: int = 10, min_orders: int = 3
 ) -> DataFrame:
     """Every book with the group of books it is bought with, which shows series and bundles.
 
     Two books are linked if they share at least `min_orders` orders, and at least one of `one_in`
     orders that hold either. A group is all that chains of links join, named by its lowest id.
     """
-    lines, books = read_tables(spark, folder, "order_lines", "books")
+    lines, books = read_tables(spark, source, "order_lines", "books")
     items = materialize(basket_items(lines))
     counts = materialize(
         items.groupBy("book_id")
@@ -57,15 +57,15 @@ def book_affinity_groups(
     return lookup(grouped, sizes, "group_id", "inner").select("book_id", "group_id", "group_size")
 
 
-def linked_customer_accounts(spark: SparkSession, folder: str) -> DataFrame:
+def linked_customer_accounts(spark: SparkSession, source: Source) -> DataFrame:
     """Every customer with the group that shared phones and addresses join, and what it has spent.
 
     Phones are compared by their digits and addresses as the same text. Blank ones link nothing.
     """
-    customers, orders = read_tables(spark, folder, "customers", "sales_orders")
+    customers, orders = read_tables(spark, source, "customers", "sales_orders")
 
     def sharing(contact: Column) -> DataFrame:
-        """Each holder of a contact linked to its lowest holder: one link per customer, not pairs."""
+        """Each holder of a contact linked to the lowest one: a link each, not all pairs."""
         holders = customers.select("customer_id", contact.alias("contact")).dropna()
         shared = (
             holders.groupBy("contact")

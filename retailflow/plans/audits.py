@@ -15,30 +15,30 @@ from retailflow.operators.totals import line_sums, spend_per_customer, with_deri
 from retailflow.plans.catalog import register_tables
 from retailflow.plans.reports import book_stock_published
 from retailflow.schema import SHOP_TABLES
-from retailflow.sources.tables import read_shop_tables, read_table, read_tables
+from retailflow.sources.tables import Source, read_shop_tables, read_table, read_tables, snapshot
 
 _MUST_HAVE_ROWS = ("books", "customers", "sales_orders", "order_lines")
 
 
-def store_health_check(spark: SparkSession, folder: str) -> DataFrame:
+def store_health_check(spark: SparkSession, source: Source) -> DataFrame:
     """The PASS/FAIL suite: rows present, lines attached, stock view complete, totals right.
 
     Every check gets its row with the `actual` and the `expected` figure, whatever the others say.
     """
-    tables = dict(zip(_MUST_HAVE_ROWS, read_tables(spark, folder, *_MUST_HAVE_ROWS)))
+    tables = snapshot(spark, source, *_MUST_HAVE_ROWS, "publishers")
     totals = with_derived_totals(tables["sales_orders"], tables["order_lines"], "order_id")
     counted = {
-        **{f"{name}_not_empty": rows for name, rows in tables.items()},
-        "orphan_lines": orphan_lines(spark, folder),
-        "stock_view_rows": book_stock_published(spark, folder),
+        **{f"{name}_not_empty": tables[name] for name in _MUST_HAVE_ROWS},
+        "orphan_lines": orphan_lines(spark, tables),
+        "stock_view_rows": book_stock_published(spark, tables),
         "order_totals": totals.where("total <> stored_total"),
     }
-    figures = [rows.selectExpr(f"'{name}' AS check_name", "1 AS actual") for name, rows in counted.items()]
-    figures.append(
-        books_with_publisher(spark, folder).selectExpr(
-            "'stock_view_rows' AS check_name", "1 AS expected"
-        )
-    )
+
+    def count(rows: DataFrame, check: str, figure: str) -> DataFrame:
+        return rows.selectExpr(f"'{check}' AS check_name", f"1 AS {figure}")
+
+    figures = [count(rows, check, "actual") for check, rows in counted.items()]
+    figures.append(count(books_with_publisher(spark, tables), "stock_view_rows", "expected"))
     needs_rows = F.col("check_name").endswith("_not_empty")
     passes = F.when(needs_rows, F.expr("actual >= expected")).otherwise(F.expr("actual = expected"))
     return (
@@ -48,22 +48,22 @@ def store_health_check(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def books_with_publisher(spark: SparkSession, folder: str) -> DataFrame:
+def books_with_publisher(spark: SparkSession, source: Source) -> DataFrame:
     """The books that name a publisher, existing or not: those the published stock should show."""
-    books = read_table(spark, folder, "books")
+    books = read_table(spark, source, "books")
     return books.where("publisher_id IS NOT NULL").select("book_id", "title", "publisher_id")
 
 
-def table_row_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """The number of rows in each shop table of the folder, to verify a load at a glance."""
-    tables = read_shop_tables(spark, folder)
+def table_row_counts(spark: SparkSession, source: Source) -> DataFrame:
+    """The number of rows in each shop table of the source, to verify a load at a glance."""
+    tables = read_shop_tables(spark, source)
     figures = [row_figures(rows, name) for name, rows in tables.items()]
     return tally("table_name", list(tables), figures).select("table_name", "row_count")
 
 
-def orphan_lines(spark: SparkSession, folder: str) -> DataFrame:
+def orphan_lines(spark: SparkSession, source: Source) -> DataFrame:
     """The order lines whose order or book is missing, each once, with a flag for either."""
-    lines, orders, books = read_tables(spark, folder, "order_lines", "sales_orders", "books")
+    lines, orders, books = read_tables(spark, source, "order_lines", "sales_orders", "books")
     lines = flag_known(lines, books, "book_id", "book_known")
     lines = flag_known(lines, orders, "order_id", "order_known")
     return lines.where("NOT (order_known AND book_known)").selectExpr(
@@ -75,20 +75,20 @@ def orphan_lines(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def check_foreign_keys(spark: SparkSession, folder: str) -> DataFrame:
-    """Every reference that names a missing row, among all the shop tables that the folder holds."""
-    tables = read_shop_tables(spark, folder)
+def check_foreign_keys(spark: SparkSession, source: Source) -> DataFrame:
+    """Every reference that names a missing row, among all the shop tables that the source holds."""
+    tables = read_shop_tables(spark, source)
     return broken_references(tables, tables)
 
 
-def check_stored_rules(spark: SparkSession, folder: str) -> DataFrame:
+def check_stored_rules(spark: SparkSession, source: Source) -> DataFrame:
     """Per shop table, how many values break the column rules and how many keys or texts repeat.
 
     Parquet enforces none of these, so this is the check to run on tables from another writer.
     """
     rules = ("required", "enum", "type", "key", "unique")
     counts = [f"int(rule = '{rule}') AS {rule}_faults" for rule in rules]
-    tables = read_shop_tables(spark, folder)
+    tables = read_shop_tables(spark, source)
     figures = [row_figures(rows, name).drop("control_sum") for name, rows in tables.items()]
     figures += [
         violations(rows, SHOP_TABLES[name]).selectExpr("table_name", *counts)
@@ -97,17 +97,17 @@ def check_stored_rules(spark: SparkSession, folder: str) -> DataFrame:
     return tally("table_name", list(tables), figures)
 
 
-def order_line_sums(spark: SparkSession, folder: str) -> DataFrame:
+def order_line_sums(spark: SparkSession, source: Source) -> DataFrame:
     """Every order's stored total beside the sum of its lines, null without any, sorted by order."""
-    orders, lines = read_tables(spark, folder, "sales_orders", "order_lines")
+    orders, lines = read_tables(spark, source, "sales_orders", "order_lines")
     listing = orders.join(line_sums(lines, "order_id"), "order_id", "left")
     return listing.select("order_id", "total", "line_sum").orderBy("order_id")
 
 
-def reconcile_order_totals(spark: SparkSession, folder: str) -> DataFrame:
+def reconcile_order_totals(spark: SparkSession, source: Source) -> DataFrame:
     """Each order's stored total against the lines that `order_details` shows for it."""
     orders, customers, lines, books = read_tables(
-        spark, folder, "sales_orders", "customers", "order_lines", "books"
+        spark, source, "sales_orders", "customers", "order_lines", "books"
     )
     shown = line_sums(lookup(lines, books, "book_id", "left_semi"), "order_id")
     return shown.join(lookup(orders, customers, "customer_id", "left_semi"), "order_id").select(
@@ -115,10 +115,10 @@ def reconcile_order_totals(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def reconcile_customer_sales(spark: SparkSession, folder: str) -> DataFrame:
+def reconcile_customer_sales(spark: SparkSession, source: Source) -> DataFrame:
     """Each ordering customer's spending by the stored totals against that by the order lines."""
     customers, orders, lines = read_tables(
-        spark, folder, "customers", "sales_orders", "order_lines"
+        spark, source, "customers", "sales_orders", "order_lines"
     )
     spending = (
         with_derived_totals(orders, lines, "order_id")
@@ -134,10 +134,10 @@ def reconcile_customer_sales(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def reconcile_lookups(spark: SparkSession, folder: str) -> DataFrame:
+def reconcile_lookups(spark: SparkSession, source: Source) -> DataFrame:
     """What the SQL lookups answer for every customer and book, beside a direct read."""
     names = ("customers", "sales_orders", "books")
-    register_tables(spark, folder, *names)
+    register_tables(spark, source, *names)
     customers, orders, books = map(spark.table, names)
     spending = customers.join(spend_per_customer(orders), "customer_id", "left").select(
         F.lit("customer_total"),
@@ -156,9 +156,9 @@ def reconcile_lookups(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def reconcile_payments(spark: SparkSession, folder: str) -> DataFrame:
+def reconcile_payments(spark: SparkSession, source: Source) -> DataFrame:
     """Every order as "settled", "open" or "overpaid", by the SQL lookups for paid and balance."""
-    register_tables(spark, folder, "sales_orders", "payments")
+    register_tables(spark, source, "sales_orders", "payments")
     accounts = spark.sql(
         "SELECT order_id, total, order_paid(order_id) AS paid, order_balance(order_id) AS balance"
         " FROM sales_orders"

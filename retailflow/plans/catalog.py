@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from retailflow.operators.joins import stack
 from retailflow.plans import reports
 from retailflow.schema import MONEY_SUM
-from retailflow.sources.tables import read_tables, table_names
+from retailflow.sources.tables import Source, snapshot, table_names
 
 # The report behind each view, and the column whose sum is the view's control figure.
 REPORT_VIEWS = {
@@ -21,6 +21,7 @@ REPORT_VIEWS = {
     "top_books": (reports.top_books, "units_sold"),
     "sales_by_publisher": (reports.sales_by_publisher, "total_sales"),
 }
+_REPORTED_TABLES = ("publishers", "categories", "customers", "books", "sales_orders", "order_lines")
 
 # Each lookup takes one `id`. Here are the tables it reads, its type and its body.
 LOOKUP_FUNCTIONS = {
@@ -52,13 +53,13 @@ LOOKUP_FUNCTIONS = {
 }
 
 
-def register_tables(spark: SparkSession, folder: str, *names: str) -> None:
-    """Expose tables as views, by default all in the folder, and every lookup that they can answer.
+def register_tables(spark: SparkSession, source: Source, *names: str) -> None:
+    """Expose tables as views, by default all in the source, and every lookup that they can answer.
 
     `order_balance` answers null for an unknown order. The other lookups never answer null.
     """
-    names = names or tuple(table_names(spark, folder))
-    for name, table in zip(names, read_tables(spark, folder, *names)):
+    names = names or tuple(table_names(spark, source))
+    for name, table in snapshot(spark, source, *names).items():
         table.createOrReplaceTempView(name)
     for function, (tables, result_type, body) in LOOKUP_FUNCTIONS.items():
         if set(tables) <= set(names):
@@ -68,22 +69,23 @@ def register_tables(spark: SparkSession, folder: str, *names: str) -> None:
             )
 
 
-def register_reports(spark: SparkSession, folder: str) -> None:
+def register_reports(spark: SparkSession, source: Source) -> None:
     """Expose the six standard reports as views, replacing any that were registered before."""
+    tables = snapshot(spark, source, *_REPORTED_TABLES)
     for name, (report, _) in REPORT_VIEWS.items():
-        report(spark, folder).createOrReplaceTempView(name)
+        report(spark, tables).createOrReplaceTempView(name)
 
 
-def run_sql(spark: SparkSession, folder: str, query: str) -> DataFrame:
-    """Run a Spark SQL query over the tables, report views and lookups of a folder."""
-    register_tables(spark, folder)
-    register_reports(spark, folder)
+def run_sql(spark: SparkSession, source: Source, query: str) -> DataFrame:
+    """Run a Spark SQL query over the tables, report views and lookups of a shop."""
+    register_tables(spark, source)
+    register_reports(spark, source)
     return spark.sql(query)
 
 
-def publish_report_views(spark: SparkSession, folder: str) -> DataFrame:
+def publish_report_views(spark: SparkSession, source: Source) -> DataFrame:
     """Register the report views, and read a row count and a control sum back through each name."""
-    register_reports(spark, folder)
+    register_reports(spark, source)
     return stack(
         spark.sql(
             f"SELECT '{name}' AS view_name, count(*) AS row_count, "

@@ -23,7 +23,7 @@ from retailflow.sources.scratch import materialize
 
 
 def check_column_rules(spark: SparkSession, folder: str) -> DataFrame:
-    """Every faulty field of the well-formed records, with its rule and text. No password is shown."""
+    """Every faulty field of the well-formed records, with its rule and, unless secret, text."""
     records = parse_records(read_delivery(spark, folder))
     return records.select("line_seq", "table_name", F.inline("faults")).drop("value")
 
@@ -71,7 +71,7 @@ def check_unique_values(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def check_import_references(spark: SparkSession, folder: str) -> DataFrame:
-    """Per reference, how many loaded rows use it, how many are orphans, and how many keys they miss.
+    """Per reference, the loaded rows that use it, the orphans among them and the keys they miss.
 
     One pass has every loaded record mention its own key and the keys it refers to. The mentions
     are counted per key, so no two tables are joined row by row.
@@ -125,7 +125,7 @@ def _key_mentions() -> str:
 
 
 def sales_by_author(spark: SparkSession, folder: str) -> DataFrame:
-    """Books, units and sales of every author. A book with several authors counts in full for each."""
+    """Books, units and sales of every author. A shared book counts in full for each author."""
     targets = ["authors", "books", "book_authors", "order_lines"]
     records = judge_records(read_delivery(spark, folder), targets)
     authors, books, links, lines = (loaded_rows(records, target) for target in targets)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retailflow.functions.dates import month_label, month_start
-from retailflow.sources.tables import read_table, read_tables
+from retailflow.sources.tables import Source, read_table, read_tables
 
 # 2^13 registers give a standard error of 1.2%, and small counts are kept almost exactly.
 _BUYER_SKETCH_BITS = 13
@@ -19,13 +19,13 @@ _BEST_SELLER_SHARE = 0.00075
 _SKETCH_MERGERS = 256
 
 
-def approx_best_sellers(spark: SparkSession, folder: str) -> DataFrame:
+def approx_best_sellers(spark: SparkSession, source: Source) -> DataFrame:
     """Every book on at least a thousandth of all order lines, with its estimated line count.
 
     Estimates are off by less than a two-thousandth of all lines, and no book below that share
     appears. Each task sends one sketch, and these are merged in two steps.
     """
-    lines = read_table(spark, folder, "order_lines").select("book_id")
+    lines = read_table(spark, source, "order_lines").select("book_id")
     sketch = (
         lines.withColumn("merger", F.spark_partition_id() % _SKETCH_MERGERS)
         .groupBy("merger")
@@ -47,9 +47,9 @@ def approx_best_sellers(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def approx_buyers_by_publisher(spark: SparkSession, folder: str) -> DataFrame:
+def approx_buyers_by_publisher(spark: SparkSession, source: Source) -> DataFrame:
     """Per publisher and year, the exact number of lines sold and the estimated number of buyers."""
-    lines, orders, books = read_tables(spark, folder, "order_lines", "sales_orders", "books")
+    lines, orders, books = read_tables(spark, source, "order_lines", "sales_orders", "books")
     buyers = F.hll_sketch_estimate(F.hll_sketch_agg("customer_id", _BUYER_SKETCH_BITS))
     return (
         lines.where("quantity > 0")
@@ -60,12 +60,12 @@ def approx_buyers_by_publisher(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def approx_order_total_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+def approx_order_total_quantiles(spark: SparkSession, source: Source) -> DataFrame:
     """The median, 90th and 99th percentile of each month's totals. Each is a total that occurs."""
     shares = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
     quantiles = F.percentile_approx("total", list(shares.values()), _QUANTILE_ACCURACY)
     return (
-        read_table(spark, folder, "sales_orders")
+        read_table(spark, source, "sales_orders")
         .groupBy(month_start("order_date").alias("month"))
         .agg(F.count("*").alias("order_count"), quantiles.alias("quantiles"))
         .select(

@@ -51,10 +51,13 @@ def csv_full_reload(
     if holds_line_table(spark, folder):
         lines, folder = read_delivery(spark, folder), scratch_path(spark, "delivery")
         write_csv_folder(lines, folder, CORE_TARGETS)
-    return reload_core_tables(Store.open(spark, out_folder), read_delivery(spark, folder), loaded_at)
+    store = Store.open(spark, out_folder)
+    return reload_core_tables(store, read_delivery(spark, folder), loaded_at)
 
 
-def reload_core_tables(store: Store, lines: DataFrame, loaded_at: datetime = LOAD_TIME) -> DataFrame:
+def reload_core_tables(
+    store: Store, lines: DataFrame, loaded_at: datetime = LOAD_TIME
+) -> DataFrame:
     """Replace the core tables from delivery lines, and return counts and a control sum for each.
 
     Order totals are rebuilt from the loaded lines. Stock stays as delivered and the ledger is not
@@ -113,7 +116,7 @@ def csv_load_books(spark: SparkSession, folder: str, out_folder: str | None = No
 def csv_load_back_office(
     spark: SparkSession, folder: str, out_folder: str | None = None
 ) -> DataFrame:
-    """Load suppliers, branches, employees, system users and shipments, and count what became of them.
+    """Load suppliers, branches, employees, system users and shipments, and count their records.
 
     Unlike the core reload this enforces references: an employee or a shipment whose branch or
     order the delivery lacks goes to the quarantine under the rule "reference".

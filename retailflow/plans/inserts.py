@@ -39,7 +39,9 @@ def append_delivery(
     records = judge_records(read_delivery(spark, folder), [target])
     rows = loaded_rows(records, target, "line_seq AS seq").drop(table.id_column)
     _, judged = insert_rows(Store.open(spark, store_folder, seed=folder), target, rows, loaded_at)
-    return judged.selectExpr("seq AS line_seq", f"{table.id_column} AS row_id", "rule", "column_name")
+    return judged.selectExpr(
+        "seq AS line_seq", f"{table.id_column} AS row_id", "rule", "column_name"
+    )
 
 
 def insert_parquet(
@@ -51,13 +53,15 @@ def insert_parquet(
     strict: bool = False,
 ) -> DataFrame:
     """Insert the rows of a Parquet path, ordered by their `seq`, into one table of a store."""
-    return insert_rows(Store.open(spark, store_folder), table, spark.read.parquet(path), now, strict)[1]
+    store = Store.open(spark, store_folder)
+    _, judged = insert_rows(store, table, spark.read.parquet(path), now, strict)
+    return judged
 
 
 def insert_rows(
     store: Store, name: str, rows: DataFrame, now: datetime, strict: bool = False
 ) -> tuple[Store, DataFrame]:
-    """Publish the rows that keep the table's rules; return the store and all rows with their `rule`.
+    """Publish the rows that keep the rules; return the store and all rows with any broken `rule`.
 
     `rows` has a unique `seq` that gives their order, and any of the table's columns in any castable
     type. Absent columns take their defaults, and an absent id column is handed out. A row that
@@ -110,7 +114,10 @@ def _reject_taken(
     """Reject the rows whose identity a stored row has, or an earlier row that is still standing."""
     standing = rows.where("rule IS NULL").select("seq", identity.alias("identity"))
     taken = stored.select(identity.alias("identity")).distinct()
-    clashing = [lookup(standing, taken, "identity", "left_semi"), repeats(standing, ["identity"], "seq")]
+    clashing = [
+        lookup(standing, taken, "identity", "left_semi"),
+        repeats(standing, ["identity"], "seq"),
+    ]
     lost = stack(clashing).selectExpr("seq", "true AS lost").distinct()
     judged = _reject(rows.join(lost, "seq", "left"), F.col("lost"), rule, F.lit(column))
     return materialize(judged.drop("lost"))

@@ -11,16 +11,16 @@ from retailflow.operators.joins import lookup
 from retailflow.operators.running import running_sum, with_running
 from retailflow.operators.totals import line_sums
 from retailflow.sources.scratch import materialize
-from retailflow.sources.tables import read_table, read_tables
+from retailflow.sources.tables import Source, read_table, read_tables
 
 
-def daily_stock_balance(spark: SparkSession, folder: str) -> DataFrame:
+def daily_stock_balance(spark: SparkSession, source: Source) -> DataFrame:
     """Each book's units in, units out and closing stock on every day on which it was traded.
 
     `books.stock` is taken as the opening stock before all lines, as it is in a first load.
     """
     books, purchases, purchase_lines, orders, order_lines = read_tables(
-        spark, folder, "books", "purchases", "purchase_lines", "sales_orders", "order_lines"
+        spark, source, "books", "purchases", "purchase_lines", "sales_orders", "order_lines"
     )
     bought = purchase_lines.join(purchases, "purchase_id").selectExpr(
         "book_id", "purchase_date AS stock_date", "quantity AS units_in", "0 AS units_out"
@@ -42,12 +42,12 @@ def daily_stock_balance(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ledger_running_stock(
-    spark: SparkSession, folder: str, store_folder: str | None = None
+    spark: SparkSession, source: Source, store_folder: str | None = None
 ) -> DataFrame:
     """Each book's stock after every change that moves it; `oversold` marks each fall below zero."""
-    books = read_table(spark, store_folder or folder, "books")
+    books = read_table(spark, store_folder or source, "books")
     moves = (
-        sound_changes(read_table(spark, folder, "line_changes"))
+        sound_changes(read_table(spark, source, "line_changes"))
         .select("seq", "book_id", "changed_at", stock_change().alias("stock_change"))
         .where("stock_change <> 0")
     )
@@ -61,13 +61,13 @@ def ledger_running_stock(
     )
 
 
-def book_margin(spark: SparkSession, folder: str) -> DataFrame:
+def book_margin(spark: SparkSession, source: Source) -> DataFrame:
     """Each book's revenue against its units sold at their average purchase cost.
 
     A book with no units bought has no average cost, and so a null `cost_of_sales` and `margin`.
     """
     books, order_lines, purchase_lines = read_tables(
-        spark, folder, "books", "order_lines", "purchase_lines"
+        spark, source, "books", "order_lines", "purchase_lines"
     )
     sold = line_sums(order_lines, "book_id").alias("sold")
     bought = line_sums(purchase_lines, "book_id").alias("bought")

@@ -27,6 +27,7 @@ from retailflow.operators.requests import (
     UNKNOWN,
     UNKNOWN_BOOK,
     is_accepted,
+    judge_deletes_in_order,
     lacks_argument,
     of_kind,
 )
@@ -83,7 +84,7 @@ def delete_orders_cascade(
 def delete_publishers_set_null(
     spark: SparkSession, folder: str, store_folder: str | None = None
 ) -> DataFrame:
-    """Delete the requested publishers, and return every book with its publisher before and after."""
+    """Delete the requested publishers, and return each book's publisher before and after."""
     targets = {DELETE_PUBLISHER: "publishers"}
     before, verdicts = _delete_on_request(spark, folder, store_folder, targets)
     deleted = _deleted(verdicts["publishers"])
@@ -191,15 +192,14 @@ def _delete_on_request(
     judged = [judge_deletes(store, name, ids) for name, ids in asked.items()]
     verdicts = dict(zip(asked, materialize_all(*judged)))
 
-    outcome = F.when(lacks_argument(*targets), MISSING_VALUE)
-    outcome = outcome.when(F.col("outcome") == DELETED, ACCEPTED).otherwise(F.col("outcome"))
-    answered = stack(
-        lookup(asked[name], verdicts[name], SHOP_TABLES[name].id_column) for name in asked
-    ).withColumn("outcome", outcome)
-    writes = batch.journal_writes(answered)
-    for name, verdict in verdicts.items():
-        writes += delete_writes(store, name, _deleted(verdict))
-    store.publish(writes)
+    answers, writes = [], []
+    for kind, name in targets.items():
+        key = SHOP_TABLES[name].id_column
+        facts = verdicts[name].withColumn("known", F.col("outcome") != UNKNOWN)
+        answered = judge_deletes_in_order(lookup(asked[name], facts, key), key, "child_count = 0")
+        answers.append(answered.withColumn("kind", F.lit(kind)))
+        writes += delete_writes(store, name, _deleted(verdicts[name]))
+    store.publish(writes + batch.journal_writes(stack(answers)))
     return store, verdicts
 
 

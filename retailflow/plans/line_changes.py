@@ -82,7 +82,7 @@ def apply_changes(
 
     Every sound change moves stock, however late it is. A line, though, follows only its change
     with the highest `seq`, so a late change neither overwrites a newer one nor revives the line.
-    Without `track_stock` only lines and totals are kept, for a shop that counts its stock elsewhere.
+    Without `track_stock` only lines and totals are kept, for a shop that counts stock elsewhere.
     """
     journal = journal_since(store, "handled_changes", feed)
     fresh = materialize(unhandled(feed, journal).withColumn("sound", is_sound()))
@@ -166,7 +166,7 @@ def merge_line_changes(
 ) -> DataFrame:
     """Write both line tables as the feed leaves them, and return all their lines.
 
-    `last_seq` is the change that decided a line, null if none did. Totals and stock are not touched.
+    `last_seq` is the change that decided a line, if any did. Totals and stock are not touched.
     """
     deciding = materialize(deciding_changes(read_table(spark, folder, FEED).where(is_sound())))
     merged = {

@@ -50,7 +50,7 @@ def update_order_lines(
 def delete_order_lines(
     spark: SparkSession, folder: str, store_folder: str | None = None
 ) -> DataFrame:
-    """Remove the first or last remaining line of each requested order, returning its units to stock.
+    """Remove the first or last line of each requested order, returning its units to stock.
 
     Returns the removed lines, with what is left of the order after each.
     """

@@ -1,6 +1,6 @@
 """The questions the order desk asks about incoming requests, answered for a whole feed at once.
 
-Each function reads the `shop_requests` of `folder`, and the shop from `store_folder` if that is
+Each function reads the `shop_requests` of `source`, and the shop from `store_folder` if that is
 another place. Requests are only looked at here: none is checked or applied.
 """
 
@@ -25,40 +25,40 @@ from retailflow.operators.requests import (
 )
 from retailflow.operators.totals import paid_per_order, spend_per_customer
 from retailflow.schema import ORDER_STATUSES, PAYMENT_METHODS
-from retailflow.sources.tables import read_table, read_tables
+from retailflow.sources.tables import Source, read_table, read_tables
 
 
 def customer_total_lookup(
-    spark: SparkSession, folder: str, store_folder: str | None = None
+    spark: SparkSession, source: Source, store_folder: str | None = None
 ) -> DataFrame:
     """For each incoming order, what its customer has spent so far: 0.00 if nothing or unknown."""
-    feed = read_table(spark, folder, "shop_requests").where(of_kind(CREATE_ORDER))
+    feed = read_table(spark, source, "shop_requests").where(of_kind(CREATE_ORDER))
     asked = without_copies(feed.select("seq", "customer_id"))
-    spent = spend_per_customer(read_table(spark, store_folder or folder, "sales_orders"))
+    spent = spend_per_customer(read_table(spark, store_folder or source, "sales_orders"))
     return lookup(asked, spent, "customer_id").select(
         "seq", "customer_id", money_or_zero("total_spent").alias("total_spent")
     )
 
 
 def book_stock_lookup(
-    spark: SparkSession, folder: str, store_folder: str | None = None
+    spark: SparkSession, source: Source, store_folder: str | None = None
 ) -> DataFrame:
     """For each incoming order or line, the stock of the book it asks for: 0 if that is unknown."""
-    feed = read_table(spark, folder, "shop_requests").where(of_kind(*SELLING_KINDS))
+    feed = read_table(spark, source, "shop_requests").where(of_kind(*SELLING_KINDS))
     asked = without_copies(feed.select("seq", "book_id"))
-    books = read_table(spark, store_folder or folder, "books")
+    books = read_table(spark, store_folder or source, "books")
     return lookup(asked, books, "book_id").select("seq", "book_id", or_zero("stock").alias("stock"))
 
 
 def order_balance_lookup(
-    spark: SparkSession, folder: str, store_folder: str | None = None
+    spark: SparkSession, source: Source, store_folder: str | None = None
 ) -> DataFrame:
     """What has been paid and what is open on every order that a request names.
 
     An unknown order has a null `balance`; `balance_from_zero` takes its total as 0 instead.
     """
-    requests = read_table(spark, folder, "shop_requests")
-    orders, payments = read_tables(spark, store_folder or folder, "sales_orders", "payments")
+    requests = read_table(spark, source, "shop_requests")
+    orders, payments = read_tables(spark, store_folder or source, "sales_orders", "payments")
     named = requests.select("order_id").dropna().distinct()
     return (
         named.join(paid_per_order(payments), "order_id", "left")
@@ -75,15 +75,15 @@ def order_balance_lookup(
 
 def recent_customer_orders(
     spark: SparkSession,
-    folder: str,
+    source: Source,
     store_folder: str | None = None,
     as_of: date = CLOSING_DAY,
     days: int = 30,
 ) -> DataFrame:
     """The orders from `days` before `as_of` onwards of the customers who are ordering again."""
-    requests = read_table(spark, folder, "shop_requests")
+    requests = read_table(spark, source, "shop_requests")
     ordering = requests.where(of_kind(CREATE_ORDER)).select("customer_id").distinct()
-    orders = read_table(spark, store_folder or folder, "sales_orders")
+    orders = read_table(spark, store_folder or source, "sales_orders")
     recent = orders.where(F.col("order_date") >= as_of - timedelta(days))
     return lookup(recent, ordering, "customer_id", "left_semi").select(
         "order_id", "customer_id", "order_date"
@@ -91,21 +91,21 @@ def recent_customer_orders(
 
 
 def order_lines_for_books(
-    spark: SparkSession, folder: str, store_folder: str | None = None
+    spark: SparkSession, source: Source, store_folder: str | None = None
 ) -> DataFrame:
     """The lines that an order already has for the books that are being added to it."""
     pair = ["order_id", "book_id"]
-    wanted = read_table(spark, folder, "shop_requests").where(of_kind(ADD_LINE)).select(pair)
-    lines = read_table(spark, store_folder or folder, "order_lines")
+    wanted = read_table(spark, source, "shop_requests").where(of_kind(ADD_LINE)).select(pair)
+    lines = read_table(spark, store_folder or source, "order_lines")
     return lookup(lines, wanted.distinct(), pair, "left_semi").select("line_id", *pair)
 
 
-def unlisted_request_values(spark: SparkSession, folder: str) -> DataFrame:
-    """The payment methods and order statuses that requests use although the shop does not list them.
+def unlisted_request_values(spark: SparkSession, source: Source) -> DataFrame:
+    """The payment methods and order statuses that requests use but the shop does not list.
 
     Each spelling is counted by itself, which points at the client that sends it.
     """
-    feed = read_table(spark, folder, "shop_requests")
+    feed = read_table(spark, source, "shop_requests")
     lists = [
         (of_kind(*PAYING_KINDS), "method", PAYMENT_METHODS),
         (of_kind(SET_STATUS), "status", ORDER_STATUSES),
@@ -127,12 +127,12 @@ def unlisted_request_values(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def first_book_in_stock(spark: SparkSession, folder: str, min_stock: int = 5) -> DataFrame:
+def first_book_in_stock(spark: SparkSession, source: Source, min_stock: int = 5) -> DataFrame:
     """One row with the first book that has enough stock and the first customer, for a trial order.
 
     Either is null if there is none.
     """
-    books, customers = read_tables(spark, folder, "books", "customers")
+    books, customers = read_tables(spark, source, "books", "customers")
     in_stock = books.where(F.col("stock") >= min_stock).select("book_id", "stock")
     return stack([in_stock, customers.select("customer_id")]).agg(
         F.min("book_id").alias("book_id"),

@@ -67,7 +67,8 @@ def rejected_order_requests(
 ) -> DataFrame:
     """The order requests that the desk would refuse, each with its reason. Nothing is applied."""
     batch = RequestBatch.open(spark, folder, store_folder, *ORDER_KINDS)
-    screened = materialize(screen(batch).select("seq", "kind", "outcome", "order_id", "creating_seq"))
+    needed = ["seq", "kind", "outcome", "order_id", "creating_seq"]
+    screened = materialize(screen(batch).select(needed))
     creations = stack([screened.where(of_kind(CREATE_ORDER)), _earlier_creations(batch.store)])
     refused = follow_creations(screened, creations).where(~is_accepted())
     return refused.select("seq", "kind", F.col("outcome").alias("reason"))
@@ -245,9 +246,8 @@ def order_write(store: Store, booked: DataFrame) -> Merge:
         stack([changed, created])
         .join(totals, "order_id", "left")
         .join(_new_statuses(store, booked), "order_id", "left")
-        .withColumns(
-            {"total": F.coalesce("new_total", "total"), "status": F.coalesce("new_status", "status")}
-        )
+        .withColumn("total", F.coalesce("new_total", "total"))
+        .withColumn("status", F.coalesce("new_status", "status"))
     )
     return Merge("sales_orders", orders)
 

@@ -17,16 +17,19 @@ from retailflow.functions.text import verdict
 from retailflow.operators.changes import as_inserts, movements, with_moved_stock
 from retailflow.operators.figures import row_figures, tally
 from retailflow.operators.joins import stack
-from retailflow.operators.references import broken_references
+from retailflow.operators.references import checked_references, with_broken_reference
 from retailflow.operators.totals import with_derived_totals
-from retailflow.schema import SIDES, STOCK_IN, TABLES, TRADE_TABLES
+from retailflow.schema import SHOP_TABLES, SIDES, STOCK_IN, TABLES, TRADE_TABLES, Table
 from retailflow.session import side_by_side
-from retailflow.sources.scratch import materialize, scratch_path
+from retailflow.sources.scratch import materialize, materialize_all, scratch_path
 from retailflow.sources.store import Replace, Store
-from retailflow.sources.tables import read_shop_tables, read_table, read_tables
-
-# Rejection passes down to children, so tables are checked after the ones they refer to.
-_CHECK_ORDER = (("books", "sales_orders"), ("order_lines", "payments", "purchase_lines"))
+from retailflow.sources.tables import (
+    read_shop_tables,
+    read_table,
+    read_tables,
+    snapshot,
+    table_names,
+)
 
 _CONTROL_SUMS = {
     "books": "stock",
@@ -50,10 +53,12 @@ def build_store(
 ) -> DataFrame:
     """Create the store from raw rows, replacing all of an earlier build, and count what it holds.
 
-    A row whose reference names no accepted row goes to `rejected_rows`. Totals are derived from the
+    The nine trade tables are needed; authors and the back office are taken if they are there. A row
+    whose reference names no accepted row goes to `rejected_rows`. Totals are derived from the
     accepted lines, and each line moves the opening stock and is logged in the ledger.
     """
-    raw = dict(zip(TRADE_TABLES, read_tables(spark, folder, *TRADE_TABLES)))
+    given = {*TRADE_TABLES, *table_names(spark, folder)} - {"stock_movements"}
+    raw = snapshot(spark, folder, *(name for name in SHOP_TABLES if name in given))
     tables, rejected = _enforce_references(raw)
     for side in SIDES:
         headers, lines = tables[side.headers], tables[side.lines]
@@ -77,20 +82,34 @@ def build_store(
 
 
 def _enforce_references(raw: dict[str, DataFrame]) -> tuple[dict[str, DataFrame], DataFrame]:
-    """The accepted rows per table, and the rejected ones. Only ids are shuffled to find those."""
+    """The accepted rows per table, and the rejected ones. Only keys are shuffled to find those.
+
+    A table is checked once its parents have been, so that rejection passes down to children.
+    """
+    waiting = [TABLES[name] for name in raw if checked_references(TABLES[name], raw)]
     accepted, rejected = dict(raw), []
-    for names in _CHECK_ORDER:
-        broken = broken_references({name: raw[name] for name in names}, accepted)
-        broken = materialize(
-            broken.groupBy("table_name", "row_id").agg(F.min("column_name").alias("column_name"))
-        )
-        for name in names:
-            key = TABLES[name].id_column
-            ids = broken.where(F.col("table_name") == name).withColumn(key, F.col("row_id"))
-            accepted[name] = raw[name].join(ids, key, "left_anti")
-            content = F.to_json(F.struct(raw[name].columns)).alias("content")
-            rejected.append(raw[name].join(ids, key).select(*broken.columns, content))
-    return accepted, stack(rejected).withColumn("rule", F.lit("reference"))
+
+    def broken_keys(table: Table) -> DataFrame:
+        checked = with_broken_reference(raw[table.name], table, accepted)
+        return checked.where("broken_reference IS NOT NULL").select(*table.key, "broken_reference")
+
+    while waiting:
+        unchecked = {table.name for table in waiting}
+        ready = [t for t in waiting if not any(f.parent in unchecked for f in t.references)]
+        for table, keys in zip(ready, materialize_all(*map(broken_keys, ready))):
+            waiting.remove(table)
+            accepted[table.name] = raw[table.name].join(keys, table.key, "left_anti")
+            orphans = raw[table.name].join(keys, table.key)
+            rejected.append(
+                orphans.selectExpr(
+                    f"'{table.name}' AS table_name",
+                    f"{table.id_column} AS row_id",
+                    "'reference' AS rule",
+                    "broken_reference AS column_name",
+                    f"to_json(struct({', '.join(table.columns)})) AS content",
+                )
+            )
+    return accepted, stack(rejected)
 
 
 def repair_order_totals(
@@ -116,7 +135,7 @@ def purchase_totals(spark: SparkSession, folder: str, out_folder: str | None = N
 def export_tables(spark: SparkSession, folder: str, export_folder: str | None = None) -> DataFrame:
     """Copy the shop tables to a new plain folder that any Parquet reader can use, and verify it.
 
-    Returns the rows of each table before and after. `verdict` also compares a checksum of all values.
+    Returns each table's row counts. Its `verdict` also compares a checksum of all values.
     """
     export_folder = export_folder or scratch_path(spark, "export")
     tables = read_shop_tables(spark, folder)
@@ -176,7 +195,7 @@ def write_dated_layout(
 
 
 def read_dated(spark: SparkSession, folder: str, name: str, first: date, last: date) -> DataFrame:
-    """The "sales_orders" or "payments" of a date range from a dated layout, skipping other years."""
+    """The "sales_orders" or "payments" of a date range in a dated layout, from its years only."""
     day = _DATED_TABLES[name][0]
     in_range = F.col("data_year").between(first.year, last.year) & F.col(day).between(first, last)
     return read_table(spark, folder, f"dated_{name}").where(in_range).drop("data_year")

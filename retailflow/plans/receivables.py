@@ -14,17 +14,17 @@ from retailflow.functions.text import full_name
 from retailflow.operators.running import running_sum, with_running
 from retailflow.operators.totals import paid_per_order
 from retailflow.sources.scratch import materialize
-from retailflow.sources.tables import read_table, read_tables
+from retailflow.sources.tables import Source, read_table, read_tables
 
 
-def paid_by_order(spark: SparkSession, folder: str) -> DataFrame:
+def paid_by_order(spark: SparkSession, source: Source) -> DataFrame:
     """The sum received for each order id that has payments, whether or not the order exists."""
-    return paid_per_order(read_table(spark, folder, "payments")).select("order_id", "paid")
+    return paid_per_order(read_table(spark, source, "payments")).select("order_id", "paid")
 
 
-def payments_by_order_and_month(spark: SparkSession, folder: str) -> DataFrame:
+def payments_by_order_and_month(spark: SparkSession, source: Source) -> DataFrame:
     """Payments per order and month, with the balance at the month's end: null without the order."""
-    payments, orders = read_tables(spark, folder, "payments", "sales_orders")
+    payments, orders = read_tables(spark, source, "payments", "sales_orders")
     monthly = payments.groupBy("order_id", month_start("payment_date").alias("month")).agg(
         F.count("*").alias("payment_count"), money_sum("amount").alias("paid")
     )
@@ -44,12 +44,12 @@ def payments_by_order_and_month(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def customer_statement(spark: SparkSession, folder: str) -> DataFrame:
+def customer_statement(spark: SparkSession, source: Source) -> DataFrame:
     """Each customer's orders and payments with the balance after each.
 
     Orders add to the balance and payments take from it. Within a day, orders come first.
     """
-    orders, payments = read_tables(spark, folder, "sales_orders", "payments")
+    orders, payments = read_tables(spark, source, "sales_orders", "payments")
     charges = orders.selectExpr(
         "customer_id",
         "false AS is_payment",
@@ -82,13 +82,13 @@ def customer_statement(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def receivables_aging(spark: SparkSession, folder: str, as_of: date = CLOSING_DAY) -> DataFrame:
+def receivables_aging(spark: SparkSession, source: Source, as_of: date = CLOSING_DAY) -> DataFrame:
     """What each customer owed on `as_of`, split by the age of the orders in days.
 
     An overpaid order does not offset an open one.
     """
     customers, orders, payments = read_tables(
-        spark, folder, "customers", "sales_orders", "payments"
+        spark, source, "customers", "sales_orders", "payments"
     )
     open_orders = (
         orders.where(F.col("order_date") <= as_of)

@@ -97,7 +97,10 @@ def _settle_payments(store: Store, paying: DataFrame, changes: DataFrame) -> Dat
     """
     asking = paying.where(is_accepted() & of_kind(PAY_REMAINDER)).select("seq", "order_id")
     moves = changes.select("seq", F.col("header_id").alias("order_id"), value_change().alias("by"))
-    so_far = {"changes": running_count(F.col("by").isNotNull()), "changed": running_sum(F.col("by"))}
+    so_far = {
+        "changes": running_count(F.col("by").isNotNull()),
+        "changed": running_sum(F.col("by")),
+    }
     asked = with_running(stack([asking, moves]), ["order_id"], ["seq"], so_far).where("by IS NULL")
     orders, lines = store.read("sales_orders"), store.read("order_lines")
     totals = lookup(asked, refreshed_totals(orders, lines, asking, "order_id"), "order_id", "inner")

@@ -1,4 +1,4 @@
-"""Sales and stock reports. Each reads a store or a plain folder of Parquet tables.
+"""Sales and stock reports.
 
 No report filters on status or sign: pending orders, returns and zero lines all count. Reports on
 orders read the stored totals; `retailflow.plans.audits` shows where those are out of date.
@@ -14,19 +14,19 @@ from retailflow.functions.money import money_or_zero, money_sum, or_zero, subtot
 from retailflow.functions.text import full_name, text_key
 from retailflow.operators.joins import lookup, stack
 from retailflow.operators.totals import line_sums, spend_per_customer
-from retailflow.sources.tables import read_table, read_tables
+from retailflow.sources.tables import Source, read_table, read_tables
 
 
-def sales_by_customer(spark: SparkSession, folder: str) -> DataFrame:
+def sales_by_customer(spark: SparkSession, source: Source) -> DataFrame:
     """How many orders each customer placed and what they spent: 0 and 0.00 without orders."""
-    return sales_by_customer_raw(spark, folder).select(
+    return sales_by_customer_raw(spark, source).select(
         "customer_id", "customer", "order_count", money_or_zero("total").alias("total_spent")
     )
 
 
-def sales_by_customer_raw(spark: SparkSession, folder: str) -> DataFrame:
+def sales_by_customer_raw(spark: SparkSession, source: Source) -> DataFrame:
     """Spending per customer, with a null `total` that tells "never ordered" from "spent 0.00"."""
-    customers, orders = read_tables(spark, folder, "customers", "sales_orders")
+    customers, orders = read_tables(spark, source, "customers", "sales_orders")
     return customers.join(spend_per_customer(orders), "customer_id", "left").select(
         "customer_id",
         full_name().alias("customer"),
@@ -35,9 +35,9 @@ def sales_by_customer_raw(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def book_stock(spark: SparkSession, folder: str) -> DataFrame:
+def book_stock(spark: SparkSession, source: Source) -> DataFrame:
     """Every book with its price and stock, and its publisher and category where it has them."""
-    books, publishers, categories = read_tables(spark, folder, "books", "publishers", "categories")
+    books, publishers, categories = read_tables(spark, source, "books", "publishers", "categories")
     return (
         books.join(publishers.withColumnRenamed("name", "publisher"), "publisher_id", "left")
         .join(categories.withColumnRenamed("name", "category"), "category_id", "left")
@@ -45,18 +45,18 @@ def book_stock(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def book_stock_published(spark: SparkSession, folder: str) -> DataFrame:
+def book_stock_published(spark: SparkSession, source: Source) -> DataFrame:
     """The stock of the books whose publisher exists."""
-    books, publishers = read_tables(spark, folder, "books", "publishers")
+    books, publishers = read_tables(spark, source, "books", "publishers")
     return books.join(publishers, "publisher_id").select(
         "book_id", "title", "stock", F.col("name").alias("publisher")
     )
 
 
-def order_details(spark: SparkSession, folder: str) -> DataFrame:
+def order_details(spark: SparkSession, source: Source) -> DataFrame:
     """Every order line whose order, customer and book exist, shown with them and its subtotal."""
     orders, customers, lines, books = read_tables(
-        spark, folder, "sales_orders", "customers", "order_lines", "books"
+        spark, source, "sales_orders", "customers", "order_lines", "books"
     )
     # Customers are joined to the orders, which are fewer than the lines.
     placed = orders.join(customers, "customer_id")
@@ -80,9 +80,9 @@ def order_details(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def order_line_listing(spark: SparkSession, folder: str) -> DataFrame:
+def order_line_listing(spark: SparkSession, source: Source) -> DataFrame:
     """All lines of existing books with title and subtotal, sorted by order."""
-    lines, books = read_tables(spark, folder, "order_lines", "books")
+    lines, books = read_tables(spark, source, "order_lines", "books")
     # Sorting by line too lets a very large order span several partitions.
     return (
         lines.join(books, "book_id")
@@ -100,9 +100,9 @@ def sales_per_month(orders: DataFrame) -> DataFrame:
     )
 
 
-def monthly_sales(spark: SparkSession, folder: str) -> DataFrame:
+def monthly_sales(spark: SparkSession, source: Source) -> DataFrame:
     """The orders and sales of each month that has orders, oldest first."""
-    return sales_per_month(read_table(spark, folder, "sales_orders")).orderBy("period")
+    return sales_per_month(read_table(spark, source, "sales_orders")).orderBy("period")
 
 
 def _sold_books(lines: DataFrame, books: DataFrame) -> DataFrame:
@@ -110,9 +110,9 @@ def _sold_books(lines: DataFrame, books: DataFrame) -> DataFrame:
     return sold.join(books, "book_id")
 
 
-def top_books(spark: SparkSession, folder: str, count: int = 5) -> DataFrame:
+def top_books(spark: SparkSession, source: Source, count: int = 5) -> DataFrame:
     """The best-selling books by units, best first. Ties go to the lower id."""
-    lines, books = read_tables(spark, folder, "order_lines", "books")
+    lines, books = read_tables(spark, source, "order_lines", "books")
     return (
         _sold_books(lines, books)
         .select("book_id", "title", "units_sold")
@@ -121,9 +121,9 @@ def top_books(spark: SparkSession, folder: str, count: int = 5) -> DataFrame:
     )
 
 
-def top_books_by_category(spark: SparkSession, folder: str, count: int = 5) -> DataFrame:
+def top_books_by_category(spark: SparkSession, source: Source, count: int = 5) -> DataFrame:
     """The best-selling books of every category, with their `place`. Ties go to the lower id."""
-    lines, books, categories = read_tables(spark, folder, "order_lines", "books", "categories")
+    lines, books, categories = read_tables(spark, source, "order_lines", "books", "categories")
     ranking = Window.partitionBy("category_id").orderBy(F.desc("units_sold"), "book_id")
     # Spark applies a limit on a row number before the shuffle, so no category is gathered whole.
     return (
@@ -135,12 +135,12 @@ def top_books_by_category(spark: SparkSession, folder: str, count: int = 5) -> D
     )
 
 
-def sales_by_publisher(spark: SparkSession, folder: str) -> DataFrame:
+def sales_by_publisher(spark: SparkSession, source: Source) -> DataFrame:
     """Publishers by the sales of their books, best first.
 
     Publishers whose names are the same text share a row, under the spelling of the lowest id.
     """
-    lines, books, publishers = read_tables(spark, folder, "order_lines", "books", "publishers")
+    lines, books, publishers = read_tables(spark, source, "order_lines", "books", "publishers")
     return (
         _sold_books(lines, books)
         .groupBy("publisher_id")
@@ -156,13 +156,13 @@ def sales_by_publisher(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def sales_rollup(spark: SparkSession, folder: str) -> DataFrame:
+def sales_rollup(spark: SparkSession, source: Source) -> DataFrame:
     """Orders, units and sales by month, category and publisher, with subtotals and a grand total.
 
     `grain` names the finest column a row is grouped by, which tells a subtotal from the group of
     books that have no category or publisher.
     """
-    orders, lines, books = read_tables(spark, folder, "sales_orders", "order_lines", "books")
+    orders, lines, books = read_tables(spark, source, "sales_orders", "order_lines", "books")
     months = orders.select("order_id", month_start("order_date").alias("month"))
     levels = ["month", "category_id", "publisher_id"]
     grain = (
@@ -195,9 +195,9 @@ def sales_rollup(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def supplier_monthly_spend(spark: SparkSession, folder: str) -> DataFrame:
+def supplier_monthly_spend(spark: SparkSession, source: Source) -> DataFrame:
     """What was bought from each supplier in each month, by the lines and not the stored totals."""
-    purchases, lines = read_tables(spark, folder, "purchases", "purchase_lines")
+    purchases, lines = read_tables(spark, source, "purchases", "purchase_lines")
     group = ["supplier_id", "period"]
     dated = purchases.withColumn("period", month_label("purchase_date"))
     bought = (

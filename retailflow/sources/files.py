@@ -24,10 +24,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def is_file(spark: SparkSession, path: str) -> bool:
-    """Whether the path names a single file and not a folder."""
+def file_size(spark: SparkSession, path: str) -> int | None:
+    """The bytes in the file at the path, or None if it is a folder."""
     file_system, location = _locate(spark, path)
-    return file_system.isFile(location)
+    status = file_system.getFileStatus(location)
+    return status.getLen() if status.isFile() else None
 
 
 def url_path(spark: SparkSession, path: str) -> str:

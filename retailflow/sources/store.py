@@ -69,6 +69,11 @@ class Part:
     measured: bool = False
     last_id: int | None = None
 
+    @property
+    def seeded(self) -> bool:
+        """Own folders are listed relative to the store, those of a seed with their scheme."""
+        return ":/" in self.path
+
 
 @dataclass(frozen=True)
 class Store:
@@ -88,7 +93,7 @@ class Store:
         """The latest version in `folder`, or without a folder a throwaway store for a trial run.
 
         A store without any version starts from the shop tables in `seed`, a store or a plain
-        folder. They are read where they lie and are neither copied nor changed.
+        folder. They are read where they lie, so they must stay as they are until `compact`.
         """
         folder = str(folder or scratch_path(spark, "store"))
         version = _latest_version(spark, folder)
@@ -162,8 +167,8 @@ class Store:
         return published
 
     def compact(self) -> Store:
-        """Rewrite every table that lies in several folders as one. Rows and ids stay the same."""
-        names = [name for name, parts in self.tables.items() if len(parts) > 1]
+        """Make each table one folder of the store's own, free of the seed. No row changes."""
+        names = [name for name, parts in self.tables.items() if len(parts) > 1 or parts[0].seeded]
         staged = self.stage(Replace(name, self.read(name)) for name in names)
         for name, last_id in self.last_ids(*(set(names) & set(SHOP_TABLES))).items():
             (part,) = staged.tables[name]
@@ -192,8 +197,7 @@ class Store:
         }
 
     def _locate(self, part: Part) -> str:
-        """Own folders are listed relative to the store, those of a seed with their scheme."""
-        return part.path if ":/" in part.path else f"{self.folder}/{part.path}"
+        return part.path if part.seeded else f"{self.folder}/{part.path}"
 
     def _scan(self, table: Table, parts: Sequence[Part], extra: str = "") -> DataFrame:
         schema = table.store_schema + extra

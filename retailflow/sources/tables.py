@@ -1,41 +1,58 @@
-"""Reading tables, with their declared schemas, from a store or from a plain folder."""
+"""Reading tables by name, with their declared schemas."""
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 
-from retailflow.schema import SHOP_TABLES, TABLES
+from retailflow.schema import FEED_TABLES, SHOP_TABLES, TABLES
 from retailflow.sources import files
 from retailflow.sources.store import Store
 
+# Where tables come from: a store folder, a plain folder with one `<name>.parquet` per table, or
+# DataFrames by table name, which may have been read from anywhere.
+Source = str | Mapping[str, DataFrame]
 
-def read_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:
-    """The named tables: one version of a store, or the `<name>.parquet` of a plain folder."""
-    store = Store.open(spark, folder)
-    if store.version:
-        return [store.read(name) for name in names]
-    return [
-        spark.read.schema(TABLES[name].input_schema).parquet(f"{folder}/{name}.parquet")
-        for name in names
-    ]
+
+def read_tables(spark: SparkSession, source: Source, *names: str) -> list[DataFrame]:
+    """The named tables. Those of a store are all of one version; feeds are never part of one."""
+    if isinstance(source, Mapping):
+        return [source[name] for name in names]
+    store = Store.open(spark, source)
+
+    def read(name: str) -> DataFrame:
+        if store.version and name not in FEED_TABLES:
+            return store.read(name)
+        return spark.read.schema(TABLES[name].input_schema).parquet(f"{source}/{name}.parquet")
+
+    return [read(name) for name in names]
+
+
+def read_table(spark: SparkSession, source: Source, name: str) -> DataFrame:
+    """One table."""
+    return read_tables(spark, source, name)[0]
 
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """One table of a store or a plain folder."""
-    return read_tables(spark, folder, name)[0]
+def snapshot(spark: SparkSession, source: Source, *names: str) -> dict[str, DataFrame]:
+    """The named tables as a source of their own, so that several reports see the same version."""
+    return dict(zip(names, read_tables(spark, source, *names)))
 
 
-def read_shop_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
-    """All the shop tables that a store or a plain folder holds, by name."""
-    names = [name for name in table_names(spark, folder) if name in SHOP_TABLES]
+def read_shop_tables(spark: SparkSession, source: Source) -> dict[str, DataFrame]:
+    """A snapshot of all the shop tables that the source holds, parents before their children."""
+    held = table_names(spark, source)
+    names = [name for name in SHOP_TABLES if name in held]
     if not names:
-        raise FileNotFoundError(f"{folder} holds no shop tables")
-    return dict(zip(names, read_tables(spark, folder, *names)))
+        raise FileNotFoundError(f"{source} holds no shop tables")
+    return snapshot(spark, source, *names)
 
 
-def table_names(spark: SparkSession, folder: str) -> list[str]:
-    """The declared tables that a store or a plain folder holds."""
-    store = Store.open(spark, folder)
+def table_names(spark: SparkSession, source: Source) -> list[str]:
+    """The declared tables that the source holds."""
+    if isinstance(source, Mapping):
+        return list(source)
+    store = Store.open(spark, source)
     if store.version:
-        return store.tables
-    return [name for name in TABLES if files.exists(spark, f"{folder}/{name}.parquet")]
+        return list(store.tables)
+    return [name for name in TABLES if files.exists(spark, f"{source}/{name}.parquet")]

@@ -53,7 +53,7 @@ def stream_stock_ledger(
     store_folder: str | None = None,
     progress_folder: str | None = None,
 ) -> DataFrame:
-    """Append each line change's stock movement to the ledger exactly once, and return the ledger."""
+    """Append each change's stock movement to the ledger exactly once, and return the ledger."""
     from_feed = F.col("source") == FEED
 
     def append(store: Store, moved: DataFrame) -> Store:
@@ -99,7 +99,8 @@ def stream_order_requests(
         ]
         return store.publish(writes, order_id_boundary=boundary)
 
-    store = run.catch_up(run.read("shop_requests", "received_at").where(of_kind(*ORDER_KINDS)), take)
+    requests = run.read("shop_requests", "received_at").where(of_kind(*ORDER_KINDS))
+    store = run.catch_up(requests, take)
     served = (
         store.read("handled_requests")
         .where(is_accepted() & of_kind(*ORDER_KINDS))

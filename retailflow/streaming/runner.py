@@ -10,7 +10,8 @@ next run resumes there. Without `store_folder` it is a trial run on a throwaway
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,6 +24,27 @@ from retailflow.sources.store import Store
 # A backlog is worked off in at least this many batches, so a stop loses only part of the work.
 _BACKLOG_BATCHES = 3
 _MAX_FILES_PER_BATCH = 2_000
+_BYTES_PER_TASK = 32 * 2**20
+
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
+@contextmanager
+def state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Keep the state of streams started inside off the heap, unless the session says otherwise."""
+    unset = [name for name in _STATE_ON_DISK if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, _STATE_ON_DISK[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)
 
 
 class FeedRun:
@@ -44,8 +66,8 @@ class FeedRun:
     def read(self, name: str, arrival: str) -> DataFrame:
         """The table as a stream. If it is one file, it arrives in the order of `arrival`."""
         schema, path = TABLES[name].input_schema, f"{self.folder}/{name}.parquet"
-        if files.is_file(self.spark, path):
-            path = self._cut_into_files(self.spark.read.schema(schema).parquet(path), arrival)
+        if size := files.file_size(self.spark, path):
+            path = self._cut_into_files(self.spark.read.schema(schema).parquet(path), size, arrival)
         backlog = len(self.spark.read.schema(schema).parquet(path).inputFiles())
         per_batch = min(max(math.ceil(backlog / _BACKLOG_BATCHES), 1), _MAX_FILES_PER_BATCH)
         reader = self.spark.readStream.schema(schema).option("maxFilesPerTrigger", per_batch)
@@ -80,12 +102,12 @@ class FeedRun:
             query.stop()
         return self.store
 
-    def _cut_into_files(self, rows: DataFrame, arrival: str) -> str:
+    def _cut_into_files(self, rows: DataFrame, size: int, arrival: str) -> str:
         """Spark streams whole files, so a single one is cut up. A resumed run reuses the pieces."""
         note = f"{self._progress}/arrivals.txt"
         if not files.exists(self.spark, note):
             name = f"arrivals-{uuid4().hex}"
-            pieces = _BACKLOG_BATCHES * max(rows.rdd.getNumPartitions(), 1)
+            pieces = _BACKLOG_BATCHES * math.ceil(size / _BYTES_PER_TASK)
             rows.repartitionByRange(pieces, arrival).write.parquet(f"{self._progress}/{name}")
             files.create_text(self.spark, note, name)
         return f"{self._progress}/{files.read_text(self.spark, note)}"

@@ -1,7 +1,8 @@
 """Figures kept current by streaming aggregates. Folders work as in `retailflow.streaming.runner`.
 
 There is no watermark, because a row must count however late it is. Spark's state holds the sums,
-and every batch publishes absolute values, so a repeated batch writes the same rows again.
+in RocksDB where it grows with the data. Every batch publishes absolute values, so a repeated batch
+writes the same rows again.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from retailflow.operators.changes import is_sound, stock_change
 from retailflow.plans.reports import sales_per_month
 from retailflow.sources.scratch import materialize
 from retailflow.sources.store import Merge, Replace, Store
-from retailflow.streaming.runner import FeedRun
+from retailflow.streaming.runner import FeedRun, state_on_disk
 
 
 def stream_monthly_sales(
@@ -62,7 +63,8 @@ def stream_order_balances(
         )
         return store.publish([Merge("running_order_balances", balances)])
 
-    return run.catch_up(paid, publish, "update").read("running_order_balances")
+    with state_on_disk(spark):
+        return run.catch_up(paid, publish, "update").read("running_order_balances")
 
 
 def stream_stock_levels(
@@ -89,4 +91,5 @@ def stream_stock_levels(
     def publish(store: Store, changed: DataFrame) -> Store:
         return store.publish([Merge("running_stock_changes", changed)])
 
-    return run.catch_up(levels, publish, "update").read("running_stock_changes")
+    with state_on_disk(spark):
+        return run.catch_up(levels, publish, "update").read("running_stock_changes")

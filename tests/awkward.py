@@ -42,17 +42,26 @@ class _Dice(random.Random):
         return Decimal(self.choice([0, -1250, 1, 999, 1000, self.randint(1, 99_999)])) / 100
 
     def day(self) -> date:
-        return date(2025, 10, 5) - timedelta(self.choice([5, 35, 36, 65, 66, 95, 96, self.randint(0, 700)]))
+        age = self.choice([5, 35, 36, 65, 66, 95, 96, self.randint(0, 700)])
+        return date(2025, 10, 5) - timedelta(age)
 
     def spelling(self, text: str) -> str:
-        accented, decomposed = text.replace("a", "á"), text.replace("n", "ñ")
-        return self.choice([text, text, text, text.upper(), accented, decomposed, text + "  ", " " + text])
+        accented, decomposed = text.replace("a", "á"), text.replace("n", "n\u0303")
+        return self.choice(
+            [text, text, text, text.upper(), accented, decomposed, text + "  ", " " + text]
+        )
 
     def person(self) -> list[str | None]:
         phone = self.choice(["{}", "+({})", "n/a"]).format(self.randint(100, 160))
         address = self.choice([self.spelling(f"calle nueva {self.randint(1, 40)}"), "", "  "])
         email = self.spelling(f"ana{self.randint(1, 40)}@shop.example")
-        return [self.choice(["Ana", "ana", ""]), "Núñez", email, self.sometimes(phone, 0.4), self.sometimes(address, 0.4)]
+        return [
+            self.choice(["Ana", "ana", ""]),
+            "Núñez",
+            email,
+            self.sometimes(phone, 0.4),
+            self.sometimes(address, 0.4),
+        ]
 
     def with_copies(self, rows: list[dict]) -> list[dict]:
         """The feed as it arrives: out of order, and with some rows twice."""
@@ -68,13 +77,22 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
 
     def lines(name: str, count: int, headers: int, books: int) -> list[dict]:
         return [
-            row(name, key, dice.id_up_to(headers), dice.id_up_to(books), dice.quantity(), dice.amount())
+            row(
+                name,
+                key,
+                dice.id_up_to(headers),
+                dice.id_up_to(books),
+                dice.quantity(),
+                dice.amount(),
+            )
             for key in dice.stored_ids(count)
         ]
 
     def stored_book(key: int) -> dict:
         parents = [dice.sometimes(dice.id_up_to(8)), dice.sometimes(dice.id_up_to(4))]
-        return row("books", key, f"本 {key % 9}", None, dice.amount(), dice.randint(-2, 12), *parents)
+        return row(
+            "books", key, f"本 {key % 9}", None, dice.amount(), dice.randint(-2, 12), *parents
+        )
 
     def stored_order(key: int) -> dict:
         status = dice.choice(ORDER_STATUSES)
@@ -89,7 +107,9 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
             row("publishers", key, dice.spelling(f"luna {key % 4}")) for key in dice.stored_ids(8)
         ],
         "categories": [row("categories", key, f"Kind {key}") for key in dice.stored_ids(4)],
-        "customers": [row("customers", key, *dice.person(), NOW, None) for key in dice.stored_ids(40)],
+        "customers": [
+            row("customers", key, *dice.person(), NOW, None) for key in dice.stored_ids(40)
+        ],
         "books": [stored_book(key) for key in dice.stored_ids(40)],
         "sales_orders": [stored_order(key) for key in dice.stored_ids(60)],
         "order_lines": lines("order_lines", 260, 60, 30),
@@ -146,7 +166,7 @@ def _delivery(dice: _Dice) -> list[dict]:
     lines = []
     for target, fields in {**CSV_FIELDS, "Books": CSV_FIELDS["books"]}.items():
         for file_name in (f"{target}_b.csv", f"{target}_a.csv"):
-            header = "﻿" + ",".join(field.name for field in fields)
+            header = "\ufeff" + ",".join(field.name for field in fields)
             contents = [header, *(_record(dice, fields) for _ in range(25)), header, ""]
             for line_no, content in enumerate(contents, start=1):
                 ending = dice.choices(["\r", "", "\r\r"], [20, 8, 1])[0]
@@ -156,11 +176,12 @@ def _delivery(dice: _Dice) -> list[dict]:
 
 
 def _record(dice: _Dice, fields: list[Field]) -> str:
+    def quoted(text: str) -> str:
+        enclosed = dice.random() < 0.1 or set(text) & set(',"')
+        return '"' + text.replace('"', '""') + '"' if enclosed else text
+
     texts = [_field_text(dice, field) for field in fields]
-    texts = [
-        '"' + text.replace('"', '""') + '"' if dice.random() < 0.1 or set(text) & set(',"') else text
-        for text in texts
-    ]
+    texts = [quoted(text) for text in texts]
     damaged = [texts[:-1], texts[:-2], [*texts, ""], [*texts[:-1], 'a"b'], [*texts[:-1], '"a"b']]
     return ",".join(dice.choice(damaged) if dice.random() < 0.15 else texts)
 
@@ -168,7 +189,9 @@ def _record(dice: _Dice, fields: list[Field]) -> str:
 def _field_text(dice: _Dice, field: Field) -> str:
     if dice.random() < 0.08:
         limit = field.max_length or 1
-        odd = _BAD_TEXTS.get(field.type, ["𝒜" * limit, "x" * (limit + 1), 'a "b", c', "a\rb", "\\n"])
+        odd = _BAD_TEXTS.get(
+            field.type, ["𝒜" * limit, "x" * (limit + 1), 'a "b", c', "a\rb", "\\n"]
+        )
         return dice.choice([*odd, "", "\\N"])
     if field.listed:
         return dice.spelling(dice.choice(field.listed))

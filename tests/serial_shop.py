@@ -1,4 +1,4 @@
-"""The request log applied one request at a time, in the plainest way, to check the replay against."""
+"""The request log applied one request at a time, in the plainest way, to check jobs against."""
 
 from __future__ import annotations
 
@@ -28,7 +28,10 @@ def plain_text(text: str) -> str:
 class SerialShop:
     def __init__(self, tables: dict[str, list[dict]]):
         self.tables = {
-            name: {stored[TABLES[name].id_column]: stored for stored in copy.deepcopy(tables.get(name, []))}
+            name: {
+                stored[TABLES[name].id_column]: stored
+                for stored in copy.deepcopy(tables.get(name, []))
+            }
             for name in (*TRADE_TABLES, "stock_movements")
         }
         self.last_ids = {name: max(rows, default=0) for name, rows in self.tables.items()}
@@ -104,7 +107,9 @@ class SerialShop:
         self.needs(request, "person")
         person = request["person"]
         self.needs(person, "first_name", "last_name", "email")
-        require(all(len(person[name] or "") <= limit for name, limit in _LIMITS.items()), "too_long")
+        require(
+            all(len(person[name] or "") <= limit for name, limit in _LIMITS.items()), "too_long"
+        )
         customers = [found for _, found in sorted(self.tables["customers"].items())]
         email = plain_text(person["email"])
         return next((found for found in customers if plain_text(found["email"]) == email), None)
@@ -117,7 +122,9 @@ class SerialShop:
         self.needs(request, "customer_id", "order_date", "book_id", "quantity", "unit_price")
         self.stored("customers", request["customer_id"], "unknown_customer")
         require(request["book_id"] in self.tables["books"], "unknown_book")
-        order = self.insert("sales_orders", request["customer_id"], request["order_date"], "pendiente", 0)
+        order = self.insert(
+            "sales_orders", request["customer_id"], request["order_date"], "pendiente", 0
+        )
         self.created[request["seq"]] = order
         return self.add_line(request, order)
 

@@ -65,6 +65,8 @@ def test_two_huge_baskets_count_without_being_paired_up(spark):
     huge = spark.range(280_000).selectExpr("id % 2 AS order_id", "id div 2 AS book_id")
     singles = spark.range(140_000).selectExpr("id + 100 AS order_id", "id AS book_id")
     items = huge.union(singles).union(spark.sql("VALUES (2, 10), (2, 11)"))
-    books = items.groupBy("book_id").agg(F.count("*").alias("order_count"), F.lit(3).alias("needed"))
+    books = items.groupBy("book_id").agg(
+        F.count("*").alias("order_count"), F.lit(3).alias("needed")
+    )
     shared = baskets.shared_orders(items, books)
     assert sorted(map(tuple, shared.collect())) == [(10, 11, 0), (10, 11, 1), (10, 11, 2)]

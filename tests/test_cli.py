@@ -38,7 +38,10 @@ def test_a_store_is_changed_compacted_and_queried(spark, make_shop, store_folder
     main(["compact", store_folder])
     capsys.readouterr()
 
-    query = "SELECT customer, status, order_balance(order_id) FROM sales_by_customer NATURAL JOIN sales_orders"
+    query = """SELECT customer, status, order_balance(order_id)
+               FROM sales_by_customer NATURAL JOIN sales_orders"""
     main(["sql", store_folder, query])
     assert "|AnaLuz|enviado|5.00|" in capsys.readouterr().out.replace(" ", "")
-    assert rows_of(Store.open(spark, store_folder).read("publishers")) == [row("publishers", 1, "Luna")]
+    assert rows_of(Store.open(spark, store_folder).read("publishers")) == [
+        row("publishers", 1, "Luna")
+    ]

@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
-
 import pyarrow as pa
 import pytest
 
 from retailflow.definitions import defined_names, sql_definition
 from retailflow.jobs import JOBS
 from retailflow.operators.running import UNSLICED_ROWS_SETTING
+from tests.overlap import started_together
 from tests.shops import assert_same_rows, run_duckdb
 
 DEFINED_JOBS = [name for name in JOBS if name in defined_names()]
@@ -24,21 +23,14 @@ AWKWARD_SETTINGS = {
 
 @pytest.fixture(scope="module", params=["sample", "awkward", "empty"])
 def shop_results(request, spark, data_dir, awkward_shop, empty_shop):
-    """A shop and the pending results of the selected jobs, which are small enough to overlap."""
+    """A shop and the pending results of the selected jobs on it."""
     folders = {"sample": str(data_dir / "sf0.001"), "awkward": awkward_shop, "empty": empty_shop}
     folder, session = folders[request.param], spark.newSession()
     if request.param == "awkward":
         for setting, value in AWKWARD_SETTINGS.items():
             session.conf.set(setting, value)
-    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
-    names = [case["name"] for case in cases if case["shop_results"] == request.param]
-
-    def run(name: str) -> pa.Table:
-        return JOBS[name](session, folder).toArrow()
-
-    pool = ThreadPoolExecutor(4)
-    yield folder, {name: pool.submit(run, name) for name in names}
-    pool.shutdown(cancel_futures=True)
+    with started_together(request, lambda name: JOBS[name](session, folder).toArrow()) as results:
+        yield folder, results
 
 
 def types_of(table: pa.Table) -> list[tuple[str, str]]:

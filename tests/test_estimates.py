@@ -12,7 +12,8 @@ from tests.shops import rows_of, run_duckdb
 
 @pytest.fixture(params=["large", "awkward", "empty"])
 def folder(request, data_dir, awkward_shop, empty_shop) -> str:
-    return {"large": str(data_dir / "sf0.1"), "awkward": awkward_shop, "empty": empty_shop}[request.param]
+    shops = {"large": str(data_dir / "sf0.1"), "awkward": awkward_shop, "empty": empty_shop}
+    return shops[request.param]
 
 
 def test_best_sellers(spark, folder):
@@ -38,7 +39,9 @@ def test_buyers_by_publisher(spark, folder):
            FROM order_lines JOIN sales_orders USING (order_id) JOIN books USING (book_id)
            WHERE quantity > 0 AND publisher_id IS NOT NULL GROUP BY ALL ORDER BY ALL""",
     ).to_pylist()
-    result = estimates.approx_buyers_by_publisher(spark, folder).orderBy("publisher_id", "order_year")
+    result = estimates.approx_buyers_by_publisher(spark, folder).orderBy(
+        "publisher_id", "order_year"
+    )
 
     close = 0
     for found, true in zip(rows_of(result), exact, strict=True):

@@ -16,11 +16,13 @@ from tests.serial_shop import plain_text
 
 def evaluate(spark, expression, schema: str, rows: list) -> list:
     rows = [values if isinstance(values, tuple) else (values,) for values in rows]
-    return [result[0] for result in spark.createDataFrame(rows, schema).select(expression).collect()]
+    return [
+        result[0] for result in spark.createDataFrame(rows, schema).select(expression).collect()
+    ]
 
 
 def test_same_text_ignores_case_accents_and_trailing_spaces_only(spark):
-    same = [("Ñandú  ", "nandu"), ("ñ", "Ñ"), ("", " "), ("ΟΔΌΣ", "οδοσ"), ("İ", "i"), ("ệ", "E")]
+    same = [("Ñandú  ", "nandu"), ("n\u0303", "Ñ"), ("", " "), ("ΟΔΌΣ", "οδοσ"), ("İệ", "iE")]
     different = [(" a", "a"), ("a\t", "a"), ("a b", "ab"), ("a.b", "ab"), ("本", "木")]
     equal = evaluate(spark, text_key("a") == text_key("b"), "a string, b string", same + different)
     assert equal == [True] * len(same) + [False] * len(different)
@@ -35,24 +37,33 @@ def test_listed_values_take_their_listed_spelling(spark):
 
 
 def test_every_listed_value_is_its_own_text_key():
-    listed = {value for table in TABLES.values() for field in table.fields for value in field.listed}
+    listed = {
+        value for table in TABLES.values() for field in table.fields for value in field.listed
+    }
     assert all(plain_text(value) == value for value in listed)
 
 
 def test_a_name_with_a_missing_part_is_missing(spark):
-    names = evaluate(spark, full_name(), "first_name string, last_name string", [("", "Sol"), ("A", None)])
+    names = evaluate(
+        spark, full_name(), "first_name string, last_name string", [("", "Sol"), ("A", None)]
+    )
     assert names == [" Sol", None]
 
 
 def test_the_largest_line_has_an_exact_subtotal(spark):
     price = Decimal("99999999.99")
-    found = evaluate(spark, subtotal(), "quantity int, unit_price decimal(10,2)", [(-(2**31), price)])
+    found = evaluate(
+        spark, subtotal(), "quantity int, unit_price decimal(10,2)", [(-(2**31), price)]
+    )
     assert found == [-(2**31) * price]
 
 
 def test_money_rounds_half_away_from_zero(spark):
     amounts = [Decimal("0.125"), Decimal("-0.125")]
-    assert evaluate(spark, money(F.col("a")), "a decimal(9,3)", amounts) == [Decimal("0.13"), Decimal("-0.13")]
+    assert evaluate(spark, money(F.col("a")), "a decimal(9,3)", amounts) == [
+        Decimal("0.13"),
+        Decimal("-0.13"),
+    ]
 
 
 def test_prorating_rounds_only_once(spark):
@@ -73,5 +84,13 @@ def test_days_and_months_do_not_depend_on_the_session_zone(spark, settings):
     settings({"spark.sql.session.timeZone": "America/Los_Angeles"})
     instants = ["2025-10-01T00:00:00Z", "2025-09-30T23:59:59.999999Z", "1969-12-31T23:59:59.5Z"]
     day = utc_day(F.to_timestamp("at"))
-    assert evaluate(spark, day, "at string", instants) == [date(2025, 10, 1), date(2025, 9, 30), date(1969, 12, 31)]
-    assert evaluate(spark, month_label(day), "at string", instants) == ["2025-10", "2025-09", "1969-12"]
+    assert evaluate(spark, day, "at string", instants) == [
+        date(2025, 10, 1),
+        date(2025, 9, 30),
+        date(1969, 12, 31),
+    ]
+    assert evaluate(spark, month_label(day), "at string", instants) == [
+        "2025-10",
+        "2025-09",
+        "1969-12",
+    ]

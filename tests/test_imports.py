@@ -33,7 +33,9 @@ BOOK_RECORDS = {
 
 
 def test_each_record_is_loaded_or_rejected_by_its_first_fault(spark, make_shop):
-    records = judge_records(read_delivery(spark, make_shop(import_lines=delivery(books=BOOK_RECORDS))))
+    records = judge_records(
+        read_delivery(spark, make_shop(import_lines=delivery(books=BOOK_RECORDS)))
+    )
     found = {r["content"]: (r["rule"], r["column_name"]) for r in rows_of(records) if r["rule"]}
     for loaded in rows_of(loaded_rows(records, "books", "content")):
         content = loaded.pop("content")
@@ -53,7 +55,7 @@ def csv_folder(tmp_path) -> str:
     return write_files(
         tmp_path / "books" / "día 1+2",
         {
-            "customers.csv": "﻿header\r\n1,Inés,Peña,ines@shop.example\r\n",
+            "customers.csv": "\ufeffheader\r\n1,Inés,Peña,ines@shop.example\r\n",
             "books.csv": "header\n1,Uno,1963,15999.9,10\n4,Cuatro,1970,14000.0,8",
             "sales_orders_1.csv": "header\r\n1,1,2025-09-05,ENVIADO,123\r\n2,9,2025-09-05\r\n",
             "order_lines/a+b ñ.csv": "header\r\n1,1,1,1,15999.9\r\n\r\n2,1,4,dos,1\r\n",
@@ -82,10 +84,14 @@ def test_a_full_reload_from_files(spark, csv_folder, store_folder):
 
 def test_lines_are_numbered_across_the_blocks_of_large_files(spark, settings, tmp_path):
     settings({"spark.sql.files.maxPartitionBytes": 700, "spark.sql.files.openCostInBytes": 1})
-    texts = {name: [f"{name} {'x' * (n % 37)} {n}" for n in range(150)] for name in ("A.csv", "B.csv")}
+    texts = {
+        name: [f"{name} {'x' * (n % 37)} {n}" for n in range(150)] for name in ("A.csv", "B.csv")
+    }
     folder = write_files(tmp_path, {name: "\n".join(lines) + "\n" for name, lines in texts.items()})
 
-    lines = rows_of(read_csv_folder(spark, folder, {"A": "books", "B": "authors"}).orderBy("line_seq"))
+    lines = rows_of(
+        read_csv_folder(spark, folder, {"A": "books", "B": "authors"}).orderBy("line_seq")
+    )
     assert [found["content"] for found in lines] == texts["A.csv"] + texts["B.csv"]
     assert [found["line_no"] for found in lines] == [*range(1, 151)] * 2
     assert [found["table_name"] for found in lines] == ["books"] * 150 + ["authors"] * 150
@@ -93,7 +99,9 @@ def test_lines_are_numbered_across_the_blocks_of_large_files(spark, settings, tm
 
 def test_lines_laid_out_as_files_come_back_in_order(spark, awkward_shop, small_slices, tmp_path):
     def records(lines: list[dict]) -> list[tuple]:
-        kept = [found for found in lines if found["line_no"] != 1 and found["table_name"] in TARGETS]
+        kept = [
+            found for found in lines if found["line_no"] != 1 and found["table_name"] in TARGETS
+        ]
         kept.sort(key=lambda found: (found["table_name"], found["line_seq"]))
         return [(found["table_name"], found["content"]) for found in kept]
 
@@ -103,10 +111,14 @@ def test_lines_laid_out_as_files_come_back_in_order(spark, awkward_shop, small_s
     assert records(read_back) == records(read_shop(awkward_shop)["import_lines"])
 
 
-def test_the_back_office_load_enforces_references_and_hides_passwords(spark, make_shop, store_folder):
+def test_the_back_office_load_enforces_references_and_hides_passwords(
+    spark, make_shop, store_folder
+):
     lines = delivery(
         sales_orders=["1,1,2025-01-01"],
-        shipments=["1,1,Calle 1", "2,5,Calle 2,2025-01-03,enviado", "3,1,Calle 3,1000-01-01,ENVIADO "],
+        shipments=[
+            "1,1,Calle 1", "2,5,Calle 2,2025-01-03,enviado", "3,1,Calle 3,1000-01-01,ENVIADO "
+        ],
         app_users=["1,ana,made-up-1,Admin", "2,ÁNA,made-up-2,admin", "3,eva,made-up-3,root"],
     )
     imports.csv_load_back_office(spark, make_shop(import_lines=lines), store_folder)
@@ -127,9 +139,14 @@ def test_the_back_office_load_enforces_references_and_hides_passwords(spark, mak
 
 
 def test_a_load_keeps_the_tables_and_quarantine_of_other_targets(spark, make_shop, store_folder):
-    folder = make_shop(import_lines=delivery(books=["1,Uno", "x"], customers=["1,A,B,a@b.example", "y"]))
+    folder = make_shop(
+        import_lines=delivery(books=["1,Uno", "x"], customers=["1,A,B,a@b.example", "y"])
+    )
     for load in (imports.csv_load_books, imports.csv_load_customers, imports.csv_load_books):
         load(spark, folder, store_folder)
     store = Store.open(spark, store_folder)
     assert store.read("books").count() == store.read("customers").count() == 1
-    assert sorted(record["content"] for record in rows_of(store.read("rejected_records"))) == ["x", "y"]
+    assert sorted(record["content"] for record in rows_of(store.read("rejected_records"))) == [
+        "x",
+        "y",
+    ]

@@ -54,7 +54,13 @@ def test_given_keys_and_unique_texts_must_be_free(spark, store):
         insert_rows(store, "publishers", rows, NOW, strict=True)
 
     store, judged = insert_rows(store, "publishers", rows, NOW)
-    assert column_by(judged, "seq", "rule") == {1: "key", 2: "unique", 3: None, 4: "key", 5: "unique"}
+    assert column_by(judged, "seq", "rule") == {
+        1: "key",
+        2: "unique",
+        3: None,
+        4: "key",
+        5: "unique",
+    }
     assert column_by(store.read("publishers"), "publisher_id", "name") == {4: "Luna", 6: "Mar"}
 
 
@@ -64,7 +70,10 @@ def test_new_purchase_lines_refresh_the_total_and_bring_stock_in(spark, store):
     store, _ = insert_rows(store, "purchase_lines", rows, NOW)
     assert column_by(store.read("purchases"), "purchase_id", "total") == {1: 35}
     assert column_by(store.read("books"), "book_id", "stock") == {7: 6}
-    assert column_by(store.read("stock_movements"), "movement_id", "kind") == {1: "entrada", 2: "entrada"}
+    assert column_by(store.read("stock_movements"), "movement_id", "kind") == {
+        1: "entrada",
+        2: "entrada",
+    }
 
 
 def test_a_rejected_user_is_quarantined_without_the_password(spark, store):

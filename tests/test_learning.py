@@ -45,7 +45,8 @@ def purchases(folder: str) -> tuple[dict[int, list[int]], dict[int, list[int]]]:
                FROM order_lines JOIN sales_orders USING (order_id) JOIN books USING (book_id)
                WHERE quantity > 0 GROUP BY ALL ORDER BY ALL"""
     for found in run_duckdb(folder, query).to_pylist():
-        (earlier if found["first_day"] < CUTOFF else later)[found["customer_id"]].append(found["book_id"])
+        period = earlier if found["first_day"] < CUTOFF else later
+        period[found["customer_id"]].append(found["book_id"])
     return dict(earlier), dict(later)
 
 
@@ -108,7 +109,8 @@ def test_recommendations_are_the_best_of_all_books_by_earlier_orders(spark, awkw
 def test_the_forecast_beats_the_mean_week(spark, large_shop, logged):
     weekly = run_duckdb(
         large_shop,
-        """SELECT category_id, date_trunc('week', order_date)::DATE AS week, sum(quantity)::INT AS units
+        """SELECT category_id, date_trunc('week', order_date)::DATE AS week,
+                  sum(quantity)::INT AS units
            FROM order_lines JOIN sales_orders USING (order_id) JOIN books USING (book_id)
            WHERE category_id IS NOT NULL GROUP BY ALL""",
     ).to_pylist()
@@ -122,7 +124,9 @@ def test_the_forecast_beats_the_mean_week(spark, large_shop, logged):
 
     result = rows_of(forecast_category_demand(spark, large_shop))
     cells = [(category, start + timedelta(weeks=n)) for category in plain for n in range(13)]
-    actual = {(found["category_id"], found["week_start"]): found["actual_units"] for found in result}
+    actual = {
+        (found["category_id"], found["week_start"]): found["actual_units"] for found in result
+    }
     assert len(result) == len(cells) and actual == {cell: units.get(cell, 0) for cell in cells}
     error = sum(abs(found["forecast_units"] - found["actual_units"]) for found in result)
     plain_error = sum(abs(plain[category] - sold) for (category, _), sold in actual.items())
@@ -163,10 +167,15 @@ def test_late_orders_get_higher_risks(spark, large_shop, logged):
 
 def test_statuses_and_later_payments_do_not_move_the_risk(spark, awkward_shop, make_shop):
     def risks(folder: str) -> list[float]:
-        return [found["risk"] for found in rows_of(predict_late_payment(spark, folder).orderBy("order_id"))]
+        return [
+            found["risk"]
+            for found in rows_of(predict_late_payment(spark, folder).orderBy("order_id"))
+        ]
 
     tables = read_shop(awkward_shop)
-    tables["payments"] = [made for made in tables["payments"] if made["payment_date"] < date(2025, 6, 1)]
+    tables["payments"] = [
+        made for made in tables["payments"] if made["payment_date"] < date(2025, 6, 1)
+    ]
     tables["sales_orders"] = [made | {"status": "enviado"} for made in tables["sales_orders"]]
     whole = risks(awkward_shop)
     assert whole and whole == pytest.approx(risks(make_shop(**tables)))
@@ -196,5 +205,7 @@ def test_segments_are_tight_and_all_used(spark, data_dir, scale):
 
 def test_equal_customers_share_a_segment(spark, make_shop):
     keys = range(1, 8)
-    folder = make_shop(customers=map(customer, keys), sales_orders=[order(key, key, -key) for key in keys])
+    folder = make_shop(
+        customers=map(customer, keys), sales_orders=[order(key, key, -key) for key in keys]
+    )
     assert [found["segment"] for found in rows_of(segment_customers(spark, folder))] == [1] * 7

@@ -30,7 +30,9 @@ def assert_ledger_is_complete(ledger: list[dict], folder: str) -> None:
     expected = defined_rows(folder, "stock_movements")
     assert sorted(entry["movement_id"] for entry in ledger) == list(range(1, len(expected) + 1))
     shown = ("seq", "book_id", "kind", "quantity", "moved_at")
-    assert_same_rows(*([{name: entry[name] for name in shown} for entry in rows] for rows in (ledger, expected)))
+    assert_same_rows(
+        *([{name: entry[name] for name in shown} for entry in rows] for rows in (ledger, expected))
+    )
 
 
 def assert_feed_is_applied(spark, folder: str, store_folder: str) -> None:

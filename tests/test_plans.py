@@ -15,7 +15,9 @@ from retailflow.plans.bookkeeping import journal_since
 from retailflow.sources.store import Append, Store
 
 READ_ONLY_MODULES = ("reports", "receivables", "inventory", "lookups", "audits", "estimates")
-READ_ONLY_JOBS = [name for name, job in JOBS.items() if job.__module__.split(".")[-1] in READ_ONLY_MODULES]
+READ_ONLY_JOBS = [
+    name for name, job in JOBS.items() if job.__module__.split(".")[-1] in READ_ONLY_MODULES
+]
 
 
 @pytest.fixture
@@ -38,7 +40,8 @@ def test_scans_read_only_the_needed_columns_and_rows(spark, awkward_shop, plan_o
     monthly = plan_of(reports.monthly_sales(spark, awkward_shop))
     assert "ReadSchema: struct<order_date:date,total:decimal(12,2)>" in monthly
     best = plan_of(reports.top_books(spark, awkward_shop))
-    assert "ReadSchema: struct<book_id:bigint,quantity:int>" in best and "TakeOrderedAndProject" in best
+    assert "ReadSchema: struct<book_id:bigint,quantity:int>" in best
+    assert "TakeOrderedAndProject" in best
     recent = plan_of(lookups.recent_customer_orders(spark, awkward_shop))
     assert "GreaterThanOrEqual(order_date,2025-08-31)" in recent
 
@@ -65,9 +68,13 @@ def test_a_hot_key_is_split_even_between_two_aggregates(spark, settings, plan_of
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
         }
     )
-    rows = spark.range(0, 90_000, 1, 8).selectExpr("IF(id % 3 = 0, 0, id) AS key", "hash(id) AS value")
+    rows = spark.range(0, 90_000, 1, 8).selectExpr(
+        "IF(id % 3 = 0, 0, id) AS key", "hash(id) AS value"
+    )
     lowest = rows.groupBy("key").agg(F.min("value").alias("lowest"))
-    result = lookup(rows, lowest, "key").groupBy("key").agg(F.count_if(F.expr("value > lowest")).alias("n"))
+    result = lookup(rows, lowest, "key").groupBy("key").agg(
+        F.count_if(F.expr("value > lowest")).alias("n")
+    )
     hot = result.where("n > 0")
     assert [tuple(found) for found in hot.collect()] == [(0, 29_999)]
     assert "skew=true" in plan_of(hot, "simple")

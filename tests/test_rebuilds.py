@@ -41,14 +41,18 @@ def built(spark, tmp_path_factory) -> str:
         publishers=[row("publishers", i, f"Publisher {i}") for i in ids(15)],
         categories=[row("categories", i, f"Category {i}") for i in ids(12)],
         customers=[customer(i) for i in ids(100)],
-        books=[book(i, 20 + i % 30, publisher_id=i % 15 + 1, category_id=i % 12 + 1) for i in ids(120)],
+        books=[
+            book(i, 20 + i % 30, publisher_id=i % 15 + 1, category_id=i % 12 + 1) for i in ids(120)
+        ],
         purchases=[row("purchases", i, i % 15 + 1, DAY - timedelta(i), 0) for i in ids(40)],
         purchase_lines=[
             row("purchase_lines", i, i % 40 + 1, i % 120 + 1, i % 5 + 1, 7000 + 10 * (i % 120))
             for i in ids(120)
         ],
         sales_orders=[order(i, i + 1, day=DAY - timedelta(i % 45)) for i in ids(80)],
-        order_lines=[line(i, i % 80 + 1, i % 120 + 1, i % 3 + 1, 8000 + 15 * (i % 120)) for i in ids(200)],
+        order_lines=[
+            line(i, i % 80 + 1, i % 120 + 1, i % 3 + 1, 8000 + 15 * (i % 120)) for i in ids(200)
+        ],
         payments=[payment(i, i % 80 + 1, 4000 + 100 * (i % 50)) for i in ids(120)],
     )
     folder = str(tmp_path_factory.mktemp("built"))
@@ -67,7 +71,9 @@ def test_the_built_store_has_the_known_totals_stock_and_ledger(spark, built):
                   order_paid(2), order_balance(2)""",
     )
     assert tuple(figures.first()) == (3521410, 2736600, 4099, 21, 320, 11200, 39890)
-    assert {check["verdict"] for check in rows_of(audits.store_health_check(spark, built))} == {"PASS"}
+    assert {check["verdict"] for check in rows_of(audits.store_health_check(spark, built))} == {
+        "PASS"
+    }
     assert audits.check_foreign_keys(spark, built).isEmpty()
 
 
@@ -87,7 +93,13 @@ def test_ranked_reports_come_in_order(spark, built):
         ("2025-08", 45, 2028450),
         ("2025-09", 35, 1492960),
     ]
-    assert [found.book_id for found in reports.top_books(spark, built).collect()] == [3, 6, 9, 12, 15]
+    assert [found.book_id for found in reports.top_books(spark, built).collect()] == [
+        3,
+        6,
+        9,
+        12,
+        15,
+    ]
     assert [tuple(found) for found in reports.sales_by_publisher(spark, built).collect()[:2]] == [
         ("Publisher 7", 368175),
         ("Publisher 4", 366285),
@@ -104,16 +116,22 @@ def test_rejection_passes_down_to_children_and_is_quarantined(spark, make_shop,
         sales_orders=[order(1), order(2, customer_id=9)],
         order_lines=[line(1, 1, 1, 3), line(2, 1, 2), line(3, 2, 1)],
         payments=[payment(1, 2, 5)],
+        authors=[row("authors", 7, "Ana", "Luz")],
+        book_authors=[row("book_authors", 1, 7), row("book_authors", 1, 8)],
     )
     rebuilds.build_store(spark, folder, store_folder)
-    stored = stored_rows(spark, store_folder, "rejected_rows", "books", "sales_orders")
+    stored = stored_rows(
+        spark, store_folder, "rejected_rows", "books", "sales_orders", "book_authors"
+    )
     assert {(r["table_name"], r["row_id"], r["column_name"]) for r in stored["rejected_rows"]} == {
         ("books", 2, "publisher_id"),
         ("sales_orders", 2, "customer_id"),
         ("order_lines", 2, "book_id"),
         ("order_lines", 3, "order_id"),
         ("payments", 1, "order_id"),
+        ("book_authors", 1, "author_id"),
     }
+    assert stored["book_authors"] == [row("book_authors", 1, 7)]
     assert (stored["books"], stored["sales_orders"]) == ([book(1, stock=7)], [order(1, total=30)])
 
 
@@ -131,7 +149,9 @@ def test_repaired_totals_need_no_second_repair(spark, awkward_shop, store_folder
 def test_derived_figures_may_outgrow_the_types_they_were_entered_in(spark, make_shop, store_folder):
     most, dearest = 2**31 - 1, Decimal("99999999.99")
     lines = [line(key, 1, 1, most, dearest) for key in (1, 2)]
-    folder = make_shop(books=[book(1, 0)], customers=[customer(1)], sales_orders=[order(1)], order_lines=lines)
+    folder = make_shop(
+        books=[book(1, 0)], customers=[customer(1)], sales_orders=[order(1)], order_lines=lines
+    )
     sums = column_by(rebuilds.build_store(spark, folder, store_folder), "table_name", "control_sum")
     assert (sums["sales_orders"], sums["books"]) == (2 * most * dearest, -2 * most)
 
@@ -144,7 +164,9 @@ def test_the_dated_layout_is_sorted_and_read_by_year(spark, awkward_shop, store_
     assert_same_rows(rows_of(dated.drop("data_year")), orders)
 
     for path in Path(store_folder).glob("dated_sales_orders/*/data_year=*/*.parquet"):
-        keys = [(found["customer_id"], found["order_date"]) for found in pq.read_table(path).to_pylist()]
+        keys = [
+            (found["customer_id"], found["order_date"]) for found in pq.read_table(path).to_pylist()
+        ]
         assert keys == sorted(keys)
         # Other years are damaged on purpose, so that a read which touched them would fail.
         if path.parent.name != "data_year=2024":

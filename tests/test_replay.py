@@ -4,65 +4,94 @@ from __future__ import annotations
 
 from decimal import Decimal
 
+import pytest
+
 from retailflow.plans.replay import replay_all_requests
-from retailflow.sources.store import Store
+from tests.overlap import started_together
 from tests.serial_shop import SerialShop
-from tests.shops import DAY, assert_same_rows, book, customer, line, order, read_shop, request, rows_of
-
-
-def assert_replay_is_serial(spark, folder, store_folder) -> dict[int, str]:
-    serial = SerialShop(read_shop(folder))
-    results = rows_of(replay_all_requests(spark, str(folder), store_folder))
-    assert_same_rows(results, serial.results)
-    store = Store.open(spark, store_folder)
-    for name, rows in serial.tables.items():
-        assert_same_rows(rows_of(store.read(name)), rows.values())
-    return {result["seq"]: result["outcome"] for result in results}
-
-
-def test_sample_log(spark, data_dir, store_folder):
-    assert_replay_is_serial(spark, data_dir / "sf0.001", store_folder)
-    assert replay_all_requests(spark, str(data_dir / "sf0.001"), store_folder).isEmpty()
-
-
-def test_log_full_of_collisions(spark, awkward_shop, store_folder):
-    outcomes = set(assert_replay_is_serial(spark, awkward_shop, store_folder).values())
-    assert {"blocked", "id_in_use", "no_line", "out_of_range", "duplicate_email"} <= outcomes
-
-
-def test_requests_that_decide_one_another(spark, make_shop, store_folder, small_slices):
-    sale = {"quantity": 1, "unit_price": Decimal(5), "order_date": DAY}
-    person = {"first_name": "Eva", "last_name": "Sol", "email": "READER2@shop.example"}
-    log = [
-        # A book moves twice, another takes its first id, and sales follow the ids of the moment.
-        ("accepted", request(1, "rekey_book", book_id=1, new_book_id=10)),
-        ("unknown_book", request(2, "add_line", order_id=1, book_id=1, **sale)),
-        ("accepted", request(3, "rekey_book", book_id=10, new_book_id=11)),
-        ("accepted", request(4, "rekey_book", book_id=2, new_book_id=1)),
-        ("accepted", request(5, "add_line", order_id=1, book_id=1, **sale)),
-        # The added line shields the stored line of book 3, so only order 2 logs a stored line.
-        ("accepted", request(6, "delete_last_line", order_id=1)),
-        ("accepted", request(7, "delete_last_line", order_id=2)),
-        ("blocked", request(8, "delete_book", book_id=3)),
-        ("blocked", request(9, "delete_customer", customer_id=2)),
-        ("duplicate_email", request(10, "add_customer", person=person)),
-        ("accepted", request(11, "delete_order", order_id=1)),
-        ("accepted", request(12, "delete_order", order_id=2)),
-        ("accepted", request(13, "delete_book", book_id=3)),
-        ("blocked", request(14, "delete_book", book_id=4)),
-        # The refused order leaves the customer free to go, and that frees the email.
-        ("unknown_book", request(15, "create_order", customer_id=2, book_id=3, **sale)),
-        ("accepted", request(16, "delete_customer", customer_id=2)),
-        ("accepted", request(17, "add_customer", person=person)),
-        ("unknown_customer", request(18, "create_order", customer_id=2, book_id=11, **sale)),
-        ("accepted", request(19, "delete_book", book_id=11)),
-    ]
-    folder = make_shop(
+from tests.shops import (
+    DAY,
+    assert_same_rows,
+    book,
+    customer,
+    line,
+    order,
+    read_shop,
+    request,
+    rows_of,
+    stored_rows,
+    write_shop,
+)
+
+SALE = {"quantity": 1, "unit_price": Decimal(5), "order_date": DAY}
+# A made-up person who gives the email of customer 2.
+PERSON = {"first_name": "Eva", "last_name": "Sol", "email": "READER2@shop.example"}
+
+# Requests that decide one another, each with its outcome.
+CHAIN = [
+    # A book moves twice, another takes its first id, and sales follow the ids of the moment.
+    ("accepted", request(1, "rekey_book", book_id=1, new_book_id=10)),
+    ("unknown_book", request(2, "add_line", order_id=1, book_id=1, **SALE)),
+    ("accepted", request(3, "rekey_book", book_id=10, new_book_id=11)),
+    ("accepted", request(4, "rekey_book", book_id=2, new_book_id=1)),
+    ("accepted", request(5, "add_line", order_id=1, book_id=1, **SALE)),
+    # The added line shields the stored line of book 3, so only order 2 logs a stored line.
+    ("accepted", request(6, "delete_last_line", order_id=1)),
+    ("accepted", request(7, "delete_last_line", order_id=2)),
+    ("blocked", request(8, "delete_book", book_id=3)),
+    ("blocked", request(9, "delete_customer", customer_id=2)),
+    ("duplicate_email", request(10, "add_customer", person=PERSON)),
+    ("accepted", request(11, "delete_order", order_id=1)),
+    ("accepted", request(12, "delete_order", order_id=2)),
+    ("accepted", request(13, "delete_book", book_id=3)),
+    ("blocked", request(14, "delete_book", book_id=4)),
+    # The refused order leaves the customer free to go, and that frees the email.
+    ("unknown_book", request(15, "create_order", customer_id=2, book_id=3, **SALE)),
+    ("accepted", request(16, "delete_customer", customer_id=2)),
+    ("accepted", request(17, "add_customer", person=PERSON)),
+    ("unknown_customer", request(18, "create_order", customer_id=2, book_id=11, **SALE)),
+    ("accepted", request(19, "delete_book", book_id=11)),
+]
+
+
+@pytest.fixture(scope="module")
+def shops(data_dir, awkward_shop, tmp_path_factory) -> dict[str, str]:
+    chain = write_shop(
+        tmp_path_factory.mktemp("chain"),
         customers=[customer(1), customer(2)],
         books=[book(key) for key in (1, 2, 3, 4)],
         sales_orders=[order(1), order(2, customer_id=2)],
         order_lines=[line(1, 1, 3), line(2, 2, 4)],
-        shop_requests=[made for _, made in log],
+        shop_requests=[made for _, made in CHAIN],
     )
-    outcomes = assert_replay_is_serial(spark, folder, store_folder)
-    assert outcomes == {made["seq"]: outcome for outcome, made in log}
+    return {"sample": str(data_dir / "sf0.001"), "awkward": awkward_shop, "chain": chain}
+
+
+@pytest.fixture(scope="module")
+def replayed(request, spark, shops, tmp_path_factory):
+    stores = tmp_path_factory.mktemp("stores")
+
+    def run(name: str) -> tuple[list[dict], list[dict], str]:
+        folder = str(stores / name)
+        first = rows_of(replay_all_requests(spark, shops[name], folder))
+        return first, rows_of(replay_all_requests(spark, shops[name], folder)), folder
+
+    with started_together(request, run) as results:
+        yield results
+
+
+@pytest.mark.parametrize("name", ["sample", "awkward", "chain"])
+def test_the_replay_is_serial_and_a_rerun_does_nothing(spark, shops, replayed, name):
+    serial = SerialShop(read_shop(shops[name]))
+    first, second, folder = replayed[name].result()
+    assert_same_rows(first, serial.results)
+    assert second == []
+    for table, rows in stored_rows(spark, folder, *serial.tables).items():
+        assert_same_rows(rows, serial.tables[table].values())
+
+
+def test_the_serial_model_meets_the_cases_that_matter(shops):
+    chain, awkward = (SerialShop(read_shop(shops[name])).results for name in ("chain", "awkward"))
+    assert [result["outcome"] for result in chain] == [outcome for outcome, _ in CHAIN]
+    rare = {"blocked", "id_in_use", "no_line", "out_of_range", "duplicate_email", "unknown_kind"}
+    assert rare <= {result["outcome"] for result in awkward}

@@ -10,8 +10,10 @@ from retailflow.jobs import JOBS
 from retailflow.operators.requests import ORDER_KINDS
 from retailflow.plans import key_changes, line_edits, order_desk
 from retailflow.plans.bookkeeping import RefusedBatchError
+from retailflow.schema import TRADE_TABLES
 from retailflow.sources.store import Store
 from tests.awkward import awkward_tables
+from tests.overlap import started_together
 from tests.serial_shop import SerialShop
 from tests.shops import (
     DAY,
@@ -44,18 +46,29 @@ KINDS_BY_JOB = {
 }
 
 
+@pytest.fixture(scope="module")
+def after_two_runs(request, spark, awkward_shop, tmp_path_factory):
+    stores = tmp_path_factory.mktemp("stores")
+
+    def run(name: str) -> dict[str, list[dict]]:
+        folder = str(stores / name)
+        JOBS[name](spark, awkward_shop, folder)
+        JOBS[name](spark, awkward_shop, folder)
+        return stored_rows(spark, folder, *TRADE_TABLES, "stock_movements", "rejected_requests")
+
+    with started_together(request, run) as results:
+        yield results
+
+
 @pytest.mark.parametrize("name", KINDS_BY_JOB)
-def test_a_job_run_twice_leaves_the_tables_of_one_serial_run(spark, awkward_shop, store_folder, name):
+def test_a_job_run_twice_leaves_the_tables_of_one_serial_run(after_two_runs, name):
     tables = awkward_tables(seed=1)
     taken = [made for made in tables["shop_requests"] if made["kind"] in KINDS_BY_JOB[name]]
     if name in ("add_order_lines", "register_payments"):
         taken = [made for made in taken if made["order_seq"] is None]
     serial = SerialShop(tables | {"shop_requests": taken})
 
-    JOBS[name](spark, awkward_shop, store_folder)
-    JOBS[name](spark, awkward_shop, store_folder)
-
-    stored = stored_rows(spark, store_folder, *serial.tables, "rejected_requests")
+    stored = after_two_runs[name].result()
     for table, rows in serial.tables.items():
         assert_same_rows(stored[table], rows.values())
     by_seq = {made["seq"]: made for made in taken}
@@ -71,7 +84,9 @@ def sale(quantity: int, price: int | str) -> dict:
 
 def test_an_order_from_creation_to_settlement_over_several_runs(spark, make_shop, store_folder):
     def run(job, *requests):
-        folder = make_shop(customers=[customer(1)], books=[book(1, stock=20)], shop_requests=requests)
+        folder = make_shop(
+            customers=[customer(1)], books=[book(1, stock=20)], shop_requests=requests
+        )
         return rows_of(job(spark, folder, store_folder))
 
     def total_and_stock():
@@ -128,7 +143,9 @@ def test_a_new_book_id_reaches_every_table_that_names_the_book(spark, make_shop,
             request(2, "rekey_book", book_id=2, new_book_id=1),
         ],
     )
-    outcomes = column_by(key_changes.rekey_books_cascade(spark, folder, store_folder), "seq", "outcome")
+    outcomes = column_by(
+        key_changes.rekey_books_cascade(spark, folder, store_folder), "seq", "outcome"
+    )
     assert outcomes == {1: "accepted", 2: "id_in_use"}
     assert key_changes.rekey_books_cascade(spark, folder, store_folder).isEmpty()
 

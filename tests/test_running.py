@@ -26,7 +26,11 @@ def test_figures_equal_a_plain_pass(spark, settings, by, unsliced_rows, partitio
     dice = random.Random(partitions)
     positions = [-(2**63), 2**63 - 1, *dice.sample(range(-10**12, 10**12), 300)]
     rows = [
-        (dice.choice(["hot", "hot", None, 'q"é', str(at % 40)]), at, dice.choice([None, None, at % 19 - 9]))
+        (
+            dice.choice(["hot", "hot", None, 'q"é', str(at % 40)]),
+            at,
+            dice.choice([None, None, at % 19 - 9]),
+        )
         for at in sorted(positions)
     ]
     expected, states = [], {}
@@ -45,7 +49,11 @@ def test_figures_equal_a_plain_pass(spark, settings, by, unsliced_rows, partitio
         spark.createDataFrame(rows, "key string, at bigint, value int"),
         by,
         ["at"],
-        {"total": running_sum(value), "before": previous(value), "positive": running_count(value > 0)},
+        {
+            "total": running_sum(value),
+            "before": previous(value),
+            "positive": running_count(value > 0),
+        },
         {"lowest": running_min(F.col("total"))},
     )
     assert_same_rows(rows_of(result), expected)

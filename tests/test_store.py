@@ -59,7 +59,8 @@ def test_staged_writes_are_invisible_until_published(spark, seeded):
     staged = seeded.publish().stage([merge(seeded, {1: "a"})]).stage([merge(seeded, {1: "b"})])
     assert names_in(Store.open(spark, staged.folder))[1] == "one"
     staged.publish()
-    assert column_by(read_table(spark, staged.folder, "publishers"), "publisher_id", "name")[1] == "b"
+    published = read_table(spark, staged.folder, "publishers")
+    assert column_by(published, "publisher_id", "name")[1] == "b"
 
 
 def test_the_slower_of_two_writers_is_refused(spark, seeded):
@@ -113,7 +114,9 @@ def test_a_scratch_scope_removes_only_its_own_data(spark):
     with scratch.scratch_scope(spark):
         (passing,) = scratch.materialize_all(spark.range(3))
         path = passing.inputFiles()[0]
-        assert files.url_path(spark, path).startswith(files.url_path(spark, scratch.shared_folder(spark)))
+        assert files.url_path(spark, path).startswith(
+            files.url_path(spark, scratch.shared_folder(spark))
+        )
     assert not files.exists(spark, path)
     assert kept.count() == 3
 

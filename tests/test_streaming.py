@@ -95,7 +95,9 @@ def test_csv_payments(spark, run_interrupted, awkward_shop, store_folder):
         for record in defined_rows(awkward_shop, "csv_quarantine")
         if record["table_name"] == "payments" and record["rule"] != "key"
     ]
-    assert sorted((record["line_seq"], record["rule"]) for record in quarantined) == sorted(expected)
+    assert sorted((record["line_seq"], record["rule"]) for record in quarantined) == sorted(
+        expected
+    )
 
 
 def test_order_requests(spark, run_interrupted, awkward_shop, store_folder):
@@ -132,4 +134,7 @@ def test_requests_wait_for_their_order_until_they_are_given_up(spark, make_shop,
 
     feeds.give_up_waiting(spark, store_folder, received_until=stray["received_at"])
     stored = stored_rows(spark, store_folder, "waiting_requests", "rejected_requests")
-    assert stored == {"waiting_requests": [], "rejected_requests": [stray | {"reason": "unknown_order"}]}
+    assert stored == {
+        "waiting_requests": [],
+        "rejected_requests": [stray | {"reason": "unknown_order"}],
+    }
