@@ -92,7 +92,7 @@ def check_fields(rules: Column, texts: Column) -> Column:
 
 
 def plain_record_pattern(fields: Sequence[Field]) -> str:
-    """A pattern for the records whose fields are all there, unquoted, and their own `value`.
+    """A pattern for the records whose fields are all there and, unquoted, their own `value`.
 
     Most records are such, and one match spares them the much slower `check_fields`.
     """
@@ -100,7 +100,10 @@ def plain_record_pattern(fields: Sequence[Field]) -> str:
     def plain(field: Field) -> str:
         if field.listed:
             return "|".join(field.listed)
-        return rf'[^",\\]{{0,{field.max_length}}}+' if field.max_length else _PLAIN[field.type]
+        if field.max_length:
+            fitting = f"{{0,{field.max_length}}}+"
+            return rf'"(?:[^"\\]|""){fitting}"|[^",\\]{fitting}'
+        return _PLAIN[field.type]
 
     return r"\A" + ",".join(f"(?:{plain(field)})" for field in fields) + r"\z"
 

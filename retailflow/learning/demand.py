@@ -14,15 +14,17 @@ from retailflow.sources.tables import Source, read_tables
 
 logger = logging.getLogger(__name__)
 
+_SHARE_WEEKS = 52
+
 
 def forecast_category_demand(
     spark: SparkSession, source: Source, cutoff: date = date(2025, 6, 30), weeks: int = 13
 ) -> DataFrame:
     """Forecast and actual units per category for the `weeks` weeks that start on `cutoff`.
 
-    The forecast is the category's straight-line trend times the whole shop's factor for the month
-    of the year, both learned from earlier orders only. Its error is logged beside that of the plain
-    forecast, the category's mean week.
+    The forecast is the shop's trend, times its factor for the month of the year, times the
+    category's recent share. All three are learned from earlier orders only, in ways that one bulk
+    order cannot sway. The error is logged beside that of the plain forecast, the mean week.
     """
     orders, lines, books = read_tables(spark, source, "sales_orders", "order_lines", "books")
     weekly = materialize(weekly_units(orders, lines, books, cutoff))
@@ -46,36 +48,32 @@ def forecast_weeks(weekly: DataFrame, cutoff: date, weeks: int) -> DataFrame:
     """Per category with a history and per coming week, the forecast, actual and plain units."""
     history = weekly.where("week < 0")
     span = -(history.agg(F.min("week")).first()[0] or -1)
+    calendar = weekly.sparkSession.range(-span, 0, numPartitions=1).toDF("week")
+    sold = history.groupBy("week").agg(F.sum("units").alias("shop_units"))
+    shop = calendar.join(sold, "week", "left").fillna(0, "shop_units")
+
     start = F.date_add(F.lit(cutoff), F.col("week").cast("int") * 7)
     month = F.month(F.date_add(start, 3))
-
-    level, slope = history.agg(*_fit(F.col("units"), span)).first()
+    trend = _resistant_line(shop, span)
     factors = (
-        weekly.sparkSession.range(-span, 0, numPartitions=1)
-        .toDF("week")
-        .join(history.groupBy("week").agg(F.sum("units").alias("units")), "week", "left")
+        shop.where(trend > 0)
         .groupBy(month.alias("month"))
-        .agg(F.try_divide(F.sum("units"), F.sum(_trend(F.lit(level), F.lit(slope), span))))
-        .toDF("month", "factor")
-        .where("factor > 0")
-    )
-
-    def with_factor(rows: DataFrame) -> DataFrame:
-        return rows.withColumn("month", month).join(factors, "month", "left").fillna(1, "factor")
-
-    trends = (
-        with_factor(history)
-        .groupBy("category_id")
-        .agg(*_fit(F.col("units") / F.col("factor"), span), (F.sum("units") / span).alias("plain"))
+        .agg(F.median(F.try_divide("shop_units", trend)).alias("factor"))
     )
-    coming = with_factor(trends.withColumn("week", F.expr(f"explode(sequence(0, {weeks - 1}))")))
-    expected = _trend(F.col("level"), F.col("slope"), span) * F.col("factor")
-    return coming.join(weekly, ["category_id", "week"], "left").select(
-        "category_id",
-        start.alias("week_start"),
-        F.greatest(expected, F.lit(0.0)).alias("forecast_units"),
-        or_zero("units").alias("actual_units"),
-        F.col("plain").alias("plain_units"),
+    expected = trend * F.coalesce("factor", F.lit(1)) * F.greatest("share", F.lit(0))
+    return (
+        _category_shares(history, shop)
+        .withColumn("week", F.expr(f"explode(sequence(0, {weeks - 1}))"))
+        .withColumn("month", month)
+        .join(factors, "month", "left")
+        .join(weekly, ["category_id", "week"], "left")
+        .select(
+            "category_id",
+            start.alias("week_start"),
+            F.greatest(expected, F.lit(0.0)).alias("forecast_units"),
+            or_zero("units").alias("actual_units"),
+            (F.col("earlier_units") / span).alias("plain_units"),
+        )
     )
 
 
@@ -87,16 +85,25 @@ def forecast_errors(forecast: DataFrame) -> DataFrame:
     )
 
 
-def _from_middle(span: int) -> Column:
-    return F.col("week") + (span + 1) / 2
-
-
-def _fit(units: Column, span: int) -> list[Column]:
-    """Aggregates for the least-squares line over `span` weeks. Absent weeks sold nothing."""
-    spread = span * (span**2 - 1) / 12
-    slope = or_zero(F.try_divide(F.sum(units * _from_middle(span)), F.lit(spread)))
-    return [(or_zero(F.sum(units)) / span).alias("level"), slope.alias("slope")]
+def _resistant_line(shop: DataFrame, span: int) -> Column:
+    """The shop's trend at `week`: Tukey's line through the medians of the outer thirds."""
+    week, units, third = F.col("week"), F.col("shop_units"), span // 3
+    slope = 0.0
+    if third:
+        thirds = [week < third - span, week >= -third]
+        early, late = shop.agg(*(F.median(F.when(part, units)) for part in thirds)).first()
+        slope = (late - early) / (span - third)
+    return shop.agg(F.median(units - slope * week)).first()[0] + slope * week
 
 
-def _trend(level: Column, slope: Column, span: int) -> Column:
-    return level + slope * _from_middle(span)
+def _category_shares(history: DataFrame, shop: DataFrame) -> DataFrame:
+    """Each category's `earlier_units`, and its mean `share` of a week over the last year."""
+    counts = (F.col("week") >= -_SHARE_WEEKS) & (F.col("shop_units") > 0)
+    counted_weeks = shop.agg(F.count_if(counts)).scalar()
+    shares = F.sum(F.when(counts, F.try_divide("units", "shop_units")))
+    return (
+        history.join(shop, "week")
+        .groupBy("category_id")
+        .agg(F.sum("units").alias("earlier_units"), shares.alias("shares"))
+        .withColumn("share", F.try_divide("shares", counted_weeks))
+    )

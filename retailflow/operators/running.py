@@ -124,12 +124,19 @@ def _group(by: Sequence[str]) -> Column:
     return F.struct(*by) if by else F.lit(0)
 
 
+def _is_cut(group: Column, cuts: Sequence[Row]) -> Column:
+    return F.xxhash64(group).isin(sorted({cut.hash for cut in cuts}))
+
+
 def _sliced(
     rows: DataFrame, by: Sequence[str], order: Sequence[str]
 ) -> tuple[DataFrame, list[Row]]:
     place = F.struct(F.xxhash64(_group(by)).alias("hash"), F.struct(*order).alias("order"))
     placed = rows.withColumn(_PLACE, place)
     cuts = _sample_cuts(placed)
+    if cuts:
+        # Rows of uncut groups get no place, which leaves them in slice 0 without a search.
+        placed = rows.withColumn(_PLACE, F.when(_is_cut(_group(by), cuts), place))
     return _search_slice(placed, cuts).drop(_PLACE), cuts
 
 
@@ -176,13 +183,12 @@ def _carried(
     rows: DataFrame, order: Sequence[str], cuts: Sequence[Row], figures: Mapping[str, Running]
 ) -> DataFrame:
     """Per slice of a group that was cut, the figures over all the group's earlier slices."""
-    hashes = ", ".join(map(str, {cut.hash for cut in cuts}))
     earlier = Window.partitionBy(_GROUP).orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
     folded = [
         figure.fold(F.col(name)).over(earlier).alias(name) for name, figure in figures.items()
     ]
     return (
-        rows.where(f"xxhash64({_GROUP}) IN ({hashes})")
+        rows.where(_is_cut(F.col(_GROUP), cuts))
         .groupBy(_GROUP, _SLICE)
         .agg(*(figure.summarize(F.struct(*order)).alias(name) for name, figure in figures.items()))
         .select(_GROUP, _SLICE, F.struct(folded).alias("_carried"))

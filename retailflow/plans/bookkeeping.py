@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from retailflow.operators.changes import ledger_rows, movements, with_moved_stock
 from retailflow.operators.joins import lookup, without_copies
 from retailflow.operators.requests import is_accepted, of_kind
+from retailflow.schema import TABLES
 from retailflow.sources.store import Append, Merge, Store, Write
 from retailflow.sources.tables import read_table
 
@@ -71,6 +72,15 @@ class RequestBatch:
         journal = journal_since(self.store, "handled_requests", self.feed)
         return unhandled(self.feed.select("seq", "kind", *columns), journal)
 
+    def named_rows(self, table: str) -> DataFrame:
+        """The rows of a stored table whose id a request names.
+
+        Looking requests up in these, and not in the whole table, saves a small batch from shuffling
+        the table.
+        """
+        key = TABLES[table].id_column
+        return self.store.read(table).join(self.feed.select(key).distinct(), key, "left_semi")
+
     def journal_writes(self, judged: DataFrame) -> list[Write]:
         """List requests as handled with their `outcome`, and quarantine the refused ones."""
         booked = F.col("target_id") if "target_id" in judged.columns else F.lit(None)

@@ -10,33 +10,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retailflow.functions.dates import utc_day
-from retailflow.functions.money import money, money_or_zero, or_zero, subtotal
-from retailflow.operators.changes import as_inserts
+from retailflow.functions.money import money, or_zero, subtotal
 from retailflow.operators.joins import lookup, stack
 from retailflow.operators.requests import (
     ADD_LINE,
     CREATE_ORDER,
-    ORDER_COLUMNS,
     ORDER_KINDS,
     PAY_REMAINDER,
-    PAYING_KINDS,
     REGISTER_PAYMENT,
-    SELLING_KINDS,
     SET_STATUS,
-    flag_named_rows,
-    follow_creations,
     is_accepted,
-    of_kind,
-    screen_order_requests,
     with_remainder,
 )
-from retailflow.operators.running import running_sum, with_new_ids, with_running
-from retailflow.operators.totals import line_sums, paid_per_order
-from retailflow.plans.bookkeeping import RequestBatch, refusals, refuse_batch_if_any, stock_writes
-from retailflow.schema import NEW_ORDER_STATUS, SALE
+from retailflow.operators.running import running_sum, with_running
+from retailflow.plans import booking
+from retailflow.plans.bookkeeping import RequestBatch, refusals, refuse_batch_if_any
+from retailflow.schema import NEW_ORDER_STATUS
 from retailflow.sources.scratch import materialize
-from retailflow.sources.store import Append, Merge, Store, Write
+from retailflow.sources.store import Append, Merge
 
 
 def process_order_requests(
@@ -51,8 +42,8 @@ def process_order_requests(
     store, booked = batch.store, _book(batch)
     if strict:
         refuse_batch_if_any(refusals(booked))
-    after = store.publish(desk_writes(store, booked) + batch.journal_writes(booked))
-    return order_accounts(after, _targets(booked)).select(
+    after = store.publish(booking.desk_writes(store, booked) + batch.journal_writes(booked))
+    return booking.order_accounts(after, booking.served_orders(booked)).select(
         "order_id",
         "customer_id",
         "status",
@@ -67,10 +58,7 @@ def rejected_order_requests(
 ) -> DataFrame:
     """The order requests that the desk would refuse, each with its reason. Nothing is applied."""
     batch = RequestBatch.open(spark, folder, store_folder, *ORDER_KINDS)
-    needed = ["seq", "kind", "outcome", "order_id", "creating_seq"]
-    screened = materialize(screen(batch).select(needed))
-    creations = stack([screened.where(of_kind(CREATE_ORDER)), _earlier_creations(batch.store)])
-    refused = follow_creations(screened, creations).where(~is_accepted())
+    refused = _judge(batch).where(~is_accepted())
     return refused.select("seq", "kind", F.col("outcome").alias("reason"))
 
 
@@ -78,7 +66,7 @@ def create_orders(spark: SparkSession, folder: str, store_folder: str | None = N
     """Create a pending order with its first line per request, and return the ids handed out."""
     batch = RequestBatch.open(spark, folder, store_folder, CREATE_ORDER)
     booked = _book(batch)
-    batch.store.publish(_sale_writes(batch.store, booked) + batch.journal_writes(booked))
+    batch.store.publish(booking.sale_writes(batch.store, booked) + batch.journal_writes(booked))
     return booked.select(
         "seq",
         "outcome",
@@ -98,12 +86,14 @@ def add_order_lines(spark: SparkSession, folder: str, store_folder: str | None =
     """
     batch = _for_stored_orders(RequestBatch.open(spark, folder, store_folder, ADD_LINE))
     store, booked = batch.store, _book(batch)
-    store.publish(_sale_writes(store, booked) + batch.journal_writes(booked))
+    store.publish(booking.sale_writes(store, booked) + batch.journal_writes(booked))
 
     shown = ["seq", "outcome", "order_id", "book_id", "line_id"]
     added = booked.where(is_accepted()).select(*shown, "quantity", "unit_price")
     totals = with_running(added, ["order_id"], ["seq"], {"added": running_sum(subtotal())})
-    totals = lookup(totals, _stored_line_sums(store, _targets(booked)), "order_id").select(
+    totals = lookup(
+        totals, booking.stored_line_sums(store, booking.served_orders(booked)), "order_id"
+    ).select(
         *shown, money(or_zero("line_sum") + F.col("added")).alias("total_after")
     )
     stocks = with_running(added, ["book_id"], ["seq"], {"sold": running_sum(F.col("quantity"))})
@@ -122,7 +112,7 @@ def register_payments(
     """
     batch = _for_stored_orders(RequestBatch.open(spark, folder, store_folder, REGISTER_PAYMENT))
     store, booked = batch.store, _book(batch)
-    payments = new_payments(booked)
+    payments = booking.new_payments(booked)
     store.publish([Append("payments", payments), *batch.journal_writes(booked)])
 
     shown = ["seq", "outcome", "order_id", "amount", "payment_id"]
@@ -130,7 +120,9 @@ def register_payments(
     received = with_running(
         payments.select(recorded), ["order_id"], ["seq"], {"received": running_sum(F.col("amount"))}
     )
-    balances = lookup(received, order_accounts(store, _targets(booked)), "order_id").select(
+    balances = lookup(
+        received, booking.order_accounts(store, booking.served_orders(booked)), "order_id"
+    ).select(
         *recorded, money(F.expr("total - paid - received")).alias("balance_after")
     )
     return stack([balances, booked.where(~is_accepted()).select(shown)])
@@ -145,9 +137,9 @@ def set_order_status(
     """
     batch = RequestBatch.open(spark, folder, store_folder, SET_STATUS)
     store = batch.store
-    judged = materialize(follow_creations(screen(batch), _earlier_creations(store)))
+    judged = materialize(_judge(batch))
     orders = store.read("sales_orders").withColumnRenamed("status", "old_status")
-    statuses = _new_statuses(store, judged)
+    statuses = booking.new_statuses(store, judged)
     status = F.coalesce("new_status", "old_status").alias("status")
     changed = orders.join(statuses, "order_id").withColumn("status", status)
     store.publish([Merge("sales_orders", changed), *batch.journal_writes(judged)])
@@ -163,151 +155,20 @@ def pay_remainder(spark: SparkSession, folder: str, store_folder: str | None = N
     """
     batch = RequestBatch.open(spark, folder, store_folder, PAY_REMAINDER)
     store = batch.store
-    judged = follow_creations(screen(batch), _earlier_creations(store))
-    totals = store.read("sales_orders").select("order_id", "total")
-    booked = hand_out_ids(store, materialize(with_remainder(lookup(judged, totals, "order_id"))))
-    payments = new_payments(booked)
+    totals = batch.named_rows("sales_orders").select("order_id", "total")
+    booked = booking.hand_out_ids(store, with_remainder(lookup(_judge(batch), totals, "order_id")))
+    payments = booking.new_payments(booked)
     store.publish([Append("payments", payments), *batch.journal_writes(booked)])
     return payments.select("seq", "payment_id", "order_id", "payment_date", "amount", "method")
 
 
-def screen(batch: RequestBatch, orders: DataFrame | None = None) -> DataFrame:
-    """The unhandled requests, screened. `orders` narrows the orders that `order_id` may name."""
-    store = batch.store
-    orders = store.read("sales_orders") if orders is None else orders
-    requests = batch.unhandled(*ORDER_COLUMNS)
-    return screen_order_requests(
-        flag_named_rows(requests, store.read("customers"), store.read("books"), orders)
-    )
-
-
-def judge(store: Store, screened: DataFrame, orders_after: int | None = None) -> DataFrame:
-    """The requests with their final `outcome` and, if accepted, their order's `target_id`.
-
-    New orders follow the highest id that the table has held, and `orders_after`, without gaps.
-    """
-    screened = materialize(screened)
-    last_id = store.last_ids("sales_orders")["sales_orders"]
-    if orders_after is not None:
-        last_id = max(last_id, orders_after)
-    creating = screened.where(of_kind(CREATE_ORDER)).select("seq", "outcome")
-    creations = with_new_ids(creating, ["seq"], {"order_id": (last_id, is_accepted())})
-    return follow_creations(screened, stack([creations, _earlier_creations(store)]))
-
-
-def hand_out_ids(store: Store, judged: DataFrame) -> DataFrame:
-    """Give the accepted requests their `line_id` or `payment_id`, without gaps by `seq`."""
-    last = store.last_ids("order_lines", "payments")
-    ids = {
-        "line_id": (last["order_lines"], is_accepted() & of_kind(*SELLING_KINDS)),
-        "payment_id": (last["payments"], is_accepted() & of_kind(*PAYING_KINDS)),
-    }
-    return materialize(with_new_ids(judged, ["seq"], ids))
-
-
-def desk_writes(store: Store, booked: DataFrame) -> list[Write]:
-    """What booked requests do to orders, lines, payments, stock and ledger."""
-    return [*_sale_writes(store, booked), Append("payments", new_payments(booked))]
-
-
-def new_lines(booked: DataFrame) -> DataFrame:
-    """The booked requests that add a line, with the columns of `order_lines` set."""
-    return booked.where("line_id IS NOT NULL").withColumn("order_id", F.col("target_id"))
-
-
-def new_payments(booked: DataFrame) -> DataFrame:
-    """The booked requests that pay, with the columns of `payments` set."""
-    amounts = [column for column in ("remainder", "amount") if column in booked.columns]
-    return booked.where("payment_id IS NOT NULL").withColumns(
-        {
-            "order_id": F.col("target_id"),
-            "payment_date": utc_day("requested_at"),
-            "amount": F.coalesce(*amounts),
-        }
-    )
-
-
-def order_write(store: Store, booked: DataFrame) -> Merge:
-    """New orders, and the stored ones that gained a line or a status. Others keep their total."""
-    created = booked.where(is_accepted() & of_kind(CREATE_ORDER)).select(
-        F.col("target_id").alias("order_id"),
-        "customer_id",
-        "order_date",
-        F.lit(NEW_ORDER_STATUS).alias("status"),
-    )
-    changed = store.read("sales_orders").join(
-        _targets(booked.where(of_kind(ADD_LINE, SET_STATUS))), "order_id", "left_semi"
-    )
-    added = line_sums(new_lines(booked), "order_id").selectExpr("order_id", "line_sum AS added")
-    totals = added.join(_stored_line_sums(store, added), "order_id", "left").select(
-        "order_id", (F.col("added") + or_zero("line_sum")).alias("new_total")
-    )
-    orders = (
-        stack([changed, created])
-        .join(totals, "order_id", "left")
-        .join(_new_statuses(store, booked), "order_id", "left")
-        .withColumn("total", F.coalesce("new_total", "total"))
-        .withColumn("status", F.coalesce("new_status", "status"))
-    )
-    return Merge("sales_orders", orders)
-
-
-def order_accounts(store: Store, order_ids: DataFrame) -> DataFrame:
-    """The orders named once each in `order_ids`, with its other columns and the sum `paid`."""
-    paid = paid_per_order(lookup(store.read("payments"), order_ids, "order_id", "left_semi"))
-    return (
-        store.read("sales_orders")
-        .join(order_ids, "order_id")
-        .join(paid, "order_id", "left")
-        .withColumn("paid", money_or_zero("paid"))
-    )
+def _judge(batch: RequestBatch) -> DataFrame:
+    return booking.judge(batch.store, booking.screen(batch))
 
 
 def _book(batch: RequestBatch) -> DataFrame:
-    return hand_out_ids(batch.store, judge(batch.store, screen(batch)))
+    return booking.hand_out_ids(batch.store, _judge(batch))
 
 
 def _for_stored_orders(batch: RequestBatch) -> RequestBatch:
     return RequestBatch(batch.store, batch.feed.where("order_seq IS NULL"))
-
-
-def _earlier_creations(store: Store) -> DataFrame:
-    return store.read("handled_requests").where(of_kind(CREATE_ORDER))
-
-
-def _targets(booked: DataFrame) -> DataFrame:
-    return booked.where(is_accepted()).selectExpr("target_id AS order_id").distinct()
-
-
-def _stored_line_sums(store: Store, order_ids: DataFrame) -> DataFrame:
-    lines = lookup(store.read("order_lines"), order_ids, "order_id", "left_semi")
-    return line_sums(lines, "order_id")
-
-
-def _sale_writes(store: Store, booked: DataFrame) -> list[Write]:
-    lines = new_lines(booked)
-    inserts = as_inserts(lines, SALE, F.col("seq"), F.col("requested_at"))
-    moves = stock_writes(store, inserts, "shop_requests")
-    return [order_write(store, booked), Append("order_lines", lines), *moves]
-
-
-def _new_statuses(store: Store, judged: DataFrame) -> DataFrame:
-    """Per order, its valid status requests; `new_status` is null if a later one was handled."""
-    valid = is_accepted() & of_kind(SET_STATUS)
-    requested = (
-        judged.where(valid)
-        .groupBy(F.col("target_id").alias("order_id"))
-        .agg(
-            F.max("seq").alias("seq"),
-            F.max_by("status", "seq").alias("status"),
-            F.count("*").alias("request_count"),
-        )
-    )
-    handled = store.read("handled_requests").where(valid)
-    newest = handled.groupBy("order_id").agg(F.max("seq").alias("handled_seq"))
-    is_newest = F.expr("handled_seq IS NULL OR handled_seq < seq")
-    return requested.join(newest, "order_id", "left").select(
-        "order_id",
-        F.when(is_newest, F.col("status")).alias("new_status"),
-        "request_count",
-    )

@@ -33,7 +33,7 @@ from retailflow.operators.requests import (
 )
 from retailflow.operators.running import running_count, running_sum, with_running
 from retailflow.operators.totals import refreshed_totals
-from retailflow.plans import order_desk
+from retailflow.plans import booking
 from retailflow.plans.bookkeeping import RequestBatch, stock_writes
 from retailflow.plans.key_changes import delete_writes, rekey_writes
 from retailflow.plans.line_edits import edit_writes, judge_edits
@@ -58,8 +58,8 @@ def replay_all_requests(
 
     # Until the last step, books go by the ids under which they are stored.
     trade = verdicts.trade.drop("book_id").withColumnRenamed("stored_book_id", "book_id")
-    booked = order_desk.hand_out_ids(store, order_desk.judge(store, trade))
-    added = order_desk.new_lines(booked)
+    booked = booking.hand_out_ids(store, booking.judge(store, trade))
+    added = booking.new_lines(booked)
     history = materialize(line_history(store.read("order_lines"), verdicts.edits, added))
     edited = history.where(F.col("op") != INSERT)
     inserted = as_inserts(added, SALE, F.col("seq"), F.col("requested_at"))
@@ -70,9 +70,9 @@ def replay_all_requests(
 
     staged = store.stage(
         [
-            order_desk.order_write(store, booked),
+            booking.order_write(store, booked),
             Append("order_lines", added),
-            Append("payments", order_desk.new_payments(paying)),
+            Append("payments", booking.new_payments(paying)),
             Merge("customers", saved_customers(forms, store.read("customers"))),
             *stock_writes(store, changes, "shop_requests"),
             *batch.journal_writes(results.withColumnRenamed("order_id", "target_id")),
@@ -106,7 +106,7 @@ def _settle_payments(store: Store, paying: DataFrame, changes: DataFrame) -> Dat
     totals = lookup(asked, refreshed_totals(orders, lines, asking, "order_id"), "order_id", "inner")
     totals = totals.selectExpr("seq", "IF(changes > 0, total + changed, stored_total) AS total")
     settled = with_remainder(paying.join(totals, "seq", "left"))
-    return order_desk.hand_out_ids(store, materialize(settled))
+    return booking.hand_out_ids(store, materialize(settled))
 
 
 def _stage_deletes_and_rekeys(store: Store, history: DataFrame, verdicts: Verdicts) -> Store:

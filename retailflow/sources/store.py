@@ -13,6 +13,7 @@ from __future__ import annotations
 import json
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
+from functools import cached_property
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -114,14 +115,9 @@ class Store:
 
     def read(self, name: str) -> DataFrame:
         """The rows of a table. One that was never written is empty."""
-        table, parts = TABLES[name], self.tables.get(name, [])
-        rows = self._scan(table, [part for part in parts if not part.patch])
-        patches = [part for part in parts if part.patch]
-        if not patches:
-            return rows
-        untouched = rows.join(self._scan(table, patches), table.key, "left_anti")
-        patched = self._latest(table, patches).where("NOT _removed")
-        return untouched.unionByName(patched.select(table.columns))
+        if name not in self._frames:
+            self._frames[name] = self._patched(TABLES[name], self.tables.get(name, []))
+        return self._frames[name]
 
     def last_ids(self, *names: str) -> dict[str, int]:
         """The highest id that each table has ever held, 0 if none. A delete frees no id.
@@ -175,6 +171,20 @@ class Store:
             part.last_id, part.measured = last_id, True
         return staged.publish()
 
+    @cached_property
+    def _frames(self) -> dict[str, DataFrame]:
+        """The tables read so far, so that a job lists the files of each only once."""
+        return {}
+
+    def _patched(self, table: Table, parts: Sequence[Part]) -> DataFrame:
+        rows = self._scan(table, [part for part in parts if not part.patch])
+        patches = [part for part in parts if part.patch]
+        if not patches:
+            return rows
+        untouched = rows.join(self._scan(table, patches), table.key, "left_anti")
+        patched = self._latest(table, patches).where("NOT _removed")
+        return untouched.unionByName(patched.select(table.columns))
+
     def _with_small_parts_gathered(self) -> Store:
         """Bound the number of folders per table without rewriting its first, large one."""
         store = self

@@ -21,7 +21,7 @@ from retailflow.operators.requests import (
     is_accepted,
     of_kind,
 )
-from retailflow.plans import order_desk
+from retailflow.plans import booking
 from retailflow.plans.bookkeeping import RequestBatch, as_received, journal_since, unhandled
 from retailflow.plans.line_changes import FEED, apply_changes, touched_rows
 from retailflow.sources.scratch import materialize
@@ -88,12 +88,11 @@ def stream_order_requests(
 
     def take(store: Store, arrived: DataFrame) -> Store:
         batch = RequestBatch(store, store.read("waiting_requests").unionByName(arrived))
-        nameable = store.read("sales_orders").where(F.col("order_id") <= boundary)
-        judged = order_desk.judge(store, order_desk.screen(batch, nameable), boundary)
-        booked = order_desk.hand_out_ids(store, judged)
+        judged = booking.judge(store, booking.screen(batch, boundary), boundary)
+        booked = booking.hand_out_ids(store, judged)
         waiting = as_received(batch.feed, booked.where("creation_unseen").select("seq"))
         writes = [
-            *order_desk.desk_writes(store, booked),
+            *booking.desk_writes(store, booked),
             *batch.journal_writes(booked.where("NOT creation_unseen")),
             Replace("waiting_requests", waiting),
         ]
@@ -107,7 +106,7 @@ def stream_order_requests(
         .groupBy("order_id")
         .agg(F.max(F.when(of_kind(CREATE_ORDER), F.col("seq"))).alias("created_by"))
     )
-    return order_desk.order_accounts(store, served).selectExpr(
+    return booking.order_accounts(store, served).selectExpr(
         "IF(created_by IS NULL, 'stored', 'created') AS origin",
         "coalesce(created_by, order_id) AS order_ref",
         "status",

@@ -16,7 +16,7 @@ def started_together(
     """Start `run(name)` for the `name` of every selected test that uses the calling fixture."""
     users = [item for item in request.session.items if request.fixturename in item.fixturenames]
     names = dict.fromkeys(item.callspec.params["name"] for item in users)
-    pool = ThreadPoolExecutor(6)
+    pool = ThreadPoolExecutor(8)
     try:
         yield {name: pool.submit(run, name) for name in names}
     finally:

@@ -14,7 +14,7 @@ from retailflow.learning.demand import forecast_category_demand
 from retailflow.learning.late_payments import predict_late_payment
 from retailflow.learning.recommendations import recommend_books
 from retailflow.learning.segments import segment_customers
-from tests.shops import customer, order, read_shop, rows_of, run_duckdb
+from tests.shops import book, customer, line, order, read_shop, rows_of, run_duckdb
 
 CUTOFF = date(2025, 7, 1)
 
@@ -60,15 +60,15 @@ def lists_by_customer(result) -> dict[int, list[dict]]:
 def test_recommendations_beat_the_best_seller_list(spark, large_shop, logged):
     earlier, later = purchases(large_shop)
     lists = lists_by_customer(recommend_books(spark, large_shop))
-    buyers = Counter(book for books in earlier.values() for book in books)
-    ranking = sorted(buyers, key=lambda book: (-buyers[book], book))
+    buyers = Counter(key for books in earlier.values() for key in books)
+    ranking = sorted(buyers, key=lambda key: (-buyers[key], key))
     assert lists.keys() == earlier.keys()
 
     hits = plain_hits = 0
     for customer_id, listed in lists.items():
         owned, books = set(earlier[customer_id]), {found["book_id"] for found in listed}
         assert len(books - owned) == len(listed) == 10
-        plain = [book for book in ranking[: len(owned) + 10] if book not in owned][:10]
+        plain = [key for key in ranking[: len(owned) + 10] if key not in owned][:10]
         hits += not books.isdisjoint(later.get(customer_id, ()))
         plain_hits += not set(plain).isdisjoint(later.get(customer_id, ()))
     judged = len(earlier.keys() & later.keys())
@@ -78,25 +78,25 @@ def test_recommendations_beat_the_best_seller_list(spark, large_shop, logged):
 
 def test_recommendations_are_the_best_of_all_books_by_earlier_orders(spark, awkward_shop):
     earlier, _ = purchases(awkward_shop)
-    buyers = Counter(book for books in earlier.values() for book in books)
+    buyers = Counter(key for books in earlier.values() for key in books)
     meetings = defaultdict(Counter)
     for books in earlier.values():
-        for at, book in enumerate(books):
+        for at, key in enumerate(books):
             for other in books[at + 1 : at + 1 + recommendations.NEIGHBOUR_DISTANCE]:
-                meetings[book][other] += 1
-                meetings[other][book] += 1
+                meetings[key][other] += 1
+                meetings[other][key] += 1
 
-    def strength(book: int, other: int) -> float:
-        share = meetings[book][other] / (meetings[book].total() + recommendations.SMOOTHING)
-        often = meetings[book][other] >= recommendations.MIN_MEETINGS
+    def strength(key: int, other: int) -> float:
+        share = meetings[key][other] / (meetings[key].total() + recommendations.SMOOTHING)
+        often = meetings[key][other] >= recommendations.MIN_MEETINGS
         return share if often and share >= recommendations.MIN_STRENGTH else 0
 
     lists = lists_by_customer(recommend_books(spark, awkward_shop))
     for customer_id, owned in earlier.items():
         scores = {
-            book: sum(strength(own, book) for own in owned)
-            + recommendations.POPULARITY_WEIGHT * buyers[book] / buyers.total()
-            for book in buyers.keys() - owned
+            key: sum(strength(own, key) for own in owned)
+            + recommendations.POPULARITY_WEIGHT * buyers[key] / buyers.total()
+            for key in buyers.keys() - owned
         }
         best = pytest.approx(sorted(scores.values(), reverse=True)[:10], abs=1e-5)
         listed = lists[customer_id]
@@ -134,6 +134,17 @@ def test_the_forecast_beats_the_mean_week(spark, large_shop, logged):
     assert logged() == pytest.approx((error, plain_error))
 
 
+def test_the_forecast_follows_a_trend_past_a_bulk_order(spark, make_shop):
+    weeks = range(-60, 0)
+    folder = make_shop(
+        books=[book(1, category_id=1)],
+        sales_orders=[order(week, day=date(2025, 6, 30) + timedelta(weeks=week)) for week in weeks],
+        order_lines=[line(week, week, 1, 10**6 if week == -30 else 200 + week) for week in weeks],
+    )
+    result = rows_of(forecast_category_demand(spark, folder).orderBy("week_start"))
+    assert [found["forecast_units"] for found in result] == pytest.approx(range(200, 213))
+
+
 def test_later_orders_do_not_move_the_forecast(spark, awkward_shop, make_shop):
     def forecast(folder: str) -> list[float]:
         result = forecast_category_demand(spark, folder).orderBy("category_id", "week_start")

@@ -8,10 +8,12 @@ from decimal import Decimal
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from retailflow.definitions import defined_names
 from retailflow.jobs import JOBS
 from retailflow.sources.store import Store
 from retailflow.streaming import feeds
 from tests.awkward import awkward_tables
+from tests.overlap import started_together
 from tests.shops import (
     DAY,
     assert_same_rows,
@@ -22,61 +24,74 @@ from tests.shops import (
     rows_of,
     stored_rows,
     write_rows,
+    write_shop,
 )
 from tests.test_line_changes import assert_feed_is_applied, assert_ledger_is_complete
 
+FEED_BY_JOB = {
+    "stream_apply_changes": "line_changes",
+    "stream_order_requests": "shop_requests",
+    "stream_stock_ledger": "line_changes",
+    "stream_csv_payments": "import_lines",
+    "stream_monthly_sales": "sales_orders",
+    "stream_order_balances": "payments",
+    "stream_stock_levels": "line_changes",
+}
 
-@pytest.fixture
-def run_interrupted(spark, make_shop, store_folder, tmp_path, monkeypatch):
-    """Feed a stream the awkward shop's table in two shuffled halves, and crash it in between.
 
-    The crash comes after the store has published but before Spark records the batch as done, so
-    the second run repeats that batch.
-    """
+@pytest.fixture(scope="module")
+def interrupted(request, spark, tmp_path_factory):
+    """Per job, its result and store after it got its feed in two shuffled halves, with a crash.
 
-    def run(name: str, table: str) -> list[dict]:
-        tables = awkward_tables(seed=1)
-        rows = random.Random(2).sample(tables[table], len(tables[table]))
-        folder = make_shop(**tables | {table: None})
-        folders = (folder, store_folder, str(tmp_path / "progress"))
-        publish = Store.publish
+    The crash comes after the store has published the first half but before Spark records the batch
+    as done, so the second run repeats that batch.
+    """
+    root, publish, doomed = tmp_path_factory.mktemp("streams"), Store.publish, set()
 
-        def publish_and_crash(*arguments, **marks):
-            publish(*arguments, **marks)
+    def publish_and_maybe_crash(store: Store, *writes, **marks) -> Store:
+        published = publish(store, *writes, **marks)
+        if store.folder in doomed:
+            doomed.remove(store.folder)
             raise OSError("lost the connection")
+        return published
+
+    def run(name: str) -> tuple[list[dict], str]:
+        tables, table, session = awkward_tables(seed=1), FEED_BY_JOB[name], spark.newSession()
+        rows = random.Random(2).sample(tables[table], len(tables[table]))
+        folder = write_shop(root / name / "shop", **tables | {table: None})
+        store_folder, progress = str(root / name / "store"), str(root / name / "progress")
 
         write_rows(f"{folder}/{table}.parquet/monday.parquet", table, rows[::2])
-        with monkeypatch.context() as patched, pytest.raises(StreamingQueryException, match="lost"):
-            patched.setattr(Store, "publish", publish_and_crash)
-            JOBS[name](spark, *folders)
+        doomed.add(store_folder)
+        with pytest.raises(StreamingQueryException, match="lost the connection"):
+            JOBS[name](session, folder, store_folder, progress)
         write_rows(f"{folder}/{table}.parquet/tuesday.parquet", table, rows[1::2])
-        result = rows_of(JOBS[name](spark, *folders))
-        assert Store.open(spark, store_folder).version >= 3
-        return result
+        result = rows_of(JOBS[name](session, folder, store_folder, progress))
+        assert Store.open(session, store_folder).version >= 3
+        return result, store_folder
 
-    return run
+    with pytest.MonkeyPatch.context() as patched:
+        patched.setattr(Store, "publish", publish_and_maybe_crash)
+        with started_together(request, run) as results:
+            yield results
 
 
-@pytest.mark.parametrize(
-    "name, table",
-    [
-        ("stream_monthly_sales", "sales_orders"),
-        ("stream_order_balances", "payments"),
-        ("stream_stock_levels", "line_changes"),
-    ],
-)
-def test_running_figures(run_interrupted, awkward_shop, name, table):
-    assert_same_rows(run_interrupted(name, table), defined_rows(awkward_shop, name))
+@pytest.mark.parametrize("name", [name for name in FEED_BY_JOB if name in defined_names()])
+def test_an_interrupted_stream_ends_at_its_definition(interrupted, awkward_shop, name):
+    result, _ = interrupted[name].result()
+    assert_same_rows(result, defined_rows(awkward_shop, name))
 
 
-def test_applying_changes(spark, run_interrupted, awkward_shop, store_folder):
-    result = run_interrupted("stream_apply_changes", "line_changes")
-    assert_same_rows(result, defined_rows(awkward_shop, "stream_apply_changes"))
+@pytest.mark.parametrize("name", ["stream_apply_changes"])
+def test_every_change_is_applied_once(spark, interrupted, awkward_shop, name):
+    _, store_folder = interrupted[name].result()
     assert_feed_is_applied(spark, awkward_shop, store_folder)
 
 
-def test_ledger(run_interrupted, awkward_shop):
-    assert_ledger_is_complete(run_interrupted("stream_stock_ledger", "line_changes"), awkward_shop)
+@pytest.mark.parametrize("name", ["stream_stock_ledger"])
+def test_every_movement_is_logged_once(interrupted, awkward_shop, name):
+    ledger, _ = interrupted[name].result()
+    assert_ledger_is_complete(ledger, awkward_shop)
 
 
 def test_a_single_feed_file_is_streamed_in_several_batches(spark, awkward_shop, store_folder):
@@ -86,9 +101,9 @@ def test_a_single_feed_file_is_streamed_in_several_batches(spark, awkward_shop,
     assert Store.open(spark, store_folder).version == 3
 
 
-def test_csv_payments(spark, run_interrupted, awkward_shop, store_folder):
-    result = run_interrupted("stream_csv_payments", "import_lines")
-    assert_same_rows(result, defined_rows(awkward_shop, "stream_csv_payments"))
+@pytest.mark.parametrize("name", ["stream_csv_payments"])
+def test_every_faulty_record_is_quarantined_once(spark, interrupted, awkward_shop, name):
+    _, store_folder = interrupted[name].result()
     quarantined = stored_rows(spark, store_folder, "rejected_records")["rejected_records"]
     expected = [
         (record["line_seq"], record["rule"])
@@ -100,10 +115,9 @@ def test_csv_payments(spark, run_interrupted, awkward_shop, store_folder):
     )
 
 
-def test_order_requests(spark, run_interrupted, awkward_shop, store_folder):
-    result = run_interrupted("stream_order_requests", "shop_requests")
-    assert_same_rows(result, defined_rows(awkward_shop, "stream_order_requests"))
-
+@pytest.mark.parametrize("name", ["stream_order_requests"])
+def test_every_request_is_booked_or_set_aside_once(spark, interrupted, awkward_shop, name):
+    _, store_folder = interrupted[name].result()
     names = ("order_lines", "payments", "stock_movements", "rejected_requests", "waiting_requests")
     stored = stored_rows(spark, store_folder, *names)
     for name, key in [("order_lines", "line_id"), ("payments", "payment_id")]:
