@@ -6,13 +6,16 @@ whether a book can be deleted or rekeyed depends on earlier deletes, rekeys and
 on the catalogue in turn. So the accepted catalogue requests are guessed, all requests are judged
 under the guess, and that yields the next guess. An outcome depends on earlier requests only, so
 each pass is right further into the log, and a guess that confirms itself is the serial result.
-The number of passes is the longest chain of catalogue requests that decide one another.
+
+The number of passes is the longest chain of catalogue requests that decide one another. Most of
+them read only those requests; the sales are judged again each time the catalogue has settled.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -83,17 +86,31 @@ def judge_interleaved(requests: DataFrame, tables: Tables) -> Verdicts:
     )
     blocking_edits = _edits_that_can_block(edits, holds, tables["order_lines"])
 
-    guess = catalogue_requests.selectExpr("*", "book_id AS stored_book_id").select(_EVENT).limit(0)
-    while True:
-        holders = materialize(_holders(screened, catalogue_requests, guess))
+    nothing = catalogue_requests.selectExpr("*", "book_id AS stored_book_id").limit(0)
+    unsold = holds.withColumn("moved", F.lit(_NEVER))
+    catalogue, _ = _settle_catalogue(catalogue_requests, unsold, nothing)
+    confirmed = False
+    while not confirmed:
+        events = catalogue.where(is_accepted())
+        holders = materialize(_holders(screened.where(of_kind(*SELLING_KINDS)), events))
         trade, customer_deletes = _settle_trade(_with_holders(screened, holders), leaving)
         moved = _first_movements(trade, blocking_edits, tables["order_lines"])
-        catalogue = _judge_catalogue(_with_holders(catalogue_requests, holders), holds, moved)
-        catalogue = materialize(catalogue)
-        accepted = catalogue.where(is_accepted()).select(_EVENT)
-        if guess.union(accepted).groupBy(_EVENT).count().where("count = 1").isEmpty():
-            publishers = _judge_publisher_deletes(requests, tables)
-            return Verdicts(trade, edits, catalogue, order_deletes, customer_deletes, publishers)
+        sold = materialize(holds.join(moved, "stored_book_id", "left"))
+        catalogue, confirmed = _settle_catalogue(catalogue_requests, sold, events)
+    publisher_deletes = _judge_publisher_deletes(requests, tables)
+    return Verdicts(trade, edits, catalogue, order_deletes, customer_deletes, publisher_deletes)
+
+
+def _settle_catalogue(
+    requests: DataFrame, holds: DataFrame, guess: DataFrame
+) -> tuple[DataFrame, bool]:
+    """Judge the catalogue requests for given sales, and tell whether `guess` was right at once."""
+    for passes in count(1):
+        named = _with_holders(requests, _holders(requests, guess))
+        judged = materialize(_judge_catalogue(named, holds))
+        accepted = judged.where(is_accepted())
+        if stack([guess, accepted]).groupBy(_EVENT).count().where("count = 1").isEmpty():
+            return judged, passes == 1
         guess = accepted
 
 
@@ -178,18 +195,17 @@ def _edits_that_can_block(edits: DataFrame, holds: DataFrame, lines: DataFrame)
     return None if found.isEmpty() else found
 
 
-def _holders(trade: DataFrame, catalogue: DataFrame, events: DataFrame) -> DataFrame:
+def _holders(requests: DataFrame, events: DataFrame) -> DataFrame:
     """For the requests whose ids earlier `events` have changed hands: who holds them by then.
 
     `holder` is a one-element array of the book under `book_id`, and `taken` tells whether there is
     one under `new_book_id`. Either is null where the stored books still have the answer.
     """
-    rekeys, rekeyed = catalogue.where(of_kind(REKEY_BOOK)), events.where(of_kind(REKEY_BOOK))
+    ids = [column for column in ("book_id", "new_book_id") if column in requests.columns]
+    rekeyed = events.where(of_kind(REKEY_BOOK))
     # At one seq a request looks up its two ids before it vacates one and fills the other.
     timeline = [
-        trade.where(of_kind(*SELLING_KINDS)).selectExpr("book_id AS id", "seq", "0 AS step"),
-        catalogue.selectExpr("book_id AS id", "seq", "0 AS step"),
-        rekeys.selectExpr("new_book_id AS id", "seq", "1 AS step"),
+        requests.select("seq", F.posexplode(F.array(ids)).alias("step", "id")),
         events.selectExpr("book_id AS id", "seq", "2 AS step", "array(bigint(NULL)) AS book"),
         rekeyed.selectExpr(
             "new_book_id AS id", "seq", "3 AS step", "array(stored_book_id) AS book"
@@ -250,7 +266,7 @@ def _first_movements(trade: DataFrame, edits: DataFrame | None, lines: DataFrame
     return moved.groupBy(F.col("book_id").alias("stored_book_id")).agg(F.min("seq").alias("moved"))
 
 
-def _judge_catalogue(requests: DataFrame, holds: DataFrame, moved: DataFrame) -> DataFrame:
+def _judge_catalogue(requests: DataFrame, holds: DataFrame) -> DataFrame:
     mentioned = holds.selectExpr("stored_book_id AS new_book_id")
     requests = flag_known(requests, mentioned, "new_book_id", "mentioned")
     deletes = of_kind(DELETE_BOOK)
@@ -261,5 +277,5 @@ def _judge_catalogue(requests: DataFrame, holds: DataFrame, moved: DataFrame) ->
         .when(~deletes & F.coalesce("taken", "mentioned"), "id_in_use")
         .otherwise(ACCEPTED)
     )
-    held = lookup(requests, holds.join(moved, "stored_book_id", "left"), "stored_book_id")
+    held = lookup(requests, holds, "stored_book_id")
     return held.select(*_EVENT, outcome.alias("outcome"))

@@ -10,7 +10,7 @@ next run resumes there. Without `store_folder` it is a trial run on a throwaway
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from uuid import uuid4
 
@@ -34,17 +34,26 @@ _STATE_ON_DISK = {
 }
 
 
-@contextmanager
-def state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Keep the state of streams started inside off the heap, unless the session says otherwise."""
+def state_on_disk(spark: SparkSession) -> dict[str, str]:
+    """The settings that keep a stream's state off the heap, less any that the session has made."""
     unset = [name for name in _STATE_ON_DISK if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, _STATE_ON_DISK[name])
+    return {name: _STATE_ON_DISK[name] for name in unset}
+
+
+@contextmanager
+def _settings_for_start(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """A stream copies the session's settings as it starts, so they are changed only that long."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
     try:
         yield
     finally:
-        for name in unset:
-            spark.conf.unset(name)
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
 
 class FeedRun:
@@ -78,6 +87,7 @@ class FeedRun:
         stream: DataFrame,
         apply: Callable[[Store, DataFrame], Store],
         output_mode: str = "append",
+        settings: Mapping[str, str] | None = None,
     ) -> Store:
         """Have `apply` publish every batch that is waiting, and return the store after the last.
 
@@ -89,13 +99,14 @@ class FeedRun:
                 latest = Store.open(self.spark, self.store.folder, seed=self.folder)
                 self.store = apply(latest, batch)
 
-        query = (
+        writer = (
             stream.writeStream.foreachBatch(on_batch)
             .outputMode(output_mode)
             .option("checkpointLocation", f"{self._progress}/checkpoint")
             .trigger(availableNow=True)
-            .start()
         )
+        with _settings_for_start(self.spark, settings or {}):
+            query = writer.start()
         try:
             query.awaitTermination()
         finally:

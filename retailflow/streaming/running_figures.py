@@ -31,7 +31,9 @@ def stream_monthly_sales(
     def publish(store: Store, months: DataFrame) -> Store:
         return store.publish([Replace("running_monthly_sales", months)])
 
-    return run.catch_up(report, publish, "complete").read("running_monthly_sales")
+    # The state is one row per month at any scale, and every partition of it costs a commit.
+    few_partitions = {"spark.sql.shuffle.partitions": "4"}
+    return run.catch_up(report, publish, "complete", few_partitions).read("running_monthly_sales")
 
 
 def stream_order_balances(
@@ -63,8 +65,8 @@ def stream_order_balances(
         )
         return store.publish([Merge("running_order_balances", balances)])
 
-    with state_on_disk(spark):
-        return run.catch_up(paid, publish, "update").read("running_order_balances")
+    store = run.catch_up(paid, publish, "update", state_on_disk(spark))
+    return store.read("running_order_balances")
 
 
 def stream_stock_levels(
@@ -91,5 +93,5 @@ def stream_stock_levels(
     def publish(store: Store, changed: DataFrame) -> Store:
         return store.publish([Merge("running_stock_changes", changed)])
 
-    with state_on_disk(spark):
-        return run.catch_up(levels, publish, "update").read("running_stock_changes")
+    store = run.catch_up(levels, publish, "update", state_on_disk(spark))
+    return store.read("running_stock_changes")

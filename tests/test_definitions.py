@@ -25,11 +25,16 @@ AWKWARD_SETTINGS = {
 def shop_results(request, spark, data_dir, awkward_shop, empty_shop):
     """A shop and the pending results of the selected jobs on it."""
     folders = {"sample": str(data_dir / "sf0.001"), "awkward": awkward_shop, "empty": empty_shop}
-    folder, session = folders[request.param], spark.newSession()
-    if request.param == "awkward":
-        for setting, value in AWKWARD_SETTINGS.items():
+    folder = folders[request.param]
+    settings = AWKWARD_SETTINGS if request.param == "awkward" else {}
+
+    def run(name: str) -> pa.Table:
+        session = spark.newSession()
+        for setting, value in settings.items():
             session.conf.set(setting, value)
-    with started_together(request, lambda name: JOBS[name](session, folder).toArrow()) as results:
+        return JOBS[name](session, folder).toArrow()
+
+    with started_together(request, run) as results:
         yield folder, results
 
 

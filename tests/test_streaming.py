@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -61,6 +62,7 @@ def interrupted(request, spark, tmp_path_factory):
         folder = write_shop(root / name / "shop", **tables | {table: None})
         store_folder, progress = str(root / name / "store"), str(root / name / "progress")
 
+        settings = session.conf.getAll
         write_rows(f"{folder}/{table}.parquet/monday.parquet", table, rows[::2])
         doomed.add(store_folder)
         with pytest.raises(StreamingQueryException, match="lost the connection"):
@@ -68,6 +70,7 @@ def interrupted(request, spark, tmp_path_factory):
         write_rows(f"{folder}/{table}.parquet/tuesday.parquet", table, rows[1::2])
         result = rows_of(JOBS[name](session, folder, store_folder, progress))
         assert Store.open(session, store_folder).version >= 3
+        assert session.conf.getAll == settings
         return result, store_folder
 
     with pytest.MonkeyPatch.context() as patched:
@@ -88,6 +91,12 @@ def test_every_change_is_applied_once(spark, interrupted, awkward_shop, name):
     assert_feed_is_applied(spark, awkward_shop, store_folder)
 
 
+@pytest.mark.parametrize("name", ["stream_order_balances", "stream_stock_levels"])
+def test_growing_state_is_kept_in_rocksdb(interrupted, name):
+    _, store_folder = interrupted[name].result()
+    assert any(Path(store_folder).parent.glob("progress/checkpoint/state/*/*/*.changelog"))
+
+
 @pytest.mark.parametrize("name", ["stream_stock_ledger"])
 def test_every_movement_is_logged_once(interrupted, awkward_shop, name):
     ledger, _ = interrupted[name].result()
