@@ -144,7 +144,7 @@ def export_tables(spark: SparkSession, folder: str, export_folder: str | None =
         return tables[name].select([F.col(f.name).cast(f.type) for f in TABLES[name].fields])
 
     def figures(rows: DataFrame, name: str, count: str, sign: int) -> DataFrame:
-        checksum = F.xxhash64(*rows.columns).cast("decimal(20,0)") * sign
+        checksum = F.hash(*rows.columns).cast("bigint") * sign
         return rows.select(
             F.lit(name).alias("table_name"), F.lit(1).alias(count), checksum.alias("difference")
         )

@@ -8,9 +8,11 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from retailflow.plans import audits, catalog, rebuilds, reports
 from retailflow.sources.store import Store
+from retailflow.sources.tables import read_shop_tables
 from tests.shops import (
     DAY,
     assert_same_rows,
@@ -71,9 +73,8 @@ def test_the_built_store_has_the_known_totals_stock_and_ledger(spark, built):
                   order_paid(2), order_balance(2)""",
     )
     assert tuple(figures.first()) == (3521410, 2736600, 4099, 21, 320, 11200, 39890)
-    assert {check["verdict"] for check in rows_of(audits.store_health_check(spark, built))} == {
-        "PASS"
-    }
+    checks = rows_of(audits.store_health_check(spark, built))
+    assert {check["verdict"] for check in checks} == {"PASS"}
     assert audits.check_foreign_keys(spark, built).isEmpty()
 
 
@@ -156,6 +157,21 @@ def test_derived_figures_may_outgrow_the_types_they_were_entered_in(spark, make_
     assert (sums["sales_orders"], sums["books"]) == (2 * most * dearest, -2 * most)
 
 
+def test_an_export_that_reads_back_differently_fails(spark, data_dir, tmp_path, monkeypatch):
+    folder, export_folder = str(data_dir / "sf0.001"), str(tmp_path / "export")
+
+    def read_with_damage(session, source):
+        tables = read_shop_tables(session, source)
+        if source == export_folder:
+            tables["order_lines"] = tables["order_lines"].withColumn("quantity", F.lit(0))
+        return tables
+
+    monkeypatch.setattr(rebuilds, "read_shop_tables", read_with_damage)
+    report = rows_of(rebuilds.export_tables(spark, folder, export_folder))
+    failed = [table["table_name"] for table in report if table["verdict"] == "FAIL"]
+    assert failed == ["order_lines"]
+
+
 def test_the_dated_layout_is_sorted_and_read_by_year(spark, awkward_shop, store_folder):
     rebuilds.write_dated_layout(spark, awkward_shop, store_folder)
     rebuilds.write_dated_layout(spark, awkward_shop, store_folder)

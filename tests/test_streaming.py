@@ -119,9 +119,8 @@ def test_every_faulty_record_is_quarantined_once(spark, interrupted, awkward_sho
         for record in defined_rows(awkward_shop, "csv_quarantine")
         if record["table_name"] == "payments" and record["rule"] != "key"
     ]
-    assert sorted((record["line_seq"], record["rule"]) for record in quarantined) == sorted(
-        expected
-    )
+    found = [(record["line_seq"], record["rule"]) for record in quarantined]
+    assert sorted(found) == sorted(expected)
 
 
 @pytest.mark.parametrize("name", ["stream_order_requests"])
