@@ -1,0 +1,48 @@
+"""Running Python inside Spark tasks, with Arrow as transport and few Python objects at a time."""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Iterable, Iterator
+from itertools import islice
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
+from pyspark.sql.types import DataType
+
+_ROWS_AT_ONCE = 512
+
+
+def per_text(function: Callable[[str], object], text: str | Column, returns: str) -> Column:
+    """The function of every text, as the DDL type `returns`. A null text is passed as empty."""
+    spark_type = DataType.fromDDL(returns)
+    arrow_type = to_arrow_type(spark_type)
+
+    def apply(texts):
+        return pa.array([function(each.as_py() or "") for each in texts], arrow_type)
+
+    return F.arrow_udf(apply, spark_type)(text)
+
+
+def map_rows(
+    rows: DataFrame, function: Callable[[Iterator[tuple]], Iterable[tuple]], returns: str
+) -> DataFrame:
+    """Pass each partition through a generator of tuples that have the DDL schema `returns`."""
+    spark_schema = DataType.fromDDL(returns)
+    schema = to_arrow_schema(spark_schema)
+
+    def apply(batches):
+        made = iter(function(_tuples(batches)))
+        while chunk := list(islice(made, _ROWS_AT_ONCE)):
+            columns = [pa.array(values, field.type) for values, field in zip(zip(*chunk), schema)]
+            yield pa.RecordBatch.from_arrays(columns, schema=schema)
+
+    return rows.mapInArrow(apply, spark_schema)
+
+
+def _tuples(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
+    for batch in batches:
+        for start in range(0, batch.num_rows, _ROWS_AT_ONCE):
+            columns = batch.slice(start, _ROWS_AT_ONCE).columns
+            yield from zip(*(column.to_pylist() for column in columns))

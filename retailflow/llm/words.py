@@ -1,0 +1,19 @@
+"""The one definition of a word: a run of letters, marks and digits, in lower case."""
+
+from __future__ import annotations
+
+import regex
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+WORD = regex.compile(r"[\p{L}\p{M}\p{N}]+")
+
+
+def words_of(text: str) -> list[str]:
+    """The words of a text, for use inside a task."""
+    return WORD.findall(text.lower())
+
+
+def words_column(text: str | Column) -> Column:
+    """The words of a text column. A null text has none."""
+    return F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(WORD.pattern), 0)
