@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retailflow.llm import html_blocks
+from retailflow.llm.frames import unpacked
 from retailflow.llm.tasks import per_text
 
 _FEATURES = (
@@ -85,18 +86,17 @@ def train_block_tree(labelled: DataFrame, max_depth: int = 7) -> Split | bool:
     return _tree(learner.fit(examples)._java_obj.rootNode())
 
 
-def extract_main_text(pages: DataFrame, tree: Split | bool) -> DataFrame:
-    """Per row: `page_id`, `url`, the main `text` of `html` with one line per block, and `n_blocks`.
+def with_main_text(pages: DataFrame, tree: Split | bool) -> DataFrame:
+    """Add `text`, the main text of `html` with one line per block. It replaces such a column.
 
     Character references are decoded, and white space inside a block becomes one space. A page that
     is null, empty or all boilerplate gives the empty text. Pages are read whole and one by one, so
-    repeated rows and null ids or urls pass through. Other columns are ignored.
+    repeated rows, and any other columns with their nulls, pass through.
     """
     blocks = per_text(html_blocks.text_blocks, "html", html_blocks.BLOCKS)
-    parsed = _with_best_zone(pages.select("page_id", "url", blocks.alias("blocks")))
+    parsed = _with_best_zone(pages.select(F.struct("*").alias("row"), blocks.alias("blocks")))
     main = F.filter("blocks", lambda block, index: _decide(tree, _features(block, index)))
-    text = F.array_join(main["text"], "\n")
-    return parsed.select("page_id", "url", text.alias("text"), F.size("blocks").alias("n_blocks"))
+    return unpacked(parsed, {"text": F.array_join(main["text"], "\n")})
 
 
 def _with_best_zone(pages: DataFrame) -> DataFrame:

@@ -13,10 +13,14 @@ from pyspark.sql import functions as F
 
 from retailflow.llm import (
     decontamination,
+    embedding_dedup,
     html_extraction,
+    language,
+    near_duplicates,
     packing,
     secret_scan,
     sharding,
+    toxicity,
     warc,
 )
 from retailflow.sources.scratch import materialize, scratch_path
@@ -36,6 +40,57 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     return decontamination.flag_contaminated(docs, read_corpus_table(spark, folder, "benchmark"))
 
 
+def toxicity_scores(spark: SparkSession, folder: str, threshold: float = 0.3) -> DataFrame:
+    """Per document: how likely it is toxic, the decision, and its toxic passages.
+
+    The labels of a fixed quarter of the documents are `held_out`, so accuracy can be measured there.
+    """
+    docs = read_corpus_table(spark, folder, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    labels = read_corpus_table(spark, folder, "labels").where(~held_out)
+    return toxicity.score_toxicity(docs, toxicity.train_toxicity_model(docs, labels)).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "score",
+        (F.col("score") >= threshold).cast("int").alias("predicted"),
+        "passages",
+    )
+
+
+def identified_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document (`doc_id`) and per page (`page_id`): its language, and whether that is accepted.
+
+    A document's host is its `source`; its `lang` only trains the text model. A page is judged by
+    its main text, its address and the language that its markup declares.
+    """
+    docs = read_corpus_table(spark, folder, "documents")
+    pages = read_corpus_table(spark, folder, "pages").select(
+        "page_id", "url", "html", language.declared_language("html").alias("declared")
+    )
+    tree = html_extraction.train_block_tree(html_extraction.labelled_blocks(spark))
+    texts = html_extraction.with_main_text(pages, tree).unionByName(
+        docs.select("doc_id", "text", F.col("source").alias("url")), allowMissingColumns=True
+    )
+    judged = language.identify_languages(
+        texts,
+        language.train_text_model(docs),
+        key=F.struct("doc_id", "page_id"),
+        address=F.col("url"),
+        declared=F.col("declared"),
+    )
+    return judged.select("key.*", "language", "confidence", "accepted")
+
+
+def embedding_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Per vector: its links at a cosine of 0.9 or more, its component, and whether it is kept."""
+    return embedding_dedup.link_embeddings(read_corpus_table(spark, folder, "embeddings"))
+
+
+def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: its class of near duplicates, and whether it is the one that is kept."""
+    return near_duplicates.duplicate_classes(read_corpus_table(spark, folder, "documents"))
+
+
 def secret_report(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: its secrets counted by kind and listed as `kind:start:end`, never quoted.
 
@@ -93,7 +148,7 @@ def shard_assignment(spark: SparkSession, folder: str, shards: int = 40) -> Data
 def main_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Per page: its main text and the length of that."""
     tree = html_extraction.train_block_tree(html_extraction.labelled_blocks(spark))
-    texts = html_extraction.extract_main_text(read_corpus_table(spark, folder, "pages"), tree)
+    texts = html_extraction.with_main_text(read_corpus_table(spark, folder, "pages"), tree)
     return texts.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
 
 
