@@ -3,28 +3,58 @@
 This is the alternating large-star and small-star method of Kiveris et al., "Connected Components
 in MapReduce and Beyond" (2014). The number of links never grows, a chain is about halved by every
 pass, and no step gathers the neighbours of an id, so long chains and huge groups are both safe.
+Before the first pass, each task joins up the links that it happens to hold, which saves passes.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from retailflow.operators.joins import lookup
+from retailflow.operators.tasks import map_batches
 from retailflow.sources.scratch import materialize
 
+_LINKS_AT_ONCE = 1_000_000
+
 
 def with_group_id(rows: DataFrame, key: str, links: DataFrame) -> DataFrame:
     """Add `group_id`: the lowest id that a row's `key` reaches over the two-column `links`."""
     one, other = links.columns
     edges = links.select(F.greatest(one, other).alias("high"), F.least(one, other).alias("low"))
-    edges = materialize(edges.where("high > low").distinct())
+    edges = edges.where("high > low").distinct()
+    edges = materialize(map_batches(edges, _local_stars, "high long, low long").distinct())
     while not _are_stars(edges):
         edges = materialize(_small_star(_large_star(edges)))
     roots = edges.select(F.col("high").alias(key), F.col("low").alias("group_id"))
     return rows.join(roots, key, "left").withColumn("group_id", F.coalesce("group_id", key))
 
 
+def lowest_reachable(count: int, one: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """For each of the numbers below `count`, the lowest that links from `one` to `other` reach."""
+    lowest = np.arange(count)
+    while ((ends := lowest[one]) != (other_ends := lowest[other])).any():
+        np.minimum.at(lowest, np.maximum(ends, other_ends), np.minimum(ends, other_ends))
+        while (lowest != (further := lowest[lowest])).any():
+            lowest = further
+    return lowest
+
+
+def _local_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, int]]:
+    for first in batches:
+        held = [first]
+        while sum(map(len, held)) < _LINKS_AT_ONCE and (batch := next(batches, None)) is not None:
+            held.append(batch)
+        ends = np.array([column.to_numpy() for column in pa.Table.from_batches(held).columns])
+        ids, numbers = np.unique(ends, return_inverse=True)
+        roots = ids[lowest_reachable(len(ids), *numbers.reshape(ends.shape))]
+        yield from zip(ids[ids > roots].tolist(), roots[ids > roots].tolist())
+
+
 def _lowest_neighbours(edges: DataFrame) -> DataFrame:
     return edges.groupBy("high").agg(F.min("low").alias("lowest"))
 
