@@ -2,10 +2,3 @@
 
 Nothing else in the library depends on this package.
 """
-
-import sys
-
-from pyspark import cloudpickle
-
-# Task code travels with its job, so that executors do not need this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -15,8 +15,8 @@ from operator import itemgetter
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from retailflow.llm.tasks import map_rows
 from retailflow.operators.joins import lookup
+from retailflow.operators.tasks import map_rows
 from retailflow.sources.scratch import materialize
 
 # Takes a bucket and two blocks of its items. The second is None for the pairs inside the first.

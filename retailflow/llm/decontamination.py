@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from retailflow.llm.frames import broadcast_if_few, row_key, without_keys
-from retailflow.llm.words import words_column
+from retailflow.llm.texts import words_column
 from retailflow.operators.joins import lookup
 from retailflow.sources.scratch import materialize
 

@@ -21,9 +21,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import FloatType
 
 from retailflow.llm.buckets import bucket_members, likeliest_partners, map_tiles
-from retailflow.llm.tasks import map_rows
-from retailflow.operators.components import with_group_id
+from retailflow.operators.components import lowest_reachable, with_group_id
 from retailflow.operators.joins import lookup
+from retailflow.operators.tasks import map_rows
 from retailflow.sources.scratch import materialize
 
 _MIN_BITS, _MAX_BITS, _TABLE_BITS = 4, 32, 14
@@ -150,11 +150,7 @@ class _Space:
             is_new = (table[one] != table[other]) | (table[one] >= bucket)
             one, other = one[is_new], other[is_new]
 
-        anchors = np.arange(len(ids))
-        while (anchors[one] != anchors[other]).any():
-            np.minimum.at(anchors, one, anchors[other])
-            np.minimum.at(anchors, other, anchors[one])
-            anchors = anchors[anchors]
+        anchors = lowest_reachable(len(ids), one, other)
         links = np.bincount(np.concatenate([one, other]))
         for index in np.flatnonzero(links):
             yield ids[index], int(links[index]), ids[anchors[index]]

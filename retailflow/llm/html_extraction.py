@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from retailflow.llm import html_blocks
 from retailflow.llm.frames import unpacked
-from retailflow.llm.tasks import per_text
+from retailflow.llm.texts import per_text
 
 _FEATURES = (
     "standing",

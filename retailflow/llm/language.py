@@ -22,8 +22,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from retailflow.llm.frames import row_key, without_keys
-from retailflow.llm.tasks import map_rows, per_text
+from retailflow.llm.texts import per_text
 from retailflow.operators.joins import lookup
+from retailflow.operators.tasks import map_rows
 from retailflow.sources.scratch import materialize
 
 # The ISO 639 code for a text in none of the trained languages. Its model is uniform.

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from retailflow.llm.frames import unpacked, with_rank
-from retailflow.llm.tasks import map_rows
+from retailflow.operators.tasks import map_rows
 from retailflow.sources.scratch import materialize
 
 _ID_BYTES = 4

@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 
 from retailflow.llm.frames import broadcast_if_few, training_sample
 from retailflow.llm.segments import Segment, maximal_segments, surprise
-from retailflow.llm.tasks import map_rows, per_text
-from retailflow.llm.words import WORD, words_column, words_of
+from retailflow.llm.texts import WORD, per_text, words_column, words_of
+from retailflow.operators.tasks import map_rows
 from retailflow.sources.scratch import materialize
 
 _FOLDS = 8

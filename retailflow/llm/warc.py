@@ -20,9 +20,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retailflow.llm.frames import broadcast_if_few, unpacked
-from retailflow.llm.tasks import map_rows
 from retailflow.llm.warc_format import Archive, encode_record
 from retailflow.operators.joins import lookup
+from retailflow.operators.tasks import map_rows
 from retailflow.sources import files
 from retailflow.sources.scratch import materialize
 
