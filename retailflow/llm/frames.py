@@ -63,7 +63,5 @@ def unpacked(rows: DataFrame, added: Mapping[str, Column]) -> DataFrame:
     Operators carry the caller's columns in that struct, where no working column can clash.
     """
     kept = [name for name in rows.schema["row"].dataType.names if name.lower() not in added]
-    return rows.select(
-        *(F.col("row")[name].alias(name) for name in kept),
-        *(column.alias(name) for name, column in added.items()),
-    )
+    computed = rows.withColumn("added", F.struct(*(c.alias(name) for name, c in added.items())))
+    return computed.select(*(computed["row"][name].alias(name) for name in kept), "added.*")

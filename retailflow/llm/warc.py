@@ -51,7 +51,7 @@ def write_warc(
     """
     spark = pages.sparkSession
     files.create_folder(spark, folder)
-    address = files.uri(spark, folder)
+    address = files.qualified(spark, folder)
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
 
     payload = F.coalesce("html", F.lit("")).cast("binary")
@@ -112,8 +112,9 @@ def resolve_revisits(records: DataFrame, *inherited: str) -> DataFrame:
     return others.unionByName(unpacked(lookup(revisits, responses, "refers_to_id"), taken))
 
 
-def _locate(uri: str) -> tuple[FileSystem, str]:
-    return FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", uri))
+def _locate(path: str) -> tuple[FileSystem, str]:
+    """PyArrow's file system and path for a qualified path as Hadoop writes it."""
+    return FileSystem.from_uri(quote(re.sub(r"^s3[an]:", "s3:", path), safe="/:@"))
 
 
 def _record_id(page_id: int | None, digest: str, date: str) -> str:
@@ -152,14 +153,14 @@ def _write_file(folder: str, members: Iterator[bytes]) -> Iterator[tuple]:
     yield f"{folder}/{name}", records, size
 
 
-def _read_range(uri: str, start: int, end: int) -> Iterator[tuple]:
-    file_system, path = _locate(uri)
+def _read_range(name: str, start: int, end: int) -> Iterator[tuple]:
+    file_system, path = _locate(name)
     with file_system.open_input_file(path) as file:
         for offset, record in Archive(file).records(start, end):
             header = record.headers.get if record else {"warc-type": "damaged"}.get
             page_id = _PAGE_ID.fullmatch(header("page-id", ""))
             yield (
-                uri,
+                name,
                 offset,
                 header("warc-type"),
                 header("warc-record-id"),
