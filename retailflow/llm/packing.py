@@ -10,7 +10,6 @@ a corpus of any size. Every piece then finds its place from its rank among those
 
 from __future__ import annotations
 
-import struct
 from collections import defaultdict
 from collections.abc import Iterator, Mapping
 from pathlib import Path
@@ -18,15 +17,12 @@ from pathlib import Path
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
+from retailflow.llm.encoding import ID, Encoder
 from retailflow.llm.frames import unpacked, with_rank
-from retailflow.operators.tasks import map_rows
+from retailflow.operators.tasks import map_batches, map_rows
 from retailflow.sources.scratch import materialize
 
-_ID_BYTES = 4
-_CACHED_WORDS = 500_000
-_CACHED_WORD_BYTES = 64
 _PLAN = "length long, first_rank long, end_rank long, first_sequence long, each long, filled long"
 
 
@@ -41,22 +37,26 @@ def token_pieces(
 
     Returns `doc_id`, `piece`, `start`, `length` and `ids` (little-endian unsigned 32-bit). A null
     or empty text gives the end id alone. Every row counts, also repeated ones and those without id;
-    other columns are ignored. `word_by_word` reuses the ids of words seen before. It is several
+    other columns are ignored. `word_by_word` reuses the ids of words seen before. It is many
     times faster, and exact for tokenizers that drop white space and never merge across it.
     """
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
+    shared = docs.sparkSession.sparkContext.broadcast({"definition": definition})
+    end, piece_bytes = np.array(end_id, ID).tobytes(), capacity * ID.itemsize
 
-    def cut(rows):
-        encoder = _Encoder(definition)
-        end, piece_bytes = struct.pack("<I", end_id), capacity * _ID_BYTES
-        for doc_id, text in rows:
-            ids = (encoder.by_words(text) if word_by_word else encoder.whole(text)) + end
-            for piece, start in enumerate(range(0, len(ids), piece_bytes)):
-                part = ids[start : start + piece_bytes]
-                yield doc_id, piece, start // _ID_BYTES, len(part) // _ID_BYTES, part
+    def cut(batches):
+        # A broadcast stays with its Python worker, so one encoder serves all that worker's tasks.
+        encoder = shared.value.setdefault("encoder", Encoder(shared.value["definition"]))
+        encode = encoder.by_words if word_by_word else encoder.whole
+        for batch in batches:
+            for doc_id, ids in zip(batch["doc_id"].to_pylist(), encode(batch["text"])):
+                ids += end
+                for piece, start in enumerate(range(0, len(ids), piece_bytes)):
+                    part = ids[start : start + piece_bytes]
+                    yield doc_id, piece, piece * capacity, len(part) // ID.itemsize, part
 
-    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).cast("binary").alias("text"))
-    return map_rows(texts, cut, "doc_id long, piece int, start long, length long, ids binary")
+    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    return map_batches(texts, cut, "doc_id long, piece int, start long, length long, ids binary")
 
 
 def pack_pieces(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
@@ -91,8 +91,8 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
 
     def concatenate(rows):
         for sequence_id, parts in rows:
-            ids = np.frombuffer(b"".join(parts), "<u4").astype(np.int32)
-            yield sequence_id, ids, [len(part) // _ID_BYTES for part in parts]
+            ids = np.frombuffer(b"".join(parts), ID).astype(np.int32)
+            yield sequence_id, ids, [len(part) // ID.itemsize for part in parts]
 
     parts = F.sort_array(F.collect_list(F.struct("offset", "ids")))["ids"]
     sequences = packed.groupBy("sequence_id").agg(parts.alias("parts"))
@@ -148,27 +148,3 @@ class _OpenSequences:
         self._largest[node] = room if self._runs[room] else 0
         while node := node // 2:
             self._largest[node] = max(self._largest[2 * node], self._largest[2 * node + 1])
-
-
-class _Encoder(dict):
-    """Packed token ids of UTF-8 text, with a bounded memory of single words."""
-
-    def __init__(self, definition: str):
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-
-    def whole(self, text: bytes) -> bytes:
-        ids = self._tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False).ids
-        return struct.pack(f"<{len(ids)}I", *ids)
-
-    def by_words(self, text: bytes) -> bytes:
-        return b"".join(map(self.__getitem__, text.split()))
-
-    def __missing__(self, word: bytes) -> bytes:
-        ids = self.whole(word)
-        if len(self) >= _CACHED_WORDS:
-            self.clear()
-        if len(word) <= _CACHED_WORD_BYTES:
-            self[word] = ids
-        return ids
