@@ -13,7 +13,8 @@ from tokenizers import Tokenizer
 
 ID = np.dtype("<u4")
 
-_REMEMBERED_BYTES = 64 * 2**20
+_REMEMBERED_BYTES = 48 * 2**20
+_BYTES_AT_ONCE = 8 * 2**20
 _WORDS_AT_ONCE = 256
 _SEPARATOR = "^"
 
@@ -32,6 +33,13 @@ class Encoder:
 
     def by_words(self, texts: pa.Array) -> Iterator[bytes]:
         """The same, for a tokenizer that drops white space and never merges across it."""
+        sizes = pc.binary_length(texts).to_numpy()
+        starts = np.unique((sizes.cumsum() - sizes) // _BYTES_AT_ONCE, return_index=True)[1]
+        for start, end in pairwise([*starts, len(texts)]):
+            yield from self._by_words(texts[start:end])
+            pa.default_memory_pool().release_unused()
+
+    def _by_words(self, texts: pa.Array) -> Iterator[bytes]:
         split = pc.ascii_split_whitespace(texts)
         words = split.flatten().dictionary_encode()
         ids_of_word = self._look_up(words.dictionary.cast(pa.string()))
@@ -40,7 +48,10 @@ class Encoder:
             yield pc.binary_join(pa.ListArray.from_arrays([0, len(parts)], parts), b"")[0].as_py()
 
     def _look_up(self, distinct: pa.Array) -> pa.Array:
-        places = pc.index_in(distinct, self._words).fill_null(-1).to_numpy().copy()
+        # Asked this way round, Arrow builds its hash table from the smaller of the two.
+        asked_as = pc.index_in(self._words, distinct).fill_null(-1).to_numpy()
+        places = np.full(len(distinct), -1)
+        places[asked_as[asked_as >= 0]] = np.flatnonzero(asked_as >= 0)
         unseen = distinct.filter(places < 0)
         places[places < 0] = len(self._words) + np.arange(len(unseen))
         starts = range(0, len(unseen), _WORDS_AT_ONCE)
