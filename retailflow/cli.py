@@ -13,13 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 from retailflow.jobs import JOBS
 from retailflow.plans.catalog import run_sql
 from retailflow.plans.inserts import insert_parquet
+from retailflow.plans.layouts import answer_order_lookups
 from retailflow.session import build_session
 from retailflow.sources.store import Store
 from retailflow.streaming.feeds import give_up_waiting
 
 
 def compact(spark: SparkSession, folder: str) -> None:
-    """Rewrite each table of a store as one folder, so that reads no longer apply patches."""
+    """Rewrite each table of a store as one sorted folder, so that reads are cheap again."""
     Store.open(spark, folder).compact()
 
 
@@ -27,6 +28,7 @@ COMMANDS: dict[str, Callable[..., DataFrame | None]] = {
     **JOBS,
     "sql": run_sql,
     "insert": insert_parquet,
+    "answer_order_lookups": answer_order_lookups,
     "compact": compact,
     "give_up_waiting": give_up_waiting,
 }
@@ -61,8 +63,14 @@ def _parser() -> argparse.ArgumentParser:
 def _add_parameter(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
     """Required parameters become arguments and the others options, typed by their annotation."""
     flag, default = "--" + parameter.name.replace("_", "-"), parameter.default
-    parsers = {"int": int, "date": date.fromisoformat, "datetime": _instant}
-    parse = parsers.get(parameter.annotation, str)
+    parsers = {
+        "int": int,
+        "float": float,
+        "date": date.fromisoformat,
+        "datetime": _instant,
+        "Bindings": _bindings,
+    }
+    parse = parsers.get(parameter.annotation.removesuffix(" | None"), str)
     if default is parameter.empty:
         command.add_argument(parameter.name, type=parse)
     elif parameter.annotation == "bool":
@@ -75,3 +83,8 @@ def _instant(text: str) -> datetime:
     """An ISO time, taken as UTC unless it names an offset."""
     moment = datetime.fromisoformat(text)
     return moment if moment.tzinfo else moment.replace(tzinfo=timezone.utc)
+
+
+def _bindings(text: str) -> dict[str, str]:
+    """Pairs such as `libros*.csv=books,clientes.txt=customers`."""
+    return dict(pair.rsplit("=", 1) for pair in text.split(","))

@@ -19,6 +19,8 @@ from retailflow.plans import (
     inserts,
     inventory,
     key_changes,
+    key_requests,
+    layouts,
     line_changes,
     line_edits,
     lookups,
@@ -27,6 +29,7 @@ from retailflow.plans import (
     receivables,
     replay,
     reports,
+    trading,
 )
 from retailflow.streaming import feeds, running_figures
 
@@ -43,12 +46,15 @@ _MODULES = (
     imports,
     inserts,
     rebuilds,
+    layouts,
     order_desk,
     line_edits,
     customers,
     key_changes,
+    key_requests,
     replay,
     line_changes,
+    trading,
     feeds,
     running_figures,
     recommendations,

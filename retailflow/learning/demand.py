@@ -14,21 +14,24 @@ from retailflow.sources.tables import Source, read_tables
 
 logger = logging.getLogger(__name__)
 
-_SHARE_WEEKS = 52
-
 
 def forecast_category_demand(
-    spark: SparkSession, source: Source, cutoff: date = date(2025, 6, 30), weeks: int = 13
+    spark: SparkSession,
+    source: Source,
+    cutoff: date = date(2025, 6, 30),
+    weeks: int = 13,
+    share_weeks: int = 52,
 ) -> DataFrame:
     """Forecast and actual units per category for the `weeks` weeks that start on `cutoff`.
 
     The forecast is the shop's trend, times its factor for the month of the year, times the
-    category's recent share. All three are learned from earlier orders only, in ways that one bulk
-    order cannot sway. The error is logged beside that of the plain forecast, the mean week.
+    category's share over the last `share_weeks`. All three are learned from earlier orders only, in
+    ways that one bulk order cannot sway. The error is logged beside that of the plain forecast, the
+    mean week.
     """
     orders, lines, books = read_tables(spark, source, "sales_orders", "order_lines", "books")
     weekly = materialize(weekly_units(orders, lines, books, cutoff))
-    forecast = materialize(forecast_weeks(weekly, cutoff, weeks))
+    forecast = materialize(forecast_weeks(weekly, cutoff, weeks, share_weeks))
     logger.info("absolute error %s, plain forecast %s", *forecast_errors(forecast).first())
     return forecast.drop("plain_units")
 
@@ -44,7 +47,7 @@ def weekly_units(orders: DataFrame, lines: DataFrame, books: DataFrame, cutoff:
     )
 
 
-def forecast_weeks(weekly: DataFrame, cutoff: date, weeks: int) -> DataFrame:
+def forecast_weeks(weekly: DataFrame, cutoff: date, weeks: int, share_weeks: int) -> DataFrame:
     """Per category with a history and per coming week, the forecast, actual and plain units."""
     history = weekly.where("week < 0")
     span = -(history.agg(F.min("week")).first()[0] or -1)
@@ -62,7 +65,7 @@ def forecast_weeks(weekly: DataFrame, cutoff: date, weeks: int) -> DataFrame:
     )
     expected = trend * F.coalesce("factor", F.lit(1)) * F.greatest("share", F.lit(0))
     return (
-        _category_shares(history, shop)
+        _category_shares(history, shop, share_weeks)
         .withColumn("week", F.expr(f"explode(sequence(0, {weeks - 1}))"))
         .withColumn("month", month)
         .join(factors, "month", "left")
@@ -96,9 +99,9 @@ def _resistant_line(shop: DataFrame, span: int) -> Column:
     return shop.agg(F.median(units - slope * week)).first()[0] + slope * week
 
 
-def _category_shares(history: DataFrame, shop: DataFrame) -> DataFrame:
-    """Each category's `earlier_units`, and its mean `share` of a week over the last year."""
-    counts = (F.col("week") >= -_SHARE_WEEKS) & (F.col("shop_units") > 0)
+def _category_shares(history: DataFrame, shop: DataFrame, share_weeks: int) -> DataFrame:
+    """Each category's `earlier_units`, and its mean `share` of a week over the last weeks."""
+    counts = (F.col("week") >= -share_weeks) & (F.col("shop_units") > 0)
     counted_weeks = shop.agg(F.count_if(counts)).scalar()
     shares = F.sum(F.when(counts, F.try_divide("units", "shop_units")))
     return (

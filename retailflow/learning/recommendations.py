@@ -1,4 +1,4 @@
-"""Suggesting books from what other customers bought just before or after the same books."""
+"""Suggesting books from what else the buyers of the same books have bought."""
 
 from __future__ import annotations
 
@@ -16,33 +16,36 @@ from retailflow.sources.tables import Source, read_tables
 
 logger = logging.getLogger(__name__)
 
-# Two purchases of one customer are neighbours if they are at most this many purchases apart.
-NEIGHBOUR_DISTANCE = 3
-# A book leads to another that is its neighbour this often, and in this share of all cases.
-MIN_MEETINGS, MIN_STRENGTH = 2, 0.02
-# Unseen neighbours added to every book, so that a few chance meetings make no strong lead.
-SMOOTHING = 40
+# Unseen buyers added to every book, so that a few chance meetings make no strong lead.
+SMOOTHING = 10
 # The weight of a book's share of all purchases, which ranks the books that nothing leads to.
-POPULARITY_WEIGHT = 0.5
+POPULARITY_WEIGHT = 4.0
 
-_PAGE_SIZE = 8
+_PAGE_SIZE, _FIRST_PAGE_COPIES = 8, 1024
 _OWNER = ["customer_id", "book_id"]
 
 
 def recommend_books(
-    spark: SparkSession, source: Source, cutoff: date = date(2025, 7, 1), count: int = 10
+    spark: SparkSession,
+    source: Source,
+    cutoff: date = date(2025, 7, 1),
+    count: int = 10,
+    min_buyers: int = 2,
+    min_strength: float = 0.05,
 ) -> DataFrame:
     """For every customer who bought before `cutoff`, the `count` best books that they lack.
 
     `score` adds up how strongly the customer's books lead to a book, and its popularity. Orders
-    from `cutoff` on serve only to log the hit rate beside that of the best-seller list.
+    from `cutoff` on serve only to log the hit rate beside that of the best-seller list. For
+    `min_buyers` and `min_strength`, see `leads`.
     """
     bought = materialize(
         first_purchases(*read_tables(spark, source, "sales_orders", "order_lines", "books"))
     )
     earlier = bought.where(F.col("first_date") < cutoff)
     ranking = materialize(best_sellers(earlier))
-    lists = materialize(best_unowned(earlier, leads(earlier), ranking, count))
+    book_leads = materialize(leads(earlier, min_buyers, min_strength))
+    lists = materialize(best_unowned(earlier, book_leads, ranking, count))
     rates = hit_rates(lists, bought, ranking, cutoff, count).first()
     logger.info("hit rate %s, best-seller list %s, over %s customers", *rates)
     return lists
@@ -67,21 +70,21 @@ def best_sellers(purchases: DataFrame) -> DataFrame:
     return ranked.select("book_id", "rank", share.alias("share"))
 
 
-def leads(purchases: DataFrame) -> DataFrame:
-    """The `strength` with which a book leads to a `partner`: that one's share of its neighbours."""
-    nth = {"nth": running_sum(F.lit(1))}
-    numbered = with_running(purchases, ["customer_id"], ["first_date", "book_id"], nth)
-    distances = f"array_remove(sequence({-NEIGHBOUR_DISTANCE}, {NEIGHBOUR_DISTANCE}), 0)"
-    nearby = numbered.withColumn("distance", F.expr(f"explode({distances})")).selectExpr(
-        "customer_id", "nth + distance AS nth", "book_id AS partner"
-    )
-    meetings = numbered.join(nearby, ["customer_id", "nth"]).groupBy("book_id", "partner").count()
-    meetings = materialize(meetings)
-    neighbours = meetings.groupBy("book_id").agg(F.sum("count").alias("neighbours"))
+def leads(purchases: DataFrame, min_buyers: int, min_strength: float) -> DataFrame:
+    """The `strength` with which a book leads to a `partner`: the share of its buyers who have both.
+
+    Shared buyers are counted exactly, over all purchases of every customer. A lead counts as chance
+    if it rests on fewer than `min_buyers` or is weaker than `min_strength`; 1 and 0 keep them all.
+    """
+    items = purchases.selectExpr("customer_id AS order_id", "book_id")
+    buyers = materialize(items.groupBy("book_id").agg(F.count("*").alias("order_count")))
+    shared = shared_orders(items, buyers.withColumn("needed", F.lit(min_buyers)))
+    pairs = shared.groupBy(PAIR).count().where(F.col("count") >= min_buyers)
+    both_ways = "stack(2, rarer, commoner, commoner, rarer) AS (book_id, partner)"
     return (
-        lookup(meetings.where(F.col("count") >= MIN_MEETINGS), neighbours, "book_id", "inner")
-        .selectExpr("book_id", "partner", f"count / (neighbours + {SMOOTHING}) AS strength")
-        .where(F.col("strength") >= MIN_STRENGTH)
+        lookup(pairs.selectExpr(both_ways, "count"), buyers, "book_id", "inner")
+        .selectExpr("book_id", "partner", f"count / (order_count + {SMOOTHING}) AS strength")
+        .where(F.col("strength") >= min_strength)
     )
 
 
@@ -96,23 +99,23 @@ def best_unowned(
     depths = purchases.groupBy("customer_id").agg((F.count("*") + count).alias("depth"))
     pages = depths.withColumn("page", F.expr(f"explode(sequence(0, (depth - 1) div {_PAGE_SIZE}))"))
     paged_ranking = ranking.withColumn("page", F.expr(f"(rank - 1) div {_PAGE_SIZE}"))
+    # Everybody reads the first pages, so there are many copies of those, and one of a late page.
+    copies = f"greatest({_FIRST_PAGE_COPIES} div (page + 1), 1)"
+    pages = pages.withColumn("copy", F.expr(f"pmod(xxhash64(customer_id), {copies})"))
+    paged_ranking = paged_ranking.withColumn("copy", F.expr(f"explode(sequence(0, {copies} - 1))"))
+    partners = lookup(book_leads, ranking.selectExpr("book_id AS partner", "share"), "partner")
     candidates = [
-        purchases.join(book_leads, "book_id").selectExpr(
-            "customer_id", "partner AS book_id", "strength"
+        purchases.join(partners, "book_id").selectExpr(
+            "customer_id", "partner AS book_id", "strength", "share"
         ),
-        pages.join(paged_ranking, "page").where("rank <= depth").select(_OWNER),
+        pages.join(paged_ranking, ["page", "copy"]).where("rank <= depth").select(*_OWNER, "share"),
         purchases,
     ]
     # Summed as decimals, so that scores and ties do not depend on the order of the rows.
-    led = F.sum(F.col("strength").cast("decimal(8,7)"))
-    unowned = (
-        stack(candidates)
-        .groupBy(_OWNER)
-        .agg(led.alias("led"), F.count("first_date").alias("owned"))
-        .where("owned = 0")
-    )
-    score = or_zero("led") + POPULARITY_WEIGHT * F.col("share")
-    scored = unowned.join(ranking, "book_id").select(*_OWNER, score.alias("score"))
+    led = or_zero(F.sum(F.col("strength").cast("decimal(8,7)")))
+    score = (led + POPULARITY_WEIGHT * F.max("share")).alias("score")
+    scored = stack(candidates).groupBy(_OWNER).agg(score, F.count("first_date").alias("owned"))
+    scored = scored.where("owned = 0")
     # Spark applies a limit on a row number before the shuffle, so no customer is gathered whole.
     best_first = Window.partitionBy("customer_id").orderBy(F.desc("score"), "book_id")
     place = F.row_number().over(best_first).alias("place")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,6 +13,8 @@ from retailflow.sources.scratch import materialize
 
 # Up to this size a basket is paired directly, which gives at most 16 pairs per line.
 SMALL_BASKET = 32
+# Books of a larger basket that must be paired are dealt into blocks of about this size.
+BLOCK = 256
 
 PAIR = ["rarer", "commoner"]
 
@@ -40,22 +44,50 @@ def shared_orders(items: DataFrame, books: DataFrame) -> DataFrame:
 
     nth_largest = {"nth": running_sum(F.lit(1))}
     ranked = with_running(in_large, ["book_id"], ["minus_size", "order_id"], nth_largest)
-    direct = _pairs(in_small)
-    proposed = _pairs(ranked.where("nth >= needed")).drop("order_id")
+    direct = _pairs(in_small, in_small, ["order_id"])
+    proposed = pairs_in_blocks(ranked.where("nth >= needed")).drop("order_id")
     candidates = stack([direct, proposed]).groupBy(*PAIR, "needed")
     candidates = candidates.agg((F.col("needed") - F.count("order_id")).alias("lacking"))
     return direct.drop("needed").unionByName(_search(in_large, candidates))
 
 
-def _pairs(entries: DataFrame) -> DataFrame:
-    """The pairs within each order in which the rarer book has orders enough for both needs."""
+def pairs_in_blocks(entries: DataFrame) -> DataFrame:
+    """The pairs within large orders, made by one task per two blocks of an order's books."""
+    blocks = F.ceil(-F.col("minus_size") / BLOCK)
+    spread = entries.withColumn("own", F.pmod(F.xxhash64("book_id"), blocks))
+    spread = spread.withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
+    # The number is given, or else Spark would judge by the small input and use a single task.
+    tasks = int(entries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tile = ["order_id", "row", "column"]
+    sides = (
+        spread.withColumnsRenamed({"own": own, "other": other}).repartition(tasks, *tile)
+        for own, other in (("row", "column"), ("column", "row"))
+    )
+    return _pairs(*sides, tile)
+
+
+def with_twins(items: DataFrame) -> DataFrame:
+    """Per book its `order_count`, and as `twin` the lowest book that is in exactly the same orders."""
+    digests = (F.bit_xor(F.xxhash64(F.lit(seed), "order_id")) for seed in range(2))
+    books = materialize(
+        items.groupBy("book_id").agg(
+            F.count("*").alias("order_count"), F.array(*digests).alias("orders")
+        )
+    )
+    same = ["order_count", "orders"]
+    lowest = books.groupBy(same).agg(F.min("book_id").alias("twin"))
+    return lookup(books, lowest, same, "inner").select("book_id", "order_count", "twin")
+
+
+def _pairs(one: DataFrame, other: DataFrame, on: Sequence[str]) -> DataFrame:
+    """The pairs that agree in `on` and in which the rarer book has orders enough for both needs."""
     fits = F.expr(
-        "a.order_id = b.order_id AND a.order_count >= b.needed"
+        " AND ".join(f"a.{name} = b.{name}" for name in on) + " AND a.order_count >= b.needed"
         " AND (a.order_count, a.book_id) < (b.order_count, b.book_id)"
     )
     return (
-        entries.alias("a")
-        .join(entries.alias("b"), fits)
+        one.alias("a")
+        .join(other.alias("b"), fits)
         .selectExpr(
             "a.book_id AS rarer",
             "b.book_id AS commoner",

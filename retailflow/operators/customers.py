@@ -16,31 +16,49 @@ from retailflow.operators.requests import (
     lacks_argument,
     of_kind,
 )
-from retailflow.operators.running import previous, running_min, with_new_ids, with_running
+from retailflow.operators.running import previous, with_new_ids, with_running
 from retailflow.schema import SHOP_TABLES
 from retailflow.sources.scratch import materialize
 
 _DETAILS = ["first_name", "last_name", "phone", "address"]
 
 
-def judge_forms(
-    forms: DataFrame, customers: DataFrame, last_id: int, deleted: DataFrame | None = None
-) -> DataFrame:
+def judge_forms(forms: DataFrame, customers: DataFrame, last_id: int) -> DataFrame:
     """Add `outcome`, the customer `saved_id` and the flag `inserts` to customer forms.
 
     A form belongs to the lowest customer with the same email. The first valid form for an email
     that nobody has inserts a customer. After that save_customer updates it, and add_customer is
-    refused. `deleted` gives the `deleted_at` seq of customers who leave while the forms come in.
+    refused.
     """
-    checked = forms.withColumn("fault", _form_fault())
-    valid = checked.where("fault IS NULL").select("seq", text_key("person.email").alias("email"))
+    valid = valid_forms(forms)
+    return judge_matched_forms(forms, match_forms(valid, email_holders(customers, valid)), last_id)
+
+
+def valid_forms(forms: DataFrame) -> DataFrame:
+    """`seq`, `kind` and the comparable `email` of the forms whose values are there and fit."""
+    valid = forms.where(_form_fault().isNull())
+    return valid.select("seq", "kind", text_key("person.email").alias("email"))
+
+
+def email_holders(customers: DataFrame, valid: DataFrame) -> DataFrame:
+    """`customer_id` and comparable `email` of the customers whose email a valid form gives."""
     holders = customers.select("customer_id", text_key("email").alias("email"))
-    holders = lookup(holders, valid.select("email").distinct(), "email", "left_semi")
-    if deleted is None:
-        matched = _match(valid, holders)
-    else:
-        matched = _match_over_time(valid, holders.join(deleted, "customer_id", "left"))
-    matched = materialize(checked.join(matched, "seq", "left"))
+    return lookup(holders, valid.select("email").distinct(), "email", "left_semi")
+
+
+def match_forms(valid: DataFrame, holders: DataFrame) -> DataFrame:
+    """Per form, its customer `stored_id`, or else the `inserting_seq` of the form that makes it."""
+    stored_id = F.min("customer_id")
+    inserting_seq = F.when(stored_id.isNull(), F.min("seq"))
+    emails = stack([valid, holders]).groupBy("email")
+    emails = emails.agg(stored_id.alias("stored_id"), inserting_seq.alias("inserting_seq"))
+    return lookup(valid, emails, "email", "inner").drop("email")
+
+
+def judge_matched_forms(forms: DataFrame, matches: DataFrame, last_id: int) -> DataFrame:
+    """As `judge_forms`, given the customer of each valid form in the manner of `match_forms`."""
+    matches = matches.select("seq", "stored_id", "inserting_seq")
+    matched = materialize(forms.withColumn("fault", _form_fault()).join(matches, "seq", "left"))
     inserts = F.expr("stored_id IS NULL AND seq <=> inserting_seq")
     new_ids = with_new_ids(
         matched.where(inserts).select("inserting_seq"),
@@ -105,29 +123,3 @@ def _form_fault() -> Column:
         if field.max_length
     )
     return F.when(lacks_argument(*FORM_KINDS), MISSING_VALUE).when(F.expr(too_long), "too_long")
-
-
-def _match(forms: DataFrame, holders: DataFrame) -> DataFrame:
-    """Per form, its customer `stored_id`, or else the `inserting_seq` of the form that makes it."""
-    emails = (
-        stack([forms, holders])
-        .groupBy("email")
-        .agg(F.min("customer_id").alias("stored_id"), F.min("seq").alias("inserting_seq"))
-    )
-    return lookup(forms, emails, "email", "inner").drop("email")
-
-
-def _match_over_time(forms: DataFrame, holders: DataFrame) -> DataFrame:
-    """As `_match`, where a customer holds its email only until `deleted_at`."""
-    # Going back in time, a customer appears at its delete, or at once (null) if it stays. The
-    # lowest id seen so far is then the lowest customer who is there when the form comes in.
-    timeline = stack([forms, holders]).withColumn("backwards", -F.coalesce("seq", "deleted_at"))
-    matched = with_running(
-        materialize(timeline),
-        ["email"],
-        ["backwards", "customer_id"],
-        {"stored_id": running_min(F.col("customer_id"))},
-    ).where("seq IS NOT NULL")
-    unmatched = matched.where("stored_id IS NULL")
-    inserting = unmatched.groupBy("email").agg(F.min("seq").alias("inserting_seq"))
-    return lookup(matched, inserting, "email").select("seq", "stored_id", "inserting_seq")

@@ -1,26 +1,27 @@
 """Judging interleaved requests of all kinds as if they were applied one by one in `seq` order.
 
-Most of that needs no stepping. An order, customer or publisher exists until the first delete that
-succeeds, and that moment is a minimum over its requests. Only the catalogue feeds back on itself:
-whether a book can be deleted or rekeyed depends on earlier deletes, rekeys and sales, which depend
-on the catalogue in turn. So the accepted catalogue requests are guessed, all requests are judged
-under the guess, and that yields the next guess. An outcome depends on earlier requests only, so
-each pass is right further into the log, and a guess that confirms itself is the serial result.
-
-The number of passes is the longest chain of catalogue requests that decide one another. Most of
-them read only those requests; the sales are judged again each time the catalogue has settled.
+Most of that needs no stepping. An order or publisher exists until the first delete that succeeds,
+and that moment is a minimum over its requests. Deletes and rekeys of books, and the comings and
+goings of customers, are each settled in one ordered pass per connected component, however long
+their chains are.
+
+What remains is that a sale needs its book, and keeps that book from being deleted. So the catalogue
+and the sales are judged in turn until the catalogue no longer changes. An outcome depends on earlier
+requests only, so each turn is right further into the log. One or two turns are usual; a further one
+is needed only where a sale decides a book's delete that decides another sale.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
-from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from retailflow.operators.accounts import WHO, Accounts
 from retailflow.operators.changes import movements
+from retailflow.operators.components import with_group_id
 from retailflow.operators.joins import flag_known, lookup, stack
 from retailflow.operators.line_edits import line_history
 from retailflow.operators.requests import (
@@ -28,11 +29,12 @@ from retailflow.operators.requests import (
     BLOCKED,
     CREATE_ORDER,
     DELETE_BOOK,
-    DELETE_CUSTOMER,
     DELETE_ORDER,
     DELETE_PUBLISHER,
     EDIT_KINDS,
+    ID_IN_USE,
     MISSING_VALUE,
+    NEVER,
     ORDER_COLUMNS,
     ORDER_KINDS,
     PAY_REMAINDER,
@@ -49,10 +51,13 @@ from retailflow.operators.requests import (
     screen_order_requests,
 )
 from retailflow.operators.running import previous, with_running
-from retailflow.sources.scratch import materialize, materialize_all
+from retailflow.operators.serial import settle_in_order
+from retailflow.session import side_by_side
+from retailflow.sources.scratch import materialize
 
-_NEVER = 2**63 - 1
-_EVENT = ["seq", "kind", "book_id", "new_book_id", "stored_book_id"]
+_JUDGED_BOOKS = (
+    "seq long, kind string, book_id long, new_id long, stored_book_id long, outcome string"
+)
 
 Tables = Mapping[str, DataFrame]
 
@@ -61,57 +66,52 @@ Tables = Mapping[str, DataFrame]
 class Verdicts:
     """The judged requests by what they concern. `stored_book_id` is a book's id before any rekey.
 
-    `trade` is as `screen_order_requests` returns it. `edits` are the complete line edits that
-    come before any delete of their order. All others have their final `outcome`.
+    `trade` is as `screen_order_requests` returns it, with the customer of each accepted creation.
+    `customers` has the forms and customer deletes as `Accounts.settle` returns them. The others have
+    their final `outcome`; `order_deletes` are those that do not name their order by a link.
     """
 
     trade: DataFrame
-    edits: DataFrame
     catalogue: DataFrame
+    customers: DataFrame
     order_deletes: DataFrame
-    customer_deletes: DataFrame
     publisher_deletes: DataFrame
 
 
 def judge_interleaved(requests: DataFrame, tables: Tables) -> Verdicts:
     """The serial verdicts on distinct, materialized requests against the stored shop `tables`."""
-    order_deletes = materialize(_judge_order_deletes(requests, tables))
+    spark = requests.sparkSession
+    order_deletes = materialize(_judge_order_deletes(requests.where(~by_order_link()), tables))
     order_ends = order_deletes.where(is_accepted()).selectExpr("order_id", "seq AS order_end")
-    screened, edits, leaving, catalogue_requests, holds = materialize_all(
-        _screen_trade(requests, order_ends, tables),
-        _timely_edits(requests, order_ends),
-        _customer_deletes(requests, order_ends, tables),
-        _catalogue_requests(requests, tables),
-        _book_holds(requests, order_ends, tables),
-    )
-    blocking_edits = _edits_that_can_block(edits, holds, tables["order_lines"])
-
-    nothing = catalogue_requests.selectExpr("*", "book_id AS stored_book_id").limit(0)
-    unsold = holds.withColumn("moved", F.lit(_NEVER))
-    catalogue, _ = _settle_catalogue(catalogue_requests, unsold, nothing)
-    confirmed = False
-    while not confirmed:
-        events = catalogue.where(is_accepted())
-        holders = materialize(_holders(screened.where(of_kind(*SELLING_KINDS)), events))
-        trade, customer_deletes = _settle_trade(_with_holders(screened, holders), leaving)
-        moved = _first_movements(trade, blocking_edits, tables["order_lines"])
-        sold = materialize(holds.join(moved, "stored_book_id", "left"))
-        catalogue, confirmed = _settle_catalogue(catalogue_requests, sold, events)
-    publisher_deletes = _judge_publisher_deletes(requests, tables)
-    return Verdicts(trade, edits, catalogue, order_deletes, customer_deletes, publisher_deletes)
-
-
-def _settle_catalogue(
-    requests: DataFrame, holds: DataFrame, guess: DataFrame
-) -> tuple[DataFrame, bool]:
-    """Judge the catalogue requests for given sales, and tell whether `guess` was right at once."""
-    for passes in count(1):
-        named = _with_holders(requests, _holders(requests, guess))
-        judged = materialize(_judge_catalogue(named, holds))
-        accepted = judged.where(is_accepted())
-        if stack([guess, accepted]).groupBy(_EVENT).count().where("count = 1").isEmpty():
-            return judged, passes == 1
-        guess = accepted
+    steps = [
+        lambda: materialize(_screen_trade(requests, order_ends, tables)),
+        lambda: _catalogue_events(requests, order_ends, tables),
+        lambda: Accounts.of(requests, tables["customers"], tables["sales_orders"], order_ends),
+    ]
+    screened, events, accounts = side_by_side(spark, lambda step: step(), steps)
+    edits = _edits_that_can_block(timely_edits(requests, order_ends), events, tables["order_lines"])
+
+    catalogue = _judge_catalogue(events.withColumn("moved", F.lit(NEVER)))
+    while True:
+        guess = catalogue.where(is_accepted())
+        trade, customers = _settle_trade(materialize(_with_stored_book(screened, guess)), accounts)
+        moved = _first_movements(trade, edits, tables["order_lines"])
+        catalogue = _judge_catalogue(lookup(events, moved, "book_id"))
+        both = stack([guess, catalogue.where(is_accepted())])
+        if both.groupBy(both.columns).count().where("count = 1").isEmpty():
+            publisher_deletes = _judge_publisher_deletes(requests, tables)
+            return Verdicts(trade, catalogue, customers, order_deletes, publisher_deletes)
+
+
+def by_order_link() -> Column:
+    """Whether a request names its order by the request that created it."""
+    return F.expr("order_id IS NULL AND order_seq IS NOT NULL")
+
+
+def timely_edits(requests: DataFrame, order_ends: DataFrame) -> DataFrame:
+    """The complete line edits that come before any delete of their order."""
+    edits = requests.where(of_kind(*EDIT_KINDS) & ~lacks_argument(*EDIT_KINDS))
+    return lookup(edits, order_ends, "order_id").where("(seq > order_end) IS NOT TRUE")
 
 
 def _deletes(requests: DataFrame, kind: str, table: DataFrame, key: str) -> DataFrame:
@@ -130,128 +130,137 @@ def _judge_order_deletes(requests: DataFrame, tables: Tables) -> DataFrame:
     return judge_deletes_in_order(deletes, "order_id", "NOT shipped")
 
 
-def _customer_deletes(requests: DataFrame, order_ends: DataFrame, tables: Tables) -> DataFrame:
-    """The customer deletes, with the seq until which a stored order holds the customer."""
-    deletes = _deletes(requests, DELETE_CUSTOMER, tables["customers"], "customer_id")
-    named = deletes.select("customer_id").distinct()
-    holds = (
-        lookup(tables["sales_orders"], named, "customer_id", "left_semi")
-        .join(order_ends, "order_id", "left")
-        .groupBy("customer_id")
-        .agg(F.max(F.coalesce("order_end", F.lit(_NEVER))).alias("held_until"))
-    )
-    return lookup(deletes, holds, "customer_id")
-
-
 def _screen_trade(requests: DataFrame, order_ends: DataFrame, tables: Tables) -> DataFrame:
-    """Screen the order requests as if every book were there and no customer ever left."""
+    """Screen the order requests as if every book and linked customer were there and none ever left.
+
+    `until` is the seq at which the order that a request creates or links to is deleted.
+    """
     trade = requests.where(of_kind(*ORDER_KINDS, PAY_REMAINDER))
-    trade = trade.select("seq", "kind", *ORDER_COLUMNS)
+    trade = trade.select("seq", "kind", *ORDER_COLUMNS, "customer_seq")
     flagged = flag_named_rows(trade, tables["customers"], tables["books"], tables["sales_orders"])
+    deletes = requests.where(of_kind(DELETE_ORDER) & by_order_link()).where("order_seq < seq")
+    ends = [
+        order_ends.selectExpr("true AS by_id", "order_id AS ref", "order_end AS until"),
+        deletes.groupBy(F.lit(False).alias("by_id"), F.col("order_seq").alias("ref")).agg(
+            F.min("seq").alias("until")
+        ),
+    ]
+    creates = of_kind(CREATE_ORDER)
+    named = {
+        "by_id": ~creates & F.isnotnull("order_id"),
+        "ref": F.when(creates, F.col("seq")).otherwise(F.coalesce("order_id", "order_seq", "seq")),
+    }
+    too_late = F.expr("(seq > until) IS TRUE")
     assumed = {
-        "order_known": F.expr("order_known AND (seq > order_end) IS NOT TRUE"),
+        "order_known": F.col("order_known") & ~too_late,
+        "order_seq": F.when(too_late, F.col("seq")).otherwise(F.col("order_seq")),
+        "customer_known": F.col("customer_known") | F.isnull("customer_id"),
         "book_stored": F.col("book_known"),
         "book_known": F.lit(True),
     }
-    timely = lookup(flagged, order_ends, "order_id").withColumns(assumed).drop("order_end")
-    return screen_order_requests(timely)
-
-
-def _timely_edits(requests: DataFrame, order_ends: DataFrame) -> DataFrame:
-    edits = requests.where(of_kind(*EDIT_KINDS) & ~lacks_argument(*EDIT_KINDS))
-    return lookup(edits, order_ends, "order_id").where("(seq > order_end) IS NOT TRUE")
-
+    timely = lookup(flagged.withColumns(named), stack(ends), list(named)).withColumns(assumed)
+    return screen_order_requests(timely.drop(*named), linked=True)
 
-def _catalogue_requests(requests: DataFrame, tables: Tables) -> DataFrame:
-    catalogue = requests.where(of_kind(DELETE_BOOK, REKEY_BOOK))
-    catalogue = catalogue.select("seq", "kind", "book_id", "new_book_id")
-    return flag_known(catalogue, tables["books"], "book_id", "book_stored")
 
+def _catalogue_events(requests: DataFrame, order_ends: DataFrame, tables: Tables) -> DataFrame:
+    """The book deletes and rekeys by `group_id`, and a fact for each id of theirs that rows mention.
 
-def _book_holds(requests: DataFrame, order_ends: DataFrame, tables: Tables) -> DataFrame:
-    """The ids in catalogue requests that stored rows mention, and until which seq those block."""
-    named = requests.where(of_kind(DELETE_BOOK, REKEY_BOOK))
-    named = named.selectExpr("explode(array(book_id, new_book_id)) AS book_id").distinct()
+    A fact says whether the book is `stored`, and until which seq stored rows keep it from deletion.
+    """
+    asked = requests.where(of_kind(DELETE_BOOK, REKEY_BOOK)).select(
+        "seq", "kind", "book_id", F.when(of_kind(REKEY_BOOK), F.col("new_book_id")).alias("new_id")
+    )
+    named = asked.selectExpr("explode(array(book_id, new_id)) AS book_id").distinct()
     mentions = [
         tables["order_lines"].selectExpr("book_id", "order_id", "true AS blocks"),
         tables["purchase_lines"].selectExpr("book_id", "true AS blocks"),
         tables["stock_movements"].selectExpr("book_id", "true AS blocks"),
-        tables["books"].select("book_id"),
+        tables["books"].selectExpr("book_id", "true AS stored"),
         tables["book_authors"].select("book_id"),
     ]
-    until = F.when(F.col("blocks"), F.coalesce("order_end", F.lit(_NEVER)))
-    return (
-        lookup(lookup(stack(mentions), named, "book_id", "left_semi"), order_ends, "order_id")
-        .groupBy(F.col("book_id").alias("stored_book_id"))
-        .agg(F.max(until).alias("held_until"))
-    )
-
-
-def _edits_that_can_block(edits: DataFrame, holds: DataFrame, lines: DataFrame) -> DataFrame | None:
+    mentioned = lookup(stack(mentions), named, "book_id", "left_semi").distinct()
+    until = F.when(F.col("blocks"), F.coalesce("order_end", F.lit(NEVER)))
+    facts = lookup(mentioned, order_ends, "order_id").groupBy("book_id")
+    facts = facts.agg(F.bool_or("stored").alias("stored"), F.max(until).alias("held_until"))
+    grouped = with_group_id(stack([asked, facts]), "book_id", asked.select("book_id", "new_id"))
+    return materialize(grouped.withColumn("group_id", F.coalesce("group_id", "seq")))
+
+
+def _judge_catalogue(events: DataFrame) -> DataFrame:
+    columns = ["group_id", "seq", "kind", "book_id", "new_id", "stored", "held_until", "moved"]
+    return materialize(settle_in_order(events.select(columns), _settle_books, _JUDGED_BOOKS))
+
+
+def _settle_books(events: Iterator[tuple]) -> Iterator[tuple]:
+    """Books are kept by their id of the moment, with their stored id and when they are free."""
+    books, orphaned = {}, set()
+    for seq, kind, book_id, new_id, stored, held_until, moved in events:
+        if seq is None and stored:
+            free_from = -NEVER if held_until is None else held_until
+            books[book_id] = book_id, range(free_from, NEVER if moved is None else moved)
+        elif seq is None:
+            orphaned.add(book_id)
+        else:
+            stored_id, free = books.get(book_id, (None, None))
+            if book_id is None or (kind == REKEY_BOOK and new_id is None):
+                outcome = MISSING_VALUE
+            elif stored_id is None:
+                outcome = UNKNOWN if kind == DELETE_BOOK else UNKNOWN_BOOK
+            elif kind == DELETE_BOOK:
+                outcome = ACCEPTED if seq in free else BLOCKED
+            else:
+                outcome = ID_IN_USE if new_id in books or new_id in orphaned else ACCEPTED
+            if outcome == ACCEPTED and kind == REKEY_BOOK:
+                books[new_id] = books[book_id]
+            if outcome == ACCEPTED:
+                del books[book_id]
+            yield seq, kind, book_id, new_id, stored_id, outcome
+
+
+def _edits_that_can_block(edits: DataFrame, events: DataFrame, lines: DataFrame) -> DataFrame | None:
     """The edits, if any, whose ledger row could keep a book that order deletes would set free."""
-    freed = holds.where(F.col("held_until") < _NEVER).selectExpr("stored_book_id AS book_id")
+    freed = events.where(F.col("held_until") < NEVER)
     doomed = lookup(lines, freed, "book_id", "left_semi").select("order_id").distinct()
     found = materialize(lookup(edits, doomed, "order_id", "left_semi"))
     return None if found.isEmpty() else found
 
 
-def _holders(requests: DataFrame, events: DataFrame) -> DataFrame:
-    """For the requests whose ids earlier `events` have changed hands: who holds them by then.
-
-    `holder` is a one-element array of the book under `book_id`, and `taken` tells whether there is
-    one under `new_book_id`. Either is null where the stored books still have the answer.
-    """
-    ids = [column for column in ("book_id", "new_book_id") if column in requests.columns]
-    rekeyed = events.where(of_kind(REKEY_BOOK))
-    # At one seq a request looks up its two ids before it vacates one and fills the other.
+def _with_stored_book(trade: DataFrame, accepted: DataFrame) -> DataFrame:
+    """Add the `stored_book_id` of the book that holds a sale's `book_id` after earlier changes."""
+    # A holder is wrapped in an array, which tells "vacated" from "never changed hands".
     timeline = [
-        requests.select("seq", F.posexplode(F.array(ids)).alias("step", "id")),
-        events.selectExpr("book_id AS id", "seq", "2 AS step", "array(bigint(NULL)) AS book"),
-        rekeyed.selectExpr(
-            "new_book_id AS id", "seq", "3 AS step", "array(stored_book_id) AS book"
+        trade.where(of_kind(*SELLING_KINDS)).select("book_id", "seq").dropna(),
+        accepted.selectExpr("book_id", "seq", "array(bigint(NULL)) AS book"),
+        accepted.where(of_kind(REKEY_BOOK)).selectExpr(
+            "new_id AS book_id", "seq", "array(stored_book_id) AS book"
         ),
     ]
-    return (
-        with_running(stack(timeline), ["id"], ["seq", "step"], {"found": previous(F.col("book"))})
-        .where("step < 2 AND found IS NOT NULL")
-        .groupBy("seq")
-        .agg(
-            F.expr("max(IF(step = 0, found, NULL)) AS holder"),
-            F.expr("max(IF(step = 1, found[0] IS NOT NULL, NULL)) AS taken"),
-        )
-    )
-
-
-def _with_holders(requests: DataFrame, holders: DataFrame) -> DataFrame:
+    holders = with_running(stack(timeline), ["book_id"], ["seq"], {"holder": previous(F.col("book"))})
+    holders = holders.where("book IS NULL AND holder IS NOT NULL").select("seq", "holder")
     stored_id = F.expr("IF(holder IS NULL, IF(book_stored, book_id, NULL), holder[0])")
-    joined = requests.join(holders, "seq", "left")
+    joined = trade.join(holders, "seq", "left")
     return joined.withColumn("stored_book_id", stored_id).drop("holder", "book_stored")
 
 
-def _settle_trade(trade: DataFrame, leaving: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Judge the customer deletes, and refuse the sales whose customer or book is gone by then."""
+def _settle_trade(trade: DataFrame, accounts: Accounts) -> tuple[DataFrame, DataFrame]:
+    """Settle the customers, and refuse the sales whose customer or book is not there at the time."""
     creates, has_book = of_kind(CREATE_ORDER), F.col("stored_book_id").isNotNull()
-    ordering = trade.where(is_accepted() & creates & has_book).groupBy("customer_id")
-    deletes = judge_deletes_in_order(
-        lookup(leaving, ordering.agg(F.min("seq").alias("ordered")), "customer_id"),
-        "customer_id",
-        "(seq < held_until OR seq > ordered) IS NOT TRUE",
-    )
-    ends = deletes.where(is_accepted()).selectExpr("customer_id", "seq AS customer_end")
+    until = F.when(has_book, F.coalesce("until", F.lit(NEVER)))
+    found, customers = accounts.settle(trade.where(is_accepted() & creates).withColumn("until", until))
     outcome = (
         F.when(~is_accepted(), F.col("outcome"))
-        .when(creates & F.expr("seq > customer_end"), "unknown_customer")
+        .when(creates & F.coalesce(*WHO).isNull(), "unknown_customer")
         .when(of_kind(*SELLING_KINDS) & ~has_book, UNKNOWN_BOOK)
         .otherwise(ACCEPTED)
     )
-    settled = lookup(trade, ends, "customer_id").withColumn("outcome", outcome)
-    return settled.drop("customer_end", "taken"), deletes
+    return materialize(trade.join(found, "seq", "left").withColumn("outcome", outcome)), customers
 
 
 def _first_movements(trade: DataFrame, edits: DataFrame | None, lines: DataFrame) -> DataFrame:
-    """Per book, the seq from which a new ledger row refers to it."""
+    """Per stored book, the seq from which a new ledger row refers to it."""
     no_id = F.lit(None).cast("bigint")
-    creations = trade.where(of_kind(CREATE_ORDER)).withColumn("order_id", no_id)
+    creations = trade.where(of_kind(CREATE_ORDER))
+    creations = creations.withColumns({"order_id": no_id, "created": is_accepted()})
     added = (
         follow_creations(trade.where(of_kind(*SELLING_KINDS)), creations)
         .where(is_accepted())
@@ -263,19 +272,4 @@ def _first_movements(trade: DataFrame, edits: DataFrame | None, lines: DataFrame
     if edits is not None:
         edited = movements(line_history(lines, edits, added))
         moved = moved.union(edited.select("book_id", "seq"))
-    return moved.groupBy(F.col("book_id").alias("stored_book_id")).agg(F.min("seq").alias("moved"))
-
-
-def _judge_catalogue(requests: DataFrame, holds: DataFrame) -> DataFrame:
-    mentioned = holds.selectExpr("stored_book_id AS new_book_id")
-    requests = flag_known(requests, mentioned, "new_book_id", "mentioned")
-    deletes = of_kind(DELETE_BOOK)
-    outcome = (
-        F.when(lacks_argument(DELETE_BOOK, REKEY_BOOK), MISSING_VALUE)
-        .when(F.col("stored_book_id").isNull(), F.when(deletes, UNKNOWN).otherwise(UNKNOWN_BOOK))
-        .when(deletes & F.expr("seq < held_until OR seq > moved"), BLOCKED)
-        .when(~deletes & F.coalesce("taken", "mentioned"), "id_in_use")
-        .otherwise(ACCEPTED)
-    )
-    held = lookup(requests, holds, "stored_book_id")
-    return held.select(*_EVENT, outcome.alias("outcome"))
+    return moved.groupBy("book_id").agg(F.min("seq").alias("moved"))

@@ -8,10 +8,16 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
+from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# Session setting for the bytes up to which scanning a table is cheaper than working out what to skip.
+UNPRUNED_BYTES_SETTING = "spark.retailflow.maxUnprunedBytes"
+_UNPRUNED_BYTES = 64 * 2**20
+_RANGE_BITS, _MAX_STRETCHES, _MAX_RANGES = 12, 10_000, 64
+
 _ANY_NUMBER_OF_PARTITIONS = 2**31 - 1
 
 
@@ -34,9 +40,47 @@ def lookup(
 
 
 def flag_known(rows: DataFrame, parent: DataFrame, key: str, flag: str) -> DataFrame:
-    """Add the column `flag`: whether `key` names a row of `parent`. A null key names none."""
+    """Add the column `flag`: whether `key` names a row of `parent`. A null key names none.
+
+    Null keys are spread by the first column of their rows, or else one task would get them all.
+    """
+
+    def spread(frame: DataFrame) -> DataFrame:
+        salt = F.when(F.isnull(key), F.xxhash64(frame.columns[0])).otherwise(0)
+        return frame.withColumn("_salt", salt)
+
     known = parent.select(key, F.lit(True).alias(flag))
-    return lookup(rows, known, key).withColumn(flag, F.col(flag).isNotNull())
+    joined = lookup(spread(rows), spread(known), [key, "_salt"])
+    return joined.select(*rows.columns, F.col(flag).isNotNull().alias(flag))
+
+
+def estimated_bytes(rows: DataFrame) -> int:
+    """What the optimizer expects the rows to take up, without running anything."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def near_keys(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+    """At least the rows whose whole-number `key` occurs in `keys`, found without a full scan.
+
+    The keys are covered by a few ranges, which reach the Parquet scan as a filter. In a table that
+    is sorted or appended by the key, a small batch then reads only the row groups around its keys.
+    """
+    limit = int(rows.sparkSession.conf.get(UNPRUNED_BYTES_SETTING, str(_UNPRUNED_BYTES)))
+    if estimated_bytes(rows) <= limit:
+        return rows
+    stretches = keys.select(key).dropna().groupBy(F.shiftright(key, _RANGE_BITS))
+    found = sorted(row[1:] for row in stretches.agg(F.min(key), F.max(key)).take(_MAX_STRETCHES + 1))
+    if not found or len(found) > _MAX_STRETCHES:
+        return rows if found else rows.limit(0)
+    widest_gaps = sorted(range(1, len(found)), key=lambda at: found[at - 1][1] - found[at][0])
+    cuts = [0, *sorted(widest_gaps[: _MAX_RANGES - 1]), len(found)]
+    ranges = (f"{key} BETWEEN {found[a][0]} AND {found[b - 1][1]}" for a, b in pairwise(cuts))
+    return rows.where(" OR ".join(ranges))
+
+
+def rows_naming(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+    """Exactly the rows whose `key` occurs in `keys`, read as by `near_keys`."""
+    return lookup(near_keys(rows, keys, key), keys.select(key).distinct(), key, "left_semi")
 
 
 def last_per_key(rows: DataFrame, key: Sequence[str], order: str) -> DataFrame:

@@ -57,15 +57,19 @@ UNIQUE_COLUMNS = {
 _PLACE = ["line_seq", "table_name", "file_name", "line_no"]
 
 
+def is_record() -> Column:
+    """Whether a line is neither a header nor empty."""
+    return F.expr(r"line_no <> 1 AND content NOT IN ('', '\r')")
+
+
 def parse_records(lines: DataFrame, targets: Sequence[str] = TARGETS) -> DataFrame:
     """The records among the lines, with their field `values` and `faults`; both null if malformed.
 
     A faulty field has a null value. `row_key` is the record's key in plain digits, null if faulty,
     and `unique_value` the text that must be unique. Headers and empty lines are left out.
     """
-    is_record = F.expr(r"line_no <> 1 AND content NOT IN ('', '\r')")
     record = F.expr(r"IF(endswith(content, '\r'), left(content, length(content) - 1), content)")
-    records = lines.where(F.col("table_name").isin(*targets) & is_record)
+    records = lines.where(F.col("table_name").isin(*targets) & is_record())
     records = records.withColumn("record", record)
     patterns = {target: plain_record_pattern(CSV_FIELDS[target]) for target in targets}
     is_plain = _by_target({target: f"record RLIKE r'{patterns[target]}'" for target in targets})

@@ -27,13 +27,19 @@ ADD_CUSTOMER, SAVE_CUSTOMER = FORM_KINDS = ("add_customer", "save_customer")
 DELETE_ORDER, DELETE_CUSTOMER = "delete_order", "delete_customer"
 DELETE_BOOK, DELETE_PUBLISHER = "delete_book", "delete_publisher"
 REKEY_BOOK = "rekey_book"
+DELETE_ROW, REKEY_ROW = KEY_KINDS = ("delete", "rekey")
 
 ACCEPTED = "accepted"
 MISSING_VALUE = "missing_value"
 UNKNOWN_ORDER, UNKNOWN_BOOK = "unknown_order", "unknown_book"
 DELETED, BLOCKED, UNKNOWN = "deleted", "blocked", "unknown"
+ID_IN_USE = "id_in_use"
+
+# Later than any request.
+NEVER = 2**63 - 1
 
 _ORDER = "coalesce(order_id, order_seq)"
+_OR_LINK = {"order_id": _ORDER, "customer_id": "coalesce(customer_id, customer_seq)"}
 _PERSON = ("person.first_name", "person.last_name", "person.email")
 
 # The arguments that each kind needs. Any others that a request carries are ignored.
@@ -81,11 +87,17 @@ def is_accepted() -> Column:
     return F.col("outcome") == ACCEPTED
 
 
-def lacks_argument(*kinds: str) -> Column:
-    """Whether a request of one of the kinds has a null among the arguments that it needs."""
+def lacks_argument(*kinds: str, linked: bool = False) -> Column:
+    """Whether a request of one of the kinds has a null among the arguments that it needs.
+
+    With `linked`, any kind may give `order_seq` or `customer_seq` in place of the id.
+    """
+
+    def lacking(name: str) -> str:
+        return f"{_OR_LINK.get(name, name) if linked else name} IS NULL"
+
     cases = " ".join(
-        f"WHEN '{kind}' THEN " + " OR ".join(f"{name} IS NULL" for name in NEEDED_ARGUMENTS[kind])
-        for kind in kinds
+        f"WHEN '{kind}' THEN " + " OR ".join(map(lacking, NEEDED_ARGUMENTS[kind])) for kind in kinds
     )
     return F.expr(f"CASE kind {cases} ELSE false END")
 
@@ -99,7 +111,7 @@ def flag_named_rows(
     return flag_known(requests, orders, "order_id", "order_known")
 
 
-def screen_order_requests(flagged: DataFrame) -> DataFrame:
+def screen_order_requests(flagged: DataFrame, linked: bool = False) -> DataFrame:
     """Give flagged order requests their `outcome`: the first check they fail, else "accepted".
 
     Signs, lack of stock and overpayment fail nothing. Method and status take their listed
@@ -120,7 +132,7 @@ def screen_order_requests(flagged: DataFrame) -> DataFrame:
     outcome = (
         F.when(of_kind(*PAYING_KINDS) & bad_method, "invalid_method")
         .when(of_kind(SET_STATUS) & bad_status, "invalid_status")
-        .when(lacks_argument(*ORDER_KINDS, PAY_REMAINDER), MISSING_VALUE)
+        .when(lacks_argument(*ORDER_KINDS, PAY_REMAINDER, linked=linked), MISSING_VALUE)
         .when(creates & ~F.col("customer_known"), "unknown_customer")
         .when(F.expr("creating_seq IS NULL AND NOT order_known"), UNKNOWN_ORDER)
         .when(of_kind(*SELLING_KINDS) & ~F.col("book_known"), UNKNOWN_BOOK)
@@ -133,15 +145,13 @@ def screen_order_requests(flagged: DataFrame) -> DataFrame:
     )
 
 
-def follow_creations(screened: DataFrame, creations: DataFrame) -> DataFrame:
+def follow_creations(screened: DataFrame, seen: DataFrame) -> DataFrame:
     """Refuse the screened requests whose order was not created, and add the order's `target_id`.
 
-    `creations` has the `seq`, `outcome` and new `order_id` of every create_order request so far.
+    `seen` has the `seq` of the requests so far, whether each `created` an order, and its `order_id`.
     `creation_unseen` marks the requests that are refused only because theirs has not arrived.
     """
-    creations = creations.selectExpr(
-        "seq AS creating_seq", f"outcome = '{ACCEPTED}' AS created", "order_id AS created_id"
-    )
+    creations = seen.selectExpr("seq AS followed", "created", "order_id AS created_id")
     passed_order_check = F.col("outcome").isin(ACCEPTED, UNKNOWN_BOOK)
     stranded = passed_order_check & F.expr("(creating_seq < seq) IS TRUE AND created IS NOT TRUE")
     target_id = F.expr("IF(creating_seq IS NULL, order_id, created_id)")
@@ -150,8 +160,10 @@ def follow_creations(screened: DataFrame, creations: DataFrame) -> DataFrame:
         "target_id": F.when(is_accepted(), target_id),
         "creation_unseen": stranded & F.col("created").isNull(),
     }
-    joined = lookup(screened, creations, "creating_seq")
-    return joined.withColumns(settled).drop("creating_seq", "created", "created_id")
+    # A request that follows none joins on its own seq, where a null would send all to one task.
+    keyed = screened.withColumn("followed", F.coalesce("creating_seq", "seq"))
+    joined = lookup(keyed, creations, "followed")
+    return joined.withColumns(settled).drop("followed", "creating_seq", "created", "created_id")
 
 
 def with_remainder(judged: DataFrame) -> DataFrame:

@@ -18,11 +18,14 @@ from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from retailflow.operators.joins import estimated_bytes
 from retailflow.sources.scratch import materialize
 
 # Session setting for the number of rows up to which one task may be given them all.
 UNSLICED_ROWS_SETTING = "spark.retailflow.maxUnslicedRows"
 _UNSLICED_ROWS = 100_000
+# Rows that take up less than so many narrow ones are not even counted.
+_BYTES_PER_ROW = 24
 _SLICES_PER_PARTITION = 16
 _MAX_CUTS = 16_000
 _SAMPLES_PER_CUT = 16
@@ -142,8 +145,9 @@ def _sliced(
 
 def _sample_cuts(rows: DataFrame) -> list[Row]:
     """Up to `_MAX_CUTS` ascending places, as group `hash` and `json`, that cut the large groups."""
-    conf, row_count = rows.sparkSession.conf, rows.count()
-    if row_count <= int(conf.get(UNSLICED_ROWS_SETTING, str(_UNSLICED_ROWS))):
+    conf = rows.sparkSession.conf
+    unsliced = int(conf.get(UNSLICED_ROWS_SETTING, str(_UNSLICED_ROWS)))
+    if estimated_bytes(rows) <= unsliced * _BYTES_PER_ROW or (row_count := rows.count()) <= unsliced:
         return []
     partitions = int(conf.get("spark.sql.shuffle.partitions"))
     slices = min(_SLICES_PER_PARTITION * partitions, _MAX_CUTS // 2)

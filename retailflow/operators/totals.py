@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from retailflow.functions.money import money_or_zero, money_sum, or_zero, subtotal
-from retailflow.operators.joins import lookup
+from retailflow.operators.joins import rows_naming
 
 
 def line_sums(lines: DataFrame, key: str) -> DataFrame:
@@ -32,10 +32,8 @@ def refreshed_totals(
     headers: DataFrame, lines: DataFrame, touched: DataFrame, key: str
 ) -> DataFrame:
     """As `with_derived_totals`, but summing and returning only the headers named in `touched`."""
-    touched = touched.select(key).distinct()
-    return with_derived_totals(
-        headers.join(touched, key, "left_semi"), lookup(lines, touched, key, "left_semi"), key
-    )
+    named = (rows_naming(rows, touched, key) for rows in (headers, lines))
+    return with_derived_totals(*named, key)
 
 
 def paid_per_order(payments: DataFrame) -> DataFrame:

@@ -7,7 +7,13 @@ from pyspark.sql import functions as F
 
 from retailflow.functions.money import money_sum
 from retailflow.functions.text import phone_digits, text_key
-from retailflow.operators.baskets import PAIR, basket_items, frequent_sets, shared_orders
+from retailflow.operators.baskets import (
+    PAIR,
+    basket_items,
+    frequent_sets,
+    shared_orders,
+    with_twins,
+)
 from retailflow.operators.components import with_group_id
 from retailflow.operators.joins import lookup
 from retailflow.operators.totals import spend_per_customer
@@ -39,18 +45,17 @@ def book_affinity_groups(
     orders that hold either. A group is all that chains of links join, named by its lowest id.
     """
     lines, books = read_tables(spark, source, "order_lines", "books")
-    items = materialize(basket_items(lines))
-    counts = materialize(
-        items.groupBy("book_id")
-        .agg(F.count("*").alias("order_count"))
-        .join(books, "book_id", "left_semi")
-    )
+    items = materialize(lookup(basket_items(lines), books, "book_id", "left_semi"))
+    # Books with the same orders are linked, and have the same further links, so one stands for all.
+    twins = materialize(with_twins(items).where(F.col("order_count") >= min_orders))
+    counts = twins.where("book_id = twin").drop("twin")
     needed = F.expr(f"greatest({min_orders}, (order_count + {one_in - 1}) div {one_in})")
     pairs = shared_orders(items, counts.withColumn("needed", needed)).groupBy(PAIR).count()
     pairs = pairs.where(F.col("count") >= min_orders)
     for book in PAIR:
         pairs = lookup(pairs, counts.toDF(book, f"{book}_orders"), book, "inner")
     links = pairs.where(f"{one_in} * count >= rarer_orders + commoner_orders - count").select(PAIR)
+    links = links.union(twins.select("book_id", "twin"))
 
     grouped = with_group_id(books.select("book_id"), "book_id", links)
     sizes = grouped.groupBy("group_id").agg(F.count("*").alias("group_size"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retailflow.functions.money import money, money_or_zero, money_sum
+from retailflow.functions.money import money, money_or_zero, money_sum, subtotal
 from retailflow.functions.text import verdict
 from retailflow.operators.constraints import violations
 from retailflow.operators.figures import row_figures, tally
@@ -13,11 +13,8 @@ from retailflow.operators.joins import flag_known, lookup, stack
 from retailflow.operators.references import broken_references
 from retailflow.operators.totals import line_sums, spend_per_customer, with_derived_totals
 from retailflow.plans.catalog import register_tables
-from retailflow.plans.reports import book_stock_published
-from retailflow.schema import SHOP_TABLES
-from retailflow.sources.tables import Source, read_shop_tables, read_table, read_tables, snapshot
-
-_MUST_HAVE_ROWS = ("books", "customers", "sales_orders", "order_lines")
+from retailflow.schema import SHOP_TABLES, TRADE_TABLES
+from retailflow.sources.tables import Source, read_shop_tables, read_table, read_tables
 
 
 def store_health_check(spark: SparkSession, source: Source) -> DataFrame:
@@ -25,24 +22,47 @@ def store_health_check(spark: SparkSession, source: Source) -> DataFrame:
 
     Every check gets its row with the `actual` and the `expected` figure, whatever the others say.
     """
-    tables = snapshot(spark, source, *_MUST_HAVE_ROWS, "publishers")
-    totals = with_derived_totals(tables["sales_orders"], tables["order_lines"], "order_id")
-    counted = {
-        **{f"{name}_not_empty": tables[name] for name in _MUST_HAVE_ROWS},
-        "orphan_lines": orphan_lines(spark, tables),
-        "stock_view_rows": book_stock_published(spark, tables),
-        "order_totals": totals.where("total <> stored_total"),
-    }
-
-    def count(rows: DataFrame, check: str, figure: str) -> DataFrame:
-        return rows.selectExpr(f"'{check}' AS check_name", f"1 AS {figure}")
-
-    figures = [count(rows, check, "actual") for check, rows in counted.items()]
-    figures.append(count(books_with_publisher(spark, tables), "stock_view_rows", "expected"))
+    books, customers, orders, lines, publishers = read_tables(
+        spark, source, "books", "customers", "sales_orders", "order_lines", "publishers"
+    )
+    line_figures = (
+        flag_known(lines, books, "book_id", "book_known")
+        .groupBy("order_id")
+        .agg(
+            F.count("*").alias("lines"),
+            F.count_if(~F.col("book_known")).alias("bookless"),
+            money_sum(subtotal()).alias("line_sum"),
+        )
+    )
+    per_order = orders.selectExpr("order_id", "total", "true AS stored").join(
+        line_figures, "order_id", "full"
+    )
+
+    def counted(rows: DataFrame, **checks: tuple[str, str]) -> DataFrame:
+        """What each row adds to the actual and the expected figure of some checks, in one pass."""
+        sums = [f"'{name}', sum(bigint({a})), sum(bigint({e}))" for name, (a, e) in checks.items()]
+        figures = f"stack({len(sums)}, {', '.join(sums)}) AS (check_name, actual, expected)"
+        return rows.selectExpr(figures).fillna(0)
+
+    figures = [
+        counted(customers, customers_not_empty=("1", "0")),
+        counted(
+            flag_known(books, publishers, "publisher_id", "published"),
+            books_not_empty=("1", "0"),
+            stock_view_rows=("published", "publisher_id IS NOT NULL"),
+        ),
+        counted(
+            per_order,
+            sales_orders_not_empty=("stored", "0"),
+            order_lines_not_empty=("lines", "0"),
+            orphan_lines=("IF(stored, bookless, lines)", "0"),
+            order_totals=("total <> coalesce(line_sum, 0)", "0"),
+        ),
+    ]
     needs_rows = F.col("check_name").endswith("_not_empty")
     passes = F.when(needs_rows, F.expr("actual >= expected")).otherwise(F.expr("actual = expected"))
     return (
-        tally("check_name", list(counted), figures)
+        stack(figures)
         .withColumn("expected", F.when(needs_rows, 1).otherwise(F.col("expected")))
         .withColumn("verdict", verdict(passes, "PASS"))
     )
@@ -75,9 +95,10 @@ def orphan_lines(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def check_foreign_keys(spark: SparkSession, source: Source) -> DataFrame:
-    """Every reference that names a missing row, among all the shop tables that the source holds."""
-    tables = read_shop_tables(spark, source)
+def check_foreign_keys(spark: SparkSession, source: Source, all_tables: bool = False) -> DataFrame:
+    """Every reference that names a missing row, among the trade tables or `all_tables` of a source."""
+    held = read_shop_tables(spark, source)
+    tables = {name: rows for name, rows in held.items() if all_tables or name in TRADE_TABLES}
     return broken_references(tables, tables)
 
 

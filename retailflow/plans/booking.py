@@ -1,18 +1,20 @@
 """The steps from order requests to writes, shared by the order desk, its stream and the replay.
 
-`screen` checks each request against the stored tables, `judge` follows requests for new orders to
+A `DeskBatch` checks requests against the stored tables, `judge` follows those for new orders to
 their creation, `hand_out_ids` numbers lines and payments, and `desk_writes` states the effects.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retailflow.functions.dates import utc_day
 from retailflow.functions.money import money_or_zero, or_zero
 from retailflow.operators.changes import as_inserts
-from retailflow.operators.joins import lookup, stack
+from retailflow.operators.joins import near_keys, rows_naming, stack
 from retailflow.operators.requests import (
     ADD_LINE,
     CREATE_ORDER,
@@ -28,42 +30,96 @@ from retailflow.operators.requests import (
 )
 from retailflow.operators.running import with_new_ids
 from retailflow.operators.totals import line_sums, paid_per_order
-from retailflow.plans.bookkeeping import RequestBatch, journal_since, stock_writes
+from retailflow.plans.bookkeeping import RequestBatch, as_received, journal_since, stock_writes
 from retailflow.schema import NEW_ORDER_STATUS, SALE
 from retailflow.sources.scratch import materialize
-from retailflow.sources.store import Append, Merge, Store, Write
+from retailflow.sources.store import Append, Merge, Replace, Store, Write
+from retailflow.sources.tables import read_table
 
 
-def screen(batch: RequestBatch, orders_up_to: int | None = None) -> DataFrame:
-    """The unhandled requests, screened. `orders_up_to` bounds the ids that `order_id` may name."""
-    customers, books, orders = map(batch.named_rows, ("customers", "books", "sales_orders"))
-    if orders_up_to is not None:
-        orders = orders.where(F.col("order_id") <= orders_up_to)
-    flagged = flag_named_rows(batch.unhandled(*ORDER_COLUMNS), customers, books, orders)
-    return screen_order_requests(flagged)
+@dataclass(frozen=True)
+class DeskBatch(RequestBatch):
+    """Order requests, of which those that overtake the creation of their order wait for it.
 
+    They stay in `waiting_requests`, and every later batch or stream judges them again, until the
+    request that their `order_seq` names has arrived. `passed` has the `seq` of the arrivals that the
+    job leaves to others and that create no order; `left_waiting` is what waits for another job.
+    """
 
-def judge(store: Store, screened: DataFrame, orders_after: int | None = None) -> DataFrame:
+    passed: DataFrame
+    left_waiting: DataFrame
+
+    @classmethod
+    def of(cls, store: Store, arrived: DataFrame, taken: Column) -> DeskBatch:
+        """The requests that meet the condition `taken`, of those that have arrived or wait."""
+        waiting = store.read("waiting_requests")
+        passed = arrived.where(~taken & ~of_kind(CREATE_ORDER)).select("seq")
+        return cls(store, waiting.unionByName(arrived).where(taken), passed, waiting.where(~taken))
+
+    @classmethod
+    def read(
+        cls, spark: SparkSession, folder: str, store_folder: str | None, taken: Column
+    ) -> DeskBatch:
+        """As `of`, for the `shop_requests` of a folder."""
+        store = Store.open(spark, store_folder, seed=folder)
+        return cls.of(store, read_table(spark, folder, "shop_requests"), taken)
+
+    def judged(
+        self, hidden_orders: DataFrame | None = None, orders_after: int | None = None
+    ) -> DataFrame:
+        """The unhandled requests as `judge` returns them. No `order_id` may name a hidden order."""
+        customers, books, orders = map(self.named_rows, ("customers", "books", "sales_orders"))
+        if hidden_orders is not None:
+            hidden = rows_naming(hidden_orders, self.feed, "order_id")
+            orders = orders.join(hidden, "order_id", "left_anti")
+        flagged = flag_named_rows(self.unhandled(*ORDER_COLUMNS), customers, books, orders)
+        return judge(self.store, screen_order_requests(flagged), orders_after, self.passed)
+
+    def journal_writes(self, judged: DataFrame) -> list[Write]:
+        """As for any batch, except that early requests wait and are not listed as handled."""
+        early = as_received(self.feed, judged.where("creation_unseen").select("seq"))
+        listed = journal_since(self.store, "passed_requests", self.passed)
+        return [
+            *super().journal_writes(judged.where("NOT creation_unseen")),
+            Replace("waiting_requests", early.unionByName(self.left_waiting)),
+            Append("passed_requests", self.passed.distinct().join(listed, "seq", "left_anti")),
+        ]
+
+
+def judge(
+    store: Store,
+    screened: DataFrame,
+    orders_after: int | None = None,
+    passed: DataFrame | None = None,
+) -> DataFrame:
     """The requests with their final `outcome` and, if accepted, their order's `target_id`.
 
     New orders follow the highest id that the table has held, and `orders_after`, without gaps.
+    `passed` has the `seq` of further requests that have arrived and create no order.
     """
     screened = materialize(screened)
-    last_id = store.last_ids("sales_orders")["sales_orders"]
-    if orders_after is not None:
-        last_id = max(last_id, orders_after)
-    creating = screened.where(of_kind(CREATE_ORDER)).select("seq", "outcome")
-    creations = with_new_ids(creating, ["seq"], {"order_id": (last_id, is_accepted())})
-    followed = screened.selectExpr("creating_seq AS seq").distinct()
-    earlier = store.read("handled_requests").where(of_kind(CREATE_ORDER))
-    return follow_creations(
-        screened, stack([creations, earlier.join(followed, "seq", "left_semi")])
-    )
+    last_id = _last_id(store, "sales_orders", orders_after)
+    creating = screened.where(is_accepted() & of_kind(CREATE_ORDER)).select("seq")
+    created = with_new_ids(creating, ["seq"], {"order_id": (last_id, F.lit(True))})
+    arrivals = [created, screened.select("seq"), *([] if passed is None else [passed])]
+    if "handled_requests" in store.tables:
+        made = F.when(is_accepted() & of_kind(CREATE_ORDER), F.col("order_id")).alias("order_id")
+        earlier = [store.read("handled_requests").select("seq", made), store.read("passed_requests")]
+        followed = screened.where("creating_seq < seq").selectExpr("creating_seq AS seq")
+        arrivals.append(rows_naming(stack(earlier), followed, "seq"))
+    seen = stack(arrivals).groupBy("seq").agg(F.max("order_id").alias("order_id"))
+    return follow_creations(screened, seen.withColumn("created", F.isnotnull("order_id")))
 
 
-def hand_out_ids(store: Store, judged: DataFrame) -> DataFrame:
+def _last_id(store: Store, table: str, at_least: int | None) -> int:
+    last_id = store.last_ids(table)[table]
+    return last_id if at_least is None else max(last_id, at_least)
+
+
+def hand_out_ids(store: Store, judged: DataFrame, lines_after: int | None = None) -> DataFrame:
     """Give the accepted requests their `line_id` or `payment_id`, without gaps by `seq`."""
     last = store.last_ids("order_lines", "payments")
+    last["order_lines"] = _last_id(store, "order_lines", lines_after)
     ids = {
         "line_id": (last["order_lines"], is_accepted() & of_kind(*SELLING_KINDS)),
         "payment_id": (last["payments"], is_accepted() & of_kind(*PAYING_KINDS)),
@@ -101,9 +157,8 @@ def order_write(store: Store, booked: DataFrame) -> Merge:
         "order_date",
         F.lit(NEW_ORDER_STATUS).alias("status"),
     )
-    changed = store.read("sales_orders").join(
-        served_orders(booked.where(of_kind(ADD_LINE, SET_STATUS))), "order_id", "left_semi"
-    )
+    served = served_orders(booked.where(of_kind(ADD_LINE, SET_STATUS)))
+    changed = rows_naming(store.read("sales_orders"), served, "order_id")
     added = line_sums(new_lines(booked), "order_id").selectExpr("order_id", "line_sum AS added")
     totals = added.join(stored_line_sums(store, added), "order_id", "left").select(
         "order_id", (F.col("added") + or_zero("line_sum")).alias("new_total")
@@ -120,9 +175,9 @@ def order_write(store: Store, booked: DataFrame) -> Merge:
 
 def order_accounts(store: Store, order_ids: DataFrame) -> DataFrame:
     """The orders named once each in `order_ids`, with its other columns and the sum `paid`."""
-    paid = paid_per_order(lookup(store.read("payments"), order_ids, "order_id", "left_semi"))
+    paid = paid_per_order(rows_naming(store.read("payments"), order_ids, "order_id"))
     return (
-        store.read("sales_orders")
+        near_keys(store.read("sales_orders"), order_ids, "order_id")
         .join(order_ids, "order_id")
         .join(paid, "order_id", "left")
         .withColumn("paid", money_or_zero("paid"))
@@ -136,8 +191,7 @@ def served_orders(booked: DataFrame) -> DataFrame:
 
 def stored_line_sums(store: Store, order_ids: DataFrame) -> DataFrame:
     """The sums of the stored lines of the orders named once each in `order_ids`."""
-    lines = lookup(store.read("order_lines"), order_ids, "order_id", "left_semi")
-    return line_sums(lines, "order_id")
+    return line_sums(rows_naming(store.read("order_lines"), order_ids, "order_id"), "order_id")
 
 
 def sale_writes(store: Store, booked: DataFrame) -> list[Write]:
@@ -145,7 +199,8 @@ def sale_writes(store: Store, booked: DataFrame) -> list[Write]:
     lines = new_lines(booked)
     inserts = as_inserts(lines, SALE, F.col("seq"), F.col("requested_at"))
     moves = stock_writes(store, inserts, "shop_requests")
-    return [order_write(store, booked), Append("order_lines", lines), *moves]
+    added = [Append("order_lines", lines), Append("issued_lines", inserts)]
+    return [order_write(store, booked), *added, *moves]
 
 
 def new_statuses(store: Store, judged: DataFrame) -> DataFrame:

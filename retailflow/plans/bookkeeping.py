@@ -12,15 +12,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retailflow.operators.changes import ledger_rows, movements, with_moved_stock
-from retailflow.operators.joins import lookup, without_copies
+from retailflow.operators.joins import lookup, rows_naming, without_copies
 from retailflow.operators.requests import is_accepted, of_kind
 from retailflow.schema import TABLES
+from retailflow.sources import files
+from retailflow.sources.scratch import materialize
 from retailflow.sources.store import Append, Merge, Store, Write
 from retailflow.sources.tables import read_table
 
 
 class RefusedBatchError(ValueError):
-    """A strict job met a request or row that it has to refuse, and has published nothing."""
+    """A job has refused its input as a whole, and has published nothing."""
+
+
+class InconsistentStoreError(RuntimeError):
+    """A job's check of the tables that it wrote has failed."""
 
 
 def refuse_batch_if_any(refused: DataFrame) -> None:
@@ -78,8 +84,7 @@ class RequestBatch:
         Looking requests up in these, and not in the whole table, saves a small batch from shuffling
         the table.
         """
-        key = TABLES[table].id_column
-        return self.store.read(table).join(self.feed.select(key).distinct(), key, "left_semi")
+        return rows_naming(self.store.read(table), self.feed, TABLES[table].id_column)
 
     def journal_writes(self, judged: DataFrame) -> list[Write]:
         """List requests as handled with their `outcome`, and quarantine the refused ones."""
@@ -98,8 +103,30 @@ def refusals(judged: DataFrame) -> DataFrame:
 def stock_writes(store: Store, changes: DataFrame, source: str) -> list[Write]:
     """Move the stock by sound line changes and log them in the ledger."""
     moved = movements(changes)
+    books = with_moved_stock(store.read("books"), moved, "inner")
+    return [Merge("books", books), ledger_write(store, moved, source)]
+
+
+def ledger_write(store: Store, moved: DataFrame, source: str) -> Append:
+    """Log the movements of a feed, but for those whose `seq` the ledger has from that feed.
+
+    All jobs append to the ledger through this, so none can log a movement for a second time.
+    """
+    if "stock_movements" in store.tables:
+        logged = journal_since(store, "stock_movements", moved).where(F.col("source") == source)
+        moved = materialize(moved.join(logged, "seq", "left_anti"))
     last_id = store.last_ids("stock_movements")["stock_movements"]
-    return [
-        Merge("books", with_moved_stock(store.read("books"), moved, "inner")),
-        Append("stock_movements", ledger_rows(moved, last_id, source)),
-    ]
+    return Append("stock_movements", ledger_rows(moved, last_id, source))
+
+
+def store_to_replace_in(spark: SparkSession, folder: str, out_folder: str | None) -> Store:
+    """The store in which a job replaces whole tables by ones that it derives from `folder`.
+
+    A new one starts from `folder`. One that feeds have advanced is refused unless it is `folder`
+    itself, since the replaced tables would lack what the feeds did.
+    """
+    store = Store.open(spark, out_folder, seed=folder)
+    is_advanced = store.version and any(name.startswith("handled_") for name in store.tables)
+    if is_advanced and files.qualified(spark, folder) != files.qualified(spark, store.folder):
+        raise RefusedBatchError(f"Tables derived from {folder} would undo changes in {out_folder}")
+    return store

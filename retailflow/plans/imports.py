@@ -2,19 +2,25 @@
 
 Each job reads the delivery in `folder` and replaces its tables, and their share of the quarantine
 `rejected_records`, in the store `out_folder`; a second run therefore changes nothing. Without
-`out_folder` the job is a trial run on a throwaway store.
+`out_folder` the job is a trial run on a throwaway store. New customers are stamped with
+`loaded_at`, or else the present time.
+
+In a folder of files, `bindings` work as in `retailflow.sources.delivery`. CSV files that feed no
+table are logged. A load publishes nothing if it finds no file for its tables, or if it would
+empty one of them while such a file lies there.
 """
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retailflow.defaults import LOAD_TIME
-from retailflow.functions.money import money, subtotal
+from retailflow.defaults import stamp
+from retailflow.functions.money import money, or_zero, subtotal
 from retailflow.operators.constraints import with_defaults
 from retailflow.operators.figures import row_figures, tally
 from retailflow.operators.joins import stack
@@ -22,17 +28,28 @@ from retailflow.operators.records import (
     BACK_OFFICE_TARGETS,
     CORE_TARGETS,
     TARGETS,
+    is_record,
     judge_records,
     loaded_rows,
     rejected_records,
 )
 from retailflow.operators.references import with_broken_reference
 from retailflow.operators.totals import with_derived_totals
-from retailflow.schema import SHOP_TABLES, TABLES
-from retailflow.sources.delivery import holds_line_table, read_delivery, write_csv_folder
+from retailflow.plans.bookkeeping import RefusedBatchError
+from retailflow.schema import SALE, SHOP_TABLES, TABLES
+from retailflow.sources.delivery import (
+    Bindings,
+    at_delivered_places,
+    holds_line_table,
+    read_csv_folder,
+    read_delivery,
+    write_csv_folder,
+)
 from retailflow.sources.scratch import materialize, scratch_path
 from retailflow.sources.store import Replace, Store
 
+logger = logging.getLogger(__name__)
+
 _CONTROL_SUMS = {
     "books": "stock",
     "sales_orders": "total",
@@ -42,31 +59,29 @@ _CONTROL_SUMS = {
 
 
 def csv_full_reload(
-    spark: SparkSession, folder: str, out_folder: str | None = None, loaded_at: datetime = LOAD_TIME
-) -> DataFrame:
-    """Replace the eight core tables from CSV files, and verify what was written.
-
-    A delivery that came as a table of lines is first laid out as files. See `reload_core_tables`.
-    """
-    if holds_line_table(spark, folder):
-        lines, folder = read_delivery(spark, folder), scratch_path(spark, "delivery")
-        write_csv_folder(lines, folder, CORE_TARGETS)
-    store = Store.open(spark, out_folder)
-    return reload_core_tables(store, read_delivery(spark, folder), loaded_at)
-
-
-def reload_core_tables(
-    store: Store, lines: DataFrame, loaded_at: datetime = LOAD_TIME
+    spark: SparkSession,
+    folder: str,
+    out_folder: str | None = None,
+    loaded_at: datetime | None = None,
+    bindings: Bindings | None = None,
 ) -> DataFrame:
-    """Replace the core tables from delivery lines, and return counts and a control sum for each.
+    """Replace the eight core tables from CSV files, and return counts and a control sum for each.
 
     Order totals are rebuilt from the loaded lines. Stock stays as delivered and the ledger is not
-    touched. Orphans are loaded, and counted in `orphan_count`.
+    touched. Orphans are loaded, and counted in `orphan_count`. A delivery that came as a table of
+    lines is first laid out as files; the quarantine still names the delivered file and line.
     """
-    records = judge_records(lines, CORE_TARGETS)
+    if holds_line_table(spark, folder):
+        laid_out = scratch_path(spark, "delivery")
+        places = write_csv_folder(read_delivery(spark, folder), laid_out, CORE_TARGETS)
+        records = judge_records(read_csv_folder(spark, laid_out), CORE_TARGETS)
+        rejected = at_delivered_places(rejected_records(records), places)
+    else:
+        records = rejected = _read_records(spark, folder, CORE_TARGETS, bindings)
     tables = {target: loaded_rows(records, target) for target in CORE_TARGETS}
     orders = with_derived_totals(tables["sales_orders"], tables["order_lines"], "order_id")
-    store = _publish(store, {**tables, "sales_orders": orders}, records, CORE_TARGETS, loaded_at)
+    tables["sales_orders"] = orders
+    store = _publish(spark, out_folder, tables, rejected, CORE_TARGETS, loaded_at)
 
     written = {target: store.read(target) for target in CORE_TARGETS}
     figures = [_record_figures(records)]
@@ -80,6 +95,55 @@ def reload_core_tables(
     )
 
 
+def csv_load_bound_files(
+    spark: SparkSession,
+    folder: str,
+    out_folder: str | None = None,
+    loaded_at: datetime | None = None,
+    bindings: Bindings | None = None,
+) -> DataFrame:
+    """Load files of any name into the tables that they are bound to, and account for every file.
+
+    A table without a file keeps its rows, and if no file is bound nothing is published. Returns per
+    file whether it is `bound`, and its numbers of lines, of headers and empty lines, and of loaded
+    and rejected records, with the first rejected line. Those are null for an unbound file.
+    """
+    lines, file = read_delivery(spark, folder, bindings or {}), ["table_name", "file_name"]
+    is_bound = F.coalesce(F.col("table_name").isin(*TARGETS), F.lit(False))
+    delivered = materialize(
+        lines.groupBy(*file, is_bound.alias("bound")).agg(
+            F.count("*").alias("line_count"), F.count_if(~is_record()).alias("skipped_count")
+        )
+    )
+    targets = delivered.where("bound").agg(F.collect_set("table_name")).first()[0]
+    records = judge_records(lines, targets or TARGETS)
+    if targets:
+        tables = _with_order_totals(
+            {target: loaded_rows(records, target) for target in targets},
+            Store.open(spark, out_folder),
+        )
+        _publish(spark, out_folder, tables, records, targets, loaded_at)
+
+    judged = records.groupBy(file).agg(
+        F.count_if(F.isnull("rule")).alias("loaded_count"),
+        F.count("rule").alias("rejected_count"),
+        F.min(F.when(F.isnotnull("rule"), F.col("line_no"))).alias("first_rejected_line"),
+    )
+    counts = ("skipped_count", "loaded_count", "rejected_count")
+    return delivered.join(judged, file, "left").withColumns(
+        {name: F.when(F.col("bound"), or_zero(name)) for name in counts}
+    )
+
+
+def _with_order_totals(loaded: dict[str, DataFrame], store: Store) -> dict[str, DataFrame]:
+    """The loaded tables, with all order totals rebuilt if orders or their lines are among them."""
+    held = loaded.keys() | store.tables.keys()
+    if SALE.headers not in held or not loaded.keys() & {SALE.headers, SALE.lines}:
+        return loaded
+    orders, lines = (loaded.get(name, store.read(name)) for name in (SALE.headers, SALE.lines))
+    return {**loaded, SALE.headers: with_derived_totals(orders, lines, SALE.header_key)}
+
+
 def csv_reload_order_totals(
     spark: SparkSession, folder: str, out_folder: str | None = None
 ) -> DataFrame:
@@ -89,11 +153,11 @@ def csv_reload_order_totals(
     without lines has the total 0.00 and a null `line_sum`.
     """
     targets = ["sales_orders", "order_lines"]
-    records = judge_records(read_delivery(spark, folder), targets)
+    records = _read_records(spark, folder, targets)
     lines = loaded_rows(records, "order_lines").withColumn("subtotal", subtotal())
     orders = with_derived_totals(loaded_rows(records, "sales_orders"), lines, "order_id")
     tables = {"imported_orders": orders, "imported_order_lines": lines}
-    store = _publish(Store.open(spark, out_folder), tables, records, targets)
+    store = _publish(spark, out_folder, tables, records, targets)
 
     line_sum = money(F.sum("subtotal")).alias("line_sum")
     sums = store.read("imported_order_lines").groupBy("order_id").agg(line_sum)
@@ -101,7 +165,10 @@ def csv_reload_order_totals(
 
 
 def csv_load_customers(
-    spark: SparkSession, folder: str, out_folder: str | None = None, loaded_at: datetime = LOAD_TIME
+    spark: SparkSession,
+    folder: str,
+    out_folder: str | None = None,
+    loaded_at: datetime | None = None,
 ) -> DataFrame:
     """Load and return the customers, unique by id and email and created at the load time."""
     return _load_one(spark, folder, out_folder, "customers", loaded_at)
@@ -109,7 +176,7 @@ def csv_load_customers(
 
 def csv_load_books(spark: SparkSession, folder: str, out_folder: str | None = None) -> DataFrame:
     """Load and return the books, with defaults, prices rounded to cents and checked years."""
-    books = _load_one(spark, folder, out_folder, "books", LOAD_TIME)
+    books = _load_one(spark, folder, out_folder, "books", None)
     return books.withColumn("stock", F.col("stock").cast("int"))
 
 
@@ -122,7 +189,7 @@ def csv_load_back_office(
     order the delivery lacks goes to the quarantine under the rule "reference".
     """
     targets = [*BACK_OFFICE_TARGETS, "sales_orders"]
-    records = judge_records(read_delivery(spark, folder), targets)
+    records = _read_records(spark, folder, targets)
     loaded = {target: loaded_rows(records, target, "line_seq") for target in targets}
     orphans = stack(
         with_broken_reference(loaded[target], SHOP_TABLES[target], loaded)
@@ -137,7 +204,7 @@ def csv_load_back_office(
         .withColumn("column_name", F.coalesce("column_name", "broken_reference"))
     )
     tables = {target: loaded_rows(records, target) for target in BACK_OFFICE_TARGETS}
-    store = _publish(Store.open(spark, out_folder), tables, records, BACK_OFFICE_TARGETS)
+    store = _publish(spark, out_folder, tables, records, BACK_OFFICE_TARGETS)
 
     figures = [_record_figures(records), *(row_figures(store.read(t), t) for t in tables)]
     return tally("table_name", BACK_OFFICE_TARGETS, figures).drop("control_sum")
@@ -149,28 +216,52 @@ def csv_quarantine(spark: SparkSession, folder: str, out_folder: str | None = No
     The rule is "shape", "required", "enum", "type", "key" or "unique". The written quarantine has
     a folder per target and the text of each record, except where that may hold a password.
     """
-    records = judge_records(read_delivery(spark, folder))
-    store = _publish(Store.open(spark, out_folder), {}, records, TARGETS)
+    records = _read_records(spark, folder, TARGETS)
+    store = _publish(spark, out_folder, {}, records, TARGETS)
     return store.read("rejected_records").drop("content")
 
 
+def _read_records(
+    spark: SparkSession, folder: str, targets: Sequence[str], bindings: Bindings | None = None
+) -> DataFrame:
+    lines = read_delivery(spark, folder, bindings)
+    if not holds_line_table(spark, folder):
+        # One row per target, and one for all the CSV files without.
+        found = lines.where("table_name IS NOT NULL OR file_name ILIKE '%.csv'")
+        found = found.groupBy("table_name").agg(F.count_distinct("file_name"), F.min("file_name"))
+        files = {target: f"{count}, first {name}" for target, count, name in found.collect()}
+        lacking = [target for target in targets if target not in files]
+        if len(lacking) == len(targets) or (lacking and None in files):
+            unbound = files.get(None, "none")
+            raise RefusedBatchError(f"No file for {', '.join(lacking)}; unbound files: {unbound}")
+        if None in files:
+            logger.warning("Files that feed no table: %s", files[None])
+    return judge_records(lines, targets)
+
+
 def _load_one(
-    spark: SparkSession, folder: str, out_folder: str | None, target: str, loaded_at: datetime
+    spark: SparkSession,
+    folder: str,
+    out_folder: str | None,
+    target: str,
+    loaded_at: datetime | None,
 ) -> DataFrame:
-    records = judge_records(read_delivery(spark, folder), [target])
+    records = _read_records(spark, folder, [target])
     tables = {target: loaded_rows(records, target)}
-    store = _publish(Store.open(spark, out_folder), tables, records, [target], loaded_at)
+    store = _publish(spark, out_folder, tables, records, [target], loaded_at)
     return store.read(target)
 
 
 def _publish(
-    store: Store,
+    spark: SparkSession,
+    out_folder: str | None,
     tables: Mapping[str, DataFrame],
     records: DataFrame,
     targets: Sequence[str],
-    loaded_at: datetime = LOAD_TIME,
+    loaded_at: datetime | None = None,
 ) -> Store:
     """Replace the tables, and in the quarantine the records of the targets that were read."""
+    store, loaded_at = Store.open(spark, out_folder), stamp(loaded_at, out_folder)
     writes = [
         Replace(name, with_defaults(rows, TABLES[name], loaded_at)) for name, rows in tables.items()
     ]

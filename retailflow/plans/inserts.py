@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retailflow.defaults import LOAD_TIME
+from retailflow.defaults import stamp
 from retailflow.functions.text import text_key
 from retailflow.operators.changes import as_inserts
 from retailflow.operators.constraints import column_faults, fitted, repeats, with_defaults
@@ -28,7 +28,7 @@ def append_delivery(
     folder: str,
     store_folder: str | None = None,
     target: str = "customers",
-    loaded_at: datetime = LOAD_TIME,
+    loaded_at: datetime | None = None,
 ) -> DataFrame:
     """Add one target of a CSV delivery to the stored table under new ids, in place of a reload.
 
@@ -38,7 +38,8 @@ def append_delivery(
     table = SHOP_TABLES[target]
     records = judge_records(read_delivery(spark, folder), [target])
     rows = loaded_rows(records, target, "line_seq AS seq").drop(table.id_column)
-    _, judged = insert_rows(Store.open(spark, store_folder, seed=folder), target, rows, loaded_at)
+    store = Store.open(spark, store_folder, seed=folder)
+    _, judged = insert_rows(store, target, rows, stamp(loaded_at, store_folder))
     return judged.selectExpr(
         "seq AS line_seq", f"{table.id_column} AS row_id", "rule", "column_name"
     )
@@ -49,12 +50,12 @@ def insert_parquet(
     store_folder: str,
     table: str,
     path: str,
-    now: datetime = LOAD_TIME,
+    now: datetime | None = None,
     strict: bool = False,
 ) -> DataFrame:
     """Insert the rows of a Parquet path, ordered by their `seq`, into one table of a store."""
-    store = Store.open(spark, store_folder)
-    _, judged = insert_rows(store, table, spark.read.parquet(path), now, strict)
+    store, rows = Store.open(spark, store_folder), spark.read.parquet(path)
+    _, judged = insert_rows(store, table, rows, stamp(now, store_folder), strict)
     return judged
 
 
@@ -140,4 +141,6 @@ def _line_effects(store: Store, name: str, added: DataFrame, now: datetime) -> l
     lines = stack([store.read(name), added])
     headers = refreshed_totals(store.read(side.headers), lines, added, side.header_key)
     inserts = as_inserts(added, side, F.col("seq"), F.lit(now))
-    return [Merge(side.headers, headers), *stock_writes(store, inserts, "insert")]
+    # Every call numbers its rows anew, so each is a source of its own in the ledger.
+    moves = stock_writes(store, inserts, f"insert {store.version + 1}")
+    return [Merge(side.headers, headers), Merge("issued_lines", inserts), *moves]

@@ -1,13 +1,16 @@
-"""Stock over time, and what the books earn against their cost."""
+"""Stock over time, what it is worth and when to buy more, and what the books earn."""
 
 from __future__ import annotations
 
+from datetime import date, timedelta
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from retailflow.functions.money import money, money_or_zero, or_zero, prorated
+from retailflow.defaults import CLOSING_DAY
+from retailflow.functions.money import money, money_or_zero, money_sum, or_zero, prorated
 from retailflow.operators.changes import sound_changes, stock_change
-from retailflow.operators.joins import lookup
+from retailflow.operators.joins import last_per_key, lookup
 from retailflow.operators.running import running_sum, with_running
 from retailflow.operators.totals import line_sums
 from retailflow.sources.scratch import materialize
@@ -86,3 +89,89 @@ def book_margin(spark: SparkSession, source: Source) -> DataFrame:
         .withColumn("cost_of_sales", cost)
         .withColumn("margin", money(F.col("revenue") - F.col("cost_of_sales")))
     )
+
+
+def restock_plan(
+    spark: SparkSession, source: Source, as_of: date = CLOSING_DAY, days: int = 30
+) -> DataFrame:
+    """The books whose stock would not cover the sales of the last `days` once more.
+
+    Each has the `units_to_buy`, and the supplier and unit cost of its last buy, if it had one.
+    """
+    books, orders, order_lines, purchases, purchase_lines, suppliers = read_tables(
+        spark,
+        source,
+        *("books", "sales_orders", "order_lines", "purchases", "purchase_lines", "suppliers"),
+    )
+    recent = orders.where(F.col("order_date").between(as_of - timedelta(days - 1), as_of))
+    sold = line_sums(lookup(order_lines, recent, "order_id", "left_semi"), "book_id")
+    short = (
+        books.join(sold, "book_id", "left")
+        .withColumn("units_sold", or_zero("units"))
+        .withColumn("units_to_buy", F.expr("greatest(units_sold, 0) - stock"))
+        .where("units_to_buy > 0")
+    )
+    buys = _lots(purchases, purchase_lines, as_of).select(
+        "book_id", "supplier_id", "unit_price", F.struct("purchase_date", "line_id").alias("time")
+    )
+    with_last_buy = short.join(last_per_key(buys, ["book_id"], "time"), "book_id", "left")
+    return lookup(with_last_buy, suppliers, "supplier_id").select(
+        "book_id",
+        "title",
+        "stock",
+        "units_sold",
+        "units_to_buy",
+        "supplier_id",
+        F.col("name").alias("supplier"),
+        "contact",
+        F.col("unit_price").alias("unit_cost"),
+        money(F.expr("units_to_buy * unit_price")).alias("cost"),
+    )
+
+
+def stock_valuation(spark: SparkSession, source: Source, as_of: date = CLOSING_DAY) -> DataFrame:
+    """The purchase cost and the age of each book's stock on hand, first in, first out.
+
+    As the oldest units have left, the stock is made up of the newest lots, the oldest of which may
+    count in part. Stock beyond all lots has no value.
+    """
+    books, purchases, purchase_lines = read_tables(
+        spark, source, "books", "purchases", "purchase_lines"
+    )
+    in_stock = books.where("stock > 0").select("book_id", "stock")
+    lots = _lots(purchases, purchase_lines, as_of).select(
+        "book_id",
+        "quantity",
+        "unit_price",
+        F.datediff(F.lit(as_of), "purchase_date").alias("age_days"),
+        F.bitwise_not("line_id").alias("backwards"),
+    )
+    newest_first, so_far = ["age_days", "backwards"], {"through": running_sum(F.col("quantity"))}
+    layered = with_running(materialize(lots), ["book_id"], newest_first, so_far)
+    held = (
+        lookup(layered, in_stock, "book_id", "inner")
+        .withColumn("units", F.expr("least(quantity, stock - through + quantity)"))
+        .where("units > 0")
+        .groupBy("book_id")
+        .agg(
+            F.sum("units").alias("units"),
+            money_sum(F.expr("units * unit_price")).alias("worth"),
+            F.count("*").alias("lots"),
+            F.max("age_days").alias("age_days"),
+        )
+    )
+    return in_stock.join(held, "book_id", "left").select(
+        "book_id",
+        "stock",
+        or_zero("units").alias("costed_units"),
+        money_or_zero("worth").alias("stock_value"),
+        or_zero("lots").alias("lot_count"),
+        F.date_sub(F.lit(as_of), "age_days").alias("oldest_date"),
+        "age_days",
+    )
+
+
+def _lots(purchases: DataFrame, purchase_lines: DataFrame, as_of: date) -> DataFrame:
+    """The purchase lines that had brought units in by a day, with the columns of their purchase."""
+    made = purchases.where(F.col("purchase_date") <= as_of)
+    return lookup(purchase_lines.where("quantity > 0"), made, "purchase_id", "inner")

@@ -7,7 +7,9 @@ As a delete cascades it moves no stock and logs nothing in the ledger.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +24,7 @@ from retailflow.operators.requests import (
     DELETE_ORDER,
     DELETE_PUBLISHER,
     DELETED,
+    ID_IN_USE,
     MISSING_VALUE,
     REKEY_BOOK,
     UNKNOWN,
@@ -35,7 +38,7 @@ from retailflow.operators.totals import line_sums, paid_per_order
 from retailflow.plans.bookkeeping import RequestBatch
 from retailflow.schema import CASCADE, RESTRICT, SET_NULL, SHOP_TABLES, Table, children_of
 from retailflow.sources.scratch import materialize, materialize_all
-from retailflow.sources.store import Merge, Store, Write
+from retailflow.sources.store import Merge, Replace, Store, Write
 
 
 def delete_restrict(spark: SparkSession, folder: str, store_folder: str | None = None) -> DataFrame:
@@ -45,7 +48,7 @@ def delete_restrict(spark: SparkSession, folder: str, store_folder: str | None =
     them or unknown. A blocked delete does not stop the others.
     """
     targets = {DELETE_CUSTOMER: "customers", DELETE_BOOK: "books"}
-    _, verdicts = _delete_on_request(spark, folder, store_folder, targets)
+    verdicts = _delete_on_request(RequestBatch.open(spark, folder, store_folder, *targets), targets)
     return stack(
         judged.selectExpr(
             f"'{name}' AS table_name",
@@ -58,11 +61,17 @@ def delete_restrict(spark: SparkSession, folder: str, store_folder: str | None =
 
 
 def delete_orders_cascade(
-    spark: SparkSession, folder: str, store_folder: str | None = None
+    spark: SparkSession, folder: str, store_folder: str | None = None, with_shipments: bool = False
 ) -> DataFrame:
-    """Delete the requested orders with their lines and payments, and return what went with each."""
-    targets = {DELETE_ORDER: "sales_orders"}
-    before, verdicts = _delete_on_request(spark, folder, store_folder, targets)
+    """Delete the requested orders with their lines and payments, and return what went with each.
+
+    A shipment in the store blocks the delete of its order. A new store takes the shipments of
+    `folder` only `with_shipments`.
+    """
+    batch = RequestBatch.open(spark, folder, store_folder, DELETE_ORDER)
+    if not with_shipments:
+        batch = replace(batch, store=batch.store.unseeded("shipments"))
+    before, verdicts = batch.store, _delete_on_request(batch, {DELETE_ORDER: "sales_orders"})
     judged = verdicts["sales_orders"]
     lines, payments = (
         lookup(before.read(name), _deleted(judged), "order_id", "left_semi")
@@ -85,8 +94,8 @@ def delete_publishers_set_null(
     spark: SparkSession, folder: str, store_folder: str | None = None
 ) -> DataFrame:
     """Delete the requested publishers, and return each book's publisher before and after."""
-    targets = {DELETE_PUBLISHER: "publishers"}
-    before, verdicts = _delete_on_request(spark, folder, store_folder, targets)
+    batch = RequestBatch.open(spark, folder, store_folder, DELETE_PUBLISHER)
+    before, verdicts = batch.store, _delete_on_request(batch, {DELETE_PUBLISHER: "publishers"})
     deleted = _deleted(verdicts["publishers"])
     return flag_known(before.read("books"), deleted, "publisher_id", "cleared").selectExpr(
         "book_id",
@@ -109,7 +118,7 @@ def rekey_books_cascade(
     store, requests = batch.store, batch.unhandled("book_id", "new_book_id")
     judged = materialize(_judge_rekeys(requests, store.read("books")))
     new_ids = judged.where(is_accepted()).selectExpr("book_id", "new_book_id AS new_id")
-    store.publish(rekey_writes(store, "books", new_ids) + batch.journal_writes(judged))
+    store.publish(rekey_writes(store, {"books": new_ids}) + batch.journal_writes(judged))
 
     result = judged.select("seq", "book_id", "new_book_id", "outcome")
     accepted = result.where(is_accepted())
@@ -139,33 +148,60 @@ def judge_deletes(store: Store, name: str, ids: DataFrame) -> DataFrame:
     )
 
 
-def delete_writes(store: Store, name: str, ids: DataFrame) -> list[Write]:
-    """Delete rows that `judge_deletes` let through, and delete or detach their children."""
-    key = SHOP_TABLES[name].id_column
-
-    def naming(table: str) -> DataFrame:
-        return lookup(store.read(table), ids, key, "left_semi")
-
-    removed = [name, *(child.name for child in stored_children(store, name, CASCADE))]
-    return [Merge(table, naming(table), removed=True) for table in removed] + [
-        Merge(child.name, naming(child.name).withColumn(key, F.lit(None)))
-        for child in stored_children(store, name, SET_NULL)
-    ]
+def delete_writes(store: Store, ids: Mapping[str, DataFrame]) -> list[Write]:
+    """Delete the rows with these ids, given by table, and delete or detach their children.
 
+    Whether a restricting child stands in the way must have been judged before.
+    """
 
-def rekey_writes(store: Store, name: str, new_ids: DataFrame) -> list[Write]:
-    """Change ids to their `new_id`, which must end up unique, in a table and all its children."""
-    key = SHOP_TABLES[name].id_column
+    def write(table: Table, rules: Mapping[str, str]) -> Merge:
+        rows, removed = store.read(table.name), F.lit(False)
+        for parent, rule in rules.items():
+            key, gone = SHOP_TABLES[parent].id_column, f"{parent}_gone"
+            rows = flag_known(rows, ids[parent], key, gone)
+            if rule == CASCADE:
+                removed |= F.col(gone)
+            else:
+                rows = rows.withColumn(key, F.when(~F.col(gone), F.col(key)))
+        touched = rows.where(" OR ".join(f"{parent}_gone" for parent in rules))
+        return Merge(table.name, touched, removed)
+
+    rules: dict[Table, dict[str, str]] = defaultdict(dict)
+    for name in ids:
+        rules[SHOP_TABLES[name]][name] = CASCADE
+        for rule in (CASCADE, SET_NULL):
+            for child in stored_children(store, name, rule):
+                rules[child][name] = rule
+    return [write(table, of_table) for table, of_table in rules.items()]
+
+
+def rekey_writes(store: Store, new_ids: Mapping[str, DataFrame]) -> list[Write]:
+    """Change ids, given by table, to their `new_id` there and in all children.
+
+    The ids of each table must end up unique.
+    """
 
-    def rewritten(table: Table) -> Merge:
-        old = lookup(store.read(table.name), new_ids, key, "inner")
-        rows = old.withColumns({key: F.col("new_id"), "vacated": F.lit(False)})
-        if key in table.key:
-            vacated = old.join(rows.select(table.key), table.key, "left_anti")
-            rows = rows.unionByName(vacated.withColumn("vacated", F.lit(True)))
+    def write(table: Table, parents: Sequence[str]) -> Write:
+        rows = store.read(table.name).withColumn("old_key", F.struct(table.key))
+        rows = rows.withColumn("moved", F.lit(False))
+        for parent in parents:
+            key = SHOP_TABLES[parent].id_column
+            moved = {key: F.coalesce("new_id", key), "moved": F.col("moved") | F.isnotnull("new_id")}
+            rows = lookup(rows, new_ids[parent], key).withColumns(moved).drop("new_id")
+        if table.key_size > 1:
+            # Pairs may be stored twice or come to coincide, which a merge by key cannot express.
+            return Replace(table.name, rows)
+        rows = rows.where("moved").withColumn("vacated", F.lit(False))
+        if table.name in parents:
+            vacated = rows.select("old_key.*").join(rows.select(table.key), table.key, "left_anti")
+            rows = stack([rows, vacated.withColumn("vacated", F.lit(True))])
         return Merge(table.name, rows, F.col("vacated"))
 
-    return [rewritten(table) for table in [SHOP_TABLES[name], *stored_children(store, name)]]
+    parents: dict[Table, list[str]] = defaultdict(list)
+    for name in new_ids:
+        for table in [SHOP_TABLES[name], *stored_children(store, name)]:
+            parents[table].append(name)
+    return [write(table, of_table) for table, of_table in parents.items()]
 
 
 def stored_children(store: Store, name: str, on_delete: str | None = None) -> list[Table]:
@@ -181,26 +217,23 @@ def _deleted(judged: DataFrame) -> DataFrame:
     return judged.where(F.col("outcome") == DELETED)
 
 
-def _delete_on_request(
-    spark: SparkSession, folder: str, store_folder: str | None, targets: Mapping[str, str]
-) -> tuple[Store, dict[str, DataFrame]]:
-    """Apply deletes, given by kind and table; return the store before them and their verdicts."""
-    batch = RequestBatch.open(spark, folder, store_folder, *targets)
+def _delete_on_request(batch: RequestBatch, targets: Mapping[str, str]) -> dict[str, DataFrame]:
+    """Apply deletes, given by kind and table, and return their verdicts by table."""
     store = batch.store
     requests = batch.unhandled(*(SHOP_TABLES[name].id_column for name in targets.values()))
     asked = {name: requests.where(of_kind(kind)) for kind, name in targets.items()}
     judged = [judge_deletes(store, name, ids) for name, ids in asked.items()]
     verdicts = dict(zip(asked, materialize_all(*judged)))
 
-    answers, writes = [], []
+    answers = []
     for kind, name in targets.items():
         key = SHOP_TABLES[name].id_column
         facts = verdicts[name].withColumn("known", F.col("outcome") != UNKNOWN)
         answered = judge_deletes_in_order(lookup(asked[name], facts, key), key, "child_count = 0")
         answers.append(answered.withColumn("kind", F.lit(kind)))
-        writes += delete_writes(store, name, _deleted(verdicts[name]))
+    writes = delete_writes(store, {name: _deleted(judged) for name, judged in verdicts.items()})
     store.publish(writes + batch.journal_writes(stack(answers)))
-    return store, verdicts
+    return verdicts
 
 
 def _judge_rekeys(requests: DataFrame, books: DataFrame) -> DataFrame:
@@ -209,7 +242,7 @@ def _judge_rekeys(requests: DataFrame, books: DataFrame) -> DataFrame:
     fault = (
         F.when(lacks_argument(REKEY_BOOK), MISSING_VALUE)
         .when(~F.col("book_known"), UNKNOWN_BOOK)
-        .when(F.col("used"), "id_in_use")
+        .when(F.col("used"), ID_IN_USE)
     )
     checked = materialize(flagged.withColumn("fault", fault))
     judged = checked

@@ -1,7 +1,7 @@
 """Applying the feed of changed order and purchase lines.
 
 The `apply_*` jobs advance the store in `store_folder`, which starts from the tables of `folder`.
-The other three derive one result from `folder` alone and replace it in the store `out_folder`.
+The others derive one result from `folder` alone and put it into the store `out_folder`.
 Without a store folder, a job is a trial run on a throwaway store.
 """
 
@@ -20,16 +20,22 @@ from retailflow.operators.changes import (
     as_lines,
     deciding_changes,
     is_sound,
-    ledger_rows,
     merged_lines,
     movements,
     sound_changes,
     with_moved_stock,
 )
-from retailflow.operators.joins import lookup, stack, without_copies
-from retailflow.operators.running import previous, with_running
+from retailflow.operators.joins import lookup, rows_naming, stack, without_copies
+from retailflow.operators.running import previous, running_count, with_running
 from retailflow.operators.totals import refreshed_totals
-from retailflow.plans.bookkeeping import as_received, journal_since, stock_writes, unhandled
+from retailflow.plans.bookkeeping import (
+    as_received,
+    journal_since,
+    ledger_write,
+    stock_writes,
+    store_to_replace_in,
+    unhandled,
+)
 from retailflow.schema import PURCHASE, SALE, SIDES, Side
 from retailflow.sources.scratch import materialize
 from retailflow.sources.store import Append, Merge, Replace, Store, Write
@@ -83,9 +89,12 @@ def apply_changes(
     Every sound change moves stock, however late it is. A line, though, follows only its change
     with the highest `seq`, so a late change neither overwrites a newer one nor revives the line.
     Without `track_stock` only lines and totals are kept, for a shop that counts stock elsewhere.
+
+    The feed numbers its new lines by itself. Where it uses an id that this store has handed out for
+    another line, the change goes to `rejected_changes` as "line_id_in_use", and that line stays.
     """
     journal = journal_since(store, "handled_changes", feed)
-    fresh = materialize(unhandled(feed, journal).withColumn("sound", is_sound()))
+    fresh = materialize(_with_reason(store, unhandled(feed, journal)))
     changes = fresh.where("sound")
     newest = journal.where("sound").groupBy(LINE_KEY).agg(F.max("seq").alias("handled_seq"))
     former = _stored_lines([store.read(side.lines) for side in sides], sides, changes)
@@ -99,13 +108,26 @@ def apply_changes(
     writes = [write for side in sides for write in _side_writes(store, side, changes, deciding)]
     if track_stock:
         writes += stock_writes(store, changes, FEED)
+    refused = fresh.where("NOT sound").select("seq", "reason")
     writes += [
         Append("handled_changes", handled),
-        Append("rejected_changes", as_received(feed, fresh.where("NOT sound").select("seq"))),
+        Append("rejected_changes", as_received(feed, refused)),
     ]
     return store.publish(writes), stack([changes, deciding])
 
 
+def _with_reason(store: Store, changes: DataFrame) -> DataFrame:
+    """Add the `reason` for which a change is refused, if any, and the flag `sound` if there is none."""
+    reason = F.when(~is_sound(), "unsound")
+    if "issued_lines" in store.tables:
+        line = F.struct("header_id", "book_id")
+        issued = rows_naming(store.read("issued_lines"), changes, "line_id")
+        changes = lookup(changes, issued.select(*LINE_KEY, line.alias("issued")), LINE_KEY)
+        means_another = (F.col("op") == INSERT) | (F.col("issued") != line)
+        reason = reason.when(F.col("issued").isNotNull() & means_another, "line_id_in_use")
+    return changes.withColumns({"reason": reason, "sound": reason.isNull()}).drop("issued")
+
+
 def _side_writes(store: Store, side: Side, changes: DataFrame, deciding: DataFrame) -> list[Write]:
     key, of_side = side.header_key, F.col("side") == side.name
     named = changes.where(of_side).select(F.col("header_id").alias(key))
@@ -122,8 +144,8 @@ def _stored_lines(
     """The stored lines that the changes name, under the feed's column names."""
 
     def of(side: Side, lines: DataFrame) -> DataFrame:
-        named = changes.where(F.col("side") == side.name).select("line_id").distinct()
-        found = lines.join(named, "line_id", "left_semi").withColumn("side", F.lit(side.name))
+        named = changes.where(F.col("side") == side.name)
+        found = rows_naming(lines, named, "line_id").withColumn("side", F.lit(side.name))
         return found.withColumnRenamed(side.header_key, "header_id")
 
     return stack(of(side, lines) for side, lines in zip(sides, line_tables))
@@ -139,9 +161,8 @@ def touched_rows(
     """
 
     def figures(name: str, key: str, value: str, ids: DataFrame, entries: DataFrame) -> DataFrame:
-        ids = ids.toDF(key).distinct()
-        counts = lookup(entries, ids, key, "left_semi").groupBy(key).count()
-        rows = store.read(name).join(ids, key, "left_semi")
+        counts = rows_naming(entries, ids.toDF(key), key).groupBy(key).count()
+        rows = rows_naming(store.read(name), ids.toDF(key), key)
         return rows.join(counts, key, "left").select(
             F.lit(name).alias("table_name"),
             F.col(key).alias("row_id"),
@@ -173,7 +194,8 @@ def merge_line_changes(
         side: merged_lines(read_table(spark, folder, side.lines), as_lines(deciding, side))
         for side in SIDES
     }
-    Store.open(spark, out_folder).publish(Replace(side.lines, merged[side]) for side in SIDES)
+    store = store_to_replace_in(spark, folder, out_folder)
+    store.publish(Replace(side.lines, merged[side]) for side in SIDES)
     return stack(
         lines.select(
             F.lit(side.name).alias("side"),
@@ -189,11 +211,64 @@ def merge_line_changes(
     )
 
 
+def line_history(spark: SparkSession, folder: str, out_folder: str | None = None) -> DataFrame:
+    """Write and return every version of every line, with the span of the feed in which it held.
+
+    A stored line is a version without start. Each sound change ends its line's open version, and
+    each insert or update opens the next. `lines_as_of` reads the result.
+    """
+    feed, *line_tables = read_tables(spark, folder, FEED, *(side.lines for side in SIDES))
+    changes = feed.where(is_sound()).selectExpr(
+        *LINE_KEY,
+        f"op <> '{DELETE}' AS opens",
+        "header_id",
+        "book_id",
+        "new_quantity AS quantity",
+        "new_unit_price AS unit_price",
+        "seq AS from_seq",
+        "changed_at AS valid_from",
+    )
+    stored = (
+        lines.withColumnRenamed(side.header_key, "header_id").withColumns(
+            {"side": F.lit(side.name), "opens": F.lit(True)}
+        )
+        for side, lines in zip(SIDES, line_tables)
+    )
+    # Going back in time, a change is met just before the version that it ends.
+    events = stack([materialize(without_copies(changes)), *stored]).withColumns(
+        {"is_stored": F.isnull("from_seq"), "backwards": F.bitwise_not("from_seq")}
+    )
+    later = {
+        "end": previous(F.struct("from_seq", "valid_from")),
+        "versions_from_here": running_count(F.col("opens")),
+    }
+    versions = with_running(events, LINE_KEY, ["is_stored", "backwards"], later).where("opens")
+    counts = events.where("opens").groupBy(LINE_KEY).count()
+    history = lookup(versions, counts, LINE_KEY, "inner").withColumns(
+        {
+            "version": F.expr("count - versions_from_here + 1"),
+            "to_seq": F.col("end.from_seq"),
+            "valid_to": F.col("end.valid_from"),
+        }
+    )
+    store = Store.open(spark, out_folder, seed=folder)
+    return store.publish([Replace("line_history", history)]).read("line_history")
+
+
+def lines_as_of(history: DataFrame, seq: int) -> DataFrame:
+    """The versions in a line history that held just after the change `seq`."""
+    return history.where(f"(from_seq > {seq:d} OR to_seq <= {seq:d}) IS NOT TRUE")
+
+
 def stock_movements(spark: SparkSession, folder: str, out_folder: str | None = None) -> DataFrame:
-    """Write and return the ledger of the feed: one entry or exit per change, numbered from 1."""
+    """Log the feed in the ledger, one entry or exit per change, and return those rows.
+
+    In a new ledger they are numbered from 1. Rows that it holds already stay as they are.
+    """
     moved = materialize(movements(sound_changes(read_table(spark, folder, FEED))))
-    ledger = Replace("stock_movements", ledger_rows(moved, 0, FEED))
-    written = Store.open(spark, out_folder).publish([ledger]).read("stock_movements")
+    store = Store.open(spark, out_folder, seed=folder)
+    ledger = store.publish([ledger_write(store, moved, FEED)]).read("stock_movements")
+    written = ledger.where(F.col("source") == FEED)
     return written.select("movement_id", "seq", "book_id", "kind", "quantity", "moved_at")
 
 
@@ -201,7 +276,7 @@ def stock_levels(spark: SparkSession, folder: str, out_folder: str | None = None
     """Write the books with their stock after the feed, and return each one's units in and out."""
     books, feed = read_tables(spark, folder, "books", FEED)
     levels = materialize(with_moved_stock(books, movements(sound_changes(feed))))
-    Store.open(spark, out_folder).publish([Replace("books", levels)])
+    store_to_replace_in(spark, folder, out_folder).publish([Replace("books", levels)])
     return levels.select("book_id", "opening_stock", "units_in", "units_out", "stock")
 
 

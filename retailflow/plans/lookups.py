@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from retailflow.defaults import CLOSING_DAY
 from retailflow.functions.money import money, money_or_zero, or_zero
 from retailflow.functions.text import is_unlisted
-from retailflow.operators.joins import lookup, stack, without_copies
+from retailflow.operators.joins import lookup, near_keys, rows_naming, stack, without_copies
 from retailflow.operators.requests import (
     ADD_LINE,
     CREATE_ORDER,
@@ -24,6 +24,7 @@ from retailflow.operators.requests import (
     of_kind,
 )
 from retailflow.operators.totals import paid_per_order, spend_per_customer
+from retailflow.plans.layouts import read_dated
 from retailflow.schema import ORDER_STATUSES, PAYMENT_METHODS
 from retailflow.sources.tables import Source, read_table, read_tables
 
@@ -34,7 +35,8 @@ def customer_total_lookup(
     """For each incoming order, what its customer has spent so far: 0.00 if nothing or unknown."""
     feed = read_table(spark, source, "shop_requests").where(of_kind(CREATE_ORDER))
     asked = without_copies(feed.select("seq", "customer_id"))
-    spent = spend_per_customer(read_table(spark, store_folder or source, "sales_orders"))
+    orders = read_table(spark, store_folder or source, "sales_orders")
+    spent = spend_per_customer(rows_naming(orders, feed, "customer_id"))
     return lookup(asked, spent, "customer_id").select(
         "seq", "customer_id", money_or_zero("total_spent").alias("total_spent")
     )
@@ -61,8 +63,8 @@ def order_balance_lookup(
     orders, payments = read_tables(spark, store_folder or source, "sales_orders", "payments")
     named = requests.select("order_id").dropna().distinct()
     return (
-        named.join(paid_per_order(payments), "order_id", "left")
-        .join(orders, "order_id", "left")
+        named.join(paid_per_order(rows_naming(payments, named, "order_id")), "order_id", "left")
+        .join(rows_naming(orders, named, "order_id"), "order_id", "left")
         .withColumn("paid", money_or_zero("paid"))
         .select(
             "order_id",
@@ -79,12 +81,19 @@ def recent_customer_orders(
     store_folder: str | None = None,
     as_of: date = CLOSING_DAY,
     days: int = 30,
+    dated: bool = False,
 ) -> DataFrame:
-    """The orders from `days` before `as_of` onwards of the customers who are ordering again."""
+    """The orders from `days` before `as_of` onwards of the customers who are ordering again.
+
+    With `dated` they are read from the copy that `write_dated_layout` made, skipping earlier years.
+    """
     requests = read_table(spark, source, "shop_requests")
     ordering = requests.where(of_kind(CREATE_ORDER)).select("customer_id").distinct()
-    orders = read_table(spark, store_folder or source, "sales_orders")
-    recent = orders.where(F.col("order_date") >= as_of - timedelta(days))
+    shop, first = store_folder or source, as_of - timedelta(days)
+    if dated:
+        recent = read_dated(spark, shop, "sales_orders", first)
+    else:
+        recent = read_table(spark, shop, "sales_orders").where(F.col("order_date") >= first)
     return lookup(recent, ordering, "customer_id", "left_semi").select(
         "order_id", "customer_id", "order_date"
     )
@@ -96,7 +105,7 @@ def order_lines_for_books(
     """The lines that an order already has for the books that are being added to it."""
     pair = ["order_id", "book_id"]
     wanted = read_table(spark, source, "shop_requests").where(of_kind(ADD_LINE)).select(pair)
-    lines = read_table(spark, store_folder or source, "order_lines")
+    lines = near_keys(read_table(spark, store_folder or source, "order_lines"), wanted, "order_id")
     return lookup(lines, wanted.distinct(), pair, "left_semi").select("line_id", *pair)
 
 

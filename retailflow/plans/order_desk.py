@@ -3,11 +3,14 @@
 Each job reads the `shop_requests` of `folder` and publishes one new version of the store in
 `store_folder`. A new store starts from the tables of `folder`, and without `store_folder` the job
 is a trial run on a throwaway store. Results describe the requests handled by this run.
+
+A request that names its order by the `order_seq` of a request that the store has not seen is not
+refused for good. It stays in `waiting_requests` until a later run has seen that one.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retailflow.functions.money import money, or_zero, subtotal
@@ -20,26 +23,34 @@ from retailflow.operators.requests import (
     REGISTER_PAYMENT,
     SET_STATUS,
     is_accepted,
+    of_kind,
     with_remainder,
 )
 from retailflow.operators.running import running_sum, with_running
 from retailflow.plans import booking
-from retailflow.plans.bookkeeping import RequestBatch, refusals, refuse_batch_if_any
+from retailflow.plans.booking import DeskBatch
+from retailflow.plans.bookkeeping import refusals, refuse_batch_if_any
 from retailflow.schema import NEW_ORDER_STATUS
 from retailflow.sources.scratch import materialize
 from retailflow.sources.store import Append, Merge
 
 
 def process_order_requests(
-    spark: SparkSession, folder: str, store_folder: str | None = None, strict: bool = False
+    spark: SparkSession,
+    folder: str,
+    store_folder: str | None = None,
+    strict: bool = False,
+    line_ids_after: int | None = None,
 ) -> DataFrame:
     """Run the whole desk: create orders, add lines, take payments and change statuses.
 
-    Refused requests go to `rejected_requests`, or with `strict` fail the whole batch. Returns every
-    order that had a request accepted, as it now stands, with its balance.
+    Refused requests go to `rejected_requests`, or with `strict` fail the whole batch. Line ids up
+    to `line_ids_after` are left to other writers, such as the change feed. Returns every order that
+    had a request accepted, as it now stands, with its balance.
     """
-    batch = RequestBatch.open(spark, folder, store_folder, *ORDER_KINDS)
-    store, booked = batch.store, _book(batch)
+    batch = DeskBatch.read(spark, folder, store_folder, of_kind(*ORDER_KINDS))
+    store = batch.store
+    booked = booking.hand_out_ids(store, batch.judged(), line_ids_after)
     if strict:
         refuse_batch_if_any(refusals(booked))
     after = store.publish(booking.desk_writes(store, booked) + batch.journal_writes(booked))
@@ -57,14 +68,14 @@ def rejected_order_requests(
     spark: SparkSession, folder: str, store_folder: str | None = None
 ) -> DataFrame:
     """The order requests that the desk would refuse, each with its reason. Nothing is applied."""
-    batch = RequestBatch.open(spark, folder, store_folder, *ORDER_KINDS)
-    refused = _judge(batch).where(~is_accepted())
+    batch = DeskBatch.read(spark, folder, store_folder, of_kind(*ORDER_KINDS))
+    refused = batch.judged().where(~is_accepted())
     return refused.select("seq", "kind", F.col("outcome").alias("reason"))
 
 
 def create_orders(spark: SparkSession, folder: str, store_folder: str | None = None) -> DataFrame:
     """Create a pending order with its first line per request, and return the ids handed out."""
-    batch = RequestBatch.open(spark, folder, store_folder, CREATE_ORDER)
+    batch = DeskBatch.read(spark, folder, store_folder, of_kind(CREATE_ORDER))
     booked = _book(batch)
     batch.store.publish(booking.sale_writes(batch.store, booked) + batch.journal_writes(booked))
     return booked.select(
@@ -84,7 +95,7 @@ def add_order_lines(spark: SparkSession, folder: str, store_folder: str | None =
 
     Requests that name their order by `order_seq` are left to `process_order_requests`.
     """
-    batch = _for_stored_orders(RequestBatch.open(spark, folder, store_folder, ADD_LINE))
+    batch = DeskBatch.read(spark, folder, store_folder, _for_stored_order(ADD_LINE))
     store, booked = batch.store, _book(batch)
     store.publish(booking.sale_writes(store, booked) + batch.journal_writes(booked))
 
@@ -110,7 +121,7 @@ def register_payments(
 
     Requests that name their order by `order_seq` are left to `process_order_requests`.
     """
-    batch = _for_stored_orders(RequestBatch.open(spark, folder, store_folder, REGISTER_PAYMENT))
+    batch = DeskBatch.read(spark, folder, store_folder, _for_stored_order(REGISTER_PAYMENT))
     store, booked = batch.store, _book(batch)
     payments = booking.new_payments(booked)
     store.publish([Append("payments", payments), *batch.journal_writes(booked)])
@@ -135,9 +146,9 @@ def set_order_status(
 
     Returns every order with its status before and after, and its number of valid requests.
     """
-    batch = RequestBatch.open(spark, folder, store_folder, SET_STATUS)
+    batch = DeskBatch.read(spark, folder, store_folder, of_kind(SET_STATUS))
     store = batch.store
-    judged = materialize(_judge(batch))
+    judged = materialize(batch.judged())
     orders = store.read("sales_orders").withColumnRenamed("status", "old_status")
     statuses = booking.new_statuses(store, judged)
     status = F.coalesce("new_status", "old_status").alias("status")
@@ -153,22 +164,18 @@ def pay_remainder(spark: SparkSession, folder: str, store_folder: str | None = N
 
     The first instalment itself is not recorded here. Returns the new payments.
     """
-    batch = RequestBatch.open(spark, folder, store_folder, PAY_REMAINDER)
+    batch = DeskBatch.read(spark, folder, store_folder, of_kind(PAY_REMAINDER))
     store = batch.store
     totals = batch.named_rows("sales_orders").select("order_id", "total")
-    booked = booking.hand_out_ids(store, with_remainder(lookup(_judge(batch), totals, "order_id")))
+    booked = booking.hand_out_ids(store, with_remainder(lookup(batch.judged(), totals, "order_id")))
     payments = booking.new_payments(booked)
     store.publish([Append("payments", payments), *batch.journal_writes(booked)])
     return payments.select("seq", "payment_id", "order_id", "payment_date", "amount", "method")
 
 
-def _judge(batch: RequestBatch) -> DataFrame:
-    return booking.judge(batch.store, booking.screen(batch))
-
-
-def _book(batch: RequestBatch) -> DataFrame:
-    return booking.hand_out_ids(batch.store, _judge(batch))
+def _book(batch: DeskBatch) -> DataFrame:
+    return booking.hand_out_ids(batch.store, batch.judged())
 
 
-def _for_stored_orders(batch: RequestBatch) -> RequestBatch:
-    return RequestBatch(batch.store, batch.feed.where("order_seq IS NULL"))
+def _for_stored_order(kind: str) -> Column:
+    return of_kind(kind) & F.isnull("order_seq")

@@ -6,30 +6,24 @@ store, except for `build_store`, whose input must hold the opening stock.
 
 from __future__ import annotations
 
-from datetime import date, datetime
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retailflow.defaults import LOAD_TIME
-from retailflow.functions.money import money_sum
+from retailflow.defaults import stamp
 from retailflow.functions.text import verdict
 from retailflow.operators.changes import as_inserts, movements, with_moved_stock
 from retailflow.operators.figures import row_figures, tally
 from retailflow.operators.joins import stack
 from retailflow.operators.references import checked_references, with_broken_reference
 from retailflow.operators.totals import with_derived_totals
+from retailflow.plans.bookkeeping import store_to_replace_in
 from retailflow.schema import SHOP_TABLES, SIDES, STOCK_IN, TABLES, TRADE_TABLES, Table
 from retailflow.session import side_by_side
 from retailflow.sources.scratch import materialize, materialize_all, scratch_path
 from retailflow.sources.store import Replace, Store
-from retailflow.sources.tables import (
-    read_shop_tables,
-    read_table,
-    read_tables,
-    snapshot,
-    table_names,
-)
+from retailflow.sources.tables import read_shop_tables, read_tables, snapshot, table_names
 
 _CONTROL_SUMS = {
     "books": "stock",
@@ -41,23 +35,24 @@ _CONTROL_SUMS = {
     "stock_movements": f"IF(kind = '{STOCK_IN}', quantity, -quantity)",
 }
 
-# Per dated table: its date, the parent whose rows are kept together, and its amount.
-_DATED_TABLES = {
-    "sales_orders": ("order_date", "customer_id", "total"),
-    "payments": ("payment_date", "order_id", "amount"),
-}
-
 
 def build_store(
-    spark: SparkSession, folder: str, out_folder: str | None = None, built_at: datetime = LOAD_TIME
+    spark: SparkSession,
+    folder: str,
+    out_folder: str | None = None,
+    built_at: datetime | None = None,
+    all_tables: bool = False,
 ) -> DataFrame:
     """Create the store from raw rows, replacing all of an earlier build, and count what it holds.
 
-    The nine trade tables are needed; authors and the back office are taken if they are there. A row
-    whose reference names no accepted row goes to `rejected_rows`. Totals are derived from the
-    accepted lines, and each line moves the opening stock and is logged in the ledger.
+    It takes the nine trade tables, and with `all_tables` whatever the folder has of authors and the
+    back office. A row whose reference names no accepted row goes to `rejected_rows`. Totals are
+    derived from the accepted lines, and each line moves the opening stock and is logged in the
+    ledger, at `built_at` or else the present time.
     """
-    given = {*TRADE_TABLES, *table_names(spark, folder)} - {"stock_movements"}
+    built_at = stamp(built_at, out_folder)
+    further = table_names(spark, folder) if all_tables else []
+    given = {*TRADE_TABLES, *further} - {"stock_movements"}
     raw = snapshot(spark, folder, *(name for name in SHOP_TABLES if name in given))
     tables, rejected = _enforce_references(raw)
     for side in SIDES:
@@ -118,7 +113,7 @@ def repair_order_totals(
     """Write all orders with the sum of their lines as total, and return those that had another."""
     orders, lines = read_tables(spark, folder, "sales_orders", "order_lines")
     repaired = materialize(with_derived_totals(orders, lines, "order_id"))
-    Store.open(spark, out_folder, seed=folder).publish([Replace("sales_orders", repaired)])
+    store_to_replace_in(spark, folder, out_folder).publish([Replace("sales_orders", repaired)])
     return repaired.where("total <> stored_total").selectExpr(
         "order_id", "stored_total AS old_total", "total", "line_count"
     )
@@ -128,7 +123,7 @@ def purchase_totals(spark: SparkSession, folder: str, out_folder: str | None = N
     """Write and return all purchases with the sum of their lines as total."""
     purchases, lines = read_tables(spark, folder, "purchases", "purchase_lines")
     derived = materialize(with_derived_totals(purchases, lines, "purchase_id"))
-    Store.open(spark, out_folder, seed=folder).publish([Replace("purchases", derived)])
+    store_to_replace_in(spark, folder, out_folder).publish([Replace("purchases", derived)])
     return derived.select("purchase_id", "supplier_id", "purchase_date", "line_count", "total")
 
 
@@ -159,43 +154,3 @@ def export_tables(spark: SparkSession, folder: str, export_folder: str | None =
     same = F.expr("source_rows = written_rows AND difference = 0")
     compared = tally("table_name", list(tables), contributions)
     return compared.withColumn("verdict", verdict(same)).drop("difference")
-
-
-def write_dated_layout(
-    spark: SparkSession, folder: str, out_folder: str | None = None
-) -> DataFrame:
-    """Copy orders and payments into a folder per year, and describe each year as it was written.
-
-    Within a year, orders are sorted by customer and date and payments by order and date, so the
-    Parquet statistics lead a listing to few files. `read_dated` reads the copies.
-    """
-
-    def arranged(name: str, day: str, parent: str) -> DataFrame:
-        # The id comes last, so that even one parent's rows of one day can be spread over files.
-        order = ["data_year", parent, day, TABLES[name].id_column]
-        rows = read_table(spark, folder, name).withColumn("data_year", F.year(day))
-        return rows.repartitionByRange(*order).sortWithinPartitions(order)
-
-    store = Store.open(spark, out_folder).publish(
-        Replace(f"dated_{name}", arranged(name, day, parent))
-        for name, (day, parent, _) in _DATED_TABLES.items()
-    )
-    return stack(
-        store.read(f"dated_{name}")
-        .groupBy(F.lit(name).alias("table_name"), "data_year")
-        .agg(
-            F.count("*").alias("row_count"),
-            F.min(day).alias("first_date"),
-            F.max(day).alias("last_date"),
-            F.count_distinct(parent).alias("parent_count"),
-            money_sum(amount).alias("amount_sum"),
-        )
-        for name, (day, parent, amount) in _DATED_TABLES.items()
-    )
-
-
-def read_dated(spark: SparkSession, folder: str, name: str, first: date, last: date) -> DataFrame:
-    """The "sales_orders" or "payments" of a date range in a dated layout, from its years only."""
-    day = _DATED_TABLES[name][0]
-    in_range = F.col("data_year").between(first.year, last.year) & F.col(day).between(first, last)
-    return read_table(spark, folder, f"dated_{name}").where(in_range).drop("data_year")

@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from retailflow.defaults import CLOSING_DAY
 from retailflow.functions.dates import month_label, month_start
 from retailflow.functions.money import money, money_sum, or_zero
-from retailflow.functions.text import full_name
+from retailflow.functions.text import full_name, listed_spelling
 from retailflow.operators.running import running_sum, with_running
 from retailflow.operators.totals import paid_per_order
+from retailflow.schema import NEW_SHIPMENT_STATUS, SHIPMENT_STATUSES
 from retailflow.sources.scratch import materialize
 from retailflow.sources.tables import Source, read_table, read_tables
 
@@ -117,3 +118,41 @@ def receivables_aging(spark: SparkSession, source: Source, as_of: date = CLOSING
         *bands,
         "total_due",
     )
+
+
+def order_to_cash(spark: SparkSession, source: Source) -> DataFrame:
+    """Every order with the day it left, what was still owed on that day, and when it was paid up.
+
+    An order is settled on the first of its payment days from which its balance stays at zero or
+    below, so a later refund opens it again. Dates and spans that do not apply are null.
+    """
+    orders, shipments, payments = read_tables(spark, source, "sales_orders", "shipments", "payments")
+    has_left = listed_spelling(F.col("status"), SHIPMENT_STATUSES) != NEW_SHIPMENT_STATUS
+    shipping = shipments.groupBy("order_id").agg(
+        F.count("*").alias("shipment_count"),
+        F.min(F.when(has_left, F.col("ship_date"))).alias("shipped_date"),
+    )
+    daily = payments.groupBy("order_id", "payment_date").agg(F.sum("amount").alias("amount"))
+    days = orders.join(shipping, "order_id", "left").join(daily, "order_id", "left")
+
+    # An order has one row per day here, however many payments it has.
+    whole_order = Window.partitionBy("order_id")
+    day, so_far = F.col("payment_date"), whole_order.orderBy("payment_date")
+    days = days.withColumn("is_open", F.col("total") > F.sum("amount").over(so_far))
+    days = days.withColumn("last_open", F.max(F.when(F.col("is_open"), day)).over(whole_order))
+    accounts = days.groupBy("order_id", "order_date", "total", "shipment_count", "shipped_date").agg(
+        F.sum(F.when(day <= F.col("shipped_date"), F.col("amount"))).alias("prepaid"),
+        F.min(F.when(F.isnull("last_open") | (day > F.col("last_open")), day)).alias("settled_date"),
+    )
+    due = F.when(F.isnotnull("shipped_date"), money(F.col("total") - or_zero("prepaid")))
+    return accounts.select(
+        "order_id",
+        "order_date",
+        "total",
+        or_zero("shipment_count").alias("shipment_count"),
+        "shipped_date",
+        due.alias("due_at_shipping"),
+        "settled_date",
+        F.datediff("shipped_date", "order_date").alias("days_to_ship"),
+        F.datediff("settled_date", "order_date").alias("days_to_settle"),
+    )

@@ -3,36 +3,48 @@
 Folders work as in `retailflow.plans.order_desk`. Each kind behaves as in its own job, but sees the
 effects of all earlier requests. Three rules arise only from mixing them:
 
-* `order_id` and `customer_id` name rows that were stored before the run. A new order is named by
-  `order_seq`. A book is named by the id it has at the time.
+* `order_id` and `customer_id` name rows that were stored before the run. In their place, any request
+  may give the `order_seq` of the request that created its order, or the `customer_seq` of the form
+  that inserted or matched its customer. A book is named by the id it has at the time.
 * A book that the ledger refers to cannot be deleted, even once its lines are gone.
 * An id that orphan lines carry counts as in use, so that no rekeyed book takes them over.
 """
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retailflow.operators.changes import INSERT, as_inserts, value_change
-from retailflow.operators.customers import judge_forms, saved_customers
-from retailflow.operators.interleaving import Verdicts, judge_interleaved
-from retailflow.operators.joins import last_per_key, lookup, stack
+from retailflow.operators.customers import judge_matched_forms, saved_customers
+from retailflow.operators.interleaving import (
+    Verdicts,
+    by_order_link,
+    judge_interleaved,
+    timely_edits,
+)
+from retailflow.operators.joins import last_per_key, lookup, rows_naming, stack
 from retailflow.operators.line_edits import line_history
 from retailflow.operators.requests import (
+    CREATE_ORDER,
     DELETE_BOOK,
+    DELETE_CUSTOMER,
+    DELETE_ORDER,
     EDIT_KINDS,
     FORM_KINDS,
+    KEY_KINDS,
     ORDER_COLUMNS,
     PAY_REMAINDER,
     PAYING_KINDS,
     REKEY_BOOK,
     is_accepted,
+    judge_deletes_in_order,
     of_kind,
     with_remainder,
 )
 from retailflow.operators.running import running_count, running_sum, with_running
-from retailflow.operators.totals import refreshed_totals
 from retailflow.plans import booking
 from retailflow.plans.bookkeeping import RequestBatch, stock_writes
 from retailflow.plans.key_changes import delete_writes, rekey_writes
@@ -40,27 +52,51 @@ from retailflow.plans.line_edits import edit_writes, judge_edits
 from retailflow.schema import SALE, SHOP_TABLES
 from retailflow.sources.scratch import materialize
 from retailflow.sources.store import Append, Merge, Store
+from retailflow.sources.tables import read_table, read_tables
 
 
 def replay_all_requests(
-    spark: SparkSession, folder: str, store_folder: str | None = None
+    spark: SparkSession, folder: str, store_folder: str | None = None, with_shipments: bool = False
 ) -> DataFrame:
-    """Apply every request in `seq` order and publish the resulting shop as one version.
+    """Apply all `shop_requests` in `seq` order and publish the resulting shop as one version.
 
     Returns each request's `outcome`, and the ids of the order, line, payment or customer that it
-    made or worked on, where it has one.
+    made or worked on, where it has one. A shipment in the store blocks the delete of its order; a
+    new store takes the shipments of `folder` only `with_shipments`.
+    """
+    log = read_table(spark, folder, "shop_requests").selectExpr("*", "bigint(NULL) AS customer_seq")
+    return _replay(Store.open(spark, store_folder, seed=folder), log, with_shipments)
+
+
+def replay_linked_requests(
+    spark: SparkSession, folder: str, store_folder: str | None = None, with_shipments: bool = False
+) -> DataFrame:
+    """As `replay_all_requests`, with the `linked_requests` that work on rows made earlier in the log.
+
+    Where both feeds have a `seq`, `shop_requests` counts. Key requests are left to their own jobs.
     """
-    batch = RequestBatch.open(spark, folder, store_folder)
-    store = batch.store
-    requests = materialize(batch.unhandled(*ORDER_COLUMNS, "new_book_id", "publisher_id", "person"))
+    plain, linked = read_tables(spark, folder, "shop_requests", "linked_requests")
+    further = linked.where(~of_kind(*KEY_KINDS)).join(plain, "seq", "left_anti")
+    log = stack([plain, further.select(*plain.columns, "customer_seq")])
+    return _replay(Store.open(spark, store_folder, seed=folder), log, with_shipments)
+
+
+def _replay(store: Store, log: DataFrame, with_shipments: bool) -> DataFrame:
+    store = store if with_shipments else store.unseeded("shipments")
+    batch = RequestBatch(store, log)
+    arguments = (*ORDER_COLUMNS, "customer_seq", "new_book_id", "publisher_id", "person")
+    requests = materialize(batch.unhandled(*arguments))
     verdicts = judge_interleaved(requests, {name: store.read(name) for name in SHOP_TABLES})
     forms = _judge_forms(store, requests, verdicts)
+    leaving = _with_customer_id(verdicts.customers.where(of_kind(DELETE_CUSTOMER)), forms)
 
     # Until the last step, books go by the ids under which they are stored.
     trade = verdicts.trade.drop("book_id").withColumnRenamed("stored_book_id", "book_id")
-    booked = booking.hand_out_ids(store, booking.judge(store, trade))
+    booked = booking.hand_out_ids(store, booking.judge(store, _with_customer_id(trade, forms)))
+    order_deletes, edits = _follow_order_links(requests, booked, verdicts.order_deletes)
+    verdicts = replace(verdicts, order_deletes=order_deletes, customers=leaving)
     added = booking.new_lines(booked)
-    history = materialize(line_history(store.read("order_lines"), verdicts.edits, added))
+    history = materialize(line_history(store.read("order_lines"), edits, added))
     edited = history.where(F.col("op") != INSERT)
     inserted = as_inserts(added, SALE, F.col("seq"), F.col("requested_at"))
     changes = stack([inserted, edited.withColumnRenamed("order_id", "header_id")])
@@ -72,6 +108,7 @@ def replay_all_requests(
         [
             booking.order_write(store, booked),
             Append("order_lines", added),
+            Append("issued_lines", inserted),
             Append("payments", booking.new_payments(paying)),
             Merge("customers", saved_customers(forms, store.read("customers"))),
             *stock_writes(store, changes, "shop_requests"),
@@ -84,10 +121,31 @@ def replay_all_requests(
 
 def _judge_forms(store: Store, requests: DataFrame, verdicts: Verdicts) -> DataFrame:
     forms = requests.where(of_kind(*FORM_KINDS)).select("seq", "kind", "requested_at", "person")
-    deleted = verdicts.customer_deletes.where(is_accepted())
-    deleted = deleted.selectExpr("customer_id", "seq AS deleted_at")
     last_id = store.last_ids("customers")["customers"]
-    return materialize(judge_forms(forms, store.read("customers"), last_id, deleted))
+    return materialize(judge_matched_forms(forms, verdicts.customers, last_id))
+
+
+def _with_customer_id(rows: DataFrame, forms: DataFrame) -> DataFrame:
+    """Set `customer_id` to the `stored_id`, or to the id that the form `inserting_seq` was given."""
+    inserted = forms.where("inserts").selectExpr("seq AS form", "saved_id")
+    joined = lookup(rows.withColumn("form", F.coalesce("inserting_seq", "seq")), inserted, "form")
+    return joined.withColumn("customer_id", F.coalesce("stored_id", "saved_id"))
+
+
+def _follow_order_links(
+    requests: DataFrame, booked: DataFrame, stored_deletes: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """All judged order deletes and all timely edits, now that the new orders have their ids."""
+    created = booked.where(is_accepted() & of_kind(CREATE_ORDER))
+    linked = requests.where(of_kind(DELETE_ORDER, *EDIT_KINDS) & by_order_link())
+    linked = lookup(linked, created.selectExpr("seq AS order_seq", "target_id"), "order_seq")
+    linked = linked.withColumn("order_id", F.expr("IF(order_seq < seq, target_id, NULL)"))
+    deletes = linked.where(of_kind(DELETE_ORDER)).withColumn("known", F.isnotnull("order_id"))
+    judged = judge_deletes_in_order(deletes, "order_seq", "true").select("seq", "outcome")
+    judged = judged.join(deletes.select("seq", "order_id"), "seq")
+    deletes = materialize(stack([stored_deletes, judged]))
+    ends = deletes.where(is_accepted()).selectExpr("order_id", "seq AS order_end")
+    return deletes, timely_edits(stack([requests.where(~by_order_link()), linked]), ends)
 
 
 def _settle_payments(store: Store, paying: DataFrame, changes: DataFrame) -> DataFrame:
@@ -95,16 +153,18 @@ def _settle_payments(store: Store, paying: DataFrame, changes: DataFrame) -> Dat
 
     That can refuse a request, so the payments are numbered anew.
     """
-    asking = paying.where(is_accepted() & of_kind(PAY_REMAINDER)).select("seq", "order_id")
+    asking = paying.where(is_accepted() & of_kind(PAY_REMAINDER))
+    asking = asking.selectExpr("seq", "target_id AS order_id")
     moves = changes.select("seq", F.col("header_id").alias("order_id"), value_change().alias("by"))
     so_far = {
         "changes": running_count(F.col("by").isNotNull()),
         "changed": running_sum(F.col("by")),
     }
     asked = with_running(stack([asking, moves]), ["order_id"], ["seq"], so_far).where("by IS NULL")
-    orders, lines = store.read("sales_orders"), store.read("order_lines")
-    totals = lookup(asked, refreshed_totals(orders, lines, asking, "order_id"), "order_id", "inner")
-    totals = totals.selectExpr("seq", "IF(changes > 0, total + changed, stored_total) AS total")
+    orders = rows_naming(store.read("sales_orders"), asking, "order_id").select("order_id", "total")
+    stored = orders.join(booking.stored_line_sums(store, asking), "order_id", "full")
+    total = "IF(changes > 0, coalesce(line_sum, 0) + changed, total) AS total"
+    totals = lookup(asked, stored, "order_id").selectExpr("seq", total)
     settled = with_remainder(paying.join(totals, "seq", "left"))
     return booking.hand_out_ids(store, materialize(settled))
 
@@ -113,27 +173,27 @@ def _stage_deletes_and_rekeys(store: Store, history: DataFrame, verdicts: Verdic
     """Apply what takes rows away or renames them, in steps that each write a table at most once."""
     accepted = is_accepted()
     fates = last_per_key(verdicts.catalogue.where(accepted), ["stored_book_id"], "seq")
-    fates = fates.selectExpr("kind", "stored_book_id AS book_id", "new_book_id AS new_id")
-    store = store.stage(
-        edit_writes(store, history)
-        + delete_writes(store, "publishers", verdicts.publisher_deletes.where(accepted))
-        + delete_writes(store, "customers", verdicts.customer_deletes.where(accepted))
-    )
-    store = store.stage(
-        delete_writes(store, "sales_orders", verdicts.order_deletes.where(accepted))
-        + delete_writes(store, "books", fates.where(of_kind(DELETE_BOOK)))
-    )
-    return store.stage(rekey_writes(store, "books", fates.where(of_kind(REKEY_BOOK)).drop("kind")))
+    fates = fates.selectExpr("kind", "stored_book_id AS book_id", "new_id")
+    deleted = {
+        "publishers": verdicts.publisher_deletes.where(accepted),
+        "customers": verdicts.customers.where(accepted),
+        "sales_orders": verdicts.order_deletes.where(accepted),
+        "books": fates.where(of_kind(DELETE_BOOK)),
+    }
+    store = store.stage(edit_writes(store, history))
+    store = store.stage(delete_writes(store, deleted))
+    return store.stage(rekey_writes(store, {"books": fates.where(of_kind(REKEY_BOOK)).drop("kind")}))
 
 
 def _results(
     requests: DataFrame, verdicts: Verdicts, booked: DataFrame, edited: DataFrame, forms: DataFrame
 ) -> DataFrame:
-    edits = judge_edits(requests.where(of_kind(*EDIT_KINDS)), edited).select("seq", "outcome")
+    named = requests.withColumn("order_id", F.coalesce("order_id", "order_seq"))
+    edits = judge_edits(named.where(of_kind(*EDIT_KINDS)), edited).select("seq", "outcome")
     without_ids = [
         verdicts.catalogue,
         verdicts.order_deletes,
-        verdicts.customer_deletes,
+        verdicts.customers,
         verdicts.publisher_deletes,
     ]
     answers = [

@@ -21,4 +21,4 @@ written AS (
 SELECT table_name, coalesce(kept, raw.row_count) AS row_count,
        coalesce(raw.row_count - kept, 0) AS rejected_count,
        coalesce(figure, 0)::DECIMAL(22, 2) AS control_sum
-FROM written FULL JOIN (${table_row_counts}) raw USING (table_name)
+FROM written FULL JOIN (${trade_row_counts}) raw USING (table_name)

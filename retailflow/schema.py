@@ -73,6 +73,12 @@ class Table:
     def id_column(self) -> str:
         return self.fields[0].name
 
+    @property
+    def sort_order(self) -> list[str]:
+        """How a compacted store keeps the rows: by their order or purchase, if any, then by key."""
+        headers = [name for name in ("order_id", "purchase_id") if name in self.columns]
+        return list(dict.fromkeys([*headers, *self.key])) if self.references else self.key
+
     @property
     def references(self) -> list[Field]:
         return [field for field in self.fields if field.parent]
@@ -218,6 +224,28 @@ TRADE_TABLES = (
     "purchase_lines",
 )
 
+# The tables that others refer to, and whose rows key requests may delete or give a new id.
+PARENT_TABLES = (
+    "publishers",
+    "categories",
+    "suppliers",
+    "authors",
+    "books",
+    "customers",
+    "sales_orders",
+    "purchases",
+)
+
+# A plain folder may hold the suppliers and the authors in this one table, told apart by `kind`.
+PARTNERS = _table(
+    "partners",
+    _id("partner_id"),
+    _text("kind"),
+    _text("name", 150),
+    _text("first_name", 100, optional=True),
+    _text("contact", 100, optional=True),
+)
+
 _PERSON = "struct<first_name:string,last_name:string,email:string,phone:string,address:string>"
 
 # What reaches the shop from outside. In both feeds `seq` is the true order, and rows that are
@@ -267,6 +295,22 @@ FEED_TABLES = _by_name(
         _text("content"),
     ),
 )
+# Requests that may name a customer by the request that saved it, and those that name their table.
+FEED_TABLES["linked_requests"] = _table(
+    "linked_requests",
+    *dict.fromkeys(
+        [
+            *FEED_TABLES["shop_requests"].fields,
+            _id("customer_seq", optional=True),
+            _text("table_name", optional=True),
+            *(
+                _id(prefix + SHOP_TABLES[name].id_column, optional=True)
+                for name in PARENT_TABLES
+                for prefix in ("", "new_")
+            ),
+        ]
+    ),
+)
 
 # What the jobs keep in a store beside the shop: journals that make reruns harmless, quarantines,
 # partial imports, copies laid out by date, and the figures that the streams keep current.
@@ -289,7 +333,21 @@ JOB_TABLES = _by_name(
         _id("order_id", optional=True),
     ),
     _table("waiting_requests", *FEED_TABLES["shop_requests"].fields),
-    _table("rejected_changes", *FEED_TABLES["line_changes"].fields),
+    _table("passed_requests", _id("seq")),
+    _table("streamed_orders", _id("order_id")),
+    _table(
+        "issued_lines", _id("line_id"), _text("side"), _id("header_id"), _id("book_id"), key_size=2
+    ),
+    _table(
+        "handled_key_requests",
+        _id("seq"),
+        _text("kind"),
+        _text("table_name"),
+        _id("row_id", optional=True),
+        _id("new_id", optional=True),
+        _text("outcome"),
+    ),
+    _table("rejected_changes", *FEED_TABLES["line_changes"].fields, _text("reason")),
     _table("rejected_requests", *FEED_TABLES["shop_requests"].fields, _text("reason")),
     _table(
         "rejected_records",
@@ -328,6 +386,20 @@ JOB_TABLES = _by_name(
         Field("data_year", "int"),
         partition_by="data_year",
     ),
+    _table("keyed_order_lines", *SHOP_TABLES["order_lines"].fields),
+    _table(
+        "line_history",
+        _text("side"),
+        _id("line_id"),
+        Field("version", "bigint"),
+        _id("header_id"),
+        *_LINE_VALUES,
+        _id("from_seq", optional=True),
+        _id("to_seq", optional=True),
+        Field("valid_from", "timestamp", optional=True),
+        Field("valid_to", "timestamp", optional=True),
+        key_size=3,
+    ),
     _table(
         "running_monthly_sales",
         _text("period"),
@@ -351,7 +423,7 @@ JOB_TABLES = _by_name(
     ),
 )
 
-TABLES = SHOP_TABLES | FEED_TABLES | JOB_TABLES
+TABLES = SHOP_TABLES | _by_name(PARTNERS) | FEED_TABLES | JOB_TABLES
 
 
 def children_of(parent: str) -> list[tuple[Table, Field]]:

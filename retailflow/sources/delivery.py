@@ -1,12 +1,15 @@
 """CSV deliveries, as a folder of files or as the table `import_lines` with one row per text line.
 
-A file belongs to the target that it or a folder above it is named after: `books.csv`,
-`books_0002.csv` and `books/monday.csv` all feed `books`. Files load in the order of their paths.
+Bindings say which file feeds which target: they map a path below the folder, in which `*` stands
+for any text, to a table, and the first that matches counts. Without bindings, a file belongs to the
+target that it or a folder above it is named after: `books.csv`, `books_0002.csv` and
+`books/monday.csv` all feed `books`. Files load in the order of their paths.
 """
 
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -19,27 +22,29 @@ from retailflow.sources import files
 from retailflow.sources.scratch import materialize
 from retailflow.sources.tables import read_table
 
+Bindings = Mapping[str, str]
+
 
 def holds_line_table(spark: SparkSession, folder: str) -> bool:
     """Whether the delivery in a folder is the table `import_lines` rather than CSV files."""
     return files.exists(spark, f"{folder}/import_lines.parquet")
 
 
-def read_delivery(spark: SparkSession, folder: str) -> DataFrame:
-    """The lines of the delivery in a folder, whichever form it has."""
+def read_delivery(spark: SparkSession, folder: str, bindings: Bindings | None = None) -> DataFrame:
+    """The lines of the delivery in a folder, whichever form it has. A line table binds itself."""
     if holds_line_table(spark, folder):
         return read_table(spark, folder, "import_lines")
-    return read_csv_folder(spark, folder)
+    return read_csv_folder(spark, folder, bindings)
 
 
-def read_csv_folder(
-    spark: SparkSession, folder: str, aliases: Mapping[str, str] | None = None
-) -> DataFrame:
+def read_csv_folder(spark: SparkSession, folder: str, bindings: Bindings | None = None) -> DataFrame:
     """The lines of the UTF-8 files under a folder, in the columns of `import_lines`.
 
-    `aliases` maps further file or folder names to targets; files of no target are left out. Large
-    files are read in parallel blocks, and the line counts of the blocks give each line its number.
+    Lines of files that feed no target have a null `table_name`. Large files are read in parallel
+    blocks, and the line counts of the blocks give each line its number.
     """
+    name = F.col("file_name")
+    target = _target_by_name(name) if bindings is None else _target_by_binding(name, bindings)
     text = spark.read.text(str(folder), lineSep="\n", recursiveFileLookup=True)
     # Written out, because the ids that record the order within a block hold for one scan only.
     lines = materialize(
@@ -59,8 +64,7 @@ def read_csv_folder(
         .withColumn("before", F.expr("through - size"))
         .withColumn("before_file", F.min("before").over(Window.partitionBy("path")))
         .withColumn("file_name", F.url_decode(F.replace(file_name, F.lit("+"), F.lit("%2B"))))
-        .withColumn("table_name", _target_of(F.col("file_name"), aliases or {}))
-        .where("table_name IS NOT NULL")
+        .withColumn("table_name", target)
     )
     return lookup(lines, blocks, block, "inner").selectExpr(
         "before + position - start + 1 AS line_seq",
@@ -71,31 +75,52 @@ def read_csv_folder(
     )
 
 
-def write_csv_folder(lines: DataFrame, folder: str, targets: Sequence[str] = TARGETS) -> None:
+def write_csv_folder(lines: DataFrame, folder: str, targets: Sequence[str] = TARGETS) -> DataFrame:
     """Lay delivery lines out in a new folder as CSV files that load in the same order.
 
     Each target is cut into files of even size under a header of their own, so that no task has to
-    write an oversized file of the delivery whole.
+    write an oversized file of the delivery whole. Returns each written line's `file_name` and
+    `line_no` with the struct `delivered`: its `line_seq`, `file_name` and `line_no` in `lines`.
     """
     records = lines.where(F.col("table_name").isin(*targets) & (F.col("line_no") != 1))
     pieces = with_slice(records, ["table_name"], ["line_seq"], "piece")
     pieces = pieces.withColumn("file", F.expr("lpad(string(piece), 5, '0') || '.csv'"))
     layout = ["table_name", "file"]
-    is_first = F.row_number().over(Window.partitionBy(*layout).orderBy("line_seq")) == 1
+    nth = F.row_number().over(Window.partitionBy(*layout).orderBy("line_seq"))
     headers = {t: ",".join(field.name for field in CSV_FIELDS[t]) + "\n" for t in targets}
-    header = F.when(is_first, _as_map(headers)[F.col("table_name")]).otherwise("")
+    header = F.when(nth == 1, _as_map(headers)[F.col("table_name")]).otherwise("")
     text = pieces.withColumn("text", F.concat(header, "content"))
     ordered = text.sortWithinPartitions(*layout, "line_seq").select(*layout, "text")
     ordered.write.partitionBy(layout).text(str(folder))
+    return pieces.select(
+        F.struct("line_seq", "file_name", "line_no").alias("delivered"),
+        F.format_string("table_name=%s/file=%s", *layout).alias("file_name"),
+        (nth + 1).alias("line_no"),
+    )
+
+
+def at_delivered_places(records: DataFrame, places: DataFrame) -> DataFrame:
+    """Give records that were read from laid-out files the places that `write_csv_folder` noted."""
+    written = records.withColumn("file_name", F.substring_index("file_name", "/", 2))
+    restored = {name: F.col("delivered")[name] for name in ("line_seq", "file_name", "line_no")}
+    return written.join(places, ["file_name", "line_no"]).withColumns(restored).drop("delivered")
 
 
 def _as_map(texts: Mapping[str, str]) -> Column:
     return F.from_json(F.lit(json.dumps(texts)), "map<string, string>")
 
 
-def _target_of(file_name: Column, aliases: Mapping[str, str]) -> Column:
+def _target_by_binding(file_name: Column, bindings: Bindings) -> Column:
+    def matches(path: str) -> Column:
+        return file_name.like(re.sub(r"[%_\\]", r"\\\g<0>", path).replace("*", "%"))
+
+    bound = (F.when(matches(path), target) for path, target in bindings.items())
+    return F.coalesce(*bound, F.lit(None).cast("string"))
+
+
+def _target_by_name(file_name: Column) -> Column:
     """The target named by the last step of a path that names one."""
-    targets = _as_map({**{target: target for target in TARGETS}, **aliases})
+    targets = _as_map({target: target for target in TARGETS})
     decoration = r"(?i)^table_name=|([_-][0-9]+)?\.csv$"
     named = F.transform(
         F.split(file_name, "/"), lambda step: targets[F.regexp_replace(step, decoration, "")]

@@ -18,12 +18,6 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString()
 
 
-def uri(spark: SparkSession, path: str) -> str:
-    """The qualified path as an escaped URI, for libraries other than Hadoop."""
-    file_system, location = _locate(spark, path)
-    return file_system.makeQualified(location).toUri().toASCIIString()
-
-
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at the path."""
     file_system, location = _locate(spark, path)

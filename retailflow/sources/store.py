@@ -25,7 +25,7 @@ from retailflow.session import side_by_side
 from retailflow.sources import files
 from retailflow.sources.scratch import scratch_path
 
-# Beyond this many folders in one table, publishing gathers the small ones.
+# When a table has this many folders of one tier, publishing gathers them into the next tier.
 MAX_PARTS = 32
 
 
@@ -69,6 +69,7 @@ class Part:
     patch: bool = False
     measured: bool = False
     last_id: int | None = None
+    tier: int = 0
 
     @property
     def seeded(self) -> bool:
@@ -138,8 +139,13 @@ class Store:
         return {name: highest(self.tables.get(name, [])) for name in names}
 
     def emptied(self) -> Store:
-        """The store without tables and marks, for a job that starts it over."""
-        return replace(self, tables={}, marks={})
+        """The store without tables, for a job that starts it over. The mark `build` names the start."""
+        return replace(self, tables={}, marks={"build": self.version + 1})
+
+    def unseeded(self, name: str) -> Store:
+        """A store that has yet to be published, without one of the tables that it starts from."""
+        tables = {other: parts for other, parts in self.tables.items() if other != name}
+        return self if self.version else replace(self, tables=tables)
 
     def stage(self, writes: Iterable[Write]) -> Store:
         """Carry out writes, at most one per table, that only the returned store can see so far."""
@@ -163,9 +169,14 @@ class Store:
         return published
 
     def compact(self) -> Store:
-        """Make each table one folder of the store's own, free of the seed. No row changes."""
+        """Make each table one sorted folder of the store's own, free of the seed. No row changes."""
+
+        def in_order(name: str) -> DataFrame:
+            order = TABLES[name].sort_order
+            return self.read(name).repartitionByRange(*order).sortWithinPartitions(order)
+
         names = [name for name, parts in self.tables.items() if len(parts) > 1 or parts[0].seeded]
-        staged = self.stage(Replace(name, self.read(name)) for name in names)
+        staged = self.stage(Replace(name, in_order(name)) for name in names)
         for name, last_id in self.last_ids(*(set(names) & set(SHOP_TABLES))).items():
             (part,) = staged.tables[name]
             part.last_id, part.measured = last_id, True
@@ -186,17 +197,26 @@ class Store:
         return untouched.unionByName(patched.select(table.columns))
 
     def _with_small_parts_gathered(self) -> Store:
-        """Bound the number of folders per table without rewriting its first, large one."""
+        """Keep the folders per table few. A row is rewritten once per tier, so only a few times."""
         store = self
-        for name, (first, *later) in self.tables.items():
-            if len(later) < MAX_PARTS:
-                continue
-            store = replace(store, tables={**store.tables, name: [first]})
-            if added := [part for part in later if not part.patch]:
-                store = store.stage([Append(name, self._scan(TABLES[name], added))])
-            if patches := [part for part in later if part.patch]:
-                latest = self._latest(TABLES[name], patches)
-                store = store.stage([Merge(name, latest, F.col("_removed"))])
+        for name in self.tables:
+            while (gathered := store._with_last_tier_gathered(name)) is not store:
+                store = gathered
+        return store
+
+    def _with_last_tier_gathered(self, name: str) -> Store:
+        table, parts = TABLES[name], self.tables[name]
+        small = [part for part in parts[1:] if part.tier == parts[-1].tier]
+        if len(small) < MAX_PARTS:
+            return self
+        kept = parts[: -len(small)]
+        store = replace(self, tables={**self.tables, name: kept})
+        if added := [part for part in small if not part.patch]:
+            store = store.stage([Append(name, self._scan(table, added))])
+        if patches := [part for part in small if part.patch]:
+            store = store.stage([Merge(name, self._latest(table, patches), F.col("_removed"))])
+        for part in store.tables[name][len(kept) :]:
+            part.tier = small[0].tier + 1
         return store
 
     def _plain_tables(self) -> dict[str, list[Part]]:

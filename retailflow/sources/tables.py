@@ -6,7 +6,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from retailflow.schema import FEED_TABLES, SHOP_TABLES, TABLES
+from retailflow.schema import FEED_TABLES, PARTNERS, SHOP_TABLES, TABLES
 from retailflow.sources import files
 from retailflow.sources.store import Store
 
@@ -14,6 +14,12 @@ from retailflow.sources.store import Store
 # DataFrames by table name, which may have been read from anywhere.
 Source = str | Mapping[str, DataFrame]
 
+# The tables that `partners` holds: the kind of their rows, and their columns there.
+_IN_PARTNERS = {
+    "suppliers": ("supplier", ["partner_id", "name", "contact"]),
+    "authors": ("author", ["partner_id", "first_name", "name"]),
+}
+
 
 def read_tables(spark: SparkSession, source: Source, *names: str) -> list[DataFrame]:
     """The named tables. Those of a store are all of one version; feeds are never part of one."""
@@ -24,6 +30,10 @@ def read_tables(spark: SparkSession, source: Source, *names: str) -> list[DataFr
     def read(name: str) -> DataFrame:
         if store.version and name not in FEED_TABLES:
             return store.read(name)
+        if _lies_in_partners(spark, source, name):
+            kind, columns = _IN_PARTNERS[name]
+            rows = read(PARTNERS.name).where(f"kind = '{kind}'")
+            return rows.select(columns).toDF(*TABLES[name].columns)
         return spark.read.schema(TABLES[name].input_schema).parquet(f"{source}/{name}.parquet")
 
     return [read(name) for name in names]
@@ -55,4 +65,16 @@ def table_names(spark: SparkSession, source: Source) -> list[str]:
     store = Store.open(spark, source)
     if store.version:
         return list(store.tables)
-    return [name for name in TABLES if files.exists(spark, f"{source}/{name}.parquet")]
+    return [
+        name
+        for name in TABLES
+        if files.exists(spark, f"{source}/{name}.parquet") or _lies_in_partners(spark, source, name)
+    ]
+
+
+def _lies_in_partners(spark: SparkSession, folder: str, name: str) -> bool:
+    return (
+        name in _IN_PARTNERS
+        and not files.exists(spark, f"{folder}/{name}.parquet")
+        and files.exists(spark, f"{folder}/{PARTNERS.name}.parquet")
+    )

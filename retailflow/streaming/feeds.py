@@ -11,8 +11,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retailflow.operators.changes import is_sound, ledger_rows, movements
-from retailflow.operators.joins import first_per_key, stack
+from retailflow.operators.changes import is_sound, movements
+from retailflow.operators.joins import first_per_key, rows_naming, stack
 from retailflow.operators.records import check_records, loaded_rows, rejected_records
 from retailflow.operators.requests import (
     CREATE_ORDER,
@@ -22,7 +22,7 @@ from retailflow.operators.requests import (
     of_kind,
 )
 from retailflow.plans import booking
-from retailflow.plans.bookkeeping import RequestBatch, as_received, journal_since, unhandled
+from retailflow.plans.bookkeeping import RequestBatch, ledger_write
 from retailflow.plans.line_changes import FEED, apply_changes, touched_rows
 from retailflow.sources.scratch import materialize
 from retailflow.sources.store import Append, Merge, Replace, Store
@@ -54,17 +54,13 @@ def stream_stock_ledger(
     progress_folder: str | None = None,
 ) -> DataFrame:
     """Append each change's stock movement to the ledger exactly once, and return the ledger."""
-    from_feed = F.col("source") == FEED
 
     def append(store: Store, moved: DataFrame) -> Store:
-        logged = journal_since(store, "stock_movements", moved).where(from_feed)
-        last_id = store.last_ids("stock_movements")["stock_movements"]
-        entries = ledger_rows(materialize(unhandled(moved, logged)), last_id, FEED)
-        return store.publish([Append("stock_movements", entries)])
+        return store.publish([ledger_write(store, materialize(moved.distinct()), FEED)])
 
     run = FeedRun(spark, "stock_ledger", folder, store_folder, progress_folder)
     store = run.catch_up(movements(run.read(FEED, "received_at").where(is_sound())), append)
-    ledger = store.read("stock_movements").where(from_feed)
+    ledger = store.read("stock_movements").where(F.col("source") == FEED)
     return ledger.select("movement_id", "seq", "book_id", "kind", "quantity", "moved_at")
 
 
@@ -78,28 +74,23 @@ def stream_order_requests(
 
     A request that overtakes the creation of its order stays in `waiting_requests` until that
     arrives. An order is shown as "stored" under its id, or as "created" under the creating `seq`.
+
+    The ids of the orders that the stream creates depend on arrival, so its requests can name those
+    only by `order_seq`. Every other stored order, whenever it was stored, is named by its id.
     """
     run = FeedRun(spark, "order_requests", folder, store_folder, progress_folder)
-    # The ids of new orders depend on arrival, so `order_id` may name only the orders that were
-    # there when the stream first started. All others are named by `order_seq`.
-    boundary = run.store.marks.get("order_id_boundary")
-    if boundary is None:
-        boundary = _highest_order_id_in_use(run.store)
+    floor = run.store.marks.get("order_id_floor")
+    if floor is None:
+        floor = _highest_order_id_in_use(run.store)
 
     def take(store: Store, arrived: DataFrame) -> Store:
-        batch = RequestBatch(store, store.read("waiting_requests").unionByName(arrived))
-        judged = booking.judge(store, booking.screen(batch, boundary), boundary)
-        booked = booking.hand_out_ids(store, judged)
-        waiting = as_received(batch.feed, booked.where("creation_unseen").select("seq"))
-        writes = [
-            *booking.desk_writes(store, booked),
-            *batch.journal_writes(booked.where("NOT creation_unseen")),
-            Replace("waiting_requests", waiting),
-        ]
-        return store.publish(writes, order_id_boundary=boundary)
-
-    requests = run.read("shop_requests", "received_at").where(of_kind(*ORDER_KINDS))
-    store = run.catch_up(requests, take)
+        batch = booking.DeskBatch.of(store, arrived, of_kind(*ORDER_KINDS))
+        booked = booking.hand_out_ids(store, batch.judged(store.read("streamed_orders"), floor))
+        created = Append("streamed_orders", booking.served_orders(booked.where(of_kind(CREATE_ORDER))))
+        writes = [*booking.desk_writes(store, booked), *batch.journal_writes(booked), created]
+        return store.publish(writes, order_id_floor=floor)
+
+    store = run.catch_up(run.read("shop_requests", "received_at"), take)
     served = (
         store.read("handled_requests")
         .where(is_accepted() & of_kind(*ORDER_KINDS))
@@ -146,7 +137,7 @@ def stream_csv_payments(
     def load(store: Store, records: DataFrame) -> Store:
         records = materialize(records)
         offered = loaded_rows(records, "payments", "line_seq")
-        rivals = store.read("imported_payments").join(offered, "payment_id", "left_semi")
+        rivals = rows_naming(store.read("imported_payments"), offered, "payment_id")
         winners = first_per_key(rivals.unionByName(offered), ["payment_id"], "line_seq")
         return store.publish(
             [

@@ -4,7 +4,8 @@ Every stream job takes the same three folders. Its feed is `<folder>/<table>.par
 which Parquet files keep arriving. It publishes one version of the store in `store_folder` per
 batch; a new store starts from the tables of `folder`. `progress_folder` remembers which files have
 been read, and lies inside the store unless it is given. A run ends when it has caught up, and the
-next run resumes there. Without `store_folder` it is a trial run on a throwaway store.
+next run resumes there, or starts over if the store has been built anew in between. Without
+`store_folder` it is a trial run on a throwaway store.
 """
 
 from __future__ import annotations
@@ -71,6 +72,8 @@ class FeedRun:
         self.folder = folder
         self.store = Store.open(spark, store_folder, seed=folder)
         self._progress = str(progress_folder or f"{self.store.folder}/_progress/{job}")
+        if build := self.store.marks.get("build"):
+            self._progress += f"/build-{build}"
 
     def read(self, name: str, arrival: str) -> DataFrame:
         """The table as a stream. If it is one file, it arrives in the order of `arrival`."""

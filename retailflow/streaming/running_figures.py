@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from retailflow.functions.money import money_sum
 from retailflow.operators.changes import is_sound, stock_change
+from retailflow.operators.joins import rows_naming
 from retailflow.plans.reports import sales_per_month
 from retailflow.sources.scratch import materialize
 from retailflow.sources.store import Merge, Replace, Store
@@ -59,7 +60,7 @@ def stream_order_balances(
 
     def publish(store: Store, changed: DataFrame) -> Store:
         changed = materialize(changed)
-        orders = store.read("sales_orders").join(changed, "order_id", "left_semi")
+        orders = rows_naming(store.read("sales_orders"), changed, "order_id")
         balances = changed.join(orders, "order_id", "left").withColumn(
             "balance", F.expr("total - paid")
         )

@@ -13,7 +13,16 @@ from decimal import Decimal
 
 from retailflow.operators.records import CSV_FIELDS
 from retailflow.operators.requests import NEEDED_ARGUMENTS, ORDER_KINDS
-from retailflow.schema import MONEY, ORDER_STATUSES, PAYMENT_METHODS, YEAR, Field
+from retailflow.schema import (
+    MONEY,
+    ORDER_STATUSES,
+    PARENT_TABLES,
+    PAYMENT_METHODS,
+    SHIPMENT_STATUSES,
+    SHOP_TABLES,
+    YEAR,
+    Field,
+)
 from tests.shops import NOW, PERSON_FIELDS, request, row
 
 _BAD_TEXTS = {
@@ -102,6 +111,10 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
         method = dice.choice(PAYMENT_METHODS)
         return row("payments", key, dice.id_up_to(60), dice.day(), dice.amount(), method)
 
+    def stored_shipment(key: int) -> dict:
+        day, status = dice.sometimes(dice.day()), dice.spelling(dice.choice(SHIPMENT_STATUSES))
+        return row("shipments", key, dice.id_up_to(62), "Calle 1", day, status)
+
     return {
         "publishers": [
             row("publishers", key, dice.spelling(f"luna {key % 4}")) for key in dice.stored_ids(8)
@@ -121,7 +134,39 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
         "line_changes": dice.with_copies([_change(dice, seq * 7 - 50) for seq in range(250)]),
         "shop_requests": dice.with_copies([_request(dice, seq) for seq in range(-5, 600)]),
         "import_lines": _delivery(dice),
+        "partners": [
+            row("partners", key, dice.choice(["supplier", "author"] * 3 + ["Author"]), f"P{key}", "A")
+            for key in dice.stored_ids(14)
+        ],
+        "book_authors": [
+            row("book_authors", dice.id_up_to(44), dice.id_up_to(15)) for _ in range(70)
+        ],
+        "shipments": [stored_shipment(key) for key in dice.stored_ids(25)],
+        "linked_requests": dice.with_copies(
+            [_linked_request(dice, seq) for seq in range(590, 1300)]
+            + [_key_request(dice, seq) for seq in range(1300, 2100)]
+        ),
+    }
+
+
+def _linked_request(dice: _Dice, seq: int) -> dict:
+    """A request that mostly names its order and customer by one of the requests just before it."""
+    lifecycle = ["create_order", "create_order", "save_customer", "delete_order", "delete_customer"]
+    made = _request(dice, seq) | {"kind": dice.choice([*NEEDED_ARGUMENTS, *lifecycle * 3])}
+    for name, link in (("order_id", "order_seq"), ("customer_id", "customer_seq")):
+        made |= {name: dice.sometimes(made[name], 0.25), link: seq - dice.randint(0, 4)}
+    return made | ({"book_id": dice.id_up_to(30)} if made["kind"] in ORDER_KINDS else {})
+
+
+def _key_request(dice: _Dice, seq: int) -> dict:
+    highest = {"sales_orders": 64, "books": 48, "customers": 44}
+    ids = {
+        prefix + SHOP_TABLES[name].id_column: dice.sometimes(dice.randint(-1, highest.get(name, 16)))
+        for name in PARENT_TABLES
+        for prefix in ("", "new_")
     }
+    table_name = dice.choice([*PARENT_TABLES, *highest, *highest, "Books", None])
+    return request(seq, dice.choice(["delete", "rekey"]), table_name=table_name, **ids)
 
 
 def _change(dice: _Dice, seq: int) -> dict:

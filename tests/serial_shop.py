@@ -25,8 +25,20 @@ def plain_text(text: str) -> str:
     return "".join(character for character in decomposed if not unicodedata.combining(character))
 
 
+def never_created(arrived: list[dict], refused: list[dict]) -> set[int]:
+    """The seq of the refused requests that lack nothing but an earlier one that has not arrived."""
+    by_seq = {made["seq"]: made for made in arrived}
+    lacking = (by_seq[made["seq"]] for made in refused if made["outcome"] == "unknown_order")
+    linked = (made for made in lacking if made["order_id"] is None)
+    return {made["seq"] for made in linked if made["seq"] > made["order_seq"] not in by_seq}
+
+
 class SerialShop:
-    def __init__(self, tables: dict[str, list[dict]]):
+    """With `linked`, every kind of request may name its order or customer by an earlier request."""
+
+    def __init__(self, tables: dict[str, list[dict]], linked: bool = False):
+        self.linked = linked
+        self.credited = {credit["book_id"] for credit in tables.get("book_authors", [])}
         self.tables = {
             name: {
                 stored[TABLES[name].id_column]: stored
@@ -36,7 +48,7 @@ class SerialShop:
         }
         self.last_ids = {name: max(rows, default=0) for name, rows in self.tables.items()}
         self.stored_ids = {name: set(rows) for name, rows in self.tables.items()}
-        self.created: dict[int, dict] = {}
+        self.links: dict[str, dict[int, int]] = {"sales_orders": {}, "customers": {}}
         distinct = {request["seq"]: request for request in tables["shop_requests"]}
         self.results = [self.apply(distinct[seq]) for seq in sorted(distinct)]
 
@@ -69,12 +81,17 @@ class SerialShop:
         require(plain_text(request[name]) in values, f"invalid_{name}")
         return plain_text(request[name])
 
+    def named(self, request: dict, name: str, reason: str, may_link: bool = False) -> dict:
+        key = TABLES[name].id_column
+        if request[key] is not None:
+            return self.stored(name, request[key], reason)
+        link = request.get(key.replace("_id", "_seq"))
+        require(link is not None and (may_link or self.linked), "missing_value")
+        require(self.links[name].get(link) in self.tables[name], reason)
+        return self.tables[name][self.links[name][link]]
+
     def order_of(self, request: dict) -> dict:
-        if request["order_id"] is not None:
-            return self.stored("sales_orders", request["order_id"], "unknown_order")
-        self.needs(request, "order_seq")
-        require(request["order_seq"] in self.created, "unknown_order")
-        return self.created[request["order_seq"]]
+        return self.named(request, "sales_orders", "unknown_order", request["kind"] != "pay_remainder")
 
     def after_line_change(self, request: dict, line: dict, kind: str | None, units: int) -> dict:
         if order := self.tables["sales_orders"].get(line["order_id"]):
@@ -98,8 +115,9 @@ class SerialShop:
         return {"order_id": order["order_id"], "payment_id": payment["payment_id"]}
 
     def line_at(self, request: dict, end: int) -> dict:
-        self.needs(request, "order_id")
-        lines = self.naming("order_lines", "order_id", request["order_id"])
+        has_id = request["order_id"] is not None
+        order = request if has_id else self.named(request, "sales_orders", "no_line")
+        lines = self.naming("order_lines", "order_id", order["order_id"])
         require(lines, "no_line")
         return lines[end]
 
@@ -119,13 +137,11 @@ class SerialShop:
         return [found for name in names for found in self.naming(name, "book_id", book_id)]
 
     def on_create_order(self, request):
-        self.needs(request, "customer_id", "order_date", "book_id", "quantity", "unit_price")
-        self.stored("customers", request["customer_id"], "unknown_customer")
+        self.needs(request, "order_date", "book_id", "quantity", "unit_price")
+        customer_id = self.named(request, "customers", "unknown_customer")["customer_id"]
         require(request["book_id"] in self.tables["books"], "unknown_book")
-        order = self.insert(
-            "sales_orders", request["customer_id"], request["order_date"], "pendiente", 0
-        )
-        self.created[request["seq"]] = order
+        order = self.insert("sales_orders", customer_id, request["order_date"], "pendiente", 0)
+        self.links["sales_orders"][request["seq"]] = order["order_id"]
         return self.add_line(request, order)
 
     def on_add_line(self, request):
@@ -141,7 +157,7 @@ class SerialShop:
 
     def on_pay_remainder(self, request):
         method = self.listed(request, "method", PAYMENT_METHODS)
-        self.needs(request, "order_id", "amount")
+        self.needs(request, "amount")
         order = self.order_of(request)
         require(abs(order["total"] - request["amount"]) < 10**8, "out_of_range")
         return self.pay(request, order, order["total"] - request["amount"], method)
@@ -171,6 +187,7 @@ class SerialShop:
         require(self.email_holder(request) is None, "duplicate_email")
         values = [request["person"][name] for name in _LIMITS]
         added = self.insert("customers", *values, request["requested_at"], None)
+        self.links["customers"][request["seq"]] = added["customer_id"]
         return {"customer_id": added["customer_id"]}
 
     def on_save_customer(self, request):
@@ -180,20 +197,19 @@ class SerialShop:
         details = {name: request["person"][name] for name in _LIMITS if name != "email"}
         if holder != holder | details:
             holder |= details | {"updated_at": request["requested_at"]}
+        self.links["customers"][request["seq"]] = holder["customer_id"]
         return {"customer_id": holder["customer_id"]}
 
     def on_delete_order(self, request):
-        self.needs(request, "order_id")
-        self.stored("sales_orders", request["order_id"], "unknown")
+        order_id = self.named(request, "sales_orders", "unknown")["order_id"]
         for name in ("sales_orders", "order_lines", "payments"):
-            for found in self.naming(name, "order_id", request["order_id"]):
+            for found in self.naming(name, "order_id", order_id):
                 del self.tables[name][found[TABLES[name].id_column]]
 
     def on_delete_customer(self, request):
-        self.needs(request, "customer_id")
-        self.stored("customers", request["customer_id"], "unknown")
-        require(not self.naming("sales_orders", "customer_id", request["customer_id"]), "blocked")
-        del self.tables["customers"][request["customer_id"]]
+        customer_id = self.named(request, "customers", "unknown")["customer_id"]
+        require(not self.naming("sales_orders", "customer_id", customer_id), "blocked")
+        del self.tables["customers"][customer_id]
 
     def on_delete_publisher(self, request):
         self.needs(request, "publisher_id")
@@ -207,12 +223,14 @@ class SerialShop:
         require(request["book_id"] in self.tables["books"], "unknown")
         require(not self.book_mentions(request["book_id"]), "blocked")
         del self.tables["books"][request["book_id"]]
+        self.credited.discard(request["book_id"])
 
     def on_rekey_book(self, request):
         self.needs(request, "book_id", "new_book_id")
         books, old, new = self.tables["books"], request["book_id"], request["new_book_id"]
         require(old in books, "unknown_book")
-        require(new not in books and not self.book_mentions(new), "id_in_use")
+        require(not (new in books or new in self.credited or self.book_mentions(new)), "id_in_use")
+        self.credited.discard(old)
         books[new] = books.pop(old)
         for found in [books[new], *self.book_mentions(old)]:
             found["book_id"] = new

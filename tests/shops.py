@@ -18,7 +18,7 @@ from retailflow.schema import FEED_TABLES, TABLES, TRADE_TABLES
 from retailflow.session import side_by_side
 from retailflow.sources.tables import read_tables
 
-INPUT_TABLES = (*TRADE_TABLES, *FEED_TABLES)
+INPUT_TABLES = (*TRADE_TABLES, "partners", "book_authors", "shipments", *FEED_TABLES)
 DAY = date(2025, 9, 18)
 NOW = datetime(2025, 10, 1, 23, 30, tzinfo=timezone.utc)
 PERSON_FIELDS = ("first_name", "last_name", "email", "phone", "address")
@@ -132,6 +132,19 @@ def request(seq: int, kind: str, **arguments) -> dict:
     return blank | row("shop_requests", seq, kind, moment, moment) | arguments
 
 
+def change(
+    seq: int, op: str, line_id: int, header_id: int, book_id: int, old=None, new=None, **values
+) -> dict:
+    """A change of an order line, where `old` and `new` are pairs of quantity and price."""
+    images = [
+        value
+        for image in (old, new)
+        for value in ((image[0], Decimal(image[1])) if image else (None, None))
+    ]
+    place = (seq, "sale", op, line_id, header_id, book_id)
+    return row("line_changes", *place, *images, NOW, NOW) | values
+
+
 def delivery(**records: Iterable[str]) -> list[dict]:
     """`import_lines` for one file per target, each under a header."""
     lines = [

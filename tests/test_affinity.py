@@ -70,3 +70,20 @@ def test_two_huge_baskets_count_without_being_paired_up(spark):
     )
     shared = baskets.shared_orders(items, books)
     assert sorted(map(tuple, shared.collect())) == [(10, 11, 0), (10, 11, 1), (10, 11, 2)]
+
+
+def test_three_huge_orders_of_the_same_books_make_one_group_without_pairs(spark):
+    lines = spark.range(60_000).selectExpr("id % 3 AS order_id", "id div 3 AS book_id", "1 AS quantity")
+    assert baskets.with_twins(lines).select("twin").distinct().count() == 1
+    tables = {"order_lines": lines, "books": spark.range(20_001).toDF("book_id")}
+    groups = book_affinity_groups(spark, tables).drop("book_id").distinct()
+    assert column_by(groups, "group_id", "group_size") == {0: 20_000, 20_000: 1}
+
+
+def test_the_pairs_of_one_large_order_are_spread_over_tasks(spark):
+    entries = spark.range(2000).selectExpr(
+        "1 AS order_id", "id AS book_id", "3 AS order_count", "3 AS needed", "-2000 AS minus_size"
+    )
+    per_task = baskets.pairs_in_blocks(entries).groupBy(F.spark_partition_id()).count().collect()
+    counts = [found["count"] for found in per_task]
+    assert sum(counts) == 2000 * 1999 / 2 and max(counts) < sum(counts) / 3

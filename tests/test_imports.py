@@ -2,17 +2,28 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, datetime, timezone
 from decimal import Decimal
 from pathlib import Path
 
 import pytest
 
-from retailflow.operators.records import TARGETS, judge_records, loaded_rows
+from retailflow.cli import main
+from retailflow.operators.records import CORE_TARGETS, TARGETS, judge_records, loaded_rows
 from retailflow.plans import audits, imports
+from retailflow.plans.bookkeeping import RefusedBatchError
 from retailflow.sources.delivery import read_csv_folder, read_delivery, write_csv_folder
 from retailflow.sources.store import Store
-from tests.shops import column_by, delivery, read_shop, row, rows_of, stored_rows
+from tests.shops import (
+    assert_same_rows,
+    column_by,
+    defined_rows,
+    delivery,
+    read_shop,
+    row,
+    rows_of,
+    stored_rows,
+)
 
 BOOK_RECORDS = {
     '1,"Sí, ""claro""",1999,15999.9,7,3\r': (1, 'Sí, "claro"', 1999, Decimal("15999.90"), 7, 3),
@@ -90,7 +101,7 @@ def test_lines_are_numbered_across_the_blocks_of_large_files(spark, settings, tm
     folder = write_files(tmp_path, {name: "\n".join(lines) + "\n" for name, lines in texts.items()})
 
     lines = rows_of(
-        read_csv_folder(spark, folder, {"A": "books", "B": "authors"}).orderBy("line_seq")
+        read_csv_folder(spark, folder, {"A.csv": "books", "B*": "authors"}).orderBy("line_seq")
     )
     assert [found["content"] for found in lines] == texts["A.csv"] + texts["B.csv"]
     assert [found["line_no"] for found in lines] == [*range(1, 151)] * 2
@@ -150,3 +161,50 @@ def test_a_load_keeps_the_tables_and_quarantine_of_other_targets(spark, make_sho
         "x",
         "y",
     ]
+
+
+def test_a_reload_quarantines_records_at_their_delivered_places(
+    spark, awkward_shop, small_slices, store_folder
+):
+    rejected = defined_rows(awkward_shop, "csv_quarantine")
+    for _ in range(2):
+        imports.csv_full_reload(spark, awkward_shop, store_folder)
+        assert_same_rows(
+            rows_of(Store.open(spark, store_folder).read("rejected_records").drop("content")),
+            [record for record in rejected if record["table_name"] in CORE_TARGETS],
+        )
+
+
+@pytest.mark.parametrize("beside", [{}, {"authors.csv": "header\n1,Ana,Luz"}])
+def test_a_misnamed_file_empties_no_table(spark, tmp_path, store_folder, beside):
+    folder = write_files(tmp_path / "in", {"Books.csv": "header\n1,Uno", **beside})
+    with pytest.raises(RefusedBatchError, match="books.*first Books.csv"):
+        imports.csv_full_reload(spark, folder, store_folder)
+    assert Store.open(spark, store_folder).version == 0
+
+
+def test_files_load_by_their_bindings_alone(spark, tmp_path, store_folder):
+    folder = write_files(
+        tmp_path / "in",
+        {
+            "books.csv": "header\n1,Ana,Luz,ana@shop.example\n\n2,Eva\n",
+            "libros_1.txt": "header\n1,Uno\n",
+            "librosx1.txt": "header\n2,Dos\n",
+        },
+    )
+    unbound = imports.csv_load_bound_files(spark, folder, store_folder)
+    assert [found.bound for found in unbound.collect()] == [False] * 3
+    assert Store.open(spark, store_folder).version == 0
+
+    started = datetime.now(timezone.utc)
+    options = ["--out-folder", store_folder, "--bindings", "libros_*=books"]
+    main(["csv_load_bound_files", folder, *options])
+    report = imports.csv_load_bound_files(spark, folder, store_folder, None, {"b*": "customers"})
+    assert [tuple(found) for found in report.orderBy("file_name").collect()] == [
+        ("customers", "books.csv", True, 4, 2, 1, 1, 4),
+        (None, "libros_1.txt", False, 2, None, None, None, None),
+        (None, "librosx1.txt", False, 2, None, None, None, None),
+    ]
+    stored = stored_rows(spark, store_folder, "books", "customers")
+    assert [found["title"] for found in stored["books"]] == ["Uno"]
+    assert stored["customers"][0]["created_at"] >= started

@@ -81,15 +81,12 @@ def test_recommendations_are_the_best_of_all_books_by_earlier_orders(spark, awkw
     buyers = Counter(key for books in earlier.values() for key in books)
     meetings = defaultdict(Counter)
     for books in earlier.values():
-        for at, key in enumerate(books):
-            for other in books[at + 1 : at + 1 + recommendations.NEIGHBOUR_DISTANCE]:
-                meetings[key][other] += 1
-                meetings[other][key] += 1
+        for key in books:
+            meetings[key].update(books)
 
     def strength(key: int, other: int) -> float:
-        share = meetings[key][other] / (meetings[key].total() + recommendations.SMOOTHING)
-        often = meetings[key][other] >= recommendations.MIN_MEETINGS
-        return share if often and share >= recommendations.MIN_STRENGTH else 0
+        share = meetings[key][other] / (buyers[key] + recommendations.SMOOTHING)
+        return share if meetings[key][other] >= 2 and share >= 0.05 else 0
 
     lists = lists_by_customer(recommend_books(spark, awkward_shop))
     for customer_id, owned in earlier.items():
@@ -106,6 +103,12 @@ def test_recommendations_are_the_best_of_all_books_by_earlier_orders(spark, awkw
     assert any(len(listed) < 10 for listed in lists.values())
 
 
+def test_books_bought_together_all_relate_whatever_their_ids(spark):
+    bought = spark.range(4000).selectExpr("id div 40 AS customer_id", "id % 40 * 1000 AS book_id")
+    strengths = [found.strength for found in recommendations.leads(bought, 2, 0.05).collect()]
+    assert strengths == [100 / 110] * (40 * 39)
+
+
 def test_the_forecast_beats_the_mean_week(spark, large_shop, logged):
     weekly = run_duckdb(
         large_shop,

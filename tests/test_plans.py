@@ -3,16 +3,20 @@
 from __future__ import annotations
 
 import re
+from decimal import Decimal
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from retailflow.jobs import JOBS
-from retailflow.operators.joins import lookup
-from retailflow.plans import lookups, reports
+from retailflow.operators.joins import UNPRUNED_BYTES_SETTING, lookup, near_keys
+from retailflow.plans import line_changes, lookups, order_desk, reports
 from retailflow.plans.bookkeeping import journal_since
 from retailflow.sources.store import Append, Store
+from tests.shops import book, change, line, order, payment, request, write_rows
 
 READ_ONLY_MODULES = ("reports", "receivables", "inventory", "lookups", "audits", "estimates")
 READ_ONLY_JOBS = [
@@ -78,3 +82,49 @@ def test_a_hot_key_is_split_even_between_two_aggregates(spark, settings, plan_of
     hot = result.where("n > 0")
     assert [tuple(found) for found in hot.collect()] == [(0, 29_999)]
     assert "skew=true" in plan_of(hot, "simple")
+
+
+def test_key_ranges_cover_all_keys_however_scattered(spark, settings):
+    settings({UNPRUNED_BYTES_SETTING: 0})
+    rows, keys = spark.range(-500_000, 500_000), spark.range(-490_000, 490_000, 9_001)
+    near = near_keys(rows, keys, "id")
+    assert near.join(keys, "id").count() == keys.count() and near.count() < 500_000
+
+
+def ruin_pages(path: Path) -> None:
+    """Damage a Parquet file on purpose, but for its footer: reading it fails, skipping it works."""
+    data, footer = path.read_bytes(), pq.read_metadata(path).serialized_size + 8
+    path.write_bytes(data[:4] + b"\xff" * (len(data) - footer - 4) + data[-footer:])
+    path.with_name(f".{path.name}.crc").unlink(missing_ok=True)
+
+
+def test_a_small_batch_skips_the_facts_and_journal_of_other_orders(
+    spark, settings, make_shop, store_folder
+):
+    settings({UNPRUNED_BYTES_SETTING: 0})
+    facts = {
+        "sales_orders": order,
+        "order_lines": lambda key: line(key, key, 1),
+        "payments": lambda key: payment(key, key, 1),
+    }
+    old = request(1, "set_status", order_id=50_000, status="enviado")
+    folder = make_shop(books=[book(1)], shop_requests=[old], **dict.fromkeys(facts))
+    for name, make in facts.items():
+        for key in (1, 50_000):
+            write_rows(f"{folder}/{name}.parquet/{key}.parquet", name, [make(key)])
+    order_desk.process_order_requests(spark, folder, store_folder)
+    journal = Path(store_folder).glob("handled_requests/*/*.parquet")
+    for path in [*Path(folder).glob("*/1.parquet"), *journal]:
+        ruin_pages(path)
+
+    sale = {"book_id": 1, "quantity": 1, "unit_price": Decimal(5)}
+    later = make_shop(
+        shop_requests=[
+            request(8, "add_line", order_id=50_000, **sale),
+            request(9, "add_line", order_seq=7, **sale),
+        ],
+        line_changes=[change(1, "delete", 50_000, 50_000, 1, old=(1, 10))],
+    )
+    assert order_desk.process_order_requests(spark, later, store_folder).first().balance == 14
+    changed = line_changes.apply_order_line_changes(spark, later, store_folder)
+    assert changed.where("table_name = 'sales_orders'").first().new_value == 5

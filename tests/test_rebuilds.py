@@ -10,7 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from retailflow.plans import audits, catalog, rebuilds, reports
+from retailflow.plans import audits, catalog, layouts, lookups, rebuilds, reports
 from retailflow.sources.store import Store
 from retailflow.sources.tables import read_shop_tables
 from tests.shops import (
@@ -120,7 +120,8 @@ def test_rejection_passes_down_to_children_and_is_quarantined(spark, make_shop,
         authors=[row("authors", 7, "Ana", "Luz")],
         book_authors=[row("book_authors", 1, 7), row("book_authors", 1, 8)],
     )
-    rebuilds.build_store(spark, folder, store_folder)
+    assert audits.check_foreign_keys(spark, folder, all_tables=True).count() == 3
+    rebuilds.build_store(spark, folder, store_folder, all_tables=True)
     stored = stored_rows(
         spark, store_folder, "rejected_rows", "books", "sales_orders", "book_authors"
     )
@@ -173,11 +174,13 @@ def test_an_export_that_reads_back_differently_fails(spark, data_dir, tmp_path,
 
 
 def test_the_dated_layout_is_sorted_and_read_by_year(spark, awkward_shop, store_folder):
-    rebuilds.write_dated_layout(spark, awkward_shop, store_folder)
-    rebuilds.write_dated_layout(spark, awkward_shop, store_folder)
+    layouts.write_dated_layout(spark, awkward_shop, store_folder)
+    layouts.write_dated_layout(spark, awkward_shop, store_folder)
     orders = read_shop(awkward_shop)["sales_orders"]
     dated = Store.open(spark, store_folder).read("dated_sales_orders")
     assert_same_rows(rows_of(dated.drop("data_year")), orders)
+    recent = lookups.recent_customer_orders(spark, awkward_shop, store_folder, dated=True)
+    assert_same_rows(rows_of(recent), defined_rows(awkward_shop, "recent_customer_orders"))
 
     for path in Path(store_folder).glob("dated_sales_orders/*/data_year=*/*.parquet"):
         keys = [
@@ -188,6 +191,6 @@ def test_the_dated_layout_is_sorted_and_read_by_year(spark, awkward_shop, store_
         if path.parent.name != "data_year=2024":
             path.write_bytes(b"unreadable")
     first, last = date(2024, 3, 1), date(2024, 12, 31)
-    found = rows_of(rebuilds.read_dated(spark, store_folder, "sales_orders", first, last))
+    found = rows_of(layouts.read_dated(spark, store_folder, "sales_orders", first, last))
     assert found
     assert_same_rows(found, [stored for stored in orders if first <= stored["order_date"] <= last])

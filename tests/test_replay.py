@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from decimal import Decimal
 
 import pytest
 
-from retailflow.plans.replay import replay_all_requests
+from retailflow.operators import interleaving
+from retailflow.operators.requests import KEY_KINDS
+from retailflow.plans.replay import replay_all_requests, replay_linked_requests
 from tests.overlap import started_together
 from tests.serial_shop import SerialShop
 from tests.shops import (
@@ -51,6 +54,26 @@ CHAIN = [
     ("accepted", request(17, "add_customer", person=PERSON)),
     ("unknown_customer", request(18, "create_order", customer_id=2, book_id=11, **SALE)),
     ("accepted", request(19, "delete_book", book_id=11)),
+    # The returned customer orders, edits and pays the new order, leaves once it is gone, and is back.
+    ("accepted", request(20, "create_order", customer_seq=17, book_id=4, **SALE)),
+    ("accepted", request(21, "update_line", order_seq=20, quantity=3, unit_price=Decimal(7))),
+    ("accepted", request(22, "pay_remainder", order_seq=20, amount=Decimal(1), method="tarjeta")),
+    ("blocked", request(23, "delete_customer", customer_seq=17)),
+    ("accepted", request(24, "delete_order", order_seq=20)),
+    ("unknown_order", request(25, "set_status", order_seq=20, status="enviado")),
+    ("no_line", request(26, "delete_line", order_seq=20)),
+    ("accepted", request(27, "delete_customer", customer_seq=17)),
+    ("unknown_customer", request(28, "create_order", customer_seq=17, book_id=4, **SALE)),
+    ("accepted", request(29, "save_customer", person=PERSON)),
+    ("accepted", request(30, "create_order", customer_seq=29, book_id=4, **SALE)),
+    ("accepted", request(31, "pay_remainder", order_seq=30, amount=Decimal(2), method="tarjeta")),
+    # A thousand rekeys, each of which needs the one before.
+    ("accepted", request(999, "rekey_book", book_id=4, new_book_id=1000)),
+    *(
+        ("accepted", request(key, "rekey_book", book_id=key, new_book_id=key + 1))
+        for key in range(1000, 2000)
+    ),
+    ("accepted", request(2000, "add_line", order_seq=30, book_id=2000, **SALE)),
 ]
 
 
@@ -62,36 +85,54 @@ def shops(data_dir, awkward_shop, tmp_path_factory) -> dict[str, str]:
         books=[book(key) for key in (1, 2, 3, 4)],
         sales_orders=[order(1), order(2, customer_id=2)],
         order_lines=[line(1, 1, 3), line(2, 2, 4)],
-        shop_requests=[made for _, made in CHAIN],
+        linked_requests=[made for _, made in CHAIN],
     )
-    return {"sample": str(data_dir / "sf0.001"), "awkward": awkward_shop, "chain": chain}
+    sample = str(data_dir / "sf0.001")
+    return {"unlinked": sample, "sample": sample, "awkward": awkward_shop, "chain": chain}
+
+
+def serial_run(folder: str, with_linked: bool = True) -> SerialShop:
+    tables = read_shop(folder)
+    linked = [made for made in tables["linked_requests"] if made["kind"] not in KEY_KINDS]
+    log = (linked if with_linked else []) + tables["shop_requests"]
+    return SerialShop(tables | {"shop_requests": log}, linked=True)
 
 
 @pytest.fixture(scope="module")
 def replayed(request, spark, shops, tmp_path_factory):
-    stores = tmp_path_factory.mktemp("stores")
+    """Per shop: the results of two runs, the store, and the first run's passes over the catalogue."""
+    stores, judge, passes = tmp_path_factory.mktemp("stores"), interleaving._judge_catalogue, Counter()
+
+    def counted(events):
+        passes[events.sparkSession] += 1
+        return judge(events)
 
-    def run(name: str) -> tuple[list[dict], list[dict], str]:
-        folder = str(stores / name)
-        first = rows_of(replay_all_requests(spark, shops[name], folder))
-        return first, rows_of(replay_all_requests(spark, shops[name], folder)), folder
+    def run(name: str) -> tuple[list[dict], list[dict], str, int]:
+        replay = replay_all_requests if name == "unlinked" else replay_linked_requests
+        session, folder = spark.newSession(), str(stores / name)
+        first, needed = rows_of(replay(session, shops[name], folder)), passes[session]
+        return first, rows_of(replay(session, shops[name], folder)), folder, needed
 
-    with started_together(request, run) as results:
-        yield results
+    with pytest.MonkeyPatch.context() as patched:
+        patched.setattr(interleaving, "_judge_catalogue", counted)
+        with started_together(request, run) as results:
+            yield results
 
 
-@pytest.mark.parametrize("name", ["sample", "awkward", "chain"])
+@pytest.mark.parametrize("name", ["unlinked", "sample", "awkward", "chain"])
 def test_the_replay_is_serial_and_a_rerun_does_nothing(spark, shops, replayed, name):
-    serial = SerialShop(read_shop(shops[name]))
-    first, second, folder = replayed[name].result()
+    serial = serial_run(shops[name], with_linked=name != "unlinked")
+    first, second, folder, passes = replayed[name].result()
     assert_same_rows(first, serial.results)
     assert second == []
     for table, rows in stored_rows(spark, folder, *serial.tables).items():
         assert_same_rows(rows, serial.tables[table].values())
+    assert 2 <= passes <= 6
 
 
 def test_the_serial_model_meets_the_cases_that_matter(shops):
-    chain, awkward = (SerialShop(read_shop(shops[name])).results for name in ("chain", "awkward"))
-    assert [result["outcome"] for result in chain] == [outcome for outcome, _ in CHAIN]
+    chain, awkward = (serial_run(shops[name]) for name in ("chain", "awkward"))
+    assert [result["outcome"] for result in chain.results] == [outcome for outcome, _ in CHAIN]
+    assert [paid["amount"] for paid in chain.tables["payments"].values()] == [3]
     rare = {"blocked", "id_in_use", "no_line", "out_of_range", "duplicate_email", "unknown_kind"}
-    assert rare <= {result["outcome"] for result in awkward}
+    assert rare <= {result["outcome"] for result in awkward.results}

@@ -14,7 +14,7 @@ from retailflow.schema import TRADE_TABLES
 from retailflow.sources.store import Store
 from tests.awkward import awkward_tables
 from tests.overlap import started_together
-from tests.serial_shop import SerialShop
+from tests.serial_shop import SerialShop, never_created
 from tests.shops import (
     DAY,
     assert_same_rows,
@@ -54,7 +54,8 @@ def after_two_runs(request, spark, awkward_shop, tmp_path_factory):
         folder = str(stores / name)
         JOBS[name](spark, awkward_shop, folder)
         JOBS[name](spark, awkward_shop, folder)
-        return stored_rows(spark, folder, *TRADE_TABLES, "stock_movements", "rejected_requests")
+        set_aside = ("rejected_requests", "waiting_requests")
+        return stored_rows(spark, folder, *TRADE_TABLES, "stock_movements", *set_aside)
 
     with started_together(request, run) as results:
         yield results
@@ -74,6 +75,10 @@ def test_a_job_run_twice_leaves_the_tables_of_one_serial_run(after_two_runs, nam
     by_seq = {made["seq"]: made for made in taken}
     refused = [result for result in serial.results if result["outcome"] != "accepted"]
     assert 0 < len(refused) < len(by_seq)
+    passed = [made for made in tables["shop_requests"] if made["kind"] != "create_order"]
+    early = never_created(passed + taken, refused)
+    assert_same_rows(stored["waiting_requests"], [by_seq[seq] for seq in early])
+    refused = [result for result in refused if result["seq"] not in early]
     expected = [by_seq[result["seq"]] | {"reason": result["outcome"]} for result in refused]
     assert_same_rows(stored["rejected_requests"], expected)
 
@@ -168,5 +173,5 @@ def test_delete_rules_hold_for_the_back_office_tables_too(spark, make_shop, stor
     assert column_by(verdicts, "order_id", "outcome") == {1: "blocked", 2: "deleted", 3: "unknown"}
 
     leaving = spark.range(7, 8).toDF("author_id")
-    store = store.publish(key_changes.delete_writes(store, "authors", leaving))
+    store = store.publish(key_changes.delete_writes(store, {"authors": leaving}))
     assert rows_of(store.read("book_authors")) == [row("book_authors", 1, 8)]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -91,7 +92,8 @@ def test_many_small_writes_are_gathered_without_changing_rows(seeded, monkeypatc
             names = {step: "new"}
             store = store.publish([Append("publishers", publishers(store, names))])
         expected |= names
-        assert len(store.tables["publishers"]) <= 4
+        tiers = Counter(part.tier for part in store.tables["publishers"][1:])
+        assert max(tiers.values()) < 4 and max(tiers) <= 2
     assert store.tables["publishers"][0] == seeded.tables["publishers"][0]
     assert names_in(store) == {key: name for key, name in expected.items() if name}
 

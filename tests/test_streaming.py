@@ -15,6 +15,7 @@ from retailflow.sources.store import Store
 from retailflow.streaming import feeds
 from tests.awkward import awkward_tables
 from tests.overlap import started_together
+from tests.serial_shop import never_created
 from tests.shops import (
     DAY,
     assert_same_rows,
@@ -134,8 +135,11 @@ def test_every_request_is_booked_or_set_aside_once(spark, interrupted, awkward_s
     accepted = [made for made in judged if made["outcome"] == "accepted"]
     sales = [made["seq"] for made in accepted if made["kind"] in ("create_order", "add_line")]
     assert sorted(entry["seq"] for entry in stored["stock_movements"]) == sorted(sales)
-    set_aside = [made["seq"] for made in stored["rejected_requests"] + stored["waiting_requests"]]
-    assert sorted(set_aside) == sorted(made["seq"] for made in judged if made not in accepted)
+    refused = [made for made in judged if made not in accepted]
+    early = never_created(awkward_tables(seed=1)["shop_requests"], refused)
+    assert {made["seq"] for made in stored["waiting_requests"]} == early
+    quarantined = sorted(made["seq"] for made in stored["rejected_requests"])
+    assert quarantined == sorted({made["seq"] for made in refused} - early)
 
 
 def test_requests_wait_for_their_order_until_they_are_given_up(spark, make_shop, store_folder):
