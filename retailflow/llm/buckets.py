@@ -19,8 +19,9 @@ from retailflow.operators.joins import lookup
 from retailflow.operators.tasks import map_rows
 from retailflow.sources.scratch import materialize
 
-# Takes a bucket and two blocks of its items. The second is None for the pairs inside the first.
-TileFunction = Callable[[int, list[tuple], list[tuple] | None], Iterable[tuple]]
+# A tile is a bucket with the numbers of two of its blocks, and a seat is an item's place in a tile.
+_TILE = ("bucket", "first", "second")
+SEATS = "bucket long, first long, second long, in_second boolean, id long, class long"
 
 
 def bucket_members(items: DataFrame) -> DataFrame:
@@ -38,41 +39,42 @@ def likeliest_partners(members: DataFrame, min_meetings: int) -> DataFrame:
     return frequent.groupBy("id").agg(best["pivot"].alias("partner"))
 
 
-def map_tiles(
-    members: DataFrame, items: DataFrame, function: TileFunction, returns: str, block_size: int
-) -> DataFrame:
-    """Call the function on tiles that hold, once per bucket, each pair from different classes.
+def tile_seats(members: DataFrame, classes: DataFrame, block_size: int) -> DataFrame:
+    """`SEATS` such that each pair from different classes meets in one tile of every shared bucket.
 
-    `items` has the columns `id`, `class` and any others, which the function gets as tuples.
+    `classes` has the `class` of each `id`. In a tile of one block all items meet each other, and in
+    a tile of two blocks those of the first meet those `in_second`.
     """
-    classed = materialize(members.select("bucket", "id").join(items.select("id", "class"), "id"))
+    classed = materialize(members.select("bucket", "id").join(classes.select("id", "class"), "id"))
     is_main = F.col("is_split") & (F.col("class") == F.col("main_class"))
     main_block = F.col("other_blocks") + F.pmod(F.xxhash64("id"), F.col("main_blocks"))
-    placed = lookup(classed, _layouts(classed, block_size), "bucket", "inner").select(
+    block = F.when(is_main, main_block).otherwise(F.pmod(F.xxhash64("id"), "other_blocks"))
+    meets = F.col("other_blocks") + F.when(is_main, 0).otherwise(F.col("main_blocks"))
+    placed = lookup(classed, _layouts(classed, block_size), "bucket", "inner")
+    return placed.withColumn("met", F.explode(F.sequence(F.lit(0), meets - 1))).select(
         "bucket",
+        F.least(block, "met").alias("first"),
+        F.greatest(block, "met").alias("second"),
+        (block > F.col("met")).alias("in_second"),
         "id",
-        F.when(is_main, main_block).otherwise(F.pmod(F.xxhash64("id"), "other_blocks")).alias("block"),
-        (F.col("other_blocks") + F.when(is_main, 0).otherwise(F.col("main_blocks"))).alias("meets"),
-    )
-    met = placed.join(items, "id").withColumn("met", F.explode(F.expr("sequence(0, meets - 1)")))
-    tiles = met.select(
-        "bucket",
-        F.least("block", "met").alias("first"),
-        F.greatest("block", "met").alias("second"),
-        "block",
-        *items.columns,
+        "class",
     )
 
+
+def map_tiles(
+    seats: DataFrame,
+    items: DataFrame,
+    function: Callable[[tuple, list[tuple]], Iterable[tuple]],
+    returns: str,
+) -> DataFrame:
+    """Call the function with each tile and its rows: `in_second`, `id`, `class` and item columns."""
+
     def visit(rows):
-        for (bucket, first, second), tile in groupby(rows, itemgetter(0, 1, 2)):
-            blocks = {first: [], second: []}
-            for row in tile:
-                blocks[row[3]].append(row[4:])
-            if blocks[first] and blocks[second]:
-                yield from function(bucket, blocks[first], None if first == second else blocks[second])
-
-    tile = ("bucket", "first", "second")
-    return map_rows(tiles.repartition(*tile).sortWithinPartitions(*tile), visit, returns)
+        for tile, seated in groupby(rows, itemgetter(0, 1, 2)):
+            yield from function(tile, [row[len(_TILE) :] for row in seated])
+
+    filled = seats.join(items, "id").select(*seats.columns, *items.drop("id").columns)
+    return map_rows(filled.repartition(*_TILE).sortWithinPartitions(*_TILE), visit, returns)
 
 
 def _layouts(classed: DataFrame, block_size: int) -> DataFrame:

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import FloatType
 
-from retailflow.llm.buckets import bucket_members, likeliest_partners, map_tiles
+from retailflow.llm.buckets import bucket_members, likeliest_partners, map_tiles, tile_seats
 from retailflow.operators.components import lowest_reachable, with_group_id
 from retailflow.operators.joins import lookup
 from retailflow.operators.tasks import map_rows
@@ -85,9 +85,10 @@ def link_embeddings(
     once = named.groupBy("vec_id").agg(F.max("embedding"))
     vectors = materialize(map_rows(once, space.hashed, "id long, vector binary, buckets array<long>"))
     members = bucket_members(vectors)
-    cliques = materialize(_cliques(vectors.select("id", "vector"), members, space))
-    schema = "id long, links long, anchor long"
-    across = materialize(map_tiles(members, cliques, space.links_across, schema, block_size))
+    vectors = vectors.drop("buckets")
+    cliques = materialize(_cliques(vectors, members, space))
+    seats, schema = tile_seats(members, cliques, block_size), "id long, links long, anchor long"
+    across = materialize(map_tiles(seats, vectors, space.links_across, schema))
 
     fellows = cliques.groupBy("class").agg((F.count("*") - 1).alias("links")).where("links > 0")
     within = lookup(cliques, fellows, "class", "inner").select("id", "links")
@@ -103,12 +104,12 @@ def link_embeddings(
 
 
 def _cliques(vectors: DataFrame, members: DataFrame, space: _Space) -> DataFrame:
-    """`id`, `class` and `vector`. The class is a centre close by, or else the vector's own id."""
+    """`id` and `class`, which is the id of a centre close by, or else the vector's own."""
     pairs = likeliest_partners(members, _MIN_MEETINGS).join(vectors, "id")
     pairs = lookup(pairs, vectors.toDF("partner", "centre"), "partner", "inner")
     pairs = pairs.select("id", "partner", "vector", "centre")
     joined = vectors.join(map_rows(pairs, space.near_centres, "id long, centre long"), "id", "left")
-    return joined.select("id", F.coalesce("centre", "id").alias("class"), "vector")
+    return joined.select("id", F.coalesce("centre", "id").alias("class"))
 
 
 @dataclass(frozen=True)
@@ -132,12 +133,13 @@ class _Space:
             if _cosines(both[:1], both[1:])[0, 0] >= half_angle_cosine:
                 yield vec_id, centre_id
 
-    def links_across(self, bucket: int, left: list, right: list | None) -> Iterator[tuple]:
+    def links_across(self, tile: tuple, rows: list[tuple]) -> Iterator[tuple]:
         """Per vector with links to other cliques: their number, and a vector that they reach."""
-        ids, classes, packed = zip(*left, *(right or ()))
-        classes, matrix = np.array(classes), self._matrix(packed)
-        start = 0 if right is None else len(left)
-        one, other = np.nonzero(_cosines(matrix[: len(left)], matrix[start:]) >= self.threshold)
+        bucket, first, second = tile
+        in_second, ids, classes, packed = zip(*sorted(rows))
+        classes, matrix, split = np.array(classes), self._matrix(packed), in_second.count(False)
+        start = 0 if first == second else split
+        one, other = np.nonzero(_cosines(matrix[:split], matrix[start:]) >= self.threshold)
         other += start
         wanted = (one < other) & (classes[one] != classes[other])
         one, other = one[wanted], other[wanted]
