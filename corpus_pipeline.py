@@ -1,7 +1,11 @@
 """From raw documents to packed training sequences.
 
 A stage takes the session, the documents that the stage before it kept, and the folder of the corpus
-tables. All stages but the last return the columns of the documents.
+tables. All stages but the last return the columns of the documents, extra ones included.
+
+Null and empty texts are dropped by the first stage; the later ones take them as texts without
+words. Of rows that repeat a `doc_id`, the second stage keeps one. A null in any other column does
+no harm, texts of any length are read whole, and an empty table stays empty.
 """
 
 from __future__ import annotations
