@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from retailflow.functions.money import or_zero
+from retailflow.operators.baskets import PAIR, shared_orders
 from retailflow.operators.joins import lookup, stack
 from retailflow.operators.running import running_sum, with_running
 from retailflow.sources.scratch import materialize

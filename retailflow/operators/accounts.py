@@ -73,15 +73,15 @@ class Accounts:
         return cls(*materialize_all(contested, match_forms(plain.select(forms.columns), stored)))
 
     def settle(self, creations: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """The customer of each creation that finds one, and that of each valid form and each delete.
+        """The customer of each creation that finds one, and of each valid form and each delete.
 
         Deletes also get their `outcome`. `creations` lack nothing but perhaps their customer, and
         hold it `until` their order is deleted; that is null if they fail for want of their book.
         """
         creations = creations.select(*_EVENT[1:5], "until").withColumn("node", _node())
         # Orders of a customer whom a stored order holds for good cannot decide a delete.
-        open_nodes = self.contested.where(f"(until = {NEVER}) IS NOT TRUE")
-        open_nodes = open_nodes.where(f"NOT kind <=> '{DELETE_CUSTOMER}'").select("node", "group_id")
+        is_open = f"(until = {NEVER} OR kind = '{DELETE_CUSTOMER}') IS NOT TRUE"
+        open_nodes = self.contested.where(is_open).select("node", "group_id")
         events = stack([self.contested, lookup(creations, open_nodes, "node", "inner")])
         settled = materialize(settle_in_order(events.select(_EVENT), _settle, _SETTLED))
         verdicts = stack([settled, self.plain_matches])
@@ -89,13 +89,15 @@ class Accounts:
         saved = verdicts.where(of_kind(SAVE_CUSTOMER) | (F.col("seq") == F.col("inserting_seq")))
         by_link = creations.where("customer_id IS NULL AND customer_seq < seq")
         found = [
-            creations.where("customer_id IS NOT NULL").selectExpr("seq", "customer_id AS stored_id"),
+            creations.where("customer_id IS NOT NULL").selectExpr(
+                "seq", "customer_id AS stored_id"
+            ),
             lookup(by_link, saved.selectExpr("seq AS customer_seq", *WHO), "customer_seq", "inner"),
         ]
         who = F.struct(WHO).alias("who")
         ends = settled.where(is_accepted()).select(who, F.col("seq").alias("end"))
-        present = lookup(stack(found).select("seq", who), ends, "who").where("(seq > end) IS NOT TRUE")
-        return present.select("seq", "who.*"), verdicts
+        present = lookup(stack(found).select("seq", who), ends, "who")
+        return present.where("(seq > end) IS NOT TRUE").select("seq", "who.*"), verdicts
 
 
 def _node() -> Column:

@@ -67,7 +67,7 @@ def pairs_in_blocks(entries: DataFrame) -> DataFrame:
 
 
 def with_twins(items: DataFrame) -> DataFrame:
-    """Per book its `order_count`, and as `twin` the lowest book that is in exactly the same orders."""
+    """Per book its `order_count`, and as `twin` the lowest book with exactly the same orders."""
     digests = (F.bit_xor(F.xxhash64(F.lit(seed), "order_id")) for seed in range(2))
     books = materialize(
         items.groupBy("book_id").agg(

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from retailflow.operators.joins import lookup
 from retailflow.operators.tasks import map_batches
-from retailflow.sources.scratch import materialize
+from retailflow.sources.scratch import repeat_until
 
 _LINKS_AT_ONCE = 1_000_000
 
@@ -27,9 +27,8 @@ def with_group_id(rows: DataFrame, key: str, links: DataFrame) -> DataFrame:
     one, other = links.columns
     edges = links.select(F.greatest(one, other).alias("high"), F.least(one, other).alias("low"))
     edges = edges.where("high > low").distinct()
-    edges = materialize(map_batches(edges, _local_stars, "high long, low long").distinct())
-    while not _are_stars(edges):
-        edges = materialize(_small_star(_large_star(edges)))
+    edges = map_batches(edges, _local_stars, "high long, low long").distinct()
+    edges = repeat_until(edges, lambda each: _small_star(_large_star(each)), _are_stars)
     roots = edges.select(F.col("high").alias(key), F.col("low").alias("group_id"))
     return rows.join(roots, key, "left").withColumn("group_id", F.coalesce("group_id", key))
 

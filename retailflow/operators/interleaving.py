@@ -6,9 +6,9 @@ goings of customers, are each settled in one ordered pass per connected componen
 their chains are.
 
 What remains is that a sale needs its book, and keeps that book from being deleted. So the catalogue
-and the sales are judged in turn until the catalogue no longer changes. An outcome depends on earlier
-requests only, so each turn is right further into the log. One or two turns are usual; a further one
-is needed only where a sale decides a book's delete that decides another sale.
+and the sales are judged in turn until the catalogue no longer changes. An outcome depends on
+earlier requests only, so each turn is right further into the log. One or two turns are usual; a
+further one is needed only where a sale decides a book's delete that decides another sale.
 """
 
 from __future__ import annotations
@@ -52,7 +52,7 @@ from retailflow.operators.requests import (
 )
 from retailflow.operators.running import previous, with_running
 from retailflow.operators.serial import settle_in_order
-from retailflow.session import side_by_side
+from retailflow.session import together
 from retailflow.sources.scratch import materialize
 
 _JUDGED_BOOKS = (
@@ -67,8 +67,8 @@ class Verdicts:
     """The judged requests by what they concern. `stored_book_id` is a book's id before any rekey.
 
     `trade` is as `screen_order_requests` returns it, with the customer of each accepted creation.
-    `customers` has the forms and customer deletes as `Accounts.settle` returns them. The others have
-    their final `outcome`; `order_deletes` are those that do not name their order by a link.
+    `customers` has the forms and customer deletes as `Accounts.settle` returns them. The others
+    have their final `outcome`; `order_deletes` are those that do not name their order by a link.
     """
 
     trade: DataFrame
@@ -80,15 +80,14 @@ class Verdicts:
 
 def judge_interleaved(requests: DataFrame, tables: Tables) -> Verdicts:
     """The serial verdicts on distinct, materialized requests against the stored shop `tables`."""
-    spark = requests.sparkSession
     order_deletes = materialize(_judge_order_deletes(requests.where(~by_order_link()), tables))
     order_ends = order_deletes.where(is_accepted()).selectExpr("order_id", "seq AS order_end")
-    steps = [
+    screened, events, accounts = together(
+        requests.sparkSession,
         lambda: materialize(_screen_trade(requests, order_ends, tables)),
         lambda: _catalogue_events(requests, order_ends, tables),
         lambda: Accounts.of(requests, tables["customers"], tables["sales_orders"], order_ends),
-    ]
-    screened, events, accounts = side_by_side(spark, lambda step: step(), steps)
+    )
     edits = _edits_that_can_block(timely_edits(requests, order_ends), events, tables["order_lines"])
 
     catalogue = _judge_catalogue(events.withColumn("moved", F.lit(NEVER)))
@@ -163,7 +162,7 @@ def _screen_trade(requests: DataFrame, order_ends: DataFrame, tables: Tables) ->
 
 
 def _catalogue_events(requests: DataFrame, order_ends: DataFrame, tables: Tables) -> DataFrame:
-    """The book deletes and rekeys by `group_id`, and a fact for each id of theirs that rows mention.
+    """The book deletes and rekeys by `group_id`, and a fact per id of theirs that rows mention.
 
     A fact says whether the book is `stored`, and until which seq stored rows keep it from deletion.
     """
@@ -217,7 +216,9 @@ def _settle_books(events: Iterator[tuple]) -> Iterator[tuple]:
             yield seq, kind, book_id, new_id, stored_id, outcome
 
 
-def _edits_that_can_block(edits: DataFrame, events: DataFrame, lines: DataFrame) -> DataFrame | None:
+def _edits_that_can_block(
+    edits: DataFrame, events: DataFrame, lines: DataFrame
+) -> DataFrame | None:
     """The edits, if any, whose ledger row could keep a book that order deletes would set free."""
     freed = events.where(F.col("held_until") < NEVER)
     doomed = lookup(lines, freed, "book_id", "left_semi").select("order_id").distinct()
@@ -235,7 +236,9 @@ def _with_stored_book(trade: DataFrame, accepted: DataFrame) -> DataFrame:
             "new_id AS book_id", "seq", "array(stored_book_id) AS book"
         ),
     ]
-    holders = with_running(stack(timeline), ["book_id"], ["seq"], {"holder": previous(F.col("book"))})
+    holders = with_running(
+        stack(timeline), ["book_id"], ["seq"], {"holder": previous(F.col("book"))}
+    )
     holders = holders.where("book IS NULL AND holder IS NOT NULL").select("seq", "holder")
     stored_id = F.expr("IF(holder IS NULL, IF(book_stored, book_id, NULL), holder[0])")
     joined = trade.join(holders, "seq", "left")
@@ -243,10 +246,12 @@ def _with_stored_book(trade: DataFrame, accepted: DataFrame) -> DataFrame:
 
 
 def _settle_trade(trade: DataFrame, accounts: Accounts) -> tuple[DataFrame, DataFrame]:
-    """Settle the customers, and refuse the sales whose customer or book is not there at the time."""
+    """Settle the customers, and refuse the sales whose customer or book is missing at the time."""
     creates, has_book = of_kind(CREATE_ORDER), F.col("stored_book_id").isNotNull()
     until = F.when(has_book, F.coalesce("until", F.lit(NEVER)))
-    found, customers = accounts.settle(trade.where(is_accepted() & creates).withColumn("until", until))
+    found, customers = accounts.settle(
+        trade.where(is_accepted() & creates).withColumn("until", until)
+    )
     outcome = (
         F.when(~is_accepted(), F.col("outcome"))
         .when(creates & F.coalesce(*WHO).isNull(), "unknown_customer")

@@ -13,7 +13,7 @@ from itertools import pairwise
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Session setting for the bytes up to which scanning a table is cheaper than working out what to skip.
+# Session setting for the bytes up to which a scan is cheaper than working out what to skip.
 UNPRUNED_BYTES_SETTING = "spark.retailflow.maxUnprunedBytes"
 _UNPRUNED_BYTES = 64 * 2**20
 _RANGE_BITS, _MAX_STRETCHES, _MAX_RANGES = 12, 10_000, 64
@@ -69,7 +69,9 @@ def near_keys(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
     if estimated_bytes(rows) <= limit:
         return rows
     stretches = keys.select(key).dropna().groupBy(F.shiftright(key, _RANGE_BITS))
-    found = sorted(row[1:] for row in stretches.agg(F.min(key), F.max(key)).take(_MAX_STRETCHES + 1))
+    found = sorted(
+        row[1:] for row in stretches.agg(F.min(key), F.max(key)).take(_MAX_STRETCHES + 1)
+    )
     if not found or len(found) > _MAX_STRETCHES:
         return rows if found else rows.limit(0)
     widest_gaps = sorted(range(1, len(found)), key=lambda at: found[at - 1][1] - found[at][0])

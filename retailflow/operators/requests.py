@@ -148,7 +148,7 @@ def screen_order_requests(flagged: DataFrame, linked: bool = False) -> DataFrame
 def follow_creations(screened: DataFrame, seen: DataFrame) -> DataFrame:
     """Refuse the screened requests whose order was not created, and add the order's `target_id`.
 
-    `seen` has the `seq` of the requests so far, whether each `created` an order, and its `order_id`.
+    `seen` has the `seq` of the requests so far, whether each `created` one, and its `order_id`.
     `creation_unseen` marks the requests that are refused only because theirs has not arrived.
     """
     creations = seen.selectExpr("seq AS followed", "created", "order_id AS created_id")

@@ -147,7 +147,8 @@ def _sample_cuts(rows: DataFrame) -> list[Row]:
     """Up to `_MAX_CUTS` ascending places, as group `hash` and `json`, that cut the large groups."""
     conf = rows.sparkSession.conf
     unsliced = int(conf.get(UNSLICED_ROWS_SETTING, str(_UNSLICED_ROWS)))
-    if estimated_bytes(rows) <= unsliced * _BYTES_PER_ROW or (row_count := rows.count()) <= unsliced:
+    is_tiny = estimated_bytes(rows) <= unsliced * _BYTES_PER_ROW
+    if is_tiny or (row_count := rows.count()) <= unsliced:
         return []
     partitions = int(conf.get("spark.sql.shuffle.partitions"))
     slices = min(_SLICES_PER_PARTITION * partitions, _MAX_CUTS // 2)

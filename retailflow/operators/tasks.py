@@ -22,7 +22,7 @@ _ROWS_AT_ONCE = 512
 def map_batches(
     rows: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterable[tuple]], returns: str
 ) -> DataFrame:
-    """Pass each partition's Arrow batches to a generator of tuples with the DDL schema `returns`."""
+    """Pass each partition's Arrow batches to a generator of tuples of the DDL schema `returns`."""
     spark_schema = DataType.fromDDL(returns)
     schema = to_arrow_schema(spark_schema)
 

@@ -96,7 +96,7 @@ def orphan_lines(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def check_foreign_keys(spark: SparkSession, source: Source, all_tables: bool = False) -> DataFrame:
-    """Every reference that names a missing row, among the trade tables or `all_tables` of a source."""
+    """Every reference that names a missing row, among the trade tables or `all_tables`."""
     held = read_shop_tables(spark, source)
     tables = {name: rows for name, rows in held.items() if all_tables or name in TRADE_TABLES}
     return broken_references(tables, tables)

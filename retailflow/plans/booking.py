@@ -7,6 +7,7 @@ their creation, `hand_out_ids` numbers lines and payments, and `desk_writes` sta
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,18 +33,21 @@ from retailflow.operators.running import with_new_ids
 from retailflow.operators.totals import line_sums, paid_per_order
 from retailflow.plans.bookkeeping import RequestBatch, as_received, journal_since, stock_writes
 from retailflow.schema import NEW_ORDER_STATUS, SALE
+from retailflow.session import together
 from retailflow.sources.scratch import materialize
 from retailflow.sources.store import Append, Merge, Replace, Store, Write
 from retailflow.sources.tables import read_table
 
+_NUMBERED_TABLES = ("sales_orders", "order_lines", "payments", "stock_movements")
+
 
 @dataclass(frozen=True)
 class DeskBatch(RequestBatch):
     """Order requests, of which those that overtake the creation of their order wait for it.
 
     They stay in `waiting_requests`, and every later batch or stream judges them again, until the
-    request that their `order_seq` names has arrived. `passed` has the `seq` of the arrivals that the
-    job leaves to others and that create no order; `left_waiting` is what waits for another job.
+    request that their `order_seq` names has arrived. `passed` has the `seq` of the arrivals that
+    the job leaves to others and that create no order; `left_waiting` waits for another job.
     """
 
     passed: DataFrame
@@ -97,29 +101,33 @@ def judge(
     New orders follow the highest id that the table has held, and `orders_after`, without gaps.
     `passed` has the `seq` of further requests that have arrived and create no order.
     """
-    screened = materialize(screened)
-    last_id = _last_id(store, "sales_orders", orders_after)
+    # The store remembers the ids for the steps that follow.
+    screened, last_ids = together(
+        store.spark, partial(materialize, screened), partial(store.last_ids, *_NUMBERED_TABLES)
+    )
+    last_id = _at_least(last_ids["sales_orders"], orders_after)
     creating = screened.where(is_accepted() & of_kind(CREATE_ORDER)).select("seq")
     created = with_new_ids(creating, ["seq"], {"order_id": (last_id, F.lit(True))})
     arrivals = [created, screened.select("seq"), *([] if passed is None else [passed])]
     if "handled_requests" in store.tables:
         made = F.when(is_accepted() & of_kind(CREATE_ORDER), F.col("order_id")).alias("order_id")
-        earlier = [store.read("handled_requests").select("seq", made), store.read("passed_requests")]
+        earlier = [
+            store.read("handled_requests").select("seq", made), store.read("passed_requests")
+        ]
         followed = screened.where("creating_seq < seq").selectExpr("creating_seq AS seq")
         arrivals.append(rows_naming(stack(earlier), followed, "seq"))
     seen = stack(arrivals).groupBy("seq").agg(F.max("order_id").alias("order_id"))
     return follow_creations(screened, seen.withColumn("created", F.isnotnull("order_id")))
 
 
-def _last_id(store: Store, table: str, at_least: int | None) -> int:
-    last_id = store.last_ids(table)[table]
-    return last_id if at_least is None else max(last_id, at_least)
+def _at_least(last_id: int, floor: int | None) -> int:
+    return last_id if floor is None else max(last_id, floor)
 
 
 def hand_out_ids(store: Store, judged: DataFrame, lines_after: int | None = None) -> DataFrame:
     """Give the accepted requests their `line_id` or `payment_id`, without gaps by `seq`."""
     last = store.last_ids("order_lines", "payments")
-    last["order_lines"] = _last_id(store, "order_lines", lines_after)
+    last["order_lines"] = _at_least(last["order_lines"], lines_after)
     ids = {
         "line_id": (last["order_lines"], is_accepted() & of_kind(*SELLING_KINDS)),
         "payment_id": (last["payments"], is_accepted() & of_kind(*PAYING_KINDS)),

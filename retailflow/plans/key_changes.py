@@ -186,7 +186,9 @@ def rekey_writes(store: Store, new_ids: Mapping[str, DataFrame]) -> list[Write]:
         rows = rows.withColumn("moved", F.lit(False))
         for parent in parents:
             key = SHOP_TABLES[parent].id_column
-            moved = {key: F.coalesce("new_id", key), "moved": F.col("moved") | F.isnotnull("new_id")}
+            moved = {
+                key: F.coalesce("new_id", key), "moved": F.col("moved") | F.isnotnull("new_id")
+            }
             rows = lookup(rows, new_ids[parent], key).withColumns(moved).drop("new_id")
         if table.key_size > 1:
             # Pairs may be stored twice or come to coincide, which a merge by key cannot express.

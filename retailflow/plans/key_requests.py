@@ -86,7 +86,7 @@ def delete_parent_rows(
         first = materialize(free.groupBy(_ROW).agg(F.min("seq").alias("end")))
         ends |= {name: _of_table(first, name) for name in names}
 
-    # Going back in time, children appear at their delete, so a running sum counts those still there.
+    # Going back in time, children appear at their delete, so a running sum counts those left.
     children = _named_by(asking, _children(store, PARENT_TABLES, list(_COUNTS), ends))
     leaving = children.groupBy(*_ROW, "gone", "rule").count()
     timeline = stack([leaving, asking]).withColumns(
@@ -96,7 +96,9 @@ def delete_parent_rows(
         name: running_sum(F.when(F.col("rule") == rule, F.col("count")))
         for rule, name in _COUNTS.items()
     }
-    counted = with_running(materialize(timeline), _ROW, ["backwards", "is_request", "rule"], present)
+    counted = with_running(
+        materialize(timeline), _ROW, ["backwards", "is_request", "rule"], present
+    )
     all_ends = stack(_mentions(rows, name, "end") for name, rows in ends.items())
     counted = lookup(counted.where("is_request"), all_ends, _ROW).drop(*_ROW, "kind", "new_id")
     outcome = (
@@ -128,12 +130,16 @@ def rekey_parent_rows(
     store, requests = _open(spark, folder, store_folder, REKEY_ROW)
     complete = requests.dropna(subset=["row_id", "new_id"])
     named = complete.selectExpr("table_name", "explode(array(row_id, new_id)) AS row_id").distinct()
-    links = complete.select(F.xxhash64(*_ROW), F.xxhash64("table_name", "new_id")).toDF("old", "new")
+    links = complete.select(
+        F.xxhash64(*_ROW), F.xxhash64("table_name", "new_id")
+    ).toDF("old", "new")
     named = with_group_id(named.withColumn("node", F.xxhash64(*_ROW)), "node", links)
     named = materialize(named.drop("node"))
 
     facts = lookup(_all_mentions(store), named, _ROW, "inner").groupBy("group_id", *_ROW)
-    facts = facts.agg(F.bool_or(F.isnull("child")).alias("stored"), F.count("child").alias("children"))
+    facts = facts.agg(
+        F.bool_or(F.isnull("child")).alias("stored"), F.count("child").alias("children")
+    )
     events = stack([facts, lookup(complete, named, _ROW, "inner")])
     events = events.select("group_id", "seq", *_ROW, "new_id", "stored", "children")
     settled = materialize(settle_in_order(events, _rekey_in_order, _REKEYED))
@@ -143,7 +149,9 @@ def rekey_parent_rows(
     incomplete = incomplete.withColumn("outcome", F.lit(MISSING_VALUE))
     judged = stack([settled.where("seq IS NOT NULL"), incomplete])
     writes = rekey_writes(store, {name: _of_table(moves, name) for name in PARENT_TABLES})
-    _publish_checked(store, [*writes, Append(_JOURNAL, judged.withColumn("kind", F.lit(REKEY_ROW)))])
+    _publish_checked(
+        store, [*writes, Append(_JOURNAL, judged.withColumn("kind", F.lit(REKEY_ROW)))]
+    )
     return judged
 
 
@@ -173,14 +181,16 @@ def _rekey_in_order(events: Iterator[tuple]) -> Iterator[tuple]:
 def _open(
     spark: SparkSession, folder: str, store_folder: str | None, kind: str
 ) -> tuple[Store, DataFrame]:
-    """The store, and its unhandled requests as `seq`, `kind`, `table_name`, `row_id` and `new_id`."""
+    """The store, and its unhandled requests with their `table_name`, `row_id` and `new_id`."""
     store = Store.open(spark, store_folder, seed=folder)
     if not store.version:
         given = read_shop_tables(spark, folder).items()
         store = store.stage(Replace(name, rows) for name, rows in given if name not in store.tables)
 
     def argument(prefix: str) -> Column:
-        cases = (f"WHEN '{name}' THEN {prefix}{SHOP_TABLES[name].id_column}" for name in PARENT_TABLES)
+        cases = (
+            f"WHEN '{name}' THEN {prefix}{SHOP_TABLES[name].id_column}" for name in PARENT_TABLES
+        )
         return F.expr(f"CASE table_name {' '.join(cases)} END")
 
     feed = (
@@ -208,7 +218,9 @@ def _named_by(requests: DataFrame, mentions: DataFrame) -> DataFrame:
 
 def _all_mentions(store: Store) -> DataFrame:
     """Every parent row, and every non-null reference with the name of its `child` table."""
-    mentions = [_mentions(store.read(name), name, "string(NULL) AS child") for name in PARENT_TABLES]
+    mentions = [
+        _mentions(store.read(name), name, "string(NULL) AS child") for name in PARENT_TABLES
+    ]
     mentions += [
         _mentions(store.read(child.name), name, f"'{child.name}' AS child")
         for name in PARENT_TABLES

@@ -117,7 +117,7 @@ def apply_changes(
 
 
 def _with_reason(store: Store, changes: DataFrame) -> DataFrame:
-    """Add the `reason` for which a change is refused, if any, and the flag `sound` if there is none."""
+    """Add the `reason` for which a change is refused, and the flag `sound` if there is none."""
     reason = F.when(~is_sound(), "unsound")
     if "issued_lines" in store.tables:
         line = F.struct("header_id", "book_id")

@@ -126,7 +126,9 @@ def order_to_cash(spark: SparkSession, source: Source) -> DataFrame:
     An order is settled on the first of its payment days from which its balance stays at zero or
     below, so a later refund opens it again. Dates and spans that do not apply are null.
     """
-    orders, shipments, payments = read_tables(spark, source, "sales_orders", "shipments", "payments")
+    orders, shipments, payments = read_tables(
+        spark, source, "sales_orders", "shipments", "payments"
+    )
     has_left = listed_spelling(F.col("status"), SHIPMENT_STATUSES) != NEW_SHIPMENT_STATUS
     shipping = shipments.groupBy("order_id").agg(
         F.count("*").alias("shipment_count"),
@@ -140,9 +142,13 @@ def order_to_cash(spark: SparkSession, source: Source) -> DataFrame:
     day, so_far = F.col("payment_date"), whole_order.orderBy("payment_date")
     days = days.withColumn("is_open", F.col("total") > F.sum("amount").over(so_far))
     days = days.withColumn("last_open", F.max(F.when(F.col("is_open"), day)).over(whole_order))
-    accounts = days.groupBy("order_id", "order_date", "total", "shipment_count", "shipped_date").agg(
+    accounts = days.groupBy(
+        "order_id", "order_date", "total", "shipment_count", "shipped_date"
+    ).agg(
         F.sum(F.when(day <= F.col("shipped_date"), F.col("amount"))).alias("prepaid"),
-        F.min(F.when(F.isnull("last_open") | (day > F.col("last_open")), day)).alias("settled_date"),
+        F.min(
+            F.when(F.isnull("last_open") | (day > F.col("last_open")), day)
+        ).alias("settled_date"),
     )
     due = F.when(F.isnotnull("shipped_date"), money(F.col("total") - or_zero("prepaid")))
     return accounts.select(

@@ -3,9 +3,9 @@
 Folders work as in `retailflow.plans.order_desk`. Each kind behaves as in its own job, but sees the
 effects of all earlier requests. Three rules arise only from mixing them:
 
-* `order_id` and `customer_id` name rows that were stored before the run. In their place, any request
-  may give the `order_seq` of the request that created its order, or the `customer_seq` of the form
-  that inserted or matched its customer. A book is named by the id it has at the time.
+* `order_id` and `customer_id` name rows that were stored before the run. In their place, any
+  request may give the `order_seq` of the request that created its order, or the `customer_seq` of
+  the form that inserted or matched its customer. A book is named by the id it has at the time.
 * A book that the ledger refers to cannot be deleted, even once its lines are gone.
 * An id that orphan lines carry counts as in use, so that no rekeyed book takes them over.
 """
@@ -71,7 +71,7 @@ def replay_all_requests(
 def replay_linked_requests(
     spark: SparkSession, folder: str, store_folder: str | None = None, with_shipments: bool = False
 ) -> DataFrame:
-    """As `replay_all_requests`, with the `linked_requests` that work on rows made earlier in the log.
+    """As `replay_all_requests`, together with the `linked_requests` on rows made in the log.
 
     Where both feeds have a `seq`, `shop_requests` counts. Key requests are left to their own jobs.
     """
@@ -126,7 +126,7 @@ def _judge_forms(store: Store, requests: DataFrame, verdicts: Verdicts) -> DataF
 
 
 def _with_customer_id(rows: DataFrame, forms: DataFrame) -> DataFrame:
-    """Set `customer_id` to the `stored_id`, or to the id that the form `inserting_seq` was given."""
+    """Set `customer_id` to the `stored_id`, or to the id made by the form `inserting_seq`."""
     inserted = forms.where("inserts").selectExpr("seq AS form", "saved_id")
     joined = lookup(rows.withColumn("form", F.coalesce("inserting_seq", "seq")), inserted, "form")
     return joined.withColumn("customer_id", F.coalesce("stored_id", "saved_id"))
@@ -182,7 +182,9 @@ def _stage_deletes_and_rekeys(store: Store, history: DataFrame, verdicts: Verdic
     }
     store = store.stage(edit_writes(store, history))
     store = store.stage(delete_writes(store, deleted))
-    return store.stage(rekey_writes(store, {"books": fates.where(of_kind(REKEY_BOOK)).drop("kind")}))
+    return store.stage(
+        rekey_writes(store, {"books": fates.where(of_kind(REKEY_BOOK)).drop("kind")})
+    )
 
 
 def _results(

@@ -28,7 +28,7 @@ def run_trading_period(
     store_folder: str | None = None,
     built_at: datetime | None = None,
 ) -> DataFrame:
-    """Build a store from `folder`, run the order desk and then the line changes on it, and check it.
+    """Build a store, run the order desk and then the line changes on it, and check the outcome.
 
     The feeds lie in `feed_folder`, or else in `folder`. A store that exists is not built again and
     the feeds are journaled, so a rerun resumes wherever a run stopped. Returns the final total and

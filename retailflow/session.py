@@ -36,6 +36,11 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     return builder.config(map={**SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def together(spark: SparkSession, *actions: Callable[[], object]) -> list:
+    """The results of different independent actions, run as by `side_by_side`."""
+    return side_by_side(spark, lambda action: action(), actions)
+
+
 def side_by_side(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:

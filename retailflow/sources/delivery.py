@@ -37,7 +37,9 @@ def read_delivery(spark: SparkSession, folder: str, bindings: Bindings | None =
     return read_csv_folder(spark, folder, bindings)
 
 
-def read_csv_folder(spark: SparkSession, folder: str, bindings: Bindings | None = None) -> DataFrame:
+def read_csv_folder(
+    spark: SparkSession, folder: str, bindings: Bindings | None = None
+) -> DataFrame:
     """The lines of the UTF-8 files under a folder, in the columns of `import_lines`.
 
     Lines of files that feed no target have a null `table_name`. Large files are read in parallel

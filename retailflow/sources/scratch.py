@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from uuid import uuid4
@@ -37,10 +37,13 @@ def _application_folder(spark: SparkSession) -> OwnFolder:
     return _application_folders[application]
 
 
+def _current_folder(spark: SparkSession) -> OwnFolder:
+    return _scope_folder.get() or _application_folder(spark)
+
+
 def scratch_path(spark: SparkSession, label: str) -> str:
     """An unused path that lasts until the enclosing `scratch_scope` or the application ends."""
-    folder = _scope_folder.get() or _application_folder(spark)
-    return f"{folder.path}/{label}-{uuid4().hex}"
+    return f"{_current_folder(spark).path}/{label}-{uuid4().hex}"
 
 
 @contextmanager
@@ -61,10 +64,27 @@ def materialize(rows: DataFrame) -> DataFrame:
     A Parquet table is used rather than `checkpoint()` because later steps can then prune its
     columns, and because Spark learns its true size when it decides what to broadcast.
     """
-    spark = rows.sparkSession
-    path = scratch_path(spark, "step")
+    return _written(rows, scratch_path(rows.sparkSession, "step"))
+
+
+def repeat_until(
+    rows: DataFrame, step: Callable[[DataFrame], DataFrame], is_final: Callable[[DataFrame], bool]
+) -> DataFrame:
+    """Apply the step until the rows are final. Each pass is written, and only the last kept."""
+    spark, earlier = rows.sparkSession, None
+    while True:
+        folder = OwnFolder(spark, _current_folder(spark).path, "pass")
+        rows = _written(rows, f"{folder.path}/rows")
+        if earlier:
+            earlier.remove()
+        if is_final(rows):
+            return rows
+        rows, earlier = step(rows), folder
+
+
+def _written(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def materialize_all(*frames: DataFrame) -> list[DataFrame]:

@@ -139,7 +139,7 @@ class Store:
         return {name: highest(self.tables.get(name, [])) for name in names}
 
     def emptied(self) -> Store:
-        """The store without tables, for a job that starts it over. The mark `build` names the start."""
+        """The store without tables, for a job that starts it over, marked as a new `build`."""
         return replace(self, tables={}, marks={"build": self.version + 1})
 
     def unseeded(self, name: str) -> Store:
@@ -169,7 +169,7 @@ class Store:
         return published
 
     def compact(self) -> Store:
-        """Make each table one sorted folder of the store's own, free of the seed. No row changes."""
+        """Make each table one sorted folder, free of the seed. No row changes."""
 
         def in_order(name: str) -> DataFrame:
             order = TABLES[name].sort_order

@@ -135,7 +135,13 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
         "shop_requests": dice.with_copies([_request(dice, seq) for seq in range(-5, 600)]),
         "import_lines": _delivery(dice),
         "partners": [
-            row("partners", key, dice.choice(["supplier", "author"] * 3 + ["Author"]), f"P{key}", "A")
+            row(
+                "partners",
+                key,
+                dice.choice(["supplier", "author"] * 3 + ["Author"]),
+                f"P{key}",
+                "A",
+            )
             for key in dice.stored_ids(14)
         ],
         "book_authors": [
@@ -161,7 +167,9 @@ def _linked_request(dice: _Dice, seq: int) -> dict:
 def _key_request(dice: _Dice, seq: int) -> dict:
     highest = {"sales_orders": 64, "books": 48, "customers": 44}
     ids = {
-        prefix + SHOP_TABLES[name].id_column: dice.sometimes(dice.randint(-1, highest.get(name, 16)))
+        prefix + SHOP_TABLES[name].id_column: dice.sometimes(
+            dice.randint(-1, highest.get(name, 16))
+        )
         for name in PARENT_TABLES
         for prefix in ("", "new_")
     }

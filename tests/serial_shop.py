@@ -91,7 +91,9 @@ class SerialShop:
         return self.tables[name][self.links[name][link]]
 
     def order_of(self, request: dict) -> dict:
-        return self.named(request, "sales_orders", "unknown_order", request["kind"] != "pay_remainder")
+        return self.named(
+            request, "sales_orders", "unknown_order", request["kind"] != "pay_remainder"
+        )
 
     def after_line_change(self, request: dict, line: dict, kind: str | None, units: int) -> dict:
         if order := self.tables["sales_orders"].get(line["order_id"]):

@@ -73,7 +73,9 @@ def test_two_huge_baskets_count_without_being_paired_up(spark):
 
 
 def test_three_huge_orders_of_the_same_books_make_one_group_without_pairs(spark):
-    lines = spark.range(60_000).selectExpr("id % 3 AS order_id", "id div 3 AS book_id", "1 AS quantity")
+    lines = spark.range(60_000).selectExpr(
+        "id % 3 AS order_id", "id div 3 AS book_id", "1 AS quantity"
+    )
     assert baskets.with_twins(lines).select("twin").distinct().count() == 1
     tables = {"order_lines": lines, "books": spark.range(20_001).toDF("book_id")}
     groups = book_affinity_groups(spark, tables).drop("book_id").distinct()

@@ -36,7 +36,9 @@ CASES = [f"{kind} {shop}" for kind in JOBS for shop in ("sample", "awkward", "em
 class OneByOne:
     def __init__(self, folder: str, kind: str):
         self.tables, self.originals = read_shop(folder), {}
-        for name, columns in [("suppliers", ("name", "contact")), ("authors", ("first_name", "name"))]:
+        for name, columns in [
+            ("suppliers", ("name", "contact")), ("authors", ("first_name", "name"))
+        ]:
             self.tables[name] = [
                 row(name, partner["partner_id"], *map(partner.get, columns))
                 for partner in self.tables["partners"]

@@ -54,7 +54,7 @@ CHAIN = [
     ("accepted", request(17, "add_customer", person=PERSON)),
     ("unknown_customer", request(18, "create_order", customer_id=2, book_id=11, **SALE)),
     ("accepted", request(19, "delete_book", book_id=11)),
-    # The returned customer orders, edits and pays the new order, leaves once it is gone, and is back.
+    # The new customer orders, edits and pays the order, leaves once it is gone, and comes back.
     ("accepted", request(20, "create_order", customer_seq=17, book_id=4, **SALE)),
     ("accepted", request(21, "update_line", order_seq=20, quantity=3, unit_price=Decimal(7))),
     ("accepted", request(22, "pay_remainder", order_seq=20, amount=Decimal(1), method="tarjeta")),
@@ -100,8 +100,10 @@ def serial_run(folder: str, with_linked: bool = True) -> SerialShop:
 
 @pytest.fixture(scope="module")
 def replayed(request, spark, shops, tmp_path_factory):
-    """Per shop: the results of two runs, the store, and the first run's passes over the catalogue."""
-    stores, judge, passes = tmp_path_factory.mktemp("stores"), interleaving._judge_catalogue, Counter()
+    """Per shop: the results of two runs, the store, and the first run's catalogue passes."""
+    stores, judge, passes = tmp_path_factory.mktemp(
+        "stores"
+    ), interleaving._judge_catalogue, Counter()
 
     def counted(events):
         passes[events.sparkSession] += 1

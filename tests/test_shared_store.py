@@ -105,7 +105,9 @@ def test_a_trading_period_resumes_and_checks_itself(spark, shop, store_folder, m
     assert started <= min(built) <= datetime.now(timezone.utc)
 
     store = Store.open(spark, store_folder)
-    store.publish([Merge("books", store.read("books").selectExpr("* EXCEPT (stock)", "0 AS stock"))])
+    store.publish(
+        [Merge("books", store.read("books").selectExpr("* EXCEPT (stock)", "0 AS stock"))]
+    )
     with pytest.raises(InconsistentStoreError, match="books"):
         trading.run_trading_period(spark, shop, store_folder=store_folder)
 
@@ -145,7 +147,9 @@ def test_a_payment_that_precedes_its_order_by_a_run_is_booked(spark, make_shop,
         folder = make_shop(customers=[customer(1)], books=[book(1)], shop_requests=requests)
         return rows_of(order_desk.process_order_requests(spark, folder, store_folder))
 
-    assert run(request(5, "register_payment", order_seq=1, **PAYING), request(2, "delete_book")) == []
+    assert run(
+        request(5, "register_payment", order_seq=1, **PAYING), request(2, "delete_book")
+    ) == []
     (account,) = run(CREATION, request(6, "register_payment", order_seq=2, **PAYING))
     assert account["paid"] == 4
     stored = stored_rows(spark, store_folder, "waiting_requests", "rejected_requests")

@@ -111,7 +111,9 @@ SHOP = {
         authors=["1,Ana,Luz", "001,Eva,Sol", "x,Eva"],
         books=["1,Uno,1999,5,1,4"],
         book_authors=["1,1", "2,1"],
-        customers=["1,A,B,ána@shop.example", "2,A,B,ANA@shop.example ", "3,A,B,READER1@shop.example"],
+        customers=[
+            "1,A,B,ána@shop.example", "2,A,B,ANA@shop.example ", "3,A,B,READER1@shop.example"
+        ],
         sales_orders=["1,1,2025-01-01,ENVIADO,9", "2,2,2025-01-01"],
         order_lines=["1,1,1,2,1.005", "2,5,1,1,1"],
         shipments=["1,1,Calle,2025-01-04", "2,1,Calle"],
@@ -274,13 +276,17 @@ def shop(tmp_path_factory) -> str:
 
 @pytest.fixture(scope="module")
 def worked(request, spark, shop):
-    with started_together(request, lambda name: rows_of(JOBS[name](spark.newSession(), shop))) as run:
+    with started_together(
+        request, lambda name: rows_of(JOBS[name](spark.newSession(), shop))
+    ) as run:
         yield run
 
 
 @pytest.mark.parametrize("name", EXPECTED)
 def test_the_job_gives_the_rows_worked_out_by_hand(worked, name):
-    assert Counter(tuple(found.values()) for found in worked[name].result()) == Counter(EXPECTED[name])
+    assert Counter(
+        tuple(found.values()) for found in worked[name].result()
+    ) == Counter(EXPECTED[name])
 
 
 def test_a_line_can_be_read_as_of_any_change(spark, shop):
