@@ -7,7 +7,7 @@ from itertools import islice
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DataType
 
@@ -17,12 +17,24 @@ import retailflow
 cloudpickle.register_pickle_by_value(retailflow)
 
 _ROWS_AT_ONCE = 512
+_BATCH_BYTES_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 8 * 2**20
+
+
+def keep_batches_small(spark: SparkSession) -> None:
+    """Lower the size of Arrow batches for the session, unless its owner has chosen one.
+
+    Both the JVM, off its heap, and the Python worker hold several times a batch, so Spark's default
+    makes executors that read long texts outgrow their memory overhead.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
 
 
 def map_batches(
     rows: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterable[tuple]], returns: str
 ) -> DataFrame:
     """Pass each partition's Arrow batches to a generator of tuples of the DDL schema `returns`."""
+    keep_batches_small(rows.sparkSession)
     spark_schema = DataType.fromDDL(returns)
     schema = to_arrow_schema(spark_schema)
 
