@@ -55,7 +55,7 @@ def assert_feed_is_applied(spark, folder: str, store_folder: str) -> None:
     by_seq = {change["seq"]: change for change in before["line_changes"]}
     unsound = [by_seq[c["seq"]] for c in defined_rows(folder, "distinct_changes") if not c["sound"]]
     assert unsound
-    assert_same_rows(stored["rejected_changes"], unsound)
+    assert_same_rows(stored["rejected_changes"], [c | {"reason": "unsound"} for c in unsound])
 
 
 def test_both_sides_and_a_rerun_apply_every_change_once(spark, awkward_shop, store_folder):
