@@ -32,7 +32,7 @@ def bucket_members(items: DataFrame) -> DataFrame:
 
 
 def likeliest_partners(members: DataFrame, min_meetings: int) -> DataFrame:
-    """`id` and `partner`: the pivot that an item meets most often, if in at least so many buckets."""
+    """`id` and `partner`: the pivot that an item meets most often, if at least so often."""
     meetings = members.where("id != pivot").groupBy("id", "pivot").count()
     best = F.min(F.struct((-F.col("count")).alias("rank"), "pivot"))
     frequent = meetings.where(F.col("count") >= min_meetings)
@@ -67,7 +67,7 @@ def map_tiles(
     function: Callable[[tuple, list[tuple]], Iterable[tuple]],
     returns: str,
 ) -> DataFrame:
-    """Call the function with each tile and its rows: `in_second`, `id`, `class` and item columns."""
+    """Call the function with each tile and its rows: `in_second`, `id`, `class`, item columns."""
 
     def visit(rows):
         for tile, seated in groupby(rows, itemgetter(0, 1, 2)):
@@ -80,7 +80,9 @@ def map_tiles(
 def _layouts(classed: DataFrame, block_size: int) -> DataFrame:
     """Per bucket with several classes: into how many blocks its main class and its rest are cut."""
     sizes = classed.groupBy("bucket", "class").count().groupBy("bucket")
-    sizes = sizes.agg(F.sum("count").alias("total"), F.max(F.struct("count", "class")).alias("main"))
+    sizes = sizes.agg(
+        F.sum("count").alias("total"), F.max(F.struct("count", "class")).alias("main")
+    )
     total, main = F.col("total"), F.col("main.count")
     is_split = total > block_size
     return sizes.where(total > main).select(

@@ -83,7 +83,9 @@ def link_embeddings(
 
     named = embeddings.where("vec_id IS NOT NULL AND embedding IS NOT NULL")
     once = named.groupBy("vec_id").agg(F.max("embedding"))
-    vectors = materialize(map_rows(once, space.hashed, "id long, vector binary, buckets array<long>"))
+    vectors = materialize(
+        map_rows(once, space.hashed, "id long, vector binary, buckets array<long>")
+    )
     members = bucket_members(vectors)
     vectors = vectors.drop("buckets")
     cliques = materialize(_cliques(vectors, members, space))
@@ -93,7 +95,9 @@ def link_embeddings(
     fellows = cliques.groupBy("class").agg((F.count("*") - 1).alias("links")).where("links > 0")
     within = lookup(cliques, fellows, "class", "inner").select("id", "links")
     counts = within.union(across.select("id", "links")).groupBy(F.col("id").alias("vec_id"))
-    counted = lookup(embeddings.select("vec_id"), counts.agg(F.sum("links").alias("links")), "vec_id")
+    counted = lookup(
+        embeddings.select("vec_id"), counts.agg(F.sum("links").alias("links")), "vec_id"
+    )
     links = cliques.select("id", "class").union(across.select("id", "anchor"))
     return with_group_id(counted, "vec_id", links).select(
         "vec_id",
@@ -124,7 +128,8 @@ class _Space:
         for vec_id, values in rows:
             vector = np.array(values, self.stored_as)
             if np.isfinite(vector).all() and vector.any():
-                yield vec_id, vector.tobytes(), self.planes.keys(self._matrix([vector.tobytes()])[0])
+                packed = vector.tobytes()
+                yield vec_id, packed, self.planes.keys(self._matrix([packed])[0])
 
     def near_centres(self, rows: Iterator[tuple]) -> Iterator[tuple]:
         half_angle_cosine = math.sqrt((1 + self.threshold) / 2) + _ROUNDING
@@ -158,7 +163,7 @@ class _Space:
             yield ids[index], int(links[index]), ids[anchors[index]]
 
     def _matrix(self, packed) -> np.ndarray:
-        """The vectors as doubles, scaled by powers of two so that no square overflows or vanishes."""
+        """The vectors as doubles, scaled by powers of two so that their squares stay in range."""
         matrix = np.frombuffer(b"".join(packed), self.stored_as).reshape(len(packed), -1)
         _, exponents = np.frexp(np.abs(matrix).max(axis=1, keepdims=True))
         return np.ldexp(matrix.astype(np.float64), -exponents)

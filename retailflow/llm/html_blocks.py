@@ -9,7 +9,7 @@ from typing import NamedTuple
 
 BLOCKS = "array<struct<text: string, words: int, link_density: double, zone: int, tag: string>>"
 
-# What the markup around a block says about it. The page's highest zone is its best guess of content.
+# What the markup around a block says about it. A page's highest zone is its declared content.
 FURNITURE, FORM, UNMARKED, CONTENT, ARTICLE = -2, -1, 0, 1, 2
 
 # HTML elements by how they are rendered.
@@ -28,14 +28,15 @@ _SELF_ENDING = frozenset("a dd dt li td th tr".split())
 # Elements, ARIA roles, and words in class names and ids, by what they usually hold.
 _FURNITURE_TAGS = frozenset("aside dialog footer header menu nav".split())
 _FURNITURE_ROLES = frozenset(
-    "alert alertdialog banner complementary contentinfo dialog menu menubar navigation search".split()
+    "alert alertdialog banner complementary contentinfo dialog menu menubar navigation "
+    "search".split()
 )
 _FURNITURE_NAMES = frozenset(
     "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent "
-    "cookie cookies copyright disclaimer discussion foot footer gdpr header masthead menu modal nav "
-    "navbar navigation newsletter notice pager pagination popup promo recommended related replies "
-    "reply share sharing side sidebar signup social sponsor sponsored subscribe toolbar topbar "
-    "widget".split()
+    "cookie cookies copyright disclaimer discussion foot footer gdpr header masthead menu modal "
+    "nav navbar navigation newsletter notice pager pagination popup promo recommended related "
+    "replies reply share sharing side sidebar signup social sponsor sponsored subscribe toolbar "
+    "topbar widget".split()
 )
 _CONTENT_NAMES = frozenset("article articlebody content entry main post story".split())
 # A class such as `has-sidebar` or `tag-cookies` does not say what its element is.

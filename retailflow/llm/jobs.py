@@ -43,7 +43,7 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, folder: str, threshold: float = 0.3) -> DataFrame:
     """Per document: how likely it is toxic, the decision, and its toxic passages.
 
-    The labels of a fixed quarter of the documents are `held_out`, so accuracy can be measured there.
+    The labels of a fixed quarter of the documents are `held_out`, to measure accuracy on.
     """
     docs = read_corpus_table(spark, folder, "documents")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2

@@ -5,9 +5,9 @@
 The text likelihood is naive Bayes over hashed character trigrams. The other two factors are
 estimated from the corpus itself: every text votes with its text-only posterior, and the votes are
 summed by declared language and by host. A host's prior is smoothed towards that of its domain, that
-towards its address suffix, and that towards the whole corpus. Each level leaves out the votes of the
-level below, so no text confirms itself. Long texts thus speak for themselves, and short ones lean
-on their markup and their neighbours.
+towards its address suffix, and that towards the whole corpus. Each level leaves out the votes of
+the level below, so no text confirms itself. Long texts thus speak for themselves, and short ones
+lean on their markup and their neighbours.
 """
 
 from __future__ import annotations
@@ -86,7 +86,8 @@ def train_text_model(labelled: DataFrame, max_languages: int = 200) -> TextModel
     The model has a fixed size per language; more than `max_languages` is a ValueError.
     """
     examples = labelled.select("lang", "text").dropna().where(F.col("lang") != UNDETERMINED)
-    languages = sorted(row.lang for row in examples.select("lang").distinct().take(max_languages + 1))
+    labels = examples.select("lang").distinct().take(max_languages + 1)
+    languages = sorted(row.lang for row in labels)
     if len(languages) > max_languages:
         raise ValueError(f"The labels name more than {max_languages} languages")
     is_letter = np.array([unicodedata.category(chr(at))[0] in "LM" for at in range(_LETTERS_END)])
@@ -229,7 +230,8 @@ def _host_priors(voted: DataFrame, languages: Sequence[str]) -> DataFrame:
     for language, certain in zip(languages, np.eye(size)):
         leaning = F.lit((_SUFFIX_TRUST * certain + (1 - _SUFFIX_TRUST) * corpus).tolist())
         if language in _SUFFIXES:
-            expected = F.when(F.col("suffix").isin(*_SUFFIXES[language]), leaning).otherwise(expected)
+            prevails = F.col("suffix").isin(*_SUFFIXES[language])
+            expected = F.when(prevails, leaning).otherwise(expected)
 
     domains = lookup(domains, suffixes, "suffix").select(
         "domain", "domain_votes", _smoothed("suffix_votes", "domain_votes", expected).alias("above")

@@ -78,7 +78,8 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
         raise ValueError(f"{counts[None]} pieces have no length between 1 and {capacity}")
     plan = pieces.sparkSession.createDataFrame(list(best_fit_plan(counts, capacity)), _PLAN)
     ranked = with_rank(keyed, "length", "identity", "rank")
-    placed = ranked.join(F.broadcast(plan), "length").where("rank >= first_rank AND rank < end_rank")
+    in_range = "rank >= first_rank AND rank < end_rank"
+    placed = ranked.join(F.broadcast(plan), "length").where(in_range)
     places = {
         "sequence_id": F.expr("first_sequence + (rank - first_rank) DIV each"),
         "offset": F.expr("filled + (rank - first_rank) % each * length"),

@@ -6,11 +6,13 @@ from collections.abc import Callable
 
 import pyarrow as pa
 import regex
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
+from retailflow.operators.tasks import keep_batches_small
+
 WORD = regex.compile(r"[\p{L}\p{M}\p{N}]+")
 
 
@@ -26,6 +28,7 @@ def words_column(text: str | Column) -> Column:
 
 def per_text(function: Callable[[str], object], text: str | Column, returns: str) -> Column:
     """The function of every text, as the DDL type `returns`. A null text is passed as empty."""
+    keep_batches_small(SparkSession.active())
     spark_type = DataType.fromDDL(returns)
     arrow_type = to_arrow_type(spark_type)
 

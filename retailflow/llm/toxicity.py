@@ -80,7 +80,8 @@ class ToxicityModel:
             for (start, end, log_odds), e_value in significant
         ]
         evidence = surprise(normalized)
-        return float(_logistic(self.intercept + self.slope * math.log1p(evidence))), evidence, passages
+        score = _logistic(self.intercept + self.slope * math.log1p(evidence))
+        return float(score), evidence, passages
 
 
 def train_toxicity_model(
@@ -208,7 +209,7 @@ def _logistic(value):
 
 
 def _logistic_curve(points: Sequence[tuple]) -> tuple[float, float]:
-    """Intercept and slope by Newton's method, kept finite by one prior point and a small penalty."""
+    """Intercept and slope by Newton's method, kept finite by a prior point and a penalty."""
     toxic, weight, evidence = np.array([(_PRIOR_TOXIC_SHARE, 1.0, 0.0), *sorted(points)]).T
     design = np.column_stack([np.ones_like(evidence), evidence])
     penalty, curve = np.diag([0.0, 0.05]), np.zeros(2)

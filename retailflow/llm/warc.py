@@ -27,7 +27,9 @@ from retailflow.sources import files
 from retailflow.sources.scratch import materialize
 
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-_HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+_HTTP_HEAD = (
+    b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+)
 _NOT_IN_A_URI = re.compile(r"[\x00-\x20\x7f]")
 _PAGE_ID = re.compile(r"-?[0-9]{1,19}")
 _RECORDS = (
@@ -122,7 +124,12 @@ def _record_id(page_id: int | None, digest: str, date: str) -> str:
 
 
 def _encode_page(
-    date: str, page_id: int | None, url: str | None, payload: bytes, digest: str, original: int | None
+    date: str,
+    page_id: int | None,
+    url: str | None,
+    payload: bytes,
+    digest: str,
+    original: int | None,
 ) -> bytes:
     is_revisit = original is not None
     headers = {

@@ -18,7 +18,7 @@ _STORED_BLOCK_BYTES = 65_535
 
 
 class Record(NamedTuple):
-    """A decoded member: headers by lower-case name, the content block, and where the member ends."""
+    """A decoded member: headers by lower-case name, the content block, and where it ends."""
 
     headers: dict[str, str]
     block: bytes

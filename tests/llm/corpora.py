@@ -9,7 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Names that the operators use for their own working and result columns.
-CLASHING = ("id", "key", "row", "size", "words", "class", "rank", "score", "spans", "count", "_cell")
+CLASHING = (
+    "id", "key", "row", "size", "words", "class", "rank", "score", "spans", "count", "_cell"
+)
 
 
 def documents(spark: SparkSession, rows: Iterable[tuple], id_column: str = "doc_id") -> DataFrame:
@@ -18,7 +20,9 @@ def documents(spark: SparkSession, rows: Iterable[tuple], id_column: str = "doc_
     return frame.withColumns(dict.fromkeys(CLASHING, F.lit("extra")))
 
 
-def random_words(dice: random.Random, count: int, syllables: str = "ba de ki lo mu na ri so tu") -> list[str]:
+def random_words(
+    dice: random.Random, count: int, syllables: str = "ba de ki lo mu na ri so tu"
+) -> list[str]:
     return ["".join(dice.choices(syllables.split(), k=dice.randint(2, 4))) for _ in range(count)]
 
 
@@ -36,7 +40,9 @@ def edit_distance(one: Sequence, other: Sequence) -> int:
     for row, item in enumerate(one, 1):
         current = [row]
         for column, rival in enumerate(other):
-            current.append(min(above[column] + (item != rival), above[column + 1] + 1, current[-1] + 1))
+            current.append(
+                min(above[column] + (item != rival), above[column + 1] + 1, current[-1] + 1)
+            )
         above = current
     return above[-1]
 

@@ -7,7 +7,11 @@ from collections import Counter
 
 import pytest
 
-from retailflow.llm.decontamination import drop_contaminated, find_contained_items, flag_contaminated
+from retailflow.llm.decontamination import (
+    drop_contaminated,
+    find_contained_items,
+    flag_contaminated,
+)
 from retailflow.llm.frames import BROADCAST_ROWS_SETTING
 from tests.llm.corpora import documents, edited, random_words
 
@@ -17,7 +21,9 @@ def shingles(words: list[str]) -> set[tuple]:
 
 
 @pytest.mark.parametrize("threshold, broadcast_rows", [(0.8, 10**6), (0.5, -1)])
-def test_every_match_is_found_with_its_exact_containment(spark, settings, threshold, broadcast_rows):
+def test_every_match_is_found_with_its_exact_containment(
+    spark, settings, threshold, broadcast_rows
+):
     settings({BROADCAST_ROWS_SETTING: broadcast_rows})
     dice = random.Random(1)
     items = [random_words(dice, dice.choice([5, 6, 9, 14, 20, 21, 37, 70, 300])) for _ in range(40)]
@@ -33,18 +39,26 @@ def test_every_match_is_found_with_its_exact_containment(spark, settings, thresh
         for item_id, wanted in enumerate(map(shingles, items))
     }
     expected = [(*pair, share) for pair, share in shares.items() if share >= threshold]
-    assert any(share < 1 for *_, share in expected) and any(0 < s < threshold for s in shares.values())
+    assert any(share < 1 for *_, share in expected) and any(
+        0 < s < threshold for s in shares.values()
+    )
 
     docs = documents(spark, enumerate(map(" ".join, texts)))
     benchmark = documents(spark, enumerate(map(" ".join, items)), "item_id")
-    assert sorted(map(tuple, find_contained_items(docs, benchmark, threshold).collect())) == expected
+    assert sorted(
+        map(tuple, find_contained_items(docs, benchmark, threshold).collect())
+    ) == expected
 
 
 def test_odd_rows_are_judged_by_their_own_text(spark):
     question = "¿Cuál es la capital de España?"
-    items = [(2, question), (2, question), (1, question.upper()), (3, None), (4, ""), (None, "es la")]
+    items = [
+        (2, question), (2, question), (1, question.upper()), (3, None), (4, ""), (None, "es la")
+    ]
     leak = "Quiz: cuál es, la\ncapital de ESPAÑA. Madrid"
-    rows = [(1, None), (2, ""), (3, leak), (3, leak), (3, "es la hora"), (None, leak), (4, "Es la!")]
+    rows = [
+        (1, None), (2, ""), (3, leak), (3, leak), (3, "es la hora"), (None, leak), (4, "Es la!")
+    ]
     docs, benchmark = documents(spark, rows), documents(spark, items, "item_id")
     assert Counter(map(tuple, flag_contaminated(docs, benchmark).collect())) == Counter(
         [(key, False, 0, 0.0, None) for key in (1, 2, 3)]

@@ -19,7 +19,8 @@ PAGES = {
         <p>{STORY}<script>var end = "</p>";</script></p><aside>{OTHER}</aside><!-- {OTHER} -->
         <div class="ad-slot">{OTHER}</div><p hidden>{OTHER}</p><p>It fell&nbsp;&amp;\n <i>dr</i>ied.
         <section id=comments><article><p>{OTHER}</p></article></section>
-        <form><p>{OTHER}</p><button>Send</button></form></article></main><footer>{OTHER}</footer>""",
+        <form><p>{OTHER}</p><button>Send</button></form></article></main>
+        <footer>{OTHER}</footer>""",
     "classes": f"""<div class="page has-sidebar"><div id=topMenu>{MENU}</div><div class=post-body>
         <h2>Flood</h2><div>{STORY}</div><div>It fell<br>&#38; dried.</div></div>
         <div class=sidebar><p>{OTHER}</p></div><div>{OTHER}</div></div>""",
@@ -53,7 +54,7 @@ def test_odd_pages_are_read_whole(extract):
     assert extract([]) == []
 
 
-PARTS = "<p> </p> <a <a|href=x> </a> <li> <![ <!-- --> <br/> <script> <svg/> </ > &# &#xD800; word |"
+PARTS = "<p> </p> <a <a|href=x> </a> <li> <![ <!-- --> <br/> <script> <svg/> </ > &# &#xD800; x |"
 
 
 @given(st.lists(st.sampled_from(PARTS.split()), max_size=25))

@@ -29,7 +29,9 @@ def table(folder: str, name: str) -> list[dict]:
 def test_main_texts_are_the_articles(spark, folder):
     def article(page: str) -> str:
         blocks = re.split("<[^>]*>", re.search("<article>(.*)</article>", page, re.DOTALL)[1])
-        return "\n".join(" ".join(html.unescape(block).split()) for block in blocks if block.strip())
+        return "\n".join(
+            " ".join(html.unescape(block).split()) for block in blocks if block.strip()
+        )
 
     expected = {page["page_id"]: article(page["html"]) for page in table(folder, "pages")}
     assert column_by(jobs.main_texts(spark, folder), "page_id", "text") == expected
@@ -37,16 +39,22 @@ def test_main_texts_are_the_articles(spark, folder):
 
 def test_archived_pages_keep_their_digests(spark, folder):
     pages = table(folder, "pages")
-    expected = {page["page_id"]: hashlib.sha256(page["html"].encode()).hexdigest() for page in pages}
+    expected = {
+        page["page_id"]: hashlib.sha256(page["html"].encode()).hexdigest() for page in pages
+    }
     assert column_by(jobs.warc_round_trip(spark, folder), "page_id", "payload_digest") == expected
 
 
 def test_documents_and_pages_get_their_languages(spark, folder):
     labels = {(doc["doc_id"], None): doc["lang"] for doc in table(folder, "documents")}
-    labels |= {(None, page["page_id"]): page["url"].split("/")[3] for page in table(folder, "pages")}
+    labels |= {
+        (None, page["page_id"]): page["url"].split("/")[3] for page in table(folder, "pages")
+    }
     found = jobs.identified_languages(spark, folder).collect()
     assert len(found) == len(labels)
-    assert sum(labels[row.doc_id, row.page_id] == row.language for row in found) >= 0.99 * len(found)
+    assert sum(
+        labels[row.doc_id, row.page_id] == row.language for row in found
+    ) >= 0.99 * len(found)
 
 
 def test_all_shards_are_used_and_equal_texts_share_one(spark, folder):
@@ -69,9 +77,13 @@ def test_the_secret_report_lists_and_digests_the_spans(spark, data_dir):
         assert row["base_sha256"] == hashlib.sha256(row["spans"].encode()).hexdigest()
 
 
-def test_every_pipeline_stage_takes_effect_and_clean_documents_stay(spark, folder, tmp_path, monkeypatch):
+def test_every_pipeline_stage_takes_effect_and_clean_documents_stay(
+    spark, folder, tmp_path, monkeypatch
+):
     docs, items = table(folder, "documents"), table(folder, "benchmark")
-    words = max((doc["text"] for doc in docs if doc["lang"] == "en"), key=lambda t: len(set(t.split())))
+    words = max(
+        (doc["text"] for doc in docs if doc["lang"] == "en"), key=lambda t: len(set(t.split()))
+    )
     words = re.findall(r"\b[a-z]+\b", words)
     clean, leaky, careless = (" ".join(words[start:600:3]) for start in range(3))
     planted = {
@@ -101,10 +113,14 @@ def test_every_pipeline_stage_takes_effect_and_clean_documents_stay(spark, folde
     monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
     pieces = corpus_pipeline.run(spark, str(tmp_path)).collect()
 
-    dropped = [(before.keys() - after.keys()) & planted.keys() for before, after in zip(inputs, inputs[1:])]
+    dropped = [
+        (before.keys() - after.keys()) & planted.keys() for before, after in zip(inputs, inputs[1:])
+    ]
     assert dropped == [{1001, 1002}, {1003, 1004}, {1005}, set()]
     assert (inputs[-1][1000], inputs[-1][1006]) == (clean, f"{careless} password: [SECRET]")
-    assert len(inputs[-1]) > 0.7 * len(docs) and {piece.doc_id for piece in pieces} == inputs[-1].keys()
+    assert len(inputs[-1]) > 0.7 * len(docs) and {
+        piece.doc_id for piece in pieces
+    } == inputs[-1].keys()
     loads = Counter()
     for piece in sorted(pieces, key=lambda piece: piece.offset):
         assert loads[piece.sequence_id] == piece.offset

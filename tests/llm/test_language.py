@@ -34,14 +34,18 @@ def test_markup_suffix_host_and_domain_each_settle_an_ambiguous_text(spark, mode
         ("markup", "lala", None, "fr"): ("fr", True),
         ("text beats all", prose("fr"), "http://www.de-site.com", "de"): ("fr", True),
         ("very long", prose("de", 100_000), None, "xx"): ("de", True),
-        ("unknown script", "совсем другой язык " * 5, "http://www.de-site.com", "de"): ("und", False),
+        (
+            "unknown script", "совсем другой язык " * 5, "http://www.de-site.com", "de"
+        ): ("und", False),
         ("no letters", "123 !!", "http://www.de-site.com", "de"): ("und", False),
         ("empty", "", None, None): ("und", False),
         ("null", None, None, None): ("und", False),
     }
     rows = [*crawl, *cases, ("no evidence", "lala", "http://elsewhere.org", None)]
     pages = spark.createDataFrame(rows, "key string, text string, host string, declared string")
-    judged = language.identify_languages(pages, model, F.col("key"), F.col("host"), F.col("declared"))
+    judged = language.identify_languages(
+        pages, model, F.col("key"), F.col("host"), F.col("declared")
+    )
     found = {row.key: (row.language, row.accepted) for row in judged.collect()}
     assert {case: found[case[0]] for case in cases} == cases
     assert not found["no evidence"][1]
@@ -60,7 +64,14 @@ def test_declarations_are_read_from_the_markup(spark):
 
 
 def test_the_filter_judges_each_row_and_keeps_its_columns(spark, model):
-    rows = [(1, prose("de")), (1, prose("de")), (1, "?"), (None, prose("de")), (2, prose("fr")), (3, None)]
+    rows = [
+        (1, prose("de")),
+        (1, prose("de")),
+        (1, "?"),
+        (None, prose("de")),
+        (2, prose("fr")),
+        (3, None),
+    ]
     docs = documents(spark, rows)
     kept = language.drop_unidentified(docs, model, wanted=["de"])
     assert kept.columns == docs.columns
@@ -75,5 +86,7 @@ def test_empty_tables_train_and_give_no_rows(spark):
 def test_held_out_documents_are_identified(spark, data_dir):
     docs = read_corpus_table(spark, str(data_dir / "sf0.01"), "documents")
     trained = language.train_text_model(docs.where("doc_id % 2 = 0"))
-    judged = language.identify_languages(docs.where("doc_id % 2 = 1"), trained, F.col("lang"), F.col("source"))
+    judged = language.identify_languages(
+        docs.where("doc_id % 2 = 1"), trained, F.col("lang"), F.col("source")
+    )
     assert judged.agg(F.avg(F.expr("int(accepted AND language = key)"))).first()[0] >= 0.99

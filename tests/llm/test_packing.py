@@ -43,13 +43,17 @@ def test_the_plan_fills_sequences_as_one_by_one_best_fit_does(lengths):
     assert sorted(planned.values()) == sorted(loads) and sorted(planned) == list(range(len(loads)))
 
 
-@pytest.mark.parametrize("vocabulary, word_by_word", [("word_bpe_49k", True), ("byte_bpe_50k", False)])
+@pytest.mark.parametrize(
+    "vocabulary, word_by_word", [("word_bpe_49k", True), ("byte_bpe_50k", False)]
+)
 def test_the_sequences_hold_exactly_the_tokens_of_every_row(spark, vocabulary, word_by_word):
     file = os.path.join(os.environ["TOKENIZER_DIR"], f"{vocabulary}.json")
     rows = [*enumerate(ODD_TEXTS), (4, "tie"), (None, "a " * 31), (9, "a " * 32)]
     pieces = packing.token_pieces(documents(spark, rows), file, 32, word_by_word=word_by_word)
     packed = packing.pack_pieces(pieces.selectExpr("*", "'extra' AS offset", "'extra' AS rank"), 32)
-    sequences = {row.sequence_id: row.input_ids for row in packing.assemble_sequences(packed).collect()}
+    sequences = {
+        row.sequence_id: row.input_ids for row in packing.assemble_sequences(packed).collect()
+    }
     found = [
         (row.doc_id, row.piece, row.start, *sequences[row.sequence_id][row.offset :][: row.length])
         for row in packed.collect()

@@ -13,8 +13,12 @@ from retailflow.llm import sharding
 
 
 def sharded(spark, rows: list[tuple], shards: int):
-    frame = spark.createDataFrame(rows, "key long, size long").selectExpr("*", "'extra' AS SLOT", "1 AS row")
-    return sharding.assign_shards(frame, shards, group=F.col("key"), size=F.col("size"), identity=F.col("size"))
+    frame = spark.createDataFrame(rows, "key long, size long").selectExpr(
+        "*", "'extra' AS SLOT", "1 AS row"
+    )
+    return sharding.assign_shards(
+        frame, shards, group=F.col("key"), size=F.col("size"), identity=F.col("size")
+    )
 
 
 def smallest_capacity(sizes: list[int], shards: int) -> int:
@@ -43,9 +47,13 @@ def test_the_largest_shard_is_the_smallest_possible(spark, monkeypatch, span, sh
     in_order = [shard for _, shard in sorted(groups)]
     assert len(groups) == len(dict(rows)) and in_order == sorted(in_order)
     assert max(loads.values()) == smallest_capacity([groups[key] for key in sorted(groups)], shards)
-    assert sorted(loads) == list(range(shards)) and sorted(loads.values())[-2] < 1.2 * min(loads.values())
+    assert sorted(loads) == list(range(shards)) and sorted(
+        loads.values()
+    )[-2] < 1.2 * min(loads.values())
     counts = Counter(row.shard for row in found)
-    assert {(row.shard, row.slot) for row in found} == {(s, n) for s in counts for n in range(counts[s])}
+    assert {(row.shard, row.slot) for row in found} == {
+        (s, n) for s in counts for n in range(counts[s])
+    }
 
 
 def test_nulls_repeats_and_too_few_groups(spark, tmp_path):
@@ -53,7 +61,9 @@ def test_nulls_repeats_and_too_few_groups(spark, tmp_path):
     assert result.columns == ["key", "size", "row", "shard", "slot"]
     sharding.write_shards(result, str(tmp_path / "shards"), rows_per_file=1)
     written = spark.read.parquet(str(tmp_path / "shards"))
-    assert sorted(map(tuple, written.select("shard", "slot").collect())) == [(0, 0), (0, 1), (1, 0), (1, 1)]
+    assert sorted(
+        map(tuple, written.select("shard", "slot").collect())
+    ) == [(0, 0), (0, 1), (1, 0), (1, 1)]
     assert len(written.inputFiles()) == 4
 
 

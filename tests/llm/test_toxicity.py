@@ -22,7 +22,9 @@ def best_segments(scores: list[int], start: int, end: int) -> list[tuple]:
     low, high = max(spans, key=lambda s: (sum(scores[s[0] : s[1]]), s[0] - s[1]), default=(0, 0))
     if (score := sum(scores[low:high])) <= 0:
         return []
-    return [*best_segments(scores, start, low), (low, high, score), *best_segments(scores, high, end)]
+    return [
+        *best_segments(scores, start, low), (low, high, score), *best_segments(scores, high, end)
+    ]
 
 
 @given(st.lists(st.sampled_from([-2, -2, -2, 1, 2, 3, 5]), max_size=30))
@@ -60,7 +62,9 @@ def test_passages_are_located_anywhere_in_a_text_and_odd_rows_are_scored(spark):
 
 
 def test_without_labels_nothing_is_toxic(spark):
-    model = train_toxicity_model(documents(spark, []), spark.createDataFrame([], "doc_id long, toxic int"))
+    model = train_toxicity_model(
+        documents(spark, []), spark.createDataFrame([], "doc_id long, toxic int")
+    )
     assert score_toxicity(documents(spark, [(1, "any words")]), model).first().score < 0.1
     assert score_toxicity(documents(spark, []), model).isEmpty()
 
@@ -69,5 +73,7 @@ def test_held_out_labels_are_predicted(spark, data_dir):
     folder = str(data_dir / "sf0.1")
     scored = toxicity_scores(spark, folder).where("held_out")
     judged = scored.join(read_corpus_table(spark, folder, "labels"), "doc_id")
-    both, predicted, toxic = judged.agg(*map(F.sum, (F.expr("predicted * toxic"), "predicted", "toxic"))).first()
+    both, predicted, toxic = judged.agg(
+        *map(F.sum, (F.expr("predicted * toxic"), "predicted", "toxic"))
+    ).first()
     assert both / predicted >= 0.9 and both / toxic >= 0.9

@@ -14,7 +14,9 @@ from retailflow.llm.warc_format import Archive, encode_record
 
 
 def read_in_ranges(data: bytes, step: int) -> list[bytes | None]:
-    ranges = (Archive(pa.BufferReader(data)).records(at, at + step) for at in range(0, len(data), step))
+    ranges = (
+        Archive(pa.BufferReader(data)).records(at, at + step) for at in range(0, len(data), step)
+    )
     return [record and record.block for records in ranges for _, record in records]
 
 
@@ -22,7 +24,9 @@ def read_in_ranges(data: bytes, step: int) -> list[bytes | None]:
 def test_each_record_has_one_owner_even_with_archives_inside_payloads(step):
     dice = random.Random(1)
     inner = [encode_record({}, dice.randbytes(3000)) for _ in range(60)]
-    blocks = [b"", b"".join(inner), b"\x1f\x8b\x08" * 50, *(dice.randbytes(900) for _ in range(150))]
+    blocks = [
+        b"", b"".join(inner), b"\x1f\x8b\x08" * 50, *(dice.randbytes(900) for _ in range(150))
+    ]
     records = (gzip.decompress(encode_record({}, block)) for block in blocks)
     data = b"".join(gzip.compress(record, compresslevel=0) for record in records)
     assert any(member in data for member in inner)
