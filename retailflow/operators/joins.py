@@ -59,6 +59,12 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
+def is_broadcastable(rows: DataFrame) -> bool:
+    """Whether the rows are under the size up to which Spark broadcasts a side of a join."""
+    settings = rows.sparkSession._jsparkSession.sessionState().conf()
+    return estimated_bytes(rows) <= settings.autoBroadcastJoinThreshold()
+
+
 def near_keys(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
     """At least the rows whose whole-number `key` occurs in `keys`, found without a full scan.
 
@@ -82,7 +88,9 @@ def near_keys(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
 
 def rows_naming(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
     """Exactly the rows whose `key` occurs in `keys`, read as by `near_keys`."""
-    return lookup(near_keys(rows, keys, key), keys.select(key).distinct(), key, "left_semi")
+    keys = keys.select(key)
+    few = keys if is_broadcastable(keys) else keys.distinct()
+    return lookup(near_keys(rows, keys, key), few, key, "left_semi")
 
 
 def last_per_key(rows: DataFrame, key: Sequence[str], order: str) -> DataFrame:

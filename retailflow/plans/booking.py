@@ -135,9 +135,13 @@ def hand_out_ids(store: Store, judged: DataFrame, lines_after: int | None = None
     return materialize(with_new_ids(judged, ["seq"], ids))
 
 
-def desk_writes(store: Store, booked: DataFrame) -> list[Write]:
-    """What booked requests do to orders, lines, payments, stock and ledger."""
-    return [*sale_writes(store, booked), Append("payments", new_payments(booked))]
+def desk_writes(batch: DeskBatch, booked: DataFrame) -> list[Write]:
+    """What booked requests do to orders, lines, payments, stock, ledger and journal."""
+    store = batch.store
+    sales, journal = together(
+        store.spark, partial(sale_writes, store, booked), partial(batch.journal_writes, booked)
+    )
+    return [*sales, *journal, Append("payments", new_payments(booked))]
 
 
 def new_lines(booked: DataFrame) -> DataFrame:
@@ -168,7 +172,8 @@ def order_write(store: Store, booked: DataFrame) -> Merge:
     served = served_orders(booked.where(of_kind(ADD_LINE, SET_STATUS)))
     changed = rows_naming(store.read("sales_orders"), served, "order_id")
     added = line_sums(new_lines(booked), "order_id").selectExpr("order_id", "line_sum AS added")
-    totals = added.join(stored_line_sums(store, added), "order_id", "left").select(
+    stored = stored_line_sums(store, new_lines(booked))
+    totals = added.join(stored, "order_id", "left").select(
         "order_id", (F.col("added") + or_zero("line_sum")).alias("new_total")
     )
     orders = (
@@ -198,7 +203,7 @@ def served_orders(booked: DataFrame) -> DataFrame:
 
 
 def stored_line_sums(store: Store, order_ids: DataFrame) -> DataFrame:
-    """The sums of the stored lines of the orders named once each in `order_ids`."""
+    """The sums of the stored lines of the orders named in `order_ids`."""
     return line_sums(rows_naming(store.read("order_lines"), order_ids, "order_id"), "order_id")
 
 

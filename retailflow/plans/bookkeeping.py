@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retailflow.operators.changes import ledger_rows, movements, with_moved_stock
-from retailflow.operators.joins import lookup, rows_naming, without_copies
+from retailflow.operators.joins import is_broadcastable, lookup, rows_naming, without_copies
 from retailflow.operators.requests import is_accepted, of_kind
 from retailflow.schema import TABLES
 from retailflow.sources import files
@@ -79,12 +79,13 @@ class RequestBatch:
         return unhandled(self.feed.select("seq", "kind", *columns), journal)
 
     def named_rows(self, table: str) -> DataFrame:
-        """The rows of a stored table whose id a request names.
+        """At least the rows of a stored table whose id a request names.
 
         Looking requests up in these, and not in the whole table, saves a small batch from shuffling
-        the table.
+        the table. One that Spark will broadcast anyway is returned whole.
         """
-        return rows_naming(self.store.read(table), self.feed, TABLES[table].id_column)
+        rows, key = self.store.read(table), TABLES[table].id_column
+        return rows if is_broadcastable(rows.select(key)) else rows_naming(rows, self.feed, key)
 
     def journal_writes(self, judged: DataFrame) -> list[Write]:
         """List requests as handled with their `outcome`, and quarantine the refused ones."""

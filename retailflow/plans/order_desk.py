@@ -53,7 +53,7 @@ def process_order_requests(
     booked = booking.hand_out_ids(store, batch.judged(), line_ids_after)
     if strict:
         refuse_batch_if_any(refusals(booked))
-    after = store.publish(booking.desk_writes(store, booked) + batch.journal_writes(booked))
+    after = store.publish(booking.desk_writes(batch, booked))
     return booking.order_accounts(after, booking.served_orders(booked)).select(
         "order_id",
         "customer_id",

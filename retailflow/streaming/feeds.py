@@ -86,10 +86,8 @@ def stream_order_requests(
     def take(store: Store, arrived: DataFrame) -> Store:
         batch = booking.DeskBatch.of(store, arrived, of_kind(*ORDER_KINDS))
         booked = booking.hand_out_ids(store, batch.judged(store.read("streamed_orders"), floor))
-        created = Append(
-            "streamed_orders", booking.served_orders(booked.where(of_kind(CREATE_ORDER)))
-        )
-        writes = [*booking.desk_writes(store, booked), *batch.journal_writes(booked), created]
+        created = booking.served_orders(booked.where(of_kind(CREATE_ORDER)))
+        writes = [*booking.desk_writes(batch, booked), Append("streamed_orders", created)]
         return store.publish(writes, order_id_floor=floor)
 
     store = run.catch_up(run.read("shop_requests", "received_at"), take)

@@ -101,7 +101,7 @@ def ruin_pages(path: Path) -> None:
 def test_a_small_batch_skips_the_facts_and_journal_of_other_orders(
     spark, settings, make_shop, store_folder
 ):
-    settings({UNPRUNED_BYTES_SETTING: 0})
+    settings({UNPRUNED_BYTES_SETTING: 0, "spark.sql.autoBroadcastJoinThreshold": -1})
     facts = {
         "sales_orders": order,
         "order_lines": lambda key: line(key, key, 1),
