@@ -26,7 +26,8 @@ def with_group_id(rows: DataFrame, key: str, links: DataFrame) -> DataFrame:
     """Add `group_id`: the lowest id that a row's `key` reaches over the two-column `links`."""
     one, other = links.columns
     edges = links.select(F.greatest(one, other).alias("high"), F.least(one, other).alias("low"))
-    edges = edges.where("high > low").distinct()
+    # Sorted, so that a repeated task gives the same links as the attempt that was lost.
+    edges = edges.where("high > low").distinct().sortWithinPartitions("low", "high")
     edges = map_batches(edges, _local_stars, "high long, low long").distinct()
     edges = repeat_until(edges, lambda each: _small_star(_large_star(each)), _are_stars)
     roots = edges.select(F.col("high").alias(key), F.col("low").alias("group_id"))
