@@ -111,11 +111,11 @@ def judge(
     arrivals = [created, screened.select("seq"), *([] if passed is None else [passed])]
     if "handled_requests" in store.tables:
         made = F.when(is_accepted() & of_kind(CREATE_ORDER), F.col("order_id")).alias("order_id")
-        earlier = [
-            store.read("handled_requests").select("seq", made), store.read("passed_requests")
-        ]
+        handled = store.read("handled_requests").select("seq", made)
         followed = screened.where("creating_seq < seq").selectExpr("creating_seq AS seq")
-        arrivals.append(rows_naming(stack(earlier), followed, "seq"))
+        arrivals.append(
+            rows_naming(stack([handled, store.read("passed_requests")]), followed, "seq")
+        )
     seen = stack(arrivals).groupBy("seq").agg(F.max("order_id").alias("order_id"))
     return follow_creations(screened, seen.withColumn("created", F.isnotnull("order_id")))
 
@@ -228,7 +228,7 @@ def new_statuses(store: Store, judged: DataFrame) -> DataFrame:
             F.count("*").alias("request_count"),
         )
     )
-    handled = journal_since(store, "handled_requests", judged).where(valid)
+    handled = journal_since(store, "handled_requests", judged.where(valid)).where(valid)
     newest = handled.groupBy("order_id").agg(F.max("seq").alias("handled_seq"))
     is_newest = F.expr("handled_seq IS NULL OR handled_seq < seq")
     return requested.join(newest, "order_id", "left").select(

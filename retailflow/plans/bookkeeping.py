@@ -12,7 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retailflow.operators.changes import ledger_rows, movements, with_moved_stock
-from retailflow.operators.joins import is_broadcastable, lookup, rows_naming, without_copies
+from retailflow.operators.joins import (
+    is_broadcastable,
+    lookup,
+    near_keys,
+    rows_naming,
+    without_copies,
+)
 from retailflow.operators.requests import is_accepted, of_kind
 from retailflow.schema import TABLES
 from retailflow.sources import files
@@ -49,7 +55,7 @@ def journal_since(store: Store, journal: str, feed: DataFrame) -> DataFrame:
 
 def unhandled(feed: DataFrame, journal: DataFrame) -> DataFrame:
     """The rows of the feed that the journal does not list, each `seq` once."""
-    return without_copies(feed).join(journal, "seq", "left_anti")
+    return without_copies(feed).join(near_keys(journal, feed, "seq"), "seq", "left_anti")
 
 
 def as_received(feed: DataFrame, picked: DataFrame) -> DataFrame:
