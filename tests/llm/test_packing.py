@@ -5,13 +5,16 @@ from __future__ import annotations
 import os
 import random
 from collections import Counter
+from pathlib import Path
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from retailflow.llm import packing
+from retailflow.llm.encoding import Encoder
 from tests.llm.corpora import documents, random_words
 
 ODD_TEXTS = [
@@ -68,6 +71,18 @@ def test_the_sequences_hold_exactly_the_tokens_of_every_row(spark, vocabulary, w
     assert sum(map(len, sequences.values())) == sum(len(piece) - 3 for piece in expected)
 
 
+@pytest.fixture(scope="module")
+def encoder() -> Encoder:
+    return Encoder(Path(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json").read_text("utf-8"))
+
+
+@given(texts=st.lists(st.text() | st.text("ab's.^ \nΣ\u0301"), max_size=8))
+@settings(max_examples=300, deadline=None, database=None)
+def test_remembered_words_give_the_ids_of_the_whole_text(encoder, texts):
+    batch = pa.array(texts, pa.string())
+    assert list(encoder.by_words(batch)) == list(encoder.whole(batch))
+
+
 def test_no_pieces_and_pieces_that_cannot_fit(spark):
     pieces = spark.sql("SELECT 1 AS doc_id, 0 AS piece, 33 AS length")
     assert packing.pack_pieces(pieces.limit(0), 32).isEmpty()
