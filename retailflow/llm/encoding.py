@@ -13,9 +13,9 @@ from tokenizers import Tokenizer
 
 ID = np.dtype("<u4")
 
-_REMEMBERED_BYTES = 48 * 2**20
-_BYTES_AT_ONCE = 8 * 2**20
-_WORDS_AT_ONCE = 256
+_REMEMBERED_BYTES = 32 * 2**20
+_BYTES_AT_ONCE = 5 * 2**20
+_WORDS_AT_ONCE, _TEXTS_AT_ONCE = 256, 64
 _SEPARATOR = "^"
 
 
@@ -25,7 +25,7 @@ class Encoder:
     def __init__(self, definition: str):
         self._definition = definition
         self._tokenizer: Tokenizer | None = None
-        self._words, self._ids = pa.array([], pa.string()), pa.array([], pa.binary())
+        self._known = pa.schema({"word": pa.string(), "ids": pa.binary()}).empty_table()
 
     def whole(self, texts: pa.Array) -> Iterator[bytes]:
         """The ids of each text, without special tokens."""
@@ -40,26 +40,29 @@ class Encoder:
             pa.default_memory_pool().release_unused()
 
     def _by_words(self, texts: pa.Array) -> Iterator[bytes]:
-        split = pc.ascii_split_whitespace(texts)
-        words = split.flatten().dictionary_encode()
+        words, bounds = _split(texts)
         ids_of_word = self._look_up(words.dictionary.cast(pa.string()))
-        for start, end in pairwise(split.offsets.to_pylist()):
-            parts = ids_of_word.take(words.indices[start:end])
-            yield pc.binary_join(pa.ListArray.from_arrays([0, len(parts)], parts), b"")[0].as_py()
+        for first in range(0, len(texts), _TEXTS_AT_ONCE):
+            some = bounds[first : first + _TEXTS_AT_ONCE + 1]
+            parts = ids_of_word.take(words.indices[some[0] : some[-1]])
+            per_text = pa.ListArray.from_arrays(some - some[0], parts)
+            yield from pc.binary_join(per_text, b"").to_pylist()
 
     def _look_up(self, distinct: pa.Array) -> pa.Array:
         # Asked this way round, Arrow builds its hash table from the smaller of the two.
-        asked_as = pc.index_in(self._words, distinct).fill_null(-1).to_numpy()
-        places = np.full(len(distinct), -1)
-        places[asked_as[asked_as >= 0]] = np.flatnonzero(asked_as >= 0)
-        unseen = distinct.filter(places < 0)
-        places[places < 0] = len(self._words) + np.arange(len(unseen))
-        starts = range(0, len(unseen), _WORDS_AT_ONCE)
-        added = (self._encode_each(unseen[at : at + _WORDS_AT_ONCE].to_pylist()) for at in starts)
-        ids = pa.concat_arrays([self._ids, *added])
-        if self._words.nbytes + unseen.nbytes + ids.nbytes <= _REMEMBERED_BYTES:
-            self._words, self._ids = pa.concat_arrays([self._words, unseen]), ids
-        return ids.take(places)
+        asked_as = pc.index_in(self._known["word"], distinct)
+        seen = asked_as.drop_null().to_numpy()
+        unseen = np.delete(np.arange(len(distinct)), seen)
+        words = distinct.take(unseen)
+        pa.default_memory_pool().release_unused()
+        starts = range(0, len(words) + 1, _WORDS_AT_ONCE)
+        ids = pa.concat_arrays(
+            self._encode_each(words[at : at + _WORDS_AT_ONCE].to_pylist()) for at in starts
+        )
+        found = pa.concat_arrays([*self._known["ids"].filter(asked_as.is_valid()).chunks, ids])
+        if len(words) and self._known.nbytes + words.nbytes + ids.nbytes <= _REMEMBERED_BYTES:
+            self._known = pa.concat_tables([self._known, pa.table({"word": words, "ids": ids})])
+        return found.take(np.argsort(np.concatenate([seen, unseen])))
 
     def _encode_each(self, words: list[str]) -> pa.Array:
         """Encode words in one call and part them at a separator, unless one holds its token too."""
@@ -76,8 +79,16 @@ class Encoder:
         if self._tokenizer is None:
             # Spark gives a task one core, which a pool of waiting threads would only waste.
             os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+            # With one allocator, Arrow reuses and hands back what parsing the vocabulary leaves.
+            pa.set_memory_pool(pa.system_memory_pool())
             self._tokenizer = Tokenizer.from_str(self._definition)
             self._tokenizer.no_truncation()
             self._tokenizer.no_padding()
         (encoding,) = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
         return np.array(encoding.ids, ID)
+
+
+def _split(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """The words of all texts, and where those of each text begin and end."""
+    split = pc.ascii_split_whitespace(texts)
+    return split.flatten().dictionary_encode(), split.offsets.to_numpy()

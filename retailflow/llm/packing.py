@@ -15,6 +15,7 @@ from collections.abc import Iterator, Mapping
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,7 +24,7 @@ from retailflow.llm.frames import unpacked, with_rank
 from retailflow.operators.tasks import map_batches, map_rows
 from retailflow.sources.scratch import materialize
 
-_PLAN = "length long, first_rank long, end_rank long, first_sequence long, each long, filled long"
+_PLAN = ("length", "first_rank", "end_rank", "first_sequence", "each", "filled")
 
 
 def token_pieces(
@@ -76,7 +77,8 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
     counts = dict(keyed.groupBy(fitting).count().collect())
     if None in counts:
         raise ValueError(f"{counts[None]} pieces have no length between 1 and {capacity}")
-    plan = pieces.sparkSession.createDataFrame(list(best_fit_plan(counts, capacity)), _PLAN)
+    steps = np.array(list(best_fit_plan(counts, capacity)), np.int64).reshape(-1, len(_PLAN))
+    plan = pieces.sparkSession.createDataFrame(pa.table(dict(zip(_PLAN, steps.T))))
     ranked = with_rank(keyed, "length", "identity", "rank")
     in_range = "rank >= first_rank AND rank < end_rank"
     placed = ranked.join(F.broadcast(plan), "length").where(in_range)
