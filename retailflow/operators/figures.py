@@ -30,7 +30,7 @@ def tally(by: str, labels: Sequence[str], contributions: Iterable[DataFrame]) ->
     return stack([rows, expected]).groupBy(by).agg(*figures)
 
 
-def row_figures(rows: DataFrame, name: str, control: str = "0") -> DataFrame:
-    """A table's contribution to `row_count` and, by the expression `control`, to `control_sum`."""
+def row_figures(rows: DataFrame, name: str, control: str = "0", *more: str) -> DataFrame:
+    """A table's contribution to `row_count`, by `control` to `control_sum`, and to `more`."""
     control_sum = f"CAST({control} AS {MONEY_SUM}) AS control_sum"
-    return rows.selectExpr(f"'{name}' AS table_name", "1 AS row_count", control_sum)
+    return rows.selectExpr(f"'{name}' AS table_name", "1 AS row_count", control_sum, *more)

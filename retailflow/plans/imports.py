@@ -15,6 +15,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Mapping, Sequence
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,6 +38,7 @@ from retailflow.operators.references import with_broken_reference
 from retailflow.operators.totals import with_derived_totals
 from retailflow.plans.bookkeeping import RefusedBatchError
 from retailflow.schema import SALE, SHOP_TABLES, TABLES
+from retailflow.session import together
 from retailflow.sources.delivery import (
     Bindings,
     at_delivered_places,
@@ -74,7 +76,11 @@ def csv_full_reload(
     if holds_line_table(spark, folder):
         laid_out = scratch_path(spark, "delivery")
         places = write_csv_folder(read_delivery(spark, folder), laid_out, CORE_TARGETS)
-        records = judge_records(read_csv_folder(spark, laid_out), CORE_TARGETS)
+        records, places = together(
+            spark,
+            lambda: judge_records(read_csv_folder(spark, laid_out), CORE_TARGETS),
+            partial(materialize, places),
+        )
         rejected = at_delivered_places(rejected_records(records), places)
     else:
         records = rejected = _read_records(spark, folder, CORE_TARGETS, bindings)
@@ -84,12 +90,13 @@ def csv_full_reload(
     store = _publish(spark, out_folder, tables, rejected, CORE_TARGETS, loaded_at)
 
     written = {target: store.read(target) for target in CORE_TARGETS}
-    figures = [_record_figures(records)]
-    for name, rows in written.items():
-        figures.append(row_figures(rows, name, _CONTROL_SUMS.get(name, "0")))
-        orphans = with_broken_reference(rows, SHOP_TABLES[name], written)
-        orphans = orphans.where("broken_reference IS NOT NULL")
-        figures.append(orphans.selectExpr(f"'{name}' AS table_name", "1 AS orphan_count"))
+
+    def table_figures(name: str) -> DataFrame:
+        rows = with_broken_reference(written[name], SHOP_TABLES[name], written)
+        is_orphan = "int(broken_reference IS NOT NULL) AS orphan_count"
+        return row_figures(rows, name, _CONTROL_SUMS.get(name, "0"), is_orphan)
+
+    figures = [_record_figures(records), *map(table_figures, written)]
     return tally("table_name", CORE_TARGETS, figures).select(
         "table_name", "record_count", "row_count", "rejected_count", "orphan_count", "control_sum"
     )

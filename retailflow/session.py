@@ -13,7 +13,7 @@ from pyspark.sql import SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-_CONCURRENT_ACTIONS = 8
+_CONCURRENT_ACTIONS = 16
 
 SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
