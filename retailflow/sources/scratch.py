@@ -58,13 +58,13 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         folder.remove()
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute the rows once and cut their lineage.
+def materialize(rows: DataFrame, **layout: str) -> DataFrame:
+    """Compute the rows once and cut their lineage. `layout` is passed on to the Parquet writer.
 
     A Parquet table is used rather than `checkpoint()` because later steps can then prune its
     columns, and because Spark learns its true size when it decides what to broadcast.
     """
-    return _written(rows, scratch_path(rows.sparkSession, "step"))
+    return _written(rows, scratch_path(rows.sparkSession, "step"), **layout)
 
 
 def repeat_until(
@@ -82,8 +82,8 @@ def repeat_until(
         rows, earlier = step(rows), folder
 
 
-def _written(rows: DataFrame, path: str) -> DataFrame:
-    rows.write.parquet(path)
+def _written(rows: DataFrame, path: str, **layout: str) -> DataFrame:
+    rows.write.parquet(path, **layout)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
