@@ -22,6 +22,11 @@ def broadcast_if_few(keys: DataFrame) -> DataFrame:
     return F.broadcast(keys) if keys.count() <= limit else keys
 
 
+def once(costly: Column) -> Column:
+    """The value as a generated column, which the optimizer does not copy into later steps."""
+    return F.explode(F.array(costly))
+
+
 def row_key(docs: DataFrame, id_column: str = "doc_id") -> Column:
     """A join key for a document that also works where its id is null or is used twice."""
     return F.struct(docs[id_column].alias("id"), F.xxhash64(docs["text"]).alias("text_hash"))

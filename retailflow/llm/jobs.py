@@ -20,12 +20,18 @@ from retailflow.llm import (
     packing,
     secret_scan,
     sharding,
+    substring_dedup,
+    token_alignment,
     toxicity,
     warc,
+    whitening,
 )
+from retailflow.llm.frames import unpacked
+from retailflow.llm.token_pairs import TokenizerPair
 from retailflow.sources.scratch import materialize, scratch_path
 
 _TOKENIZER = "word_bpe_49k.json"
+_ALIGNED_TOKENIZERS = ("byte_bpe_50k.json", "piece_bpe_32k.model")
 _ROW_OVERHEAD_BYTES = 16
 
 
@@ -178,6 +184,57 @@ def packing_report(docs: DataFrame, tokenizer_folder: str | None = None) -> Data
 
     The folder of the vocabulary file defaults to the environment variable `TOKENIZER_DIR`.
     """
-    tokenizer_file = os.path.join(tokenizer_folder or os.environ["TOKENIZER_DIR"], _TOKENIZER)
+    tokenizer_file = _vocabulary(_TOKENIZER, tokenizer_folder)
     pieces = packing.token_pieces(docs, tokenizer_file, word_by_word=True)
     return packing.pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+
+
+def removed_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: its words, those that repeat 50 of an earlier one, and a digest of the rest."""
+    docs = read_corpus_table(spark, folder, "documents").select("doc_id", "text")
+    kept_words = F.trim(F.regexp_replace("text", r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]", " "))
+    return substring_dedup.remove_repeats(docs).select(
+        "doc_id", "n_words", "n_removed", F.sha2(kept_words, 256).alias("kept_sha256")
+    )
+
+
+def whitened_embeddings(spark: SparkSession, folder: str, components: int = 8) -> DataFrame:
+    """Per finite vector and component: its whitened value, as `whitening_report` gives it."""
+    embeddings = read_corpus_table(spark, folder, "embeddings").select("vec_id", "embedding")
+    return whitening_report(embeddings, components).drop("embedding")
+
+
+def whitening_report(embeddings: DataFrame, components: int) -> DataFrame:
+    """Each row that can be whitened, once per `component` from 1, with its `whitened` value.
+
+    `n` is the number of those rows, `explained` the component's share of their variance, and
+    `identity_error` the measured distance of the result's covariance from the identity.
+    """
+    model = whitening.fit_whitening(embeddings, components)
+    rows = whitening.with_whitened(embeddings, model)
+    shares = F.lit(model.explained.tolist()).cast("array<double>")
+    figures = {
+        "component": F.col("pos") + 1,
+        "n": F.lit(model.count).cast("long"),
+        "whitened": F.col("col"),
+        "explained": F.get(shares, "pos"),
+        "identity_error": F.lit(whitening.identity_error(rows)),
+    }
+    return unpacked(rows.select(F.struct("*").alias("row"), F.posexplode("whitened")), figures)
+
+
+def tokenizer_alignment(
+    spark: SparkSession, folder: str, tokenizer_folder: str | None = None
+) -> DataFrame:
+    """Per document: how its tokens under two vocabularies line up, and a digest of the groups."""
+    docs = read_corpus_table(spark, folder, "documents")
+    files = (_vocabulary(name, tokenizer_folder) for name in _ALIGNED_TOKENIZERS)
+    aligned = token_alignment.align_texts(docs, TokenizerPair.from_files(*files, word_by_word=True))
+    measures = token_alignment.measure_links(aligned, token_alignment.count_pairs(aligned))
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    digests = token_alignment.list_groups(aligned).select("text_key", digest.alias("groups_sha256"))
+    return token_alignment.per_document(docs, materialize(measures.join(digests, "text_key")))
+
+
+def _vocabulary(name: str, tokenizer_folder: str | None) -> str:
+    return os.path.join(tokenizer_folder or os.environ["TOKENIZER_DIR"], name)

@@ -36,3 +36,16 @@ def per_text(function: Callable[[str], object], text: str | Column, returns: str
         return pa.array([function(each.as_py() or "") for each in texts], arrow_type)
 
     return F.arrow_udf(apply, spark_type)(text)
+
+
+def per_row(function: Callable[..., object], returns: str, *columns: str | Column) -> Column:
+    """As `per_text`, for a function of several columns. Nulls are passed as None."""
+    keep_batches_small(SparkSession.active())
+    spark_type = DataType.fromDDL(returns)
+    arrow_type = to_arrow_type(spark_type)
+
+    def apply(*arrays):
+        rows = ([each.as_py() for each in row] for row in zip(*arrays))
+        return pa.array([function(*row) for row in rows], arrow_type)
+
+    return F.arrow_udf(apply, spark_type)(*columns)
