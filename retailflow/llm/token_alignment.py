@@ -146,7 +146,7 @@ def _packed(aligned: DataFrame, first: str) -> DataFrame:
 
 
 def _commonest(pairs: DataFrame, limit: int) -> np.ndarray:
-    """The three columns of at most so many pairs, ascending, and after them one that no text has."""
+    """The three columns of at most so many pairs, ascending, and last a pair that no text has."""
     if (total := pairs.count()) > limit:
         (floor,) = pairs.approxQuantile("count", [1 - limit / total], 1e-4)
         pairs = pairs.where(F.col("count") > floor).limit(limit)

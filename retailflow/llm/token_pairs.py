@@ -4,10 +4,8 @@ from __future__ import annotations
 
 import os
 import re
-from array import array
-from collections.abc import Callable
 from dataclasses import dataclass
-from itertools import islice
+from itertools import filterfalse, islice, pairwise
 from pathlib import Path
 from typing import NamedTuple
 
@@ -23,8 +21,8 @@ ID_BITS = 32
 _PRINTABLE = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
 _SPACE_MARK = "▁"
 _BETWEEN_WORDS = re.compile(r" (?<=\S )(?!\Z)")
-_REMEMBERED_WORDS, _LONGEST_REMEMBERED = 340_000, 32
-_UNFAITHFUL = 2**ID_BITS - 1
+_REMEMBERED_WORDS, _LONGEST_REMEMBERED = 600_000, 32
+_CODE = np.dtype(np.uint32)
 
 
 class Alignment(NamedTuple):
@@ -104,13 +102,11 @@ class Aligner:
         self._spellings = _byte_level_spellings(self._a) + _piece_spellings(self._b)
         self._sizes = np.array([len(spelling) for spelling in self._spellings])
         self._id_type = np.min_scalar_type(max(self._first_b, len(self._b))).newbyteorder("<")
-        self._words = _Memory(self._codes) if pair.word_by_word else None
+        self._known: dict[str, bytes] | None = {} if pair.word_by_word else None
 
     def align(self, text: str | None) -> Alignment:
         """The alignment of a space and the text. It is empty unless both spell exactly that."""
-        codes = np.frombuffer(self._encode(text) if text else b"", np.uint32)
-        if codes.max(initial=0) == _UNFAITHFUL:
-            codes = codes[:0]
+        codes = np.frombuffer(self._encode(text) if text else b"", _CODE)
         a, b = codes.compress(codes < self._first_b), codes.compress(codes >= self._first_b)
         a_ends, b_ends = self._sizes.take(a).cumsum(), self._sizes.take(b).cumsum()
         ends = np.zeros((2, a_ends.max(initial=0) + 1), bool)
@@ -119,33 +115,39 @@ class Aligner:
         return Alignment(*ids, ends.compress(ends[0] | ends[1], axis=1))
 
     def _encode(self, text: str) -> bytes:
-        if self._words is None:
-            return self._codes(text)
-        return b"".join(map(self._words.__getitem__, _BETWEEN_WORDS.split(text)))
-
-    def _codes(self, text: str) -> bytes:
+        if self._known is None:
+            return b"".join(self._codes([text]))
+        if len(self._known) > _REMEMBERED_WORDS:
+            # The earliest words are mostly frequent ones.
+            self._known = dict(islice(self._known.items(), _REMEMBERED_WORDS * 3 // 4))
+        known, words = self._known, _BETWEEN_WORDS.split(text)
+        unseen = list(dict.fromkeys(filterfalse(known.__contains__, words)))
+        if unseen:
+            if not (codes := self._codes(unseen)):
+                return b""
+            known.update(zip(unseen, codes))
+        encoded = b"".join(map(known.__getitem__, words))
+        for word in unseen:
+            if len(word) > _LONGEST_REMEMBERED:
+                del known[word]
+        return encoded
+
+    def _codes(self, words: list[str]) -> list[bytes]:
+        """The packed codes of each word, from one call per tokenizer; none if a byte is altered."""
+        text = " ".join(words)
         a = self._a.encode_batch_fast([" " + text], add_special_tokens=False)[0].ids
         b = [self._first_b + each for each in self._b.encode(text)]
-        spell, wanted = self._spellings.__getitem__, b" " + text.encode()
-        is_faithful = b"".join(map(spell, a)) == wanted == b"".join(map(spell, b))
-        return array("I", a + b if is_faithful else [_UNFAITHFUL]).tobytes()
-
-
-class _Memory(dict):
-    """The results for a bounded number of short words. The earliest, mostly frequent ones, stay."""
-
-    def __init__(self, compute: Callable[[str], bytes]):
-        self._compute = compute
-
-    def __missing__(self, word: str) -> bytes:
-        if len(self) >= _REMEMBERED_WORDS:
-            earliest = list(islice(self.items(), _REMEMBERED_WORDS * 3 // 4))
-            self.clear()
-            self.update(earliest)
-        result = self._compute(word)
-        if len(word) <= _LONGEST_REMEMBERED:
-            self[word] = result
-        return result
+        spell = self._spellings.__getitem__
+        if not b"".join(map(spell, a)) == b" " + text.encode() == b"".join(map(spell, b)):
+            return []
+        codes = np.array(a + b, _CODE)
+        ends = self._sizes.take(codes).cumsum()
+        ends[len(a) :] -= ends[len(a) - 1]
+        order = np.argsort(ends, kind="stable")
+        word_ends = np.cumsum([len(word.encode()) + 1 for word in words])
+        cuts = np.searchsorted(ends[order], word_ends, side="right") * _CODE.itemsize
+        packed = codes[order].tobytes()
+        return [packed[start:end] for start, end in pairwise([0, *cuts.tolist()])]
 
 
 def _byte_level_spellings(tokenizer: Tokenizer) -> list[bytes]:
