@@ -27,6 +27,7 @@ from retailflow.plans import (
     order_desk,
     rebuilds,
     receivables,
+    renumbering,
     replay,
     reports,
     trading,
@@ -52,6 +53,7 @@ _MODULES = (
     customers,
     key_changes,
     key_requests,
+    renumbering,
     replay,
     line_changes,
     trading,

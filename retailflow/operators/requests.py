@@ -33,7 +33,7 @@ ACCEPTED = "accepted"
 MISSING_VALUE = "missing_value"
 UNKNOWN_ORDER, UNKNOWN_BOOK = "unknown_order", "unknown_book"
 DELETED, BLOCKED, UNKNOWN = "deleted", "blocked", "unknown"
-ID_IN_USE = "id_in_use"
+ID_IN_USE, ORDER_DELETED = "id_in_use", "order_deleted"
 
 # Later than any request.
 NEVER = 2**63 - 1

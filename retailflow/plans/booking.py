@@ -2,6 +2,10 @@
 
 A `DeskBatch` checks requests against the stored tables, `judge` follows those for new orders to
 their creation, `hand_out_ids` numbers lines and payments, and `desk_writes` states the effects.
+
+A link, the `order_seq` of a request, means one and the same order for good. Across runs it is
+resolved in `order_links`, which every delete and id change keeps current. A request for an order
+that has been deleted since is refused as "order_deleted".
 """
 
 from __future__ import annotations
@@ -15,11 +19,12 @@ from pyspark.sql import functions as F
 from retailflow.functions.dates import utc_day
 from retailflow.functions.money import money_or_zero, or_zero
 from retailflow.operators.changes import as_inserts
-from retailflow.operators.joins import near_keys, rows_naming, stack
+from retailflow.operators.joins import lookup, near_keys, rows_naming, stack
 from retailflow.operators.requests import (
     ADD_LINE,
     CREATE_ORDER,
     ORDER_COLUMNS,
+    ORDER_DELETED,
     PAYING_KINDS,
     SELLING_KINDS,
     SET_STATUS,
@@ -31,13 +36,22 @@ from retailflow.operators.requests import (
 )
 from retailflow.operators.running import with_new_ids
 from retailflow.operators.totals import line_sums, paid_per_order
-from retailflow.plans.bookkeeping import RequestBatch, as_received, journal_since, stock_writes
+from retailflow.plans.bookkeeping import (
+    RequestBatch,
+    as_received,
+    issued_lines,
+    journal_since,
+    stock_writes,
+)
 from retailflow.schema import NEW_ORDER_STATUS, SALE
 from retailflow.session import together
 from retailflow.sources.scratch import materialize
 from retailflow.sources.store import Append, Merge, Replace, Store, Write
 from retailflow.sources.tables import read_table
 
+LINKS = "order_links"
+
+_SEEN_REQUESTS = ("handled_requests", "passed_requests")
 _NUMBERED_TABLES = ("sales_orders", "order_lines", "payments", "stock_movements")
 
 
@@ -108,16 +122,39 @@ def judge(
     last_id = _at_least(last_ids["sales_orders"], orders_after)
     creating = screened.where(is_accepted() & of_kind(CREATE_ORDER)).select("seq")
     created = with_new_ids(creating, ["seq"], {"order_id": (last_id, F.lit(True))})
-    arrivals = [created, screened.select("seq"), *([] if passed is None else [passed])]
+    arrivals = [created.withColumn("created_id", F.col("order_id")), screened.select("seq")]
+    if passed is not None:
+        arrivals.append(passed)
     if "handled_requests" in store.tables:
-        made = F.when(is_accepted() & of_kind(CREATE_ORDER), F.col("order_id")).alias("order_id")
-        handled = store.read("handled_requests").select("seq", made)
+        earlier = [store.read(name).select("seq") for name in _SEEN_REQUESTS]
         followed = screened.where("creating_seq < seq").selectExpr("creating_seq AS seq")
-        arrivals.append(
-            rows_naming(stack([handled, store.read("passed_requests")]), followed, "seq")
-        )
-    seen = stack(arrivals).groupBy("seq").agg(F.max("order_id").alias("order_id"))
-    return follow_creations(screened, seen.withColumn("created", F.isnotnull("order_id")))
+        arrivals.append(rows_naming(stack([store.read(LINKS), *earlier]), followed, "seq"))
+    seen = stack(arrivals).groupBy("seq").agg(
+        F.max("order_id").alias("order_id"), (F.count("created_id") > 0).alias("created")
+    )
+    is_too_late = is_accepted() & F.isnull("target_id")
+    return follow_creations(screened, seen).withColumn(
+        "outcome", F.when(is_too_late, ORDER_DELETED).otherwise(F.col("outcome"))
+    )
+
+
+def with_linked_orders(store: Store, requests: DataFrame) -> DataFrame:
+    """Fill in the `order_id` of unhandled requests that link to an order of an earlier run."""
+    if LINKS not in store.tables:
+        return requests
+    is_linked = F.expr("order_id IS NULL AND order_seq < seq")
+    followed = requests.where(is_linked).selectExpr("order_seq AS seq")
+    links = rows_naming(store.read(LINKS), followed, "seq")
+    keyed = requests.withColumn("link", F.nvl(F.when(is_linked, F.col("order_seq")), "seq"))
+    joined = lookup(keyed, links.selectExpr("seq AS link", "order_id AS linked_id"), "link")
+    return joined.withColumn("order_id", F.nvl("order_id", "linked_id")).select(requests.columns)
+
+
+def link_write(booked: DataFrame, streamed: bool = False) -> Append:
+    """Link the requests that create an order to it. `streamed` ids depend on the arrival order."""
+    made = booked.where(is_accepted() & of_kind(CREATE_ORDER))
+    ids = dict.fromkeys(("created_id", "order_id"), F.col("target_id"))
+    return Append(LINKS, made.withColumns({**ids, "streamed": F.lit(streamed)}))
 
 
 def _at_least(last_id: int, floor: int | None) -> int:
@@ -135,11 +172,12 @@ def hand_out_ids(store: Store, judged: DataFrame, lines_after: int | None = None
     return materialize(with_new_ids(judged, ["seq"], ids))
 
 
-def desk_writes(batch: DeskBatch, booked: DataFrame) -> list[Write]:
-    """What booked requests do to orders, lines, payments, stock, ledger and journal."""
-    store = batch.store
+def desk_writes(batch: DeskBatch, booked: DataFrame, streamed: bool = False) -> list[Write]:
+    """What booked requests do to orders, links, lines, payments, stock, ledger and journal."""
     sales, journal = together(
-        store.spark, partial(sale_writes, store, booked), partial(batch.journal_writes, booked)
+        batch.store.spark,
+        partial(sale_writes, batch.store, booked, streamed),
+        partial(batch.journal_writes, booked),
     )
     return [*sales, *journal, Append("payments", new_payments(booked))]
 
@@ -207,13 +245,13 @@ def stored_line_sums(store: Store, order_ids: DataFrame) -> DataFrame:
     return line_sums(rows_naming(store.read("order_lines"), order_ids, "order_id"), "order_id")
 
 
-def sale_writes(store: Store, booked: DataFrame) -> list[Write]:
+def sale_writes(store: Store, booked: DataFrame, streamed: bool = False) -> list[Write]:
     """As `desk_writes`, for requests among which there are no payments."""
     lines = new_lines(booked)
     inserts = as_inserts(lines, SALE, F.col("seq"), F.col("requested_at"))
     moves = stock_writes(store, inserts, "shop_requests")
-    added = [Append("order_lines", lines), Append("issued_lines", inserts)]
-    return [order_write(store, booked), *added, *moves]
+    added = [Append("order_lines", lines), Append("issued_lines", issued_lines(inserts))]
+    return [order_write(store, booked), link_write(booked, streamed), *added, *moves]
 
 
 def new_statuses(store: Store, judged: DataFrame) -> DataFrame:

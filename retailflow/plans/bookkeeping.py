@@ -11,6 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from retailflow.errors import RefusedBatchError
 from retailflow.operators.changes import ledger_rows, movements, with_moved_stock
 from retailflow.operators.joins import (
     is_broadcastable,
@@ -20,19 +21,11 @@ from retailflow.operators.joins import (
     without_copies,
 )
 from retailflow.operators.requests import is_accepted, of_kind
-from retailflow.schema import TABLES
+from retailflow.schema import SHOP_TABLES, SIDES, TABLES
 from retailflow.sources import files
 from retailflow.sources.scratch import materialize
-from retailflow.sources.store import Append, Merge, Store, Write
-from retailflow.sources.tables import read_table
-
-
-class RefusedBatchError(ValueError):
-    """A job has refused its input as a whole, and has published nothing."""
-
-
-class InconsistentStoreError(RuntimeError):
-    """A job's check of the tables that it wrote has failed."""
+from retailflow.sources.store import Append, Merge, Replace, Store, Write
+from retailflow.sources.tables import read_table, table_names
 
 
 def refuse_batch_if_any(refused: DataFrame) -> None:
@@ -114,6 +107,13 @@ def stock_writes(store: Store, changes: DataFrame, source: str) -> list[Write]:
     return [Merge("books", books), ledger_write(store, moved, source)]
 
 
+def issued_lines(inserts: DataFrame) -> DataFrame:
+    """The inserts of lines that the store has numbered, as rows of `issued_lines`."""
+    return inserts.withColumns(
+        {side.header_key: F.when(F.col("side") == side.name, F.col("header_id")) for side in SIDES}
+    )
+
+
 def ledger_write(store: Store, moved: DataFrame, source: str) -> Append:
     """Log the movements of a feed, but for those whose `seq` the ledger has from that feed.
 
@@ -126,6 +126,14 @@ def ledger_write(store: Store, moved: DataFrame, source: str) -> Append:
     return Append("stock_movements", ledger_rows(moved, last_id, source))
 
 
+def open_whole_shop(spark: SparkSession, folder: str, store_folder: str | None) -> Store:
+    """The store. A new one starts from all shop tables of `folder`, those in `partners` too."""
+    store = Store.open(spark, store_folder, seed=folder)
+    held = [] if store.version else table_names(spark, folder)
+    lacking = [name for name in SHOP_TABLES if name in held and name not in store.tables]
+    return store.stage(Replace(name, read_table(spark, folder, name)) for name in lacking)
+
+
 def store_to_replace_in(spark: SparkSession, folder: str, out_folder: str | None) -> Store:
     """The store in which a job replaces whole tables by ones that it derives from `folder`.
 

@@ -16,7 +16,7 @@ from retailflow.operators.records import judge_records, loaded_rows
 from retailflow.operators.references import with_broken_reference
 from retailflow.operators.running import with_new_ids
 from retailflow.operators.totals import refreshed_totals
-from retailflow.plans.bookkeeping import refuse_batch_if_any, stock_writes
+from retailflow.plans.bookkeeping import issued_lines, refuse_batch_if_any, stock_writes
 from retailflow.schema import SHOP_TABLES, SIDES, Table
 from retailflow.sources.delivery import read_delivery
 from retailflow.sources.scratch import materialize
@@ -143,4 +143,4 @@ def _line_effects(store: Store, name: str, added: DataFrame, now: datetime) -> l
     inserts = as_inserts(added, side, F.col("seq"), F.lit(now))
     # Every call numbers its rows anew, so each is a source of its own in the ledger.
     moves = stock_writes(store, inserts, f"insert {store.version + 1}")
-    return [Merge(side.headers, headers), Merge("issued_lines", inserts), *moves]
+    return [Merge(side.headers, headers), Merge("issued_lines", issued_lines(inserts)), *moves]

@@ -2,7 +2,8 @@
 
 What a delete does to the children is declared per reference in `retailflow.schema`, so the
 functions on a `Store` work for any shop table. Folders work as in `retailflow.plans.order_desk`.
-As a delete cascades it moves no stock and logs nothing in the ledger.
+As a delete cascades it moves no stock and logs nothing in the ledger. The notes that jobs keep on
+rows, such as `order_links`, are children like any other, so they never name the wrong row.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retailflow.functions.money import money_or_zero, or_zero
-from retailflow.operators.joins import flag_known, lookup, stack
+from retailflow.operators.joins import flag_known, lookup, near_keys, stack
 from retailflow.operators.requests import (
     ACCEPTED,
     BLOCKED,
@@ -36,7 +37,7 @@ from retailflow.operators.requests import (
 )
 from retailflow.operators.totals import line_sums, paid_per_order
 from retailflow.plans.bookkeeping import RequestBatch
-from retailflow.schema import CASCADE, RESTRICT, SET_NULL, SHOP_TABLES, Table, children_of
+from retailflow.schema import CASCADE, RESTRICT, SET_NULL, SHOP_TABLES, TABLES, Table, children_of
 from retailflow.sources.scratch import materialize, materialize_all
 from retailflow.sources.store import Merge, Replace, Store, Write
 
@@ -155,7 +156,7 @@ def delete_writes(store: Store, ids: Mapping[str, DataFrame]) -> list[Write]:
     """
 
     def write(table: Table, rules: Mapping[str, str]) -> Merge:
-        rows, removed = store.read(table.name), F.lit(False)
+        rows, removed = _rows_near(store, table, {name: ids[name] for name in rules}), F.lit(False)
         for parent, rule in rules.items():
             key, gone = SHOP_TABLES[parent].id_column, f"{parent}_gone"
             rows = flag_known(rows, ids[parent], key, gone)
@@ -182,15 +183,15 @@ def rekey_writes(store: Store, new_ids: Mapping[str, DataFrame]) -> list[Write]:
     """
 
     def write(table: Table, parents: Sequence[str]) -> Write:
-        rows = store.read(table.name).withColumn("old_key", F.struct(table.key))
-        rows = rows.withColumn("moved", F.lit(False))
+        rows = _rows_near(store, table, {name: new_ids[name] for name in parents})
+        rows = rows.withColumns({"old_key": F.struct(table.key), "moved": F.lit(False)})
         for parent in parents:
             key = SHOP_TABLES[parent].id_column
             moved = {
                 key: F.coalesce("new_id", key), "moved": F.col("moved") | F.isnotnull("new_id")
             }
             rows = lookup(rows, new_ids[parent], key).withColumns(moved).drop("new_id")
-        if table.key_size > 1:
+        if any(field.name in table.key for field in table.references):
             # Pairs may be stored twice or come to coincide, which a merge by key cannot express.
             return Replace(table.name, rows)
         rows = rows.where("moved").withColumn("vacated", F.lit(False))
@@ -210,11 +211,18 @@ def stored_children(store: Store, name: str, on_delete: str | None = None) -> li
     """The tables of the store that refer to a table, or only those with a given delete rule."""
     return [
         child
-        for child, field in children_of(name)
+        for child, field in children_of(name, TABLES)
         if child.name in store.tables and on_delete in (None, field.on_delete)
     ]
 
 
+def _rows_near(store: Store, table: Table, ids: Mapping[str, DataFrame]) -> DataFrame:
+    """At least the rows of a table that carry one of the ids, given by their own table."""
+    (parent, named), *others = ids.items()
+    rows = store.read(table.name)
+    return rows if others else near_keys(rows, named, SHOP_TABLES[parent].id_column)
+
+
 def _deleted(judged: DataFrame) -> DataFrame:
     return judged.where(F.col("outcome") == DELETED)
 

@@ -9,11 +9,10 @@ and no repeated id.
 
 from __future__ import annotations
 
-import logging
 from collections import Counter
 from collections.abc import Iterator, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retailflow.operators.components import with_group_id
@@ -31,8 +30,9 @@ from retailflow.operators.requests import (
 )
 from retailflow.operators.running import running_sum, with_running
 from retailflow.operators.serial import settle_in_order
-from retailflow.plans.bookkeeping import InconsistentStoreError, journal_since, unhandled
-from retailflow.plans.key_changes import delete_writes, rekey_writes, stored_children
+from retailflow.plans.bookkeeping import journal_since, open_whole_shop, unhandled
+from retailflow.plans.integrity import ROW, all_mentions, mentions, publish_checked
+from retailflow.plans.key_changes import delete_writes, rekey_writes
 from retailflow.schema import (
     CASCADE,
     PARENT_TABLES,
@@ -42,17 +42,13 @@ from retailflow.schema import (
     Table,
     children_of,
 )
-from retailflow.session import side_by_side
 from retailflow.sources.scratch import materialize
-from retailflow.sources.store import Append, Replace, Store, Write
-from retailflow.sources.tables import read_shop_tables, read_table
-
-logger = logging.getLogger(__name__)
+from retailflow.sources.store import Append, Store
+from retailflow.sources.tables import read_table
 
 CHANGED, UNCHANGED = "changed", "unchanged"
 
 _JOURNAL = "handled_key_requests"
-_ROW = ["table_name", "row_id"]
 _COUNTS = {RESTRICT: "blocking_rows", CASCADE: "removed_rows", SET_NULL: "cleared_rows"}
 # Whether a row may be deleted depends only on the deletes in the tables of earlier steps.
 _DELETE_STEPS = (
@@ -75,20 +71,20 @@ def delete_parent_rows(
     with the number of rows that block it, or that its delete removes or detaches.
     """
     store, requests = _open(spark, folder, store_folder, DELETE_ROW)
-    stored = stack(_mentions(store.read(name), name) for name in PARENT_TABLES)
-    asking = materialize(lookup(requests, _named_by(requests, stored), _ROW, "left_semi"))
+    stored = stack(mentions(store.read(name), name) for name in PARENT_TABLES)
+    asking = materialize(lookup(requests, _named_by(requests, stored), ROW, "left_semi"))
 
     ends: dict[str, DataFrame] = {}
     for names in _DELETE_STEPS:
-        blockers = _named_by(asking, _children(store, names, [RESTRICT], ends)).groupBy(_ROW)
-        held = lookup(asking, blockers.agg(F.max("gone").alias("held_until")), _ROW)
+        blockers = _named_by(asking, _children(store, names, [RESTRICT], ends)).groupBy(ROW)
+        held = lookup(asking, blockers.agg(F.max("gone").alias("held_until")), ROW)
         free = held.where(F.col("table_name").isin(*names)).where("(seq < held_until) IS NOT TRUE")
-        first = materialize(free.groupBy(_ROW).agg(F.min("seq").alias("end")))
+        first = materialize(free.groupBy(ROW).agg(F.min("seq").alias("end")))
         ends |= {name: _of_table(first, name) for name in names}
 
     # Going back in time, children appear at their delete, so a running sum counts those left.
     children = _named_by(asking, _children(store, PARENT_TABLES, list(_COUNTS), ends))
-    leaving = children.groupBy(*_ROW, "gone", "rule").count()
+    leaving = children.groupBy(*ROW, "gone", "rule").count()
     timeline = stack([leaving, asking]).withColumns(
         {"backwards": F.bitwise_not(F.coalesce("seq", "gone")), "is_request": F.isnotnull("seq")}
     )
@@ -97,10 +93,10 @@ def delete_parent_rows(
         for rule, name in _COUNTS.items()
     }
     counted = with_running(
-        materialize(timeline), _ROW, ["backwards", "is_request", "rule"], present
+        materialize(timeline), ROW, ["backwards", "is_request", "rule"], present
     )
-    all_ends = stack(_mentions(rows, name, "end") for name, rows in ends.items())
-    counted = lookup(counted.where("is_request"), all_ends, _ROW).drop(*_ROW, "kind", "new_id")
+    all_ends = stack(mentions(rows, name, "end") for name, rows in ends.items())
+    counted = lookup(counted.where("is_request"), all_ends, ROW).drop(*ROW, "kind", "new_id")
     outcome = (
         F.when(F.isnull("row_id"), MISSING_VALUE)
         .when(F.expr("is_request IS NULL OR seq > end"), UNKNOWN)
@@ -111,10 +107,10 @@ def delete_parent_rows(
         F.when(outcome == (BLOCKED if rule == RESTRICT else DELETED), F.col(name)).otherwise(0)
         for rule, name in _COUNTS.items()
     )
-    judged = requests.join(counted, "seq", "left").select("seq", *_ROW, outcome, *counts)
-    judged = materialize(judged.toDF("seq", *_ROW, "outcome", *_COUNTS.values()))
+    judged = requests.join(counted, "seq", "left").select("seq", *ROW, outcome, *counts)
+    judged = materialize(judged.toDF("seq", *ROW, "outcome", *_COUNTS.values()))
     handled = judged.withColumns({"kind": F.lit(DELETE_ROW), "new_id": F.lit(None)})
-    _publish_checked(store, [*delete_writes(store, ends), Append(_JOURNAL, handled)])
+    publish_checked(store, [*delete_writes(store, ends), Append(_JOURNAL, handled)])
     return judged
 
 
@@ -131,25 +127,25 @@ def rekey_parent_rows(
     complete = requests.dropna(subset=["row_id", "new_id"])
     named = complete.selectExpr("table_name", "explode(array(row_id, new_id)) AS row_id").distinct()
     links = complete.select(
-        F.xxhash64(*_ROW), F.xxhash64("table_name", "new_id")
+        F.xxhash64(*ROW), F.xxhash64("table_name", "new_id")
     ).toDF("old", "new")
-    named = with_group_id(named.withColumn("node", F.xxhash64(*_ROW)), "node", links)
+    named = with_group_id(named.withColumn("node", F.xxhash64(*ROW)), "node", links)
     named = materialize(named.drop("node"))
 
-    facts = lookup(_all_mentions(store), named, _ROW, "inner").groupBy("group_id", *_ROW)
+    facts = lookup(all_mentions(store), named, ROW, "inner").groupBy("group_id", *ROW)
     facts = facts.agg(
         F.bool_or(F.isnull("child")).alias("stored"), F.count("child").alias("children")
     )
-    events = stack([facts, lookup(complete, named, _ROW, "inner")])
-    events = events.select("group_id", "seq", *_ROW, "new_id", "stored", "children")
+    events = stack([facts, lookup(complete, named, ROW, "inner")])
+    events = events.select("group_id", "seq", *ROW, "new_id", "stored", "children")
     settled = materialize(settle_in_order(events, _rekey_in_order, _REKEYED))
 
-    moves = settled.where("seq IS NULL").select(*_ROW, "new_id")
+    moves = settled.where("seq IS NULL").select(*ROW, "new_id")
     incomplete = requests.where("row_id IS NULL OR new_id IS NULL").drop("kind")
     incomplete = incomplete.withColumn("outcome", F.lit(MISSING_VALUE))
     judged = stack([settled.where("seq IS NOT NULL"), incomplete])
     writes = rekey_writes(store, {name: _of_table(moves, name) for name in PARENT_TABLES})
-    _publish_checked(
+    publish_checked(
         store, [*writes, Append(_JOURNAL, judged.withColumn("kind", F.lit(REKEY_ROW)))]
     )
     return judged
@@ -182,10 +178,7 @@ def _open(
     spark: SparkSession, folder: str, store_folder: str | None, kind: str
 ) -> tuple[Store, DataFrame]:
     """The store, and its unhandled requests with their `table_name`, `row_id` and `new_id`."""
-    store = Store.open(spark, store_folder, seed=folder)
-    if not store.version:
-        given = read_shop_tables(spark, folder).items()
-        store = store.stage(Replace(name, rows) for name, rows in given if name not in store.tables)
+    store = open_whole_shop(spark, folder, store_folder)
 
     def argument(prefix: str) -> Column:
         cases = (
@@ -197,36 +190,18 @@ def _open(
         read_table(spark, folder, "linked_requests")
         .where(of_kind(kind) & F.col("table_name").isin(*PARENT_TABLES))
         .select("seq", "kind", "table_name", argument(""), argument("new_"))
-        .toDF("seq", "kind", *_ROW, "new_id")
+        .toDF("seq", "kind", *ROW, "new_id")
     )
     return store, materialize(unhandled(feed, journal_since(store, _JOURNAL, feed)))
 
 
-def _mentions(rows: DataFrame, parent: str, *others: str) -> DataFrame:
-    key = SHOP_TABLES[parent].id_column
-    return rows.selectExpr(f"'{parent}' AS table_name", f"{key} AS row_id", *others)
-
-
 def _of_table(rows: DataFrame, name: str) -> DataFrame:
     picked = rows.where(F.col("table_name") == name).drop("table_name")
     return picked.withColumnRenamed("row_id", SHOP_TABLES[name].id_column)
 
 
-def _named_by(requests: DataFrame, mentions: DataFrame) -> DataFrame:
-    return lookup(mentions, requests.select(_ROW).distinct(), _ROW, "left_semi")
-
-
-def _all_mentions(store: Store) -> DataFrame:
-    """Every parent row, and every non-null reference with the name of its `child` table."""
-    mentions = [
-        _mentions(store.read(name), name, "string(NULL) AS child") for name in PARENT_TABLES
-    ]
-    mentions += [
-        _mentions(store.read(child.name), name, f"'{child.name}' AS child")
-        for name in PARENT_TABLES
-        for child in stored_children(store, name)
-    ]
-    return stack(mentions).where("row_id IS NOT NULL")
+def _named_by(requests: DataFrame, rows: DataFrame) -> DataFrame:
+    return lookup(rows, requests.select(ROW).distinct(), ROW, "left_semi")
 
 
 def _children(
@@ -243,26 +218,8 @@ def _children(
         return rows
 
     return stack(
-        _mentions(with_gone(child, parent), parent, "gone", f"'{field.on_delete}' AS rule")
+        mentions(with_gone(child, parent), parent, "gone", f"'{field.on_delete}' AS rule")
         for parent in parents
         for child, field in children_of(parent)
         if field.on_delete in rules
     )
-
-
-def _faults(store: Store) -> Counter:
-    """The number of orphans per parent and child table, and under no child that of repeated ids."""
-    counts = _all_mentions(store).groupBy(*_ROW, "child").count()
-    stored = F.bool_or(F.isnull("child")).over(Window.partitionBy(*_ROW))
-    faults = F.when(F.isnull("child"), F.col("count") - 1).when(~stored, F.col("count"))
-    summed = counts.withColumn("faults", faults).groupBy("table_name", "child").sum("faults")
-    return Counter({(parent, child): count or 0 for parent, child, count in summed.collect()})
-
-
-def _publish_checked(store: Store, writes: Sequence[Write]) -> None:
-    staged = store.stage(writes)
-    before, after = side_by_side(store.spark, _faults, [store, staged])
-    logger.info("orphans and repeated ids before: %s; after: %s", dict(before), dict(after))
-    if arisen := after - before:
-        raise InconsistentStoreError(f"New orphans or repeated ids: {dict(arisen)}")
-    staged.publish()

@@ -122,6 +122,7 @@ def _with_reason(store: Store, changes: DataFrame) -> DataFrame:
     if "issued_lines" in store.tables:
         line = F.struct("header_id", "book_id")
         issued = rows_naming(store.read("issued_lines"), changes, "line_id")
+        issued = issued.withColumn("header_id", F.coalesce(*(side.header_key for side in SIDES)))
         changes = lookup(changes, issued.select(*LINE_KEY, line.alias("issued")), LINE_KEY)
         means_another = (F.col("op") == INSERT) | (F.col("issued") != line)
         reason = reason.when(F.col("issued").isNotNull() & means_another, "line_id_in_use")

@@ -5,7 +5,8 @@ Each job reads the `shop_requests` of `folder` and publishes one new version of
 is a trial run on a throwaway store. Results describe the requests handled by this run.
 
 A request that names its order by the `order_seq` of a request that the store has not seen is not
-refused for good. It stays in `waiting_requests` until a later run has seen that one.
+refused for good. It stays in `waiting_requests` until a later run has seen that one. Such a link
+follows its order to any new id, and is refused once the order has been deleted.
 """
 
 from __future__ import annotations

@@ -1,11 +1,12 @@
 """Applying the whole request log, all kinds interleaved, with the result of going one by one.
 
 Folders work as in `retailflow.plans.order_desk`. Each kind behaves as in its own job, but sees the
-effects of all earlier requests. Three rules arise only from mixing them:
+effects of all earlier requests. These rules arise only from mixing them:
 
 * `order_id` and `customer_id` name rows that were stored before the run. In their place, any
   request may give the `order_seq` of the request that created its order, or the `customer_seq` of
   the form that inserted or matched its customer. A book is named by the id it has at the time.
+* An order that an earlier run created is a stored one, whether it is named by id or by link.
 * A book that the ledger refers to cannot be deleted, even once its lines are gone.
 * An id that orphan lines carry counts as in use, so that no rekeyed book takes them over.
 """
@@ -46,7 +47,7 @@ from retailflow.operators.requests import (
 )
 from retailflow.operators.running import running_count, running_sum, with_running
 from retailflow.plans import booking
-from retailflow.plans.bookkeeping import RequestBatch, stock_writes
+from retailflow.plans.bookkeeping import RequestBatch, issued_lines, stock_writes
 from retailflow.plans.key_changes import delete_writes, rekey_writes
 from retailflow.plans.line_edits import edit_writes, judge_edits
 from retailflow.schema import SALE, SHOP_TABLES
@@ -85,7 +86,7 @@ def _replay(store: Store, log: DataFrame, with_shipments: bool) -> DataFrame:
     store = store if with_shipments else store.unseeded("shipments")
     batch = RequestBatch(store, log)
     arguments = (*ORDER_COLUMNS, "customer_seq", "new_book_id", "publisher_id", "person")
-    requests = materialize(batch.unhandled(*arguments))
+    requests = materialize(booking.with_linked_orders(store, batch.unhandled(*arguments)))
     verdicts = judge_interleaved(requests, {name: store.read(name) for name in SHOP_TABLES})
     forms = _judge_forms(store, requests, verdicts)
     leaving = _with_customer_id(verdicts.customers.where(of_kind(DELETE_CUSTOMER)), forms)
@@ -107,8 +108,9 @@ def _replay(store: Store, log: DataFrame, with_shipments: bool) -> DataFrame:
     staged = store.stage(
         [
             booking.order_write(store, booked),
+            booking.link_write(booked),
             Append("order_lines", added),
-            Append("issued_lines", inserted),
+            Append("issued_lines", issued_lines(inserted)),
             Append("payments", booking.new_payments(paying)),
             Merge("customers", saved_customers(forms, store.read("customers"))),
             *stock_writes(store, changes, "shop_requests"),

@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retailflow.defaults import stamp
+from retailflow.errors import InconsistentStoreError
 from retailflow.functions.money import money, money_or_zero, or_zero
 from retailflow.operators.joins import stack
 from retailflow.operators.totals import paid_per_order, with_derived_totals
-from retailflow.plans.bookkeeping import InconsistentStoreError
 from retailflow.plans.line_changes import FEED, apply_changes
 from retailflow.plans.order_desk import process_order_requests
 from retailflow.plans.rebuilds import build_store

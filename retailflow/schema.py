@@ -22,8 +22,8 @@ STOCK_IN, STOCK_OUT = MOVEMENT_KINDS = ("entrada", "salida")
 NEW_ORDER_STATUS = "pendiente"
 NEW_SHIPMENT_STATUS = "preparando"
 
-# What deleting a parent row does to the rows that refer to it.
-RESTRICT, CASCADE, SET_NULL = "restrict", "cascade", "set null"
+# What deleting a parent row does to the rows that refer to it. Only a job's own notes may be kept.
+RESTRICT, CASCADE, SET_NULL, KEEP = "restrict", "cascade", "set null", "keep"
 
 
 @dataclass(frozen=True)
@@ -76,8 +76,8 @@ class Table:
     @property
     def sort_order(self) -> list[str]:
         """How a compacted store keeps the rows: by their order or purchase, if any, then by key."""
-        headers = [name for name in ("order_id", "purchase_id") if name in self.columns]
-        return list(dict.fromkeys([*headers, *self.key])) if self.references else self.key
+        owners = [field.name for field in self.references if not field.optional]
+        return [name for name in ("order_id", "purchase_id") if name in owners] + self.key
 
     @property
     def references(self) -> list[Field]:
@@ -313,7 +313,8 @@ FEED_TABLES["linked_requests"] = _table(
 )
 
 # What the jobs keep in a store beside the shop: journals that make reruns harmless, quarantines,
-# partial imports, copies laid out by date, and the figures that the streams keep current.
+# partial imports, copies laid out by date, and the figures that the streams keep current. Where
+# these refer to a shop table, they follow its deletes and id changes in the same version.
 JOB_TABLES = _by_name(
     _table(
         "handled_changes",
@@ -330,13 +331,26 @@ JOB_TABLES = _by_name(
         _id("seq"),
         _text("kind"),
         _text("outcome"),
-        _id("order_id", optional=True),
+        _id("order_id", "sales_orders", optional=True, on_delete=SET_NULL),
+    ),
+    # From the request that created an order to its first and present id, null once it is deleted.
+    _table(
+        "order_links",
+        _id("seq"),
+        _id("created_id"),
+        _id("order_id", "sales_orders", optional=True, on_delete=SET_NULL),
+        Field("streamed", "boolean"),
     ),
     _table("waiting_requests", *FEED_TABLES["shop_requests"].fields),
     _table("passed_requests", _id("seq")),
-    _table("streamed_orders", _id("order_id")),
     _table(
-        "issued_lines", _id("line_id"), _text("side"), _id("header_id"), _id("book_id"), key_size=2
+        "issued_lines",
+        _id("line_id"),
+        _text("side"),
+        _id("order_id", "sales_orders", optional=True, on_delete=KEEP),
+        _id("purchase_id", "purchases", optional=True, on_delete=KEEP),
+        _id("book_id", "books", on_delete=KEEP),
+        key_size=2,
     ),
     _table(
         "handled_key_requests",
@@ -426,11 +440,11 @@ JOB_TABLES = _by_name(
 TABLES = SHOP_TABLES | _by_name(PARTNERS) | FEED_TABLES | JOB_TABLES
 
 
-def children_of(parent: str) -> list[tuple[Table, Field]]:
-    """The shop tables that refer to `parent`, each with the referring field."""
+def children_of(parent: str, among: dict[str, Table] = SHOP_TABLES) -> list[tuple[Table, Field]]:
+    """The tables that refer to `parent`, each with the referring field."""
     return [
         (table, field)
-        for table in SHOP_TABLES.values()
+        for table in among.values()
         for field in table.references
         if field.parent == parent
     ]

@@ -148,7 +148,7 @@ class Store:
         return self if self.version else replace(self, tables=tables)
 
     def stage(self, writes: Iterable[Write]) -> Store:
-        """Carry out writes, at most one per table, that only the returned store can see so far."""
+        """Carry out writes, at most one merge per table, that only the returned store can see."""
         writes = list(writes)
         tables = dict(self.tables)
         for write, part in zip(writes, side_by_side(self.spark, self._write, writes)):

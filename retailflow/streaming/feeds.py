@@ -25,7 +25,7 @@ from retailflow.plans import booking
 from retailflow.plans.bookkeeping import RequestBatch, ledger_write
 from retailflow.plans.line_changes import FEED, apply_changes, touched_rows
 from retailflow.sources.scratch import materialize
-from retailflow.sources.store import Append, Merge, Replace, Store
+from retailflow.sources.store import Merge, Replace, Store
 from retailflow.streaming.runner import FeedRun
 
 
@@ -76,7 +76,7 @@ def stream_order_requests(
     arrives. An order is shown as "stored" under its id, or as "created" under the creating `seq`.
 
     The ids of the orders that the stream creates depend on arrival, so its requests can name those
-    only by `order_seq`. Every other stored order, whenever it was stored, is named by its id.
+    only by `order_seq`, until they are given another id. Every other order is named by its id.
     """
     run = FeedRun(spark, "order_requests", folder, store_folder, progress_folder)
     floor = run.store.marks.get("order_id_floor")
@@ -85,9 +85,9 @@ def stream_order_requests(
 
     def take(store: Store, arrived: DataFrame) -> Store:
         batch = booking.DeskBatch.of(store, arrived, of_kind(*ORDER_KINDS))
-        booked = booking.hand_out_ids(store, batch.judged(store.read("streamed_orders"), floor))
-        created = booking.served_orders(booked.where(of_kind(CREATE_ORDER)))
-        writes = [*booking.desk_writes(batch, booked), Append("streamed_orders", created)]
+        hidden = store.read(booking.LINKS).where("streamed AND order_id = created_id")
+        booked = booking.hand_out_ids(store, batch.judged(hidden, floor))
+        writes = booking.desk_writes(batch, booked, streamed=True)
         return store.publish(writes, order_id_floor=floor)
 
     store = run.catch_up(run.read("shop_requests", "received_at"), take)

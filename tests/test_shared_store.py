@@ -8,8 +8,8 @@ from decimal import Decimal
 
 import pytest
 
+from retailflow.errors import InconsistentStoreError, RefusedBatchError
 from retailflow.plans import line_changes, order_desk, rebuilds, reports, trading
-from retailflow.plans.bookkeeping import InconsistentStoreError, RefusedBatchError
 from retailflow.sources.store import Merge, Store
 from retailflow.streaming import feeds, running_figures
 from tests.shops import (
