@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import json
 import logging
 from collections.abc import Callable, Sequence
 from datetime import date, datetime, timezone
@@ -11,9 +12,12 @@ from datetime import date, datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 
 from retailflow.jobs import JOBS
+from retailflow.operators.field_lists import FieldList
 from retailflow.plans.catalog import run_sql
+from retailflow.plans.imports import csv_load_table
 from retailflow.plans.inserts import insert_parquet
 from retailflow.plans.layouts import answer_order_lookups
+from retailflow.plans.search import find
 from retailflow.session import build_session
 from retailflow.sources.store import Store
 from retailflow.streaming.feeds import give_up_waiting
@@ -27,7 +31,9 @@ def compact(spark: SparkSession, folder: str) -> None:
 COMMANDS: dict[str, Callable[..., DataFrame | None]] = {
     **JOBS,
     "sql": run_sql,
+    "find": find,
     "insert": insert_parquet,
+    "csv_load_table": csv_load_table,
     "answer_order_lookups": answer_order_lookups,
     "compact": compact,
     "give_up_waiting": give_up_waiting,
@@ -69,10 +75,12 @@ def _add_parameter(command: argparse.ArgumentParser, parameter: inspect.Paramete
         "date": date.fromisoformat,
         "datetime": _instant,
         "Bindings": _bindings,
+        "FieldLists": _field_lists,
     }
     parse = parsers.get(parameter.annotation.removesuffix(" | None"), str)
     if default is parameter.empty:
-        command.add_argument(parameter.name, type=parse)
+        is_list = parameter.annotation.startswith("list")
+        command.add_argument(parameter.name, type=parse, nargs="+" if is_list else None)
     elif parameter.annotation == "bool":
         command.add_argument(flag, action=argparse.BooleanOptionalAction, default=default)
     else:
@@ -88,3 +96,8 @@ def _instant(text: str) -> datetime:
 def _bindings(text: str) -> dict[str, str]:
     """Pairs such as `libros*.csv=books,clientes.txt=customers`."""
     return dict(pair.rsplit("=", 1) for pair in text.split(","))
+
+
+def _field_lists(text: str) -> dict[str, FieldList]:
+    """JSON such as `{"books": {"fields": ["book_id", "@name"], "formulas": {"title": "name"}}}`."""
+    return {target: FieldList(**listed) for target, listed in json.loads(text).items()}

@@ -4,13 +4,9 @@ from datetime import date, datetime, time, timezone
 
 # The last day of the books: balances and recency are reported as of this day.
 CLOSING_DAY = date(2025, 9, 30)
+CLOSING_TIME = datetime.combine(CLOSING_DAY, time(), timezone.utc)
 
 
-def stamp(given: datetime | None, store_folder: str | None) -> datetime:
-    """The time with which a job stamps new rows: the given one, or else the present.
-
-    A trial run, which has no store folder, takes the start of the closing day instead of the
-    present, so that its result can be repeated.
-    """
-    closing = datetime.combine(CLOSING_DAY, time(), timezone.utc)
-    return given or (datetime.now(timezone.utc) if store_folder else closing)
+def stamp(given: datetime | None) -> datetime:
+    """The time with which a job stamps new rows: the given one, or else the present."""
+    return given or datetime.now(timezone.utc)

@@ -23,6 +23,7 @@ DISCARDED = "discarded"
 # A quoted or a bare field and the comma after it. The quantifiers are possessive, so a record of
 # any length is matched without backtracking.
 _FIELD = r'("(?:[^"]++|"")*+"|[^",]*+),'
+_UNCLOSED = r'\A(?:(?:"(?:[^"]++|"")*+"|(?!"))[^,]*+,)*+"(?:[^"]++|"")*+\z'
 _WHOLE_NUMBER = r"\A-?[0-9]+\z"
 _AMOUNT = r"\A-?[0-9]+(\.[0-9]+)?\z"
 _DAY = r"\A[1-9][0-9]{3}-[0-9]{2}-[0-9]{2}\z"
@@ -62,6 +63,14 @@ def split_fields(record: Column) -> Column:
     return F.when(~record.contains('"'), F.split(record, ",")).when(well_formed, fields)
 
 
+def ends_enclosed(text: Column) -> Column:
+    """Whether a text that starts a record ends inside an enclosed field.
+
+    Only a quote at the start of a field opens one, so a stray quote harms its own record alone.
+    """
+    return text.contains('"') & text.rlike(_UNCLOSED)
+
+
 def check_fields(rules: Column, texts: Column) -> Column:
     """Per field, a struct of its `value`, `column_name`, `rule` and `field_value`.
 
@@ -100,8 +109,8 @@ def plain_record_pattern(fields: Sequence[Field]) -> str:
     def plain(field: Field) -> str:
         if field.listed:
             return "|".join(field.listed)
-        if field.max_length:
-            fitting = f"{{0,{field.max_length}}}+"
+        if field.type == "string":
+            fitting = f"{{0,{field.max_length or ''}}}+"
             return rf'"(?:[^"\\]|""){fitting}"|[^",\\]{fitting}'
         return _PLAIN[field.type]
 
@@ -129,5 +138,5 @@ def _value(rule: Column, text: Column) -> Column:
         .when(kind == YEAR, F.when(is_year(year), text))
         .when((kind == DISCARDED) | F.array_contains(listed, text), text)
         .when(F.size(listed) > 0, same_text)
-        .when(F.char_length(text) <= rule["max_length"], text)
+        .when(rule["max_length"].isNull() | (F.char_length(text) <= rule["max_length"]), text)
     )

@@ -35,6 +35,20 @@ def text_key(text: Column | str) -> Column:
     return F.when(F.octet_length(text) == F.char_length(text), lower).otherwise(bare)
 
 
+def collation_key(text: Column | str) -> Column:
+    """The text under the primary level of the Unicode Collation Algorithm, less trailing spaces.
+
+    Beyond case and accents this ignores character width, and equates "ß" with "ss" and a ligature
+    with its letters. Other spaces and punctuation count. No language's tailoring applies.
+    """
+    return F.collate(text, "UNICODE_CI_AI_RTRIM")
+
+
+def unique_key(text: Column | str, collated: bool = False) -> Column:
+    """What two unique values must not share: the `text_key`, or if asked the `collation_key`."""
+    return collation_key(text) if collated else text_key(text)
+
+
 def listed_spelling(text: Column, listed: Sequence[str]) -> Column:
     """The listed value that is the same text as `text`, or null. Each is its own key."""
     values = F.lit(list(listed))

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from retailflow.functions.csv_fields import is_year
-from retailflow.functions.text import listed_spelling, text_key
+from retailflow.functions.text import listed_spelling, unique_key
 from retailflow.operators.joins import lookup, stack
 from retailflow.schema import YEAR, Field, Table
 
@@ -62,7 +62,7 @@ def repeats(rows: DataFrame, identity: Sequence[str], order: str) -> DataFrame:
     return later.select(*identity, order)
 
 
-def violations(rows: DataFrame, table: Table) -> DataFrame:
+def violations(rows: DataFrame, table: Table, collated: bool = False) -> DataFrame:
     """One row per broken column, key or uniqueness rule: `row_key`, `rule` and `column_name`.
 
     A repeated key is reported once. Of the rows that share a unique text, all but the one with the
@@ -77,7 +77,7 @@ def violations(rows: DataFrame, table: Table) -> DataFrame:
         repeated_keys.select(row_key, F.lit("key").alias("rule")),
     ]
     if field := table.unique_field:
-        texts = rows.withColumn(field.name, text_key(field.name))
+        texts = rows.withColumn(field.name, unique_key(field.name, collated))
         found.append(
             repeats(texts, [field.name], table.id_column).select(
                 row_key, F.lit("unique").alias("rule"), F.lit(field.name).alias("column_name")

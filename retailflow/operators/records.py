@@ -20,7 +20,7 @@ from retailflow.functions.csv_fields import (
     plain_record_pattern,
     split_fields,
 )
-from retailflow.functions.text import text_key
+from retailflow.functions.text import unique_key
 from retailflow.operators.constraints import repeats
 from retailflow.operators.joins import stack
 from retailflow.schema import SHOP_TABLES, Field
@@ -54,7 +54,7 @@ UNIQUE_COLUMNS = {
     target: field.name for target, fields in CSV_FIELDS.items() for field in fields if field.unique
 }
 
-_PLACE = ["line_seq", "table_name", "file_name", "line_no"]
+PLACE = ["line_seq", "table_name", "file_name", "line_no"]
 
 
 def is_record() -> Column:
@@ -62,23 +62,37 @@ def is_record() -> Column:
     return F.expr(r"line_no <> 1 AND content NOT IN ('', '\r')")
 
 
-def parse_records(lines: DataFrame, targets: Sequence[str] = TARGETS) -> DataFrame:
+def split_records(lines: DataFrame, layouts: Mapping[str, Sequence[Field]]) -> DataFrame:
     """The records among the lines, with their field `values` and `faults`; both null if malformed.
 
-    A faulty field has a null value. `row_key` is the record's key in plain digits, null if faulty,
-    and `unique_value` the text that must be unique. Headers and empty lines are left out.
+    `layouts` has the fields of each target to read. A faulty field has a null value. Headers and
+    empty lines are left out.
     """
     record = F.expr(r"IF(endswith(content, '\r'), left(content, length(content) - 1), content)")
-    records = lines.where(F.col("table_name").isin(*targets) & is_record())
+    records = lines.where(F.col("table_name").isin(*layouts) & is_record())
     records = records.withColumn("record", record)
-    patterns = {target: plain_record_pattern(CSV_FIELDS[target]) for target in targets}
-    is_plain = _by_target({target: f"record RLIKE r'{patterns[target]}'" for target in targets})
+    patterns = {target: plain_record_pattern(fields) for target, fields in layouts.items()}
+    is_plain = _by_target({target: f"record RLIKE r'{patterns[target]}'" for target in layouts})
     split = records.withColumns({"plain": is_plain, "texts": split_fields(F.col("record"))})
 
-    rules, texts = field_rules(CSV_FIELDS, F.col("table_name")), F.col("texts")
+    rules, texts = field_rules(layouts, F.col("table_name")), F.col("texts")
     doubtful = ~F.col("plain") & (F.array_size(texts) <= F.size(rules))
     # From a generator, so that no later filter can inline these checks and run them again.
     fields = F.explode_outer(F.array(F.when(doubtful, check_fields(rules, texts))))
+    return split.withColumn("fields", fields).selectExpr(
+        *PLACE,
+        "content",
+        "IF(plain, texts, fields.value) AS values",
+        "IF(plain, array(), filter(fields, field -> field.rule IS NOT NULL)) AS faults",
+    )
+
+
+def parse_records(lines: DataFrame, targets: Sequence[str] = TARGETS) -> DataFrame:
+    """As `split_records`, by the usual fields of the targets.
+
+    `row_key` is the record's key in plain digits, null if faulty, and `unique_value` the text that
+    must be unique.
+    """
     keys = {
         target: " || ',' || ".join(f"values[{at}]" for at in range(SHOP_TABLES[target].key_size))
         for target in targets
@@ -87,44 +101,52 @@ def parse_records(lines: DataFrame, targets: Sequence[str] = TARGETS) -> DataFra
         target: f"values[{SHOP_TABLES[target].columns.index(column)}]"
         for target, column in UNIQUE_COLUMNS.items()
     }
-    return (
-        split.withColumn("fields", fields)
-        .selectExpr(
-            *_PLACE,
-            "content",
-            "IF(plain, texts, fields.value) AS values",
-            "IF(plain, array(), filter(fields, field -> field.rule IS NOT NULL)) AS faults",
-        )
-        .withColumns({"row_key": _by_target(keys), "unique_value": _by_target(unique_values)})
+    records = split_records(lines, {target: CSV_FIELDS[target] for target in targets})
+    return records.withColumns(
+        {"row_key": _by_target(keys), "unique_value": _by_target(unique_values)}
     )
 
 
-def check_records(lines: DataFrame, targets: Sequence[str] = TARGETS) -> DataFrame:
-    """As `parse_records`, with only the `rule` and `column_name` of each record's first fault."""
-    return parse_records(lines, targets).selectExpr(
+def with_first_fault(records: DataFrame) -> DataFrame:
+    """Split records with only the `rule` and `column_name` of their first fault."""
+    return records.selectExpr(
         "* EXCEPT (faults)",
         "IF(faults IS NULL, 'shape', get(faults, 0).rule) AS rule",
         "get(faults, 0).column_name AS column_name",
     )
 
 
+def check_records(lines: DataFrame, targets: Sequence[str] = TARGETS) -> DataFrame:
+    """As `parse_records`, with only each record's first fault."""
+    return with_first_fault(parse_records(lines, targets))
+
+
 def unique_column() -> Column:
     """The name of the field that must be unique in a record's target."""
     return _by_target({target: f"'{column}'" for target, column in UNIQUE_COLUMNS.items()})
 
 
-def judge_records(lines: DataFrame, targets: Sequence[str] = TARGETS) -> DataFrame:
-    """As `check_records`, with the rules "key" and "unique" too. No `rule` means loaded.
+def judge_records(
+    lines: DataFrame, targets: Sequence[str] = TARGETS, collated: bool = False
+) -> DataFrame:
+    """As `check_records`, with the rules "key" and "unique" too. No `rule` means loaded."""
+    return judge_repeats(check_records(lines, targets), targets, collated)
+
 
-    The lines are parsed once. Only keys are shuffled to find the repeats, which are then few.
+def judge_repeats(checked: DataFrame, targets: Sequence[str], collated: bool = False) -> DataFrame:
+    """Reject the sound records whose `row_key`, or after that `unique_value`, an earlier one has.
+
+    The lines are parsed once, and written with a folder per target, so that each table reads only
+    its own. Only keys are shuffled to find the repeats, which are then few.
     """
-    checked = materialize(check_records(lines, targets))
+    layout = {"partitionBy": "table_name"} if len(targets) > 1 else {}
+    checked = materialize(checked, **layout)
     sound = checked.where("rule IS NULL")
     by_key = repeats(sound, ["table_name", "row_key"], "line_seq")
     losers = [by_key.selectExpr("line_seq", "'key' AS lost_by", "string(NULL) AS lost_in")]
     if UNIQUE_COLUMNS.keys() & set(targets):
         kept = sound.where("unique_value IS NOT NULL").join(by_key, "line_seq", "left_anti")
-        kept = kept.withColumn("unique_value", text_key("unique_value"))
+        kept = kept.withColumn("unique_value", unique_key("unique_value", collated))
         by_text = repeats(kept, ["table_name", "unique_value"], "line_seq")
         lost_in = unique_column().alias("lost_in")
         losers.append(by_text.select("line_seq", F.lit("unique").alias("lost_by"), lost_in))
@@ -137,15 +159,20 @@ def judge_records(lines: DataFrame, targets: Sequence[str] = TARGETS) -> DataFra
     )
 
 
-def loaded_rows(records: DataFrame, target: str, *keep: str) -> DataFrame:
-    """The records of a target that broke no rule as typed rows, with the columns in `keep`."""
+def typed_values(fields: Sequence[Field]) -> list[str]:
+    """SQL that gives the `values` of a record their names and types, but for discarded ones."""
     # Lenient forms, because Spark may try a later filter on a record before it checks the target.
-    typed = [
+    return [
         f"try_cast(get(values, {position}) AS {field.type}) AS {field.name}"
-        for position, field in enumerate(CSV_FIELDS[target])
+        for position, field in enumerate(fields)
         if field.type != DISCARDED
     ]
-    return records.where(f"table_name = '{target}' AND rule IS NULL").selectExpr(*typed, *keep)
+
+
+def loaded_rows(records: DataFrame, target: str, *keep: str) -> DataFrame:
+    """The records of a target that broke no rule as typed rows, with the columns in `keep`."""
+    loaded = records.where(f"table_name = '{target}' AND rule IS NULL")
+    return loaded.selectExpr(*typed_values(CSV_FIELDS[target]), *keep)
 
 
 def rejected_records(records: DataFrame) -> DataFrame:
@@ -153,7 +180,7 @@ def rejected_records(records: DataFrame) -> DataFrame:
     with_secrets = [t for t in TARGETS if any(field.secret for field in CSV_FIELDS[t])]
     content = F.when(~F.col("table_name").isin(with_secrets), F.col("content"))
     rejected = records.where("rule IS NOT NULL")
-    return rejected.select(*_PLACE, "rule", "column_name", content.alias("content"))
+    return rejected.select(*PLACE, "rule", "column_name", content.alias("content"))
 
 
 def _by_target(expressions: Mapping[str, str]) -> Column:

@@ -102,17 +102,18 @@ def check_foreign_keys(spark: SparkSession, source: Source, all_tables: bool = F
     return broken_references(tables, tables)
 
 
-def check_stored_rules(spark: SparkSession, source: Source) -> DataFrame:
+def check_stored_rules(spark: SparkSession, source: Source, collated: bool = False) -> DataFrame:
     """Per shop table, how many values break the column rules and how many keys or texts repeat.
 
     Parquet enforces none of these, so this is the check to run on tables from another writer.
+    With `collated`, unique texts clash under the full Unicode collation.
     """
     rules = ("required", "enum", "type", "key", "unique")
     counts = [f"int(rule = '{rule}') AS {rule}_faults" for rule in rules]
     tables = read_shop_tables(spark, source)
     figures = [row_figures(rows, name).drop("control_sum") for name, rows in tables.items()]
     figures += [
-        violations(rows, SHOP_TABLES[name]).selectExpr("table_name", *counts)
+        violations(rows, SHOP_TABLES[name], collated).selectExpr("table_name", *counts)
         for name, rows in tables.items()
     ]
     return tally("table_name", list(tables), figures)

@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retailflow.functions.money import money_or_zero, or_zero
-from retailflow.functions.text import full_name, text_key
-from retailflow.operators.figures import tally
+from retailflow.functions.text import full_name, unique_key
+from retailflow.operators.figures import row_figures, tally
 from retailflow.operators.joins import lookup
 from retailflow.operators.records import (
     CSV_FIELDS,
+    TARGETS,
     UNIQUE_COLUMNS,
     judge_records,
     loaded_rows,
@@ -18,8 +19,41 @@ from retailflow.operators.records import (
     unique_column,
 )
 from retailflow.operators.totals import line_sums
-from retailflow.sources.delivery import read_delivery
+from retailflow.sources.delivery import Bindings, Delivery, read_delivery
 from retailflow.sources.scratch import materialize
+from retailflow.sources.tables import snapshot, table_names
+
+
+def preview_delivery(
+    spark: SparkSession,
+    folder: str,
+    store_folder: str | None = None,
+    bindings: Bindings | None = None,
+) -> DataFrame:
+    """What loading the delivery's files would do to each table of the store, or else of `folder`.
+
+    Per target: its files, those among them without records, its records, the `row_count` that it
+    has now, and the `action`: "replace", "empty" if there are only headers, or "keep" if there is
+    no line for it. Files that feed no target share one row, without name, as "ignore".
+    """
+    delivery, source = Delivery.open(spark, folder, bindings), store_folder or folder
+    delivered = delivery.per_file(delivery.lines()).select(
+        F.when(F.col("table_name").isin(*TARGETS), F.col("table_name")).alias("table_name"),
+        F.lit(1).alias("file_count"),
+        F.expr("int(line_count = skipped_count) AS idle_file_count"),
+        F.expr("line_count - skipped_count AS record_count"),
+        "line_count",
+    )
+    held = snapshot(spark, source, *(set(TARGETS) & set(table_names(spark, source))))
+    stored = (row_figures(rows, name).drop("control_sum") for name, rows in held.items())
+    action = (
+        F.when(F.isnull("table_name"), "ignore")
+        .when(F.col("record_count") > 0, "replace")
+        .when(F.col("line_count") > 0, "empty")
+        .otherwise("keep")
+    )
+    figures = tally("table_name", TARGETS, [delivered.withColumn("row_count", F.lit(0)), *stored])
+    return figures.withColumn("action", action).drop("line_count")
 
 
 def check_column_rules(spark: SparkSession, folder: str) -> DataFrame:
@@ -47,8 +81,11 @@ def check_primary_keys(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def check_unique_values(spark: SparkSession, folder: str) -> DataFrame:
-    """The records whose email, publisher name or username is the same text as another key's."""
+def check_unique_values(spark: SparkSession, folder: str, collated: bool = False) -> DataFrame:
+    """The records whose email, publisher name or username is the same text as another key's.
+
+    With `collated`, texts clash under the full Unicode collation.
+    """
     values = (
         parse_records(read_delivery(spark, folder), list(UNIQUE_COLUMNS))
         .select(
@@ -60,7 +97,7 @@ def check_unique_values(spark: SparkSession, folder: str) -> DataFrame:
         )
         .dropna()
     )
-    keyed = materialize(values).withColumn("text", text_key("field_value"))
+    keyed = materialize(values).withColumn("text", unique_key("field_value", collated))
     group = ["table_name", "text"]
     clashes = keyed.groupBy(group).agg(
         F.min("line_seq").alias("first_line_seq"), F.count_distinct("row_id").alias("key_count")

@@ -6,8 +6,9 @@ Each job reads the delivery in `folder` and replaces its tables, and their share
 `loaded_at`, or else the present time.
 
 In a folder of files, `bindings` work as in `retailflow.sources.delivery`. CSV files that feed no
-table are logged. A load publishes nothing if it finds no file for its tables, or if it would
-empty one of them while such a file lies there.
+table are logged. No table is emptied for want of a file: a job for fixed tables publishes nothing
+if a binding matches no file, or if a table has none although it holds rows or a stray CSV file lies
+there. A file of no bytes feeds nothing. To empty a table, deliver its header alone.
 """
 
 from __future__ import annotations
@@ -20,30 +21,37 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retailflow.defaults import stamp
+from retailflow.defaults import CLOSING_TIME, stamp
+from retailflow.errors import RefusedBatchError
 from retailflow.functions.money import money, or_zero, subtotal
 from retailflow.operators.constraints import with_defaults
+from retailflow.operators.field_lists import (
+    FieldList,
+    FieldLists,
+    check_listed_records,
+    refuse_misfits,
+)
 from retailflow.operators.figures import row_figures, tally
 from retailflow.operators.joins import stack
+from retailflow.operators.multiline import OPEN_QUOTE, join_enclosed_lines
 from retailflow.operators.records import (
     BACK_OFFICE_TARGETS,
     CORE_TARGETS,
     TARGETS,
-    is_record,
     judge_records,
+    judge_repeats,
     loaded_rows,
     rejected_records,
 )
 from retailflow.operators.references import with_broken_reference
 from retailflow.operators.totals import with_derived_totals
-from retailflow.plans.bookkeeping import RefusedBatchError
 from retailflow.schema import SALE, SHOP_TABLES, TABLES
-from retailflow.session import together
+from retailflow.session import side_by_side, together
 from retailflow.sources.delivery import (
+    FILE,
     Bindings,
+    Delivery,
     at_delivered_places,
-    holds_line_table,
-    read_csv_folder,
     read_delivery,
     write_csv_folder,
 )
@@ -59,6 +67,20 @@ _CONTROL_SUMS = {
     "payments": "amount",
 }
 
+# An accounting export: surnames first, bare streets, and prices before 21% of tax.
+ACCOUNTING_EXPORT = {
+    "customers": FieldList(
+        ("customer_id", "last_name", "first_name", "email", "-", "@street"),
+        {"address": "last_name || ', ' || street"},
+    ),
+    "books": FieldList(
+        ("book_id", "title", "publication_year", "@net:money", "-", "publisher_id"),
+        {"price": "net * 1.21"},
+    ),
+}
+# The loaded values that a load by field lists shows, as they are the ones such lists rearrange.
+_SHOWN = {"customers": ("first_name", "last_name", "phone", "address"), "books": ("price", "stock")}
+
 
 def csv_full_reload(
     spark: SparkSession,
@@ -73,17 +95,18 @@ def csv_full_reload(
     touched. Orphans are loaded, and counted in `orphan_count`. A delivery that came as a table of
     lines is first laid out as files; the quarantine still names the delivered file and line.
     """
-    if holds_line_table(spark, folder):
+    delivery = _complete_delivery(spark, folder, out_folder, CORE_TARGETS, bindings)
+    if delivery.inventory is None:
         laid_out = scratch_path(spark, "delivery")
-        places = write_csv_folder(read_delivery(spark, folder), laid_out, CORE_TARGETS)
+        places = write_csv_folder(delivery.lines(), laid_out, CORE_TARGETS)
         records, places = together(
             spark,
-            lambda: judge_records(read_csv_folder(spark, laid_out), CORE_TARGETS),
+            lambda: judge_records(read_delivery(spark, laid_out), CORE_TARGETS),
             partial(materialize, places),
         )
         rejected = at_delivered_places(rejected_records(records), places)
     else:
-        records = rejected = _read_records(spark, folder, CORE_TARGETS, bindings)
+        records = rejected = judge_records(delivery.lines(CORE_TARGETS), CORE_TARGETS)
     tables = {target: loaded_rows(records, target) for target in CORE_TARGETS}
     orders = with_derived_totals(tables["sales_orders"], tables["order_lines"], "order_id")
     tables["sales_orders"] = orders
@@ -108,46 +131,123 @@ def csv_load_bound_files(
     out_folder: str | None = None,
     loaded_at: datetime | None = None,
     bindings: Bindings | None = None,
+    strict: bool = False,
 ) -> DataFrame:
     """Load files of any name into the tables that they are bound to, and account for every file.
 
-    A table without a file keeps its rows, and if no file is bound nothing is published. Returns per
-    file whether it is `bound`, and its numbers of lines, of headers and empty lines, and of loaded
-    and rejected records, with the first rejected line. Those are null for an unbound file.
+    A table without a file keeps its rows, and if no file is bound nothing is published. A binding
+    that matches no file is logged, or with `strict` refuses the load. Returns per file, empty ones
+    included, whether it is `bound`, and its numbers of lines, of headers and empty lines, and of
+    loaded and rejected records, with the first rejected line. Those are null for an unbound file.
     """
-    lines, file = read_delivery(spark, folder, bindings or {}), ["table_name", "file_name"]
-    is_bound = F.coalesce(F.col("table_name").isin(*TARGETS), F.lit(False))
-    delivered = materialize(
-        lines.groupBy(*file, is_bound.alias("bound")).agg(
-            F.count("*").alias("line_count"), F.count_if(~is_record()).alias("skipped_count")
-        )
-    )
-    targets = delivered.where("bound").agg(F.collect_set("table_name")).first()[0]
+    delivery = Delivery.open(spark, folder, bindings or {})
+    _report_idle_bindings(delivery, strict)
+    lines, is_bound = delivery.lines(), F.coalesce(F.col("table_name").isin(*TARGETS), F.lit(False))
+    targets = delivery.fed(TARGETS)
     records = judge_records(lines, targets or TARGETS)
     if targets:
-        tables = _with_order_totals(
-            {target: loaded_rows(records, target) for target in targets},
-            Store.open(spark, out_folder),
-        )
+        tables = {target: loaded_rows(records, target) for target in targets}
+        tables = _with_order_totals(tables, Store.open(spark, out_folder))
         _publish(spark, out_folder, tables, records, targets, loaded_at)
 
-    judged = records.groupBy(file).agg(
+    judged = records.groupBy(FILE).agg(
         F.count_if(F.isnull("rule")).alias("loaded_count"),
         F.count("rule").alias("rejected_count"),
         F.min(F.when(F.isnotnull("rule"), F.col("line_no"))).alias("first_rejected_line"),
     )
     counts = ("skipped_count", "loaded_count", "rejected_count")
-    return delivered.join(judged, file, "left").withColumns(
-        {name: F.when(F.col("bound"), or_zero(name)) for name in counts}
+    return delivery.per_file(lines).join(judged, FILE, "left").select(
+        *FILE,
+        is_bound.alias("bound"),
+        "line_count",
+        *(F.when(is_bound, or_zero(name)).alias(name) for name in counts),
+        "first_rejected_line",
     )
 
 
+def csv_load_field_lists(
+    spark: SparkSession,
+    folder: str,
+    out_folder: str | None = None,
+    field_lists: FieldLists | None = None,
+    loaded_at: datetime | None = None,
+    bindings: Bindings | None = None,
+) -> DataFrame:
+    """Load tables through the caller's field lists, with reordered, discarded and computed columns.
+
+    The lists default to `ACCOUNTING_EXPORT`. One that names an unknown column is refused before
+    anything is read. Returns per record whether it was `loaded` and, from the written table, its
+    `row_id`, a customer's name, phone and address, and a book's price and stock.
+    """
+    field_lists, loaded_at = field_lists or ACCOUNTING_EXPORT, stamp(loaded_at)
+    refuse_misfits(spark, field_lists, loaded_at)
+    targets = list(field_lists)
+    lines = _complete_delivery(spark, folder, out_folder, targets, bindings).lines(targets)
+
+    def judge(target: str) -> DataFrame:
+        checked = check_listed_records(lines, target, field_lists[target], loaded_at)
+        return judge_repeats(checked, [target])
+
+    judged = dict(zip(targets, side_by_side(spark, judge, targets)))
+    tables = {target: records.where("rule IS NULL") for target, records in judged.items()}
+    if SALE.headers in tables and not field_lists[SALE.headers].sets("total"):
+        tables = _with_order_totals(tables, Store.open(spark, out_folder))
+    rejected = stack(map(rejected_records, judged.values()))
+    store = _publish(spark, out_folder, tables, rejected, targets, loaded_at)
+
+    def as_written(target: str) -> DataFrame:
+        table = SHOP_TABLES[target]
+        shown = (
+            f"CAST({each.name if name == target else 'NULL'} AS {each.type}) AS {each.name}"
+            for name, columns in _SHOWN.items()
+            for each in SHOP_TABLES[name].fields
+            if each.name in columns
+        )
+        places = judged[target].where("rule IS NULL").select("line_seq", "table_name", *table.key)
+        return places.join(store.read(target), table.key).selectExpr(
+            "line_seq", "table_name", "true AS loaded", f"{table.id_column} AS row_id", *shown
+        )
+
+    refused = rejected.selectExpr("line_seq", "table_name", "false AS loaded")
+    return stack([*map(as_written, targets), refused])
+
+
+def csv_load_table(
+    spark: SparkSession,
+    folder: str,
+    target: str,
+    out_folder: str | None = None,
+    loaded_at: datetime | None = None,
+    bindings: Bindings | None = None,
+    multiline: bool = False,
+    collated: bool = False,
+) -> DataFrame:
+    """Load any one table from its CSV files, and return it as written.
+
+    A line is a record, unless with `multiline` an enclosed field may hold line breaks. A quote that
+    is then still open at the end of its file is logged, and the rest of the file is quarantined as
+    "open_quote". With `collated`, unique texts clash under the full Unicode collation.
+    """
+    if target not in TARGETS:
+        raise RefusedBatchError(f"{target} is no table that can be loaded")
+    lines = _complete_delivery(spark, folder, out_folder, [target], bindings).lines([target])
+    lines, *broken = join_enclosed_lines(lines) if multiline else [lines]
+    for records in broken:
+        unclosed = records.where(F.col("rule") == OPEN_QUOTE)
+        count, first = unclosed.agg(F.count_distinct("file_name"), F.min("file_name")).first()
+        if count:
+            logger.warning("Files that end inside a quote: %d, first %s", count, first)
+    records = stack([judge_records(lines, [target], collated), *broken])
+    tables = {target: loaded_rows(records, target)}
+    tables = _with_order_totals(tables, Store.open(spark, out_folder))
+    return _publish(spark, out_folder, tables, records, [target], loaded_at).read(target)
+
+
 def _with_order_totals(loaded: dict[str, DataFrame], store: Store) -> dict[str, DataFrame]:
-    """The loaded tables, with all order totals rebuilt if orders or their lines are among them."""
-    held = loaded.keys() | store.tables.keys()
-    if SALE.headers not in held or not loaded.keys() & {SALE.headers, SALE.lines}:
+    """The loaded tables, with the totals of any orders among them rebuilt from their lines."""
+    if SALE.headers not in loaded:
         return loaded
-    orders, lines = (loaded.get(name, store.read(name)) for name in (SALE.headers, SALE.lines))
+    orders, lines = loaded[SALE.headers], loaded.get(SALE.lines, store.read(SALE.lines))
     return {**loaded, SALE.headers: with_derived_totals(orders, lines, SALE.header_key)}
 
 
@@ -160,7 +260,7 @@ def csv_reload_order_totals(
     without lines has the total 0.00 and a null `line_sum`.
     """
     targets = ["sales_orders", "order_lines"]
-    records = _read_records(spark, folder, targets)
+    records = _read_records(spark, folder, None, targets)
     lines = loaded_rows(records, "order_lines").withColumn("subtotal", subtotal())
     orders = with_derived_totals(loaded_rows(records, "sales_orders"), lines, "order_id")
     tables = {"imported_orders": orders, "imported_order_lines": lines}
@@ -177,13 +277,17 @@ def csv_load_customers(
     out_folder: str | None = None,
     loaded_at: datetime | None = None,
 ) -> DataFrame:
-    """Load and return the customers, unique by id and email and created at the load time."""
-    return _load_one(spark, folder, out_folder, "customers", loaded_at)
+    """Load and return the customers, unique by id and email and created at the load time.
+
+    A trial run takes the start of the closing day for that, so that its result can be repeated.
+    """
+    loaded_at = loaded_at or (None if out_folder else CLOSING_TIME)
+    return csv_load_table(spark, folder, "customers", out_folder, loaded_at)
 
 
 def csv_load_books(spark: SparkSession, folder: str, out_folder: str | None = None) -> DataFrame:
     """Load and return the books, with defaults, prices rounded to cents and checked years."""
-    books = _load_one(spark, folder, out_folder, "books", None)
+    books = csv_load_table(spark, folder, "books", out_folder)
     return books.withColumn("stock", F.col("stock").cast("int"))
 
 
@@ -196,7 +300,7 @@ def csv_load_back_office(
     order the delivery lacks goes to the quarantine under the rule "reference".
     """
     targets = [*BACK_OFFICE_TARGETS, "sales_orders"]
-    records = _read_records(spark, folder, targets)
+    records = _read_records(spark, folder, out_folder, targets)
     loaded = {target: loaded_rows(records, target, "line_seq") for target in targets}
     orphans = stack(
         with_broken_reference(loaded[target], SHOP_TABLES[target], loaded)
@@ -223,40 +327,47 @@ def csv_quarantine(spark: SparkSession, folder: str, out_folder: str | None = No
     The rule is "shape", "required", "enum", "type", "key" or "unique". The written quarantine has
     a folder per target and the text of each record, except where that may hold a password.
     """
-    records = _read_records(spark, folder, TARGETS)
+    records = _read_records(spark, folder, None, TARGETS)
     store = _publish(spark, out_folder, {}, records, TARGETS)
     return store.read("rejected_records").drop("content")
 
 
 def _read_records(
-    spark: SparkSession, folder: str, targets: Sequence[str], bindings: Bindings | None = None
+    spark: SparkSession, folder: str, replaced_in: str | None, targets: Sequence[str]
 ) -> DataFrame:
-    lines = read_delivery(spark, folder, bindings)
-    if not holds_line_table(spark, folder):
-        # One row per target, and one for all the CSV files without.
-        found = lines.where("table_name IS NOT NULL OR file_name ILIKE '%.csv'")
-        found = found.groupBy("table_name").agg(F.count_distinct("file_name"), F.min("file_name"))
-        files = {target: f"{count}, first {name}" for target, count, name in found.collect()}
-        lacking = [target for target in targets if target not in files]
-        if len(lacking) == len(targets) or (lacking and None in files):
-            unbound = files.get(None, "none")
-            raise RefusedBatchError(f"No file for {', '.join(lacking)}; unbound files: {unbound}")
-        if None in files:
-            logger.warning("Files that feed no table: %s", files[None])
-    return judge_records(lines, targets)
-
-
-def _load_one(
+    delivery = _complete_delivery(spark, folder, replaced_in, targets)
+    return judge_records(delivery.lines(targets), targets)
+
+
+def _complete_delivery(
     spark: SparkSession,
     folder: str,
-    out_folder: str | None,
-    target: str,
-    loaded_at: datetime | None,
-) -> DataFrame:
-    records = _read_records(spark, folder, [target])
-    tables = {target: loaded_rows(records, target)}
-    store = _publish(spark, out_folder, tables, records, [target], loaded_at)
-    return store.read(target)
+    replaced_in: str | None,
+    targets: Sequence[str],
+    bindings: Bindings | None = None,
+) -> Delivery:
+    """The delivery, unless a file seems to be missing for a table of the store `replaced_in`."""
+    delivery, store = Delivery.open(spark, folder, bindings), Store.open(spark, replaced_in)
+    _report_idle_bindings(delivery, strict=True)
+    if delivery.inventory is None and not store.version:
+        return delivery
+    unbound = [file.name for file in delivery.inventory or () if file.target not in TARGETS]
+    stray = [name for name in unbound if name.lower().endswith(".csv")]
+    named = f"{len(stray)}, first {stray[0]}" if stray else "none"
+    fed = delivery.fed(targets)
+    lacking = [target for target in targets if target not in fed]
+    if not fed or any(stray or not store.read(target).isEmpty() for target in lacking):
+        raise RefusedBatchError(f"No file for {', '.join(lacking)}; unbound files: {named}")
+    if stray:
+        logger.warning("Files that feed no table: %s", named)
+    return delivery
+
+
+def _report_idle_bindings(delivery: Delivery, strict: bool) -> None:
+    if idle := ", ".join(delivery.idle_bindings):
+        if strict:
+            raise RefusedBatchError(f"No file matches {idle}")
+        logger.warning("No file matches %s", idle)
 
 
 def _publish(
@@ -268,7 +379,7 @@ def _publish(
     loaded_at: datetime | None = None,
 ) -> Store:
     """Replace the tables, and in the quarantine the records of the targets that were read."""
-    store, loaded_at = Store.open(spark, out_folder), stamp(loaded_at, out_folder)
+    store, loaded_at = Store.open(spark, out_folder), stamp(loaded_at)
     writes = [
         Replace(name, with_defaults(rows, TABLES[name], loaded_at)) for name, rows in tables.items()
     ]

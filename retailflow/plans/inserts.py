@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retailflow.defaults import stamp
-from retailflow.functions.text import text_key
+from retailflow.functions.text import unique_key
 from retailflow.operators.changes import as_inserts
 from retailflow.operators.constraints import column_faults, fitted, repeats, with_defaults
 from retailflow.operators.joins import lookup, stack
@@ -39,7 +39,7 @@ def append_delivery(
     records = judge_records(read_delivery(spark, folder), [target])
     rows = loaded_rows(records, target, "line_seq AS seq").drop(table.id_column)
     store = Store.open(spark, store_folder, seed=folder)
-    _, judged = insert_rows(store, target, rows, stamp(loaded_at, store_folder))
+    _, judged = insert_rows(store, target, rows, stamp(loaded_at))
     return judged.selectExpr(
         "seq AS line_seq", f"{table.id_column} AS row_id", "rule", "column_name"
     )
@@ -52,26 +52,33 @@ def insert_parquet(
     path: str,
     now: datetime | None = None,
     strict: bool = False,
+    collated: bool = False,
 ) -> DataFrame:
     """Insert the rows of a Parquet path, ordered by their `seq`, into one table of a store."""
     store, rows = Store.open(spark, store_folder), spark.read.parquet(path)
-    _, judged = insert_rows(store, table, rows, stamp(now, store_folder), strict)
+    _, judged = insert_rows(store, table, rows, stamp(now), strict, collated)
     return judged
 
 
 def insert_rows(
-    store: Store, name: str, rows: DataFrame, now: datetime, strict: bool = False
+    store: Store,
+    name: str,
+    rows: DataFrame,
+    now: datetime,
+    strict: bool = False,
+    collated: bool = False,
 ) -> tuple[Store, DataFrame]:
     """Publish the rows that keep the rules; return the store and all rows with any broken `rule`.
 
     `rows` has a unique `seq` that gives their order, and any of the table's columns in any castable
     type. Absent columns take their defaults, and an absent id column is handed out. A row that
     breaks a rule goes to `rejected_rows`, or with `strict` fails the whole call. New lines refresh
-    their header's total, move stock and are logged in the ledger.
+    their header's total, move stock and are logged in the ledger. With `collated`, unique texts
+    clash under the full Unicode collation.
     """
     table = SHOP_TABLES[name]
     hands_out_ids = table.key_size == 1 and table.id_column not in rows.columns
-    judged = _judge(store, table, with_defaults(rows, table, now), hands_out_ids)
+    judged = _judge(store, table, with_defaults(rows, table, now), hands_out_ids, collated)
     if hands_out_ids:
         new_ids = {table.id_column: (store.last_ids(name)[name], F.col("rule").isNull())}
         judged = materialize(with_new_ids(judged, ["seq"], new_ids))
@@ -86,7 +93,9 @@ def insert_rows(
     return store.publish(writes + _line_effects(store, name, accepted, now)), judged.drop("content")
 
 
-def _judge(store: Store, table: Table, rows: DataFrame, hands_out_ids: bool) -> DataFrame:
+def _judge(
+    store: Store, table: Table, rows: DataFrame, hands_out_ids: bool, collated: bool
+) -> DataFrame:
     fault = F.coalesce(*column_faults(table.fields[1:] if hands_out_ids else table.fields))
     shown = [field.name for field in table.fields if not field.secret]
     checked = rows.select(
@@ -105,7 +114,8 @@ def _judge(store: Store, table: Table, rows: DataFrame, hands_out_ids: bool) ->
     if not hands_out_ids:
         judged = _reject_taken(judged, stored, F.struct(table.key), "key", None)
     if field := table.unique_field:
-        judged = _reject_taken(judged, stored, text_key(field.name), "unique", field.name)
+        identity = unique_key(field.name, collated)
+        judged = _reject_taken(judged, stored, identity, "unique", field.name)
     return judged
 
 

@@ -50,7 +50,7 @@ def build_store(
     derived from the accepted lines, and each line moves the opening stock and is logged in the
     ledger, at `built_at` or else the present time.
     """
-    built_at = stamp(built_at, out_folder)
+    built_at = stamp(built_at)
     further = table_names(spark, folder) if all_tables else []
     given = {*TRADE_TABLES, *further} - {"stock_movements"}
     raw = snapshot(spark, folder, *(name for name in SHOP_TABLES if name in given))

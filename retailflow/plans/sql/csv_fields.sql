@@ -28,7 +28,7 @@ WITH records AS (
     FROM texts
 )
 SELECT line_seq, table_name, file_name, line_no, malformed, place, column_name, is_key, is_unique,
-       given, text_key, fitted,
+       place > len(raw) AS omitted, given, text_key, fitted,
        CASE WHEN malformed THEN NULL
             WHEN given IS NULL THEN if(optional, NULL, 'required')
             WHEN fitted IS NULL THEN if(contains(type, '|'), 'enum', 'type')

@@ -7,7 +7,6 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retailflow.defaults import stamp
 from retailflow.errors import InconsistentStoreError
 from retailflow.functions.money import money, money_or_zero, or_zero
 from retailflow.operators.joins import stack
@@ -37,7 +36,7 @@ def run_trading_period(
     """
     feed_folder, store = feed_folder or folder, Store.open(spark, store_folder)
     if not store.version:
-        build_store(spark, folder, store.folder, stamp(built_at, store_folder))
+        build_store(spark, folder, store.folder, built_at)
 
     changes = read_table(spark, feed_folder, FEED)
     sale_lines = [changes.where(F.col("side") == SALE.name), read_table(spark, folder, SALE.lines)]

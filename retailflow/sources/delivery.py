@@ -4,77 +4,156 @@ Bindings say which file feeds which target: they map a path below the folder, in
 for any text, to a table, and the first that matches counts. Without bindings, a file belongs to the
 target that it or a folder above it is named after: `books.csv`, `books_0002.csv` and
 `books/monday.csv` all feed `books`. Files load in the order of their paths.
+
+A folder is listed first, and that inventory says what is read. So empty files are known too, and so
+are those that Spark would pass over for their names.
 """
 
 from __future__ import annotations
 
 import json
 import re
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
+from dataclasses import dataclass
+from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from retailflow.operators.joins import lookup
-from retailflow.operators.records import CSV_FIELDS, TARGETS
-from retailflow.operators.running import running_sum, with_running, with_slice
+from retailflow.errors import RefusedBatchError
+from retailflow.operators.joins import lookup, stack
+from retailflow.operators.records import CSV_FIELDS, TARGETS, is_record
+from retailflow.operators.running import with_slice
+from retailflow.schema import TABLES
 from retailflow.sources import files
-from retailflow.sources.scratch import materialize
+from retailflow.sources.scratch import materialize, scratch_path
 from retailflow.sources.tables import read_table
 
 Bindings = Mapping[str, str]
 
+FILE = ["table_name", "file_name"]
+
+# The names that Spark's readers skip. Such files are read from a copy, up to a size in all.
+_HIDDEN_NAME = re.compile(r"(^|/)[_.][^/]*$|\._COPYING_$")
+_MAX_COPIED_BYTES = 2**32
+# What writers leave beside their output, which a folder's name does not bind.
+_LEFT_BY_WRITER = re.compile(r"(^|/)(_temporary/|[_.][^/]*(?<!\.csv)$)|\._COPYING_$")
+_DECORATION = re.compile(r"(?i)^table_name=|([_-][0-9]+)?\.csv$")
+_BLOCKS = pa.schema(
+    dict.fromkeys(("path", *FILE), pa.string())
+    | dict.fromkeys(("block", "seq_shift", "no_shift"), pa.int64())
+)
+
+
+class DeliveredFile(NamedTuple):
+    """A file by its path from the delivery's folder, with its bytes and the table that it feeds."""
+
+    name: str
+    size: int
+    target: str | None
+
+
+@dataclass(frozen=True)
+class Delivery:
+    """The delivery in a folder. `inventory` has all files in load order, unless it is a table."""
+
+    spark: SparkSession
+    folder: str
+    inventory: Sequence[DeliveredFile] | None = None
+    idle_bindings: Sequence[str] = ()
+
+    @classmethod
+    def open(cls, spark: SparkSession, folder: str, bindings: Bindings | None = None) -> Delivery:
+        """List and bind the files, and note the bindings that match none. A table binds itself."""
+        if files.exists(spark, f"{folder}/import_lines.parquet"):
+            return cls(spark, str(folder))
+        sizes = files.sizes_below(spark, folder)
+        inventory = [DeliveredFile(n, sizes[n], _target(n, bindings)) for n in sorted(sizes)]
+        idle = [path for path in bindings or () if not any(_matches(path, n) for n in sizes)]
+        return cls(spark, str(folder), inventory, idle)
+
+    def lines(self, targets: Collection[str] | None = None) -> DataFrame:
+        """The lines of all UTF-8 files, or of those of some targets, as in `import_lines`.
+
+        Lines of files that feed no target have a null `table_name`.
+        """
+        if self.inventory is None:
+            lines = read_table(self.spark, self.folder, "import_lines")
+            return lines if targets is None else lines.where(F.col("table_name").isin(*targets))
+        wanted = [file for file in self.inventory if targets is None or file.target in targets]
+        if readable := [file for file in wanted if file.size]:
+            return self._numbered_lines(readable)
+        return self.spark.createDataFrame([], TABLES["import_lines"].input_schema).limit(0)
+
+    def per_file(self, lines: DataFrame) -> DataFrame:
+        """Every file with its `line_count`, and the `skipped_count` of headers and empty lines."""
+        counted = [lines.select(*FILE, "line_no", (~is_record()).alias("skipped"))]
+        if empty := [file for file in self.inventory or () if not file.size]:
+            names, _, targets = zip(*empty)
+            listed = pa.table([pa.array(targets, pa.string()), pa.array(names)], FILE)
+            counted.append(self.spark.createDataFrame(listed))
+        return stack(counted).groupBy(FILE).agg(
+            F.count("line_no").alias("line_count"), F.count_if("skipped").alias("skipped_count")
+        )
 
-def holds_line_table(spark: SparkSession, folder: str) -> bool:
-    """Whether the delivery in a folder is the table `import_lines` rather than CSV files."""
-    return files.exists(spark, f"{folder}/import_lines.parquet")
-
-
-def read_delivery(spark: SparkSession, folder: str, bindings: Bindings | None = None) -> DataFrame:
-    """The lines of the delivery in a folder, whichever form it has. A line table binds itself."""
-    if holds_line_table(spark, folder):
-        return read_table(spark, folder, "import_lines")
-    return read_csv_folder(spark, folder, bindings)
+    def fed(self, targets: Sequence[str]) -> list[str]:
+        """Those of the targets that have a file with at least a header."""
+        if self.inventory is None:
+            found = self.lines(targets).agg(F.collect_set("table_name")).first()[0]
+        else:
+            found = {file.target for file in self.inventory if file.size}
+        return [target for target in targets if target in found]
+
+    def _numbered_lines(self, listed: Sequence[DeliveredFile]) -> DataFrame:
+        """Large files are read in parallel blocks, whose line counts give each line its number."""
+        paths = self._readable_paths(listed)
+        reader = self.spark.read.options(ignoreCorruptFiles=False, ignoreMissingFiles=False)
+        literal = [re.sub(r"[][{}*?\\]", r"\\\g<0>", path) for path in paths]
+        text = reader.text(literal, lineSep="\n", recursiveFileLookup=True)
+        if (found := len(text.inputFiles())) != len(listed):
+            raise RefusedBatchError(f"Only {found} of {len(listed)} files can be read")
+        path = F.replace(F.expr("parse_url(path, 'PATH')"), F.lit("+"), F.lit("%2B"))
+        # Written out, because the ids that record the order within a block hold for one scan only.
+        lines = materialize(
+            text.select(
+                F.col("_metadata.file_path").alias("path"),
+                F.col("_metadata.file_block_start").alias("block"),
+                F.monotonically_increasing_id().alias("position"),
+                F.col("value").alias("content"),
+            )
+        )
+        # One row per block, as many as Spark itself lists to plan the scan.
+        sizes = lines.groupBy("path", "block").agg(F.count("*"), F.min("position"))
+        places = {files.plain_path(self.spark, each): place for place, each in enumerate(paths)}
+        counted = sizes.select(F.url_decode(path), "*").collect()
+        blocks, before, before_file = [], 0, {}
+        for place, url, block, size, start in sorted((places[n], *rest) for n, *rest in counted):
+            shift, file = before - start + 1, listed[place]
+            shifts = shift, shift - before_file.setdefault(place, before)
+            blocks.append(dict(zip(_BLOCKS.names, (url, file.target, file.name, block, *shifts))))
+            before += size
+        shifted = self.spark.createDataFrame(pa.Table.from_pylist(blocks, _BLOCKS))
+        return lookup(lines, shifted, ["path", "block"], "inner").selectExpr(
+            "position + seq_shift AS line_seq", *FILE, "position + no_shift AS line_no", "content"
+        )
 
+    def _readable_paths(self, listed: Sequence[DeliveredFile]) -> list[str]:
+        hidden = [file for file in listed if _HIDDEN_NAME.search(file.name)]
+        if sum(file.size for file in hidden) > _MAX_COPIED_BYTES:
+            raise RefusedBatchError(f"Rename the files that Spark skips, such as {hidden[0].name}")
+        paths = {file: f"{self.folder}/{file.name}" for file in listed}
+        for file in hidden:
+            # The ending stays, since it tells a compressed file.
+            copy = scratch_path(self.spark, "file") + re.search(r"(\.[a-z0-9]+)?$", file.name)[0]
+            files.copy(self.spark, paths[file], copy)
+            paths[file] = copy
+        return list(paths.values())
 
-def read_csv_folder(
-    spark: SparkSession, folder: str, bindings: Bindings | None = None
-) -> DataFrame:
-    """The lines of the UTF-8 files under a folder, in the columns of `import_lines`.
 
-    Lines of files that feed no target have a null `table_name`. Large files are read in parallel
-    blocks, and the line counts of the blocks give each line its number.
-    """
-    name = F.col("file_name")
-    target = _target_by_name(name) if bindings is None else _target_by_binding(name, bindings)
-    text = spark.read.text(str(folder), lineSep="\n", recursiveFileLookup=True)
-    # Written out, because the ids that record the order within a block hold for one scan only.
-    lines = materialize(
-        text.select(
-            F.col("_metadata.file_path").alias("path"),
-            F.col("_metadata.file_block_start").alias("block"),
-            F.monotonically_increasing_id().alias("position"),
-            F.col("value").alias("content"),
-        )
-    )
-    block = ["path", "block"]
-    sizes = lines.groupBy(block).agg(F.count("*").alias("size"), F.min("position").alias("start"))
-    root_length = len(files.url_path(spark, folder).rstrip("/"))
-    file_name = F.expr(f"substring(parse_url(path, 'PATH'), {root_length + 2})")
-    blocks = (
-        with_running(materialize(sizes), [], block, {"through": running_sum(F.col("size"))})
-        .withColumn("before", F.expr("through - size"))
-        .withColumn("before_file", F.min("before").over(Window.partitionBy("path")))
-        .withColumn("file_name", F.url_decode(F.replace(file_name, F.lit("+"), F.lit("%2B"))))
-        .withColumn("table_name", target)
-    )
-    return lookup(lines, blocks, block, "inner").selectExpr(
-        "before + position - start + 1 AS line_seq",
-        "table_name",
-        "file_name",
-        "before - before_file + position - start + 1 AS line_no",
-        "content",
-    )
+def read_delivery(spark: SparkSession, folder: str, bindings: Bindings | None = None) -> DataFrame:
+    """The lines that a delivery has for any target, whichever form it has."""
+    return Delivery.open(spark, folder, bindings).lines(TARGETS)
 
 
 def write_csv_folder(lines: DataFrame, folder: str, targets: Sequence[str] = TARGETS) -> DataFrame:
@@ -112,19 +191,13 @@ def _as_map(texts: Mapping[str, str]) -> Column:
     return F.from_json(F.lit(json.dumps(texts)), "map<string, string>")
 
 
-def _target_by_binding(file_name: Column, bindings: Bindings) -> Column:
-    def matches(path: str) -> Column:
-        return file_name.like(re.sub(r"[%_\\]", r"\\\g<0>", path).replace("*", "%"))
-
-    bound = (F.when(matches(path), target) for path, target in bindings.items())
-    return F.coalesce(*bound, F.lit(None).cast("string"))
+def _matches(path: str, name: str) -> bool:
+    return bool(re.fullmatch(".*".join(map(re.escape, path.split("*"))), name, re.DOTALL))
 
 
-def _target_by_name(file_name: Column) -> Column:
-    """The target named by the last step of a path that names one."""
-    targets = _as_map({target: target for target in TARGETS})
-    decoration = r"(?i)^table_name=|([_-][0-9]+)?\.csv$"
-    named = F.transform(
-        F.split(file_name, "/"), lambda step: targets[F.regexp_replace(step, decoration, "")]
-    )
-    return F.try_element_at(F.array_compact(named), F.lit(-1))
+def _target(name: str, bindings: Bindings | None) -> str | None:
+    """That of the first binding that matches, or else of the last step of the path to name one."""
+    if bindings is not None:
+        return next((target for path, target in bindings.items() if _matches(path, name)), None)
+    steps = [] if _LEFT_BY_WRITER.search(name) else reversed(name.split("/"))
+    return next((bare for step in steps if (bare := _DECORATION.sub("", step)) in TARGETS), None)

@@ -31,10 +31,31 @@ def file_size(spark: SparkSession, path: str) -> int | None:
     return status.getLen() if status.isFile() else None
 
 
-def url_path(spark: SparkSession, path: str) -> str:
-    """The absolute path without scheme and host, escaped as in Spark's file metadata."""
+def plain_path(spark: SparkSession, path: str) -> str:
+    """The absolute path without scheme and host."""
     file_system, location = _locate(spark, path)
-    return file_system.makeQualified(location).toUri().getRawPath()
+    return file_system.makeQualified(location).toUri().getPath()
+
+
+def sizes_below(spark: SparkSession, folder: str) -> dict[str, int]:
+    """The bytes of every file below a folder, hidden ones too, by its path from there."""
+    file_system, root = _locate(spark, folder)
+    sizes, unlisted = {}, [("", root)]
+    while unlisted:
+        prefix, location = unlisted.pop()
+        for status in file_system.listStatus(location):
+            path = status.getPath()
+            if status.isDirectory():
+                unlisted.append((f"{prefix}{path.getName()}/", path))
+            else:
+                sizes[prefix + path.getName()] = status.getLen()
+    return sizes
+
+
+def copy(spark: SparkSession, source: str, target: str) -> None:
+    """Copy a file to a path that is still unused."""
+    settings, utilities = spark._jsc.hadoopConfiguration(), spark._jvm.org.apache.hadoop.fs.FileUtil
+    utilities.copy(*_locate(spark, source), *_locate(spark, target), False, False, settings)
 
 
 def read_text(spark: SparkSession, path: str) -> str:

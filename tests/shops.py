@@ -51,6 +51,13 @@ def write_shop(folder: Path, **tables: Iterable[dict] | None) -> str:
     return str(folder)
 
 
+def write_files(folder: Path, contents: dict[str, str]) -> str:
+    for name, text in contents.items():
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_bytes(text.encode())
+    return str(folder)
+
+
 def read_shop(folder: Path | str) -> dict[str, list[dict]]:
     return {name: pq.read_table(f"{folder}/{name}.parquet").to_pylist() for name in INPUT_TABLES}
 

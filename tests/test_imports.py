@@ -9,10 +9,10 @@ from pathlib import Path
 import pytest
 
 from retailflow.cli import main
+from retailflow.errors import RefusedBatchError
 from retailflow.operators.records import CORE_TARGETS, TARGETS, judge_records, loaded_rows
 from retailflow.plans import audits, imports
-from retailflow.plans.bookkeeping import RefusedBatchError
-from retailflow.sources.delivery import read_csv_folder, read_delivery, write_csv_folder
+from retailflow.sources.delivery import read_delivery, write_csv_folder
 from retailflow.sources.store import Store
 from tests.shops import (
     assert_same_rows,
@@ -23,6 +23,7 @@ from tests.shops import (
     row,
     rows_of,
     stored_rows,
+    write_files,
 )
 
 BOOK_RECORDS = {
@@ -54,13 +55,6 @@ def test_each_record_is_loaded_or_rejected_by_its_first_fault(spark, make_shop):
     assert found == BOOK_RECORDS
 
 
-def write_files(folder: Path, contents: dict[str, str]) -> str:
-    for name, text in contents.items():
-        (folder / name).parent.mkdir(parents=True, exist_ok=True)
-        (folder / name).write_bytes(text.encode())
-    return str(folder)
-
-
 @pytest.fixture
 def csv_folder(tmp_path) -> str:
     return write_files(
@@ -101,7 +95,7 @@ def test_lines_are_numbered_across_the_blocks_of_large_files(spark, settings, tm
     folder = write_files(tmp_path, {name: "\n".join(lines) + "\n" for name, lines in texts.items()})
 
     lines = rows_of(
-        read_csv_folder(spark, folder, {"A.csv": "books", "B*": "authors"}).orderBy("line_seq")
+        read_delivery(spark, folder, {"A.csv": "books", "B*": "authors"}).orderBy("line_seq")
     )
     assert [found["content"] for found in lines] == texts["A.csv"] + texts["B.csv"]
     assert [found["line_no"] for found in lines] == [*range(1, 151)] * 2
@@ -117,7 +111,7 @@ def test_lines_laid_out_as_files_come_back_in_order(spark, awkward_shop, small_s
         return [(found["table_name"], found["content"]) for found in kept]
 
     write_csv_folder(read_delivery(spark, awkward_shop), str(tmp_path / "out"))
-    read_back = rows_of(read_csv_folder(spark, str(tmp_path / "out")))
+    read_back = rows_of(read_delivery(spark, str(tmp_path / "out")))
     assert len({found["file_name"] for found in read_back}) > len(TARGETS)
     assert records(read_back) == records(read_shop(awkward_shop)["import_lines"])
 
