@@ -16,7 +16,7 @@ from retailflow.operators.field_lists import FieldList
 from retailflow.plans.catalog import run_sql
 from retailflow.plans.imports import csv_load_table
 from retailflow.plans.inserts import insert_parquet
-from retailflow.plans.layouts import answer_order_lookups
+from retailflow.plans.layouts import answer_order_lookups, refresh_layout
 from retailflow.plans.search import find
 from retailflow.session import build_session
 from retailflow.sources.store import Store
@@ -35,6 +35,7 @@ COMMANDS: dict[str, Callable[..., DataFrame | None]] = {
     "insert": insert_parquet,
     "csv_load_table": csv_load_table,
     "answer_order_lookups": answer_order_lookups,
+    "refresh_layout": refresh_layout,
     "compact": compact,
     "give_up_waiting": give_up_waiting,
 }

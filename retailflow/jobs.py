@@ -11,6 +11,7 @@ from retailflow.learning import demand, late_payments, recommendations, segments
 from retailflow.plans import (
     affinity,
     audits,
+    bucketed_reports,
     catalog,
     customers,
     delivery_reports,
@@ -48,6 +49,7 @@ _MODULES = (
     inserts,
     rebuilds,
     layouts,
+    bucketed_reports,
     order_desk,
     line_edits,
     customers,

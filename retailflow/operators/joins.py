@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 # Session setting for the bytes up to which a scan is cheaper than working out what to skip.
 UNPRUNED_BYTES_SETTING = "spark.retailflow.maxUnprunedBytes"
 _UNPRUNED_BYTES = 64 * 2**20
+_MAX_LISTED_KEYS, _KEYS_PER_LIST = 20_000, 128
 _RANGE_BITS, _MAX_STRETCHES, _MAX_RANGES = 12, 10_000, 64
 
 _ANY_NUMBER_OF_PARTITIONS = 2**31 - 1
@@ -68,18 +69,30 @@ def is_broadcastable(rows: DataFrame) -> bool:
 def near_keys(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
     """At least the rows whose whole-number `key` occurs in `keys`, found without a full scan.
 
-    The keys are covered by a few ranges, which reach the Parquet scan as a filter. In a table that
-    is sorted or appended by the key, a small batch then reads only the row groups around its keys.
+    Up to `_MAX_LISTED_KEYS` keys reach the Parquet scan as lists. However scattered they are, its
+    statistics and Bloom filters then leave only the row groups that hold them. A larger batch is
+    covered by a few ranges, which helps where the table is sorted or appended by the key.
     """
     limit = int(rows.sparkSession.conf.get(UNPRUNED_BYTES_SETTING, str(_UNPRUNED_BYTES)))
     if estimated_bytes(rows) <= limit:
         return rows
+    few = keys.select(key).dropna().distinct().limit(_MAX_LISTED_KEYS + 1)
+    listed = sorted(few.toArrow()[0].to_pylist())
+    if len(listed) > _MAX_LISTED_KEYS:
+        return _in_key_ranges(rows, keys, key)
+    # The whole list turns most rows away in one step; the short ones are for the statistics.
+    lists = [listed[at : at + _KEYS_PER_LIST] for at in range(0, len(listed), _KEYS_PER_LIST)]
+    whole, *short = (f"{key} IN ({', '.join(map(str, some))})" for some in [listed, *lists])
+    return rows.where(f"{whole} AND ({' OR '.join(short)})") if listed else rows.limit(0)
+
+
+def _in_key_ranges(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
     stretches = keys.select(key).dropna().groupBy(F.shiftright(key, _RANGE_BITS))
     found = sorted(
         row[1:] for row in stretches.agg(F.min(key), F.max(key)).take(_MAX_STRETCHES + 1)
     )
-    if not found or len(found) > _MAX_STRETCHES:
-        return rows if found else rows.limit(0)
+    if len(found) > _MAX_STRETCHES:
+        return rows
     widest_gaps = sorted(range(1, len(found)), key=lambda at: found[at - 1][1] - found[at][0])
     cuts = [0, *sorted(widest_gaps[: _MAX_RANGES - 1]), len(found)]
     ranges = (f"{key} BETWEEN {found[a][0]} AND {found[b - 1][1]}" for a, b in pairwise(cuts))

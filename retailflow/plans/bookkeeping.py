@@ -103,7 +103,7 @@ def refusals(judged: DataFrame) -> DataFrame:
 def stock_writes(store: Store, changes: DataFrame, source: str) -> list[Write]:
     """Move the stock by sound line changes and log them in the ledger."""
     moved = movements(changes)
-    books = with_moved_stock(store.read("books"), moved, "inner")
+    books = with_moved_stock(near_keys(store.read("books"), moved, "book_id"), moved, "inner")
     return [Merge("books", books), ledger_write(store, moved, source)]
 
 

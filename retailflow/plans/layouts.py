@@ -1,13 +1,14 @@
-"""Copies of orders, lines and payments that are laid out for keyed reads, and lookups in them.
+"""Laying orders, lines and payments out for keyed reads, and answering lookups from that layout.
 
-The copies are derived from `folder` and replaced in the store `out_folder`, beside its own tables.
-There is no index: folders per year and Parquet statistics over sorted rows do the skipping.
+The layout is that of `retailflow.sources.copies`. It lies in a store, beside the tables that it
+shows. A new store starts from the tables of `folder`; without one, a job is a trial run.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -15,17 +16,19 @@ from pyspark.sql import functions as F
 from retailflow.functions.money import money_or_zero, money_sum, or_zero
 from retailflow.operators.joins import lookup, near_keys, rows_naming, stack, without_copies
 from retailflow.operators.requests import CREATE_ORDER, of_kind
-from retailflow.schema import TABLES
+from retailflow.plans.key_changes import delete_orders_cascade
+from retailflow.plans.order_desk import process_order_requests
+from retailflow.schema import NEW_ORDER_STATUS
+from retailflow.sources import copies
 from retailflow.sources.scratch import materialize
-from retailflow.sources.store import Replace, Store
-from retailflow.sources.tables import Source, read_table, snapshot, table_names
+from retailflow.sources.store import Store
+from retailflow.sources.tables import read_table
 
-# Per dated table: its date, the parent whose rows are kept together, and its amount.
+# Per dated table: its copy, the parent whose rows are kept together, and its amount.
 _DATED_TABLES = {
-    "sales_orders": ("order_date", "customer_id", "total"),
-    "payments": ("payment_date", "order_id", "amount"),
+    "sales_orders": (copies.ORDERS, "customer_id", "total"),
+    "payments": (copies.PAYMENTS, "order_id", "amount"),
 }
-_LOOKUP_TABLES = ("dated_sales_orders", "keyed_order_lines", "dated_payments")
 
 
 def write_dated_layout(
@@ -36,30 +39,35 @@ def write_dated_layout(
     Within a year, orders are sorted by customer and date and payments by order and date, so the
     Parquet statistics lead a listing to few files. `read_dated` reads the copies.
     """
-    store = Store.open(spark, out_folder, seed=folder).publish(_dated_writes(spark, folder))
+    dated = [copy for copy, _, _ in _DATED_TABLES.values()]
+    store = copies.refreshed(Store.open(spark, out_folder, seed=folder), dated)
     return stack(
-        store.read(f"dated_{name}")
+        copy.read(store)
         .groupBy(F.lit(name).alias("table_name"), "data_year")
         .agg(
             F.count("*").alias("row_count"),
-            F.min(day).alias("first_date"),
-            F.max(day).alias("last_date"),
+            F.min(copy.day).alias("first_date"),
+            F.max(copy.day).alias("last_date"),
             F.count_distinct(parent).alias("parent_count"),
             money_sum(amount).alias("amount_sum"),
         )
-        for name, (day, parent, amount) in _DATED_TABLES.items()
+        for name, (copy, parent, amount) in _DATED_TABLES.items()
     )
 
 
 def read_dated(
-    spark: SparkSession, source: Source, name: str, first: date, last: date = date.max
+    spark: SparkSession, store_folder: str, name: str, first: date, last: date = date.max
 ) -> DataFrame:
-    """The "sales_orders" or "payments" of a date range in a dated layout, from its years only."""
-    if f"dated_{name}" not in table_names(spark, source):
-        raise FileNotFoundError(f"There is no dated layout of {name}")
-    day = _DATED_TABLES[name][0]
-    in_range = F.col("data_year").between(first.year, last.year) & F.col(day).between(first, last)
-    return read_table(spark, source, f"dated_{name}").where(in_range).drop("data_year")
+    """The "sales_orders" or "payments" of a date range in a current layout, from its years only."""
+    return _between(Store.open(spark, store_folder), _DATED_TABLES[name][0], first, last)
+
+
+def refresh_layout(spark: SparkSession, store_folder: str) -> None:
+    """Bring a store's layout for order lookups up to date, rewriting only the touched parts."""
+    store = Store.open(spark, store_folder)
+    if not store.version:
+        raise FileNotFoundError(f"{store_folder} holds no store")
+    copies.refreshed(store)
 
 
 def serve_order_lookups(
@@ -69,9 +77,7 @@ def serve_order_lookups(
 
     Lines are sorted by order and book. For the answers, see `answer_order_lookups`.
     """
-    lines = _arranged(read_table(spark, folder, "order_lines"), "order_id", "book_id", "line_id")
-    writes = [*_dated_writes(spark, folder), Replace("keyed_order_lines", lines)]
-    store = Store.open(spark, out_folder, seed=folder).publish(writes)
+    store = copies.refreshed(Store.open(spark, out_folder, seed=folder))
     return answer_order_lookups(spark, folder, store.folder, days)
 
 
@@ -81,33 +87,70 @@ def answer_order_lookups(
     """For each incoming order, what its customer recently ordered, bought of that book and paid.
 
     Recent is from `days` before the order's date onwards. The requests are those of `folder`, and
-    the answers come from the layout that `serve_order_lookups` wrote to `layout_folder`.
+    the answers come from the layout in the store `layout_folder`. One that is out of date raises.
+    """
+    answers = _answers(Store.open(spark, layout_folder), _questions(spark, folder, days))
+    return answers.drop("total_sum", "pending_count")
+
+
+def refresh_order_layout(
+    spark: SparkSession, folder: str, store_folder: str | None = None, days: int = 30
+) -> DataFrame:
+    """Take orders and then delete the requested ones, refreshing the layout after each `stage`.
+
+    Returns the lookups of `answer_order_lookups` as the layout answered them after "desk" and after
+    "deletes", with the `total_sum` of the recent orders and their `pending_count`.
     """
-    if not set(_LOOKUP_TABLES) <= set(table_names(spark, layout_folder)):
-        raise FileNotFoundError(f"{layout_folder} holds no layout for order lookups")
-    layout = snapshot(spark, layout_folder, *_LOOKUP_TABLES)
+    store = copies.refreshed(Store.open(spark, store_folder, seed=folder))
+    asked, answers = _questions(spark, folder, days), []
+    stages = {
+        "desk": process_order_requests,
+        "deletes": partial(delete_orders_cascade, with_shipments=True),
+    }
+    for stage, write in stages.items():
+        write(spark, folder, store.folder)
+        store = copies.refreshed(Store.open(spark, store.folder))
+        answers.append(_answers(store, asked).select(F.lit(stage).alias("stage"), "*"))
+    return stack(answers).drop("book_id", "since_date")
+
+
+def _between(store: Store, copy: copies.Copy, first: date, last: date = date.max) -> DataFrame:
+    rows = copy.read(store).where(F.col("data_year").between(first.year, last.year))
+    return rows.where(F.col(copy.day).between(first, last)).drop("data_year")
+
+
+def _questions(spark: SparkSession, folder: str, days: int) -> DataFrame:
     requests = read_table(spark, folder, "shop_requests").where(of_kind(CREATE_ORDER))
     asked = requests.dropna(subset=["customer_id", "order_date"]).select(
         "seq", "customer_id", "book_id", F.date_sub("order_date", days).alias("day")
     )
-    asked = materialize(without_copies(asked))
-    first = asked.agg(F.min("day")).first()[0] or date.max
+    return materialize(without_copies(asked))
 
-    orders = rows_naming(read_dated(spark, layout, "sales_orders", first), asked, "customer_id")
-    orders = materialize(orders.selectExpr("order_id", "customer_id", "order_date AS day"))
+
+def _answers(store: Store, asked: DataFrame) -> DataFrame:
+    first = asked.agg(F.min("day")).first()[0] or date.max
+    recent = rows_naming(_between(store, copies.ORDERS, first), asked, "customer_id")
+    orders = materialize(recent.withColumnRenamed("order_date", "day"))
 
     def of_orders(rows: DataFrame) -> DataFrame:
         return lookup(near_keys(rows, orders, "order_id"), orders, "order_id", "inner")
 
     # A payment counts for the questions that reach back to both it and its order.
-    payments = of_orders(read_dated(spark, layout, "payments", first)).selectExpr(
+    payments = of_orders(_between(store, copies.PAYMENTS, first)).selectExpr(
         "customer_id", "least(day, payment_date) AS day", "amount AS paid"
     )
-    placed = orders.selectExpr("*", "1 AS order_count", "struct(day, order_id) AS latest")
-    sums = {"order_count": F.sum, "latest": F.max, "paid": F.sum}
+    placed = orders.selectExpr(
+        "*",
+        "1 AS order_count",
+        "total AS total_sum",
+        f"int(status = '{NEW_ORDER_STATUS}') AS pending_count",
+        "struct(day, order_id) AS latest",
+    )
+    sums = dict.fromkeys(("order_count", "total_sum", "pending_count", "paid"), F.sum)
     by_customer, by_book = ["customer_id"], ["customer_id", "book_id"]
-    accounts = _figures_since(asked, stack([placed, payments]), by_customer, sums)
-    lines = of_orders(layout["keyed_order_lines"])
+    facts = stack([placed, payments])
+    accounts = _figures_since(asked, facts, by_customer, sums | {"latest": F.max})
+    lines = of_orders(copies.LINES.read(store))
     units = _figures_since(asked, lines, by_book, {"quantity": F.sum})
     answers = lookup(lookup(asked, accounts, [*by_customer, "day"]), units, [*by_book, "day"])
     return answers.select(
@@ -119,6 +162,8 @@ def answer_order_lookups(
         F.col("latest.order_id").alias("last_order_id"),
         or_zero("quantity").alias("book_units"),
         money_or_zero("paid").alias("paid"),
+        money_or_zero("total_sum").alias("total_sum"),
+        or_zero("pending_count").alias("pending_count"),
     )
 
 
@@ -134,19 +179,3 @@ def _figures_since(
     daily = timeline.groupBy(*by, "day").agg(*(fold(n).alias(n) for n, fold in folds.items()))
     since = Window.partitionBy(*by).orderBy(F.desc("day"))
     return daily.withColumns({name: fold(name).over(since) for name, fold in folds.items()})
-
-
-def _arranged(rows: DataFrame, *order: str) -> DataFrame:
-    return rows.repartitionByRange(*order).sortWithinPartitions(*order)
-
-
-def _dated_writes(spark: SparkSession, folder: str) -> list[Replace]:
-    def dated(name: str, day: str, parent: str) -> DataFrame:
-        rows = read_table(spark, folder, name).withColumn("data_year", F.year(day))
-        # The id comes last, so that even one parent's rows of one day can be spread over files.
-        return _arranged(rows, "data_year", parent, day, TABLES[name].id_column)
-
-    return [
-        Replace(f"dated_{name}", dated(name, day, parent))
-        for name, (day, parent, _) in _DATED_TABLES.items()
-    ]

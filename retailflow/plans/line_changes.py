@@ -27,7 +27,7 @@ from retailflow.operators.changes import (
 )
 from retailflow.operators.joins import lookup, rows_naming, stack, without_copies
 from retailflow.operators.running import previous, running_count, with_running
-from retailflow.operators.totals import refreshed_totals
+from retailflow.operators.totals import line_sums, refreshed_totals
 from retailflow.plans.bookkeeping import (
     as_received,
     journal_since,
@@ -183,6 +183,24 @@ def touched_rows(
     return stack(results)
 
 
+def probe_changed_lines(
+    spark: SparkSession, folder: str, store_folder: str | None = None
+) -> DataFrame:
+    """Fetch by key the stored order lines that the feed names, and the orders that they lie in.
+
+    This shows what a batch puts at stake before it is applied, and reads what applying it would:
+    lines by their own id, and then by their order's. A new store first takes the lines into files
+    of its own, which can be probed by both. Returns each such line, with the `line_count` and
+    `line_sum` of all lines of its order.
+    """
+    store = Store.open(spark, store_folder, seed=folder)
+    lines = (store if store.version else store.compact(SALE.lines)).read(SALE.lines)
+    named = read_table(spark, folder, FEED).where(F.col("side") == SALE.name)
+    found = materialize(rows_naming(lines, named, "line_id"))
+    sums = line_sums(rows_naming(lines, found, "order_id"), "order_id")
+    return lookup(found, sums, "order_id").select(*found.columns, "line_count", "line_sum")
+
+
 def merge_line_changes(
     spark: SparkSession, folder: str, out_folder: str | None = None
 ) -> DataFrame:

@@ -53,30 +53,32 @@ def book_stock_published(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def order_details(spark: SparkSession, source: Source) -> DataFrame:
-    """Every order line whose order, customer and book exist, shown with them and its subtotal."""
+def order_details(spark: SparkSession, source: Source, bucketed: bool = False) -> DataFrame:
+    """Every order line whose order, customer and book exist, shown with them and its subtotal.
+
+    Customers are joined to the orders first, which are fewer than the lines. In a source that is
+    `bucketed` by order, the lines are, since that needs no shuffle.
+    """
     orders, customers, lines, books = read_tables(
         spark, source, "sales_orders", "customers", "order_lines", "books"
     )
-    # Customers are joined to the orders, which are fewer than the lines.
-    placed = orders.join(customers, "customer_id")
-    return (
-        lines.join(books, "book_id")
-        .join(placed, "order_id")
-        .select(
-            "order_id",
-            "order_date",
-            "status",
-            "total",
-            "customer_id",
-            full_name().alias("customer"),
-            "line_id",
-            "quantity",
-            "unit_price",
-            subtotal().alias("subtotal"),
-            "book_id",
-            "title",
-        )
+    if bucketed:
+        rows = lines.join(orders, "order_id").join(customers, "customer_id").join(books, "book_id")
+    else:
+        rows = lines.join(books, "book_id").join(orders.join(customers, "customer_id"), "order_id")
+    return rows.select(
+        "order_id",
+        "order_date",
+        "status",
+        "total",
+        "customer_id",
+        full_name().alias("customer"),
+        "line_id",
+        "quantity",
+        "unit_price",
+        subtotal().alias("subtotal"),
+        "book_id",
+        "title",
     )
 
 

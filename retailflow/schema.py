@@ -5,7 +5,7 @@ Parquet enforces none of these rules, so the jobs do, and they all take them fro
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 MONEY = "decimal(10,2)"
 ENTERED_TOTAL = "decimal(12,2)"
@@ -25,6 +25,8 @@ NEW_SHIPMENT_STATUS = "preparando"
 # What deleting a parent row does to the rows that refer to it. Only a job's own notes may be kept.
 RESTRICT, CASCADE, SET_NULL, KEEP = "restrict", "cascade", "set null", "keep"
 
+_HEADER_KEYS = ("order_id", "purchase_id")
+
 
 @dataclass(frozen=True)
 class Field:
@@ -77,7 +79,13 @@ class Table:
     def sort_order(self) -> list[str]:
         """How a compacted store keeps the rows: by their order or purchase, if any, then by key."""
         owners = [field.name for field in self.references if not field.optional]
-        return [name for name in ("order_id", "purchase_id") if name in owners] + self.key
+        return [name for name in _HEADER_KEYS if name in owners] + self.key
+
+    @property
+    def probed_columns(self) -> list[str]:
+        """The ids by which batches pick rows: the table's own, and that of an order or purchase."""
+        ids = (self.id_column, *_HEADER_KEYS)
+        return [name for name in self.columns if name in ids and name.endswith("_id")]
 
     @property
     def references(self) -> list[Field]:
@@ -312,6 +320,12 @@ FEED_TABLES["linked_requests"] = _table(
     ),
 )
 
+
+def _copied(name: str) -> list[Field]:
+    """A shop table's fields for a copy of it, which only the job that made the copy may change."""
+    return [replace(field, parent=None) for field in SHOP_TABLES[name].fields]
+
+
 # What the jobs keep in a store beside the shop: journals that make reruns harmless, quarantines,
 # partial imports, copies laid out by date, and the figures that the streams keep current. Where
 # these refer to a shop table, they follow its deletes and id changes in the same version.
@@ -383,31 +397,34 @@ JOB_TABLES = _by_name(
         _text("content"),
         key_size=2,
     ),
-    _table("imported_orders", *SHOP_TABLES["sales_orders"].fields),
-    _table(
-        "imported_order_lines", *SHOP_TABLES["order_lines"].fields, Field("subtotal", MONEY_SUM)
-    ),
-    _table("imported_payments", *SHOP_TABLES["payments"].fields, _id("line_seq")),
+    _table("imported_orders", *_copied("sales_orders")),
+    _table("imported_order_lines", *_copied("order_lines"), Field("subtotal", MONEY_SUM)),
+    _table("imported_payments", *_copied("payments"), _id("line_seq")),
     _table(
         "dated_sales_orders",
-        *SHOP_TABLES["sales_orders"].fields,
+        *_copied("sales_orders"),
         Field("data_year", "int"),
         partition_by="data_year",
     ),
     _table(
         "dated_payments",
-        *SHOP_TABLES["payments"].fields,
+        *_copied("payments"),
         Field("data_year", "int"),
         partition_by="data_year",
     ),
-    _table("keyed_order_lines", *SHOP_TABLES["order_lines"].fields),
+    _table(
+        "keyed_order_lines",
+        *_copied("order_lines"),
+        _id("order_range"),
+        partition_by="order_range",
+    ),
     _table(
         "line_history",
         _text("side"),
         _id("line_id"),
         Field("version", "bigint"),
         _id("header_id"),
-        *_LINE_VALUES,
+        *_copied("order_lines")[2:],
         _id("from_seq", optional=True),
         _id("to_seq", optional=True),
         Field("valid_from", "timestamp", optional=True),

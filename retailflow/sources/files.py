@@ -37,6 +37,13 @@ def plain_path(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toUri().getPath()
 
 
+def folders_in(spark: SparkSession, folder: str) -> list[str]:
+    """The names of the folders directly inside a folder."""
+    file_system, location = _locate(spark, folder)
+    listed = file_system.listStatus(location)
+    return [status.getPath().getName() for status in listed if status.isDirectory()]
+
+
 def sizes_below(spark: SparkSession, folder: str) -> dict[str, int]:
     """The bytes of every file below a folder, hidden ones too, by its path from there."""
     file_system, root = _locate(spark, folder)

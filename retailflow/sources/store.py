@@ -11,7 +11,7 @@ applied when the table is read, until `compact` folds the patches in.
 from __future__ import annotations
 
 import json
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from functools import cached_property
 from uuid import uuid4
@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from retailflow.operators.joins import last_per_key, stack
 from retailflow.schema import SHOP_TABLES, TABLES, Table
 from retailflow.session import side_by_side
-from retailflow.sources import files
+from retailflow.sources import files, key_filters
 from retailflow.sources.scratch import scratch_path
 
 # When a table has this many folders of one tier, publishing gathers them into the next tier.
@@ -54,7 +54,17 @@ class Merge:
     removed: Column | bool = False
 
 
-Write = Replace | Append | Merge
+@dataclass(frozen=True)
+class SwapPartitions:
+    """Take the partitions `dropped` out of a table and add those of `rows`. No other is touched."""
+
+    table: str
+    rows: DataFrame
+    dropped: Collection[int]
+
+
+Write = Replace | Append | Merge | SwapPartitions
+Mark = int | list | dict
 
 
 class ConcurrentWriteError(RuntimeError):
@@ -63,13 +73,17 @@ class ConcurrentWriteError(RuntimeError):
 
 @dataclass
 class Part:
-    """One Parquet folder of a table. `last_id` is filled in once somebody has asked for it."""
+    """One Parquet folder of a table. `last_id` is filled in once somebody has asked for it.
+
+    In a table whose partitions are swapped, only a folder's `partitions` still count.
+    """
 
     path: str
     patch: bool = False
     measured: bool = False
     last_id: int | None = None
     tier: int = 0
+    partitions: list[int] | None = None
 
     @property
     def seeded(self) -> bool:
@@ -81,14 +95,14 @@ class Part:
 class Store:
     """One version of a store folder. Writing gives a new `Store` and leaves this one as it is.
 
-    `marks` are numbers that a job has published in order to find them again.
+    `marks` are small values that a job has published in order to find them again.
     """
 
     spark: SparkSession
     folder: str
     version: int = 0
     tables: Mapping[str, Sequence[Part]] = field(default_factory=dict)
-    marks: Mapping[str, int] = field(default_factory=dict)
+    marks: Mapping[str, Mark] = field(default_factory=dict)
 
     @classmethod
     def open(cls, spark: SparkSession, folder: str | None, seed: str | None = None) -> Store:
@@ -138,6 +152,21 @@ class Store:
         side_by_side(self.spark, measure, [item for item in listed if not item[1].measured])
         return {name: highest(self.tables.get(name, [])) for name in names}
 
+    def state(self, name: str) -> list[str]:
+        """The names of a table's folders. Any write changes them, and nothing else does."""
+        return [part.path.rpartition("/")[2] for part in self.tables.get(name, [])]
+
+    def keys_written_since(self, name: str, state: Sequence[str]) -> DataFrame | None:
+        """The keys of the rows added, changed or deleted since then; None if all were rewritten."""
+        if self.state(name)[: len(state)] != state:
+            return None
+        table = TABLES[name]
+        return self._scan(table, self.tables.get(name, [])[len(state) :]).select(table.key)
+
+    def partitions(self, name: str) -> list[int]:
+        """The partitions that have been swapped into a table, ascending."""
+        return sorted(each for part in self.tables.get(name, []) for each in part.partitions or ())
+
     def emptied(self) -> Store:
         """The store without tables, for a job that starts it over, marked as a new `build`."""
         return replace(self, tables={}, marks={"build": self.version + 1})
@@ -153,10 +182,13 @@ class Store:
         tables = dict(self.tables)
         for write, part in zip(writes, side_by_side(self.spark, self._write, writes)):
             earlier = [] if isinstance(write, Replace) else tables.get(write.table, [])
+            if isinstance(write, SwapPartitions):
+                left = ((old, set(old.partitions or ()) - set(write.dropped)) for old in earlier)
+                earlier = [replace(old, partitions=sorted(kept)) for old, kept in left if kept]
             tables[write.table] = [*earlier, part]
         return replace(self, tables=tables)
 
-    def publish(self, writes: Iterable[Write] = (), **marks: int) -> Store:
+    def publish(self, writes: Iterable[Write] = (), **marks: Mark) -> Store:
         """Make these writes and all staged ones visible at once, as the next version."""
         staged = self.stage(writes)._with_small_parts_gathered()
         published = replace(staged, version=self.version + 1, marks={**self.marks, **marks})
@@ -168,14 +200,15 @@ class Store:
             raise ConcurrentWriteError(f"{self.folder} has changed since it was opened") from error
         return published
 
-    def compact(self) -> Store:
-        """Make each table one sorted folder, free of the seed. No row changes."""
+    def compact(self, *only: str) -> Store:
+        """Make each table, or `only` some, one sorted folder, free of the seed. No row changes."""
 
         def in_order(name: str) -> DataFrame:
             order = TABLES[name].sort_order
             return self.read(name).repartitionByRange(*order).sortWithinPartitions(order)
 
-        names = [name for name, parts in self.tables.items() if len(parts) > 1 or parts[0].seeded]
+        loose = [name for name, parts in self.tables.items() if len(parts) > 1 or parts[0].seeded]
+        names = [name for name in only or loose if name in loose and not self.partitions(name)]
         staged = self.stage(Replace(name, in_order(name)) for name in names)
         for name, last_id in self.last_ids(*(set(names) & set(SHOP_TABLES))).items():
             (part,) = staged.tables[name]
@@ -207,7 +240,7 @@ class Store:
     def _with_last_tier_gathered(self, name: str) -> Store:
         table, parts = TABLES[name], self.tables[name]
         small = [part for part in parts[1:] if part.tier == parts[-1].tier]
-        if len(small) < MAX_PARTS:
+        if len(small) < MAX_PARTS or self.partitions(name):
             return self
         kept = parts[: -len(small)]
         store = replace(self, tables={**self.tables, name: kept})
@@ -234,11 +267,16 @@ class Store:
         if not parts:
             # The limit tells the optimizer that there are no rows, so joins with them vanish.
             return self.spark.createDataFrame([], schema).limit(0)
-        paths = [self._locate(part) for part in parts]
+        reader = self.spark.read.schema(schema).options(**key_filters.READ_OPTIONS)
         if not table.partition_by:
-            return self.spark.read.schema(schema).parquet(*paths)
+            return reader.parquet(*map(self._locate, parts))
+
+        def counted(part: Part) -> DataFrame:
+            rows, column = reader.parquet(self._locate(part)), F.col(table.partition_by)
+            return rows if part.partitions is None else rows.where(column.isin(part.partitions))
+
         # Spark discovers partitions under one root at a time, and puts their column last.
-        rows = stack(self.spark.read.schema(schema).parquet(path) for path in paths)
+        rows = stack(map(counted, parts))
         return rows.select(*dict.fromkeys([*table.columns, *rows.columns]))
 
     def _latest(self, table: Table, patches: Sequence[Part]) -> DataFrame:
@@ -252,7 +290,11 @@ class Store:
         if part.patch:
             rows = rows.withColumn("_removed", F.lit(write.removed))
             columns += ["_removed", f"{len(self.tables.get(table.name, []))} AS _position"]
-        rows.selectExpr(*columns).write.parquet(self._locate(part), partitionBy=table.partition_by)
+        path, options = self._locate(part), key_filters.write_options(self.spark, table)
+        rows.selectExpr(*columns).write.save(path, "parquet", None, table.partition_by, **options)
+        if isinstance(write, SwapPartitions):
+            folders = files.folders_in(self.spark, path)
+            part.partitions = sorted(int(name.partition("=")[2]) for name in folders)
         return part
 
 
