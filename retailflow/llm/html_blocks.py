@@ -7,16 +7,21 @@ from collections import Counter
 from html.parser import HTMLParser
 from typing import NamedTuple
 
-BLOCKS = "array<struct<text: string, words: int, link_density: double, zone: int, tag: string>>"
+from retailflow.llm.html_hints import Region, Regions
 
-# What the markup around a block says about it. A page's highest zone is its declared content.
-FURNITURE, FORM, UNMARKED, CONTENT, ARTICLE = -2, -1, 0, 1, 2
-
-# HTML elements by how they are rendered.
-_INLINE = frozenset(
-    "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark nobr "
-    "picture q ruby s samp small source span strike strong sub sup time tt u var wbr".split()
+BLOCKS = (
+    "array<struct<text: string, words: int, link_density: double, tag: string, placement: int, "
+    "doubt: int, doubted_words: int>>"
 )
+HEADINGS = ("h1", "h2", "h3", "h4", "h5", "h6")
+PROSE = ("p", "blockquote", "pre")
+
+# HTML elements by how they are rendered. Any other is inline, as unknown ones are in browsers.
+_BLOCK = frozenset(
+    "address article aside body caption center dd details dialog dir div dl dt fieldset figcaption "
+    "figure footer form head header hgroup hr html legend li main menu nav ol search section "
+    "summary table tbody td tfoot th thead tr ul".split()
+).union(HEADINGS, PROSE)
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _UNREAD = frozenset(
     "audio button canvas datalist iframe noscript object script select style svg template textarea "
@@ -24,24 +29,6 @@ _UNREAD = frozenset(
 )
 # Elements that the start of a sibling closes.
 _SELF_ENDING = frozenset("a dd dt li td th tr".split())
-
-# Elements, ARIA roles, and words in class names and ids, by what they usually hold.
-_FURNITURE_TAGS = frozenset("aside dialog footer header menu nav".split())
-_FURNITURE_ROLES = frozenset(
-    "alert alertdialog banner complementary contentinfo dialog menu menubar navigation "
-    "search".split()
-)
-_FURNITURE_NAMES = frozenset(
-    "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent "
-    "cookie cookies copyright disclaimer discussion foot footer gdpr header masthead menu modal "
-    "nav navbar navigation newsletter notice pager pagination popup promo recommended related "
-    "replies reply share sharing side sidebar signup social sponsor sponsored subscribe toolbar "
-    "topbar widget".split()
-)
-_CONTENT_NAMES = frozenset("article articlebody content entry main post story".split())
-# A class such as `has-sidebar` or `tag-cookies` does not say what its element is.
-_MODIFIER = re.compile(r"(?<![a-z])(?:has|with|no|tag|category)[-_]\S*")
-_NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -52,37 +39,41 @@ def text_blocks(html: str) -> list[tuple]:
     parser.feed(html.replace("<![", "<! ["))
     parser.close()
     parser.end_block()
-    return parser.blocks
+    hints = parser.regions.hints()
+    return [(*block, *hints[region]) for *block, region in parser.blocks]
 
 
 class _Element(NamedTuple):
     tag: str
+    region: Region
     block_tag: str = "body"
-    zone: int = UNMARKED
     in_link: bool = False
     unread: bool = False
-    in_article_header: bool = False
+
+    def parts_blocks(self) -> bool:
+        return self.tag == self.block_tag and not self.unread
 
 
 class _BlockParser(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.blocks: list[tuple] = []
-        self._open = [_Element("")]
+        self.regions = Regions()
+        self._open = [_Element("", self.regions.page)]
         self._open_tags: Counter[str] = Counter()
         self._parts: list[str] = []
+        self._holders: list[Region] = []
         self._linked_characters = 0
 
     def handle_starttag(self, tag, attrs):
         if tag == "br":
             self.handle_data(" ")
-        is_block = tag not in _INLINE and tag not in _UNREAD
-        if is_block and self._open[-1].block_tag == "p" and not self._open[-1].unread:
+        if tag in _BLOCK and self._open[-1].block_tag == "p" and not self._open[-1].unread:
             self.handle_endtag("p")
         if tag in _SELF_ENDING and self._open[-1].tag == tag:
             self.handle_endtag(tag)
-        element = _child(self._open[-1], tag, is_block, dict(attrs))
-        if _parts_blocks(element, self._open[-1]):
+        element = self._child(self._open[-1], tag, dict(attrs))
+        if element.parts_blocks():
             self.end_block()
         if tag not in _VOID:
             self._open.append(element)
@@ -91,7 +82,7 @@ class _BlockParser(HTMLParser):
     def handle_endtag(self, tag):
         still_open = self._open_tags[tag] - 1
         while self._open_tags[tag] > max(still_open, 0):
-            if _parts_blocks(self._open[-1], self._open[-2]):
+            if self._open[-1].parts_blocks():
                 self.end_block()
             self._open_tags[self._open.pop().tag] -= 1
 
@@ -99,54 +90,29 @@ class _BlockParser(HTMLParser):
         element = self._open[-1]
         if not element.unread:
             self._parts.append(data)
+            if not data.isspace():
+                self._holders.append(element.region)
             if element.in_link:
                 self._linked_characters += sum(map(len, data.split()))
 
     def end_block(self) -> None:
         if words := "".join(self._parts).split():
-            text, element = " ".join(words), self._open[-1]
+            text, tag = " ".join(words), self._open[-1].block_tag
             link_density = self._linked_characters / (len(text) - len(words) + 1)
-            self.blocks.append((text, len(words), link_density, element.zone, element.block_tag))
-        self._parts, self._linked_characters = [], 0
-
-
-def _parts_blocks(element: _Element, parent: _Element) -> bool:
-    return not element.unread and (element.tag not in _INLINE or element.zone != parent.zone)
-
-
-def _child(parent: _Element, tag: str, is_block: bool, attributes: dict) -> _Element:
-    hidden = "hidden" in attributes or _INVISIBLE_STYLE.search(attributes.get("style") or "")
-    # Inside running text, a class styles a few words and marks no part of the page.
-    is_phrase = not is_block and parent.block_tag == "p"
-    return _Element(
-        tag,
-        tag if is_block else parent.block_tag,
-        parent.zone if is_phrase else _zone(parent, tag, attributes),
-        parent.in_link or (tag == "a" and "href" in attributes),
-        parent.unread or tag in _UNREAD or bool(hidden),
-        parent.in_article_header or (tag == "header" and parent.zone == ARTICLE),
-    )
-
-
-def _zone(parent: _Element, tag: str, attributes: dict) -> int:
-    role = attributes.get("role")
-    if tag in ("html", "body"):
-        return parent.zone
-    if tag == "main" or role == "main":
-        return max(parent.zone, CONTENT)
-    if tag == "h1" and parent.in_article_header:
-        return ARTICLE
-    names = _names(attributes) if attributes else frozenset()
-    is_furniture = tag in _FURNITURE_TAGS or role in _FURNITURE_ROLES or names & _FURNITURE_NAMES
-    if is_furniture or parent.zone == FURNITURE:
-        return FURNITURE
-    if tag == "article" or role == "article":
-        return ARTICLE
-    if tag == "form":
-        return FORM
-    return max(parent.zone, CONTENT) if names & _CONTENT_NAMES else parent.zone
-
-
-def _names(attributes: dict) -> set[str]:
-    labels = " ".join(attributes.get(name) or "" for name in ("class", "id", "itemprop"))
-    return {word.lower() for word in _NAME_WORD.findall(_MODIFIER.sub("", labels))}
+            region = self.regions.take(self._holders, text, tag, len(words) * (1 - link_density))
+            self.blocks.append((text, len(words), link_density, tag, region))
+        self._parts, self._holders, self._linked_characters = [], [], 0
+
+    def _child(self, parent: _Element, tag: str, attributes: dict) -> _Element:
+        hidden = "hidden" in attributes or _INVISIBLE_STYLE.search(attributes.get("style") or "")
+        # Inside running text, a class styles a few words and marks no part of the page.
+        is_phrase = tag not in _BLOCK and parent.block_tag in PROSE + HEADINGS
+        # A custom element between blocks is laid out as one.
+        is_block = tag in _BLOCK or ("-" in tag and not is_phrase and not self._holders)
+        return _Element(
+            tag,
+            parent.region if is_phrase else self.regions.open(parent.region, tag, attributes),
+            tag if is_block else parent.block_tag,
+            parent.in_link or (tag == "a" and "href" in attributes),
+            parent.unread or tag in _UNREAD or bool(hidden),
+        )

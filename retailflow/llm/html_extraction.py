@@ -3,7 +3,7 @@
 After Kohlschütter et al., "Boilerplate Detection using Shallow Text Features" (2010): a page is a
 flat list of text blocks, and a block is judged by the word count and link density of itself and its
 two neighbours. Those alone cannot tell a short paragraph from an advert, so the tree also sees the
-block's element and what the markup around it declares.
+block's element and the hints of `html_hints`, and learns from its examples how far to trust them.
 
 Only the HTML parsing runs in Python. The tree is fitted by Spark ML and applied as a SQL
 expression, in the task that read the page.
@@ -11,42 +11,31 @@ expression, in the task that read the page.
 
 from __future__ import annotations
 
-import csv
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from importlib.resources import files
 
+import pyarrow as pa
 from pyspark.ml.classification import DecisionTreeClassifier
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retailflow.llm import html_blocks
 from retailflow.llm.frames import unpacked
+from retailflow.llm.html_blocks import BLOCKS, HEADINGS, PROSE, text_blocks
+from retailflow.llm.sample_pages import sample_pages
 from retailflow.llm.texts import per_text
+from retailflow.sources.scratch import materialize
 
-_FEATURES = (
-    "standing",
-    "is_heading",
-    "is_prose",
+TEXT_FEATURES = (
     "words",
     "link_density",
     "previous_words",
     "previous_link_density",
     "next_words",
     "next_link_density",
+    "doubted_words",
 )
-_ZONES = {
-    "furniture": html_blocks.FURNITURE,
-    "form": html_blocks.FORM,
-    "unmarked": html_blocks.UNMARKED,
-    "content": html_blocks.CONTENT,
-    "article": html_blocks.ARTICLE,
-}
-_LABELLED = (
-    "page string, position int, words int, link_density double, zone int, tag string, "
-    "is_main boolean"
-)
+MARKUP_FEATURES = ("is_heading", "is_prose", "placement", "doubt")
 
 
 @dataclass(frozen=True)
@@ -59,31 +48,39 @@ class Split:
     above: Split | bool
 
 
-def labelled_blocks(spark: SparkSession) -> DataFrame:
-    """The small table that comes with the library: the blocks of typical layouts, made by hand."""
-    lines = (files(__package__) / "labelled_blocks.csv").read_text(encoding="utf-8").splitlines()
-    rows = [
-        (page, position, int(words), float(links), _ZONES[zone], tag, label == "main")
-        for position, (page, zone, tag, words, links, label, _) in enumerate(csv.reader(lines[1:]))
-    ]
-    return spark.createDataFrame(rows, _LABELLED).coalesce(1)
-
+def labelled_blocks(spark: SparkSession, pages: DataFrame | None = None) -> DataFrame:
+    """The features of every block of some pages, and `is_main` for the lines of `main_text`.
 
-def train_block_tree(labelled: DataFrame, max_depth: int = 7) -> Split | bool:
-    """Fit the tree to a table like `labelled_blocks`. Rows with a null are ignored."""
-    block = F.struct("position", "words", "link_density", "zone", "tag", "is_main")
-    complete = labelled.dropna(subset=["words", "link_density", "zone", "tag", "is_main"])
-    pages = complete.groupBy("page").agg(F.sort_array(F.collect_list(block)).alias("blocks"))
+    Without `pages` of `html` and `main_text`, those of `sample_pages` are taken. Pages with a null
+    are ignored.
+    """
+    if pages is None:
+        columns = [pa.array(column) for column in zip(*sample_pages())]
+        pages = spark.createDataFrame(pa.table(columns, ["html", "main_text"])).coalesce(1)
 
     def example(block: Column, index: Column) -> Column:
-        features = _features(block, index)
-        values = F.array(*(features[name].cast("double") for name in _FEATURES))
-        return F.struct(values.alias("features"), block["is_main"].cast("double").alias("label"))
-
-    examples = _with_best_zone(pages).select(F.inline(F.transform("blocks", example)))
-    examples = examples.withColumn("features", array_to_vector("features")).coalesce(1)
-    learner = DecisionTreeClassifier(maxDepth=max_depth, maxBins=128, impurity="entropy", seed=0)
-    return _tree(learner.fit(examples)._java_obj.rootNode())
+        features = (value.alias(name) for name, value in _features(block, index).items())
+        return F.struct(*features, F.array_contains("lines", block["text"]).alias("is_main"))
+
+    parsed = pages.dropna(subset=["html", "main_text"]).select(
+        per_text(text_blocks, "html", BLOCKS).alias("blocks"),
+        F.split("main_text", "\n").alias("lines"),
+    )
+    return materialize(parsed.select(F.inline(F.transform("blocks", example))))
+
+
+def train_block_tree(
+    labelled: DataFrame,
+    max_depth: int = 12,
+    features: Sequence[str] = TEXT_FEATURES + MARKUP_FEATURES,
+) -> Split | bool:
+    """Fit the tree to some features of a small table like `labelled_blocks`."""
+    values = array_to_vector(F.array(*(F.col(name).cast("double") for name in features)))
+    examples = labelled.select(values.alias("features"), F.expr("double(is_main) AS label"))
+    learner = DecisionTreeClassifier(
+        maxDepth=max_depth, maxBins=32, minInstancesPerNode=5, impurity="entropy", seed=0
+    )
+    return _tree(learner.fit(examples.coalesce(1))._java_obj.rootNode(), features)
 
 
 def with_main_text(pages: DataFrame, tree: Split | bool) -> DataFrame:
@@ -91,27 +88,18 @@ def with_main_text(pages: DataFrame, tree: Split | bool) -> DataFrame:
 
     Character references are decoded, and white space inside a block becomes one space. A page that
     is null, empty or all boilerplate gives the empty text. Pages are read whole and one by one, so
-    repeated rows, and any other columns with their nulls, pass through.
+    repeated rows, and any other columns with their nulls, pass through. No rows give no rows.
     """
-    blocks = per_text(html_blocks.text_blocks, "html", html_blocks.BLOCKS)
-    parsed = _with_best_zone(pages.select(F.struct("*").alias("row"), blocks.alias("blocks")))
+    blocks = per_text(text_blocks, "html", BLOCKS)
+    parsed = pages.select(F.struct("*").alias("row"), blocks.alias("blocks"))
     main = F.filter("blocks", lambda block, index: _decide(tree, _features(block, index)))
     return unpacked(parsed, {"text": F.array_join(main["text"], "\n")})
 
 
-def _with_best_zone(pages: DataFrame) -> DataFrame:
-    # As a generated column it is worked out once per page, and not again for every block.
-    return pages.withColumn("best_zone", F.explode(F.array(F.array_max("blocks.zone"))))
-
-
 def _features(block: Column, index: Column) -> dict[str, Column]:
-    """`standing` is 1 inside the declared content, -1 outside it or in furniture, else 0."""
-    zone, tag = block["zone"], block["tag"]
-    features = {
-        "standing": F.when(zone < F.col("best_zone"), -1).otherwise(F.signum(zone)),
-        "is_heading": tag.isin("h1", "h2", "h3", "h4", "h5", "h6").cast("int"),
-        "is_prose": tag.isin("p", "blockquote", "pre").cast("int"),
-    }
+    features = {name: block[name] for name in ("placement", "doubt", "doubted_words")}
+    features["is_heading"] = block["tag"].isin(*HEADINGS).cast("int")
+    features["is_prose"] = block["tag"].isin(*PROSE).cast("int")
     for name in ("words", "link_density"):
         features[name] = block[name]
         features[f"previous_{name}"] = F.coalesce(F.get("blocks", index - 1)[name], F.lit(0))
@@ -119,12 +107,12 @@ def _features(block: Column, index: Column) -> dict[str, Column]:
     return features
 
 
-def _tree(node) -> Split | bool:
+def _tree(node, features: Sequence[str]) -> Split | bool:
     if not node.numDescendants():
         return node.prediction() == 1
     split = node.split()
-    children = _tree(node.leftChild()), _tree(node.rightChild())
-    return Split(_FEATURES[split.featureIndex()], split.threshold(), *children)
+    children = _tree(node.leftChild(), features), _tree(node.rightChild(), features)
+    return Split(features[split.featureIndex()], split.threshold(), *children)
 
 
 def _decide(tree: Split | bool, features: Mapping[str, Column]) -> Column:

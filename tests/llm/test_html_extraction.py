@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import random
+
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from retailflow.llm import html_extraction
 from retailflow.llm.html_blocks import text_blocks
+from tests.llm.corpora import random_words
 
 STORY = " ".join(["The river rose all night and the town woke to water in its streets."] * 3)
 OTHER = " ".join(["Nobody came to this page for these words, however many they are."] * 3)
@@ -28,13 +31,29 @@ PAGES = {
         <div><a href=/a>Imprint</a> | <a href=/b>Privacy</a></div><div>© 2025 The Site</div>""",
     "article only": f"<article><h1>Flood</h1><p>{STORY}</p><p>It fell & dried.</p></article>",
 }
+TEXT = f"<h1>Flood</h1><p>{STORY}</p><p>It fell & dried.</p>"
+SITE = f"<nav>{MENU}</nav>%s<aside><p>{OTHER}</p></aside><footer>© 2025 The Site</footer>"
+WRAPPERS = ("content-sidebar-wrap", "site right-sidebar", "wrapper fixed-header")
+for inner, body in {"article": f"<article>{TEXT}</article>", "text": TEXT}.items():
+    PAGES |= {f"{inner} in {name}": f'<div class="{name}">{SITE % body}</div>' for name in WRAPPERS}
+    PAGES[f"{inner} in a form"] = f"<body><form action=/page>{SITE % body}</form></body>"
+    PAGES[f"{inner} and unmarked comments"] = SITE % (
+        f"{body}<h3>3 comments</h3>" + f"<div><b>Ana</b><p>{OTHER}</p></div>" * 3
+    )
+PAGES |= {
+    "comments are open": SITE % f'<article class="post comments-open">{TEXT}</article>',
+    "teaser as article": SITE
+    % f"<div class=content>{TEXT}</div><article><h2>Next</h2><p>{OTHER}</p></article>",
+}
 
 
 @pytest.fixture(scope="module")
 def extract(spark):
-    tree = html_extraction.train_block_tree(html_extraction.labelled_blocks(spark))
+    labelled = html_extraction.labelled_blocks(spark)
+    full_tree = html_extraction.train_block_tree(labelled)
 
-    def run(pages: list[str | None]) -> list[str]:
+    def run(pages: list[str | None], **training) -> list[str]:
+        tree = html_extraction.train_block_tree(labelled, **training) if training else full_tree
         rows = spark.createDataFrame([(html,) for html in pages], "html string").coalesce(1)
         clashing = rows.selectExpr("*", "1 AS text", "1 AS blocks", "NULL AS row")
         return [row.text for row in html_extraction.with_main_text(clashing, tree).collect()]
@@ -47,6 +66,37 @@ def test_only_the_article_is_left(extract, layout):
     assert extract([PAGES[layout]]) == [f"Flood\n{STORY}\nIt fell & dried."]
 
 
+def test_misleading_names_and_unknown_elements_inside_an_article_cost_no_text(extract):
+    page = SITE % f"""<article>{TEXT}
+        <section id=side-effects><h2>Side effects</h2><p>{STORY}</p></section>
+        <section id=discussion><h2>Discussion</h2><p>{STORY}</p></section>
+        <pre><span class=comment># rise</span>\nlevel += 1</pre>
+        <p>A <tool-tip>small</tool-tip> <ruby>川<rt>kawa</rt></ruby> ran by.</p></article>"""
+    lines = ["Flood", STORY, "It fell & dried.", "Side effects", STORY, "Discussion", STORY]
+    assert extract([page])[0].split("\n") == [*lines, "# rise level += 1", "A small 川kawa ran by."]
+
+
+def test_pages_without_any_telling_markup_are_decided_by_words_and_neighbours(extract):
+    dice, pages, expected = random.Random(1), [], []
+
+    def sentence(fewest: int, most: int) -> str:
+        return " ".join(random_words(dice, dice.randint(fewest, most)))
+
+    for _ in range(100):
+        story = [sentence(30, 90), sentence(3, 9), sentence(30, 90), sentence(30, 90)]
+        links = [f"<a href=/>{sentence(1, 3)}</a>" for _ in range(6)]
+        blocks = [sentence(1, 3), *links[:3], *story, *links[3:5], sentence(3, 9), links[5]]
+        pages.append("".join(f"<div>{block}</div>" for block in [*blocks, sentence(4, 9)]))
+        expected.append("\n".join(story))
+
+    def exact(**training) -> int:
+        return sum(map(str.__eq__, extract(pages, **training), expected))
+
+    without_neighbours = ("words", "link_density", *html_extraction.MARKUP_FEATURES)
+    assert exact() >= 90 and exact(features=without_neighbours) <= 30
+    assert exact(features=html_extraction.MARKUP_FEATURES) == 0
+
+
 def test_odd_pages_are_read_whole(extract):
     long = "<article>" + "<div><p>word" * 20_000
     pages = [None, "", f"<nav>{OTHER}</nav>", "<![odd[ <", long, long]
