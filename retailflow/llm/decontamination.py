@@ -11,15 +11,19 @@ gets the sketch length that its upper size bound calls for:
   whose items could fit into it. It thus grows with the document.
 * A pair is a candidate if the sketches share all but the allowed number of the item's minima.
 
-No true match can fail that test. Candidates are verified on their complete shingle sets.
+No true match can fail that test. Candidates are verified on their complete shingle sets. An item
+that is shorter than a shingle is one shingle of its own width, and documents are shingled at every
+width in use.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from retailflow.llm.frames import broadcast_if_few, row_key, without_keys
+from retailflow.llm.frames import broadcast_if_few, once, row_key, without_keys
 from retailflow.llm.texts import words_column
 from retailflow.operators.joins import lookup
 from retailflow.sources.scratch import materialize
@@ -35,11 +39,11 @@ def flag_contaminated(
     """Per row of `docs`: whether it holds at least `threshold` of the shingles of some item.
 
     Returns `doc_id`, `contaminated`, `n_items`, and `containment` and `item_id` of the best match:
-    the lowest id on a tie, and 0 and null without a match. Case and punctuation are ignored. A text
-    shorter than a shingle is one shingle, so such an item matches only a document of just its
-    words. Null and wordless texts match nothing, nor does anything if either table is empty. Each
-    row is judged by its own text, also if its id is null or repeated. Repeated items count once,
-    and other columns are ignored.
+    the lowest id on a tie, and 0 and null without one. Case and punctuation are ignored. An item
+    shorter than a shingle must occur word for word. Texts of any length are read whole. Null and
+    wordless texts match nothing, nor does anything if either table is empty. Each row is judged by
+    its own text, also if its id is null or repeated. Repeated items count once, and other columns
+    are ignored.
     """
     best = F.min(F.struct((-F.col("containment")).alias("rank"), "item_id"))
     found = _matches(docs, items, threshold, shingle_words).groupBy("key")
@@ -79,10 +83,11 @@ def _matches(docs: DataFrame, items: DataFrame, threshold: float, width: int) ->
         raise ValueError("threshold must be above 0 and at most 1")
     texts = docs.select(row_key(docs).alias("key"), "text")
     index = materialize(_index(items, threshold, width))
-    candidates = materialize(_candidates(_shingled(texts, width), index))
+    widths = sorted(index.agg(F.collect_set("width")).first()[0]) or [width]
+    candidates = materialize(_candidates(_shingled(texts, widths), index))
 
     suspects = broadcast_if_few(candidates.select("key"))
-    shingled = _shingled(texts.join(suspects, "key", "left_semi").dropDuplicates(["key"]), width)
+    shingled = _shingled(texts.join(suspects, "key", "left_semi").dropDuplicates(["key"]), widths)
     wanted = lookup(candidates, index.select("item", F.col("shingles").alias("wanted")), "item")
     containment = F.size(F.array_intersect("shingles", "wanted")) / F.size("wanted")
     verified = shingled.join(wanted, "key").select(
@@ -91,18 +96,18 @@ def _matches(docs: DataFrame, items: DataFrame, threshold: float, width: int) ->
     return verified.where(F.col("containment") >= threshold)
 
 
-def _shingled(texts: DataFrame, width: int) -> DataFrame:
-    """`key` and `shingles`, the hashes of all runs of `width` words, for texts that have words."""
-    words = F.col("words")
-    starts = F.sequence(F.lit(1), F.greatest(F.size(words) - width + 1, F.lit(1)))
-    shingles = F.transform(starts, lambda start: F.xxhash64(F.slice(words, start, width)))
-    split = texts.select("key", _once(words_column("text")).alias("words"))
-    return split.where(F.size(words) > 0).select("key", _once(shingles).alias("shingles"))
+def _shingled(texts: DataFrame, widths: Sequence[int]) -> DataFrame:
+    """`key` and `shingles` of all these ascending widths, for the texts that have any."""
+    split = texts.select("key", once(words_column("text")).alias("words"))
+    shingles = F.concat(*(_shingles(F.lit(width)) for width in widths))
+    return split.where(F.size("words") >= widths[0]).select("key", once(shingles).alias("shingles"))
 
 
-def _once(costly: Column) -> Column:
-    """The value as a generated column, which the optimizer does not copy into later filters."""
-    return F.explode(F.array(costly))
+def _shingles(width: Column) -> Column:
+    """The hashes of all runs of so many `words`."""
+    count = F.size("words") - width + 1
+    starts = F.when(count > 0, F.sequence(F.lit(1), count)).otherwise(F.array())
+    return F.transform(starts, lambda start: F.xxhash64(F.slice("words", start, width)))
 
 
 def _index(items: DataFrame, threshold: float, width: int) -> DataFrame:
@@ -116,10 +121,13 @@ def _index(items: DataFrame, threshold: float, width: int) -> DataFrame:
     upper_bound = F.pow(F.lit(2), F.ceil(F.log2(size))).cast("long")
     sketch = F.slice("shingles", 1, may_lack(upper_bound) + _SPARE_MINIMA)
     return (
-        _shingled(texts, width)
-        .withColumn("shingles", F.sort_array(F.array_distinct("shingles")))
+        texts.select("key", once(words_column("text")).alias("words"))
+        .withColumn("width", F.least(F.size("words"), F.lit(width)))
+        .where("width > 0")
+        .withColumn("shingles", once(F.sort_array(F.array_distinct(_shingles(F.col("width"))))))
         .select(
             F.col("key").alias("item"),
+            "width",
             "shingles",
             upper_bound.alias("partition"),
             sketch.alias("sketch"),

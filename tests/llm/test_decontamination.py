@@ -50,14 +50,31 @@ def test_every_match_is_found_with_its_exact_containment(
     ) == expected
 
 
+def test_items_of_one_to_four_words_are_found_inside_texts_of_any_length(spark):
+    dice = random.Random(2)
+    texts = [random_words(dice, length) for length in (1, 2, 3, 4, 5, 40, 3000, 100_000)]
+    items = [text[-width:] for text in texts for width in (1, 2, 3, 4)]
+    items += [random_words(dice, width) for width in (1, 2, 3, 4) for _ in range(5)]
+    texts, items = ([" ".join(words) for words in each] for each in (texts, items))
+    found = find_contained_items(
+        documents(spark, enumerate(texts)), documents(spark, enumerate(items), "item_id")
+    )
+    assert sorted(map(tuple, found.collect())) == [
+        (doc_id, item_id, 1.0)
+        for doc_id, text in enumerate(texts)
+        for item_id, item in enumerate(items)
+        if f" {item} " in f" {text} "
+    ]
+
+
 def test_odd_rows_are_judged_by_their_own_text(spark):
     question = "¿Cuál es la capital de España?"
     items = [
-        (2, question), (2, question), (1, question.upper()), (3, None), (4, ""), (None, "es la")
+        (2, question), (2, question), (1, question.upper()), (3, None), (4, ""), (None, "es él")
     ]
     leak = "Quiz: cuál es, la\ncapital de ESPAÑA. Madrid"
     rows = [
-        (1, None), (2, ""), (3, leak), (3, leak), (3, "es la hora"), (None, leak), (4, "Es la!")
+        (1, None), (2, ""), (3, leak), (3, leak), (3, "la hora es"), (None, leak), (4, "Es él!")
     ]
     docs, benchmark = documents(spark, rows), documents(spark, items, "item_id")
     assert Counter(map(tuple, flag_contaminated(docs, benchmark).collect())) == Counter(
@@ -67,7 +84,7 @@ def test_odd_rows_are_judged_by_their_own_text(spark):
     )
     kept = drop_contaminated(docs, benchmark)
     assert kept.columns == docs.columns
-    assert {found.text for found in kept.collect()} == {None, "", "es la hora"}
+    assert {found.text for found in kept.collect()} == {None, "", "la hora es"}
 
 
 def test_empty_tables_match_nothing(spark):
