@@ -85,13 +85,13 @@ class ToxicityModel:
 
 
 def train_toxicity_model(
-    docs: DataFrame, labels: DataFrame, max_labelled: int = 100_000, max_terms: int = 100_000
+    docs: DataFrame, labels: DataFrame, max_labelled: int = 100_000, max_terms: int = 1_000_000
 ) -> ToxicityModel:
     """Fit a model to the texts of at most `max_labelled` documents that `labels.toxic` marks.
 
     Null labels and ids are ignored, a document with conflicting labels is toxic, and equal texts
-    count once. The lexicon holds the `max_terms` most significant terms at most. Without examples
-    of both classes, the model gives every text the same score.
+    count once. The lexicon holds every significant term; as it goes to every task, more than
+    `max_terms` is a ValueError. Without examples of both classes, all texts get the same score.
     """
     known = labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL").groupBy("doc_id")
     known = known.agg(F.max(F.col("toxic").cast("boolean")).alias("toxic"))
@@ -123,6 +123,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, max_e_value: float = 0
     A passage has `start` and `end` in code points, its `log_odds`, and its `e_value`: how many as
     bad a clean text of that length would hold, `max_e_value` at most. Null and empty texts get the
     lowest score and no passages. Only the text is used, so repeated rows and null ids pass through.
+    Texts of any length are scanned whole, no rows give no rows, and other columns are ignored.
     """
     judged = per_text(lambda text: model.judge(text, max_e_value), "text", _JUDGEMENT)
     return docs.select("doc_id", judged.alias("judged")).select("doc_id", "judged.*")
@@ -165,9 +166,10 @@ def _lexicons(word_uses: DataFrame, max_terms: int) -> list[Lexicon]:
         .groupBy("term")
         .agg(F.array(*map(estimate, folds)).alias("estimates"))
         .where(margin > 0)
-        .orderBy(margin.desc(), "term")
-        .take(max_terms)
+        .take(max_terms + 1)
     )
+    if len(significant) > max_terms:
+        raise ValueError(f"More than {max_terms} terms are significant; raise max_terms")
     log_odds = [
         {term: each[fold].log_odds for term, each in significant if each[fold].margin > 0}
         for fold in folds

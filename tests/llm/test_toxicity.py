@@ -5,8 +5,11 @@ The rude words in the small corpus are nonsense, made up for the tests.
 
 from __future__ import annotations
 
+import math
 import random
+from collections import Counter
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -61,6 +64,42 @@ def test_passages_are_located_anywhere_in_a_text_and_odd_rows_are_scored(spark):
     assert [long[passage.start : passage.end] for passage in toxic.passages] == [rant, rant]
 
 
+def test_lexicon_and_scores_equal_a_plain_count_and_no_term_is_dropped(spark):
+    dice, rude = random.Random(2), ["grobnak", "grobnaky", "zarf", "fex"]
+    texts = [
+        random_words(dice, 20) + dice.sample(rude, 2 if key % 4 == 0 else key % 50 == 1)
+        for key in range(400)
+    ]
+    docs = documents(spark, enumerate(map(" ".join, texts)))
+    labels = docs.selectExpr("doc_id", "int(doc_id % 4 = 0) AS toxic")
+    model = train_toxicity_model(docs, labels)
+
+    def terms(word: str) -> list[str]:
+        return [f"{word}$", *(word[:length] for length in range(4, min(len(word), 8) + 1))]
+
+    uses, totals = Counter(), Counter({True: 1, False: 1})
+    for key, words in enumerate(texts):
+        totals[key % 4 == 0] += len(set(words))
+        uses.update((term, key % 4 == 0) for word in set(words) for term in terms(word))
+    lexicon = {}
+    for term, _ in uses:
+        toxic, clean = (uses[term, c] + 2 * totals[c] / totals.total() for c in (True, False))
+        log_odds = math.log(toxic / clean * totals[False] / totals[True])
+        if log_odds - 2.5 * math.sqrt(1 / toxic + 1 / clean) > 1:
+            lexicon[term] = log_odds
+    assert model.lexicon.log_odds == pytest.approx(lexicon) and "fex$" in lexicon
+
+    for found in score_toxicity(docs, model).collect():
+        words, other = texts[found.doc_id], model.lexicon.other_log_odds
+        scores = [max(lexicon.get(term, 0) for term in terms(word)) or other for word in words]
+        by_chance = model.log_rate + math.log(len(words))
+        evidence = surprise(s - by_chance for *_, s in best_segments(scores, 0, len(words)))
+        logit = model.intercept + model.slope * math.log1p(evidence)
+        assert found.score == pytest.approx(1 / (1 + math.exp(-logit)))
+    with pytest.raises(ValueError, match="max_terms"):
+        train_toxicity_model(docs, labels, max_terms=len(lexicon) - 1)
+
+
 def test_without_labels_nothing_is_toxic(spark):
     model = train_toxicity_model(
         documents(spark, []), spark.createDataFrame([], "doc_id long, toxic int")
