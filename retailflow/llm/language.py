@@ -8,6 +8,10 @@ summed by declared language and by host. A host's prior is smoothed towards that
 towards its address suffix, and that towards the whole corpus. Each level leaves out the votes of
 the level below, so no text confirms itself. Long texts thus speak for themselves, and short ones
 lean on their markup and their neighbours.
+
+Texts are dealt into folds by their hash, and each is scored with the counts of the other folds. So
+neither its own label nor that of a copy is evidence for it. Beside the trained languages there is
+"undetermined", which explains a text better if that fits even its best language poorly.
 """
 
 from __future__ import annotations
@@ -20,6 +24,7 @@ from dataclasses import dataclass
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh3_64_intdigest
 
 from retailflow.llm.frames import row_key, without_keys
 from retailflow.llm.texts import per_text
@@ -27,10 +32,15 @@ from retailflow.operators.joins import lookup
 from retailflow.operators.tasks import map_rows
 from retailflow.sources.scratch import materialize
 
-# The ISO 639 code for a text in none of the trained languages. Its model is uniform.
+# The ISO 639 code for a text in none of the trained languages.
 UNDETERMINED = "und"
 
-_BUCKET_BITS = 17
+_FOLDS, _BUCKET_BITS = 4, 17
+# Log ratios are kept as 16-bit multiples of this.
+_NAT_STEP = 1 / 1024
+# A text must reach this share of the fit that is usual in its language, less some nats per square
+# root of its length, which is how far chance carries it.
+_MIN_FIT, _FIT_SLACK = 0.6, 4.0
 _TRIGRAM_MULTIPLIERS = np.uint32([0x9E3779B1, 0x85EBCA77, 0xC2B2AE3D])
 # No code point from here on is a letter.
 _LETTERS_END = 0x32400
@@ -65,18 +75,25 @@ _DECLARATIONS = (
 
 @dataclass(frozen=True)
 class TextModel:
-    """Per language and trigram bucket, the log of its probability over the uniform one."""
+    """Per fold left out, language and trigram bucket: the log of its probability over uniform.
+
+    `usual_fit` is, per language, the mean of that over the trigrams of texts that were left out.
+    The last of the `languages` is `UNDETERMINED`, which has neither.
+    """
 
     languages: tuple[str, ...]
     log_ratios: np.ndarray
+    usual_fit: np.ndarray
     is_letter: np.ndarray
 
     def log_likelihoods(self, text: str) -> list[float] | None:
         """Per language, relative to the likeliest. None for a text without letters."""
         buckets = _trigram_buckets(text, self.is_letter)
-        if not len(buckets):
+        if not (count := len(buckets)):
             return None
-        sums = np.array([ratios.take(buckets).sum(dtype=float) for ratios in self.log_ratios])
+        fits = [ratios.take(buckets).sum() * _NAT_STEP for ratios in self.log_ratios[_fold(text)]]
+        usual = self.usual_fit[np.argmax(fits)] if fits else 0
+        sums = np.append(fits, max(_MIN_FIT * usual * count - _FIT_SLACK * count**0.5, 0))
         return ((sums - sums.max()) / _OVERLAP).tolist()
 
 
@@ -96,18 +113,23 @@ def train_text_model(labelled: DataFrame, max_languages: int = 200) -> TextModel
     def count(rows):
         counts = defaultdict(lambda: np.zeros(1 << _BUCKET_BITS, np.int64))
         for language, text in rows:
-            np.add.at(counts[languages.index(language)], _trigram_buckets(text, is_letter), 1)
-        for language, each in counts.items():
-            yield from ((language, bucket, each[bucket]) for bucket in np.flatnonzero(each))
-
-    counted = map_rows(examples, count, "language long, bucket long, count long")
-    table = counted.groupBy("language", "bucket").agg(F.sum("count")).toArrow()
-    counts = np.zeros((len(languages) + 1, 1 << _BUCKET_BITS), np.float32)
-    counts[table[0].to_numpy(), table[1].to_numpy()] = table[2].to_numpy()
-    counts[-1] = 1
-    over_uniform = counts / np.maximum(counts.mean(axis=1, keepdims=True), 1e-30)
+            counted = counts[_fold(text), languages.index(language)]
+            np.add.at(counted, _trigram_buckets(text, is_letter), 1)
+        return ((*key, np.flatnonzero(each), each[each > 0]) for key, each in counts.items())
+
+    cell = ["fold", "language", "bucket"]
+    parts = map_rows(examples, count, "fold int, language int, bucket array<long>, n array<long>")
+    cells = parts.select(*cell[:2], F.inline(F.arrays_zip("bucket", "n")))
+    *places, sums = (each.to_numpy() for each in cells.groupBy(cell).sum("n").toArrow().columns)
+    counts = np.zeros((_FOLDS, len(languages), 1 << _BUCKET_BITS), np.float32)
+    counts[*places] = sums
+
+    others = np.array([np.delete(counts, fold, axis=0).sum(axis=0) for fold in range(_FOLDS)])
+    over_uniform = others / np.maximum(others.mean(axis=2, keepdims=True), 1e-30)
     log_ratios = np.log((1 - _UNIFORM_SHARE) * over_uniform + _UNIFORM_SHARE)
-    return TextModel((*languages, UNDETERMINED), log_ratios, is_letter)
+    usual_fit = (counts * log_ratios).sum(axis=(0, 2)) / np.maximum(counts.sum(axis=(0, 2)), 1)
+    steps = np.round(log_ratios / _NAT_STEP).astype(np.int16)
+    return TextModel((*languages, UNDETERMINED), steps, usual_fit.astype(float), is_letter)
 
 
 def declared_language(html: str | Column) -> Column:
@@ -130,7 +152,8 @@ def identify_languages(
     language code, and null says nothing. A text is rejected if its posterior is below
     `min_confidence`, or if it is undetermined: null, without letters (both with confidence 0), or
     unlike all trained languages. Ties go to the first language in the alphabet. Every row votes,
-    also a repeated one. No rows give no rows, and other columns are ignored.
+    also a repeated one. Texts of any length are read whole, no rows give no rows, and other
+    columns are ignored.
     """
     absent = F.lit(None).cast("string")
     address = F.lower(F.coalesce(absent if address is None else address, F.lit("")))
@@ -170,14 +193,21 @@ def drop_unidentified(
 ) -> DataFrame:
     """The documents that `identify_languages` accepts, with all their columns.
 
-    With `wanted`, only those in one of these languages.
+    With `wanted`, only those in one of these languages. A model that was trained on no label would
+    drop every document, so that is a ValueError unless there are none.
     """
+    if model.languages == (UNDETERMINED,) and not docs.isEmpty():
+        raise ValueError("No language was trained: some documents need a `lang`")
     judged = identify_languages(docs, model, row_key(docs), address, declared)
     is_wanted = F.col("language").isin(list(model.languages if wanted is None else wanted))
     rejected = judged.where(~(F.col("accepted") & is_wanted)).select("key").distinct()
     return without_keys(docs, materialize(rejected))
 
 
+def _fold(text: str) -> int:
+    return xxh3_64_intdigest(text.encode()) % _FOLDS
+
+
 def _trigram_buckets(text: str, is_letter: np.ndarray) -> np.ndarray:
     """A bucket for every letter with its two neighbours, where anything but a letter is a blank."""
     points = np.frombuffer(f" {text.lower()} ".encode("utf-32-le"), np.uint32)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -13,6 +14,12 @@ from tests.llm.corpora import documents, random_words
 
 # Two made-up languages that have the syllable "la" in common.
 SYLLABLES = {"de": "la sch ung keit", "fr": "la eau oi ment"}
+UNTRAINED = (
+    "De rivier steeg de hele nacht en het dorp werd wakker met water in de straten. Niemand had"
+    " verwacht dat de dijk het zou begeven, en de bewoners moesten hun huizen verlaten.",
+    "Il fiume è salito per tutta la notte e il paese si è svegliato con l'acqua nelle strade."
+    " Nessuno si aspettava che l'argine cedesse, e gli abitanti hanno lasciato le loro case.",
+)
 
 
 def prose(code: str, count: int = 30) -> str:
@@ -21,7 +28,8 @@ def prose(code: str, count: int = 30) -> str:
 
 @pytest.fixture(scope="module")
 def model(spark):
-    rows = [(code, prose(code, 3000)) for code in SYLLABLES] + [(None, "x"), ("de", None)]
+    rows = [(code, prose(code, count)) for code in SYLLABLES for count in range(100, 140)]
+    rows += [(None, "x"), ("de", None)]
     return language.train_text_model(spark.createDataFrame(rows, "lang string, text string"))
 
 
@@ -51,6 +59,66 @@ def test_markup_suffix_host_and_domain_each_settle_an_ambiguous_text(spark, mode
     assert not found["no evidence"][1]
 
 
+def test_posteriors_equal_a_plain_fusion_of_all_evidence(spark, model):
+    dice, hosts = random.Random(1), ["a.x.org", "b.x.org", "y.org", "z.fr", "w.z.fr"]
+    texts = ["lala", "la", "sch", "laoi", prose("de", 3), prose("fr", 2)]
+    rows = [(key, *map(dice.choice, (texts, hosts, ["de", "fr", None]))) for key in range(60)]
+
+    def shares(weights):
+        return weights / weights.sum(axis=0)
+
+    def places(key: int) -> list:
+        names = rows[key][2].split(".")
+        return [names[-1:], names[-2:], names, key]
+
+    votes = np.array([shares(np.exp(model.log_likelihoods(row[1]))) for row in rows])
+    declaring = 10 * (0.9 * np.eye(3) + 0.1 / 3)
+    for index, code in enumerate(("de", "fr")):
+        declaring[index] += votes[[row[3] == code for row in rows]].sum(axis=0)
+    declaration = dict(zip(("de", "fr"), shares(declaring)))
+
+    frame = spark.createDataFrame(rows, "key long, text string, host string, declared string")
+    judged = language.identify_languages(frame, model, *map(F.col, ("key", "host", "declared")))
+    for key, found, confidence, _ in judged.collect():
+        prior = shares(votes.sum(axis=0) + 1)
+        if places(key)[0] == ["fr"]:
+            prior = (prior + [0, 1, 0]) / 2
+        levels = [
+            sum(vote for other, vote in enumerate(votes) if places(other)[level] == place)
+            for level, place in enumerate(places(key))
+        ]
+        for wider, narrower in zip(levels, levels[1:]):
+            prior = shares(wider - narrower + 10 * prior)
+        posterior = shares(votes[key] * prior * declaration.get(rows[key][3], 1))
+        assert found == model.languages[posterior.argmax()]
+        assert confidence == pytest.approx(posterior.max())
+
+
+def test_a_tie_goes_to_the_first_language_and_is_rejected(spark):
+    rows = [(code, prose("de", count)) for code in ("zz", "aa") for count in range(40, 60)]
+    texts = spark.createDataFrame(rows, "lang string, text string")
+    judged = language.identify_languages(texts, language.train_text_model(texts), F.col("lang"))
+    assert {(row.language, row.accepted) for row in judged.collect()} == {("aa", False)}
+
+
+def test_own_labels_are_no_evidence_and_untrained_languages_are_rejected(spark, data_dir):
+    docs = read_corpus_table(spark, str(data_dir / "sf0.001"), "documents").collect()
+    relabelled = dict(zip((doc.doc_id for doc in docs if doc.lang == "en"), ("xx", "yy", "de")))
+    rows = [(doc.doc_id, doc.text, relabelled.get(doc.doc_id, doc.lang)) for doc in docs]
+    rows += [(-key, text, "en") for key, text in enumerate(UNTRAINED, 1)]
+    texts = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    judged = language.identify_languages(texts, language.train_text_model(texts), F.col("doc_id"))
+    found = {row.key: row.language for row in judged.collect()}
+    assert {found[key] for key in relabelled} == {"en"}
+    assert [found[-1], found[-2]] == ["und", "und"]
+
+
+def test_a_corpus_without_labels_is_not_emptied(spark):
+    docs = documents(spark, [(1, prose("de"))]).withColumn("lang", F.lit(None).cast("string"))
+    with pytest.raises(ValueError, match="No language"):
+        language.drop_unidentified(docs, language.train_text_model(docs))
+
+
 def test_declarations_are_read_from_the_markup(spark):
     pages = {
         '<!DOCTYPE html><HTML class="a" LANG="pt-BR">': "pt",
