@@ -66,8 +66,8 @@ def toxicity_scores(spark: SparkSession, folder: str, threshold: float = 0.3) ->
 def identified_languages(spark: SparkSession, folder: str) -> DataFrame:
     """Per document (`doc_id`) and per page (`page_id`): its language, and whether that is accepted.
 
-    A document's host is its `source`; its `lang` only trains the text model. A page is judged by
-    its main text, its address and the language that its markup declares.
+    A document's host is its `source`; its `lang` only trains the model for other texts. A page is
+    judged by its main text, its address and the language that its markup declares.
     """
     docs = read_corpus_table(spark, folder, "documents")
     pages = read_corpus_table(spark, folder, "pages").select(
@@ -127,7 +127,10 @@ def secret_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def shard_assignment(spark: SparkSession, folder: str, shards: int = 40) -> DataFrame:
-    """Per document: its shard and slot. Shards are balanced by bytes; equal texts share one."""
+    """Per document: its shard and slot. Shards are balanced by bytes; equal texts share one.
+
+    A null text counts as the empty one, and has only the size of its row.
+    """
     text = F.coalesce("text", F.lit("")).cast("binary")
     sized = read_corpus_table(spark, folder, "documents").select(
         "doc_id",
@@ -159,7 +162,10 @@ def main_texts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def warc_round_trip(spark: SparkSession, folder: str, out_folder: str | None = None) -> DataFrame:
-    """Archive all pages and read them back. Per page: record type, payload size and digest."""
+    """Archive all pages and read them back. Per page: record type, payload size and digest.
+
+    Pages of any length are archived whole, a null one as empty. Other columns are ignored.
+    """
     out_folder = out_folder or scratch_path(spark, "warc")
     warc.write_warc(read_corpus_table(spark, folder, "pages"), out_folder)
     records = warc.read_warc(spark, out_folder).select(
@@ -179,14 +185,17 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     return packing_report(read_corpus_table(spark, folder, "documents"))
 
 
-def packing_report(docs: DataFrame, tokenizer_folder: str | None = None) -> DataFrame:
-    """The packed pieces with a checksum in place of their ids.
+def packing_report(
+    docs: DataFrame, tokenizer_folder: str | None = None, with_ids: bool = False
+) -> DataFrame:
+    """The packed pieces with a checksum of their ids, and only `with_ids` with those themselves.
 
     The folder of the vocabulary file defaults to the environment variable `TOKENIZER_DIR`.
     """
     tokenizer_file = _vocabulary(_TOKENIZER, tokenizer_folder)
     pieces = packing.token_pieces(docs, tokenizer_file, word_by_word=True)
-    return packing.pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+    pieces = pieces.withColumn("ids_crc32", F.crc32("ids"))
+    return packing.pack_pieces(pieces if with_ids else pieces.drop("ids"))
 
 
 def removed_repeats(spark: SparkSession, folder: str) -> DataFrame:

@@ -4,16 +4,21 @@ from __future__ import annotations
 
 import hashlib
 import html
+import os
+import random
 import re
 import zlib
 from collections import Counter
+from itertools import chain
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from retailflow.llm import jobs
+from tests.llm.corpora import documents
 from tests.shops import column_by, rows_of
 
 
@@ -37,12 +42,23 @@ def test_main_texts_are_the_articles(spark, folder):
     assert column_by(jobs.main_texts(spark, folder), "page_id", "text") == expected
 
 
-def test_archived_pages_keep_their_digests(spark, folder):
+def with_table(folder, name: str, rows: list[dict]) -> str:
+    pq.write_table(pa.Table.from_pylist(rows), folder / f"{name}.parquet")
+    return str(folder)
+
+
+def test_archived_pages_keep_their_digests_and_copies_revisit_the_first(spark, folder, tmp_path):
     pages = table(folder, "pages")
-    expected = {
-        page["page_id"]: hashlib.sha256(page["html"].encode()).hexdigest() for page in pages
-    }
-    assert column_by(jobs.warc_round_trip(spark, folder), "page_id", "payload_digest") == expected
+    odd = [None, "", "ñ" * 49, "ñ" * 50, "long " * 500_000, pages[0]["html"]] * 2
+    pages += [pages[0] | {"page_id": -key, "html": html} for key, html in enumerate(odd, 1)]
+    expected, first = [], {}
+    for page in sorted(pages, key=lambda page: page["page_id"]):
+        key, payload = page["page_id"], (page["html"] or "").encode()
+        original = first.setdefault(payload, key) if len(payload) >= 100 else key
+        record = ("response", None) if original == key else ("revisit", original)
+        expected.append((key, len(payload), hashlib.sha256(payload).hexdigest(), *record))
+    found = jobs.warc_round_trip(spark, with_table(tmp_path, "pages", pages))
+    assert sorted(map(tuple, found.collect())) == expected
 
 
 def test_documents_and_pages_get_their_languages(spark, folder):
@@ -57,9 +73,10 @@ def test_documents_and_pages_get_their_languages(spark, folder):
     ) >= 0.99 * len(found)
 
 
-def test_all_shards_are_used_and_equal_texts_share_one(spark, folder):
-    texts = {doc["doc_id"]: doc["text"].encode() for doc in table(folder, "documents")}
-    found = jobs.shard_assignment(spark, folder).collect()
+def test_all_shards_are_used_and_equal_texts_share_one(spark, folder, tmp_path):
+    docs = [*table(folder, "documents"), {"doc_id": -1, "text": None}, {"doc_id": -2, "text": ""}]
+    texts = {doc["doc_id"]: (doc["text"] or "").encode() for doc in docs}
+    found = jobs.shard_assignment(spark, with_table(tmp_path, "documents", docs)).collect()
     digests = {key: (len(text) + 16, zlib.crc32(text)) for key, text in texts.items()}
     assert {row.doc_id: (row.size, row.text_crc32) for row in found} == digests
     assert len({(texts[row.doc_id], row.shard) for row in found}) == len(set(texts.values()))
@@ -71,7 +88,17 @@ def test_the_secret_report_lists_and_digests_the_spans(spark, data_dir):
     texts = {doc["doc_id"]: doc["text"] for doc in table(folder, "documents")}
     report = rows_of(jobs.secret_report(spark, folder))
     assert len(report) == len(texts) and any(row["n_assign"] for row in report)
+    assignment = r"""(?ai)(?:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)"""
+    patterns = [("assign", assignment, 12), ("access", "(AKIA[A-Z0-9]+)", 18)]
+    patterns += [("hex", "([0-9a-f]+)", 16)]
     for row in report:
+        spans = sorted(
+            (found.start(1), rank, f"{kind}:{found.start(1)}:{found.end(1)}")
+            for rank, (kind, pattern, shortest) in enumerate(patterns)
+            for found in re.finditer(pattern, texts[row["doc_id"]])
+            if len(found[1]) >= shortest
+        )
+        assert row["spans"] == ",".join(label for *_, label in spans)
         assert row["n_assign"] == texts[row["doc_id"]].lower().count('token = "')
         assert row["n_hex"] == row["spans"].count("hex:") and not row["n_random"]
         assert row["base_sha256"] == hashlib.sha256(row["spans"].encode()).hexdigest()
@@ -126,3 +153,41 @@ def test_every_pipeline_stage_takes_effect_and_clean_documents_stay(
         assert loads[piece.sequence_id] == piece.offset
         loads[piece.sequence_id] += piece.length
     assert max(loads.values()) <= 2048 and len(loads) <= 1.02 * loads.total() / 2048 + 1
+
+
+def test_the_written_training_data_holds_no_secret_and_no_benchmark_item(spark, folder, tmp_path):
+    docs, items = table(folder, "documents"), table(folder, "benchmark")
+    for doc in docs[:20]:
+        doc["text"] += " password: madeUpForTheTest"
+    for doc in docs[20:40]:
+        doc["text"] += " " + items[0]["text"]
+    with_table(tmp_path, "benchmark", items)
+    corpus_pipeline.run(spark, with_table(tmp_path, "documents", docs), f"{tmp_path}/out")
+
+    tokenizer = Tokenizer.from_file(f"{os.environ['TOKENIZER_DIR']}/word_bpe_49k.json")
+
+    def encode(text: str) -> list[int]:
+        return tokenizer.encode(text, add_special_tokens=False).ids
+
+    sequences = [row["input_ids"] for row in table(f"{tmp_path}/out", "sequences")]
+    cleaned = [[*encode(doc["text"]), 0] for doc in table(f"{tmp_path}/out", "documents")]
+    assert Counter(chain(*sequences)) == Counter(chain(*cleaned))
+    decoded = " ".join(map(tokenizer.decode, sequences))
+    planted = ("[SECRET]", "madeUpForTheTest", items[0]["text"])
+    assert [tokenizer.decode(encode(text)) in decoded for text in planted] == [True, False, False]
+
+
+@pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
+def test_every_stage_takes_odd_rows_and_an_empty_table(spark, folder, name, stage):
+    english = [doc["text"] for doc in table(folder, "documents") if doc["lang"] == "en"]
+    words, dice = re.findall(r"\b[a-z]+\b", " ".join(english)), random.Random(1)
+    short, long = (" ".join(dice.choices(words, k=count)) for count in (80, 100_000))
+    docs = documents(spark, [(1, short), (1, short), (2, long), (3, None), (None, short)])
+    docs = docs.selectExpr("*", "string(NULL) lang", "string(NULL) source", "bigint(NULL) n_chars")
+    result = stage(spark, docs, folder)
+    firsts = result.where("piece = 0") if name == "packing" else result
+    dropped = {"language_id": [3], "near_duplicates": [1]}.get(name, [])
+    kept = [row.doc_id for row in firsts.select("doc_id").collect()]
+    assert Counter(kept + dropped) == Counter([1, 1, 2, 3, None])
+    assert name == "packing" or result.columns == docs.columns
+    assert stage(spark, docs.where("doc_id < 0"), folder).isEmpty()
