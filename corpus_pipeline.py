@@ -4,16 +4,20 @@ A stage takes the session, the documents that the stage before it kept, and the
 tables. All stages but the last return the columns of the documents, extra ones included.
 
 Null and empty texts are dropped by the first stage; the later ones take them as texts without
-words. Of rows that repeat a `doc_id`, the second stage keeps one. A null in any other column does
-no harm, texts of any length are read whole, and an empty table stays empty.
+words. Of rows that repeat a `doc_id`, the second stage keeps one. Texts of any length are read
+whole, and an empty table stays empty. Nulls in other columns do no harm, but the first stage learns
+its languages from `lang`, and raises a ValueError if no document of the corpus has one.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retailflow.llm import decontamination, language, near_duplicates, secret_scan
+from retailflow.llm import decontamination, language, near_duplicates, packing, secret_scan
 from retailflow.llm.jobs import packing_report, read_corpus_table
 from retailflow.sources.scratch import scratch_path, scratch_scope
 
@@ -41,9 +45,11 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     return redacted.withColumn("n_chars", F.length("text").cast("long"))
 
 
-def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def pack_sequences(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, with_ids: bool = False
+) -> DataFrame:
     """Tokenize the documents and give every piece its place in a training sequence."""
-    return packing_report(docs)
+    return packing_report(docs, with_ids=with_ids)
 
 
 STAGES = [
@@ -55,13 +61,26 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to `documents`. Each result is written as Parquet and read by the next."""
-    docs = read_corpus_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
+def run(spark: SparkSession, sf_dir: str, out_folder: str | None = None) -> DataFrame:
+    """Apply the stages to `documents`, and return the place of every piece.
+
+    Each stage's result is written as Parquet and read by the next. With `out_folder`, the training
+    data is kept there: the cleaned `documents.parquet`, and their tokens as `sequences.parquet`.
+    """
+
+    def staged(name: str, stage: Callable, given: DataFrame) -> DataFrame:
         path = scratch_path(spark, name)
         with scratch_scope(spark):
-            result = stage(spark, docs, sf_dir)
+            result = stage(spark, given, sf_dir)
             result.write.parquet(path)
-        docs = spark.read.schema(result.schema).parquet(path)
-    return docs
+        return spark.read.schema(result.schema).parquet(path)
+
+    docs, (*cleaning, (last_name, pack)) = read_corpus_table(spark, sf_dir, "documents"), STAGES
+    for name, stage in cleaning:
+        docs = staged(name, stage, docs)
+    if out_folder is None:
+        return staged(last_name, pack, docs)
+    pieces = staged(last_name, partial(pack, with_ids=True), docs)
+    docs.write.parquet(f"{out_folder}/documents.parquet")
+    packing.assemble_sequences(pieces).write.parquet(f"{out_folder}/sequences.parquet")
+    return pieces.drop("ids")
