@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import pairwise
 
 import numpy as np
@@ -19,20 +19,23 @@ _WORDS_AT_ONCE, _TEXTS_AT_ONCE = 256, 64
 _SEPARATOR = "^"
 
 
-class Encoder:
-    """A tokenizer, loaded on first use, with a bounded memory of the words that it has encoded."""
+class WordMemory:
+    """Encodes texts word by word, with a bounded memory of the words that it has seen.
 
-    def __init__(self, definition: str):
-        self._definition = definition
-        self._tokenizer: Tokenizer | None = None
-        self._known = pa.schema({"word": pa.string(), "ids": pa.binary()}).empty_table()
+    `split` gives the words of texts, and `encode_each` the packed ids of each of some words.
+    """
 
-    def whole(self, texts: pa.Array) -> Iterator[bytes]:
-        """The ids of each text, without special tokens."""
-        return (self._encode(text.as_py()).tobytes() for text in texts)
+    def __init__(
+        self,
+        split: Callable[[pa.Array], pa.ListArray],
+        encode_each: Callable[[list[str]], pa.Array],
+        max_bytes: int,
+    ):
+        self._split, self._encode_each, self._max_bytes = split, encode_each, max_bytes
+        self._known = pa.schema({"word": pa.string(), "ids": pa.binary()}).empty_table()
 
-    def by_words(self, texts: pa.Array) -> Iterator[bytes]:
-        """The same, for a tokenizer that drops white space and never merges across it."""
+    def encode(self, texts: pa.Array) -> Iterator[bytes]:
+        """The packed ids of each text."""
         sizes = pc.binary_length(texts).to_numpy()
         starts = np.unique((sizes.cumsum() - sizes) // _BYTES_AT_ONCE, return_index=True)[1]
         for start, end in pairwise([*starts, len(texts)]):
@@ -40,7 +43,7 @@ class Encoder:
             pa.default_memory_pool().release_unused()
 
     def _by_words(self, texts: pa.Array) -> Iterator[bytes]:
-        words, bounds = _split(texts)
+        words, bounds = _numbered(self._split(texts))
         ids_of_word = self._look_up(words.dictionary.cast(pa.string()))
         for first in range(0, len(texts), _TEXTS_AT_ONCE):
             some = bounds[first : first + _TEXTS_AT_ONCE + 1]
@@ -60,10 +63,27 @@ class Encoder:
             self._encode_each(words[at : at + _WORDS_AT_ONCE].to_pylist()) for at in starts
         )
         found = pa.concat_arrays([*self._known["ids"].filter(asked_as.is_valid()).chunks, ids])
-        if len(words) and self._known.nbytes + words.nbytes + ids.nbytes <= _REMEMBERED_BYTES:
+        if len(words) and self._known.nbytes + words.nbytes + ids.nbytes <= self._max_bytes:
             self._known = pa.concat_tables([self._known, pa.table({"word": words, "ids": ids})])
         return found.take(np.argsort(np.concatenate([seen, unseen])))
 
+
+class Encoder:
+    """A tokenizer that is loaded on first use."""
+
+    def __init__(self, definition: str):
+        self._definition = definition
+        self._tokenizer: Tokenizer | None = None
+        self._words = WordMemory(pc.ascii_split_whitespace, self._encode_each, _REMEMBERED_BYTES)
+
+    def whole(self, texts: pa.Array) -> Iterator[bytes]:
+        """The ids of each text, without special tokens."""
+        return (self._encode(text.as_py()).tobytes() for text in texts)
+
+    def by_words(self, texts: pa.Array) -> Iterator[bytes]:
+        """The same, for a tokenizer that drops white space and never merges across it."""
+        return self._words.encode(texts)
+
     def _encode_each(self, words: list[str]) -> pa.Array:
         """Encode words in one call and part them at a separator, unless one holds its token too."""
         separator = self._encode(_SEPARATOR)
@@ -88,7 +108,6 @@ class Encoder:
         return np.array(encoding.ids, ID)
 
 
-def _split(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
+def _numbered(split: pa.ListArray) -> tuple[pa.DictionaryArray, np.ndarray]:
     """The words of all texts, and where those of each text begin and end."""
-    split = pc.ascii_split_whitespace(texts)
     return split.flatten().dictionary_encode(), split.offsets.to_numpy()

@@ -40,16 +40,18 @@ def align_texts(docs: DataFrame, tokenizers: TokenizerPair) -> DataFrame:
     """
     shared = docs.sparkSession.sparkContext.broadcast({"tokenizers": tokenizers})
 
-    def align(rows):
+    def align(batches):
         # A broadcast stays with its Python worker, so one aligner serves all that worker's tasks.
-        for key, copies, text in rows:
+        for keys, copies, texts in (batch.columns for batch in batches):
             if "aligner" not in shared.value:
                 shared.value["aligner"] = Aligner(shared.value["tokenizers"])
-            yield key, copies, *shared.value["aligner"].align(text).packed()
+            alignments = shared.value["aligner"].align(texts)
+            for key, count, alignment in zip(keys.to_pylist(), copies.to_pylist(), alignments):
+                yield key, count, *alignment.packed()
 
     distinct = docs.groupBy(F.coalesce("text", F.lit("")).alias("text")).count()
     keyed = distinct.select(text_key("text"), "count", "text")
-    aligned = map_rows(keyed, align, f"text_key binary, copies long, {PACKED}")
+    aligned = map_batches(keyed, align, f"text_key binary, copies long, {PACKED}")
     return materialize(aligned, compression="zstd")
 
 

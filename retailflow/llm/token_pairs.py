@@ -4,15 +4,20 @@ from __future__ import annotations
 
 import os
 import re
+from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import filterfalse, islice, pairwise
+from itertools import pairwise
 from pathlib import Path
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
+from retailflow.llm.encoding import WordMemory
+
 # An alignment as it is stored: both lists of ids, and two bits per link.
 PACKED = "n_a long, n_b long, n_groups long, n_links long, a binary, b binary, ends binary"
 ID_BITS = 32
@@ -20,9 +25,11 @@ ID_BITS = 32
 # The bytes that byte-level vocabularies write as themselves. The others follow U+00FF in order.
 _PRINTABLE = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
 _SPACE_MARK = "▁"
-_BETWEEN_WORDS = re.compile(r" (?<=\S )(?!\Z)")
-_REMEMBERED_WORDS, _LONGEST_REMEMBERED = 600_000, 32
+_SPACE_IN_WORD = re.compile(r" (?:(?<!\S )|\Z)")
+_REMEMBERED_BYTES = 96 * 2**20
 _CODE = np.dtype(np.uint32)
+# The code of a word that a tokenizer does not give back byte for byte.
+_ALTERED = np.uint32(2**32 - 1)
 
 
 class Alignment(NamedTuple):
@@ -102,11 +109,19 @@ class Aligner:
         self._spellings = _byte_level_spellings(self._a) + _piece_spellings(self._b)
         self._sizes = np.array([len(spelling) for spelling in self._spellings])
         self._id_type = np.min_scalar_type(max(self._first_b, len(self._b))).newbyteorder("<")
-        self._known: dict[str, bytes] | None = {} if pair.word_by_word else None
-
-    def align(self, text: str | None) -> Alignment:
-        """The alignment of a space and the text. It is empty unless both spell exactly that."""
-        codes = np.frombuffer(self._encode(text) if text else b"", _CODE)
+        self._words = WordMemory(_words, self._encode_each, _REMEMBERED_BYTES)
+        self._word_by_word = pair.word_by_word
+
+    def align(self, texts: pa.Array) -> Iterator[Alignment]:
+        """The alignment of a space and each text. It is empty unless both spell exactly that."""
+        if self._word_by_word:
+            return map(self._aligned, self._words.encode(texts))
+        return (self._aligned(*self._codes([text.as_py()])) for text in texts)
+
+    def _aligned(self, packed: bytes) -> Alignment:
+        codes = np.frombuffer(packed, _CODE)
+        if codes.max(initial=0) == _ALTERED:
+            codes = codes[:0]
         a, b = codes.compress(codes < self._first_b), codes.compress(codes >= self._first_b)
         a_ends, b_ends = self._sizes.take(a).cumsum(), self._sizes.take(b).cumsum()
         ends = np.zeros((2, a_ends.max(initial=0) + 1), bool)
@@ -114,32 +129,23 @@ class Aligner:
         ids = a.astype(self._id_type), (b - self._first_b).astype(self._id_type)
         return Alignment(*ids, ends.compress(ends[0] | ends[1], axis=1))
 
-    def _encode(self, text: str) -> bytes:
-        if self._known is None:
-            return b"".join(self._codes([text]))
-        if len(self._known) > _REMEMBERED_WORDS:
-            # The earliest words are mostly frequent ones.
-            self._known = dict(islice(self._known.items(), _REMEMBERED_WORDS * 3 // 4))
-        known, words = self._known, _BETWEEN_WORDS.split(text)
-        unseen = list(dict.fromkeys(filterfalse(known.__contains__, words)))
-        if unseen:
-            if not (codes := self._codes(unseen)):
-                return b""
-            known.update(zip(unseen, codes))
-        encoded = b"".join(map(known.__getitem__, words))
-        for word in unseen:
-            if len(word) > _LONGEST_REMEMBERED:
-                del known[word]
-        return encoded
+    def _encode_each(self, words: list[str]) -> pa.Array:
+        # White space at the end of a text's last word could merge with a word that is put after it.
+        words = [word.replace(_SPACE_MARK, " ") for word in words]
+        ends = {0, len(words)} | {end for end, word in enumerate(words, 1) if not word[-1:].strip()}
+        runs = (words[start:end] for start, end in pairwise(sorted(ends)))
+        return pa.array([codes for run in runs for codes in self._codes(run)], pa.binary())
 
     def _codes(self, words: list[str]) -> list[bytes]:
-        """The packed codes of each word, from one call per tokenizer; none if a byte is altered."""
+        """The packed codes of each word, from one call per tokenizer, or else `_ALTERED`."""
         text = " ".join(words)
         a = self._a.encode_batch_fast([" " + text], add_special_tokens=False)[0].ids
         b = [self._first_b + each for each in self._b.encode(text)]
         spell = self._spellings.__getitem__
         if not b"".join(map(spell, a)) == b" " + text.encode() == b"".join(map(spell, b)):
-            return []
+            if len(words) == 1:
+                return [_ALTERED.tobytes()]
+            return [codes for word in words for codes in self._codes([word])]
         codes = np.array(a + b, _CODE)
         ends = self._sizes.take(codes).cumsum()
         ends[len(a) :] -= ends[len(a) - 1]
@@ -150,6 +156,19 @@ class Aligner:
         return [packed[start:end] for start, end in pairwise([0, *cuts.tolist()])]
 
 
+def _words(texts: pa.Array) -> pa.ListArray:
+    """Texts cut at the spaces between words. The others become the mark that B writes for a space.
+
+    A text that holds that mark itself cannot be spelled by B, and gets no words, like an empty one.
+    """
+    plain = (text.as_py() for text in texts)
+    marked = [
+        _SPACE_IN_WORD.sub(_SPACE_MARK, text) if text and _SPACE_MARK not in text else None
+        for text in plain
+    ]
+    return pc.split_pattern(pa.array(marked, pa.string()), " ")
+
+
 def _byte_level_spellings(tokenizer: Tokenizer) -> list[bytes]:
     others = [byte for byte in range(256) if byte not in _PRINTABLE]
     restored = {0x100 + number: byte for number, byte in enumerate(others)}
