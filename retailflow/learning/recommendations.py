@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from retailflow.functions.money import or_zero
-from retailflow.operators.baskets import PAIR, shared_orders
+from retailflow.operators.baskets import PAIR, shared_orders, with_twins
 from retailflow.operators.joins import lookup, stack
 from retailflow.operators.running import running_sum, with_running
 from retailflow.sources.scratch import materialize
@@ -45,7 +45,7 @@ def recommend_books(
     )
     earlier = bought.where(F.col("first_date") < cutoff)
     ranking = materialize(best_sellers(earlier))
-    book_leads = materialize(leads(earlier, min_buyers, min_strength))
+    book_leads = materialize(leads_between_twins(earlier, count, min_buyers, min_strength))
     lists = materialize(best_unowned(earlier, book_leads, ranking, count))
     rates = hit_rates(lists, bought, ranking, cutoff, count).first()
     logger.info("hit rate %s, best-seller list %s, over %s customers", *rates)
@@ -89,6 +89,23 @@ def leads(purchases: DataFrame, min_buyers: int, min_strength: float) -> DataFra
     )
 
 
+def leads_between_twins(
+    purchases: DataFrame, count: int, min_buyers: int, min_strength: float
+) -> DataFrame:
+    """As `leads`, with the books that have exactly the same buyers taken as one.
+
+    Whoever owns one such twin owns all, so the lowest leads for all its `twins`. They also score
+    alike, so only the `count` lowest of them can be suggested, and are led to.
+    """
+    twins = materialize(with_twins(purchases.selectExpr("customer_id AS order_id", "book_id")))
+    lowest = twins.groupBy(F.col("twin").alias("book_id")).agg(F.count("*").alias("twins"))
+    place = F.row_number().over(Window.partitionBy("twin").orderBy("book_id"))
+    first = twins.select("twin", F.col("book_id").alias("partner"), place.alias("place"))
+    found = leads(lookup(purchases, lowest, "book_id", "left_semi"), min_buyers, min_strength)
+    weighed = lookup(found.withColumnRenamed("partner", "twin"), lowest, "book_id", "inner")
+    return weighed.join(first.where(F.col("place") <= count), "twin").drop("twin", "place")
+
+
 def best_unowned(
     purchases: DataFrame, book_leads: DataFrame, ranking: DataFrame, count: int
 ) -> DataFrame:
@@ -107,13 +124,13 @@ def best_unowned(
     partners = lookup(book_leads, ranking.selectExpr("book_id AS partner", "share"), "partner")
     candidates = [
         purchases.join(partners, "book_id").selectExpr(
-            "customer_id", "partner AS book_id", "strength", "share"
+            "customer_id", "partner AS book_id", "strength", "twins", "share"
         ),
         pages.join(paged_ranking, ["page", "copy"]).where("rank <= depth").select(*_OWNER, "share"),
         purchases,
     ]
     # Summed as decimals, so that scores and ties do not depend on the order of the rows.
-    led = or_zero(F.sum(F.col("strength").cast("decimal(8,7)")))
+    led = or_zero(F.sum(F.col("strength").cast("decimal(8,7)") * F.col("twins")))
     score = (led + POPULARITY_WEIGHT * F.max("share")).alias("score")
     scored = stack(candidates).groupBy(_OWNER).agg(score, F.count("first_date").alias("owned"))
     scored = scored.where("owned = 0")

@@ -31,6 +31,7 @@ from retailflow.operators.requests import (
     is_accepted,
     of_kind,
 )
+from retailflow.operators.running import previous, with_running
 from retailflow.operators.serial import settle_in_order
 from retailflow.sources.scratch import materialize, materialize_all
 
@@ -82,7 +83,8 @@ class Accounts:
         # Orders of a customer whom a stored order holds for good cannot decide a delete.
         is_open = f"(until = {NEVER} OR kind = '{DELETE_CUSTOMER}') IS NOT TRUE"
         open_nodes = self.contested.where(is_open).select("node", "group_id")
-        events = stack([self.contested, lookup(creations, open_nodes, "node", "inner")])
+        holding = lookup(creations.where("until IS NOT NULL"), open_nodes, "node", "inner")
+        events = stack([self.contested, self._longest_holds(holding)])
         settled = materialize(settle_in_order(events.select(_EVENT), _settle, _SETTLED))
         verdicts = stack([settled, self.plain_matches])
 
@@ -99,6 +101,17 @@ class Accounts:
         present = lookup(stack(found).select("seq", who), ends, "who")
         return present.where("(seq > end) IS NOT TRUE").select("seq", "who.*"), verdicts
 
+    def _longest_holds(self, creations: DataFrame) -> DataFrame:
+        """One creation for all those of a customer between two forms or deletes of their group.
+
+        Only the order that stays longest matters, so a busy customer's orders fill no task.
+        """
+        turns = self.contested.where("seq IS NOT NULL").selectExpr("group_id", "seq", "seq AS turn")
+        timeline = materialize(stack([creations, turns]))
+        placed = with_running(timeline, ["group_id"], ["seq"], {"since": previous(F.col("turn"))})
+        spans = placed.where("turn IS NULL").groupBy("group_id", "since", *_EVENT[2:5])
+        return spans.agg(F.max("seq").alias("seq"), F.max("until").alias("until"))
+
 
 def _node() -> Column:
     """A stored customer's id, or else the form that a request is or links to."""

@@ -109,6 +109,16 @@ def test_books_bought_together_all_relate_whatever_their_ids(spark):
     assert strengths == [100 / 110] * (40 * 39)
 
 
+def test_buyers_of_the_same_twenty_thousand_books_cost_few_leads(spark):
+    alike = spark.range(40_000).selectExpr("id % 2 AS customer_id", "id div 2 AS book_id")
+    bought = alike.union(spark.sql("SELECT 2, 0")).selectExpr("*", "current_date() AS first_date")
+    found = recommendations.leads_between_twins(bought, 10, 2, 0.05)
+    assert sorted((lead.book_id, lead.partner, lead.twins) for lead in found.collect()) == [
+        *((0, partner, 1) for partner in range(1, 11)),
+        (1, 0, 19_999),
+    ]
+
+
 def test_the_forecast_beats_the_mean_week(spark, large_shop, logged):
     weekly = run_duckdb(
         large_shop,
