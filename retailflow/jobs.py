@@ -25,6 +25,7 @@ from retailflow.plans import (
     line_changes,
     line_edits,
     lookups,
+    merging,
     order_desk,
     rebuilds,
     receivables,
@@ -33,7 +34,7 @@ from retailflow.plans import (
     reports,
     trading,
 )
-from retailflow.streaming import feeds, running_figures
+from retailflow.streaming import feeds, running_figures, sales_reports
 
 _MODULES = (
     reports,
@@ -47,6 +48,7 @@ _MODULES = (
     delivery_reports,
     imports,
     inserts,
+    merging,
     rebuilds,
     layouts,
     bucketed_reports,
@@ -61,6 +63,7 @@ _MODULES = (
     trading,
     feeds,
     running_figures,
+    sales_reports,
     recommendations,
     demand,
     late_payments,

@@ -93,6 +93,14 @@ def apply_changes(
     The feed numbers its new lines by itself. Where it uses an id that this store has handed out for
     another line, the change goes to `rejected_changes` as "line_id_in_use", and that line stays.
     """
+    writes, applied = change_writes(store, feed, sides, track_stock)
+    return store.publish(writes), applied
+
+
+def change_writes(
+    store: Store, feed: DataFrame, sides: Sequence[Side] = SIDES, track_stock: bool = True
+) -> tuple[list[Write], DataFrame]:
+    """What `apply_changes` publishes, for a job that has more to put into the same version."""
     journal = journal_since(store, "handled_changes", feed)
     fresh = materialize(_with_reason(store, unhandled(feed, journal)))
     changes = fresh.where("sound")
@@ -113,7 +121,7 @@ def apply_changes(
         Append("handled_changes", handled),
         Append("rejected_changes", as_received(feed, refused)),
     ]
-    return store.publish(writes), stack([changes, deciding])
+    return writes, stack([changes, deciding])
 
 
 def _with_reason(store: Store, changes: DataFrame) -> DataFrame:

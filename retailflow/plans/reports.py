@@ -107,16 +107,20 @@ def monthly_sales(spark: SparkSession, source: Source) -> DataFrame:
     return sales_per_month(read_table(spark, source, "sales_orders")).orderBy("period")
 
 
-def _sold_books(lines: DataFrame, books: DataFrame) -> DataFrame:
-    sold = line_sums(lines, "book_id").withColumnRenamed("units", "units_sold")
-    return sold.join(books, "book_id")
+def _sold_books(book_sales: DataFrame, books: DataFrame) -> DataFrame:
+    return book_sales.withColumnRenamed("units", "units_sold").join(books, "book_id")
 
 
 def top_books(spark: SparkSession, source: Source, count: int = 5) -> DataFrame:
     """The best-selling books by units, best first. Ties go to the lower id."""
     lines, books = read_tables(spark, source, "order_lines", "books")
+    return best_sold(line_sums(lines, "book_id"), books, count)
+
+
+def best_sold(book_sales: DataFrame, books: DataFrame, count: int = 5) -> DataFrame:
+    """`top_books`, from the sums of the lines per book."""
     return (
-        _sold_books(lines, books)
+        _sold_books(book_sales, books)
         .select("book_id", "title", "units_sold")
         .orderBy(F.desc("units_sold"), "book_id")
         .limit(count)
@@ -129,7 +133,7 @@ def top_books_by_category(spark: SparkSession, source: Source, count: int = 5) -
     ranking = Window.partitionBy("category_id").orderBy(F.desc("units_sold"), "book_id")
     # Spark applies a limit on a row number before the shuffle, so no category is gathered whole.
     return (
-        _sold_books(lines, books)
+        _sold_books(line_sums(lines, "book_id"), books)
         .withColumn("place", F.row_number().over(ranking))
         .where(F.col("place") <= count)
         .join(categories.withColumnRenamed("name", "category"), "category_id")
@@ -143,8 +147,13 @@ def sales_by_publisher(spark: SparkSession, source: Source) -> DataFrame:
     Publishers whose names are the same text share a row, under the spelling of the lowest id.
     """
     lines, books, publishers = read_tables(spark, source, "order_lines", "books", "publishers")
+    return publisher_sales(line_sums(lines, "book_id"), books, publishers)
+
+
+def publisher_sales(book_sales: DataFrame, books: DataFrame, publishers: DataFrame) -> DataFrame:
+    """`sales_by_publisher`, from the sums of the lines per book."""
     return (
-        _sold_books(lines, books)
+        _sold_books(book_sales, books)
         .groupBy("publisher_id")
         .agg(F.sum("line_sum").alias("sales"))
         .join(publishers, "publisher_id")

@@ -326,6 +326,17 @@ def _copied(name: str) -> list[Field]:
     return [replace(field, parent=None) for field in SHOP_TABLES[name].fields]
 
 
+_REJECTED_RECORD = (
+    _id("line_seq"),
+    _text("table_name"),
+    _text("file_name"),
+    Field("line_no", "bigint"),
+    _text("rule"),
+    _text("column_name", optional=True),
+    _text("content", optional=True),
+)
+_ORDER_COUNT, _TOTAL_SALES = Field("order_count", "bigint"), Field("total_sales", MONEY_SUM)
+
 # What the jobs keep in a store beside the shop: journals that make reruns harmless, quarantines,
 # partial imports, copies laid out by date, and the figures that the streams keep current. Where
 # these refer to a shop table, they follow its deletes and id changes in the same version.
@@ -377,16 +388,17 @@ JOB_TABLES = _by_name(
     ),
     _table("rejected_changes", *FEED_TABLES["line_changes"].fields, _text("reason")),
     _table("rejected_requests", *FEED_TABLES["shop_requests"].fields, _text("reason")),
+    _table("rejected_records", *_REJECTED_RECORD, partition_by="table_name"),
+    _table("unmerged_records", _text("delivery"), *_REJECTED_RECORD, key_size=2),
     _table(
-        "rejected_records",
+        "merged_records",
+        _text("delivery"),
         _id("line_seq"),
         _text("table_name"),
-        _text("file_name"),
-        Field("line_no", "bigint"),
-        _text("rule"),
-        _text("column_name", optional=True),
-        _text("content", optional=True),
-        partition_by="table_name",
+        _text("outcome"),
+        *(_id(name, optional=True) for name in ("given_id", "row_id", "first_ref", "second_ref")),
+        Field("final_value", MONEY_SUM, optional=True),
+        key_size=2,
     ),
     _table(
         "rejected_rows",
@@ -431,11 +443,23 @@ JOB_TABLES = _by_name(
         Field("valid_to", "timestamp", optional=True),
         key_size=3,
     ),
+    _table("running_monthly_sales", _text("period"), _ORDER_COUNT, _TOTAL_SALES),
+    _table("current_monthly_sales", _text("period"), _ORDER_COUNT, _TOTAL_SALES),
+    _table("current_sales_by_publisher", _text("publisher"), _TOTAL_SALES),
+    _table("current_top_books", _id("book_id"), _text("title"), Field("units_sold", "bigint")),
+    _table(
+        "current_sales_by_customer",
+        _id("customer_id"),
+        _text("customer"),
+        _ORDER_COUNT,
+        Field("total_spent", MONEY_SUM),
+    ),
     _table(
-        "running_monthly_sales",
-        _text("period"),
-        Field("order_count", "bigint"),
-        Field("total_sales", MONEY_SUM),
+        "current_book_sales",
+        _id("book_id"),
+        Field("line_count", "bigint"),
+        Field("units", "bigint"),
+        Field("line_sum", MONEY_SUM),
     ),
     _table(
         "running_order_balances",

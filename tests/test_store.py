@@ -116,8 +116,8 @@ def test_a_scratch_scope_removes_only_its_own_data(spark):
     with scratch.scratch_scope(spark):
         (passing,) = scratch.materialize_all(spark.range(3))
         path = passing.inputFiles()[0]
-        assert files.url_path(spark, path).startswith(
-            files.url_path(spark, scratch.shared_folder(spark))
+        assert files.plain_path(spark, path).startswith(
+            files.plain_path(spark, scratch.shared_folder(spark))
         )
     assert not files.exists(spark, path)
     assert kept.count() == 3
