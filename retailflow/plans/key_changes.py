@@ -183,7 +183,10 @@ def rekey_writes(store: Store, new_ids: Mapping[str, DataFrame]) -> list[Write]:
     """
 
     def write(table: Table, parents: Sequence[str]) -> Write:
-        rows = _rows_near(store, table, {name: new_ids[name] for name in parents})
+        # Pairs may be stored twice or come to coincide, which a merge by key cannot express.
+        is_replaced = any(field.name in table.key for field in table.references)
+        ids = {name: new_ids[name] for name in parents}
+        rows = store.read(table.name) if is_replaced else _rows_near(store, table, ids)
         rows = rows.withColumns({"old_key": F.struct(table.key), "moved": F.lit(False)})
         for parent in parents:
             key = SHOP_TABLES[parent].id_column
@@ -191,8 +194,7 @@ def rekey_writes(store: Store, new_ids: Mapping[str, DataFrame]) -> list[Write]:
                 key: F.coalesce("new_id", key), "moved": F.col("moved") | F.isnotnull("new_id")
             }
             rows = lookup(rows, new_ids[parent], key).withColumns(moved).drop("new_id")
-        if any(field.name in table.key for field in table.references):
-            # Pairs may be stored twice or come to coincide, which a merge by key cannot express.
+        if is_replaced:
             return Replace(table.name, rows)
         rows = rows.where("moved").withColumn("vacated", F.lit(False))
         if table.name in parents:

@@ -61,7 +61,7 @@ def stream_sales_reports(
 
 
 def _with_reports(store: Store) -> Store:
-    if store.marks.get(_SHOWN_VERSION) == store.version:
+    if store.marks.get(_SHOWN_VERSION) == [store.folder, store.version]:
         return store
     tables = {name: store.read(name) for name in ("customers", "sales_orders")}
     writes = [
@@ -102,7 +102,8 @@ def _corrected(
     figures = store.read(name)
     key, sums = figures.columns[0], (F.sum(c).alias(f"{n}_change") for n, c in changes.items())
     moved = materialize(rows.groupBy(key).agg(*sums))
-    touched = near_keys(figures, moved, key).join(moved, key, how)
+    near = figures if name == _BY_MONTH else near_keys(figures, moved, key)
+    touched = near.join(moved, key, how)
     return Merge(name, touched.withColumns({n: or_zero(n) + F.col(f"{n}_change") for n in changes}))
 
 
@@ -113,4 +114,4 @@ def _publish(store: Store, writes: list[Write]) -> Store:
         Replace(_TOP_BOOKS, reports.best_sold(sold, books)),
         Replace(_BY_PUBLISHER, reports.publisher_sales(sold, books, staged.read("publishers"))),
     ]
-    return staged.publish(rankings, **{_SHOWN_VERSION: store.version + 1})
+    return staged.publish(rankings, **{_SHOWN_VERSION: [store.folder, store.version + 1]})

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from retailflow.operators.joins import UNPRUNED_BYTES_SETTING
 from retailflow.plans import reports
 from retailflow.streaming.sales_reports import REPORTS, stream_sales_reports
 from tests.shops import (
@@ -19,8 +20,9 @@ from tests.shops import (
 
 
 def test_reports_follow_a_resumed_stream_with_copies_and_late_changes(
-    spark, make_shop, store_folder
+    spark, settings, make_shop, store_folder
 ):
+    settings({UNPRUNED_BYTES_SETTING: 0})
     shop = make_shop(
         publishers=[row("publishers", 1, "Sur"), row("publishers", 2, "Norte")],
         books=[book(1, publisher_id=1), book(2, publisher_id=2)],

@@ -11,8 +11,10 @@ import pytest
 from pyspark.sql import DataFrame
 
 from retailflow.operators.joins import UNPRUNED_BYTES_SETTING, near_keys, rows_naming
+from retailflow.plans.key_changes import rekey_writes
 from retailflow.sources.key_filters import ROW_GROUP_SETTING
 from retailflow.sources.store import Merge, Replace, Store
+from tests.shops import book, row
 
 LINES, GROUP_ROWS, KEYS = 1_000_003, 1024, 5000
 LIST_SETTING = "spark.sql.parquet.pushdown.inFilterThreshold"
@@ -64,3 +66,13 @@ def test_more_keys_than_are_listed_are_covered_by_ranges(spark, settings):
     settings({UNPRUNED_BYTES_SETTING: 0})
     keys = spark.range(-30_000, 0).union(spark.range(400_000, 410_000))
     assert near_keys(spark.range(-500_000, 500_000), keys, "id").count() == 40_000
+
+
+def test_a_pruned_rekey_of_the_longest_list_keeps_all_other_rows(spark, settings, make_shop):
+    settings({UNPRUNED_BYTES_SETTING: 0})
+    pairs = [row("book_authors", key, 1) for key in (1, 2)]
+    before = Store.open(spark, None, seed=make_shop(books=[book(1), book(2)], book_authors=pairs))
+    new_ids = spark.range(2, 20_002).selectExpr("id AS book_id", "-id AS new_id")
+    after = before.publish(rekey_writes(before, {"books": new_ids}))
+    for name in ("books", "book_authors"):
+        assert sorted(found.book_id for found in after.read(name).collect()) == [-2, 1]
