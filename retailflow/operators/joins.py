@@ -16,7 +16,9 @@ from pyspark.sql import functions as F
 # Session setting for the bytes up to which a scan is cheaper than working out what to skip.
 UNPRUNED_BYTES_SETTING = "spark.retailflow.maxUnprunedBytes"
 _UNPRUNED_BYTES = 64 * 2**20
-_MAX_LISTED_KEYS, _KEYS_PER_LIST = 20_000, 128
+# Long lists take seconds to plan, so only large tables get them: one more key per so many bytes.
+_LISTED_KEYS, _MAX_LISTED_KEYS, _BYTES_PER_KEY = 6_000, 20_000, 2**20
+_KEYS_PER_LIST = 128
 _RANGE_BITS, _MAX_STRETCHES, _MAX_RANGES = 12, 10_000, 64
 
 _ANY_NUMBER_OF_PARTITIONS = 2**31 - 1
@@ -69,16 +71,17 @@ def is_broadcastable(rows: DataFrame) -> bool:
 def near_keys(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
     """At least the rows whose whole-number `key` occurs in `keys`, found without a full scan.
 
-    Up to `_MAX_LISTED_KEYS` keys reach the Parquet scan as lists. However scattered they are, its
+    Some thousands of keys reach the Parquet scan as lists. However scattered they are, its
     statistics and Bloom filters then leave only the row groups that hold them. A larger batch is
     covered by a few ranges, which helps where the table is sorted or appended by the key.
     """
     limit = int(rows.sparkSession.conf.get(UNPRUNED_BYTES_SETTING, str(_UNPRUNED_BYTES)))
-    if estimated_bytes(rows) <= limit:
+    if (size := estimated_bytes(rows)) <= limit:
         return rows
-    few = keys.select(key).dropna().distinct().limit(_MAX_LISTED_KEYS + 1)
+    most = min(_LISTED_KEYS + size // _BYTES_PER_KEY, _MAX_LISTED_KEYS)
+    few = keys.select(key).dropna().distinct().limit(most + 1)
     listed = sorted(few.toArrow()[0].to_pylist())
-    if len(listed) > _MAX_LISTED_KEYS:
+    if len(listed) > most:
         return _in_key_ranges(rows, keys, key)
     # The whole list turns most rows away in one step; the short ones are for the statistics.
     lists = [listed[at : at + _KEYS_PER_LIST] for at in range(0, len(listed), _KEYS_PER_LIST)]

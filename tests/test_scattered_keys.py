@@ -68,11 +68,11 @@ def test_more_keys_than_are_listed_are_covered_by_ranges(spark, settings):
     assert near_keys(spark.range(-500_000, 500_000), keys, "id").count() == 40_000
 
 
-def test_a_pruned_rekey_of_the_longest_list_keeps_all_other_rows(spark, settings, make_shop):
+def test_a_pruned_rekey_of_a_long_list_keeps_all_other_rows(spark, settings, make_shop):
     settings({UNPRUNED_BYTES_SETTING: 0})
     pairs = [row("book_authors", key, 1) for key in (1, 2)]
     before = Store.open(spark, None, seed=make_shop(books=[book(1), book(2)], book_authors=pairs))
-    new_ids = spark.range(2, 20_002).selectExpr("id AS book_id", "-id AS new_id")
+    new_ids = spark.range(2, 5_002).selectExpr("id AS book_id", "-id AS new_id")
     after = before.publish(rekey_writes(before, {"books": new_ids}))
     for name in ("books", "book_authors"):
         assert sorted(found.book_id for found in after.read(name).collect()) == [-2, 1]
