@@ -2,7 +2,7 @@
 
 Spark sums the mean and then the covariance of the centred vectors; each task contributes one
 matrix, and no vector is shuffled. Inertia counts cut the top of the spectrum into intervals, and
-one task per interval finds its components by FEAST. What reaches the driver is bounded by the
+one task per interval finds its components by FEAST. All that is collected is bounded by the
 square of the dimension, whatever the number of vectors.
 """
 
