@@ -199,9 +199,13 @@ def packing_report(
 
 
 def removed_repeats(spark: SparkSession, folder: str) -> DataFrame:
-    """Per document: its words, those that repeat 50 of an earlier one, and a digest of the rest."""
+    """Per document: its words, those that repeat 50 of an earlier one, and a digest of the rest.
+
+    A null text has no words, and so the digest of the empty text.
+    """
     docs = read_corpus_table(spark, folder, "documents").select("doc_id", "text")
-    kept_words = F.trim(F.regexp_replace("text", r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]", " "))
+    text = F.coalesce("text", F.lit(""))
+    kept_words = F.trim(F.regexp_replace(text, r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]", " "))
     return substring_dedup.remove_repeats(docs).select(
         "doc_id", "n_words", "n_removed", F.sha2(kept_words, 256).alias("kept_sha256")
     )

@@ -7,6 +7,8 @@ from collections import Counter
 
 import duckdb
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -149,8 +151,11 @@ def test_no_rows_give_no_rows_and_an_anchor_must_fit_the_window(spark):
         SubstringSearch(window=5)
 
 
-def test_the_job_returns_what_its_sql_states(spark, data_dir):
-    folder = data_dir / "sf0.001"
+def test_the_job_returns_what_its_sql_states(spark, data_dir, tmp_path):
+    folder, texts = tmp_path, pq.read_table(data_dir / "sf0.001" / "documents.parquet")["text"]
+    texts = [*texts.to_pylist(), None, "", " \n", "\tone\x0btwo \r\n three\u00a0four\x00 "]
+    table = pa.table({"doc_id": range(len(texts)), "text": texts})
+    pq.write_table(table, folder / "documents.parquet")
     with duckdb.connect() as connection:
         connection.sql(f"CREATE VIEW documents AS FROM '{folder}/documents.parquet'")
         expected = connection.sql(REMOVED_REPEATS_SQL).to_arrow_table().to_pylist()
