@@ -73,6 +73,20 @@ class Accounts:
         contested = lookup(grouped, with_delete, "group_id", "left_semi")
         return cls(*materialize_all(contested, match_forms(plain.select(forms.columns), stored)))
 
+    def around(self, creations: DataFrame) -> Accounts:
+        """Only as much as decides these creations, and as they can change: their own components."""
+        nodes = creations.select(_node().alias("node")).distinct()
+        groups = lookup(self.contested, nodes, "node", "left_semi").select("group_id").distinct()
+        contested = lookup(self.contested, groups, "group_id", "left_semi")
+        linked = rows_naming(self.plain_matches, creations.selectExpr("customer_seq AS seq"), "seq")
+        return Accounts(*materialize_all(contested, linked))
+
+    def contesting(self, creations: DataFrame) -> DataFrame:
+        """The creations whose customer belongs to a component with a delete."""
+        nodes = self.contested.select("node").distinct()
+        found = lookup(creations.withColumn("node", _node()), nodes, "node", "left_semi")
+        return found.select(creations.columns)
+
     def settle(self, creations: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The customer of each creation that finds one, and of each valid form and each delete.
 

@@ -6,15 +6,20 @@ goings of customers, are each settled in one ordered pass per connected componen
 their chains are.
 
 What remains is that a sale needs its book, and keeps that book from being deleted. So the catalogue
-and the sales are judged in turn until the catalogue no longer changes. An outcome depends on
+and the sales are judged in turn until no sale follows a changed verdict. An outcome depends on
 earlier requests only, so each turn is right further into the log. One or two turns are usual; a
 further one is needed only where a sale decides a book's delete that decides another sale.
+
+Only the first turn judges everything. Each later one judges and writes just the components of the
+catalogue in which a first sale has moved, the sales that follow a changed verdict there, and the
+customers behind those sales.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,7 +27,7 @@ from pyspark.sql import functions as F
 from retailflow.operators.accounts import WHO, Accounts
 from retailflow.operators.changes import movements
 from retailflow.operators.components import with_group_id
-from retailflow.operators.joins import flag_known, lookup, stack
+from retailflow.operators.joins import flag_known, lookup, rows_naming, stack
 from retailflow.operators.line_edits import line_history
 from retailflow.operators.requests import (
     ACCEPTED,
@@ -50,9 +55,10 @@ from retailflow.operators.requests import (
     of_kind,
     screen_order_requests,
 )
+from retailflow.operators.revisions import Revised, differing
 from retailflow.operators.running import previous, with_running
 from retailflow.operators.serial import settle_in_order
-from retailflow.session import together
+from retailflow.session import side_by_side, together
 from retailflow.sources.scratch import materialize
 
 _JUDGED_BOOKS = (
@@ -88,18 +94,40 @@ def judge_interleaved(requests: DataFrame, tables: Tables) -> Verdicts:
         lambda: _catalogue_events(requests, order_ends, tables),
         lambda: Accounts.of(requests, tables["customers"], tables["sales_orders"], order_ends),
     )
-    edits = _edits_that_can_block(timely_edits(requests, order_ends), events, tables["order_lines"])
-
-    catalogue = _judge_catalogue(events.withColumn("moved", F.lit(NEVER)))
+    lines = tables["order_lines"]
+    edits = _edits_that_can_block(timely_edits(requests, order_ends), events, lines)
+    first_movements = partial(_first_movements, events=events, edits=edits, lines=lines)
+    settled = _take_turns(screened, events, accounts, first_movements)
+    return Verdicts(*settled, order_deletes, _judge_publisher_deletes(requests, tables))
+
+
+def _take_turns(
+    screened: DataFrame,
+    events: DataFrame,
+    accounts: Accounts,
+    first_movements: Callable[[DataFrame], DataFrame],
+) -> list[DataFrame]:
+    """The final verdicts on the trade, the catalogue and the customers."""
+    catalogue = Revised(_judge_catalogue(events.withColumn("moved", F.lit(NEVER))))
+    trade, customers = map(Revised, _settle_trade(screened, catalogue.rows, accounts))
+    moved = None
     while True:
-        guess = catalogue.where(is_accepted())
-        trade, customers = _settle_trade(materialize(_with_stored_book(screened, guess)), accounts)
-        moved = _first_movements(trade, edits, tables["order_lines"])
-        catalogue = _judge_catalogue(lookup(events, moved, "book_id"))
-        both = stack([guess, catalogue.where(is_accepted())])
-        if both.groupBy(both.columns).count().where("count = 1").isEmpty():
-            publisher_deletes = _judge_publisher_deletes(requests, tables)
-            return Verdicts(trade, catalogue, customers, order_deletes, publisher_deletes)
+        assumed, moved = moved, materialize(first_movements(trade.rows))
+        shifted = moved if assumed is None else differing(assumed, moved)
+        groups = rows_naming(events, shifted, "book_id").select("group_id").distinct()
+        reopened = lookup(events, groups, "group_id", "left_semi")
+        judged = _judge_catalogue(lookup(reopened, moved, "book_id"))
+        overturned = differing(catalogue.rows.join(judged, "seq", "left_semi"), judged)
+        sales = materialize(_sales_after(screened, overturned.where(is_accepted())))
+        catalogue = catalogue.revised(judged)
+        if sales.isEmpty():
+            return side_by_side(sales.sparkSession, Revised.folded, [trade, catalogue, customers])
+
+        concerned = accounts.around(sales.where(of_kind(CREATE_ORDER)))
+        fellows = concerned.contesting(screened.where(of_kind(CREATE_ORDER)))
+        again = materialize(sales.unionByName(fellows).distinct())
+        new_trade, new_customers = _settle_trade(again, catalogue.rows, concerned)
+        trade, customers = trade.revised(new_trade), customers.revised(new_customers)
 
 
 def by_order_link() -> Column:
@@ -245,8 +273,19 @@ def _with_stored_book(trade: DataFrame, accepted: DataFrame) -> DataFrame:
     return joined.withColumn("stored_book_id", stored_id).drop("holder", "book_stored")
 
 
-def _settle_trade(trade: DataFrame, accounts: Accounts) -> tuple[DataFrame, DataFrame]:
+def _sales_after(trade: DataFrame, catalogue: DataFrame) -> DataFrame:
+    """The sales that name a book id after one of these deletes or rekeys has named it."""
+    named = catalogue.selectExpr("explode(array(book_id, new_id)) AS book_id", "seq")
+    firsts = named.groupBy("book_id").agg(F.min("seq").alias("first_named"))
+    sales = lookup(trade.where(of_kind(*SELLING_KINDS)), firsts, "book_id", "inner")
+    return sales.where("seq > first_named").select(trade.columns)
+
+
+def _settle_trade(
+    screened: DataFrame, catalogue: DataFrame, accounts: Accounts
+) -> tuple[DataFrame, DataFrame]:
     """Settle the customers, and refuse the sales whose customer or book is missing at the time."""
+    trade = materialize(_with_stored_book(screened, catalogue.where(is_accepted())))
     creates, has_book = of_kind(CREATE_ORDER), F.col("stored_book_id").isNotNull()
     until = F.when(has_book, F.coalesce("until", F.lit(NEVER)))
     found, customers = accounts.settle(
@@ -261,20 +300,26 @@ def _settle_trade(trade: DataFrame, accounts: Accounts) -> tuple[DataFrame, Data
     return materialize(trade.join(found, "seq", "left").withColumn("outcome", outcome)), customers
 
 
-def _first_movements(trade: DataFrame, edits: DataFrame | None, lines: DataFrame) -> DataFrame:
-    """Per stored book, the seq from which a new ledger row refers to it."""
-    no_id = F.lit(None).cast("bigint")
-    creations = trade.where(of_kind(CREATE_ORDER))
-    creations = creations.withColumns({"order_id": no_id, "created": is_accepted()})
-    added = (
-        follow_creations(trade.where(of_kind(*SELLING_KINDS)), creations)
-        .where(is_accepted())
-        .withColumns(
-            {"book_id": F.col("stored_book_id"), "order_id": F.col("target_id"), "line_id": no_id}
-        )
-    )
-    moved = added.select("book_id", "seq")
+def _first_movements(
+    trade: DataFrame, events: DataFrame, edits: DataFrame | None, lines: DataFrame
+) -> DataFrame:
+    """Per book that stored rows do not hold for good, the seq of its first new ledger row."""
+    deletable = events.where(f"stored AND held_until IS DISTINCT FROM {NEVER}").select("book_id")
+    sales = trade.where(is_accepted() & of_kind(*SELLING_KINDS))
+    sales = sales.withColumn("book_id", F.col("stored_book_id"))
+    moved = _added_lines(rows_naming(sales, deletable, "book_id"), trade).select("book_id", "seq")
     if edits is not None:
-        edited = movements(line_history(lines, edits, added))
-        moved = moved.union(edited.select("book_id", "seq"))
+        added = _added_lines(rows_naming(sales, edits, "order_id"), trade)
+        edited = movements(line_history(lines, edits, added)).select("book_id", "seq")
+        moved = moved.union(rows_naming(edited, deletable, "book_id"))
     return moved.groupBy("book_id").agg(F.min("seq").alias("moved"))
+
+
+def _added_lines(sales: DataFrame, trade: DataFrame) -> DataFrame:
+    """Those of the sales whose order is stored or gets created, as lines that have no id yet."""
+    no_id = F.lit(None).cast("bigint")
+    followed = sales.selectExpr("creating_seq AS seq")
+    creations = rows_naming(trade.where(of_kind(CREATE_ORDER)), followed, "seq")
+    creations = creations.withColumns({"order_id": no_id, "created": is_accepted()})
+    added = follow_creations(sales, creations).where(is_accepted())
+    return added.withColumns({"order_id": F.col("target_id"), "line_id": no_id})

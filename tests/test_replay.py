@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections import Counter
 from decimal import Decimal
+from functools import partial
 
 import pytest
 
@@ -76,6 +77,25 @@ CHAIN = [
     ("accepted", request(2000, "add_line", order_seq=30, book_id=2000, **SALE)),
 ]
 
+# Each order decides the next book's delete, and that the next order, so each takes its own turn.
+DOMINOES = [
+    ("accepted", request(1, "add_line", order_id=1, book_id=11, **SALE)),
+    ("blocked", request(2, "delete_book", book_id=11)),
+    ("accepted", request(3, "create_order", customer_id=2, book_id=11, **SALE)),
+    # The customer stays because of that order, and so can order another book.
+    ("blocked", request(4, "delete_customer", customer_id=2)),
+    ("accepted", request(5, "create_order", customer_id=2, book_id=12, **SALE)),
+    ("blocked", request(6, "delete_book", book_id=12)),
+    # The book that stayed keeps another from taking its id, so the sale is not of that other one.
+    ("id_in_use", request(7, "rekey_book", book_id=13, new_book_id=12)),
+    ("accepted", request(8, "create_order", customer_id=1, book_id=12, **SALE)),
+    ("accepted", request(9, "delete_book", book_id=13)),
+    ("unknown_book", request(10, "add_line", order_seq=8, book_id=13, **SALE)),
+]
+BYSTANDERS = [
+    request(seq, "create_order", customer_id=1, book_id=1, **SALE) for seq in range(100, 400)
+] + [request(seq, "delete_book", book_id=seq) for seq in range(400, 500)]
+
 
 @pytest.fixture(scope="module")
 def shops(data_dir, awkward_shop, tmp_path_factory) -> dict[str, str]:
@@ -138,3 +158,26 @@ def test_the_serial_model_meets_the_cases_that_matter(shops):
     assert [paid["amount"] for paid in chain.tables["payments"].values()] == [3]
     rare = {"blocked", "id_in_use", "no_line", "out_of_range", "duplicate_email", "unknown_kind"}
     assert rare <= {result["outcome"] for result in awkward.results}
+
+
+def test_later_turns_judge_only_what_has_changed(spark, make_shop, monkeypatch):
+    folder = make_shop(
+        customers=[customer(1), customer(2)],
+        books=[book(key) for key in (1, 11, 12, 13)],
+        sales_orders=[order(1)],
+        linked_requests=[made for _, made in DOMINOES] + BYSTANDERS,
+    )
+    judged = {"_settle_trade": [], "_judge_catalogue": []}
+
+    def counting(step, sizes, rows, *others):
+        sizes.append(rows.count())
+        return step(rows, *others)
+
+    for name, sizes in judged.items():
+        step = getattr(interleaving, name)
+        monkeypatch.setattr(interleaving, name, partial(counting, step, sizes))
+    serial = serial_run(folder).results
+    assert_same_rows(rows_of(replay_linked_requests(spark, folder)), serial)
+    assert [result["outcome"] for result in serial[:10]] == [outcome for outcome, _ in DOMINOES]
+    for first, *later in judged.values():
+        assert first > 100 and len(later) >= 2 and max(later) <= len(DOMINOES)
