@@ -32,6 +32,7 @@ from retailflow.plans import (
     renumbering,
     replay,
     reports,
+    sign_ups,
     trading,
 )
 from retailflow.streaming import feeds, running_figures, sales_reports
@@ -58,6 +59,7 @@ _MODULES = (
     key_changes,
     key_requests,
     renumbering,
+    sign_ups,
     replay,
     line_changes,
     trading,

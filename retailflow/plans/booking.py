@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from retailflow.functions.dates import utc_day
 from retailflow.functions.money import money_or_zero, or_zero
 from retailflow.operators.changes import as_inserts
-from retailflow.operators.joins import lookup, near_keys, rows_naming, stack
+from retailflow.operators.joins import near_keys, rows_naming, stack
 from retailflow.operators.requests import (
     ADD_LINE,
     CREATE_ORDER,
@@ -43,13 +43,14 @@ from retailflow.plans.bookkeeping import (
     journal_since,
     stock_writes,
 )
+from retailflow.plans.links import ORDER_LINKS
 from retailflow.schema import NEW_ORDER_STATUS, SALE
 from retailflow.session import together
 from retailflow.sources.scratch import materialize
 from retailflow.sources.store import Append, Merge, Replace, Store, Write
 from retailflow.sources.tables import read_table
 
-LINKS = "order_links"
+LINKS = ORDER_LINKS.table
 
 _SEEN_REQUESTS = ("handled_requests", "passed_requests")
 _NUMBERED_TABLES = ("sales_orders", "order_lines", "payments", "stock_movements")
@@ -138,18 +139,6 @@ def judge(
     )
 
 
-def with_linked_orders(store: Store, requests: DataFrame) -> DataFrame:
-    """Fill in the `order_id` of unhandled requests that link to an order of an earlier run."""
-    if LINKS not in store.tables:
-        return requests
-    is_linked = F.expr("order_id IS NULL AND order_seq < seq")
-    followed = requests.where(is_linked).selectExpr("order_seq AS seq")
-    links = rows_naming(store.read(LINKS), followed, "seq")
-    keyed = requests.withColumn("link", F.nvl(F.when(is_linked, F.col("order_seq")), "seq"))
-    joined = lookup(keyed, links.selectExpr("seq AS link", "order_id AS linked_id"), "link")
-    return joined.withColumn("order_id", F.nvl("order_id", "linked_id")).select(requests.columns)
-
-
 def link_write(booked: DataFrame, streamed: bool = False) -> Append:
     """Link the requests that create an order to it. `streamed` ids depend on the arrival order."""
     made = booked.where(is_accepted() & of_kind(CREATE_ORDER))

@@ -1,7 +1,8 @@
 """Adding and saving customers from submitted forms.
 
 Folders work as in `retailflow.plans.order_desk`. Emails are compared ignoring case, accents and
-trailing spaces; their form is not checked.
+trailing spaces; their form is not checked. Later requests may name a customer by the `seq` of any
+accepted form, as `retailflow.plans.links` describes.
 """
 
 from __future__ import annotations
@@ -12,8 +13,9 @@ from pyspark.sql import functions as F
 from retailflow.operators.customers import judge_forms, saved_customers
 from retailflow.operators.requests import ADD_CUSTOMER, SAVE_CUSTOMER, is_accepted
 from retailflow.plans.bookkeeping import RequestBatch
+from retailflow.plans.links import customer_link_write
 from retailflow.sources.scratch import materialize
-from retailflow.sources.store import Append, Merge
+from retailflow.sources.store import Append, Merge, Write
 
 
 def append_customers(
@@ -23,11 +25,13 @@ def append_customers(
 
     A form is refused if it lacks a required value, has an over-long text or an email in use.
     """
-    batch, judged = _judge(spark, folder, store_folder, ADD_CUSTOMER)
+    batch = RequestBatch.open(spark, folder, store_folder, ADD_CUSTOMER)
+    judged = _judge(batch)
     added = judged.where(is_accepted()).selectExpr(
         "saved_id AS customer_id", "person.*", "requested_at AS created_at", "NULL AS updated_at"
     )
-    batch.store.publish([Append("customers", added), *batch.journal_writes(judged)])
+    notes = [customer_link_write(judged), *batch.journal_writes(judged)]
+    batch.store.publish([Append("customers", added), *notes])
     return judged.select(
         "seq",
         "outcome",
@@ -44,15 +48,18 @@ def upsert_customers(
 
     An insert stamps `created_at`. An update stamps `updated_at`, but only if a value changes.
     """
-    batch, judged = _judge(spark, folder, store_folder, SAVE_CUSTOMER)
+    batch = RequestBatch.open(spark, folder, store_folder, SAVE_CUSTOMER)
+    return batch.store.publish(form_writes(batch)).read("customers")
+
+
+def form_writes(batch: RequestBatch) -> list[Write]:
+    """What a batch of forms of either kind does to the customers, their links and the journal."""
+    judged = _judge(batch)
     saved = Merge("customers", saved_customers(judged, batch.store.read("customers")))
-    return batch.store.publish([saved, *batch.journal_writes(judged)]).read("customers")
+    return [saved, customer_link_write(judged), *batch.journal_writes(judged)]
 
 
-def _judge(
-    spark: SparkSession, folder: str, store_folder: str | None, kind: str
-) -> tuple[RequestBatch, DataFrame]:
-    batch = RequestBatch.open(spark, folder, store_folder, kind)
+def _judge(batch: RequestBatch) -> DataFrame:
     forms = batch.unhandled("requested_at", "person")
     last_id = batch.store.last_ids("customers")["customers"]
-    return batch, materialize(judge_forms(forms, batch.store.read("customers"), last_id))
+    return materialize(judge_forms(forms, batch.store.read("customers"), last_id))

@@ -49,7 +49,7 @@ def delete_restrict(spark: SparkSession, folder: str, store_folder: str | None =
     them or unknown. A blocked delete does not stop the others.
     """
     targets = {DELETE_CUSTOMER: "customers", DELETE_BOOK: "books"}
-    verdicts = _delete_on_request(RequestBatch.open(spark, folder, store_folder, *targets), targets)
+    verdicts = delete_on_request(RequestBatch.open(spark, folder, store_folder, *targets), targets)
     return stack(
         judged.selectExpr(
             f"'{name}' AS table_name",
@@ -72,7 +72,7 @@ def delete_orders_cascade(
     batch = RequestBatch.open(spark, folder, store_folder, DELETE_ORDER)
     if not with_shipments:
         batch = replace(batch, store=batch.store.unseeded("shipments"))
-    before, verdicts = batch.store, _delete_on_request(batch, {DELETE_ORDER: "sales_orders"})
+    before, verdicts = batch.store, delete_on_request(batch, {DELETE_ORDER: "sales_orders"})
     judged = verdicts["sales_orders"]
     lines, payments = (
         lookup(before.read(name), _deleted(judged), "order_id", "left_semi")
@@ -96,7 +96,7 @@ def delete_publishers_set_null(
 ) -> DataFrame:
     """Delete the requested publishers, and return each book's publisher before and after."""
     batch = RequestBatch.open(spark, folder, store_folder, DELETE_PUBLISHER)
-    before, verdicts = batch.store, _delete_on_request(batch, {DELETE_PUBLISHER: "publishers"})
+    before, verdicts = batch.store, delete_on_request(batch, {DELETE_PUBLISHER: "publishers"})
     deleted = _deleted(verdicts["publishers"])
     return flag_known(before.read("books"), deleted, "publisher_id", "cleared").selectExpr(
         "book_id",
@@ -229,7 +229,7 @@ def _deleted(judged: DataFrame) -> DataFrame:
     return judged.where(F.col("outcome") == DELETED)
 
 
-def _delete_on_request(batch: RequestBatch, targets: Mapping[str, str]) -> dict[str, DataFrame]:
+def delete_on_request(batch: RequestBatch, targets: Mapping[str, str]) -> dict[str, DataFrame]:
     """Apply deletes, given by kind and table, and return their verdicts by table."""
     store = batch.store
     requests = batch.unhandled(*(SHOP_TABLES[name].id_column for name in targets.values()))

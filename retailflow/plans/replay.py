@@ -6,7 +6,7 @@ effects of all earlier requests. These rules arise only from mixing them:
 * `order_id` and `customer_id` name rows that were stored before the run. In their place, any
   request may give the `order_seq` of the request that created its order, or the `customer_seq` of
   the form that inserted or matched its customer. A book is named by the id it has at the time.
-* An order that an earlier run created is a stored one, whether it is named by id or by link.
+* An order or customer of an earlier run is a stored one, whether it is named by id or by link.
 * A book that the ledger refers to cannot be deleted, even once its lines are gone.
 * An id that orphan lines carry counts as in use, so that no rekeyed book takes them over.
 """
@@ -35,7 +35,6 @@ from retailflow.operators.requests import (
     DELETE_ORDER,
     EDIT_KINDS,
     FORM_KINDS,
-    KEY_KINDS,
     ORDER_COLUMNS,
     PAY_REMAINDER,
     PAYING_KINDS,
@@ -50,10 +49,11 @@ from retailflow.plans import booking
 from retailflow.plans.bookkeeping import RequestBatch, issued_lines, stock_writes
 from retailflow.plans.key_changes import delete_writes, rekey_writes
 from retailflow.plans.line_edits import edit_writes, judge_edits
+from retailflow.plans.links import CUSTOMER_LINKS, ORDER_LINKS, customer_link_write, whole_log
 from retailflow.schema import SALE, SHOP_TABLES
 from retailflow.sources.scratch import materialize
 from retailflow.sources.store import Append, Merge, Store
-from retailflow.sources.tables import read_table, read_tables
+from retailflow.sources.tables import read_table
 
 
 def replay_all_requests(
@@ -76,9 +76,7 @@ def replay_linked_requests(
 
     Where both feeds have a `seq`, `shop_requests` counts. Key requests are left to their own jobs.
     """
-    plain, linked = read_tables(spark, folder, "shop_requests", "linked_requests")
-    further = linked.where(~of_kind(*KEY_KINDS)).join(plain, "seq", "left_anti")
-    log = stack([plain, further.select(*plain.columns, "customer_seq")])
+    log = whole_log(spark, folder)
     return _replay(Store.open(spark, store_folder, seed=folder), log, with_shipments)
 
 
@@ -86,7 +84,8 @@ def _replay(store: Store, log: DataFrame, with_shipments: bool) -> DataFrame:
     store = store if with_shipments else store.unseeded("shipments")
     batch = RequestBatch(store, log)
     arguments = (*ORDER_COLUMNS, "customer_seq", "new_book_id", "publisher_id", "person")
-    requests = materialize(booking.with_linked_orders(store, batch.unhandled(*arguments)))
+    requests = ORDER_LINKS.followed(store, batch.unhandled(*arguments))
+    requests = materialize(CUSTOMER_LINKS.followed(store, requests))
     verdicts = judge_interleaved(requests, {name: store.read(name) for name in SHOP_TABLES})
     forms = _judge_forms(store, requests, verdicts)
     leaving = _with_customer_id(verdicts.customers.where(of_kind(DELETE_CUSTOMER)), forms)
@@ -113,6 +112,7 @@ def _replay(store: Store, log: DataFrame, with_shipments: bool) -> DataFrame:
             Append("issued_lines", issued_lines(inserted)),
             Append("payments", booking.new_payments(paying)),
             Merge("customers", saved_customers(forms, store.read("customers"))),
+            customer_link_write(forms),
             *stock_writes(store, changes, "shop_requests"),
             *batch.journal_writes(results.withColumnRenamed("order_id", "target_id")),
         ]

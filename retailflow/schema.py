@@ -366,6 +366,13 @@ JOB_TABLES = _by_name(
         _id("order_id", "sales_orders", optional=True, on_delete=SET_NULL),
         Field("streamed", "boolean"),
     ),
+    # From an accepted customer form to its customer's id then and now, null once that is deleted.
+    _table(
+        "customer_links",
+        _id("seq"),
+        _id("saved_id"),
+        _id("customer_id", "customers", optional=True, on_delete=SET_NULL),
+    ),
     _table("waiting_requests", *FEED_TABLES["shop_requests"].fields),
     _table("passed_requests", _id("seq")),
     _table(
