@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 import os
+import unicodedata
 from collections.abc import Callable, Iterator
+from functools import cached_property
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 ID = np.dtype("<u4")
 
@@ -59,9 +62,9 @@ class WordMemory:
         words = distinct.take(unseen)
         pa.default_memory_pool().release_unused()
         starts = range(0, len(words) + 1, _WORDS_AT_ONCE)
-        ids = pa.concat_arrays(
-            self._encode_each(words[at : at + _WORDS_AT_ONCE].to_pylist()) for at in starts
-        )
+        # By way of NumPy, which makes the strings without an Arrow scalar for each.
+        lots = (words[at : at + _WORDS_AT_ONCE].to_numpy(zero_copy_only=False) for at in starts)
+        ids = pa.concat_arrays(self._encode_each(lot.tolist()) for lot in lots)
         found = pa.concat_arrays([*self._known["ids"].filter(asked_as.is_valid()).chunks, ids])
         if len(words) and self._known.nbytes + words.nbytes + ids.nbytes <= self._max_bytes:
             self._known = pa.concat_tables([self._known, pa.table({"word": words, "ids": ids})])
@@ -73,7 +76,7 @@ class Encoder:
 
     def __init__(self, definition: str):
         self._definition = definition
-        self._tokenizer: Tokenizer | None = None
+        self._kept_sizes: dict[str, bool] = {" ": True}
         self._words = WordMemory(pc.ascii_split_whitespace, self._encode_each, _REMEMBERED_BYTES)
 
     def whole(self, texts: pa.Array) -> Iterator[bytes]:
@@ -85,28 +88,73 @@ class Encoder:
         return self._words.encode(texts)
 
     def _encode_each(self, words: list[str]) -> pa.Array:
+        """The packed ids of each word, by the cheapest way that can tell where the words end."""
+        for way in (self._parted_by_size, self._parted_at_separator):
+            if (parts := way(words)) is not None:
+                return parts
+        return pa.array([self._encode(word).tobytes() for word in words], pa.binary())
+
+    def _parted_by_size(self, words: list[str]) -> pa.Array | None:
+        """Encode words in one call, and count off their bytes if the tokens spell just as many."""
+        text = " ".join(words)
+        if not (unicodedata.is_normalized("NFC", text) and all(map(self._keeps_size, set(text)))):
+            return None
+        ids = self._encode(text)
+        spelled = np.append(0, self._token_sizes[ids].cumsum())
+        bounds = np.cumsum([0, *map(len, map(str.encode, words))])
+        places = spelled.searchsorted(bounds)
+        if spelled[-1] != bounds[-1] or (spelled[places] != bounds).any():
+            return None
+        return _packed(ids, places)
+
+    def _parted_at_separator(self, words: list[str]) -> pa.Array | None:
         """Encode words in one call and part them at a separator, unless one holds its token too."""
         separator = self._encode(_SEPARATOR)
         ids = self._encode("".join(f"{word} {_SEPARATOR} " for word in words))
         ends = np.flatnonzero(ids == separator) if len(separator) == 1 else ()
         if len(ends) != len(words):
-            return pa.array([self._encode(word).tobytes() for word in words], pa.binary())
-        offsets = (np.append(0, ends - np.arange(len(ends))) * ID.itemsize).astype(np.int32)
-        buffers = [None, pa.py_buffer(offsets), pa.py_buffer(np.delete(ids, ends))]
-        return pa.Array.from_buffers(pa.binary(), len(words), buffers)
+            return None
+        return _packed(np.delete(ids, ends), np.append(0, ends - np.arange(len(ends))))
+
+    def _keeps_size(self, character: str) -> bool:
+        """Whether the tokenizer neither drops a character nor makes it longer or shorter."""
+        if character not in self._kept_sizes:
+            spelled = self._token_sizes[self._encode(character)].sum()
+            self._kept_sizes[character] = spelled == len(character.encode())
+        return self._kept_sizes[character]
 
     def _encode(self, text: str) -> np.ndarray:
-        if self._tokenizer is None:
-            # Spark gives a task one core, which a pool of waiting threads would only waste.
-            os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-            # With one allocator, Arrow reuses and hands back what parsing the vocabulary leaves.
-            pa.set_memory_pool(pa.system_memory_pool())
-            self._tokenizer = Tokenizer.from_str(self._definition)
-            self._tokenizer.no_truncation()
-            self._tokenizer.no_padding()
         (encoding,) = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
         return np.array(encoding.ids, ID)
 
+    @cached_property
+    def _token_sizes(self) -> np.ndarray:
+        """The bytes that each id spells. All are 0 unless the vocabulary is a byte-level one."""
+        vocabulary = self._tokenizer.get_vocab()
+        suffix = getattr(self._tokenizer.model, "end_of_word_suffix", None) or ""
+        sizes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+        if vocabulary.keys() >= set(ByteLevel.alphabet()):
+            sizes[list(vocabulary.values())] = [len(t.removesuffix(suffix)) for t in vocabulary]
+        return sizes
+
+    @cached_property
+    def _tokenizer(self) -> Tokenizer:
+        # Spark gives a task one core, which a pool of waiting threads would only waste.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        # With one allocator, Arrow reuses and hands back what parsing the vocabulary leaves.
+        pa.set_memory_pool(pa.system_memory_pool())
+        tokenizer = Tokenizer.from_str(self._definition)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        return tokenizer
+
+
+def _packed(ids: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """The ids between every two bounds as one binary value."""
+    offsets = (bounds * ID.itemsize).astype(np.int32)
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(ids)]
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, buffers)
+
 
 def _numbered(split: pa.ListArray) -> tuple[pa.DictionaryArray, np.ndarray]:
     """The words of all texts, and where those of each text begin and end."""

@@ -83,6 +83,22 @@ def test_remembered_words_give_the_ids_of_the_whole_text(encoder, texts):
     assert list(encoder.by_words(batch)) == list(encoder.whole(batch))
 
 
+@pytest.mark.parametrize(
+    ("texts", "by_size"),
+    [
+        (["It's", "Größe,", "12^3", "ΟΔΟΣ!", "漢字", "<|endoftext|>", "a</w>"], True),
+        # Lower case makes the first word a byte longer and the second a byte shorter.
+        (["İ.", "ẞ"], False),
+        (["e\u0301.", "ab"], False),
+        (["a\u00a0b", "c"], False),
+    ],
+)
+def test_words_are_counted_off_only_where_no_size_changes(encoder, texts, by_size):
+    batch = pa.array(texts)
+    assert (encoder._parted_by_size(texts) is not None) == by_size
+    assert list(encoder.by_words(batch)) == list(encoder.whole(batch))
+
+
 def test_no_pieces_and_pieces_that_cannot_fit(spark):
     pieces = spark.sql("SELECT 1 AS doc_id, 0 AS piece, 33 AS length")
     assert packing.pack_pieces(pieces.limit(0), 32).isEmpty()
