@@ -76,10 +76,17 @@ def leads(purchases: DataFrame, min_buyers: int, min_strength: float) -> DataFra
 
     Shared buyers are counted exactly, over all purchases of every customer. A lead counts as chance
     if it rests on fewer than `min_buyers` or is weaker than `min_strength`; 1 and 0 keep them all.
+
+    The lead from a pair's rarer book is the stronger one. So that book says how many buyers the two
+    must share, and the books of a few large buyers are not paired up for leads that are too weak.
     """
     items = purchases.selectExpr("customer_id AS order_id", "book_id")
     buyers = materialize(items.groupBy("book_id").agg(F.count("*").alias("order_count")))
-    shared = shared_orders(items, buyers.withColumn("needed", F.lit(min_buyers)))
+    smoothed = F.col("order_count") + SMOOTHING
+    # Rounded up by the very test that a lead must pass, which a product could miss by a hair.
+    nearly = F.floor(smoothed * min_strength)
+    enough = nearly + (nearly / smoothed < min_strength).cast("int")
+    shared = shared_orders(items, buyers.withColumn("needed", F.lit(min_buyers)), enough)
     pairs = shared.groupBy(PAIR).count().where(F.col("count") >= min_buyers)
     both_ways = "stack(2, rarer, commoner, commoner, rarer) AS (book_id, partner)"
     return (

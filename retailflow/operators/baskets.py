@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from retailflow.operators.joins import lookup, stack
@@ -24,12 +24,13 @@ def basket_items(lines: DataFrame) -> DataFrame:
     return lines.where("quantity > 0").select("order_id", "book_id").distinct()
 
 
-def shared_orders(items: DataFrame, books: DataFrame) -> DataFrame:
+def shared_orders(items: DataFrame, books: DataFrame, rarer_need: Column | int = 0) -> DataFrame:
     """`rarer`, `commoner` and `order_id` for the orders that two books share.
 
     `books` gives each book's `order_count` and the number of shared orders, `needed`, below which
-    a pair with it is of no interest. The result is complete for every pair that reaches the need
-    of both its books; of other pairs it may list only some orders.
+    a pair with it is of no interest. `rarer_need` is a further such number, worked out from the
+    `order_count` of a pair's rarer book. The result is complete for every pair that reaches all
+    three; of other pairs it may list only some orders.
 
     Large baskets are not paired up. They are searched for the pairs that could still reach their
     need, and propose new pairs only by the prefix filter of Chaudhuri et al. (2006): two books
@@ -42,28 +43,46 @@ def shared_orders(items: DataFrame, books: DataFrame) -> DataFrame:
     in_small = entries.where("minus_size IS NULL")
     in_large = entries.where("minus_size IS NOT NULL")
 
+    def as_rarer(side: DataFrame) -> DataFrame:
+        return side.withColumn("needed", F.greatest("needed", F.lit(rarer_need)))
+
     nth_largest = {"nth": running_sum(F.lit(1))}
     ranked = with_running(in_large, ["book_id"], ["minus_size", "order_id"], nth_largest)
-    direct = _pairs(in_small, in_small, ["order_id"])
-    proposed = pairs_in_blocks(ranked.where("nth >= needed")).drop("order_id")
+    ranked = materialize(ranked.where("nth >= needed"))
+    direct = _pairs(as_rarer(in_small), in_small, ["order_id"])
+    proposing = as_rarer(ranked).where("nth >= needed")
+    proposed = pairs_in_blocks(ranked, proposing, "b.nth >= a.needed").drop("order_id")
     candidates = stack([direct, proposed]).groupBy(*PAIR, "needed")
     candidates = candidates.agg((F.col("needed") - F.count("order_id")).alias("lacking"))
     return direct.drop("needed").unionByName(_search(in_large, candidates))
 
 
-def pairs_in_blocks(entries: DataFrame) -> DataFrame:
-    """The pairs within large orders, made by one task per two blocks of an order's books."""
-    blocks = F.ceil(-F.col("minus_size") / BLOCK)
-    spread = entries.withColumn("own", F.pmod(F.xxhash64("book_id"), blocks))
-    spread = spread.withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
+def pairs_in_blocks(
+    entries: DataFrame, rarer: DataFrame | None = None, condition: str = "true"
+) -> DataFrame:
+    """The pairs within large orders, made by one task per two blocks of an order's books.
+
+    If only some entries may be the `rarer` book of a pair, the work shrinks with their number.
+    `condition` is on the rarer entry `a` and the commoner one `b`.
+    """
+    rarer = entries if rarer is None else rarer
+    grids = rarer.groupBy("order_id").agg(
+        F.ceil(F.count("*") / BLOCK).alias("row_count"),
+        F.ceil(-F.min("minus_size") / BLOCK).alias("column_count"),
+    )
     # The number is given, or else Spark would judge by the small input and use a single task.
     tasks = int(entries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     tile = ["order_id", "row", "column"]
-    sides = (
-        spread.withColumnsRenamed({"own": own, "other": other}).repartition(tasks, *tile)
-        for own, other in (("row", "column"), ("column", "row"))
-    )
-    return _pairs(*sides, tile)
+
+    def dealt(side: DataFrame, own: str, other: str) -> DataFrame:
+        return (
+            lookup(side, grids, "order_id", "inner")
+            .withColumn(own, F.pmod(F.xxhash64("book_id"), f"{own}_count"))
+            .withColumn(other, F.expr(f"explode(sequence(0, {other}_count - 1))"))
+            .repartition(tasks, *tile)
+        )
+
+    return _pairs(dealt(rarer, "row", "column"), dealt(entries, "column", "row"), tile, condition)
 
 
 def with_twins(items: DataFrame) -> DataFrame:
@@ -79,7 +98,9 @@ def with_twins(items: DataFrame) -> DataFrame:
     return lookup(books, lowest, same, "inner").select("book_id", "order_count", "twin")
 
 
-def _pairs(one: DataFrame, other: DataFrame, on: Sequence[str]) -> DataFrame:
+def _pairs(
+    one: DataFrame, other: DataFrame, on: Sequence[str], condition: str = "true"
+) -> DataFrame:
     """The pairs that agree in `on` and in which the rarer book has orders enough for both needs."""
     fits = F.expr(
         " AND ".join(f"a.{name} = b.{name}" for name in on) + " AND a.order_count >= b.needed"
@@ -87,7 +108,7 @@ def _pairs(one: DataFrame, other: DataFrame, on: Sequence[str]) -> DataFrame:
     )
     return (
         one.alias("a")
-        .join(other.alias("b"), fits)
+        .join(other.alias("b"), fits & F.expr(condition))
         .selectExpr(
             "a.book_id AS rarer",
             "b.book_id AS commoner",

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import logging
+import random
 from collections import Counter, defaultdict
 from datetime import date, timedelta
+from itertools import permutations
 
 import numpy as np
 import pytest
@@ -14,6 +16,7 @@ from retailflow.learning.demand import forecast_category_demand
 from retailflow.learning.late_payments import predict_late_payment
 from retailflow.learning.recommendations import recommend_books
 from retailflow.learning.segments import segment_customers
+from retailflow.operators import baskets
 from tests.shops import book, customer, line, order, read_shop, rows_of, run_duckdb
 
 CUTOFF = date(2025, 7, 1)
@@ -109,6 +112,45 @@ def test_books_bought_together_all_relate_whatever_their_ids(spark):
     assert strengths == [100 / 110] * (40 * 39)
 
 
+@pytest.mark.parametrize(("min_buyers", "min_strength"), [(1, 0.0), (2, 0.28)])
+def test_leads_equal_plain_counting(spark, monkeypatch, min_buyers, min_strength):
+    monkeypatch.setattr(baskets, "SMALL_BASKET", 3)
+    monkeypatch.setattr(baskets, "BLOCK", 4)
+    dice, weights = random.Random(3), [1 / rank for rank in range(1, 41)]
+    owned = [set(dice.choices(range(40), weights, k=dice.randint(1, 40))) for _ in range(80)]
+    # Right at the limit: 7 / 25 is 0.28, though 25 * 0.28 comes out just above 7.
+    owned += [{50, 51, 52, 53}] * 7 + [{50}, {51}] * 8
+    buyers = Counter(key for books in owned for key in books)
+    shared = Counter(pair for books in owned for pair in permutations(books, 2))
+    expected = {
+        (key, other, strength)
+        for (key, other), count in shared.items()
+        if (strength := count / (buyers[key] + recommendations.SMOOTHING)) >= min_strength
+        and count >= min_buyers
+    }
+    rows = [(customer_id, key) for customer_id, books in enumerate(owned) for key in books]
+    bought = spark.createDataFrame(rows, "customer_id long, book_id long")
+    found = recommendations.leads(bought, min_buyers, min_strength)
+    assert (50, 51, 0.28) in expected and sorted(map(tuple, found.collect())) == sorted(expected)
+
+
+def test_large_buyers_are_not_paired_up_for_leads_that_are_too_weak(spark, monkeypatch):
+    # Pairing up the books of the three would make 400 million rows. No two books are twins.
+    large = spark.range(60_000).selectExpr("id % 3 AS customer_id", "id div 3 AS book_id")
+    small = spark.range(200_000).selectExpr("id + 3 AS customer_id", "id div 10 AS book_id")
+    pair_up, proposed = baskets.pairs_in_blocks, []
+
+    def counted(*arguments):
+        pairs = pair_up(*arguments)
+        proposed.append(pairs.count())
+        return pairs
+
+    monkeypatch.setattr(baskets, "pairs_in_blocks", counted)
+    bought = large.union(small).union(spark.sql("VALUES (-1, 5), (-1, 6), (-2, 5), (-2, 6)"))
+    found = recommendations.leads(bought, 2, 0.2)
+    assert sorted(map(tuple, found.collect())) == [(5, 6, 0.2), (6, 5, 0.2)] and proposed == [0]
+
+
 def test_buyers_of_the_same_twenty_thousand_books_cost_few_leads(spark):
     alike = spark.range(40_000).selectExpr("id % 2 AS customer_id", "id div 2 AS book_id")
     bought = alike.union(spark.sql("SELECT 2, 0")).selectExpr("*", "current_date() AS first_date")
