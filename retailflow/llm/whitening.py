@@ -8,6 +8,7 @@ square of the dimension, whatever the number of vectors.
 
 from __future__ import annotations
 
+from collections import Counter, defaultdict
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 
 from retailflow.llm import feast
 from retailflow.operators.tasks import keep_batches_small, map_batches, map_rows
+from retailflow.sources.scratch import materialize
 
 
 @dataclass(frozen=True)
@@ -50,17 +52,17 @@ def moments(
 ) -> tuple[int, np.ndarray, np.ndarray]:
     """Count, mean and covariance (divisor n) of the finite vectors of the commonest length.
 
-    On a tie the longer vectors count. More than `max_dimensions` is a ValueError.
+    On a tie the longer vectors count. More than `max_dimensions` is a ValueError. The rows are read
+    twice: for lengths and mean, and for the centred products.
     """
     vectors = rows.select(rows[column].alias("vector")).where(is_finite(F.col("vector")))
-    lengths = vectors.groupBy(F.size("vector").alias("length")).count()
-    count, size = lengths.agg(F.max(F.struct("count", "length"))).first()[0] or (0, 0)
+    count, size, total = _commonest_length(vectors, max_dimensions)
     if size > max_dimensions:
         raise ValueError(f"The vectors have {size} dimensions, more than {max_dimensions}")
     if not count:
         return 0, np.zeros(0), np.zeros((0, 0))
     vectors = vectors.where(F.size("vector") == size)
-    mean = _summed(vectors, lambda block: block.sum(axis=0)) / count
+    mean = total / count
 
     def products(block: np.ndarray) -> np.ndarray:
         centred = block - mean
@@ -113,7 +115,8 @@ def with_whitened(embeddings: DataFrame, model: Whitening) -> DataFrame:
 
 def identity_error(whitened: DataFrame) -> float:
     """How far the covariance of `whitened` is from the identity in its worst entry, if any."""
-    _, _, covariance = moments(whitened, "whitened")
+    # Written out, or else every filter and pass would project the vectors again.
+    _, _, covariance = moments(materialize(whitened.select("whitened")), "whitened")
     return float(np.abs(covariance - np.eye(len(covariance))).max(initial=0.0))
 
 
@@ -121,6 +124,28 @@ def _matrix(vectors: pa.Array, size: int) -> np.ndarray:
     return vectors.flatten().to_numpy().astype(np.float64).reshape(len(vectors), size)
 
 
+def _commonest_length(vectors: DataFrame, max_dimensions: int) -> tuple[int, int, np.ndarray]:
+    """The number of the vectors of that length, the length, and their sum unless it is too long."""
+
+    def partial_sums(batches):
+        counts, sums = Counter(), defaultdict(float)
+        for batch in batches:
+            lengths = batch[0].value_lengths().to_numpy()
+            for length in np.unique(lengths).tolist():
+                alike = batch[0].filter(lengths == length)
+                counts[length] += len(alike)
+                if length <= max_dimensions:
+                    sums[length] += _matrix(alike, length).sum(axis=0)
+        return ((length, count, sums.get(length, [0.0])) for length, count in counts.items())
+
+    partial = map_batches(vectors, partial_sums, "length int, count long, sums array<double>")
+    cells = partial.select("length", "count", F.posexplode("sums")).groupBy("length", "pos")
+    cells = cells.agg(F.sum("count").alias("rows"), F.sum("col").alias("total"))
+    first = cells.orderBy(F.desc("rows"), F.desc("length"), "pos").take(max_dimensions)
+    count, size = (first[0].rows, first[0].length) if first else (0, 0)
+    return count, size, np.array([cell.total for cell in first[:size]])
+
+
 def _summed(vectors: DataFrame, term: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
     """The flattened sum of an array-valued term over all blocks of the vectors."""
 

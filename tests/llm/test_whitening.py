@@ -86,6 +86,13 @@ def test_directions_without_variance_give_no_component(spark, rows, components):
     ] * len(report)
 
 
+def test_the_longer_vectors_win_a_tie_and_a_stray_huge_one_is_left_out(spark):
+    rows = [[1.0], [2.0], [0.0, 1.0], [4.0, 3.0], [1.0] * 9]
+    model = fit_whitening(vectors(spark, list(enumerate(rows))), max_dimensions=2)
+    assert (model.count, model.mean.tolist()) == (2, [2.0, 2.0])
+    assert model.variances == pytest.approx([5.0])
+
+
 def test_too_many_dimensions_are_refused(spark):
     with pytest.raises(ValueError):
         fit_whitening(vectors(spark, [(1, [1.0] * 5)]), max_dimensions=4)
