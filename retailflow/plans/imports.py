@@ -3,7 +3,8 @@
 Each job reads the delivery in `folder` and replaces its tables, and their share of the quarantine
 `rejected_records`, in the store `out_folder`; a second run therefore changes nothing. Without
 `out_folder` the job is a trial run on a throwaway store. New customers are stamped with
-`loaded_at`, or else the present time.
+`loaded_at`, or else the present time. `retailflow.plans.reloads` says what becomes of links to the
+replaced rows.
 
 In a folder of files, `bindings` work as in `retailflow.sources.delivery`. CSV files that feed no
 table are logged. No table is emptied for want of a file: a job for fixed tables publishes nothing
@@ -45,6 +46,7 @@ from retailflow.operators.records import (
 )
 from retailflow.operators.references import with_broken_reference
 from retailflow.operators.totals import with_derived_totals
+from retailflow.plans.reloads import publish_reload
 from retailflow.schema import SALE, SHOP_TABLES, TABLES
 from retailflow.session import side_by_side, together
 from retailflow.sources.delivery import (
@@ -385,7 +387,7 @@ def _publish(
     ]
     others = store.read("rejected_records").where(~F.col("table_name").isin(*targets))
     quarantine = Replace("rejected_records", rejected_records(records).unionByName(others))
-    return store.publish([*writes, quarantine])
+    return publish_reload(store, [*writes, quarantine])
 
 
 def _record_figures(records: DataFrame) -> DataFrame:

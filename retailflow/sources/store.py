@@ -152,6 +152,11 @@ class Store:
         side_by_side(self.spark, measure, [item for item in listed if not item[1].measured])
         return {name: highest(self.tables.get(name, [])) for name in names}
 
+    def reserve_ids(self, last_ids: Mapping[str, int]) -> None:
+        """Let tables whose replacement is staged count the ids up to these as held."""
+        for name, held in self.last_ids(*last_ids).items():
+            self.tables[name][0].last_id = max(held, last_ids[name])
+
     def state(self, name: str) -> list[str]:
         """The names of a table's folders. Any write changes them, and nothing else does."""
         return [part.path.rpartition("/")[2] for part in self.tables.get(name, [])]
