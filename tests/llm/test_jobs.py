@@ -93,7 +93,7 @@ def test_the_secret_report_lists_and_digests_the_spans(spark, data_dir):
     patterns += [("hex", "([0-9a-f]+)", 16)]
     for row in report:
         spans = sorted(
-            (found.start(1), rank, f"{kind}:{found.start(1)}:{found.end(1)}")
+            (found.start(), rank, f"{kind}:{found.start()}:{found.end()}")
             for rank, (kind, pattern, shortest) in enumerate(patterns)
             for found in re.finditer(pattern, texts[row["doc_id"]])
             if len(found[1]) >= shortest
