@@ -1,11 +1,18 @@
-"""Suggesting books from what else the buyers of the same books have bought."""
+"""Suggesting books from what else the buyers of the same books have bought.
+
+A few bulk buyers, such as libraries, own a share of the whole catalogue, and the books that two of
+them own all lead to one another. Those pairs are never listed. A book's `circle` is the set of bulk
+buyers who own it, as bits. What they alone contribute is the same for all books of a circle, so it
+is scored once per circle, and pairs are listed only for what other buyers add to it.
+"""
 
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from retailflow.functions.money import or_zero
@@ -21,7 +28,12 @@ logger = logging.getLogger(__name__)
 SMOOTHING = 10
 # The weight of a book's share of all purchases, which ranks the books that nothing leads to.
 POPULARITY_WEIGHT = 4.0
+# The largest so many buyers of over so many books form the circles. No result depends on either.
+BULK_BUYERS, BULK_BOOKS = 8, 1024
 
+# Strengths are summed as whole points, so that scores and ties do not depend on the order of rows.
+_POINTS = 10**7
+_PURCHASES_PER_TASK = 40_000
 _PAGE_SIZE, _FIRST_PAGE_COPIES = 8, 1024
 _OWNER = ["customer_id", "book_id"]
 
@@ -45,8 +57,12 @@ def recommend_books(
     )
     earlier = bought.where(F.col("first_date") < cutoff)
     ranking = materialize(best_sellers(earlier))
-    book_leads = materialize(leads_between_twins(earlier, count, min_buyers, min_strength))
-    lists = materialize(best_unowned(earlier, book_leads, ranking, count))
+    bulk = bulk_buyers(earlier)
+    book_leads = materialize(leads_between_twins(earlier, count, min_buyers, min_strength, bulk))
+    circles = _buyers(earlier, bulk).where(F.bit_count("circle") >= max(min_buyers, 1))
+    circles = materialize(circles)
+    circle_leads = leads_to_circles(circles, min_buyers, min_strength)
+    lists = materialize(best_unowned(earlier, book_leads, ranking, count, circles, circle_leads))
     rates = hit_rates(lists, bought, ranking, cutoff, count).first()
     logger.info("hit rate %s, best-seller list %s, over %s customers", *rates)
     return lists
@@ -71,7 +87,16 @@ def best_sellers(purchases: DataFrame) -> DataFrame:
     return ranked.select("book_id", "rank", share.alias("share"))
 
 
-def leads(purchases: DataFrame, min_buyers: int, min_strength: float) -> DataFrame:
+def bulk_buyers(purchases: DataFrame) -> list[int]:
+    """The ids of the customers who form the circles."""
+    sizes = purchases.where("customer_id IS NOT NULL").groupBy("customer_id").count()
+    largest = sizes.where(F.col("count") > BULK_BOOKS).orderBy(F.desc("count"), "customer_id")
+    return [found.customer_id for found in largest.take(BULK_BUYERS)]
+
+
+def leads(
+    purchases: DataFrame, min_buyers: int, min_strength: float, bulk: Sequence[int] = ()
+) -> DataFrame:
     """The `strength` with which a book leads to a `partner`: the share of its buyers who have both.
 
     Shared buyers are counted exactly, over all purchases of every customer. A lead counts as chance
@@ -79,25 +104,43 @@ def leads(purchases: DataFrame, min_buyers: int, min_strength: float) -> DataFra
 
     The lead from a pair's rarer book is the stronger one. So that book says how many buyers the two
     must share, and the books of a few large buyers are not paired up for leads that are too weak.
+
+    Given `bulk` buyers, only what other buyers add to `leads_to_circles` is listed.
     """
-    items = purchases.selectExpr("customer_id AS order_id", "book_id")
-    buyers = materialize(items.groupBy("book_id").agg(F.count("*").alias("order_count")))
-    smoothed = F.col("order_count") + SMOOTHING
+    others = purchases.where(~F.col("customer_id").isin(*bulk)) if bulk else purchases
+    items = others.selectExpr("customer_id AS order_id", "book_id")
+    buyers = materialize(_buyers(purchases, bulk))
+    smoothed, head_start = F.col("order_count") + SMOOTHING, F.bit_count("circle")
     # Rounded up by the very test that a lead must pass, which a product could miss by a hair.
     nearly = F.floor(smoothed * min_strength)
     enough = nearly + (nearly / smoothed < min_strength).cast("int")
-    shared = shared_orders(items, buyers.withColumn("needed", F.lit(min_buyers)), enough)
-    pairs = shared.groupBy(PAIR).count().where(F.col("count") >= min_buyers)
+    needs = buyers.withColumn("needed", F.greatest(min_buyers - head_start, F.lit(1)))
+    in_bulk = ["bit_count(a.circle & b.circle) AS in_bulk"]
+    shared = shared_orders(items, needs, enough - head_start, in_bulk, low_needs=True)
+    # A task hardly makes a pair twice, so counting before the shuffle would only spill them all.
+    pairs = shared.repartition(*PAIR).groupBy(*PAIR, "in_bulk")
+    pairs = pairs.agg(F.expr("count(*) + in_bulk AS count")).where(F.col("count") >= min_buyers)
     both_ways = "stack(2, rarer, commoner, commoner, rarer) AS (book_id, partner)"
+    whole, by_bulk = (_strength(F.col(n), min_buyers, min_strength) for n in ("count", "in_bulk"))
+    added = F.coalesce((_points(whole) - _points(by_bulk)) / _POINTS, whole)
     return (
-        lookup(pairs.selectExpr(both_ways, "count"), buyers, "book_id", "inner")
-        .selectExpr("book_id", "partner", f"count / (order_count + {SMOOTHING}) AS strength")
-        .where(F.col("strength") >= min_strength)
+        lookup(pairs.selectExpr(both_ways, "count", "in_bulk"), buyers, "book_id", "inner")
+        .where(whole.isNotNull())
+        .select("book_id", "partner", added.alias("strength"))
     )
 
 
+def leads_to_circles(circles: DataFrame, min_buyers: int, min_strength: float) -> DataFrame:
+    """The `strength` with which, by bulk buyers alone, a book leads to every book of a `circle`."""
+    # There are fewer than two to the power of `BULK_BUYERS`, whatever the size of the data.
+    every_circle = F.broadcast(circles.select("circle").distinct())
+    strength = _strength(F.expr("bit_count(own & circle)"), min_buyers, min_strength)
+    paired = circles.withColumnRenamed("circle", "own").crossJoin(every_circle)
+    return paired.select("book_id", "circle", strength.alias("strength")).dropna()
+
+
 def leads_between_twins(
-    purchases: DataFrame, count: int, min_buyers: int, min_strength: float
+    purchases: DataFrame, count: int, min_buyers: int, min_strength: float, bulk: Sequence[int] = ()
 ) -> DataFrame:
     """As `leads`, with the books that have exactly the same buyers taken as one.
 
@@ -108,43 +151,56 @@ def leads_between_twins(
     lowest = twins.groupBy(F.col("twin").alias("book_id")).agg(F.count("*").alias("twins"))
     place = F.row_number().over(Window.partitionBy("twin").orderBy("book_id"))
     first = twins.select("twin", F.col("book_id").alias("partner"), place.alias("place"))
-    found = leads(lookup(purchases, lowest, "book_id", "left_semi"), min_buyers, min_strength)
+    of_lowest = lookup(purchases, lowest, "book_id", "left_semi")
+    found = leads(of_lowest, min_buyers, min_strength, bulk)
     weighed = lookup(found.withColumnRenamed("partner", "twin"), lowest, "book_id", "inner")
     return weighed.join(first.where(F.col("place") <= count), "twin").drop("twin", "place")
 
 
 def best_unowned(
-    purchases: DataFrame, book_leads: DataFrame, ranking: DataFrame, count: int
+    purchases: DataFrame,
+    book_leads: DataFrame,
+    ranking: DataFrame,
+    count: int,
+    circles: DataFrame,
+    circle_leads: DataFrame,
 ) -> DataFrame:
     """The exact best books per customer, found without scoring every book for every customer.
 
-    A book that none of a customer's books leads to scores by popularity alone. It can be among
-    their best only if it ranks within `count` plus the number of books that they own.
+    A book to which none of a customer's `book_leads` goes scores by its circle and popularity
+    alone. It can be among their best only if it ranks within `count` plus the number of books that
+    they own: in its circle if they are led to that, and else among all books.
     """
-    depths = purchases.groupBy("customer_id").agg((F.count("*") + count).alias("depth"))
-    pages = depths.withColumn("page", F.expr(f"explode(sequence(0, (depth - 1) div {_PAGE_SIZE}))"))
-    paged_ranking = ranking.withColumn("page", F.expr(f"(rank - 1) div {_PAGE_SIZE}"))
-    # Everybody reads the first pages, so there are many copies of those, and one of a late page.
-    copies = f"greatest({_FIRST_PAGE_COPIES} div (page + 1), 1)"
-    pages = pages.withColumn("copy", F.expr(f"pmod(xxhash64(customer_id), {copies})"))
-    paged_ranking = paged_ranking.withColumn("copy", F.expr(f"explode(sequence(0, {copies} - 1))"))
-    partners = lookup(book_leads, ranking.selectExpr("book_id AS partner", "share"), "partner")
-    candidates = [
-        purchases.join(partners, "book_id").selectExpr(
-            "customer_id", "partner AS book_id", "strength", "twins", "share"
-        ),
-        pages.join(paged_ranking, ["page", "copy"]).where("rank <= depth").select(*_OWNER, "share"),
-        purchases,
-    ]
-    # Summed as decimals, so that scores and ties do not depend on the order of the rows.
-    led = or_zero(F.sum(F.col("strength").cast("decimal(8,7)") * F.col("twins")))
-    score = (led + POPULARITY_WEIGHT * F.max("share")).alias("score")
-    scored = stack(candidates).groupBy(_OWNER).agg(score, F.count("first_date").alias("owned"))
-    scored = scored.where("owned = 0")
-    # Spark applies a limit on a row number before the shuffle, so no customer is gathered whole.
-    best_first = Window.partitionBy("customer_id").orderBy(F.desc("score"), "book_id")
-    place = F.row_number().over(best_first).alias("place")
-    return scored.select("customer_id", place, "book_id", "score").where(F.col("place") <= count)
+    # As a struct, a null id joins like any other.
+    owned = purchases.select(*_OWNER, F.struct("customer_id").alias("owner"))
+    drawn = owned.join(circle_leads, "book_id").groupBy("owner", "circle")
+    drawn = drawn.agg(F.sum(_points(F.col("strength"))).alias("base")).groupBy("owner")
+    bases = drawn.agg(F.expr("map_from_entries(collect_list((circle, base))) AS bases"))
+    depths = owned.groupBy("owner").agg((F.count("*") + count).alias("depth"))
+    customers = materialize(depths.join(bases, "owner", "left"))
+    owned = materialize(lookup(owned, customers, "owner").drop("owner"))
+    readers = customers.select("owner.customer_id", "depth", "bases")
+    circle_readers = readers.select("*", F.explode("bases").alias("circle", "base"))
+
+    books = materialize(ranking.join(circles.select("book_id", "circle"), "book_id", "left"))
+    in_circles = books.where("circle IS NOT NULL").withColumnRenamed("rank", "overall")
+    in_circles = with_running(in_circles, ["circle"], ["overall"], {"rank": running_sum(F.lit(1))})
+    kept = [*_OWNER, "depth"]
+    candidates = stack(
+        [
+            owned.join(materialize(_packed(book_leads, books)), "book_id"),
+            _down_to_depth(readers, ranking).select(*kept, "share"),
+            _down_to_depth(circle_readers, in_circles, "circle").select(*kept, "share", "base"),
+            owned.select(kept),
+        ]
+    )
+    # Leads travel packed, to as many tasks as they will fill when unpacked. Only those of a large
+    # buyer are unpacked first and dealt out by book, so that no task gets them all.
+    cores = purchases.sparkSession.sparkContext.defaultParallelism
+    tasks, is_large = max(cores, owned.count() // _PURCHASES_PER_TASK), F.col("depth") > BULK_BOOKS
+    ordinary = _unpacked(candidates.where(~is_large).repartition(tasks, "customer_id"))
+    large = _unpacked(candidates.where(is_large)).repartition(*_OWNER)
+    return stack(_best(each, count) for each in (ordinary, large))
 
 
 def hit_rates(
@@ -177,3 +233,66 @@ def hit_rates(
         F.avg(or_zero((F.col("place") <= count).cast("int"))).alias("best_seller_rate"),
         F.count("*").alias("judged"),
     )
+
+
+def _buyers(purchases: DataFrame, bulk: Sequence[int]) -> DataFrame:
+    """Each book's number of buyers as `order_count`, and its `circle`."""
+    bit = F.lit(0)
+    for place, customer_id in enumerate(bulk):
+        bit = F.when(F.col("customer_id") == customer_id, 1 << place).otherwise(bit)
+    return purchases.groupBy("book_id").agg(
+        F.count("*").alias("order_count"), F.bit_or(bit).alias("circle")
+    )
+
+
+def _strength(shared: Column, min_buyers: int, min_strength: float) -> Column:
+    """The strength of a lead that rests on so many buyers, or null if it counts as chance."""
+    strength = shared / (F.col("order_count") + SMOOTHING)
+    return F.when((shared >= min_buyers) & (strength >= min_strength), strength)
+
+
+def _points(strength: Column) -> Column:
+    return (strength.cast("decimal(8,7)") * _POINTS).cast("long")
+
+
+def _packed(book_leads: DataFrame, books: DataFrame) -> DataFrame:
+    """All leads of a book in one row, as an array per column, sorted so that they compress well."""
+    partners = lookup(book_leads, books.withColumnRenamed("book_id", "partner"), "partner")
+    points = (_points(F.col("strength")) * F.col("twins")).alias("points")
+    led = F.sort_array(F.collect_list(F.struct(points, "circle", "share", "partner"))).alias("led")
+    arrays = (f"led.{name} AS {name}s" for name in ("circle", "share", "partner"))
+    return partners.groupBy("book_id").agg(led).selectExpr("book_id", "led.points", *arrays)
+
+
+def _unpacked(candidates: DataFrame) -> DataFrame:
+    """A row per packed lead, and the rows without leads as they are."""
+    return candidates.selectExpr("*", "posexplode_outer(partners) AS (nth, partner)").selectExpr(
+        "customer_id",
+        "coalesce(partner, book_id) AS book_id",
+        "points[nth] AS points",
+        "coalesce(shares[nth], share) AS share",
+        "coalesce(try_element_at(bases, circles[nth]), base) AS base",
+    )
+
+
+def _best(candidates: DataFrame, count: int) -> DataFrame:
+    """Each customer's best candidates. A row without `share` says that they own the book."""
+    points = or_zero(F.sum("points")) + or_zero(F.max("base"))
+    score = (points / _POINTS + POPULARITY_WEIGHT * F.max("share")).alias("score")
+    scored = candidates.groupBy(_OWNER).agg(score, F.bool_or(F.isnull("share")).alias("owned"))
+    # Spark applies a limit on a row number before any shuffle, so no large buyer is gathered whole.
+    best_first = Window.partitionBy("customer_id").orderBy(F.desc("score"), "book_id")
+    place = F.row_number().over(best_first).alias("place")
+    placed = scored.where("NOT owned").select("customer_id", place, "book_id", "score")
+    return placed.where(F.col("place") <= count)
+
+
+def _down_to_depth(readers: DataFrame, ranking: DataFrame, *on: str) -> DataFrame:
+    """Each reader beside the books that agree in `on` and whose `rank` is within their `depth`."""
+    pages = readers.selectExpr("*", f"explode(sequence(0, (depth - 1) div {_PAGE_SIZE})) AS page")
+    paged_ranking = ranking.withColumn("page", F.expr(f"(rank - 1) div {_PAGE_SIZE}"))
+    # Everybody reads the first pages, so there are many copies of those, and one of a late page.
+    copies = f"greatest({_FIRST_PAGE_COPIES} div (page + 1), 1)"
+    pages = pages.withColumn("copy", F.expr(f"pmod(xxhash64(customer_id), {copies})"))
+    paged_ranking = paged_ranking.withColumn("copy", F.expr(f"explode(sequence(0, {copies} - 1))"))
+    return pages.join(paged_ranking, [*on, "page", "copy"]).where("rank <= depth")

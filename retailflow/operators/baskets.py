@@ -24,20 +24,30 @@ def basket_items(lines: DataFrame) -> DataFrame:
     return lines.where("quantity > 0").select("order_id", "book_id").distinct()
 
 
-def shared_orders(items: DataFrame, books: DataFrame, rarer_need: Column | int = 0) -> DataFrame:
+def shared_orders(
+    items: DataFrame,
+    books: DataFrame,
+    rarer_need: Column | int = 0,
+    extras: Sequence[str] = (),
+    low_needs: bool = False,
+) -> DataFrame:
     """`rarer`, `commoner` and `order_id` for the orders that two books share.
 
     `books` gives each book's `order_count` and the number of shared orders, `needed`, below which
     a pair with it is of no interest. `rarer_need` is a further such number, worked out from the
     `order_count` of a pair's rarer book. The result is complete for every pair that reaches all
-    three; of other pairs it may list only some orders.
+    three; of other pairs it may list only some orders. `extras` are further columns, as expressions
+    on the rows of `books` for the rarer book `a` and the commoner one `b`.
 
     Large baskets are not paired up. They are searched for the pairs that could still reach their
     need, and propose new pairs only by the prefix filter of Chaudhuri et al. (2006): two books
-    that share n baskets must share one that is among the n - 1 largest of neither.
+    that share n baskets must share one that is among the n - 1 largest of neither. With
+    `low_needs`, nearly every pair could, and searching costs more than pairing. So baskets then
+    count as large only beyond the square of `SMALL_BASKET`.
     """
+    small = SMALL_BASKET**2 if low_needs else SMALL_BASKET
     entries = lookup(items, books.where("order_count >= needed"), "book_id", "inner")
-    sizes = entries.groupBy("order_id").count().where(F.col("count") > SMALL_BASKET)
+    sizes = entries.groupBy("order_id").count().where(F.col("count") > small)
     large = sizes.selectExpr("order_id", "-count AS minus_size")
     entries = materialize(lookup(entries, large, "order_id"))
     in_small = entries.where("minus_size IS NULL")
@@ -46,19 +56,28 @@ def shared_orders(items: DataFrame, books: DataFrame, rarer_need: Column | int =
     def as_rarer(side: DataFrame) -> DataFrame:
         return side.withColumn("needed", F.greatest("needed", F.lit(rarer_need)))
 
+    def direct(side: DataFrame) -> DataFrame:
+        return _pairs(as_rarer(side), side, ["order_id"], extras=extras)
+
+    if in_large.isEmpty():
+        return direct(in_small).drop("needed")
     nth_largest = {"nth": running_sum(F.lit(1))}
     ranked = with_running(in_large, ["book_id"], ["minus_size", "order_id"], nth_largest)
     ranked = materialize(ranked.where("nth >= needed"))
-    direct = _pairs(as_rarer(in_small), in_small, ["order_id"])
     proposing = as_rarer(ranked).where("nth >= needed")
-    proposed = pairs_in_blocks(ranked, proposing, "b.nth >= a.needed").drop("order_id")
-    candidates = stack([direct, proposed]).groupBy(*PAIR, "needed")
+    proposed = pairs_in_blocks(ranked, proposing, "b.nth >= a.needed", extras).drop("order_id")
+    # Only a pair of books that both lie in some large basket can be found in one.
+    searchable = lookup(in_small, in_large.select("book_id").distinct(), "book_id", "left_semi")
+    candidates = stack([direct(searchable), proposed]).groupBy(proposed.columns)
     candidates = candidates.agg((F.col("needed") - F.count("order_id")).alias("lacking"))
-    return direct.drop("needed").unionByName(_search(in_large, candidates))
+    return direct(in_small).drop("needed").unionByName(_search(in_large, candidates))
 
 
 def pairs_in_blocks(
-    entries: DataFrame, rarer: DataFrame | None = None, condition: str = "true"
+    entries: DataFrame,
+    rarer: DataFrame | None = None,
+    condition: str = "true",
+    extras: Sequence[str] = (),
 ) -> DataFrame:
     """The pairs within large orders, made by one task per two blocks of an order's books.
 
@@ -82,7 +101,8 @@ def pairs_in_blocks(
             .repartition(tasks, *tile)
         )
 
-    return _pairs(dealt(rarer, "row", "column"), dealt(entries, "column", "row"), tile, condition)
+    rows, columns = dealt(rarer, "row", "column"), dealt(entries, "column", "row")
+    return _pairs(rows, columns, tile, condition, extras)
 
 
 def with_twins(items: DataFrame) -> DataFrame:
@@ -99,7 +119,11 @@ def with_twins(items: DataFrame) -> DataFrame:
 
 
 def _pairs(
-    one: DataFrame, other: DataFrame, on: Sequence[str], condition: str = "true"
+    one: DataFrame,
+    other: DataFrame,
+    on: Sequence[str],
+    condition: str = "true",
+    extras: Sequence[str] = (),
 ) -> DataFrame:
     """The pairs that agree in `on` and in which the rarer book has orders enough for both needs."""
     fits = F.expr(
@@ -114,6 +138,7 @@ def _pairs(
             "b.book_id AS commoner",
             "a.order_id",
             "greatest(a.needed, b.needed) AS needed",
+            *extras,
         )
     )
 
@@ -121,10 +146,11 @@ def _pairs(
 def _search(in_large: DataFrame, candidates: DataFrame) -> DataFrame:
     """The large orders that hold both books of a candidate, tried for the book that is in fewer."""
     counts = in_large.groupBy("book_id").count()
+    pair = candidates.drop("needed", "lacking").columns
     for book in PAIR:
         candidates = lookup(candidates, counts.toDF(book, f"{book}_count"), book, "inner")
     hopeful = candidates.where("least(rarer_count, commoner_count) >= lacking").selectExpr(
-        *PAIR,
+        *pair,
         "IF(rarer_count <= commoner_count, rarer, commoner) AS book_id",
         "IF(rarer_count <= commoner_count, commoner, rarer) AS partner",
     )
@@ -132,7 +158,7 @@ def _search(in_large: DataFrame, candidates: DataFrame) -> DataFrame:
     return (
         hopeful.join(held, "book_id")
         .join(held.toDF("order_id", "partner"), ["order_id", "partner"], "left_semi")
-        .select(*PAIR, "order_id")
+        .select(*pair, "order_id")
     )
 
 

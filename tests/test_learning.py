@@ -161,6 +161,41 @@ def test_buyers_of_the_same_twenty_thousand_books_cost_few_leads(spark):
     ]
 
 
+def test_books_of_bulk_buyers_score_exactly_without_being_paired(spark, monkeypatch):
+    dice = random.Random(7)
+    owned = [set(range(1100)), set(range(50, 1150)), set(range(100, 1200))]
+    owned += [{key} for key in range(1200)] + [set(dice.sample(range(1250), 6)) for _ in range(300)]
+    bought = [(buyer, key) for buyer, books in enumerate(owned) for key in books]
+    source = {
+        "sales_orders": spark.range(len(owned)).selectExpr(
+            "id AS order_id", "id AS customer_id", "DATE'2025-01-01' AS order_date"
+        ),
+        "order_lines": spark.createDataFrame(bought, "order_id long, book_id long").selectExpr(
+            "*", "1 AS quantity"
+        ),
+        "books": spark.range(1250).toDF("book_id"),
+    }
+    choose, listed = recommendations.best_unowned, []
+
+    def counted(earlier, book_leads, *arguments):
+        listed.append(book_leads.count())
+        return choose(earlier, book_leads, *arguments)
+
+    monkeypatch.setattr(recommendations, "best_unowned", counted)
+    lists = lists_by_customer(recommend_books(spark, source))
+    assert listed[0] <= 300 * 6 * 5
+
+    has = np.zeros((len(owned), 1250))
+    has[tuple(zip(*bought))] = 1
+    shared, buyers = has.T @ has, has.sum(axis=0)
+    strengths = shared / (buyers[:, None] + recommendations.SMOOTHING)
+    points = np.floor(strengths * 1e7 + 0.5) * ((shared >= 2) & (strengths >= 0.05))
+    scores = has @ points / 1e7 + recommendations.POPULARITY_WEIGHT * (buyers / buyers.sum())
+    for buyer, row in enumerate(np.where(has, -1, scores)):
+        best = [(key, row[key]) for key in np.argsort(-row, kind="stable")[:10]]
+        assert [(found["book_id"], found["score"]) for found in lists[buyer]] == best
+
+
 def test_the_forecast_beats_the_mean_week(spark, large_shop, logged):
     weekly = run_duckdb(
         large_shop,
