@@ -12,9 +12,9 @@ inside tiles, which merge classes as they go and return only the links that did
 One edit in five words can leave no five-word k-mer whole. So there are also tables of three-word
 k-mers, of which two in five survive any edits, and for short texts tables of single words.
 
-Unrelated documents that share a passage crowd the buckets of its k-mers. As in an LSH Forest (Bawa
-et al., 2005), their sketches are then lengthened, by their words of least hash, until the bucket is
-small. That keeps the work linear, and nothing is dropped from a bucket that stays large.
+Unrelated documents that share a passage crowd the buckets of its k-mers. They then meet by their
+rarest words instead, of which similar texts must share one: the prefix filter of Chaudhuri et al.
+(2006). Where that saves no work, the crowds are compared whole. Neither way loses a similar pair.
 """
 
 from __future__ import annotations
@@ -45,8 +45,8 @@ _SKETCHES = (
 )
 _LINKS = "id long, partner long"
 _MIN_MEETINGS = 3
-# The numbers of words by which the sketches of a crowded bucket may be lengthened.
-_LENGTHENINGS = np.array([1, 2, 3, 4, 6, 8, 12, 16, 24, 32, 48, 64])
+# Words are counted in so many hash bins. The counts only put them in an order, and any is exact.
+_WORD_BINS = 1 << 18
 _PARITY_BITS_PER_WORD = 3
 _HASHES_AT_ONCE = 1 << 18
 _ROUNDING = 1e-9
@@ -91,7 +91,7 @@ class OrderMinHash:
 
     With these values, a pair at similarity 0.8 is found over nine times in ten, whatever its length
     and wherever its edits lie. A bucket with over `crowd` documents outside its main class is split
-    by longer sketches. `block_size` bounds a task, not the result.
+    by their rarest words, which parts no similar pair. `block_size` bounds a task, not the result.
     """
 
     threshold: float = 0.8
@@ -184,7 +184,7 @@ def _classes(docs: DataFrame, method: OrderMinHash) -> DataFrame:
     def merging_links(tile, rows):
         return _Tile(tile, rows, method).merging_links()
 
-    members = _with_crowds_split(members, families, sketches_of, method.crowd)
+    members = _with_crowds_split(members, families, sketches_of, method)
     seats, bounds = tile_seats(members, families, method.block_size), ["id", "length", "parities"]
     seats = materialize(map_tiles(seats, originals.select(bounds), hopeful_seats, SEATS))
     attended = seats.groupBy("id").agg(F.collect_set("bucket").alias("buckets"))
@@ -195,39 +195,66 @@ def _classes(docs: DataFrame, method: OrderMinHash) -> DataFrame:
 
 
 def _with_crowds_split(
-    members: DataFrame, classes: DataFrame, sketches_of: Callable, crowd: int
+    members: DataFrame, classes: DataFrame, sketches_of: Callable, method: OrderMinHash
 ) -> DataFrame:
-    """`bucket` and `id`, with a crowded bucket replaced by the shortest lengthening that is not."""
+    """`bucket` and `id`, in which any two similar documents that shared a bucket still share one.
 
-    def crowded(rows: DataFrame) -> DataFrame:
-        sizes = rows.groupBy("bucket", "class").count().groupBy("bucket")
-        others = sizes.agg((F.sum("count") - F.max("count")).alias("others"))
-        return materialize(others.where(F.col("others") > crowd))
+    Crowded buckets give way to one bucket per rare word, if those take fewer seats in tiles.
+    """
+
+    def sizes(rows: DataFrame) -> DataFrame:
+        counts = rows.join(classes, "id").groupBy("bucket", "class").count().groupBy("bucket")
+        others = F.sum("count") - F.max("count")
+        seats = F.sum("count") + others / method.block_size * (2 * F.max("count") + others)
+        return counts.agg(others.alias("others"), seats.alias("seats"))
 
-    large = materialize(members.groupBy("bucket").count().where(F.col("count") > crowd))
-    in_large = lookup(members, broadcast_if_few(large), "bucket", "left_semi").join(classes, "id")
-    if large.isEmpty() or (crowds := broadcast_if_few(crowded(in_large))).isEmpty():
+    def work(buckets: DataFrame) -> float:
+        return buckets.where("others > 0").agg(F.sum("seats")).first()[0] or 0
+
+    large = materialize(members.groupBy("bucket").count().where(F.col("count") > method.crowd))
+    if large.isEmpty():
+        return members
+    in_large = lookup(members, broadcast_if_few(large), "bucket", "left_semi")
+    crowds = materialize(sizes(in_large).where(F.col("others") > method.crowd))
+    if crowds.isEmpty():
         return members
-    asking = lookup(in_large, crowds, "bucket", "left_semi").groupBy("id", "class")
-    asking = materialize(asking.agg(F.collect_list("bucket").alias("crowds")))
-    worded = asking.join(sketches_of(asking.select("id")).select("id", "words"), "id")
-    longer = map_rows(worded, _lengthened, "id long, class long, crowd long, keys array<long>")
-    longer = materialize(longer).select("*", F.posexplode("keys").alias("step", "bucket"))
-    judged = lookup(longer, broadcast_if_few(crowded(longer)), "bucket")
-    fitting = judged.where(F.isnull("others") | (F.col("step") == len(_LENGTHENINGS) - 1))
-    chosen = fitting.groupBy("id", "crowd").agg(F.min_by("bucket", "step").alias("bucket"))
-    staying = lookup(members, crowds, "bucket", "left_anti")
-    return staying.select("bucket", "id").union(chosen.select("bucket", "id"))
-
-
-def _lengthened(rows: Iterator[tuple]) -> Iterator[tuple]:
-    """Per crowded bucket of a document, its key after each of the `_LENGTHENINGS`."""
-    for doc_id, class_id, crowds, words in rows:
-        labelled = _occurrence_labelled(np.frombuffer(words, np.uint32).astype(np.uint64))
-        seeds = np.int64(crowds).view(np.uint64)[:, None]
-        least = np.sort(_mixed(labelled ^ seeds), axis=1)[:, : _LENGTHENINGS[-1]]
-        keys = _mixed(seeds + least.cumsum(axis=1).take(_LENGTHENINGS - 1, axis=1, mode="clip"))
-        yield from ((doc_id, class_id, *each) for each in zip(crowds, keys.view(np.int64)))
+    crowded = broadcast_if_few(crowds.select("bucket"))
+    words = sketches_of(lookup(members, crowded, "bucket", "left_semi").select("id"))
+    by_word = bucket_members(_rarest_words(words.select("id", "words"), method))
+    if work(sizes(by_word)) >= work(crowds):
+        return members
+    staying = lookup(members, crowded, "bucket", "left_anti")
+    return staying.select("bucket", "id").union(by_word.select("bucket", "id"))
+
+
+def _rarest_words(docs: DataFrame, method: OrderMinHash) -> DataFrame:
+    """From `id` and `words`: as `buckets`, one more of the rarest than the length allows edits.
+
+    A similar text, be it longer or shorter, lacks no more of a text's labelled words than that
+    number of edits. So the rarest word that the two have in common is among these for both.
+    """
+
+    def labelled(words: bytes) -> np.ndarray:
+        return _occurrence_labelled(np.frombuffer(words, np.uint32).astype(np.uint64))
+
+    def count_bins(rows):
+        found = np.zeros(_WORD_BINS, np.int64)
+        for _, words in rows:
+            found[labelled(words) % _WORD_BINS] += 1
+        return zip(np.flatnonzero(found).tolist(), found[found > 0].tolist())
+
+    summed = map_rows(docs, count_bins, "bin long, count long").groupBy("bin").sum("count")
+    bins, totals = (column.to_numpy() for column in summed.toArrow().columns)
+    counts = np.zeros(_WORD_BINS, np.int64)
+    counts[bins] = totals
+
+    def pick(rows):
+        for doc_id, words in rows:
+            keys = labelled(words)
+            rarest_first = keys[np.lexsort((keys, counts[keys % _WORD_BINS]))]
+            yield doc_id, rarest_first[: method.allowed_edits(len(keys)) + 1].view(np.int64)
+
+    return materialize(map_rows(docs, pick, "id long, buckets array<long>"))
 
 
 def _aligned(pairs: DataFrame, words: DataFrame, method: OrderMinHash) -> DataFrame:

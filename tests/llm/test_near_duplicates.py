@@ -16,7 +16,12 @@ from retailflow.llm import near_duplicates
 from retailflow.llm.alignment import within_edits
 from retailflow.llm.buckets import map_tiles, tile_seats
 from retailflow.llm.frames import BROADCAST_ROWS_SETTING
-from retailflow.llm.near_duplicates import OrderMinHash, drop_near_duplicates, duplicate_classes
+from retailflow.llm.near_duplicates import (
+    OrderMinHash,
+    Tables,
+    drop_near_duplicates,
+    duplicate_classes,
+)
 from tests.llm.corpora import components, documents, edit_distance, edited, random_words
 from tests.shops import column_by
 
@@ -148,6 +153,27 @@ def test_documents_that_share_a_passage_cost_linear_rows_and_keep_their_copies(s
     assert seats[0].count() <= len(texts) * collisions(texts[0], texts[0])
 
 
+def test_a_crowd_keeps_the_pairs_that_are_alike_almost_only_by_its_passage(spark):
+    passage = [f"common{at}" for at in range(79)]
+    texts = [passage + [f"own{key}x{at}" for at in range(21)] for key in range(300)]
+    # With one more word in common, texts of the same and of the least length reach the threshold.
+    texts += [substituted(text, range(80, 100)) for text in texts[:60]] + [texts[60][:80]]
+    docs = documents(spark, enumerate(map(" ".join, texts)))
+    classes = duplicate_classes(docs, OrderMinHash(crowd=4, block_size=32))
+    linked = column_by(classes.where("NOT kept"), "doc_id", "class_id")
+    assert linked == {300 + first: first for first in range(61)}
+
+
+def test_a_crowd_without_rare_words_is_compared_whole(spark):
+    dice, passage = random.Random(6), [f"common{at}" for at in range(60)]
+    texts = [dice.sample(passage, 60) for _ in range(60)]
+    texts += [text[1:] + text[:1] for text in texts[:10]]
+    method = OrderMinHash(tables=(Tables(1, minima=1, kmer_words=1),), crowd=4, block_size=32)
+    classes = duplicate_classes(documents(spark, enumerate(map(" ".join, texts))), method)
+    linked = column_by(classes.where("NOT kept"), "doc_id", "class_id")
+    assert linked == {60 + first: first for first in range(10)}
+
+
 def test_odd_rows_have_defined_classes_and_one_row_of_each_stays(spark):
     dice = random.Random(4)
     long = random_words(dice, 60_000)
