@@ -174,6 +174,15 @@ def test_a_crowd_without_rare_words_is_compared_whole(spark):
     assert linked == {60 + first: first for first in range(10)}
 
 
+def test_cleaning_drops_every_near_copy_in_a_crowd(spark):
+    passage = [f"common{at}" for at in range(79)]
+    texts = [passage + [f"own{key}x{at}" for at in range(21)] for key in range(100)]
+    texts += [substituted(text, range(80, 100)) for text in texts]
+    docs = documents(spark, enumerate(map(" ".join, texts)))
+    kept = drop_near_duplicates(docs, OrderMinHash(crowd=4, block_size=32))
+    assert sorted(found.doc_id for found in kept.collect()) == list(range(100))
+
+
 def test_odd_rows_have_defined_classes_and_one_row_of_each_stays(spark):
     dice = random.Random(4)
     long = random_words(dice, 60_000)
