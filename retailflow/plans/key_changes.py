@@ -176,10 +176,12 @@ def delete_writes(store: Store, ids: Mapping[str, DataFrame]) -> list[Write]:
     return [write(table, of_table) for table, of_table in rules.items()]
 
 
-def rekey_writes(store: Store, new_ids: Mapping[str, DataFrame]) -> list[Write]:
+def rekey_writes(
+    store: Store, new_ids: Mapping[str, DataFrame], folded: bool = False
+) -> list[Write]:
     """Change ids, given by table, to their `new_id` there and in all children.
 
-    The ids of each table must end up unique.
+    The ids of each table must end up unique. For `folded`, see `Merge`.
     """
 
     def write(table: Table, parents: Sequence[str]) -> Write:
@@ -200,7 +202,7 @@ def rekey_writes(store: Store, new_ids: Mapping[str, DataFrame]) -> list[Write]:
         if table.name in parents:
             vacated = rows.select("old_key.*").join(rows.select(table.key), table.key, "left_anti")
             rows = stack([rows, vacated.withColumn("vacated", F.lit(True))])
-        return Merge(table.name, rows, F.col("vacated"))
+        return Merge(table.name, rows, F.col("vacated"), folded)
 
     parents: dict[Table, list[str]] = defaultdict(list)
     for name in new_ids:

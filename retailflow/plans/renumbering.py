@@ -30,6 +30,8 @@ from retailflow.sources.scratch import materialize
 from retailflow.sources.store import Store, Write
 from retailflow.sources.tables import read_table
 
+_FOLDED_SHARE = 0.25
+
 
 def follow_order_links(
     spark: SparkSession, folder: str, store_folder: str | None = None
@@ -69,12 +71,14 @@ def renumbering_writes(store: Store) -> list[Write]:
     """Number all orders from 1 without gaps, by date and then by their present id.
 
     Lines, payments, shipments and links follow, and orphans that carry a new id join that order.
-    Nearly every row may change, so the store should be compacted afterwards.
+    If many orders move, these tables are written anew, so that later reads pay for no patch.
     """
     order = ["order_date", "order_id"]
     orders = materialize(store.read("sales_orders").select(order))
     moved = with_new_ids(orders, order, {"new_id": (0, F.lit(True))}).where("new_id <> order_id")
-    return rekey_writes(store, {"sales_orders": materialize(moved.drop("order_date"))})
+    moved = materialize(moved.drop("order_date"))
+    folded = moved.count() > _FOLDED_SHARE * orders.count()
+    return rekey_writes(store, {"sales_orders": moved}, folded)
 
 
 def _desk_writes(store: Store, requests: DataFrame, taken: Column) -> list[Write]:

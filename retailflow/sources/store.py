@@ -47,11 +47,16 @@ class Append:
 
 @dataclass(frozen=True)
 class Merge:
-    """Insert or overwrite rows by key, or delete them where `removed` holds. One row per key."""
+    """Insert or overwrite rows by key, or delete them where `removed` holds. One row per key.
+
+    A merge that touches much of its table should be `folded` in at once, as every read would
+    otherwise join the table with a patch of nearly its size.
+    """
 
     table: str
     rows: DataFrame
     removed: Column | bool = False
+    folded: bool = False
 
 
 @dataclass(frozen=True)
@@ -191,7 +196,9 @@ class Store:
                 left = ((old, set(old.partitions or ()) - set(write.dropped)) for old in earlier)
                 earlier = [replace(old, partitions=sorted(kept)) for old, kept in left if kept]
             tables[write.table] = [*earlier, part]
-        return replace(self, tables=tables)
+        staged = replace(self, tables=tables)
+        folded = [write.table for write in writes if isinstance(write, Merge) and write.folded]
+        return staged._rewritten({name: staged.read(name) for name in folded}) if folded else staged
 
     def publish(self, writes: Iterable[Write] = (), **marks: Mark) -> Store:
         """Make these writes and all staged ones visible at once, as the next version."""
@@ -214,11 +221,15 @@ class Store:
 
         loose = [name for name, parts in self.tables.items() if len(parts) > 1 or parts[0].seeded]
         names = [name for name in only or loose if name in loose and not self.partitions(name)]
-        staged = self.stage(Replace(name, in_order(name)) for name in names)
-        for name, last_id in self.last_ids(*(set(names) & set(SHOP_TABLES))).items():
+        return self._rewritten({name: in_order(name) for name in names}).publish()
+
+    def _rewritten(self, tables: Mapping[str, DataFrame]) -> Store:
+        """Stage these tables' present rows as one folder each. The ids that they held stay used."""
+        staged = self.stage(Replace(name, rows) for name, rows in tables.items())
+        for name, last_id in self.last_ids(*(set(tables) & set(SHOP_TABLES))).items():
             (part,) = staged.tables[name]
             part.last_id, part.measured = last_id, True
-        return staged.publish()
+        return staged
 
     @cached_property
     def _frames(self) -> dict[str, DataFrame]:

@@ -16,6 +16,7 @@ from tests.shops import (
     change,
     customer,
     defined_rows,
+    line,
     order,
     request,
     rows_of,
@@ -143,3 +144,15 @@ def test_a_run_that_stopped_after_renumbering_resumes(
         renumbering.follow_order_links(spark, awkward_shop, store_folder)
     resumed = renumbering.follow_order_links(spark, awkward_shop, store_folder)
     assert_same_rows(rows_of(resumed), defined_rows(awkward_shop, "follow_order_links"))
+
+
+def test_renumbering_leaves_no_patch_of_the_size_of_its_table(spark, make_shop, store_folder):
+    shop = make_shop(
+        sales_orders=[order(10 * key) for key in (1, 2, 3)],
+        order_lines=[line(key, 10 * key, 1) for key in (1, 2, 3, 4)],
+    )
+    store = Store.open(spark, store_folder, seed=shop)
+    store = store.publish(renumbering.renumbering_writes(store))
+    assert not [part for parts in store.tables.values() for part in parts if part.patch]
+    assert sorted(row["order_id"] for row in rows_of(store.read("order_lines"))) == [1, 2, 3, 40]
+    assert Store.open(spark, store_folder).last_ids("sales_orders") == {"sales_orders": 30}
