@@ -12,7 +12,6 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame
 
-from retailflow.operators.joins import estimated_bytes
 from retailflow.schema import TABLES
 from retailflow.session import side_by_side
 from retailflow.sources import files
@@ -20,17 +19,18 @@ from retailflow.sources.store import Store
 
 BUCKETED_TABLES = ("sales_orders", "order_lines", "payments")
 
+# Session setting for the rows of all three tables that a bucket is to hold at most, on average.
+BUCKET_ROWS_SETTING = "spark.retailflow.bucketRows"
+_FEWEST_BUCKETS, _MOST_BUCKETS, _BUCKET_ROWS = 8, 2**16, 2**20
 _MARK = "buckets_by_order"
-_FEWEST_BUCKETS, _MOST_BUCKETS, _BYTES_PER_BUCKET = 8, 2**16, 256 * 2**20
 
 
 def bucketed_by_order(store: Store, buckets: int | None = None) -> dict[str, DataFrame]:
     """The store's tables as a source for any report, with the `BUCKETED_TABLES` in their buckets.
 
-    Unless given, the number of buckets is a power of two that suits the size of the lines.
+    Unless given, the number of buckets is a power of two that grows with the rows of those tables.
     """
-    needed = 1 << (estimated_bytes(store.read("order_lines")) // _BYTES_PER_BUCKET).bit_length()
-    buckets = buckets or min(max(needed, _FEWEST_BUCKETS), _MOST_BUCKETS)
+    buckets = buckets or _fitting_buckets(store)
     held = store.marks.get(_MARK, {})
 
     def current(name: str) -> dict:
@@ -46,6 +46,13 @@ def bucketed_by_order(store: Store, buckets: int | None = None) -> dict[str, Dat
     return {name: store.read(name) for name in store.tables} | bucketed
 
 
+def _fitting_buckets(store: Store) -> int:
+    """A task sorts and sums a bucket of each table in memory, which file sizes say little about."""
+    rows = sum(side_by_side(store.spark, store.written_rows, BUCKETED_TABLES))
+    per_bucket = int(store.spark.conf.get(BUCKET_ROWS_SETTING, str(_BUCKET_ROWS)))
+    return min(max(1 << (rows // per_bucket).bit_length(), _FEWEST_BUCKETS), _MOST_BUCKETS)
+
+
 def _write(store: Store, name: str, buckets: int) -> str:
     entry = f"{name}_{uuid4().hex}"
     path = files.qualified(store.spark, f"{store.folder}/by_order/{entry}")

@@ -139,6 +139,10 @@ class Store:
             self._frames[name] = self._patched(TABLES[name], self.tables.get(name, []))
         return self._frames[name]
 
+    def written_rows(self, name: str) -> int:
+        """The rows in a table's folders, patches included: a cheap upper bound on its size."""
+        return self._scan(TABLES[name], self.tables.get(name, [])).count()
+
     def last_ids(self, *names: str) -> dict[str, int]:
         """The highest id that each table has ever held, 0 if none. A delete frees no id.
 

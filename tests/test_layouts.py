@@ -120,3 +120,12 @@ def test_bucketed_reports_shuffle_nothing_by_order(spark, settings, shop, store_
     assert column_by(later, "order_id", "line_sum") == dict.fromkeys(range(31), 10) | {-1: None}
     reused = set(accounts.inputFiles()) & set(later.inputFiles())
     assert reused and all("/payments_" in path for path in reused)
+
+
+def test_the_number_of_buckets_follows_the_rows(spark, settings, shop, store_folder):
+    in_few = rows_of(bucketed_reports.bucketed_order_accounts(spark, shop).orderBy("order_id"))
+    settings({"spark.retailflow.bucketRows": 8})
+    accounts = bucketed_reports.bucketed_order_accounts(spark, shop, store_folder)
+    held = Store.open(spark, store_folder).marks["buckets_by_order"]
+    assert {copy["buckets"] for copy in held.values()} == {16}
+    assert rows_of(accounts.orderBy("order_id")) == in_few
