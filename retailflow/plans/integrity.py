@@ -5,8 +5,9 @@ from __future__ import annotations
 import logging
 from collections import Counter
 from collections.abc import Iterable, Sequence
+from itertools import product
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from retailflow.errors import InconsistentStoreError
@@ -26,34 +27,66 @@ def mentions(rows: DataFrame, parent: str, *others: str) -> DataFrame:
     return rows.selectExpr(f"'{parent}' AS table_name", f"{key} AS row_id", *others)
 
 
-def all_mentions(store: Store, parents: Sequence[str] = PARENT_TABLES) -> DataFrame:
-    """Every parent row, and every non-null reference with the name of its `child` table."""
-    found = [mentions(store.read(name), name, "string(NULL) AS child") for name in parents]
-    found += [
-        mentions(store.read(child.name), name, f"'{child.name}' AS child")
-        for name in parents
-        for child, _ in children_of(name)
-        if child.name in store.tables
-    ]
-    return stack(found).where("row_id IS NOT NULL")
+def id_counts(store: Store, parent: str) -> DataFrame:
+    """Per id of a parent table, the rows that carry it: a column for it, then one per child table.
+
+    Each id is reduced to one narrow row, before and after a single shuffle.
+    """
+    key, names = SHOP_TABLES[parent].id_column, _family(store, parent)
+    ids = stack(store.read(name).selectExpr(key, f"{n} AS origin") for n, name in enumerate(names))
+    counts = (F.count_if(F.col("origin") == n).alias(name) for n, name in enumerate(names))
+    return ids.where(F.isnotnull(key)).groupBy(key).agg(*counts)
 
 
 def publish_checked(
     store: Store, writes: Iterable[Write], parents: Sequence[str] = PARENT_TABLES
 ) -> Store:
-    """Publish the writes, unless the ids of these tables or the references to them got worse."""
+    """Publish the writes, unless the ids of these tables or the references to them got worse.
+
+    The counts are published with the state that they are of, so the next check starts from them.
+    """
     staged = store.stage(writes)
-    before, after = side_by_side(store.spark, lambda each: _faults(each, parents), [store, staged])
+    changed = [name for name in parents if _state(store, name) != _state(staged, name)]
+
+    def faults(item: tuple[Store, str]) -> Counter:
+        version, name = item
+        noted = store.marks.get(_mark(name), {})
+        if noted.get("state") != _state(version, name):
+            return _faults(version, name)
+        return Counter({(name, child): count for child, count in noted["faults"]})
+
+    found = side_by_side(store.spark, faults, product((store, staged), changed))
+    before, after = sum(found[: len(changed)], Counter()), sum(found[len(changed) :], Counter())
     logger.info("orphans and repeated ids before: %s; after: %s", dict(before), dict(after))
     if arisen := after - before:
         raise InconsistentStoreError(f"New orphans or repeated ids: {dict(arisen)}")
-    return staged.publish()
+    marks = {
+        _mark(name): {
+            "state": _state(staged, name),
+            "faults": [[child, count] for (_, child), count in counts.items()],
+        }
+        for name, counts in zip(changed, found[len(changed) :])
+    }
+    return staged.publish(**marks)
+
+
+def _mark(parent: str) -> str:
+    return f"faults_of_{parent}"
+
+
+def _family(store: Store, parent: str) -> list[str]:
+    return [parent, *(child.name for child, _ in children_of(parent) if child.name in store.tables)]
+
+
+def _state(store: Store, parent: str) -> dict[str, list[str]]:
+    """A value that changes with every write to a table or its children."""
+    return {name: store.state(name) for name in _family(store, parent)}
 
 
-def _faults(store: Store, parents: Sequence[str]) -> Counter:
-    """The number of orphans per parent and child table, and under no child that of repeated ids."""
-    counts = all_mentions(store, parents).groupBy(*ROW, "child").count()
-    stored = F.bool_or(F.isnull("child")).over(Window.partitionBy(*ROW))
-    faults = F.when(F.isnull("child"), F.col("count") - 1).when(~stored, F.col("count"))
-    summed = counts.withColumn("faults", faults).groupBy("table_name", "child").sum("faults")
-    return Counter({(parent, child): count or 0 for parent, child, count in summed.collect()})
+def _faults(store: Store, parent: str) -> Counter:
+    """The number of a table's orphans per child table, and under no child that of repeated ids."""
+    _, *children = _family(store, parent)
+    repeats = F.sum(F.greatest(F.col(parent) - 1, F.lit(0)))
+    orphans = (F.sum(F.when(F.col(parent) == 0, F.col(child))) for child in children)
+    found = id_counts(store, parent).agg(repeats, *orphans).first()
+    return Counter({(parent, child): n or 0 for child, n in zip([None, *children], found)})

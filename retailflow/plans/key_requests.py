@@ -31,7 +31,7 @@ from retailflow.operators.requests import (
 from retailflow.operators.running import running_sum, with_running
 from retailflow.operators.serial import settle_in_order
 from retailflow.plans.bookkeeping import journal_since, open_whole_shop, unhandled
-from retailflow.plans.integrity import ROW, all_mentions, mentions, publish_checked
+from retailflow.plans.integrity import ROW, id_counts, mentions, publish_checked
 from retailflow.plans.key_changes import delete_writes, rekey_writes
 from retailflow.schema import (
     CASCADE,
@@ -132,10 +132,7 @@ def rekey_parent_rows(
     named = with_group_id(named.withColumn("node", F.xxhash64(*ROW)), "node", links)
     named = materialize(named.drop("node"))
 
-    facts = lookup(all_mentions(store), named, ROW, "inner").groupBy("group_id", *ROW)
-    facts = facts.agg(
-        F.bool_or(F.isnull("child")).alias("stored"), F.count("child").alias("children")
-    )
+    facts = stack(_facts(store, name, named) for name in PARENT_TABLES)
     events = stack([facts, lookup(complete, named, ROW, "inner")])
     events = events.select("group_id", "seq", *ROW, "new_id", "stored", "children")
     settled = materialize(settle_in_order(events, _rekey_in_order, _REKEYED))
@@ -151,6 +148,14 @@ def rekey_parent_rows(
     return judged
 
 
+def _facts(store: Store, parent: str, named: DataFrame) -> DataFrame:
+    """Per named id that rows carry: whether the table has it `stored`, and its `children`."""
+    counts = id_counts(store, parent)
+    key, _, *children = counts.columns
+    facts = f"{parent} > 0 AS stored", f"{' + '.join(['0L', *children])} AS children"
+    return mentions(counts.join(_of_table(named, parent), key), parent, "group_id", *facts)
+
+
 def _rekey_in_order(events: Iterator[tuple]) -> Iterator[tuple]:
     """A row per request, and then without `seq` one per stored id whose rows end under another."""
     originals, carried, children = {}, {}, Counter()
