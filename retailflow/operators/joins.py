@@ -20,6 +20,7 @@ _UNPRUNED_BYTES = 64 * 2**20
 _LISTED_KEYS, _MAX_LISTED_KEYS, _BYTES_PER_KEY = 6_000, 20_000, 2**20
 _KEYS_PER_LIST = 128
 _RANGE_BITS, _MAX_STRETCHES, _MAX_RANGES = 12, 10_000, 64
+_BYTES_PER_TASK, _MAX_TASKS, _UNKNOWN_BYTES = 4 * 2**20, 2**15, 2**50
 
 _ANY_NUMBER_OF_PARTITIONS = 2**31 - 1
 
@@ -68,6 +69,18 @@ def is_broadcastable(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= settings.autoBroadcastJoinThreshold()
 
 
+def in_small_tasks(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """Rows made from a stored `table`, dealt by a key to as many tasks as its size calls for.
+
+    Spark would go by compressed bytes, though rows take many times those to sort. It still decides
+    for a table of unknown size.
+    """
+    if (size := estimated_bytes(table)) >= _UNKNOWN_BYTES:
+        return rows.repartition(key)
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(max(cores, min(size // _BYTES_PER_TASK, _MAX_TASKS)), key)
+
+
 def near_keys(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
     """At least the rows whose whole-number `key` occurs in `keys`, found without a full scan.
 

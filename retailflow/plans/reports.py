@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from retailflow.functions.dates import month_label, month_start
 from retailflow.functions.money import money_or_zero, money_sum, or_zero, subtotal
 from retailflow.functions.text import full_name, text_key
-from retailflow.operators.joins import lookup, stack
+from retailflow.operators.joins import in_small_tasks, lookup, stack
 from retailflow.operators.totals import line_sums, spend_per_customer
 from retailflow.sources.tables import Source, read_table, read_tables
 
@@ -182,14 +182,23 @@ def sales_rollup(spark: SparkSession, source: Source) -> DataFrame:
         .when(F.grouping("publisher_id") == 1, "category")
         .otherwise("publisher")
     )
+    sold = lookup(lines, books, "book_id", "inner").select(
+        "order_id", *levels[1:], "quantity", subtotal().alias("subtotal")
+    )
+    sold = in_small_tasks(sold, lines, "order_id").join(months, "order_id")
+    # An order counts in a group by its first line there, so no group has to remember its orders.
+    in_order = Window.partitionBy("order_id").orderBy(*levels)
+    opens = [F.row_number().over(in_order) == 1]
+    for level in levels:
+        opens.append(opens[-1] | ~F.lag(level).over(in_order).eqNullSafe(F.col(level)))
+    opening = {f"opens_{depth}": flag for depth, flag in enumerate(opens)}
+    depth = len(levels) - F.bit_count(F.grouping_id())
     groups = (
-        lines.join(books, "book_id")
-        .join(months, "order_id")
-        .select(*levels, "order_id", "quantity", subtotal().alias("subtotal"))
+        sold.withColumns(opening)
         .rollup(*levels)
         .agg(
             grain.alias("grain"),
-            F.count_distinct("order_id").alias("order_count"),
+            F.get(F.array(*map(F.count_if, opening)), depth).alias("order_count"),
             F.sum("quantity").alias("units"),
             F.sum("subtotal").alias("total_sales"),
         )

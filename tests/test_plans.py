@@ -40,6 +40,11 @@ def test_no_python_product_or_forced_broadcast(spark, awkward_shop, settings, pl
     assert not re.search("Python|Cartesian|Broadcast", plan_of(JOBS[name](spark, awkward_shop)))
 
 
+def test_the_rollup_keeps_no_aggregate_entry_per_order(spark, awkward_shop, plan_of):
+    keys = re.findall(r"Keys \[\d+\]: (.*)", plan_of(reports.sales_rollup(spark, awkward_shop)))
+    assert keys and not [each for each in keys if "order_id" in each]
+
+
 def test_scans_read_only_the_needed_columns_and_rows(spark, awkward_shop, plan_of):
     monthly = plan_of(reports.monthly_sales(spark, awkward_shop))
     assert "ReadSchema: struct<order_date:date,total:decimal(12,2)>" in monthly
