@@ -141,9 +141,10 @@ def _side_writes(store: Store, side: Side, changes: DataFrame, deciding: DataFra
     key, of_side = side.header_key, F.col("side") == side.name
     named = changes.where(of_side).select(F.col("header_id").alias(key))
     left = deciding.where(of_side).select(F.col("former_header_id").alias(key))
-    changed = as_lines(deciding, side)
-    lines = merged_lines(store.read(side.lines), changed)
-    headers = refreshed_totals(store.read(side.headers), lines, named.union(left), key)
+    changed, touched = as_lines(deciding, side), named.union(left)
+    # Narrowed first, or else the merge would shuffle the lines of all other headers too.
+    lines = merged_lines(rows_naming(store.read(side.lines), touched, key), changed)
+    headers = refreshed_totals(store.read(side.headers), lines, touched, key)
     return [Merge(side.headers, headers), Merge(side.lines, changed, F.col("removed"))]
 
 

@@ -133,3 +133,21 @@ def test_a_small_batch_skips_the_facts_and_journal_of_other_orders(
     assert order_desk.process_order_requests(spark, later, store_folder).first().balance == 14
     changed = line_changes.apply_order_line_changes(spark, later, store_folder)
     assert changed.where("table_name = 'sales_orders'").first().new_value == 5
+
+
+def test_changes_are_merged_only_with_the_lines_of_their_orders(spark, make_shop, monkeypatch):
+    folder = make_shop(
+        books=[book(1)],
+        sales_orders=[order(key) for key in range(20)],
+        order_lines=[line(key, key // 2, 1) for key in range(40)],
+        line_changes=[change(1, "delete", 6, 3, 1, old=(1, 10))],
+    )
+    merge, merged = line_changes.merged_lines, []
+
+    def counted(lines, changed):
+        merged.append(lines.count())
+        return merge(lines, changed)
+
+    monkeypatch.setattr(line_changes, "merged_lines", counted)
+    touched = line_changes.apply_order_line_changes(spark, folder)
+    assert touched.where("table_name = 'sales_orders'").first().new_value == 10 and merged == [2]
