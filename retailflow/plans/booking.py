@@ -158,7 +158,8 @@ def hand_out_ids(store: Store, judged: DataFrame, lines_after: int | None = None
         "line_id": (last["order_lines"], is_accepted() & of_kind(*SELLING_KINDS)),
         "payment_id": (last["payments"], is_accepted() & of_kind(*PAYING_KINDS)),
     }
-    return materialize(with_new_ids(judged, ["seq"], ids))
+    # Numbering reads its input up to four times, and the requests are to be judged only once.
+    return materialize(with_new_ids(materialize(judged), ["seq"], ids))
 
 
 def desk_writes(batch: DeskBatch, booked: DataFrame, streamed: bool = False) -> list[Write]:

@@ -168,7 +168,7 @@ def _settle_payments(store: Store, paying: DataFrame, changes: DataFrame) -> Dat
     total = "IF(changes > 0, coalesce(line_sum, 0) + changed, total) AS total"
     totals = lookup(asked, stored, "order_id").selectExpr("seq", total)
     settled = with_remainder(paying.join(totals, "seq", "left"))
-    return booking.hand_out_ids(store, materialize(settled))
+    return booking.hand_out_ids(store, settled)
 
 
 def _stage_deletes_and_rekeys(store: Store, history: DataFrame, verdicts: Verdicts) -> Store:

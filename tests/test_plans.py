@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from retailflow.jobs import JOBS
 from retailflow.operators.joins import UNPRUNED_BYTES_SETTING, lookup, near_keys
-from retailflow.plans import line_changes, lookups, order_desk, reports
+from retailflow.plans import booking, line_changes, lookups, order_desk, reports
 from retailflow.plans.bookkeeping import journal_since
 from retailflow.sources.store import Append, Store
 from tests.shops import book, change, line, order, payment, request, write_rows
@@ -151,3 +151,18 @@ def test_changes_are_merged_only_with_the_lines_of_their_orders(spark, make_shop
     monkeypatch.setattr(line_changes, "merged_lines", counted)
     touched = line_changes.apply_order_line_changes(spark, folder)
     assert touched.where("table_name = 'sales_orders'").first().new_value == 10 and merged == [2]
+
+
+def test_requests_are_judged_once_however_they_are_numbered(spark, small_slices, store_folder):
+    judgements = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def outcome(_):
+        judgements.add(1)
+        return "accepted"
+
+    judged = spark.range(40).selectExpr("id AS seq", "'add_line' AS kind")
+    store = Store.open(spark, store_folder)
+    booked = booking.hand_out_ids(store, judged.withColumn("outcome", outcome("seq")))
+    assert [found.line_id for found in booked.orderBy("seq").collect()] == list(range(1, 41))
+    assert judgements.value == 40
