@@ -74,14 +74,16 @@ def refreshed(store: Store, copies: Sequence[Copy] = COPIES) -> Store:
 
 def _swap(store: Store, copy: Copy) -> SwapPartitions:
     column, key = TABLES[copy.name].partition_by, TABLES[copy.name].id_column
-    rows = store.read(copy.source).withColumn(column, _partition(store, copy))
+    partition = _partition(store, copy)
+    rows = store.read(copy.source).withColumn(column, partition)
     touched, held = store.partitions(copy.name), store.read(copy.name)
     if touched:
         written = store.keys_written_since(copy.source, copy.shown_state(store))
         if written is None:
             touched = _differing(held, rows, column)
         else:
-            new = materialize(rows_naming(rows, written, key))
+            recent = store.read_since(copy.source, copy.shown_state(store))
+            new = materialize(rows_naming(recent.withColumn(column, partition), written, key))
             touched = _differing(rows_naming(held, written, key), new, column)
             rows = held.join(written, key, "left_anti").unionByName(new)
         rows = rows.where(F.col(column).isin(touched))

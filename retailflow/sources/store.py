@@ -177,6 +177,12 @@ class Store:
         table = TABLES[name]
         return self._scan(table, self.tables.get(name, [])[len(state) :]).select(table.key)
 
+    def read_since(self, name: str, state: Sequence[str]) -> DataFrame:
+        """At least the present rows of `keys_written_since`, without the bulk of the table."""
+        parts = enumerate(self.tables.get(name, []))
+        recent = [part for place, part in parts if part.patch or place >= len(state)]
+        return self._patched(TABLES[name], recent)
+
     def partitions(self, name: str) -> list[int]:
         """The partitions that have been swapped into a table, ascending."""
         return sorted(each for part in self.tables.get(name, []) for each in part.partitions or ())

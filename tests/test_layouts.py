@@ -129,3 +129,20 @@ def test_the_number_of_buckets_follows_the_rows(spark, settings, shop, store_fol
     held = Store.open(spark, store_folder).marks["buckets_by_order"]
     assert {copy["buckets"] for copy in held.values()} == {16}
     assert rows_of(accounts.orderBy("order_id")) == in_few
+
+
+def test_a_refresh_takes_changed_rows_from_what_was_written(spark, shop, store_folder, monkeypatch):
+    first = copies.refreshed(Store.open(spark, store_folder, seed=shop), [copies.PAYMENTS])
+    raised = first.read("payments").where("payment_id = 0").drop("amount")
+    written = first.publish([Merge("payments", raised.selectExpr("*", "7 AS amount"))])
+    keep, read = copies.materialize, []
+
+    def noting(rows):
+        read.extend(rows.inputFiles())
+        return keep(rows)
+
+    monkeypatch.setattr(copies, "materialize", noting)
+    second = copies.refreshed(written, [copies.PAYMENTS])
+    assert read and set(read).isdisjoint(first.read("payments").inputFiles())
+    shown = copies.PAYMENTS.read(second).drop("data_year")
+    assert_same_rows(rows_of(shown), rows_of(second.read("payments")))
