@@ -59,6 +59,15 @@ def sizes_below(spark: SparkSession, folder: str) -> dict[str, int]:
     return sizes
 
 
+def date_in_name_order(spark: SparkSession, folder: str) -> None:
+    """Date a folder's files a second apart, in the order of their names, where that can be set."""
+    file_system, location = _locate(spark, folder)
+    listed = sorted(file_system.listStatus(location), key=lambda each: each.getPath().getName())
+    latest = max(status.getModificationTime() for status in listed)
+    for age, status in enumerate(reversed(listed)):
+        file_system.setTimes(status.getPath(), latest - 1000 * age, -1)
+
+
 def copy(spark: SparkSession, source: str, target: str) -> None:
     """Copy a file to a path that is still unused."""
     settings, utilities = spark._jsc.hadoopConfiguration(), spark._jvm.org.apache.hadoop.fs.FileUtil

@@ -123,5 +123,7 @@ class FeedRun:
             name = f"arrivals-{uuid4().hex}"
             pieces = _BACKLOG_BATCHES * math.ceil(size / _BYTES_PER_TASK)
             rows.repartitionByRange(pieces, arrival).write.parquet(f"{self._progress}/{name}")
+            # Spark takes the oldest file first, and the tasks that wrote them finish in any order.
+            files.date_in_name_order(self.spark, f"{self._progress}/{name}")
             files.create_text(self.spark, note, name)
         return f"{self._progress}/{files.read_text(self.spark, note)}"
