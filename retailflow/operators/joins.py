@@ -10,7 +10,7 @@ from collections.abc import Iterable, Sequence
 from functools import reduce
 from itertools import pairwise
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Session setting for the bytes up to which a scan is cheaper than working out what to skip.
@@ -77,8 +77,13 @@ def in_small_tasks(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
     """
     if (size := estimated_bytes(table)) >= _UNKNOWN_BYTES:
         return rows.repartition(key)
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(max(cores, min(size // _BYTES_PER_TASK, _MAX_TASKS)), key)
+    return rows.repartition(task_count(rows.sparkSession, size), key)
+
+
+def task_count(spark: SparkSession, stored_bytes: int) -> int:
+    """Enough tasks for each to sort or hash its share of so much Parquet in little memory."""
+    cores = spark.sparkContext.defaultParallelism
+    return max(cores, min(stored_bytes // _BYTES_PER_TASK, _MAX_TASKS))
 
 
 def near_keys(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:

@@ -19,7 +19,14 @@ from uuid import uuid4
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retailflow.operators.joins import last_per_key, stack
+from retailflow.operators.joins import (
+    estimated_bytes,
+    is_broadcastable,
+    last_per_key,
+    lookup,
+    stack,
+    task_count,
+)
 from retailflow.schema import SHOP_TABLES, TABLES, Table
 from retailflow.session import side_by_side
 from retailflow.sources import files, key_filters
@@ -251,8 +258,17 @@ class Store:
         patches = [part for part in parts if part.patch]
         if not patches:
             return rows
-        untouched = rows.join(self._scan(table, patches), table.key, "left_anti")
-        patched = self._latest(table, patches).where("NOT _removed")
+        changes, tasks = self._scan(table, patches), None
+        if is_broadcastable(keys := changes.select(table.key)):
+            untouched = rows.join(keys, table.key, "left_anti")
+        else:
+            # Spark would size the tasks by compressed bytes, and sort millions of rows in each.
+            tasks = task_count(self.spark, estimated_bytes(rows) + estimated_bytes(changes))
+            # An outer join, as the optimizer would move an anti join below the repartitioning.
+            keys = keys.withColumn("_patched", F.lit(True))
+            marked = lookup(rows.repartition(tasks, *table.key), keys, table.key)
+            untouched = marked.where("_patched IS NULL").drop("_patched")
+        patched = self._latest(table, patches, tasks).where("NOT _removed")
         return untouched.unionByName(patched.select(table.columns))
 
     def _with_small_parts_gathered(self) -> Store:
@@ -305,9 +321,12 @@ class Store:
         rows = stack(map(counted, parts))
         return rows.select(*dict.fromkeys([*table.columns, *rows.columns]))
 
-    def _latest(self, table: Table, patches: Sequence[Part]) -> DataFrame:
+    def _latest(self, table: Table, patches: Sequence[Part], tasks: int | None = None) -> DataFrame:
         rows = self._scan(table, patches, ", _removed boolean, _position int")
-        return last_per_key(rows, table.key, "_position") if len(patches) > 1 else rows
+        if len(patches) == 1:
+            return rows
+        dealt = rows.repartition(tasks, *table.key) if tasks else rows
+        return last_per_key(dealt, table.key, "_position")
 
     def _write(self, write: Write) -> Part:
         table, rows = TABLES[write.table], write.rows
