@@ -86,6 +86,11 @@ def task_count(spark: SparkSession, stored_bytes: int) -> int:
     return max(cores, min(stored_bytes // _BYTES_PER_TASK, _MAX_TASKS))
 
 
+def fits_one_task(stored_bytes: int) -> bool:
+    """Whether so much Parquet takes little memory even if a single task is given all of it."""
+    return stored_bytes <= _BYTES_PER_TASK
+
+
 def near_keys(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
     """At least the rows whose whole-number `key` occurs in `keys`, found without a full scan.
 

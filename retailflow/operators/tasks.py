@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Iterator
 from itertools import islice
 
+import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +18,7 @@ import retailflow
 cloudpickle.register_pickle_by_value(retailflow)
 
 _ROWS_AT_ONCE = 512
+_IDS_AT_ONCE = 1_000_000
 _BATCH_BYTES_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 8 * 2**20
 
 
@@ -54,6 +56,25 @@ def map_rows(
     return map_batches(rows, lambda batches: function(_tuples(batches)), returns)
 
 
+def partial_counts(rows: DataFrame, key: str) -> DataFrame:
+    """The non-null ids in `key`, each perhaps several times, with `rows` that add up to its count.
+
+    Spark's own partial count keeps every id of a task in one hash table. This one starts afresh
+    after a fixed number of rows, so it thins out frequent ids in memory that does not grow.
+    """
+
+    def count(batches):
+        for first in batches:
+            held = [first]
+            while sum(map(len, held)) < _IDS_AT_ONCE and (batch := next(batches, None)) is not None:
+                held.append(batch)
+            ids = pa.Table.from_batches(held)[0].to_numpy()
+            yield pa.record_batch(list(np.unique(ids, return_counts=True)), names=[key, "rows"])
+
+    ids = rows.selectExpr(f"bigint({key}) AS {key}").where(f"{key} IS NOT NULL")
+    return ids.mapInArrow(count, f"{key} long, rows long")
+
+
 def _tuples(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
     for batch in batches:
         for start in range(0, batch.num_rows, _ROWS_AT_ONCE):

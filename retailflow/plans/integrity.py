@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from retailflow.errors import InconsistentStoreError
-from retailflow.operators.joins import stack
+from retailflow.operators.joins import fits_one_task, stack, task_count
+from retailflow.operators.tasks import partial_counts
 from retailflow.schema import PARENT_TABLES, SHOP_TABLES, children_of
 from retailflow.session import side_by_side
 from retailflow.sources.store import Store, Write
@@ -30,12 +31,22 @@ def mentions(rows: DataFrame, parent: str, *others: str) -> DataFrame:
 def id_counts(store: Store, parent: str) -> DataFrame:
     """Per id of a parent table, the rows that carry it: a column for it, then one per child table.
 
-    Each id is reduced to one narrow row, before and after a single shuffle.
+    There is a single shuffle of narrow rows. For large tables its tasks follow their size, and the
+    children's ids are counted in bounded stretches before it, so that a frequent one fills no task.
     """
     key, names = SHOP_TABLES[parent].id_column, _family(store, parent)
-    ids = stack(store.read(name).selectExpr(key, f"{n} AS origin") for n, name in enumerate(names))
-    counts = (F.count_if(F.col("origin") == n).alias(name) for n, name in enumerate(names))
-    return ids.where(F.isnotnull(key)).groupBy(key).agg(*counts)
+    size = sum(map(store.written_bytes, names))
+
+    def carried(name: str) -> DataFrame:
+        if name == parent or fits_one_task(size):
+            return store.read(name).where(F.isnotnull(key)).selectExpr(key, "1L AS rows")
+        return partial_counts(store.read(name), key)
+
+    ids = stack(carried(name).withColumn("origin", F.lit(n)) for n, name in enumerate(names))
+    if not fits_one_task(size):
+        ids = ids.repartition(task_count(store.spark, size), key)
+    counts = (F.expr(f"sum(IF(origin = {n}, rows, 0)) AS {name}") for n, name in enumerate(names))
+    return ids.groupBy(key).agg(*counts)
 
 
 def publish_checked(

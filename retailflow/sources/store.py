@@ -150,6 +150,10 @@ class Store:
         """The rows in a table's folders, patches included: a cheap upper bound on its size."""
         return self._scan(TABLES[name], self.tables.get(name, [])).count()
 
+    def written_bytes(self, name: str) -> int:
+        """The size of a table's folders, patches included."""
+        return estimated_bytes(self._scan(TABLES[name], self.tables.get(name, [])))
+
     def last_ids(self, *names: str) -> dict[str, int]:
         """The highest id that each table has ever held, 0 if none. A delete frees no id.
 

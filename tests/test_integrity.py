@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from retailflow.errors import InconsistentStoreError
+from retailflow.operators import joins, tasks
 from retailflow.plans import integrity
-from retailflow.sources.store import Append, Merge, Store
+from retailflow.sources.store import Append, Merge, Replace, Store
 from tests.shops import book, customer, line, order
 
 
@@ -59,3 +61,32 @@ def test_a_check_starts_from_the_last_counts_only_while_they_are_current(spark,
     unchecked = store.publish([Merge("customers", customers, removed=True)])
     integrity.publish_checked(unchecked, [Merge("customers", customers, removed=True)])
     assert counted == ["customers"] * 5
+
+
+@pytest.mark.parametrize("size", [20_000, 80_000])
+def test_the_ids_that_one_task_counts_do_not_grow_with_the_tables(spark, store, monkeypatch, size):
+    monkeypatch.setattr(joins, "_BYTES_PER_TASK", 2**14)
+
+    def repeated(name, **ids):
+        rows = spark.range(size).crossJoin(store.read(name).limit(1))
+        return Replace(name, rows.withColumns({key: F.expr(sql) for key, sql in ids.items()}))
+
+    named = "CASE id % 4 WHEN 0 THEN id WHEN 1 THEN -id WHEN 2 THEN 7 END"
+    lines = repeated("order_lines", line_id="id", order_id=named)
+    store = store.stage([repeated("sales_orders", order_id="nullif(id, 1)"), lines])
+    store = store.stage([Append("sales_orders", store.read("sales_orders").where("order_id < 3"))])
+
+    counts = integrity.id_counts(store, "sales_orders")
+    assert counts.where("order_id = 7").first()["order_lines"] == size // 4
+    assert +integrity._faults(store, "sales_orders") == {
+        ("sales_orders", None): 2,
+        ("sales_orders", "order_lines"): size // 4,
+    }
+    assert max(held for _, held in counts.groupBy(F.spark_partition_id()).count().collect()) < 4_000
+
+
+def test_a_frequent_id_leaves_one_row_per_bounded_stretch(spark, settings, monkeypatch):
+    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": 100})
+    monkeypatch.setattr(tasks, "_IDS_AT_ONCE", 400)
+    rows = spark.range(1_000, numPartitions=1).selectExpr("7 AS book_id")
+    assert tasks.partial_counts(rows, "book_id").collect() == [(7, 400), (7, 400), (7, 200)]
