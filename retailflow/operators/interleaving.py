@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from retailflow.operators.accounts import WHO, Accounts
 from retailflow.operators.changes import movements
 from retailflow.operators.components import with_group_id
-from retailflow.operators.joins import flag_known, lookup, rows_naming, stack
+from retailflow.operators.joins import flag_known, lookup, rows_naming, sized, stack
 from retailflow.operators.line_edits import line_history
 from retailflow.operators.requests import (
     ACCEPTED,
@@ -47,7 +47,6 @@ from retailflow.operators.requests import (
     SELLING_KINDS,
     UNKNOWN,
     UNKNOWN_BOOK,
-    flag_named_rows,
     follow_creations,
     is_accepted,
     judge_deletes_in_order,
@@ -59,11 +58,16 @@ from retailflow.operators.revisions import Revised, differing
 from retailflow.operators.running import previous, with_running
 from retailflow.operators.serial import settle_in_order
 from retailflow.session import side_by_side, together
-from retailflow.sources.scratch import materialize
+from retailflow.sources.scratch import materialize, materialize_all
 
 _JUDGED_BOOKS = (
     "seq long, kind string, book_id long, new_id long, stored_book_id long, outcome string"
 )
+_NAMED_ROWS = (
+    ("customers", "customer_id", "customer_known"),
+    ("books", "book_id", "book_known"),
+    ("sales_orders", "order_id", "order_known"),
+)
 
 Tables = Mapping[str, DataFrame]
 
@@ -141,22 +145,35 @@ def timely_edits(requests: DataFrame, order_ends: DataFrame) -> DataFrame:
     return lookup(edits, order_ends, "order_id").where("(seq > order_end) IS NOT TRUE")
 
 
-def _deletes(requests: DataFrame, kind: str, table: DataFrame, key: str) -> DataFrame:
-    return flag_known(requests.where(of_kind(kind)).select("seq", key), table, key, "known")
-
-
 def _judge_publisher_deletes(requests: DataFrame, tables: Tables) -> DataFrame:
-    deletes = _deletes(requests, DELETE_PUBLISHER, tables["publishers"], "publisher_id")
+    asked = requests.where(of_kind(DELETE_PUBLISHER)).select("seq", "publisher_id")
+    deletes = flag_known(asked, tables["publishers"], "publisher_id", "known")
     return judge_deletes_in_order(deletes, "publisher_id", "true")
 
 
 def _judge_order_deletes(requests: DataFrame, tables: Tables) -> DataFrame:
-    deletes = _deletes(requests, DELETE_ORDER, tables["sales_orders"], "order_id")
-    shipped = tables["shipments"].select("order_id").distinct()
-    deletes = flag_known(deletes, shipped, "order_id", "shipped")
+    asked = sized(requests.where(of_kind(DELETE_ORDER)).select("seq", "order_id"))
+    stored, shipped = (
+        rows_naming(tables[name].select("order_id"), asked, "order_id")
+        for name in ("sales_orders", "shipments")
+    )
+    deletes = flag_known(asked, stored, "order_id", "known")
+    deletes = flag_known(deletes, shipped.distinct(), "order_id", "shipped")
     return judge_deletes_in_order(deletes, "order_id", "NOT shipped")
 
 
+def _flag_stored_rows(trade: DataFrame, tables: Tables) -> DataFrame:
+    """As `flag_named_rows`. Bare ids meet the tables, and the requests only the ids not found."""
+    unknown = (
+        trade.select(key).dropna().distinct().join(tables[name], key, "left_anti")
+        for name, key, _ in _NAMED_ROWS
+    )
+    for (_, key, flag), ids in zip(_NAMED_ROWS, materialize_all(*unknown)):
+        is_stored = F.isnotnull(key) & ~F.col("unknown")
+        trade = flag_known(trade, ids, key, "unknown").withColumn(flag, is_stored).drop("unknown")
+    return trade
+
+
 def _screen_trade(requests: DataFrame, order_ends: DataFrame, tables: Tables) -> DataFrame:
     """Screen the order requests as if every book and linked customer were there and none ever left.
 
@@ -164,7 +181,7 @@ def _screen_trade(requests: DataFrame, order_ends: DataFrame, tables: Tables) ->
     """
     trade = requests.where(of_kind(*ORDER_KINDS, PAY_REMAINDER))
     trade = trade.select("seq", "kind", *ORDER_COLUMNS, "customer_seq")
-    flagged = flag_named_rows(trade, tables["customers"], tables["books"], tables["sales_orders"])
+    flagged = _flag_stored_rows(trade, tables)
     deletes = requests.where(of_kind(DELETE_ORDER) & by_order_link()).where("order_seq < seq")
     ends = [
         order_ends.selectExpr("true AS by_id", "order_id AS ref", "order_end AS until"),
@@ -185,8 +202,8 @@ def _screen_trade(requests: DataFrame, order_ends: DataFrame, tables: Tables) ->
         "book_stored": F.col("book_known"),
         "book_known": F.lit(True),
     }
-    timely = lookup(flagged.withColumns(named), stack(ends), list(named)).withColumns(assumed)
-    return screen_order_requests(timely.drop(*named), linked=True)
+    timely = lookup(flagged.withColumns(named), sized(stack(ends)), list(named))
+    return screen_order_requests(timely.withColumns(assumed).drop(*named), linked=True)
 
 
 def _catalogue_events(requests: DataFrame, order_ends: DataFrame, tables: Tables) -> DataFrame:
@@ -197,7 +214,7 @@ def _catalogue_events(requests: DataFrame, order_ends: DataFrame, tables: Tables
     asked = requests.where(of_kind(DELETE_BOOK, REKEY_BOOK)).select(
         "seq", "kind", "book_id", F.when(of_kind(REKEY_BOOK), F.col("new_book_id")).alias("new_id")
     )
-    named = asked.selectExpr("explode(array(book_id, new_id)) AS book_id").distinct()
+    named = sized(_named_books(asked))
     mentions = [
         tables["order_lines"].selectExpr("book_id", "order_id", "true AS blocks"),
         tables["purchase_lines"].selectExpr("book_id", "true AS blocks"),
@@ -213,6 +230,10 @@ def _catalogue_events(requests: DataFrame, order_ends: DataFrame, tables: Tables
     return materialize(grouped.withColumn("group_id", F.coalesce("group_id", "seq")))
 
 
+def _named_books(catalogue: DataFrame) -> DataFrame:
+    return catalogue.selectExpr("explode(array(book_id, new_id)) AS book_id").distinct()
+
+
 def _judge_catalogue(events: DataFrame) -> DataFrame:
     columns = ["group_id", "seq", "kind", "book_id", "new_id", "stored", "held_until", "moved"]
     return materialize(settle_in_order(events.select(columns), _settle_books, _JUDGED_BOOKS))
@@ -256,9 +277,10 @@ def _edits_that_can_block(
 
 def _with_stored_book(trade: DataFrame, accepted: DataFrame) -> DataFrame:
     """Add the `stored_book_id` of the book that holds a sale's `book_id` after earlier changes."""
+    sales = trade.where(of_kind(*SELLING_KINDS)).select("book_id", "seq")
     # A holder is wrapped in an array, which tells "vacated" from "never changed hands".
     timeline = [
-        trade.where(of_kind(*SELLING_KINDS)).select("book_id", "seq").dropna(),
+        lookup(sales, _named_books(accepted), "book_id", "left_semi"),
         accepted.selectExpr("book_id", "seq", "array(bigint(NULL)) AS book"),
         accepted.where(of_kind(REKEY_BOOK)).selectExpr(
             "new_id AS book_id", "seq", "array(stored_book_id) AS book"
@@ -269,7 +291,7 @@ def _with_stored_book(trade: DataFrame, accepted: DataFrame) -> DataFrame:
     )
     holders = holders.where("book IS NULL AND holder IS NOT NULL").select("seq", "holder")
     stored_id = F.expr("IF(holder IS NULL, IF(book_stored, book_id, NULL), holder[0])")
-    joined = trade.join(holders, "seq", "left")
+    joined = trade.join(materialize(holders), "seq", "left")
     return joined.withColumn("stored_book_id", stored_id).drop("holder", "book_stored")
 
 
@@ -285,19 +307,19 @@ def _settle_trade(
     screened: DataFrame, catalogue: DataFrame, accounts: Accounts
 ) -> tuple[DataFrame, DataFrame]:
     """Settle the customers, and refuse the sales whose customer or book is missing at the time."""
-    trade = materialize(_with_stored_book(screened, catalogue.where(is_accepted())))
+    trade = _with_stored_book(screened, catalogue.where(is_accepted()))
     creates, has_book = of_kind(CREATE_ORDER), F.col("stored_book_id").isNotNull()
     until = F.when(has_book, F.coalesce("until", F.lit(NEVER)))
-    found, customers = accounts.settle(
-        trade.where(is_accepted() & creates).withColumn("until", until)
-    )
+    creations = materialize(trade.where(is_accepted() & creates))
+    found, customers = accounts.settle(creations.withColumn("until", until))
+    trade = stack([creations.join(found, "seq", "left"), trade.where(~(is_accepted() & creates))])
     outcome = (
         F.when(~is_accepted(), F.col("outcome"))
         .when(creates & F.coalesce(*WHO).isNull(), "unknown_customer")
         .when(of_kind(*SELLING_KINDS) & ~has_book, UNKNOWN_BOOK)
         .otherwise(ACCEPTED)
     )
-    return materialize(trade.join(found, "seq", "left").withColumn("outcome", outcome)), customers
+    return materialize(trade.withColumn("outcome", outcome)), customers
 
 
 def _first_movements(

@@ -13,6 +13,8 @@ from itertools import pairwise
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from retailflow.sources.scratch import materialize
+
 # Session setting for the bytes up to which a scan is cheaper than working out what to skip.
 UNPRUNED_BYTES_SETTING = "spark.retailflow.maxUnprunedBytes"
 _UNPRUNED_BYTES = 64 * 2**20
@@ -69,6 +71,15 @@ def is_broadcastable(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= settings.autoBroadcastJoinThreshold()
 
 
+def sized(rows: DataFrame) -> DataFrame:
+    """The small side of a join, written out first if Spark takes it for too large to broadcast.
+
+    Spark takes a few rows of a table for the whole, and learns better only after it has shuffled
+    the other side. Of written rows it knows the true size when it plans the join.
+    """
+    return rows if is_broadcastable(rows) else materialize(rows)
+
+
 def in_small_tasks(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
     """Rows made from a stored `table`, dealt by a key to as many tasks as its size calls for.
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from retailflow.functions.money import money
 from retailflow.operators.changes import DELETE, INSERT, UPDATE, value_change
-from retailflow.operators.joins import lookup, stack
+from retailflow.operators.joins import lookup, sized, stack
 from retailflow.operators.requests import DELETE_LAST_LINE, DELETE_LINE, UPDATE_LINE, of_kind
 from retailflow.operators.running import (
     previous,
@@ -36,7 +36,7 @@ def line_history(lines: DataFrame, edits: DataFrame, added: DataFrame | None = N
     `added` are lines that other requests insert meanwhile; those of edited orders appear too. Each
     change has its request's `kind`, the `lines_left` after it, and the order's `stored_sum`.
     """
-    edited = edits.select("order_id").distinct()
+    edited = sized(edits.select("order_id").distinct())
     events = edits.selectExpr(
         *_REQUEST_COLUMNS, "bigint(NULL) AS line_id", "bigint(NULL) AS book_id"
     )
@@ -50,7 +50,7 @@ def line_history(lines: DataFrame, edits: DataFrame, added: DataFrame | None = N
         .otherwise(INSERT)
     )
     events = lookup(events.withColumn("op", op), line_sums(stored, "order_id"), "order_id")
-    return _with_slot_contents(materialize(_with_slots(events)), stored)
+    return _with_slot_contents(materialize(_with_slots(materialize(events))), stored)
 
 
 def with_total_after(history: DataFrame) -> DataFrame:

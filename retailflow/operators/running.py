@@ -137,10 +137,11 @@ def _sliced(
     place = F.struct(F.xxhash64(_group(by)).alias("hash"), F.struct(*order).alias("order"))
     placed = rows.withColumn(_PLACE, place)
     cuts = _sample_cuts(placed)
-    if cuts:
+    if cuts and by:
         # Rows of uncut groups get no place, which leaves them in slice 0 without a search.
         placed = rows.withColumn(_PLACE, F.when(_is_cut(_group(by), cuts), place))
-    return _search_slice(placed, cuts).drop(_PLACE), cuts
+    only = order[0] if len(order) == 1 and not by else None
+    return _search_slice(placed, cuts, only).drop(_PLACE), cuts
 
 
 def _sample_cuts(rows: DataFrame) -> list[Row]:
@@ -167,19 +168,25 @@ def _sample_cuts(rows: DataFrame) -> list[Row]:
     )
 
 
-def _search_slice(rows: DataFrame, cuts: Sequence[Row]) -> DataFrame:
+def _search_slice(rows: DataFrame, cuts: Sequence[Row], only: str | None) -> DataFrame:
     """Add the number of slices that start at or before a row's place, by binary search.
 
     The starts are constants, so a retried task puts a row into the same slice. Each step of the
     search is a plain projection that yields one more bit, which keeps it inside generated code.
+    Where `only` one column tells places apart, it is compared bare, which is several times faster.
     """
+
+    def compared(place: Column) -> Column:
+        return place["order"][only] if only else place
+
     lowest_place = "{}"
     starts = [lowest_place, *(cut.json for cut in cuts)]
     places = ArrayType(rows.schema[_PLACE].dataType)
     rows = rows.withColumn(_SLICE, F.lit(0))
     for bit in reversed(range(len(starts).bit_length())):
         pivots = F.from_json(F.lit(f"[{','.join(starts[2**bit - 1 :: 2 * 2**bit])}]"), places)
-        reached = F.when(F.get(pivots, F.col(_SLICE)) <= F.col(_PLACE), 1).otherwise(0)
+        pivot = F.get(compared(pivots), F.col(_SLICE))
+        reached = F.when(pivot <= compared(F.col(_PLACE)), 1).otherwise(0)
         rows = rows.withColumn(_SLICE, F.col(_SLICE) * 2 + reached)
     return rows
 

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from retailflow.functions.dates import utc_day
 from retailflow.functions.money import money_or_zero, or_zero
 from retailflow.operators.changes import as_inserts
-from retailflow.operators.joins import near_keys, rows_naming, stack
+from retailflow.operators.joins import near_keys, rows_naming, sized, stack
 from retailflow.operators.requests import (
     ADD_LINE,
     CREATE_ORDER,
@@ -117,10 +117,20 @@ def judge(
     `passed` has the `seq` of further requests that have arrived and create no order.
     """
     # The store remembers the ids for the steps that follow.
-    screened, last_ids = together(
+    screened, _ = together(
         store.spark, partial(materialize, screened), partial(store.last_ids, *_NUMBERED_TABLES)
     )
-    last_id = _at_least(last_ids["sales_orders"], orders_after)
+    return judge_written(store, screened, orders_after, passed)
+
+
+def judge_written(
+    store: Store,
+    screened: DataFrame,
+    orders_after: int | None = None,
+    passed: DataFrame | None = None,
+) -> DataFrame:
+    """As `judge`, for requests that are materialized already."""
+    last_id = _at_least(store.last_ids(*_NUMBERED_TABLES)["sales_orders"], orders_after)
     creating = screened.where(is_accepted() & of_kind(CREATE_ORDER)).select("seq")
     created = with_new_ids(creating, ["seq"], {"order_id": (last_id, F.lit(True))})
     arrivals = [created.withColumn("created_id", F.col("order_id")), screened.select("seq")]
@@ -152,14 +162,19 @@ def _at_least(last_id: int, floor: int | None) -> int:
 
 def hand_out_ids(store: Store, judged: DataFrame, lines_after: int | None = None) -> DataFrame:
     """Give the accepted requests their `line_id` or `payment_id`, without gaps by `seq`."""
+    # Numbering reads its input up to four times, and the requests are to be judged only once.
+    return number_written(store, materialize(judged), lines_after)
+
+
+def number_written(store: Store, judged: DataFrame, lines_after: int | None = None) -> DataFrame:
+    """As `hand_out_ids`, for requests that are materialized already."""
     last = store.last_ids("order_lines", "payments")
     last["order_lines"] = _at_least(last["order_lines"], lines_after)
     ids = {
         "line_id": (last["order_lines"], is_accepted() & of_kind(*SELLING_KINDS)),
         "payment_id": (last["payments"], is_accepted() & of_kind(*PAYING_KINDS)),
     }
-    # Numbering reads its input up to four times, and the requests are to be judged only once.
-    return materialize(with_new_ids(materialize(judged), ["seq"], ids))
+    return materialize(with_new_ids(judged, ["seq"], ids))
 
 
 def desk_writes(batch: DeskBatch, booked: DataFrame, streamed: bool = False) -> list[Write]:
@@ -197,10 +212,10 @@ def order_write(store: Store, booked: DataFrame) -> Merge:
         "order_date",
         F.lit(NEW_ORDER_STATUS).alias("status"),
     )
-    served = served_orders(booked.where(of_kind(ADD_LINE, SET_STATUS)))
+    served = sized(served_orders(booked.where(of_kind(ADD_LINE, SET_STATUS))))
     changed = rows_naming(store.read("sales_orders"), served, "order_id")
     added = line_sums(new_lines(booked), "order_id").selectExpr("order_id", "line_sum AS added")
-    stored = stored_line_sums(store, new_lines(booked))
+    stored = stored_line_sums(store, sized(new_lines(booked).select("order_id").distinct()))
     totals = added.join(stored, "order_id", "left").select(
         "order_id", (F.col("added") + or_zero("line_sum")).alias("new_total")
     )

@@ -18,6 +18,7 @@ from retailflow.operators.joins import (
     lookup,
     near_keys,
     rows_naming,
+    sized,
     without_copies,
 )
 from retailflow.operators.requests import is_accepted, of_kind
@@ -91,7 +92,7 @@ class RequestBatch:
         booked = F.col("target_id") if "target_id" in judged.columns else F.lit(None)
         return [
             Append("handled_requests", judged.withColumn("order_id", booked)),
-            Append("rejected_requests", as_received(self.feed, refusals(judged))),
+            Append("rejected_requests", as_received(self.feed, sized(refusals(judged)))),
         ]
 
 

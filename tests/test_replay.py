@@ -10,6 +10,7 @@ import pytest
 
 from retailflow.operators import interleaving
 from retailflow.operators.requests import KEY_KINDS
+from retailflow.plans import booking
 from retailflow.plans.replay import replay_all_requests, replay_linked_requests
 from tests.overlap import started_together
 from tests.serial_shop import SerialShop
@@ -181,3 +182,25 @@ def test_later_turns_judge_only_what_has_changed(spark, make_shop, monkeypatch):
     assert [result["outcome"] for result in serial[:10]] == [outcome for outcome, _ in DOMINOES]
     for first, *later in judged.values():
         assert first > 100 and len(later) >= 2 and max(later) <= len(DOMINOES)
+
+
+def test_requests_are_sorted_only_for_an_id_or_a_book_that_changes(spark, make_shop, monkeypatch):
+    payment = {"order_id": 1, "amount": Decimal(1), "method": "efectivo"}
+    log = [
+        request(1, "rekey_book", book_id=2, new_book_id=3),
+        request(2, "add_line", order_id=1, book_id=3, **SALE),
+        *(request(seq, "add_line", order_id=1, book_id=1, **SALE) for seq in range(10, 30)),
+        *(request(seq, "register_payment", **payment) for seq in range(30, 40)),
+        *(request(seq, "set_status", order_id=1, status="pendiente") for seq in range(40, 90)),
+    ]
+    stored = {"customers": [customer(1)], "books": [book(1), book(2)], "sales_orders": [order(1)]}
+    folder, sorted_rows = make_shop(shop_requests=log, **stored), Counter()
+
+    def counting(step, rows, *others):
+        sorted_rows[step.__name__] += rows.count()
+        return step(rows, *others)
+
+    for module, name in ((booking, "with_new_ids"), (interleaving, "with_running")):
+        monkeypatch.setattr(module, name, partial(counting, getattr(module, name)))
+    assert_same_rows(rows_of(replay_all_requests(spark, folder)), serial_run(folder).results)
+    assert sorted_rows == {"with_new_ids": 21 + 10, "with_running": 3}

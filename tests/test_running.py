@@ -79,3 +79,9 @@ def test_a_hot_group_is_spread_over_tasks(spark, settings, by):
     tasks = rows_of(counted.groupBy(F.spark_partition_id()).agg(F.count("nth"), F.max("nth")))
     assert max(task["count(nth)"] for task in tasks) < 6_000
     assert max(task["max(nth)"] for task in tasks) == (30_000 if by else 60_000)
+
+
+def test_ids_by_one_sliced_column_start_at_a_null(spark, small_slices):
+    rows = spark.range(60).selectExpr("nullif(id - 30, 0) AS seq")
+    ids = column_by(with_new_ids(rows, ["seq"], {"new": (0, F.lit(True))}), "new", "seq")
+    assert ids == dict(enumerate([None, *range(-30, 0), *range(1, 30)], start=1))
