Write renumbered tables in one pass in follow_order_links

Symptom: Renumbering most orders wrote every table twice: first a patch of nearly its size, then the table joined with that patch.
Evidence: In the event log at ten times sf0.1, folding the patches in re-read 18.6 million rows and shuffled 303 MB; probing for the moved ids and finding each patch's highest id read 12 million more.
Fix: A folded rekey now joins each table with the new ids once and replaces it, carrying its highest id over. One scan of the keys comes first, and null or repeated keys still go through the patch, so such rows end up as before.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 4186 -> 3358 s, shuffle 10.37 -> 6.80 GB, spill 0.00 -> 0.00 GB, read 11.33 -> 8.04 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 470 -> 340 MB; at 6 GB of input CPU 18137 -> 12769 s, shuffle 99.24 -> 73.96 GB, spill 0.06 -> 0.00 GB, read 71.74 -> 51.69 GB, longest task 16 -> 14 s, peak JVM execution memory of a task 940 -> 940 MB; with hot keys, at 1 GB of input CPU 4412 -> 3058 s, shuffle 10.09 -> 6.63 GB, spill 0.00 -> 0.00 GB, read 11.26 -> 8.05 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 573 -> 573 MB.

@@ -38,6 +38,7 @@ from retailflow.operators.requests import (
 from retailflow.operators.totals import line_sums, paid_per_order
 from retailflow.plans.bookkeeping import RequestBatch
 from retailflow.schema import CASCADE, RESTRICT, SET_NULL, SHOP_TABLES, TABLES, Table, children_of
+from retailflow.session import side_by_side
 from retailflow.sources.scratch import materialize, materialize_all
 from retailflow.sources.store import Merge, Replace, Store, Write
 
@@ -181,14 +182,16 @@ def rekey_writes(
 ) -> list[Write]:
     """Change ids, given by table, to their `new_id` there and in all children.
 
-    The ids of each table must end up unique. For `folded`, see `Merge`.
+    The ids of each table must end up unique. A change to much of a table should be `folded`: the
+    tables are then written anew in one pass. Only if a key is null or repeated does it go through
+    a folded `Merge`, which settles what becomes of such rows.
     """
 
     def write(table: Table, parents: Sequence[str]) -> Write:
         # Pairs may be stored twice or come to coincide, which a merge by key cannot express.
         is_replaced = any(field.name in table.key for field in table.references)
         ids = {name: new_ids[name] for name in parents}
-        rows = store.read(table.name) if is_replaced else _rows_near(store, table, ids)
+        rows = store.read(table.name) if is_replaced or anew else _rows_near(store, table, ids)
         rows = rows.withColumns({"old_key": F.struct(table.key), "moved": F.lit(False)})
         for parent in parents:
             key = SHOP_TABLES[parent].id_column
@@ -198,6 +201,8 @@ def rekey_writes(
             rows = lookup(rows, new_ids[parent], key).withColumns(moved).drop("new_id")
         if is_replaced:
             return Replace(table.name, rows)
+        if anew:
+            return Replace(table.name, rows, last_ids.get(table.name))
         rows = rows.where("moved").withColumn("vacated", F.lit(False))
         if table.name in parents:
             vacated = rows.select("old_key.*").join(rows.select(table.key), table.key, "left_anti")
@@ -208,9 +213,23 @@ def rekey_writes(
     for name in new_ids:
         for table in [SHOP_TABLES[name], *stored_children(store, name)]:
             parents[table].append(name)
+    names = [table.name for table in parents]
+    anew = folded and all(side_by_side(store.spark, store.has_unique_keys, names))
+    last_ids = _last_ids_after(store, names, new_ids) if anew else {}
     return [write(table, of_table) for table, of_table in parents.items()]
 
 
+def _last_ids_after(
+    store: Store, names: Sequence[str], new_ids: Mapping[str, DataFrame]
+) -> dict[str, int]:
+    """The highest id that each of these shop tables has held or is given. A rekey frees no id."""
+    last_ids = store.last_ids(*(name for name in names if name in SHOP_TABLES))
+    for name, ids in new_ids.items():
+        if (given := ids.agg(F.max("new_id")).first()[0]) is not None:
+            last_ids[name] = max(last_ids[name], given)
+    return last_ids
+
+
 def stored_children(store: Store, name: str, on_delete: str | None = None) -> list[Table]:
     """The tables of the store that refer to a table, or only those with a given delete rule."""
     return [

@@ -16,7 +16,7 @@ from dataclasses import asdict, dataclass, field, replace
 from functools import cached_property
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from retailflow.operators.joins import (
@@ -38,10 +38,11 @@ MAX_PARTS = 32
 
 @dataclass(frozen=True)
 class Replace:
-    """Make `rows` the whole table."""
+    """Make `rows` the whole table. `last_id` is the highest id that it has ever held, if known."""
 
     table: str
     rows: DataFrame
+    last_id: int | None = None
 
 
 @dataclass(frozen=True)
@@ -154,6 +155,16 @@ class Store:
         """The size of a table's folders, patches included."""
         return estimated_bytes(self._scan(TABLES[name], self.tables.get(name, [])))
 
+    def has_unique_keys(self, name: str) -> bool:
+        """Whether no key is null, or repeated among the table's added rows or within a patch."""
+        table = TABLES[name]
+        # Added rows have no position, so one scan tells them from those of each patch.
+        rows = self._scan(table, self.tables.get(name, []), ", _position int")
+        dealt = rows.repartition(task_count(self.spark, self.written_bytes(name)), *table.key)
+        nth = F.row_number().over(Window.partitionBy(*table.key, "_position").orderBy(*table.key))
+        faults = " OR ".join(["nth > 1", *(f"{column} IS NULL" for column in table.key)])
+        return not dealt.withColumn("nth", nth).where(faults).count()
+
     def last_ids(self, *names: str) -> dict[str, int]:
         """The highest id that each table has ever held, 0 if none. A delete frees no id.
 
@@ -341,6 +352,8 @@ class Store:
             columns += ["_removed", f"{len(self.tables.get(table.name, []))} AS _position"]
         path, options = self._locate(part), key_filters.write_options(self.spark, table)
         rows.selectExpr(*columns).write.save(path, "parquet", None, table.partition_by, **options)
+        if isinstance(write, Replace) and write.last_id is not None:
+            part.last_id, part.measured = write.last_id, True
         if isinstance(write, SwapPartitions):
             folders = files.folders_in(self.spark, path)
             part.partitions = sorted(int(name.partition("=")[2]) for name in folders)

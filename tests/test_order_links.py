@@ -7,7 +7,7 @@ from decimal import Decimal
 import pytest
 
 from retailflow.plans import key_changes, line_changes, order_desk, renumbering, replay
-from retailflow.sources.store import Store
+from retailflow.sources.store import Merge, Store
 from retailflow.streaming import feeds
 from tests.shops import (
     DAY,
@@ -156,3 +156,46 @@ def test_renumbering_leaves_no_patch_of_the_size_of_its_table(spark, make_shop,
     assert not [part for parts in store.tables.values() for part in parts if part.patch]
     assert sorted(row["order_id"] for row in rows_of(store.read("order_lines"))) == [1, 2, 3, 40]
     assert Store.open(spark, store_folder).last_ids("sales_orders") == {"sales_orders": 30}
+
+
+def test_renumbering_writes_each_table_once_and_frees_no_id(
+    spark, make_shop, store_folder, monkeypatch
+):
+    shop = make_shop(
+        sales_orders=[order(key) for key in (-5, -4, 0)],
+        order_lines=[line(1, -5, 1), line(2, 0, 1), line(3, 2, 1), line(9, 0, 1)],
+    )
+    store = Store.open(spark, store_folder, seed=shop)
+    highest = store.read("order_lines").where("line_id = 9")
+    store = store.publish([Merge("order_lines", highest, removed=True)])
+    write, written = Store._write, []
+
+    def noting(self, each):
+        written.append(each.table)
+        return write(self, each)
+
+    monkeypatch.setattr(Store, "_write", noting)
+    store.publish(renumbering.renumbering_writes(store))
+    assert sorted(written) == ["order_lines", "payments", "sales_orders", "shipments"]
+    store = Store.open(spark, store_folder)
+    assert_same_rows(rows_of(store.read("sales_orders")), [order(1), order(2), order(3)])
+    moved = [line(1, 1, 1), line(2, 3, 1), line(3, 2, 1)]
+    assert_same_rows(rows_of(store.read("order_lines")), moved)
+    last_ids = {"sales_orders": 3, "order_lines": 9, "payments": 0}
+    assert store.last_ids(*last_ids) == last_ids
+
+
+@pytest.mark.parametrize(
+    ("lines", "renumbered"),
+    [
+        ([], []),
+        ([line(1, None, 1), line(2, 10, 1)], [line(1, None, 1), line(2, 1, 1)]),
+        ([line(1, 10, 1), line(1, 77, 1)], [line(1, 1, 1)]),
+        ([line(None, 10, 1)], [line(None, 10, 1), line(None, 1, 1)]),
+    ],
+    ids=["no lines", "null order", "repeated id", "null id"],
+)
+def test_renumbering_treats_odd_lines_as_a_merge_does(spark, make_shop, lines, renumbered):
+    store = Store.open(spark, None, seed=make_shop(sales_orders=[order(10)], order_lines=lines))
+    store = store.publish(renumbering.renumbering_writes(store))
+    assert_same_rows(rows_of(store.read("order_lines")), renumbered)
