@@ -25,7 +25,7 @@ from retailflow.operators.changes import (
     sound_changes,
     with_moved_stock,
 )
-from retailflow.operators.joins import lookup, rows_naming, stack, without_copies
+from retailflow.operators.joins import lookup, rows_naming, sized, stack, without_copies
 from retailflow.operators.running import previous, running_count, with_running
 from retailflow.operators.totals import line_sums, refreshed_totals
 from retailflow.plans.bookkeeping import (
@@ -116,7 +116,7 @@ def change_writes(
     writes = [write for side in sides for write in _side_writes(store, side, changes, deciding)]
     if track_stock:
         writes += stock_writes(store, changes, FEED)
-    refused = fresh.where("NOT sound").select("seq", "reason")
+    refused = sized(fresh.where("NOT sound").select("seq", "reason"))
     writes += [
         Append("handled_changes", handled),
         Append("rejected_changes", as_received(feed, refused)),
@@ -141,7 +141,8 @@ def _side_writes(store: Store, side: Side, changes: DataFrame, deciding: DataFra
     key, of_side = side.header_key, F.col("side") == side.name
     named = changes.where(of_side).select(F.col("header_id").alias(key))
     left = deciding.where(of_side).select(F.col("former_header_id").alias(key))
-    changed, touched = as_lines(deciding, side), named.union(left)
+    # Three reads are narrowed by these ids, and each would go through all changes again for them.
+    changed, touched = as_lines(deciding, side), sized(named.union(left).distinct())
     # Narrowed first, or else the merge would shuffle the lines of all other headers too.
     lines = merged_lines(rows_naming(store.read(side.lines), touched, key), changed)
     headers = refreshed_totals(store.read(side.headers), lines, touched, key)

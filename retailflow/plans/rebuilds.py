@@ -66,7 +66,8 @@ def build_store(
     tables["stock_movements"] = moved.withColumns(
         {"movement_id": F.monotonically_increasing_id() + 1, "source": F.lit("build")}
     )
-    writes = [Replace(name, rows) for name, rows in {**tables, "rejected_rows": rejected}.items()]
+    writes = [Replace(name, rows, measured=True) for name, rows in tables.items()]
+    writes.append(Replace("rejected_rows", rejected))
     store = Store.open(spark, out_folder).emptied().publish(writes)
 
     figures = [row_figures(store.read(name), name, _CONTROL_SUMS.get(name, "0")) for name in tables]

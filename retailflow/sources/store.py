@@ -16,7 +16,7 @@ from dataclasses import asdict, dataclass, field, replace
 from functools import cached_property
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from retailflow.operators.joins import (
@@ -38,11 +38,15 @@ MAX_PARTS = 32
 
 @dataclass(frozen=True)
 class Replace:
-    """Make `rows` the whole table. `last_id` is the highest id that it has ever held, if known."""
+    """Make `rows` the whole table. `last_id` is the highest id that it has ever held, if known.
+
+    With `measured` that id is noted as the rows are written, which saves `Store.last_ids` a scan.
+    """
 
     table: str
     rows: DataFrame
     last_id: int | None = None
+    measured: bool = False
 
 
 @dataclass(frozen=True)
@@ -351,8 +355,13 @@ class Store:
             rows = rows.withColumn("_removed", F.lit(write.removed))
             columns += ["_removed", f"{len(self.tables.get(table.name, []))} AS _position"]
         path, options = self._locate(part), key_filters.write_options(self.spark, table)
-        rows.selectExpr(*columns).write.save(path, "parquet", None, table.partition_by, **options)
-        if isinstance(write, Replace) and write.last_id is not None:
+        rows, seen = rows.selectExpr(*columns), Observation()
+        if measured := isinstance(write, Replace) and write.measured:
+            rows = rows.observe(seen, F.max(table.id_column).alias("last_id"))
+        rows.write.save(path, "parquet", None, table.partition_by, **options)
+        if measured:
+            part.last_id, part.measured = seen.get["last_id"], True
+        elif isinstance(write, Replace) and write.last_id is not None:
             part.last_id, part.measured = write.last_id, True
         if isinstance(write, SwapPartitions):
             folders = files.folders_in(self.spark, path)

@@ -176,3 +176,55 @@ def test_the_stream_serves_an_order_stored_between_its_runs(spark, make_shop, st
     assert pay(seq=0, order_id=1) == {"stored": 4}
     order_desk.create_orders(spark, make_shop(shop_requests=[CREATION]), store_folder)
     assert pay(seq=2, order_id=2) == {"stored": 4, "created": 4}
+
+
+@pytest.mark.parametrize(
+    ("lines", "last_line"),
+    [
+        ([], 0),
+        ([line(None, 1, 1)], 0),
+        ([line(-3, 1, 1)], -3),
+        ([line(4, 1, 1), line(4, 1, 1), line(None, 1, 1), line(8, 9, 1)], 4),
+    ],
+    ids=["no lines", "null id", "negative id", "repeated and rejected ids"],
+)
+def test_a_built_store_knows_its_last_ids_without_a_scan(
+    spark, make_shop, store_folder, monkeypatch, lines, last_line
+):
+    tables = {"customers": [customer(1)], "books": [book(1)], "sales_orders": [order(1)]}
+    rebuilds.build_store(spark, make_shop(**tables, order_lines=lines), store_folder)
+    ledger = stored_rows(spark, store_folder, "stock_movements")["stock_movements"]
+    expected = {
+        "sales_orders": 1,
+        "order_lines": last_line,
+        "payments": 0,
+        "stock_movements": max((entry["movement_id"] for entry in ledger), default=0),
+    }
+    monkeypatch.delattr(Store, "_scan")
+    assert Store.open(spark, store_folder).last_ids(*expected) == expected
+
+
+def test_a_large_feed_lists_its_headers_once(spark, settings, make_shop, store_folder, monkeypatch):
+    settings({"spark.sql.autoBroadcastJoinThreshold": -1})
+    moved = change(1, "update", 1, 2, 1, old=(1, 10), new=(3, 10))
+    headless = change(2, "insert", 5, None, 1, new=(1, 10))
+    folder = make_shop(
+        books=[book(1)],
+        sales_orders=[order(1, total=10), order(2), order(3, total=7)],
+        order_lines=[line(1, 1, 1)],
+        line_changes=[moved, moved, headless, change(3, "merge", 1, 3, 1)],
+    )
+    refresh, listed = line_changes.refreshed_totals, {}
+
+    def noting(headers, lines, touched, key):
+        written = spark.read.parquet(*touched.inputFiles())
+        listed[key] = written.columns, Counter(found[0] for found in written.collect())
+        return refresh(headers, lines, touched, key)
+
+    monkeypatch.setattr(line_changes, "refreshed_totals", noting)
+    line_changes.apply_order_line_changes(spark, folder, store_folder)
+    assert listed == {"order_id": (["order_id"], Counter([1, 2, None]))}
+    stored = stored_rows(spark, store_folder, "sales_orders", "rejected_changes")
+    totals = {each["order_id"]: each["total"] for each in stored["sales_orders"]}
+    assert totals == {1: 0, 2: 30, 3: 7}
+    assert [each["seq"] for each in stored["rejected_changes"]] == [3]
