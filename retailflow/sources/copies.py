@@ -81,6 +81,11 @@ def _swap(store: Store, copy: Copy) -> SwapPartitions:
         written = store.keys_written_since(copy.source, copy.shown_state(store))
         if written is None:
             touched = _differing(held, rows, column)
+        elif (appended := store.appended_since(copy.source, copy.shown_state(store))) is not None:
+            # The table never held these keys, so the copy need not be searched for them.
+            new = appended.withColumn(column, partition)
+            touched = [row[column] for row in new.select(column).distinct().collect()]
+            rows = held.unionByName(new)
         else:
             recent = store.read_since(copy.source, copy.shown_state(store))
             new = materialize(rows_naming(recent.withColumn(column, partition), written, key))

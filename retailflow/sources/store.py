@@ -209,6 +209,13 @@ class Store:
         recent = [part for place, part in parts if part.patch or place >= len(state)]
         return self._patched(TABLES[name], recent)
 
+    def appended_since(self, name: str, state: Sequence[str]) -> DataFrame | None:
+        """The rows appended since then; None if the table was written in any other way too."""
+        later = self.tables.get(name, [])[len(state) :]
+        if self.state(name)[: len(state)] != state or any(part.patch for part in later):
+            return None
+        return self._scan(TABLES[name], later)
+
     def partitions(self, name: str) -> list[int]:
         """The partitions that have been swapped into a table, ascending."""
         return sorted(each for part in self.tables.get(name, []) for each in part.partitions or ())

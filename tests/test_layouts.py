@@ -12,7 +12,7 @@ from retailflow.errors import OutdatedLayoutError
 from retailflow.plans import bucketed_reports, key_changes, layouts, order_desk
 from retailflow.schema import TABLES
 from retailflow.sources import copies, files
-from retailflow.sources.store import Merge, Replace, Store
+from retailflow.sources.store import Append, Merge, Replace, Store
 from tests.shops import (
     DAY,
     assert_same_rows,
@@ -146,3 +146,46 @@ def test_a_refresh_takes_changed_rows_from_what_was_written(spark, shop, store_f
     assert read and set(read).isdisjoint(first.read("payments").inputFiles())
     shown = copies.PAYMENTS.read(second).drop("data_year")
     assert_same_rows(rows_of(shown), rows_of(second.read("payments")))
+
+
+def test_a_refresh_does_not_search_the_copy_for_appended_rows(spark, make_shop, monkeypatch):
+    old, last = date(2019, 1, 1), date(2030, 1, 1)
+    held = [payment(1, 1, 1, old), payment(2, 1, 1), payment(2, 1, 1), payment(None, None, 1)]
+    first = copies.refreshed(Store.open(spark, None, seed=make_shop(payments=held)))
+    added = make_shop(payments=[payment(3, 1, 2), payment(4, None, 2, last)])
+    added = Store.open(spark, None, seed=added).read("payments")
+    monkeypatch.delattr(copies, "rows_naming")
+
+    second = copies.refreshed(first.publish([Append("payments", added)]))
+    assert rewritten(first, second) == {("payments", DAY.year), ("payments", last.year)}
+    third = copies.refreshed(second.publish([Append("payments", added.limit(0))]))
+    assert not rewritten(second, third)
+
+
+def test_only_appends_count_as_appended(spark, shop, store_folder):
+    store = Store.open(spark, store_folder, seed=shop)
+    state, rows = store.state("payments"), store.read("payments")
+    for write in (Replace("payments", rows), Merge("payments", rows)):
+        assert store.stage([write]).appended_since("payments", state) is None
+
+
+def test_deletes_are_judged_without_reading_the_feed_again(
+    spark, make_shop, store_folder, monkeypatch
+):
+    named = {1: 1, 2: 1, 3: None, 4: 9}
+    deletes = [request(seq, "delete_order", order_id=key) for seq, key in named.items()]
+    folder = make_shop(sales_orders=[order(1), order(2)], shop_requests=deletes * 2)
+    judge, read = key_changes.judge_deletes, []
+
+    def noting(store, name, ids):
+        read.extend(ids.inputFiles())
+        return judge(store, name, ids)
+
+    monkeypatch.setattr(key_changes, "judge_deletes", noting)
+    key_changes.delete_orders_cascade(spark, folder, store_folder)
+    assert read and not [path for path in read if "shop_requests" in path]
+    store = Store.open(spark, store_folder)
+    handled = sorted(store.read("handled_requests").select("seq", "outcome").collect())
+    assert handled == [(1, "accepted"), (2, "unknown"), (3, "missing_value"), (4, "unknown")]
+    assert rows_of(store.read("sales_orders")) == [order(2)]
+    assert key_changes.delete_orders_cascade(spark, folder, store_folder).isEmpty()
